@@ -23,13 +23,13 @@ def instant(text: Column) -> Column:
 
     A time without an offset is in UTC.
     """
-    wall_clock = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
+    as_if_utc = F.concat(F.regexp_extract(text, _ISO_TIME, 1), F.lit("Z")).try_cast("timestamp_ltz")
     hours = F.substring(text, -5, 2).try_cast("bigint")
     minutes = F.substring(text, -2, 2).try_cast("bigint")
     distance = (hours * 60 + minutes) * 60_000_000
     sign = F.substring(text, -6, 1)
     offset = F.when(sign == "+", distance).when(sign == "-", -distance).otherwise(0)
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), wall_clock) - offset)
+    return F.timestamp_micros(F.unix_micros(as_if_utc) - offset)
 
 
 def epoch_instant(seconds: Column) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from askveil.plans.sizing import is_small
 
-ROWS_PER_SPLIT = 10_000
+ROWS_PER_SPLIT_SETTING = "spark.askveil.rowsPerSplit"
+DEFAULT_ROWS_PER_SPLIT = 10_000
 SALTED_KEYS = 100
 
 
@@ -52,20 +53,22 @@ def join_lookup(
 
 def _splits_per_key(sample: DataFrame) -> Column:
     """An expression over the sample's columns for the number of parts that a key is cut into."""
+    settings = sample.sparkSession.conf
+    rows_each = int(settings.get(ROWS_PER_SPLIT_SETTING, str(DEFAULT_ROWS_PER_SPLIT)))
     key = F.xxhash64(*sample.columns)
     busiest = (
         sample.groupBy(key.alias("key"))
         .count()
-        .where(F.col("count") > ROWS_PER_SPLIT)
+        .where(F.col("count") > rows_each)
         .orderBy(F.desc("count"))
         .take(SALTED_KEYS)
     )
     if not busiest:
         return F.lit(1)
     # Several parts per partition, as the parts of one key may land in the same partition.
-    most = 4 * int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = 4 * int(settings.get("spark.sql.shuffle.partitions"))
     parts = F.map_from_arrays(
         F.lit([row["key"] for row in busiest]).cast("array<bigint>"),
-        F.lit([min(most, math.ceil(row["count"] / ROWS_PER_SPLIT)) for row in busiest]),
+        F.lit([min(most, math.ceil(row["count"] / rows_each)) for row in busiest]),
     )
     return F.ifnull(F.try_element_at(parts, key), F.lit(1))

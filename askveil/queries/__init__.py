@@ -5,3 +5,33 @@ folder under ``spark.checkpoint.dir``, which is removed when the application end
 
 Where SQL can state a query's result, ``sql/<name>.sql`` does so for DuckDB.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+TOPICS = (
+    "intake",
+    "registry",
+    "protection",
+    "privacy",
+    "drift",
+    "access",
+    "telemetry",
+    "reporting",
+    "maintenance",
+    "streams",
+)
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """Every query, by name."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
+    }
