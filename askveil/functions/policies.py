@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from askveil.functions import rules
-from askveil.functions.arrays import Expression, record
+from askveil.functions.arrays import Expression
 from askveil.functions.generalize import BY_FIELD_TYPE, BY_GRANULARITY
 
 # What stands in for a value that is not shared.
@@ -49,8 +49,8 @@ class Policy:
     blanks_misfits: bool = False
     hides_respondent: bool = False
 
-    def treatment(self, rule: Column) -> Column:
-        """The decision for a rule, as a struct of ``method``, ``precision`` and ``stand_in``."""
+    def treatment(self, rule: Column) -> dict[str, Column]:
+        """The decision for a rule: its ``method``, ``precision`` and ``stand_in``."""
         method, precision = self.method(rule), self.precision(rule)
         generalizes = method == "generalize"
         redaction = F.lit(REDACTED)
@@ -60,16 +60,19 @@ class Policy:
         if not self.blanks_misfits:
             blanks &= ~rules.is_set(precision.isin(*self.generalizers))
         stand_in = (
-            F.when(method == "redact", redaction)
+            F.when(method.isin("redact", "remove"), redaction)
             .when(method == "mask", MASK)
             .when(blanks, GENERALIZED)
         )
-        return record(method=method, precision=F.when(generalizes, precision), stand_in=stand_in)
+        return {"method": method, "precision": F.when(generalizes, precision), "stand_in": stand_in}
 
     def protect(self, value: Column, treatment: Column) -> Column:
-        """The shareable form of a value. A null treatment leaves it unchanged."""
-        precision = treatment["precision"]
-        derived = F.when(treatment["method"] == "hash", hashed(value))
+        """The shareable form of a value, given a struct with the fields of ``treatment``.
+
+        A null struct leaves the value unchanged.
+        """
+        method, precision = treatment["method"], treatment["precision"]
+        derived = F.when(method == "none", value).when(method == "hash", hashed(value))
         for name, generalize in self.generalizers.items():
             derived = derived.when(precision == name, generalize(value))
         return F.coalesce(derived, treatment["stand_in"], value)
@@ -84,7 +87,9 @@ def _granularity(rule: Column) -> Column:
 
 
 def _granularity_or_field_type(rule: Column) -> Column:
-    return F.ifnull(rule["granularity"], rule["field_type"])
+    granularity, field_type = rule["granularity"], rule["field_type"]
+    by_field_type = F.isnull(granularity) & field_type.isin(*BY_FIELD_TYPE)
+    return F.when(granularity.isin(*BY_GRANULARITY), granularity).when(by_field_type, field_type)
 
 
 def _standard_method(rule: Column) -> Column:

@@ -24,19 +24,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from askveil.functions.arrays import bind, last_per_key
+from askveil.functions.arrays import Expression, bind, last_per_key
 
-STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_BODY = r'[^"\\]*(?:\\.[^"\\]*)*+'
+STRING_PATTERN = f'"{_STRING_BODY}"'
 _COLON = r"[ \t\r\n]*+:"
 _LITERAL = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|true|false|null"
-_UP_TO_SCALAR = rf'\G((?:[\[\]{{}},: \t\r\n]++|"{STRING_BODY}"{_COLON})*+)'
-_SCALAR = rf'{_UP_TO_SCALAR}(?:"({STRING_BODY})"|({_LITERAL})(?!{_COLON}))'
-_MARKED_SCALAR = rf'{_UP_TO_SCALAR}(?:("):({STRING_BODY}")|"([^":]++):")'
+_UP_TO_SCALAR = rf'\G((?:[\[\]{{}},: \t\r\n]++|{STRING_PATTERN}{_COLON})*+)'
+_SCALAR = rf'{_UP_TO_SCALAR}(?:"({_STRING_BODY})"|({_LITERAL})(?!{_COLON}))'
+_MARKED_SCALAR = rf'{_UP_TO_SCALAR}(?:("):({_STRING_BODY}")|"([^":]++):")'
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
+    "columnNameOfCorruptRecord": "_broken",
 }
 
 
@@ -44,18 +45,22 @@ def _struct_of(keys: Sequence[str]) -> str:
     return "struct<" + ", ".join(f"`{key}`: string" for key in keys) + ">"
 
 
+def read_typed(json_text: Column, schema: str, use: Expression) -> Column:
+    """``use`` of an object read by plain ``from_json``; null if any part of it failed to read."""
+    parsed = F.from_json(json_text, f"{schema}, _broken string", _OPTIONS)
+    return bind(parsed, lambda struct: F.when(F.isnull(struct["_broken"]), use(struct)))
+
+
 def _parse_as(json_text: Column, data_type: str) -> Column:
     # Marked text holds no bare null, so the closing null is seen only if the value ends the text.
     marked = F.regexp_replace(json_text, _SCALAR, '$1"$3:$2"')
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items array<{data_type}>, broken string", _OPTIONS)
 
     def only_value(wrapper: Column) -> Column:
         items = wrapper["items"]
-        is_alone = (F.array_size(items) == 2) & F.isnull(F.get(items, 1))
-        return F.when(F.isnull(wrapper["broken"]) & is_alone, F.get(items, 0))
+        return F.when((F.array_size(items) == 2) & F.isnull(F.get(items, 1)), F.get(items, 0))
 
-    return bind(parsed, only_value)
+    return read_typed(wrapped, f"items array<{data_type}>", only_value)
 
 
 def parse(json_text: Column) -> Column:
@@ -69,7 +74,7 @@ def parse_object(json_text: Column, keys: Sequence[str]) -> Column:
 
 
 def _starts(node: Column, mark: str) -> Column:
-    return F.ifnull(F.startswith(node, F.lit(mark)), F.lit(False))
+    return node.startswith(mark).eqNullSafe(True)
 
 
 def is_text(node: Column) -> Column:
@@ -104,7 +109,7 @@ def is_boolean(node: Column) -> Column:
 
 def is_number(node: Column) -> Column:
     """Whether the node is a JSON number."""
-    return F.ifnull(node.rlike(r"\A[-0-9]"), F.lit(False))
+    return node.rlike(r"\A[-0-9]").eqNullSafe(True)
 
 
 def is_null_or_absent(node: Column) -> Column:
@@ -115,12 +120,12 @@ def is_null_or_absent(node: Column) -> Column:
 def is_false_or_empty(node: Column) -> Column:
     """Whether the node is ``false``, ``null``, a zero, or an empty string, list or object."""
     nothing = r"\A(?:false:|null:|:|\[\]|\{\}|-?0(?:\.0+)?(?:[eE][^:]*)?:)\z"
-    return F.ifnull(node.rlike(nothing), F.lit(False))
+    return node.rlike(nothing).eqNullSafe(True)
 
 
 def text(node: Column) -> Column:
     """The content of a JSON string, or null for any other node."""
-    return F.when(F.startswith(node, F.lit(":")), F.substr(node, F.lit(2)))
+    return F.when(node.startswith(":"), F.substr(node, F.lit(2)))
 
 
 def literal(node: Column) -> Column:

@@ -84,7 +84,8 @@ def fields_to_encrypt(raw: DataFrame, registry: DataFrame) -> DataFrame:
 def encrypt_answers(store: StoredTable, answers: DataFrame, keys: KeyRing) -> None:
     """Make ``store`` hold each answer's ``value`` encrypted under the key that its ``key_id`` names."""
     ciphertext = keys.encrypt(F.col("value"), F.col("key_id")).alias("ciphertext")
-    store.replace(answers.select("row_id", "pos", "form_id", "field_name", "key_id", ciphertext))
+    response = ("row_id", "form_id", "submitted_at", "ingested_at")
+    store.replace(answers.select(*response, "pos", "field_name", "key_id", ciphertext))
 
 
 def rotate_key(store: StoredTable, keys: KeyRing, new_key_id: str) -> None:

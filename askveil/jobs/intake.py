@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from askveil.functions.policies import STANDARD, Policy
 from askveil.operators import layers
-from askveil.operators.admission import ACCEPTED, judge, response_alerts
+from askveil.operators.admission import ACCEPTED, judge, likely_forms, response_alerts
 from askveil.operators.notices import (
     SOURCE_PREFIX,
     announced_responses,
@@ -22,6 +22,7 @@ from askveil.operators.notices import (
 from askveil.operators.registry import current_forms
 from askveil.operators.registry_history import judge_as_of_arrival
 from askveil.operators.submissions import distinct_deliveries, parse_submissions
+from askveil.plans.sizing import cluster_by
 from askveil.plans.staging import run_together, staged
 from askveil.sources.lake import IntakeBatch, Lake
 
@@ -47,13 +48,13 @@ class Intake:
         """Store posted responses. A delivery that any earlier batch has seen is passed over."""
         if batch := self.lake.begin_intake(batch_name):
             fresh = self._unseen(distinct_deliveries(deliveries), deliveries, "delivery_id")
-            self._store(self._judge(fresh, batch), batch)
+            self._store(self._judge(fresh, likely_forms(deliveries), batch), batch)
 
     def process_notices(self, notices: DataFrame, source: DataFrame, batch_name: str) -> None:
         """Fetch and store each response that the notices announce, and alert on those that fail."""
         if batch := self.lake.begin_intake(batch_name):
             fetched = fetch_announced(announced_responses(notices), source)
-            self._store(self._judge(self._unseen(fetched, notices), batch), batch)
+            self._store(self._judge(self._unseen(fetched, notices), notices, batch), batch)
         alerts = response_alerts(self.lake.outcomes.read_batch(batch_name), "origin")
         self.lake.report("response_alerts").append(alerts, batch_name)
 
@@ -62,14 +63,14 @@ class Intake:
         if batch := self.lake.begin_intake(batch_name):
             missing = fetch_missing(source, self.lake.raw.read())
             untried = self._without(missing, F.col("origin").startswith(SOURCE_PREFIX))
-            self._store(self._judge(untried, batch), batch)
+            self._store(self._judge(untried, source, batch), batch)
 
     def replay_rejected(self, batch_name: str) -> None:
         """Judge the rejected responses again, except those that have since been accepted."""
         if batch := self.lake.begin_intake(batch_name):
-            rejected = self.lake.rejected.read().drop("form_id", "status_code")
-            waiting = self._without(rejected, F.expr(ACCEPTED))
-            self._store(self._judge(waiting, batch), batch, keep_rejected=False)
+            rejected = self.lake.rejected.read()
+            waiting = self._without(rejected.drop("form_id", "status_code"), F.expr(ACCEPTED))
+            self._store(self._judge(waiting, rejected, batch), batch, keep_rejected=False)
 
     def replay_history(self, deliveries: DataFrame, requests: DataFrame, batch_name: str) -> None:
         """Store each delivery under the registry as the admin requests had left it on arrival."""
@@ -82,10 +83,10 @@ class Intake:
     def _registry(self, batch: IntakeBatch) -> DataFrame:
         if self.registry is not None:
             return self.registry
-        return self.lake.registry.read(version=batch.registry_version)
+        return self.lake.published_registry(batch.registry_version)
 
-    def _judge(self, arrivals: DataFrame, batch: IntakeBatch) -> DataFrame:
-        return judge(arrivals, current_forms(self._registry(batch)), self.policy)
+    def _judge(self, arrivals: DataFrame, form_sample: DataFrame, batch: IntakeBatch) -> DataFrame:
+        return judge(arrivals, current_forms(self._registry(batch)), form_sample, self.policy)
 
     def _without(self, arrivals: DataFrame, outcome: Column) -> DataFrame:
         """The arrivals that have no stored outcome of the given kind."""
@@ -111,15 +112,15 @@ class Intake:
     def _store(self, judged: DataFrame, batch: IntakeBatch, keep_rejected: bool = True) -> None:
         lake, now = self.lake, batch.ingested_at
         version = F.lit(batch.registry_version if self.registry is None else None)
-        with staged(layers.intake_rows(judged)) as intake:
+        # Payloads are parsed once, and shuffled by target table once, for all four outputs.
+        with staged(cluster_by(layers.intake_rows(judged), "target_table")) as intake:
             outputs = [
                 (lake.raw, layers.raw_rows(intake, now)),
                 (lake.curated, layers.curated_rows(intake, now, self.policy, self.curate_all)),
             ]
             if keep_rejected:
                 outputs.append((lake.rejected, layers.rejected_rows(intake)))
-            run_together(
-                lake.spark, (partial(table.append, rows, batch.name) for table, rows in outputs)
-            )
+            writes = (partial(t.append, rows, batch.name, clustered=True) for t, rows in outputs)
+            run_together(lake.spark, writes)
             outcomes = layers.outcome_rows(intake).withColumn("registry_version", version)
             lake.outcomes.append(outcomes, batch.name)

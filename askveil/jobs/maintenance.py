@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askveil.functions.times import instant
@@ -19,39 +19,49 @@ from askveil.operators.retention import (
 from askveil.plans.staging import materialize, staged
 from askveil.sources.batches import StoredTable
 
+ADOPTED = "adopted"
+
 
 def adopt_rows(layer: StoredTable, rows: DataFrame) -> None:
     """Take the rows of an earlier installation into a layer, by target table and only once."""
-    layer.append(rows, "adopted")
+    layer.append(rows, ADOPTED)
 
 
 def apply_retention(
-    layer: StoredTable, requests: DataFrame, as_of: datetime, months: int = RETENTION_MONTHS
+    table: StoredTable, requests: DataFrame, as_of: datetime, months: int = RETENTION_MONTHS
 ) -> DataFrame:
-    """Drop a raw or curated layer's expired rows, and all rows of forms that are to be erased.
+    """Drop a table's expired rows, and all its rows of forms that are to be erased.
 
-    Only the target tables that lose rows are rewritten, and they are swapped in together. Their old
-    files are then listed by ``layer.superseded()``.
+    Only the parts that lose rows are rewritten, and they are swapped in together, so a stop loses
+    nothing. Their old files are then listed by ``table.superseded()``.
 
     Returns:
-        Per target table: ``rows_before``, ``rows_erased``, ``rows_expired`` and ``rows_kept``.
+        ``rows_before``, ``rows_erased``, ``rows_expired`` and ``rows_kept``, for each of the
+        table's ``split_by`` values if it has any.
     """
     erased, cutoff = materialize(erased_forms(requests)), months_before(as_of, months)
-    fate = F.col("fate")
-    tally = materialize(
-        with_fate(layer.read(), erased, cutoff)
-        .groupBy("target_table")
+    parts, fate = [table.split_by] if table.split_by else [], F.col("fate")
+    before = materialize(with_fate(table.read(), erased, cutoff).groupBy(*parts, fate).count())
+    dropped = before.where(fate != KEPT)
+    if not dropped.isEmpty():
+        only = table.split_values(dropped) if parts else None
+        kept = with_fate(table.read(only=only), erased, cutoff).where(fate == KEPT)
+        table.replace(kept.drop("fate"), only=only, clustered=True)
+    after = table.read().groupBy(*parts).count()
+
+    def rows(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    return (
+        before.unionByName(after, allowMissingColumns=True)
+        .groupBy(*parts)
         .agg(
-            F.count("*").alias("rows_before"),
-            F.count_if(fate == ERASED).alias("rows_erased"),
-            F.count_if(fate == EXPIRED).alias("rows_expired"),
+            rows(F.isnotnull(fate)).alias("rows_before"),
+            rows(fate == ERASED).alias("rows_erased"),
+            rows(fate == EXPIRED).alias("rows_expired"),
+            rows(F.isnull(fate)).alias("rows_kept"),
         )
     )
-    if shrinking := layer.split_values(tally.where("rows_erased + rows_expired > 0")):
-        kept = with_fate(layer.read(only=shrinking), erased, cutoff).where(fate == KEPT)
-        layer.replace(kept.drop("fate"), only=shrinking)
-    remaining = layer.read().groupBy("target_table").agg(F.count("*").alias("rows_kept"))
-    return tally.join(remaining, "target_table", "left").fillna(0, ["rows_kept"])
 
 
 def deduplicate(raw: DataFrame, target: StoredTable) -> DataFrame:
@@ -76,10 +86,11 @@ def restore_snapshot(backup: StoredTable, name: str, layer: StoredTable) -> None
     """Fill an empty layer from the named snapshot."""
     if any(batch.name != name for batch in layer.batches()):
         raise ValueError(f"cannot restore into {layer.location.path}, which is not empty")
-    layer.append(backup.read_batch(name), name)
+    layer.append(backup.read_batch(name), name, clustered=True)
 
 
 def compact(table: StoredTable) -> None:
     """Rewrite a table that many small batches have built as one batch of full-sized files."""
-    rows = table.read(merge_schema=True)
-    table.replace(rows if table.split_by else rows.hint("rebalance"))
+    if table.version() > 1:
+        rows = table.read(merge_schema=True)
+        table.replace(rows if table.split_by else rows.hint("rebalance"))

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askveil.functions import strict_json as sj
+from askveil.functions.arrays import bind
 from askveil.functions.text import non_empty, or_empty, trimmed
 from askveil.functions.urls import form_id_in
 from askveil.operators.registry import ACTIVE, PENDING_REVIEW
-from askveil.operators.submissions import body_entries, without_metadata
+from askveil.operators.submissions import body_answers, read_body
 from askveil.plans.staging import evaluate_once
 
 # The errors that requesters are shown.
@@ -50,7 +51,7 @@ def registrations(requests: DataFrame) -> DataFrame:
     body, flag = given["raw_response"], given["has_phi"]
     opened = evaluate_once(
         _open(requests, ["register"], ["form_url", "description", "has_phi", "raw_response"]),
-        answers=F.when(sj.is_filled_object(body), without_metadata(body_entries(body))["answer"]),
+        answers=F.when(sj.is_filled_object(body), bind(read_body(body), body_answers)["answer"]),
     )
 
     def text_at(index: int, key: str) -> Column:

@@ -33,7 +33,7 @@ def form_terms(policy: Policy) -> Column:
         "target_table",
         "status",
         "is_phi_form",
-        rulebook(F.col("rules"), policy).alias("book"),
+        rulebook(policy).alias("book"),
     ).alias("form")
 
 
@@ -75,30 +75,38 @@ def decide(submissions: DataFrame) -> DataFrame:
     )
 
 
-def judge(arrivals: DataFrame, forms: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+def likely_forms(deliveries: DataFrame) -> DataFrame:
+    """A rough reading of each payload's ``form_id``, which is enough to find the busy forms."""
+    return deliveries.select(
+        or_empty(F.regexp_extract("payload", r'"form_id"\s*:\s*"([^"]*)"', 1)).alias("form_id")
+    )
+
+
+def judge(
+    arrivals: DataFrame, forms: DataFrame, form_sample: DataFrame, policy: Policy = STANDARD
+) -> DataFrame:
     """Parse each payload, look up its form and decide its outcome.
 
     Args:
-        arrivals: Rows with ``payload`` and ``received_at``.
+        arrivals: Rows with ``origin``, ``payload`` and ``received_at``.
         forms: The result of ``current_forms``.
+        form_sample: Rows whose ``form_id`` is spread like that of the arrivals, but cheap to read.
         policy: How the accepted answers are to be protected.
     """
-    # Finding the busy forms needs no full parse: a rough reading of the id will do.
-    likely_form = F.regexp_extract("payload", r'"form_id"\s*:\s*"([^"]*)"', 1)
     with_form = join_lookup(
         parse_submissions(arrivals),
         forms.select("form_id", form_terms(policy)),
         ["form_id"],
         "left",
         salt="origin",
-        key_sample=arrivals.select(or_empty(likely_form).alias("form_id")),
+        key_sample=form_sample.select("form_id"),
     )
     return decide(with_form)
 
 
 def judge_deliveries(deliveries: DataFrame, forms: DataFrame) -> DataFrame:
     """``judge`` each posted delivery once, however often its row repeats."""
-    return judge(distinct_deliveries(deliveries), forms)
+    return judge(distinct_deliveries(deliveries), forms, likely_forms(deliveries))
 
 
 def quarantined_answers(judged: DataFrame) -> DataFrame:

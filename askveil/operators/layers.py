@@ -66,10 +66,10 @@ def shareable_fields(fields: Column, policy: Policy) -> Column:
 
     def protect(field: Column) -> Column:
         rule = field["rule"]
-        value = policy.protect(field["value"], rule["treatment"])
+        value = policy.protect(field["value"], rule)
         return record(pos=field["pos"], field_name=rule["field_name"], value=value)
 
-    kept = F.filter(fields, lambda field: field["rule"]["treatment"]["method"] != "remove")
+    kept = F.filter(fields, lambda field: field["rule"]["method"] != "remove")
     return F.transform(kept, protect)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from askveil.functions.arrays import record
 from askveil.functions.policies import STANDARD, hashed
 from askveil.functions.times import instant
-from askveil.operators.stored import answers_ruled_by, ruled_responses
+from askveil.operators.stored import answers_ruled_by, ruled_fields, with_rulebook
 from askveil.plans.components import connected_components
 from askveil.plans.joins import join_lookup
 from askveil.plans.staging import evaluate_once, materialize
@@ -47,10 +47,12 @@ def row_identifiers(
         return _hashes(field["rule"], field_names) & (F.length(field["value"]) >= min_length)
 
     relevant = forms.where(F.exists("rules", lambda rule: _hashes(rule, field_names)))
-    responses = ruled_responses(raw, relevant, attributes=["contains_phi", "deid_method"])
-    values = F.array_distinct(F.filter("fields", identifies)["value"])
+    responses = with_rulebook(raw, relevant, attributes=["contains_phi", "deid_method"])
+    values = F.array_distinct(F.filter(ruled_fields(), identifies)["value"])
     found = evaluate_once(responses, identifiers=F.transform(values, lambda value: hashed(value)))
-    return found.where("array_size(identifiers) > 0").drop("fields", "respondent_email")
+    return found.where("array_size(identifiers) > 0").select(
+        "row_id", "form_id", "submitted_at", "identifiers"
+    )
 
 
 def subject_histories(identified: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from askveil.functions.arrays import count_where, record
 from askveil.functions.policies import STANDARD, Policy
 from askveil.functions.rules import QUASI_IDENTIFIER, is_sensitive
-from askveil.operators.stored import ruled_responses
+from askveil.operators.stored import ruled_fields, with_rulebook
 from askveil.plans.staging import evaluate_once
 
 SAMPLE_SIZE = 20
@@ -25,10 +25,10 @@ def leak_audit(raw: DataFrame, curated: DataFrame, forms: DataFrame) -> DataFram
 
     The layers are compared as they are, so the audit does not rely on how either was made.
     """
-    originals = ruled_responses(raw, forms, attributes=["contains_phi", "sensitivity"]).select(
+    originals = with_rulebook(raw, forms, attributes=["contains_phi", "sensitivity"]).select(
         "row_id",
         F.transform(
-            "fields",
+            ruled_fields(),
             lambda field: record(
                 has_rule=F.isnotnull(field["rule"]),
                 secret=F.when(is_sensitive(field["rule"]) & (field["value"] != ""), field["value"]),
@@ -115,16 +115,16 @@ def singling_out_risk(
 
     def trait(field: Column) -> Column:
         rule = field["rule"]
-        value = policy.protect(field["value"], rule["treatment"])
+        value = policy.protect(field["value"], rule)
         return record(question_id=rule["question_id"], value=value)
 
     def is_shared_trait(field: Column) -> Column:
-        return is_quasi(field["rule"]) & (field["rule"]["treatment"]["method"] != "remove")
+        return is_quasi(field["rule"]) & (field["rule"]["method"] != "remove")
 
     relevant = forms.where(F.col("is_phi_form") & F.exists("rules", is_quasi))
     responses = evaluate_once(
-        ruled_responses(raw, relevant, policy, attributes=["question_id", "sensitivity"]),
-        traits=F.transform(F.filter("fields", is_shared_trait), trait),
+        with_rulebook(raw, relevant, policy, attributes=["question_id", "sensitivity"]),
+        traits=F.transform(F.filter(ruled_fields(), is_shared_trait), trait),
     )
     first_of_each = F.filter(
         "traits",

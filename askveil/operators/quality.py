@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askveil.functions import strict_json as sj
-from askveil.functions.arrays import count_where, match_by_key
+from askveil.functions.arrays import bind, count_where, match_by_key
 from askveil.functions.text import integer, trimmed
 from askveil.functions.times import instant, leading_date, utc_day
 from askveil.operators.notices import RESPONSE_KEY
 from askveil.operators.registry import form_rules
-from askveil.operators.stored import answers_ruled_by, ruled_responses, stored_fields
-from askveil.operators.submissions import body_entries, without_metadata
+from askveil.operators.stored import answers_ruled_by, ruled_fields, stored_fields, with_rulebook
+from askveil.operators.submissions import body_answers, read_body
 from askveil.plans.joins import join_lookup
 from askveil.plans.percentiles import nearest_rank
 from askveil.plans.sizing import spread
@@ -52,8 +52,9 @@ def misfit_counts(raw: DataFrame, forms: DataFrame) -> DataFrame:
 def held_back_fields(raw: DataFrame, forms: DataFrame) -> DataFrame:
     """Per form and stored name, the answers that stay out of the curated layer for want of a rule."""
     held = evaluate_once(
-        ruled_responses(raw, forms, keep_unregistered=True),
-        held=F.filter("fields", lambda field: F.isnull(field["rule"])),
+        with_rulebook(raw, forms, keep_unregistered=True),
+        held=F.filter(ruled_fields(), lambda field: F.isnull(field["rule"])),
+        is_registered=F.isnotnull("book"),
     )
     # One row per response and name, so that responses are counted without a distinct.
     per_name = held.withColumn("field_name", F.explode(F.array_distinct("held.name"))).select(
@@ -81,7 +82,7 @@ def reconcile(source: DataFrame, raw: DataFrame) -> DataFrame:
 
     Each side is reduced to a digest of its answers before anything is shuffled.
     """
-    answers = without_metadata(body_entries(F.col("node")))["answer"]
+    answers = bind(read_body(F.col("node")), body_answers)["answer"]
     expected = (
         evaluate_once(spread(source, *RESPONSE_KEY), node=sj.parse(F.col("body")))
         .select(*RESPONSE_KEY, _fingerprint(answers).alias("expected"))
@@ -94,7 +95,7 @@ def reconcile(source: DataFrame, raw: DataFrame) -> DataFrame:
         "left_semi",
         salt="row_id",
     )
-    values = stored_fields(F.col("fields_json"))["value"]
+    values = stored_fields()["value"]
     stored = (
         covered.select(*RESPONSE_KEY, _fingerprint(values).alias("digest"))
         .groupBy(*RESPONSE_KEY)

@@ -4,8 +4,8 @@ The registry is edited by hand, so a form may have several entries and a questio
 The *current* entry is the last one, and a form's *rules* are one per question: the last given.
 """
 
-from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,19 +76,20 @@ def form_rules(forms: DataFrame) -> DataFrame:
     )
 
 
-def rulebook(rules: Column, policy: Policy, attributes: Sequence[str] = ()) -> Column:
-    """A form's rules, cut down to what travels with each of its responses.
+@cache
+def rulebook(policy: Policy, *attributes: str) -> Column:
+    """A form's ``rules``, cut down to what travels with each of its responses.
 
-    Each keeps its ``field_name``, the policy's ``treatment`` and any further ``attributes``. They
-    are held last first, so that a search finds the last of several that share a name.
+    Each keeps its ``field_name``, the policy's treatment and any further ``attributes``. They are
+    held last first, so that a search finds the last of several that share a name.
     """
 
     def compile_rule(rule: Column) -> Column:
         kept = {name: rule[name] for name in ("field_name", *attributes)}
-        return record(treatment=policy.treatment(rule), **kept)
+        return record(**kept, **policy.treatment(rule))
 
     return bind(
-        F.reverse(rules),
+        F.reverse("rules"),
         lambda last_first: record(
             ids=last_first["question_id"],
             names=last_first["field_name"],

@@ -170,7 +170,8 @@ def _flow_counts(flows: DataFrame) -> DataFrame:
 
 def _flows_of(entries: DataFrame, flows: DataFrame, prefix: str) -> DataFrame:
     names = entries.select(flow_name(prefix)).distinct()
-    return join_lookup(flows, names, ["display_name"], "left_semi", salt="flow_no")
+    matching = join_lookup(flows, names, ["display_name"], "left_semi", salt="flow_no")
+    return matching.select(*flows.columns)
 
 
 def remove(

@@ -22,7 +22,7 @@ from askveil.plans.staging import evaluate_once, reusable
 FIELD_KEY = ["form_id", "field_name"]
 
 _BLANK = r"[ \t\r\n]*+"
-_TEXT = rf'{_BLANK}"{sj.STRING_BODY}"{_BLANK}'
+_TEXT = f"{_BLANK}{sj.STRING_PATTERN}{_BLANK}"
 _LIST_OF_TEXTS = rf"\A{_BLANK}\[{_TEXT}(?:,{_TEXT})*+\]{_BLANK}\z"
 
 
@@ -137,12 +137,12 @@ def ratings_by_age(intake: DataFrame, rating_field: str, policy: Policy = STANDA
     """The mean rating per age band among the ``intake_rows`` that get a curated record."""
 
     def protected(field: Column) -> Column:
-        return policy.protect(field["value"], field["rule"]["treatment"])
+        return policy.protect(field["value"], field["rule"])
 
     fields = F.col("fields")
     picked = evaluate_once(
         intake.where("curated_table IS NOT NULL").select(fields),
-        age=first_where(fields, lambda field: field["rule"]["treatment"]["precision"] == "age"),
+        age=first_where(fields, lambda field: field["rule"]["precision"] == "age"),
         score=first_where(fields, lambda field: field["rule"]["field_name"] == rating_field),
     )
     rated = picked.where("age IS NOT NULL").select(

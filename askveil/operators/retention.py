@@ -33,7 +33,7 @@ def erased_forms(requests: DataFrame) -> DataFrame:
 
 
 def with_fate(layer: DataFrame, erased: DataFrame, cutoff: datetime) -> DataFrame:
-    """Add the ``fate`` of each raw, curated or rejected row. A row without any time is kept."""
+    """Add the ``fate`` of each row of a table that holds answers. Rows without a time stay."""
     kinds = dict(layer.dtypes)
     time_columns = [name for name in _TIME_COLUMNS if name in kinds]
 

@@ -2,6 +2,7 @@
 protected values. Every report and audit starts here."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,133 +17,140 @@ from askveil.plans.joins import join_lookup
 from askveil.plans.sizing import spread
 from askveil.plans.staging import evaluate_once
 
-_STORED_FIELDS = "array<struct<field_name: string, value: string>>"
-_FIELD = rf'\{{"field_name": ?"{sj.STRING_BODY}", ?"value": ?"{sj.STRING_BODY}"\}}'
+_FIELD = rf'\{{"field_name": ?{sj.STRING_PATTERN}, ?"value": ?{sj.STRING_PATTERN}\}}'
 _USUAL_LAYOUT = rf"\A\[{_FIELD}(?:, ?{_FIELD})*+\]\z"
+_USUAL_SCHEMA = "fields array<struct<field_name: string, value: string>>"
 
 
-def stored_fields(fields_json: Column) -> Column:
-    """The ``(field_name, value)`` pairs of a raw row. Damaged text holds none.
+@cache
+def stored_fields() -> Column:
+    """The ``(field_name, value)`` pairs in a raw row's ``fields_json``. Damaged text holds none.
 
     Text in the layout that the writers produce needs no type marks, which halves the parsing cost.
     """
-    unusual = F.transform(
-        sj.objects(sj.parse(fields_json), ["field_name", "value"]),
-        lambda pair: record(field_name=sj.text(pair["field_name"]), value=sj.text(pair["value"])),
-    )
-    usual = F.from_json(fields_json, _STORED_FIELDS)
+    text = F.col("fields_json")
 
-    def if_whole(pairs: Column) -> Column:
-        is_whole = F.forall(pairs, lambda p: F.isnotnull(p["field_name"]) & F.isnotnull(p["value"]))
-        return F.when(is_whole, pairs).otherwise(F.array())
+    def pair(item: Column) -> Column:
+        name, value = sj.text(item["field_name"]), sj.text(item["value"])
+        return F.when(F.isnotnull(name) & F.isnotnull(value), record(field_name=name, value=value))
 
-    return bind(F.when(fields_json.rlike(_USUAL_LAYOUT), usual).otherwise(unusual), if_whole)
+    any_layout = bind(
+        F.transform(bind(sj.parse(text), lambda n: sj.objects(n, ["field_name", "value"])), pair),
+        lambda pairs: F.when(F.forall(pairs, F.isnotnull), pairs),
+    )
+    wrapped = F.concat(F.lit('{"fields":'), text, F.lit("}"))
+    usual = sj.read_typed(wrapped, _USUAL_SCHEMA, lambda row: row["fields"])
+    return F.coalesce(F.when(text.rlike(_USUAL_LAYOUT), usual).otherwise(any_layout), F.array())
 
 
 def typed_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows with their times as instants and ``fields_json`` as ``fields``. Nothing is protected."""
+    """Raw rows with their times as instants and their stored ``fields``. Nothing is protected."""
     times = {name: instant(F.col(name)) for name in ("submitted_at", "ingested_at")}
-    parsed = evaluate_once(raw, fields=stored_fields(F.col("fields_json")))
-    return parsed.withColumns(times).drop("fields_json")
+    return evaluate_once(raw, fields=stored_fields()).withColumns(times).drop("fields_json")
 
 
-def _with_rulebook(
-    raw: DataFrame,
-    forms: DataFrame,
-    book: Column,
-    keep_unregistered: bool,
-    form_columns: Sequence[str] = (),
-) -> DataFrame:
-    """Add each row's ``_book`` and parsed ``_stored`` fields, parsing only the rows that join."""
-    lookup = forms.select("form_id", *form_columns, book.alias("_book"))
-    how = "left" if keep_unregistered else "inner"
-    joined = join_lookup(spread(raw, "row_id"), lookup, ["form_id"], how, salt="row_id")
-    return evaluate_once(
-        joined, _stored=stored_fields(F.col("fields_json")), is_registered=F.isnotnull("_book")
-    ).drop("fields_json")
-
-
-def stored_answers(
+def with_rulebook(
     raw: DataFrame,
     forms: DataFrame,
     policy: Policy = STANDARD,
     *,
     attributes: Sequence[str] = (),
+    form_columns: Sequence[str] = (),
     keep_unregistered: bool = False,
 ) -> DataFrame:
-    """One row per stored field, with its rule and its protected value.
+    """Give each raw row its form's rules as ``book``. Nothing is parsed before this join.
 
     Args:
         raw: Rows of the raw layer.
         forms: The result of ``current_forms``, or some of its rows.
         policy: How the rules are read.
-        attributes: Attributes of the rule to keep besides ``field_name`` and ``treatment``.
-        keep_unregistered: Whether to keep the rows of forms that are not in ``forms``.
+        attributes: Attributes of each rule to keep besides its ``field_name`` and treatment.
+        form_columns: Columns of ``forms`` to carry along.
+        keep_unregistered: Whether the rows of other forms stay, with a null ``book``.
+    """
+    lookup = forms.select("form_id", *form_columns, rulebook(policy, *attributes).alias("book"))
+    how = "left" if keep_unregistered else "inner"
+    return join_lookup(spread(raw, "row_id"), lookup, ["form_id"], how, salt="row_id")
+
+
+@cache
+def ruled_fields() -> Column:
+    """For rows of ``with_rulebook``: each stored field's ``pos``, ``name``, ``value`` and ``rule``."""
+
+    def with_rule(field: Column, index: Column) -> Column:
+        name = field["field_name"]
+        rule = rule_for_stored_name(F.col("book"), name)
+        return record(pos=index + 1, name=name, value=field["value"], rule=rule)
+
+    return F.transform(stored_fields(), with_rule)
+
+
+def stored_answers(ruled: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """One row per stored field of the rows of ``with_rulebook``.
 
     Returns:
         The raw row's columns plus ``pos``, ``field_name``, ``value``, ``protected_value``,
-        ``method``, ``rule`` (null if the field is unclassified) and ``is_registered``.
+        ``method`` and ``rule``, which is null if the field is unclassified.
     """
-    book = rulebook(F.col("rules"), policy, attributes)
-    rows = _with_rulebook(raw, forms, book, keep_unregistered)
     name, value, rule = F.col("_field.field_name"), F.col("_field.value"), F.col("rule")
+    # Parsing in a step of its own leaves the work on each field inside generated code.
     return (
-        rows.select("*", F.posexplode("_stored").alias("_index", "_field"))
-        .withColumn("rule", rule_for_stored_name(F.col("_book"), name))
+        evaluate_once(ruled, _stored=stored_fields())
+        .select("*", F.posexplode("_stored").alias("_index", "_field"))
+        .withColumn("rule", rule_for_stored_name(F.col("book"), name))
         .withColumns(
             {
                 "pos": F.col("_index") + 1,
                 "field_name": F.ifnull(rule["field_name"], name),
                 "value": value,
-                "protected_value": policy.protect(value, rule["treatment"]),
-                "method": F.ifnull(rule["treatment"]["method"], F.lit("none")),
+                "protected_value": policy.protect(value, rule),
+                "method": F.ifnull(rule["method"], F.lit("none")),
             }
         )
-        .drop("_book", "_stored", "_index", "_field")
+        .drop("fields_json", "book", "_stored", "_index", "_field")
     )
 
 
 def classified_answers(raw: DataFrame, forms: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """Those of ``stored_answers`` that may be shared: they have a rule that does not remove them."""
-    return stored_answers(raw, forms, policy).where("rule.treatment.method <> 'remove'")
+    """The ``stored_answers`` that may be shared: those with a rule that does not remove them."""
+    answers = stored_answers(with_rulebook(raw, forms, policy), policy)
+    return answers.where("rule.method <> 'remove'")
 
 
 def answers_ruled_by(
     raw: DataFrame,
     forms: DataFrame,
     test: Expression,
-    attributes: Sequence[str],
+    attributes: Sequence[str] = (),
     policy: Policy = STANDARD,
 ) -> DataFrame:
-    """Those of ``stored_answers`` whose rule passes ``test``, which may read ``attributes``.
+    """The ``stored_answers`` whose rule passes ``test``, which may read ``attributes``.
 
     The responses of forms that have no such rule are never parsed.
     """
-    relevant = forms.where(F.exists("rules", test))
-    answers = stored_answers(raw, relevant, policy, attributes=attributes)
-    return answers.where(test(F.col("rule")))
+    ruled = with_rulebook(raw, forms.where(F.exists("rules", test)), policy, attributes=attributes)
+    return stored_answers(ruled, policy).where(test(F.col("rule")))
 
 
-def ruled_responses(
-    raw: DataFrame,
-    forms: DataFrame,
-    policy: Policy = STANDARD,
-    *,
-    attributes: Sequence[str] = (),
-    form_columns: Sequence[str] = (),
-    keep_unregistered: bool = False,
+def protected_records(
+    ruled: DataFrame, policy: Policy = STANDARD, fields: Column | None = None
 ) -> DataFrame:
-    """Like ``stored_answers``, but one row per response, whose ``fields`` each have their ``pos``,
-    stored ``name``, ``value`` and ``rule``."""
-    book = rulebook(F.col("rules"), policy, attributes)
-    rows = _with_rulebook(raw, forms, book, keep_unregistered, form_columns)
-
-    def with_rule(field: Column, index: Column) -> Column:
-        name = field["field_name"]
-        rule = rule_for_stored_name(F.col("_book"), name)
-        return record(pos=index + 1, name=name, value=field["value"], rule=rule)
+    """The rows of ``with_rulebook`` as de-identified records, shaped as in the curated layer.
 
-    return evaluate_once(rows, fields=F.transform("_stored", with_rule)).drop("_book", "_stored")
+    ``fields`` may narrow ``ruled_fields()`` down to those that are needed.
+    """
+    shared = shareable_fields(ruled_fields() if fields is None else fields, policy)
+    return (
+        evaluate_once(ruled, fields=shared)
+        .withColumns(
+            {
+                "submitted_at": instant(F.col("submitted_at")),
+                "ingested_at": instant(F.col("ingested_at")),
+                "respondent_email": shareable_respondent(policy),
+            }
+        )
+        .drop("fields_json", "book")
+    )
 
 
 def protected_responses(
@@ -150,35 +158,20 @@ def protected_responses(
     forms: DataFrame,
     policy: Policy = STANDARD,
     *,
-    field_names: Sequence[str] | None = None,
+    field_names: Sequence[str] = (),
     form_columns: Sequence[str] = (),
-    keep_unregistered: bool = False,
 ) -> DataFrame:
-    """One de-identified record, shaped as in the curated layer, per raw row of the given forms.
+    """One de-identified record per raw row of the given forms.
 
-    Args:
-        raw: Rows of the raw layer.
-        forms: The result of ``current_forms``, or some of its rows.
-        policy: How the rules are read.
-        field_names: Keep only these fields, and only the forms that have one of them.
-        form_columns: Columns of ``forms`` to carry along.
-        keep_unregistered: Whether rows of other forms give records, without any fields.
+    With ``field_names``, only those fields are protected and kept, and only the responses of forms
+    that have one of them are read. ``form_columns`` of ``forms`` are carried along.
     """
-    fields = F.col("fields")
-    if field_names is not None:
+    fields = ruled_fields()
+    if field_names:
         forms = forms.where(F.exists("rules", lambda rule: rule["field_name"].isin(*field_names)))
         fields = F.filter(fields, lambda field: field["rule"]["field_name"].isin(*field_names))
-    responses = ruled_responses(
-        raw, forms, policy, form_columns=form_columns, keep_unregistered=keep_unregistered
-    )
-    return responses.drop("is_registered").withColumns(
-        {
-            "submitted_at": instant(F.col("submitted_at")),
-            "ingested_at": instant(F.col("ingested_at")),
-            "respondent_email": shareable_respondent(policy),
-            "fields": shareable_fields(fields, policy),
-        }
-    )
+    ruled = with_rulebook(raw, forms, policy, form_columns=form_columns)
+    return protected_records(ruled, policy, fields)
 
 
 def curate(

@@ -5,28 +5,25 @@ passthrough one carries the form service's own ``raw_response``, in which answer
 metadata.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askveil.functions import strict_json as sj
-from askveil.functions.arrays import bind, first_where, record
+from askveil.functions.arrays import bind, record
+from askveil.functions.rules import is_set
 from askveil.functions.text import fill, non_empty, or_empty
 from askveil.functions.times import epoch_instant, instant
 from askveil.plans.sizing import spread
-from askveil.plans.staging import evaluate_once
+from askveil.plans.staging import unpack_once
 
 VALID = "valid"
 INVALID = "invalid"
 NOT_JSON = "not_json"
 
-ENVELOPE_KEYS = (
-    "form_id",
-    "response_id",
-    "submitted_at",
-    "respondent_email",
-    "answers",
-    "raw_response",
-)
+TEXT_KEYS = ("form_id", "response_id", "respondent_email")
+ENVELOPE_KEYS = (*TEXT_KEYS, "submitted_at", "answers", "raw_response")
 ANSWER_KEYS = ("question_id", "question", "answer")
 
 # The keys of a passthrough body that are not questions, besides those that start with "@".
@@ -35,6 +32,20 @@ METADATA_KEYS = ("responder", "submitDate", "responseId")
 # Ids with this prefix are made up by senders and do not identify a response.
 PLACEHOLDER_ID_PREFIX = "raw-"
 
+_TEXT = sj.STRING_PATTERN
+_USUAL_ANSWER = rf'\{{"question_id": ?{_TEXT}, ?"question": ?{_TEXT}, ?"answer": ?{_TEXT}\}}'
+_USUAL_ENTRY = rf"{_TEXT}: ?(?:{_TEXT}|null|0|[1-9][0-9]{{0,17}}+)"
+_USUAL_MEMBERS = (
+    rf'"(?:response_id|submitted_at|respondent_email)": ?{_TEXT}',
+    rf'"answers": ?\[(?:{_USUAL_ANSWER}(?:, ?{_USUAL_ANSWER})*+)?+\]',
+    rf'"raw_response": ?\{{{_USUAL_ENTRY}(?:, ?{_USUAL_ENTRY})*+\}}',
+)
+_USUAL_LAYOUT = rf'\A\{{"form_id": ?{_TEXT}(?:, ?(?:{"|".join(_USUAL_MEMBERS)}))*+\}}\z'
+_USUAL_SCHEMA = """
+    form_id string, response_id string, respondent_email string, submitted_at string,
+    answers array<struct<question_id: string, answer: string>>, raw_response map<string, string>
+"""
+
 
 def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each delivery once, with the ``origin`` that identifies it in every stored table."""
@@ -53,22 +64,20 @@ def answer_text(node: Column) -> Column:
     )
 
 
-def body_entries(body: Column) -> Column:
-    """Every key of a passthrough body, in order, as ``question_id`` with its ``answer``."""
-    return F.transform(
-        sj.members(body),
-        lambda member: record(question_id=member["key"], answer=answer_text(member["value"])),
-    )
+def read_body(node: Column) -> Column:
+    """A passthrough body as an ordered map from each key to its text; null for a non-object."""
+    members = F.map_from_entries(sj.members(node))
+    return F.transform_values(members, lambda _, value: answer_text(value))
 
 
-def without_metadata(entries: Column) -> Column:
-    """Those of ``body_entries`` that are answers."""
+def body_answers(body: Column) -> Column:
+    """The ``(question_id, answer)`` pairs in the result of ``read_body``, without its metadata."""
 
-    def is_answer(entry: Column) -> Column:
-        key = entry["question_id"]
-        return ~(key.isin(*METADATA_KEYS) | key.startswith("@"))
+    def answer(key: Column, text: Column) -> Column:
+        is_metadata = key.isin(*METADATA_KEYS) | key.startswith("@")
+        return F.when(~is_metadata, record(question_id=key, answer=or_empty(text)))
 
-    return F.filter(entries, is_answer)
+    return F.array_compact(F.zip_with(F.map_keys(body), F.map_values(body), answer))
 
 
 def needs_surrogate(response_id: Column) -> Column:
@@ -76,33 +85,25 @@ def needs_surrogate(response_id: Column) -> Column:
     return (response_id == "") | response_id.startswith(PLACEHOLDER_ID_PREFIX)
 
 
-def _stated_time(node: Column) -> Column:
-    return F.when(sj.is_number(node), epoch_instant(sj.literal(node))).otherwise(
-        bind(sj.text(node), instant)
-    )
-
-
 def _answer_errors(answer: Column, index: Column) -> Column:
     place = fill("answers/{index}", index=index)
     by_key = [F.when(~sj.is_text(answer[k]), F.concat(place, F.lit(f"/{k}"))) for k in ANSWER_KEYS]
     return F.when(F.isnull(answer), F.array(place)).otherwise(F.array(*by_key))
 
 
-def _errors(envelope: Column, listed: Column, stated_time: Column) -> Column:
+def _errors(given: Column, listed: Column, stated_time: Column) -> Column:
     """The location of each fault, such as ``answers/2/answer``. Values are never included."""
 
     def given_but_not_text(key: str) -> Column:
-        return F.isnotnull(envelope[key]) & ~sj.is_text(envelope[key])
+        return F.isnotnull(given[key]) & ~sj.is_text(given[key])
 
-    body = envelope["raw_response"]
+    time, body = given["submitted_at"], given["raw_response"]
     faults = {
-        "form_id": ~sj.is_text(envelope["form_id"]),
+        "form_id": ~sj.is_text(given["form_id"]),
         "response_id": given_but_not_text("response_id"),
-        "submitted_at": ~sj.is_null_or_absent(envelope["submitted_at"])
-        & ~sj.is_number(envelope["submitted_at"])
-        & F.isnull(stated_time),
+        "submitted_at": F.isnull(stated_time) & ~(sj.is_null_or_absent(time) | sj.is_number(time)),
         "respondent_email": given_but_not_text("respondent_email"),
-        "answers": F.isnotnull(envelope["answers"]) & F.isnull(listed),
+        "answers": F.isnotnull(given["answers"]) & F.isnull(listed),
         "raw_response": ~(sj.is_null_or_absent(body) | sj.is_object(body)),
     }
     in_envelope = F.array(*(F.when(fault, key) for key, fault in faults.items()))
@@ -110,65 +111,100 @@ def _errors(envelope: Column, listed: Column, stated_time: Column) -> Column:
     return F.array_compact(F.concat(in_envelope, in_answers))
 
 
-def parse_submissions(deliveries: DataFrame) -> DataFrame:
-    """Parse and validate each ``payload``. Bad input becomes a verdict, never an exception.
+def _any_envelope(payload: Column) -> Column:
+    """The content and ``errors`` of a payload that is a JSON object of any layout, else null."""
 
-    Args:
-        deliveries: Rows with ``payload`` and ``received_at``. All columns are kept.
+    def answer(item: Column) -> Column:
+        return record(question_id=sj.text(item["question_id"]), answer=sj.text(item["answer"]))
 
-    Returns:
-        The rows plus ``verdict``, ``errors`` (null if the payload is not JSON), ``form_id``,
-        ``is_passthrough``, ``response_id``, ``respondent_email``, ``submitted_at`` and ``answers``.
-        Both ids are empty unless the verdict is valid.
+    def content(given: Column, listed: Column, stated_time: Column) -> Column:
+        return record(
+            errors=_errors(given, listed, stated_time),
+            **{key: sj.text(given[key]) for key in TEXT_KEYS},
+            submitted_at=stated_time,
+            answers=F.transform(listed, answer),
+            raw_response=read_body(given["raw_response"]),
+        )
+
+    def read(given: Column) -> Column:
+        time = given["submitted_at"]
+        as_number = F.when(sj.is_number(time), epoch_instant(sj.literal(time)))
+        parts = record(
+            listed=sj.objects(given["answers"], ANSWER_KEYS),
+            time=as_number.otherwise(bind(sj.text(time), instant)),
+        )
+        whole = bind(parts, lambda part: content(given, part["listed"], part["time"]))
+        return F.when(F.isnotnull(given), whole)
+
+    return bind(sj.parse_object(payload, ENVELOPE_KEYS), read)
+
+
+def _usual_envelope(payload: Column) -> Column:
+    """The same as ``_any_envelope`` for a faultless payload in the usual layout, else null.
+
+    Nearly all payloads are of this kind. The pattern has proved their types, so they need only
+    one plain pass of ``from_json``, which makes them about three times cheaper to read.
     """
-    payload, envelope = F.col("payload"), F.col("_envelope")
-    listed, body, stated_time = F.col("_listed"), F.col("_body"), F.col("_stated_time")
-    opened = evaluate_once(deliveries, _envelope=sj.parse_object(payload, ENVELOPE_KEYS))
-    unpacked = evaluate_once(
-        opened,
-        _listed=sj.objects(envelope["answers"], ANSWER_KEYS),
-        _body=body_entries(envelope["raw_response"]),
-        _stated_time=_stated_time(envelope["submitted_at"]),
-    )
-    checked = evaluate_once(
-        unpacked,
-        errors=F.when(F.isnotnull(envelope), _errors(envelope, listed, stated_time)).when(
-            F.isnotnull(sj.parse(payload)), F.array(F.lit("payload"))
-        ),
-        is_passthrough=sj.is_filled_object(envelope["raw_response"])
-        & (F.zeroifnull(F.array_size(listed)) == 0),
-    )
 
-    def stated(key: str) -> Column:
-        return sj.text(envelope[key])
+    def read(given: Column) -> Column:
+        keys = F.map_keys(given["raw_response"])
+        has_no_repeats = F.array_size(F.array_distinct(keys)).eqNullSafe(F.array_size(keys))
+
+        def content(stated_time: Column) -> Column:
+            parts = {key: given[key] for key in ENVELOPE_KEYS} | {"submitted_at": stated_time}
+            has_fit_time = F.isnull(given["submitted_at"]) | F.isnotnull(stated_time)
+            errors = F.array().cast("array<string>")
+            return F.when(has_fit_time & has_no_repeats, record(errors=errors, **parts))
 
-    def metadata(key: str) -> Column:
-        return first_where(body, lambda entry: entry["question_id"] == key)["answer"]
+        return bind(instant(given["submitted_at"]), content)
 
-    def listed_answer(answer: Column) -> Column:
-        return record(question_id=sj.text(answer["question_id"]), answer=sj.text(answer["answer"]))
+    return F.when(payload.rlike(_USUAL_LAYOUT), sj.read_typed(payload, _USUAL_SCHEMA, read))
 
-    is_valid, passthrough = F.array_size("errors") == 0, F.col("is_passthrough")
+
+def _submission(envelope: Column) -> Column:
+    """What an envelope of either shape says, as the columns that ``parse_submissions`` adds."""
+    body, listed = envelope["raw_response"], envelope["answers"]
+    is_valid = F.array_size(envelope["errors"]) == 0
+    passthrough = is_set(F.size(body) > 0) & ~is_set(F.size(listed) > 0)
     response_id = F.ifnull(
-        non_empty(stated("response_id")), F.when(passthrough, metadata("responseId"))
-    )
-    respondent = F.when(passthrough, metadata("responder")).otherwise(stated("respondent_email"))
-    answers = F.when(passthrough, without_metadata(body)).otherwise(
-        F.transform(listed, listed_answer)
+        non_empty(envelope["response_id"]), F.when(passthrough, body["responseId"])
     )
-    return checked.select(
-        *deliveries.columns,
-        F.when(is_valid, VALID).when(~is_valid, INVALID).otherwise(NOT_JSON).alias("verdict"),
-        "errors",
-        or_empty(F.when(is_valid, stated("form_id"))).alias("form_id"),
-        passthrough,
-        or_empty(F.when(is_valid, response_id)).alias("response_id"),
-        or_empty(respondent).alias("respondent_email"),
-        F.ifnull(stated_time, F.when(passthrough, F.col("received_at"))).alias("submitted_at"),
-        F.ifnull(F.when(is_valid, answers), F.array()).alias("answers"),
+    respondent = F.when(passthrough, body["responder"]).otherwise(envelope["respondent_email"])
+    answers = F.when(passthrough, body_answers(body)).otherwise(listed)
+    not_an_object = F.when(F.isnotnull(sj.parse(F.col("payload"))), F.array(F.lit("payload")))
+    return record(
+        errors=F.ifnull(envelope["errors"], not_an_object),
+        form_id=or_empty(F.when(is_valid, envelope["form_id"])),
+        is_passthrough=passthrough,
+        response_id=or_empty(F.when(is_valid, response_id)),
+        respondent_email=or_empty(respondent),
+        submitted_at=F.ifnull(envelope["submitted_at"], F.when(passthrough, F.col("received_at"))),
+        answers=F.ifnull(F.when(is_valid, answers), F.array()),
     )
 
 
+@cache
+def _parsed_payload() -> Column:
+    payload = F.col("payload")
+    return bind(F.coalesce(_usual_envelope(payload), _any_envelope(payload)), _submission)
+
+
+def parse_submissions(deliveries: DataFrame) -> DataFrame:
+    """Parse and validate each ``payload``. Bad input becomes a verdict, never an exception.
+
+    Args:
+        deliveries: Rows with ``payload`` and ``received_at``. All columns are kept.
+
+    Returns:
+        The rows plus ``errors`` (null if the payload is not JSON), ``form_id``, ``is_passthrough``,
+        ``response_id``, ``respondent_email``, ``submitted_at``, ``answers`` and ``verdict``. The
+        ids and the answers are empty unless the verdict is valid.
+    """
+    faults = F.array_size("errors")
+    verdict = F.when(faults == 0, VALID).when(faults > 0, INVALID).otherwise(NOT_JSON)
+    return unpack_once(deliveries, _parsed_payload()).withColumn("verdict", verdict)
+
+
 def answer_rows(submissions: DataFrame, *columns: str) -> DataFrame:
     """One row per answer: the given ``columns``, ``pos`` from 1, ``question_id`` and ``answer``."""
     return (

@@ -10,7 +10,7 @@ from askveil.functions.policies import STANDARD, Policy
 from askveil.functions.text import integer
 from askveil.functions.times import leading_date
 from askveil.operators.reporting import first_value
-from askveil.operators.stored import protected_responses
+from askveil.operators.stored import protected_records, with_rulebook
 from askveil.plans.staging import evaluate_once
 
 ROW_COLUMNS = ("row_id", "response_id", "submitted_at")
@@ -50,9 +50,8 @@ def form_table(
     if columns is None:
         columns = column_types(forms, form_id, policy)
     is_form = F.col("form_id") == form_id
-    records = protected_responses(
-        raw.where(is_form), forms.where(is_form), policy, keep_unregistered=True
-    )
+    ruled = with_rulebook(raw.where(is_form), forms.where(is_form), policy, keep_unregistered=True)
+    records = protected_records(ruled, policy)
 
     def cell(name: str, data_type: str) -> Column:
         read = _READERS.get(data_type, lambda text: text)

@@ -15,14 +15,19 @@ from askveil.sources.folders import Location, Scratch
 CONCURRENT_JOBS = 8
 
 
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add new columns that are computed once per row, whatever uses them later.
+def unpack_once(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add a struct's fields as new columns, computing it once per row whatever uses them later.
 
     Spark pushes a filter through a projection by copying the projection's expressions into it,
     which would parse the same JSON many times over. It cannot do so through a generator, and a
     generator of exactly one row costs next to nothing.
     """
-    return rows.select("*", F.inline(F.array(record(**columns))))
+    return rows.select("*", F.inline(F.array(struct)))
+
+
+def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add new columns in the manner of ``unpack_once``."""
+    return unpack_once(rows, record(**columns))
 
 
 def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:

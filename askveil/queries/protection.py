@@ -26,8 +26,8 @@ def resolve_deid_methods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_deid_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored answer beside its hashed, redacted, generalized or unchanged value."""
-    answers = stored.stored_answers(*raw_and_forms(spark, data_dir), keep_unregistered=True)
-    return answers.selectExpr(
+    ruled = stored.with_rulebook(*raw_and_forms(spark, data_dir), keep_unregistered=True)
+    return stored.stored_answers(ruled).selectExpr(
         "row_id", "pos", "field_name", "method", "value AS original_value", "protected_value"
     )
 

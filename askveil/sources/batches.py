@@ -17,7 +17,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -91,18 +91,27 @@ class StoredTable:
         """The number of the newest batch, counting from 1; 0 before the first write."""
         return max((batch.version for batch in self.batches()), default=0)
 
-    def append(self, rows: DataFrame, name: str | None = None) -> None:
-        """Add rows, unless a batch of this name has been written before."""
-        self._write(rows, "append", name)
+    def append(self, rows: DataFrame, name: str | None = None, *, clustered: bool = False) -> None:
+        """Add rows, unless a batch of this name has been written before.
+
+        Rows that are already ``clustered`` by the ``split_by`` column are not shuffled again.
+        """
+        self._write(self._routed(rows, clustered), "append", name)
 
     def replace(
-        self, rows: DataFrame, name: str | None = None, *, only: Iterable[str] | None = None
+        self,
+        rows: DataFrame,
+        name: str | None = None,
+        *,
+        only: Iterable[str] | None = None,
+        clustered: bool = False,
     ) -> None:
         """Put ``rows`` in place of all rows, or ``only`` of those with these ``split_by`` values."""
+        routed = self._routed(rows, clustered)
         if only is None:
-            self._write(rows, "replace", name)
+            self._write(routed, "replace", name)
         else:
-            self._write(rows, "patch", name, [part_name(value) for value in only])
+            self._write(routed, "patch", name, [part_name(value) for value in only])
 
     def read(
         self,
@@ -158,8 +167,15 @@ class StoredTable:
     def _folder(self, batch: Batch) -> Location:
         return self.location / f"batch={batch.label}"
 
+    def _routed(self, rows: DataFrame, clustered: bool) -> DataFrameWriter:
+        rows = self.conform(rows)
+        if self.split_by is None:
+            return rows.write
+        rows = rows.withColumn("part", part_of(F.col(self.split_by)))
+        return (rows if clustered else cluster_by(rows, "part")).write.partitionBy("part")
+
     def _write(
-        self, rows: DataFrame, mode: str, name: str | None, patched: Sequence[str] = ()
+        self, writer: DataFrameWriter, mode: str, name: str | None, patched: Sequence[str] = ()
     ) -> None:
         batches = self.batches()
         version = batches[-1].version + 1 if batches else 1
@@ -167,12 +183,8 @@ class StoredTable:
         check_batch_name(name)
         if any(batch.name == name for batch in batches):
             return
-        rows, draft = self.conform(rows), self.location.draft()
-        if self.split_by is None:
-            rows.write.parquet(draft.path)
-        else:
-            routed = cluster_by(rows.withColumn("part", part_of(F.col(self.split_by))), "part")
-            routed.write.partitionBy("part").parquet(draft.path)
+        draft = self.location.draft()
+        writer.parquet(draft.path)
         if mode == "patch":
             (draft / _PATCHED_PARTS).write_text(json.dumps(sorted(patched)))
         draft.publish_as(self._folder(Batch(version, mode, name)))

@@ -45,6 +45,21 @@ class Lake:
         self.request_outcomes = StoredTable(self.root / "requests", schemas.REQUEST_OUTCOMES)
         self.encrypted = StoredTable(self.root / "encrypted", schemas.ENCRYPTED_FIELDS, "key_id")
 
+    @property
+    def tables_with_answers(self) -> tuple[StoredTable, ...]:
+        """The tables that retention and erasure have to cover."""
+        return self.raw, self.curated, self.rejected, self.encrypted
+
+    def published_registry(self, version: int | None = None) -> DataFrame:
+        """The registry's newest or given version.
+
+        A lake without one is an error rather than an empty registry, under which every response
+        would be rejected and a rebuild would empty the curated layer.
+        """
+        if not self.registry.version():
+            raise FileNotFoundError(f"no registry has been published in {self.root.path}")
+        return self.registry.read(version=version or None)
+
     def report(self, name: str, schema: str | None = None) -> StoredTable:
         """The stored report, log or list of alerts with this name."""
         return StoredTable(self.root / "reports" / name, schema)

@@ -95,7 +95,8 @@ REQUEST_OUTCOMES = """
     message string, creates_form boolean
 """
 ENCRYPTED_FIELDS = """
-    row_id string, pos int, form_id string, field_name string, key_id string, ciphertext string
+    row_id string, form_id string, submitted_at string, ingested_at string, pos int,
+    field_name string, key_id string, ciphertext string
 """
 
 WINDOW_ALERTS = """

@@ -191,7 +191,7 @@ class AwkwardTables:
 
     def raw_responses(self) -> list[dict]:
         def field() -> dict:
-            name = self.pick(FIELD_NAMES + QUESTIONS)
+            name = self.pick(FIELD_NAMES + QUESTIONS + ["would_return", "overall_rating"] * 3)
             is_choice = name in ("would_return", "overall_rating") and self.sometimes(0.5)
             value = self.pick(["No", "2"] if is_choice else VALUES)
             return self.spoiled({"field_name": name, "value": value}, 0.004)
