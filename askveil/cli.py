@@ -15,12 +15,13 @@ from askveil.jobs import registry as registry_jobs
 from askveil.jobs.dashboards import Dashboards
 from askveil.jobs.intake import Intake
 from askveil.operators.access import ALLOWED_GROUP
+from askveil.operators.registry_files import schema_problems
 from askveil.operators.retention import RETENTION_MONTHS
 from askveil.session import build_session
 from askveil.sources.folders import Location
 from askveil.sources.lake import Lake
-from askveil.sources.registry_documents import write_documents
-from askveil.sources.tables import read_table, stream_table
+from askveil.sources.registry_documents import read_uploads, write_documents
+from askveil.sources.tables import read_payload_files, read_table, stream_table
 from askveil.streaming import monitors
 from askveil.streaming.intake import stream_intake
 from askveil.streaming.runner import StreamSettings
@@ -43,7 +44,7 @@ _OPTIONS = {
     "--curated": {"help": "root of the shared, curated layer (default: inside the lake)"},
     "--registry": {"help": "form_registry table (default: the lake's newest version)"},
     "--format": {"default": "parquet", "help": "file format of the inputs: parquet, json or orc"},
-    "--input": _required("the table to work on"),
+    "--input": _required("the table or files to work on"),
     "--source": _required("source_responses table"),
     "--flows": _required("deployed_flows table"),
     "--raw": {"help": "raw_responses table of an earlier installation"},
@@ -146,6 +147,12 @@ def _process(run: _Run) -> None:
     run.intake.process_deliveries(run.read("deliveries"), run.args.batch)
 
 
+@_command("process-files", *_LAKE, *_INPUT, *_CURATION, "--batch")
+def _process_files(run: _Run) -> None:
+    """Validate and store payloads that landed as one JSON file each."""
+    run.intake.process_files(read_payload_files(run.spark, run.args.input), run.args.batch)
+
+
 @_command("stream", *_LAKE, *_INPUT, *_CURATION, *_STREAM)
 def _stream(run: _Run) -> None:
     """Validate and store deliveries as their files land."""
@@ -180,11 +187,21 @@ def _apply_requests(run: _Run) -> None:
 
 @_command("merge-files", *_LAKE, *_INPUT, "--batch")
 def _merge_files(run: _Run) -> None:
-    """Upsert uploaded registry documents into the registry."""
+    """Upsert the documents of a registry_files table into the registry."""
     files, lake = run.read("registry_files"), run.lake
     registry_jobs.merge_files(lake, lake.registry.read(), files, run.args.batch)
 
 
+@_command("upload-registry", *_LAKE, "--input", "--batch")
+def _upload_registry(run: _Run) -> None:
+    """Upsert a registry JSON file, or a folder of them, and show where they break the schema."""
+    files, lake = read_uploads(run.spark, run.args.input), run.lake
+    registry_jobs.merge_files(lake, lake.registry.read(), files, run.args.batch)
+    schema_problems(files).show(truncate=False)
+    if refused := lake.report("refused_files").read_batch(run.args.batch).count():
+        raise SystemExit(f"{refused} file(s) could not be used")
+
+
 @_command("export-registry", *_LAKE, "--output")
 def _export_registry(run: _Run) -> None:
     """Write the registry as JSON documents."""
@@ -275,9 +292,11 @@ def _restore(run: _Run) -> None:
 
 @_command("compact", *_LAKE)
 def _compact(run: _Run) -> None:
-    """Fold the many small batches that a stream leaves. Run it while the intake is stopped."""
+    """With the intake stopped, fold its small batches and print the folders safe to delete."""
     for table in (*run.lake.tables_with_answers, run.lake.outcomes):
         maintenance.compact(table)
+        for path in table.superseded():
+            print(path)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

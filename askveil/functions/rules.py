@@ -10,6 +10,8 @@ QUASI_IDENTIFIER = "quasi_identifier"
 NON_SENSITIVE = "non_sensitive"
 SENSITIVITY_LEVELS = (DIRECT_IDENTIFIER, QUASI_IDENTIFIER, NON_SENSITIVE)
 
+PROTECTING_METHODS = ("hash", "redact", "generalize", "encrypt", "mask", "remove")
+
 
 def is_set(flag: Column) -> Column:
     """A flag with null read as false."""
@@ -31,6 +33,11 @@ def lacks_method(rule: Column) -> Column:
     return is_phi(rule) & F.isnull(non_empty(rule["deid_method"]))
 
 
+def lacks_known_method(rule: Column) -> Column:
+    """Whether the rule marks PHI without naming one of the methods that protect it."""
+    return is_phi(rule) & ~is_set(rule["deid_method"].isin(*PROTECTING_METHODS))
+
+
 def sensitivity(rule: Column) -> Column:
     """The rule's level, or the one that its PHI flag implies if it names no known level."""
     stated = rule["sensitivity"]

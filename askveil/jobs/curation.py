@@ -10,7 +10,7 @@ from askveil.operators.quality import curated_changes
 from askveil.operators.registry import current_forms
 from askveil.operators.stored import answers_ruled_by, curate
 from askveil.plans.joins import join_lookup
-from askveil.plans.staging import materialize
+from askveil.plans.staging import materialize, staged
 from askveil.sources.batches import StoredTable
 from askveil.sources.lake import Lake
 
@@ -66,11 +66,9 @@ def draw_audit_sample(
 
     Only the records that are drawn are ever parsed and protected.
     """
-    forms = current_forms(registry).where("is_phi_form")
-    population = join_lookup(raw, forms.select("form_id"), ["form_id"], "left_semi", salt="row_id")
-    drawn = raw.join(audit_sample(population, size, seed).drop("form_id"), "row_id")
     sample = lake.report("audit_sample")
-    sample.append(curate(drawn, forms, policy), batch)
+    with staged(audit_sample(raw, size, seed)) as drawn:
+        sample.append(curate(drawn, current_forms(registry), policy), batch)
     return sample.read_batch(batch)
 
 

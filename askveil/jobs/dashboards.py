@@ -16,12 +16,16 @@ from askveil.sources.folders import Location, Scratch
 
 COLUMNS_PER_SCAN = 256
 
+_EDITION = "edition-"
 _CATALOG = "_target_table string, columns array<string>, layout string"
 
 
 @dataclass(frozen=True)
 class Dashboards:
-    """A folder of wide tables, at ``layout=<id>/_part=<target table>``, with a catalog of them."""
+    """A folder of wide tables, at ``edition-<n>/layout=<id>/_part=<target table>``.
+
+    Each publication makes a new edition with its own catalog. Reads go to the newest.
+    """
 
     location: Location
 
@@ -51,7 +55,7 @@ class Dashboards:
 
         run_together(spark, (partial(write, *layout) for layout in _layouts(catalog).items()))
         sorted_cells.discard()
-        draft.publish_as(self._tables)
+        draft.publish_as(self._edition(self._newest_edition() + 1))
 
     def catalog(self) -> DataFrame:
         """Each ``_target_table`` with its field ``columns`` and ``layout``."""
@@ -84,12 +88,20 @@ class Dashboards:
 
     @property
     def _tables(self) -> Location:
-        return self.location / "tables"
+        return self._edition(self._newest_edition())
+
+    def _edition(self, number: int) -> Location:
+        return self.location / f"{_EDITION}{number}"
+
+    def _newest_edition(self) -> int:
+        names = (name for name in self.location.names() if name.startswith(_EDITION))
+        return max((int(name.removeprefix(_EDITION)) for name in names), default=0)
 
     def _read(self, layouts: Sequence[str], columns: Sequence[str]) -> DataFrame:
         schema = ", ".join(f"`{name}` string" for name in ("_target_table", *columns))
         reader = self.location.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*((self._tables / f"layout={layout}").path for layout in layouts))
+        tables = self._tables
+        return reader.parquet(*((tables / f"layout={layout}").path for layout in layouts))
 
     def _cells(self, layouts: Mapping[str, Sequence[str]]) -> DataFrame:
         columns = sorted(set().union(*layouts.values()))

@@ -25,6 +25,7 @@ from askveil.operators.submissions import distinct_deliveries, parse_submissions
 from askveil.plans.sizing import cluster_by
 from askveil.plans.staging import run_together, staged
 from askveil.sources.lake import IntakeBatch, Lake
+from askveil.sources.tables import FILE_PREFIX
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,12 @@ class Intake:
             fresh = self._unseen(distinct_deliveries(deliveries), deliveries, "delivery_id")
             self._store(self._judge(fresh, likely_forms(deliveries), batch), batch)
 
+    def process_files(self, files: DataFrame, batch_name: str) -> None:
+        """Store the payloads of ``read_payload_files``. A file that was seen before is passed over."""
+        if batch := self.lake.begin_intake(batch_name):
+            fresh = self._without(files, F.col("origin").startswith(FILE_PREFIX))
+            self._store(self._judge(fresh, likely_forms(files), batch), batch)
+
     def process_notices(self, notices: DataFrame, source: DataFrame, batch_name: str) -> None:
         """Fetch and store each response that the notices announce, and alert on those that fail."""
         if batch := self.lake.begin_intake(batch_name):
@@ -124,3 +131,4 @@ class Intake:
             run_together(lake.spark, writes)
             outcomes = layers.outcome_rows(intake).withColumn("registry_version", version)
             lake.outcomes.append(outcomes, batch.name)
+        lake.finish_intake(batch)

@@ -16,7 +16,7 @@ from askveil.operators.retention import (
     months_before,
     with_fate,
 )
-from askveil.plans.staging import materialize, staged
+from askveil.plans.staging import materialize
 from askveil.sources.batches import StoredTable
 
 ADOPTED = "adopted"
@@ -46,7 +46,7 @@ def apply_retention(
     if not dropped.isEmpty():
         only = table.split_values(dropped) if parts else None
         kept = with_fate(table.read(only=only), erased, cutoff).where(fate == KEPT)
-        table.replace(kept.drop("fate"), only=only, clustered=True)
+        table.replace(kept.drop("fate"), only=only)
     after = table.read().groupBy(*parts).count()
 
     def rows(condition: Column) -> Column:
@@ -64,15 +64,9 @@ def apply_retention(
     )
 
 
-def deduplicate(raw: DataFrame, target: StoredTable) -> DataFrame:
-    """Make ``target`` a copy of the raw rows with each response once.
-
-    Returns:
-        Each response's ``form_id``, ``response_id`` and former number of ``copies``.
-    """
-    with staged(first_copies(raw)) as kept:
-        target.replace(kept.select(*raw.columns))
-        return materialize(kept.select("form_id", "response_id", "copies"))
+def deduplicate(raw: DataFrame, target: StoredTable) -> None:
+    """Make ``target`` a copy of the raw rows that holds each response once."""
+    target.replace(first_copies(raw))
 
 
 def take_snapshot(raw: DataFrame, as_of: datetime, backup: StoredTable) -> str:

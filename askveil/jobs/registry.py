@@ -27,9 +27,9 @@ def _publish(lake: Lake, registry: DataFrame, reports: Mapping[str, DataFrame],
 
 def register_forms(lake: Lake, registry: DataFrame, requests: DataFrame, batch: str) -> DataFrame:
     """Apply the register requests, alert on those that fail, and return their outcomes."""
-    parsed = materialize(registrations(requests))
-    change = registry_changes.register(registry, parsed)
-    reports = {"registrations": change.outcomes, "registration_alerts": registration_alerts(parsed)}
+    change = registry_changes.register(registry, requests)
+    alerts = registration_alerts(registrations(requests))
+    reports = {"registrations": change.outcomes, "registration_alerts": alerts}
     _publish(lake, change.registry, reports, batch)
     return lake.report("registrations").read_batch(batch)
 
@@ -76,10 +76,12 @@ def purge_registry(
 
 def edit_rules(lake: Lake, registry: DataFrame, requests: DataFrame, batch: str) -> DataFrame:
     """Apply the edit requests, record those that were skipped, and return all resulting rules."""
-    change = registry_changes.edit_rules(current_forms(registry), rule_edits(requests))
-    rules = materialize(change.rules)
-    edited = registry_changes.with_edited_rules(registry, rules)
-    _publish(lake, edited, {"skipped_edits": change.skipped}, batch)
+    forms = current_forms(registry)
+    with staged(registry_changes.screen_edits(forms, rule_edits(requests))) as edits:
+        rules = materialize(registry_changes.rules_after(forms, edits.where("error IS NULL")))
+        edited = rules.join(registry_changes.edited_form_ids(rules), "form_id", "left_semi")
+        reports = {"skipped_edits": edits.where("error IS NOT NULL")}
+        _publish(lake, registry_changes.with_rules(registry, edited), reports, batch)
     return rules
 
 

@@ -7,17 +7,12 @@ from askveil.functions import strict_json as sj
 from askveil.functions.text import fill
 from askveil.functions.times import iso_text
 from askveil.plans.joins import join_lookup
-from askveil.plans.sizing import spread
+from askveil.plans.sizing import spread, without_copies
 
 RESPONSE_KEY = ["form_id", "response_id"]
 SOURCE_PREFIX = "source:"
 
 
-def distinct_source(source: DataFrame) -> DataFrame:
-    """Each of the form service's responses once."""
-    return spread(source, *RESPONSE_KEY).dropDuplicates(RESPONSE_KEY)
-
-
 def source_origin() -> Column:
     """The ``origin`` under which a backfilled response is stored."""
     return F.concat(F.lit(SOURCE_PREFIX), F.to_json(F.array(*RESPONSE_KEY))).alias("origin")
@@ -49,8 +44,11 @@ def announced_responses(notices: DataFrame) -> DataFrame:
 
 def fetch_announced(announced: DataFrame, source: DataFrame) -> DataFrame:
     """A payload, ready for the intake, for each announced response that the source still holds."""
-    wanted = source.join(announced.select(*RESPONSE_KEY).distinct(), RESPONSE_KEY, "left_semi")
-    bodies = wanted.select(*RESPONSE_KEY, "body").dropDuplicates(RESPONSE_KEY)
+    keys = announced.select(*RESPONSE_KEY).distinct()
+    # The source holds all of history, so it is narrowed down before its copies are dropped.
+    bodies = join_lookup(
+        source.select(*RESPONSE_KEY, "body"), keys, RESPONSE_KEY, "left_semi", salt=None
+    ).dropDuplicates(RESPONSE_KEY)
     found = join_lookup(spread(announced, "origin"), bodies, RESPONSE_KEY, "inner", salt="origin")
     return found.select(
         "origin",
@@ -63,7 +61,7 @@ def fetch_announced(announced: DataFrame, source: DataFrame) -> DataFrame:
 def missing_responses(source: DataFrame, raw: DataFrame) -> DataFrame:
     """The form service's responses that have no row in the raw layer."""
     stored = raw.select(*RESPONSE_KEY).distinct()
-    return distinct_source(source).join(stored, RESPONSE_KEY, "left_anti")
+    return without_copies(source, *RESPONSE_KEY).join(stored, RESPONSE_KEY, "left_anti")
 
 
 def fetch_missing(source: DataFrame, raw: DataFrame) -> DataFrame:

@@ -60,18 +60,13 @@ def leak_audit(raw: DataFrame, curated: DataFrame, forms: DataFrame) -> DataFram
 def audit_sample(records: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
     """Draw ``size`` of each form's records, all with the same chance, and the same on a rerun.
 
-    Only ids are ranked, and Spark keeps each task's best ``size`` per form before it shuffles.
-
-    Returns:
-        ``form_id``, ``sample_no``, ``form_rows`` and ``row_id``.
+    Adds ``sample_no`` and ``form_rows``. Spark keeps only each task's best ``size`` records per
+    form before it shuffles, so a busy form never gathers in one place.
     """
-    ids = records.select("form_id", "row_id")
     lottery = Window.partitionBy("form_id").orderBy(F.xxhash64(F.lit(seed), "row_id"), "row_id")
-    drawn = ids.withColumn("sample_no", F.row_number().over(lottery)).where(
-        F.col("sample_no") <= size
-    )
-    sizes = ids.groupBy("form_id").agg(F.count("*").alias("form_rows"))
-    return drawn.join(sizes, "form_id").select("form_id", "sample_no", "form_rows", "row_id")
+    ranked = records.withColumn("sample_no", F.row_number().over(lottery))
+    sizes = records.groupBy("form_id").agg(F.count("*").alias("form_rows"))
+    return ranked.where(F.col("sample_no") <= size).join(sizes, "form_id")
 
 
 def stray_identifiers(curated: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from askveil.operators.stored import answers_ruled_by, ruled_fields, stored_fiel
 from askveil.operators.submissions import body_answers, read_body
 from askveil.plans.joins import join_lookup
 from askveil.plans.percentiles import nearest_rank
-from askveil.plans.sizing import spread
-from askveil.plans.staging import evaluate_once
+from askveil.plans.sizing import spread, without_copies
+from askveil.plans.staging import evaluate_once, reusable
 
 # Responses should be stored within the target. Beyond the second limit users are told to escalate.
 TARGET_DELAY = timedelta(minutes=5)
@@ -80,16 +80,13 @@ def _fingerprint(values: Column) -> Column:
 def reconcile(source: DataFrame, raw: DataFrame) -> DataFrame:
     """Per form of the source, the responses that the raw layer lost, gained, doubled or altered.
 
-    Each side is reduced to a digest of its answers before anything is shuffled.
+    The two sides meet as one digest of the answers per response, however many copies it has.
     """
     answers = bind(read_body(F.col("node")), body_answers)["answer"]
-    expected = (
-        evaluate_once(spread(source, *RESPONSE_KEY), node=sj.parse(F.col("body")))
-        .select(*RESPONSE_KEY, _fingerprint(answers).alias("expected"))
-        .dropDuplicates(RESPONSE_KEY)
-    )
+    bodies = evaluate_once(without_copies(source, *RESPONSE_KEY), node=sj.parse(F.col("body")))
+    expected = bodies.select(*RESPONSE_KEY, _fingerprint(answers).alias("expected"))
     covered = join_lookup(
-        spread(raw, *RESPONSE_KEY),
+        spread(raw, "row_id"),
         source.select("form_id").distinct(),
         ["form_id"],
         "left_semi",
@@ -120,15 +117,15 @@ def reconcile(source: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def first_copies(raw: DataFrame) -> DataFrame:
-    """Each response's earliest ingested row, unchanged, with the number of its ``copies``."""
+    """Each response's earliest ingested row, unchanged. Ties go to the lowest ``row_id``."""
     ingested = F.unix_micros(instant(F.col("ingested_at")))
     never = F.lit(2**63 - 1)
     others = [name for name in raw.columns if name not in RESPONSE_KEY]
     return (
         evaluate_once(raw, _place=F.struct(F.ifnull(ingested, never), "row_id"))
         .groupBy(*RESPONSE_KEY)
-        .agg(F.min_by(F.struct(*others), "_place").alias("kept"), F.count("*").alias("copies"))
-        .select(*RESPONSE_KEY, "kept.*", "copies")
+        .agg(F.min_by(F.struct(*others), "_place").alias("kept"))
+        .select(*RESPONSE_KEY, "kept.*")
     )
 
 
@@ -139,11 +136,13 @@ def storage_delays(raw: DataFrame) -> DataFrame:
     timed = evaluate_once(
         raw, submitted=instant(F.col("submitted_at")), ingested=instant(F.col("ingested_at"))
     )
-    delays = timed.select(
-        "target_table",
-        F.trunc(utc_day(F.col("ingested")), "month").alias("month_start"),
-        ((F.unix_micros("ingested") - F.unix_micros("submitted")) / 1e6).alias("delay"),
-    ).where("delay IS NOT NULL")
+    delays = reusable(
+        timed.select(
+            "target_table",
+            F.trunc(utc_day(F.col("ingested")), "month").alias("month_start"),
+            ((F.unix_micros("ingested") - F.unix_micros("submitted")) / 1e6).alias("delay"),
+        ).where("delay IS NOT NULL")
+    )
     summary = delays.groupBy(*keys).agg(
         F.count("*").alias("responses"),
         F.count_if(delay < TARGET_DELAY.total_seconds()).alias("within_target"),

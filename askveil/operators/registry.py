@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askveil.functions.arrays import bind, count_where, last_per_key, record
-from askveil.functions.policies import Policy
+from askveil.functions.policies import STANDARD, Policy
 from askveil.functions.rules import (
+    PROTECTING_METHODS,
     is_phi,
+    is_sensitive,
     lacks_method,
     resolved_method,
     sensitivity,
@@ -22,7 +24,7 @@ from askveil.functions.rules import (
 from askveil.functions.text import non_empty
 from askveil.plans.joins import join_lookup
 from askveil.plans.ordered import latest, with_row_number
-from askveil.sources.schemas import RULE_ATTRIBUTES
+from askveil.sources.schemas import RULE, RULE_ATTRIBUTES
 
 ACTIVE = "active"
 PENDING_REVIEW = "pending_review"
@@ -44,12 +46,8 @@ def entry_elements() -> Column:
 
 def new_rule(**attributes: Column) -> Column:
     """A rule with the given attributes, and null for all others."""
-    return record(
-        **{
-            name: attributes.get(name, F.lit(None)).cast(kind)
-            for name, kind in RULE_ATTRIBUTES.items()
-        }
-    )
+    absent = F.lit(None)
+    return F.struct(*(attributes.get(name, absent) for name in RULE_ATTRIBUTES)).cast(RULE)
 
 
 def current_forms(registry: DataFrame) -> DataFrame:
@@ -178,3 +176,24 @@ def pending_reviews(forms: DataFrame, outcomes: DataFrame, today: date) -> DataF
         "first_blocked_at",
         F.datediff(F.lit(today), "created_date").alias("days_waiting"),
     )
+
+
+def rule_findings(forms: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """One row per ``finding`` about a rule that will not do what its author probably meant."""
+    rule = F.col("rule")
+    method, name = rule["deid_method"], rule["field_name"]
+    is_clear = policy.method(rule) == "none"
+    findings = {
+        "method_missing": lacks_method(rule),
+        "method_unknown": ~method.isin("", "none", *PROTECTING_METHODS),
+        "method_not_applied": method.isin(*PROTECTING_METHODS) & is_clear,
+        "sensitive_in_clear": is_sensitive(rule) & is_clear,
+        "field_name_reused": F.array_position("names", name) < F.col("index") + 1,
+    }
+    found = F.array_compact(F.array(*(F.when(test, label) for label, test in findings.items())))
+    rules = forms.selectExpr(
+        "form_id", "status", "rules.field_name AS names", "posexplode_outer(rules) AS (index, rule)"
+    )
+    return rules.select(
+        "form_id", "status", "rule.question_id", "rule.field_name", F.explode(found).alias("finding")
+    )

@@ -10,16 +10,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askveil.functions.arrays import record
+from askveil.functions.arrays import Expression, record
 from askveil.functions.rules import is_set, lacks_method
 from askveil.functions.text import fill
 from askveil.functions.times import utc_day
-from askveil.operators.admin_requests import EDITED_ATTRIBUTES, form_requests, with_proposed_entry
+from askveil.operators.admin_requests import (
+    EDITED_ATTRIBUTES,
+    form_requests,
+    registrations,
+    with_proposed_entry,
+)
 from askveil.operators.registry import (
     ACTIVE,
     FLOW_PREFIX,
     INACTIVE,
-    current_forms,
     entry_elements,
     entry_status,
     flow_name,
@@ -58,13 +62,6 @@ class Removal(NamedTuple):
     flows_to_delete: DataFrame
 
 
-class RuleChange(NamedTuple):
-    """Every rule after some edits, with its ``edits_applied``, and the edits that were skipped."""
-
-    rules: DataFrame
-    skipped: DataFrame
-
-
 def _for_form(requests: DataFrame, per_form: DataFrame) -> DataFrame:
     return join_lookup(requests, per_form, ["form_id"], "left", salt="request_id")
 
@@ -84,24 +81,29 @@ def as_new_entries(accepted: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def register(registry: DataFrame, registrations: DataFrame) -> Change:
-    """Add an entry for the first of the parsed ``registrations`` that names each unknown form."""
-    parsed = with_proposed_entry(registrations)
-    known = current_forms(registry).select("form_id", "form_name", "target_table")
-    first_requests = earliest(parsed.where("error IS NULL"), ["form_id"], ["request_id"])
-    accepted = first_requests.join(known, "form_id", "left_anti")
-
-    added = accepted.select(*known.columns, "status", F.col("request_id").alias("added_by"))
-    entries = known.unionByName(added, allowMissingColumns=True)
-    first_status = F.when(F.col("added_by") == F.col("request_id"), F.col("status"))
-    outcomes = _for_form(parsed.select("request_id", "form_id", "error"), entries).select(
+def register(registry: DataFrame, requests: DataFrame) -> Change:
+    """Add an entry for the first register request that names each unknown form."""
+    parsed = registrations(requests)
+    names = ["form_id", "form_name", "target_table"]
+    proposals = with_proposed_entry(parsed.where("error IS NULL")).select(
+        *names, "status", F.col("request_id").alias("added_by")
+    )
+    # Entries, which no request added, sort before proposals, and the current one comes first.
+    entries = registry.select(*names, F.bitwise_not("entry_no").alias("staleness"))
+    candidates = entries.unionByName(proposals, allowMissingColumns=True)
+    winners = earliest(candidates, ["form_id"], ["added_by", "staleness"])
+    decided = materialize(_for_form(parsed, winners))
+
+    is_added = F.col("added_by") == F.col("request_id")
+    outcome = F.when(is_added, F.col("status")).otherwise(ALREADY_REGISTERED)
+    outcomes = decided.select(
         "request_id",
         F.when(F.isnull("error"), 200).otherwise(400).alias("status_code"),
-        F.coalesce("error", first_status, F.lit(ALREADY_REGISTERED)).alias("outcome"),
-        *known.columns,
+        F.ifnull("error", outcome).alias("outcome"),
+        *names,
     )
-    grown = registry.unionByName(as_new_entries(accepted, registry), allowMissingColumns=True)
-    return Change(grown, outcomes)
+    added = as_new_entries(decided.where(is_added), registry)
+    return Change(registry.unionByName(added, allowMissingColumns=True), outcomes)
 
 
 def reply(status_code: int, message: Column | str) -> Column:
@@ -121,15 +123,18 @@ def activation_reply(status: Column, is_blocked: Column) -> Column:
     )
 
 
-def activate(registry: DataFrame, requests: DataFrame) -> Change:
-    """Activate the first entry of each named form, unless one of its PHI fields lacks a method."""
+def activate(registry: DataFrame, requests: DataFrame, blocks: Expression = lacks_method) -> Change:
+    """Activate the first entry of each named form, unless one of its rules ``blocks`` that.
+
+    By default a PHI field without a method does. ``lacks_known_method`` also catches misspellings.
+    """
     asked = form_requests(requests, "activate")
     first_requests = asked.groupBy("form_id").agg(F.min("request_id").alias("first_request"))
     entries = registry.select(
         "form_id",
         "entry_no",
         entry_status().alias("status"),
-        F.filter(entry_elements(), lacks_method)["field_name"].alias("unconfigured"),
+        F.filter(entry_elements(), blocks)["field_name"].alias("unconfigured"),
     )
     status, is_blocked = F.col("status"), F.array_size("unconfigured") > 0
     targets = (
@@ -247,55 +252,47 @@ def purge(
     return Removal(registry.where(F.lit(False)), outcomes, _flows_of(registry, flows, prefix))
 
 
-def _edited_rule() -> Column:
-    """The ``rule``, if there was one, after its last ``upsert`` and any ``retired_at`` since."""
-    rule, upsert, retired_at = F.col("rule"), F.col("upsert"), F.col("retired_at")
-    upserted = F.ifnull(rule, new_rule(question_id=F.col("question_id")))
-    for name in EDITED_ATTRIBUTES:
-        upserted = upserted.withField(name, upsert[name])
-    is_upserted, is_retired = F.isnotnull(upsert), F.isnotnull(retired_at)
-    marked = (
-        F.when(is_upserted, upserted)
-        .otherwise(rule)
-        .withField("deprecated", is_retired)
-        .withField("deprecated_date", utc_day(retired_at))
-    )
-    return F.when(is_upserted | (is_retired & ~is_set(rule["deprecated"])), marked).otherwise(rule)
-
-
-def edit_rules(forms: DataFrame, edits: DataFrame) -> RuleChange:
-    """Upsert and deprecate rules. None is ever deleted, as stored answers still need theirs.
-
-    Args:
-        forms: Rows of ``form_id`` and ``rules``.
-        edits: The result of ``rule_edits``.
-    """
-    request_id, is_upsert = F.col("request_id"), F.isnotnull("upsert")
-    rules = form_rules(forms)
+def screen_edits(forms: DataFrame, edits: DataFrame) -> DataFrame:
+    """Give an ``error`` also to those ``rule_edits`` whose form, or rule to deprecate, is unknown."""
     registered = forms.select("form_id", F.lit(True).alias("is_registered"))
-    checked = materialize(
-        _for_form(edits, registered).withColumn(
-            "error", F.ifnull("error", F.when(F.isnull("is_registered"), fill(NOT_FOUND)))
-        )
-    )
-    upsert_span = (
-        checked.where("error IS NULL")
+    existing = form_rules(forms).select(*RULE_KEY, F.lit(True).alias("existed"))
+    request_id = F.col("request_id")
+    targets = (
+        edits.where("error IS NULL")
         .groupBy(*RULE_KEY)
-        .agg(
-            F.min(F.when(is_upsert, request_id)).alias("first_upsert"),
-            F.max(F.when(is_upsert, request_id)).alias("last_upsert"),
-        )
-        .join(rules.select(*RULE_KEY, F.lit(True).alias("existed")), RULE_KEY, "left")
+        .agg(F.min(F.when(F.isnotnull("upsert"), request_id)).alias("first_upsert"))
+        .join(existing, RULE_KEY, "left")
     )
-    has_rule = is_set(F.col("existed") | (request_id >= F.col("first_upsert")))
-    judged = join_lookup(checked, upsert_span, RULE_KEY, "left", salt="request_id").withColumn(
-        "error", F.ifnull("error", F.when(~has_rule, NO_SUCH_RULE))
+    error = (
+        F.when(F.isnotnull("error"), F.col("error"))
+        .when(F.isnull("is_registered"), fill(NOT_FOUND))
+        .when(~is_set(F.col("existed") | (request_id >= F.col("first_upsert"))), NO_SUCH_RULE)
     )
+    screened = _for_form(join_lookup(edits, targets, RULE_KEY, "left", salt=request_id), registered)
+    return screened.withColumn("error", error).select(*edits.columns)
+
 
+def upserted_rule() -> Column:
+    """The row's ``rule``, or a new one for its ``question_id``, with its ``upsert`` applied."""
+    rule = F.ifnull("rule", new_rule(question_id=F.col("question_id")))
+    for name in EDITED_ATTRIBUTES:
+        rule = rule.withField(name, F.col("upsert")[name])
+    return rule
+
+
+def rules_after(forms: DataFrame, edits: DataFrame) -> DataFrame:
+    """The forms' rules after edits that all apply. None is deleted, as stored answers need them.
+
+    Returns:
+        ``form_id``, ``question_id``, a ``place`` to sort by, the ``rule`` and ``edits_applied``.
+    """
+    request_id, rule, retired_at = F.col("request_id"), F.col("rule"), F.col("retired_at")
+    is_upsert, is_retired = F.isnotnull("upsert"), F.isnotnull(retired_at)
+    last_upserts = edits.where(is_upsert).groupBy(*RULE_KEY).agg(F.max(request_id).alias("last"))
     # An upsert lifts a deprecation, and only the first deprecation after it sets the date.
-    retires = ~is_set(request_id <= F.col("last_upsert"))
+    retires = ~is_set(request_id <= F.col("last"))
     effects = (
-        judged.where("error IS NULL")
+        join_lookup(edits, last_upserts, RULE_KEY, "left", salt=request_id)
         .groupBy(*RULE_KEY)
         .agg(
             F.count("*").cast("int").alias("edits"),
@@ -304,30 +301,35 @@ def edit_rules(forms: DataFrame, edits: DataFrame) -> RuleChange:
             F.min_by("received_at", F.when(retires, request_id)).alias("retired_at"),
         )
     )
-    edited = rules.join(effects, RULE_KEY, "full").select(
-        *RULE_KEY,
-        record(added_by=F.when(F.isnull("pos"), F.col("first_edit")), pos=F.col("pos")).alias(
-            "place"
-        ),
-        _edited_rule().alias("rule"),
-        F.zeroifnull("edits").alias("edits_applied"),
+    marked = (
+        F.when(is_upsert, upserted_rule())
+        .otherwise(rule)
+        .withField("deprecated", is_retired)
+        .withField("deprecated_date", utc_day(retired_at))
+    )
+    is_changed = is_upsert | (is_retired & ~is_set(rule["deprecated"]))
+    place = F.struct(F.when(F.isnull("pos"), F.col("first_edit")).alias("added_by"), "pos")
+    return (
+        form_rules(forms)
+        .join(effects, RULE_KEY, "full")
+        .select(
+            *RULE_KEY,
+            place.alias("place"),
+            F.when(is_changed, marked).otherwise(rule).alias("rule"),
+            F.zeroifnull("edits").alias("edits_applied"),
+        )
     )
-    skipped = judged.where("error IS NOT NULL").select("request_id", *RULE_KEY, "error")
-    return RuleChange(edited, skipped)
 
 
 def edited_form_ids(rules: DataFrame) -> DataFrame:
-    """The ``form_id`` of each form to whose rules at least one edit was applied."""
+    """The ``form_id`` of each form to which ``rules_after`` applied at least one edit."""
     return rules.where("edits_applied > 0").select("form_id").distinct()
 
 
-def with_edited_rules(registry: DataFrame, rules: DataFrame) -> DataFrame:
-    """The registry in which each edited form's current entry holds its resulting rules."""
-    lists = (
-        rules.join(edited_form_ids(rules), "form_id", "left_semi")
-        .groupBy("form_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "rule")))["rule"].alias("edited"))
-    )
+def with_rules(registry: DataFrame, rules: DataFrame) -> DataFrame:
+    """The registry in which the current entry of each form in ``rules`` holds just those rules."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", "rule")))["rule"]
+    lists = rules.groupBy("form_id").agg(in_order.alias("edited"))
     current = registry.groupBy("form_id").agg(F.max("entry_no").alias("entry_no"))
     replacements = current.join(lists, "form_id").drop("form_id")
     return (

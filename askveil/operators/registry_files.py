@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askveil.functions import strict_json as sj
-from askveil.functions.arrays import Expression, last_per_key, record
+from askveil.functions.arrays import Expression, bind, last_per_key, record
 from askveil.functions.rules import is_phi, is_set
 from askveil.functions.text import fill
+from askveil.functions.times import leading_date
 from askveil.operators.registry import ACTIVE, entry_elements, entry_status, new_rule
 from askveil.plans.ordered import latest, with_row_number
 from askveil.plans.sizing import spread
@@ -29,6 +30,18 @@ TABLE_PATTERN = "[a-z_]+"
 ENTRY_KEYS = ("form_id", "form_name", "target_table", "status", "fields")
 FIELD_KEYS = ("question_id", "field_name", "contains_phi", "deid_method", "field_type")
 
+# Further keys that hand-written documents use. They are kept where usable and never refuse a file.
+ENTRY_NOTES = ("department", "owner_email", "created_date")
+FIELD_NOTES = (
+    "question_text",
+    "data_type",
+    "sensitivity",
+    "de_identification",
+    "deprecated",
+    "deprecated_date",
+)
+METHOD_KEYS = ("method", "granularity", "replacement")
+
 ENTRIES_PER_DOCUMENT = 1_000
 
 
@@ -46,8 +59,20 @@ def _load_field(field: Column) -> Column:
         & _is_optional_text(field["deid_method"])
         & _is_optional_text(field["field_type"])
     )
-    texts = {key: sj.text(field[key]) for key in FIELD_KEYS if key != "contains_phi"}
-    return F.when(is_usable, new_rule(contains_phi=sj.is_true(flag), **texts))
+    texts = ("question_id", "field_name", "field_type", "question_text", "data_type", "sensitivity")
+
+    def rule(method: Column) -> Column:
+        return new_rule(
+            **{key: sj.text(field[key]) for key in texts},
+            contains_phi=sj.is_true(flag),
+            deid_method=F.ifnull(sj.text(field["deid_method"]), sj.text(method["method"])),
+            granularity=sj.text(method["granularity"]),
+            replacement=sj.text(method["replacement"]),
+            deprecated=sj.is_true(field["deprecated"]),
+            deprecated_date=leading_date(sj.text(field["deprecated_date"])),
+        )
+
+    return F.when(is_usable, bind(sj.fields(field["de_identification"], METHOD_KEYS), rule))
 
 
 def _load_entry(entry: Column) -> Column:
@@ -57,7 +82,10 @@ def _load_entry(entry: Column) -> Column:
         form_name=sj.text(entry["form_name"]),
         target_table=sj.text(entry["target_table"]),
         status=F.when(F.isnull(entry["status"]), ACTIVE).otherwise(sj.text(entry["status"])),
-        field_rules=F.transform(sj.objects(entry["fields"], FIELD_KEYS), _load_field),
+        department=sj.text(entry["department"]),
+        owner_email=sj.text(entry["owner_email"]),
+        created_date=leading_date(sj.text(entry["created_date"])),
+        field_rules=F.transform(sj.objects(entry["fields"], FIELD_KEYS + FIELD_NOTES), _load_field),
     )
 
 
@@ -75,7 +103,7 @@ def load_files(files: DataFrame) -> DataFrame:
     opened = evaluate_once(
         spread(files, "file_id"), _root=sj.parse_object(F.col("document"), ["forms"])
     )
-    listed = sj.objects(sj.or_empty_list(root["forms"]), ENTRY_KEYS)
+    listed = sj.objects(sj.or_empty_list(root["forms"]), ENTRY_KEYS + ENTRY_NOTES)
     read = evaluate_once(
         opened, _loaded=F.when(F.isnotnull(root), F.transform(listed, _load_entry))
     )
@@ -98,12 +126,12 @@ def refused_files(loaded: DataFrame) -> DataFrame:
 def merge_entries(registry: DataFrame, entries: DataFrame) -> DataFrame:
     """Upsert ``loaded_entries`` into the registry's current entries; the newest file wins.
 
-    A known form keeps its place, department, owner and creation date, which documents do not hold.
+    A known form keeps its place, and its department, owner and creation date unless they are given.
 
     Returns:
         The registry's columns, plus ``merge_action`` and the ``file_id`` that supplied the form.
     """
-    supplied = ("form_name", "target_table", "status", "field_rules")
+    supplied = ("form_name", "target_table", "status", "field_rules", *ENTRY_NOTES)
     newest = materialize(latest(entries, ["form_id"], ["file_id"]))
     uploads = with_row_number(newest, ["file_id", "index"], "upload_no").select(
         "form_id", "file_id", "upload_no", F.struct(*supplied).alias("upload")
@@ -207,7 +235,7 @@ def schema_problems(files: DataFrame, table_pattern: str = TABLE_PATTERN) -> Dat
     }
 
     # One pass unnests files into entries and entries into fields. The problems of a file or an
-    # entry travel on the first row beneath it.
+    # entry travel on the first row beneath it. A row that stands for no element has a null path.
     def on_first(index: str, problems: Column | str) -> Column:
         return F.when(F.zeroifnull(index) == 0, F.ifnull(problems, F.array())).otherwise(F.array())
 

@@ -6,9 +6,12 @@ each upsert moves the numbers of PHI rules and of blocking rules by at most one,
 activation that finds nothing blocking succeeds. All of these are running summaries.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askveil.functions.arrays import Expression, record
 from askveil.functions.policies import STANDARD, Policy
 from askveil.functions.rules import is_phi, is_set, lacks_method
 from askveil.operators.admin_requests import (
@@ -19,7 +22,7 @@ from askveil.operators.admin_requests import (
     with_proposed_entry,
 )
 from askveil.operators.admission import decide, form_terms
-from askveil.operators.registry import ACTIVE, INACTIVE, current_forms, form_rules, new_rule
+from askveil.operators.registry import ACTIVE, INACTIVE, current_forms, form_rules
 from askveil.operators.registry_changes import (
     ALREADY_REGISTERED,
     NO_SUCH_RULE,
@@ -28,65 +31,70 @@ from askveil.operators.registry_changes import (
     Change,
     activation_reply,
     as_new_entries,
-    edit_rules,
     reply,
-    with_edited_rules,
+    rules_after,
+    upserted_rule,
+    with_rules,
 )
 from askveil.plans.joins import join_lookup
 from askveil.plans.ordered import first_of, last_of, latest, state_before, sum_of, with_preceding
 from askveil.plans.staging import materialize
-from askveil.sources.schemas import RULE_ATTRIBUTES
 
+_REQUEST = ["request_id", "received_at", "request_kind", "form_id"]
 _LIFE = ["form_id", "life"]
 _BY_ARRIVAL = ["received_at", "request_id", "pos"]
 _BY_REQUEST_ID = ["request_id", "pos"]
 
 
-def _events(forms: DataFrame, requests: DataFrame) -> DataFrame:
-    """The requests, preceded by a registration and upserts that rebuild each form as it stands."""
-    proposal = F.struct("form_name", "target_table", "status").alias("proposal")
-    standing_entries = forms.select("form_id", F.lit("register").alias("request_kind"), proposal)
-    standing_rules = form_rules(forms).select(
-        "*",
+def _proposal() -> Column:
+    return F.struct("form_name", "target_table", "status").alias("proposal")
+
+
+def _stacked(*parts: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def _request_events(requests: DataFrame) -> DataFrame:
+    """The requests of all four kinds, parsed. Those that are not well-formed have an ``error``."""
+    proposals = with_proposed_entry(registrations(requests)).select(*_REQUEST, "error", _proposal())
+    others = form_requests(requests, "activate", "remove")
+    return materialize(_stacked(proposals, rule_edits(requests), others))
+
+
+def _with_standing(events: DataFrame, forms: DataFrame) -> DataFrame:
+    """The well-formed events, after a registration and upserts that build each form as it stands."""
+    entries = forms.select("form_id", F.lit("register").alias("request_kind"), _proposal())
+    rules = form_rules(forms).select(
+        *RULE_KEY,
+        "pos",
         F.lit("edit").alias("request_kind"),
         F.struct(*(f"rule.{name}" for name in EDITED_ATTRIBUTES)).alias("upsert"),
     )
-    proposals = with_proposed_entry(registrations(requests)).select(
-        "request_id", "received_at", "request_kind", "form_id", "error", proposal
-    )
-    events = form_requests(requests, "activate", "remove")
-    for part in (proposals, rule_edits(requests), standing_entries, standing_rules):
-        events = events.unionByName(part, allowMissingColumns=True)
-    return materialize(events)
+    return _stacked(events.where("error IS NULL").drop("error"), entries, rules)
 
 
 def _steps(events: DataFrame, order: list[str]) -> DataFrame:
-    """Each well-formed event with its ``reply`` and its form's ``state`` afterwards.
+    """Each event with its ``life``, its ``reply`` and its form's ``state`` afterwards.
 
-    The state's status is null while the form is not registered. An upsert that took effect also
-    has the ``new_rule``.
+    The state's status is null while the form is not registered. ``upsert`` stays only where it
+    took effect.
     """
     kind, upsert, entry = F.col("request_kind"), F.col("upsert"), F.col("entry")
-    previous = F.col("previous_upsert")
+    previous = F.col("previous")
     takes_effect = F.isnotnull(entry) & F.isnotnull(upsert)
 
-    def shift(test) -> Column:
+    def shift(test: Expression) -> Column:
         change = test(upsert).cast("int") - test(previous).cast("int")
         return F.when(takes_effect, change).otherwise(0)
 
     is_blocked = F.zeroifnull("blocking_rules") > 0
     activates = is_set((kind == "activate") & (entry["status"] != INACTIVE) & ~is_blocked)
 
-    steps = with_preceding(
-        events.where("error IS NULL"), ["form_id"], order, life=sum_of(kind == "remove")
-    ).withColumn("life", F.zeroifnull("life"))
+    steps = with_preceding(events, ["form_id"], order, life=sum_of(kind == "remove"))
+    steps = steps.withColumn("life", F.zeroifnull("life"))
     steps = with_preceding(steps, _LIFE, order, entry=first_of(F.col("proposal")))
     steps = with_preceding(
-        steps,
-        [*_LIFE, "question_id"],
-        order,
-        previous_upsert=last_of(F.when(takes_effect, upsert)),
-        standing_rule=first_of(F.col("rule")),
+        steps, [*_LIFE, "question_id"], order, previous=last_of(F.when(takes_effect, upsert))
     )
     steps = with_preceding(
         steps,
@@ -119,21 +127,16 @@ def _steps(events: DataFrame, order: list[str]) -> DataFrame:
         status_after.alias("status"),
         (F.zeroifnull("phi_rules") + shift(is_phi) > 0).alias("is_phi_form"),
     )
-    standing = F.ifnull("standing_rule", "rule")
-    attributes = {name: standing[name] for name in RULE_ATTRIBUTES}
-    attributes |= {name: upsert[name] for name in EDITED_ATTRIBUTES}
-    attributes["question_id"] = F.col("question_id")
     return materialize(
         steps.select(
-            *_BY_ARRIVAL,
-            *RULE_KEY,
-            kind,
-            upsert,
+            *_REQUEST,
+            "question_id",
+            "pos",
             "life",
+            F.when(takes_effect, upsert).alias("upsert"),
             creates.alias("creates_form"),
             answer.alias("reply"),
             state.alias("state"),
-            F.when(takes_effect, new_rule(**attributes)).alias("new_rule"),
         )
     )
 
@@ -144,34 +147,34 @@ def apply_requests(registry: DataFrame, requests: DataFrame) -> Change:
     The new registry has one entry per form and one rule per question. Each outcome has the
     request's ``status_code`` and ``message``, and says whether it ``creates_form``.
     """
-    forms = current_forms(registry)
-    events = _events(forms, requests)
-    steps = _steps(events, _BY_REQUEST_ID)
+    forms = current_forms(registry).withColumn("field_rules", F.col("rules"))
+    events = _request_events(requests)
+    named = events.select("form_id").distinct()
+    steps = _steps(_with_standing(events, forms.join(named, "form_id", "left_semi")), _BY_REQUEST_ID)
 
-    last_steps = latest(steps.select("form_id", *_BY_REQUEST_ID, "state"), ["form_id"], _BY_REQUEST_ID)
-    survivors = last_steps.select("form_id", "state.*").where("status IS NOT NULL")
+    last_steps = latest(steps, ["form_id"], _BY_REQUEST_ID).select("form_id", "state.*")
+    survivors = last_steps.where("status IS NOT NULL")
     last_lives = join_lookup(steps, survivors, _LIFE, "inner", salt="request_id")
     births = last_lives.where("creates_form")
-    kept = (
-        forms.withColumn("field_rules", F.col("rules"))
-        .drop("status")
-        .join(births.where("request_id IS NULL").select("form_id", "status"), "form_id")
-        .select(*registry.columns)
+    new_statuses = births.where("request_id IS NULL").select("form_id", "status")
+    entries = materialize(
+        _stacked(
+            forms.join(named, "form_id", "left_anti"),
+            forms.drop("status").join(new_statuses, "form_id"),
+            as_new_entries(births.where("request_id IS NOT NULL"), registry),
+        ).select(*registry.columns)
     )
-    added = as_new_entries(births.where("request_id IS NOT NULL"), registry)
-    entries = materialize(kept.unionByName(added, allowMissingColumns=True))
-
     edits = last_lives.where(
         "request_id IS NOT NULL AND request_kind = 'edit' AND reply.status_code = 200"
-    ).selectExpr("request_id", "received_at", *RULE_KEY, "upsert", "string(NULL) AS error")
-    rules = edit_rules(entries.selectExpr("form_id", "field_rules AS rules"), edits).rules
+    )
+    edited = entries.join(edits.select("form_id").distinct(), "form_id", "left_semi")
+    rules = rules_after(edited.withColumnRenamed("field_rules", "rules"), edits)
 
-    request = ["request_id", "received_at", "request_kind", "form_id"]
-    answered = steps.where("request_id IS NOT NULL").select(*request, "reply.*", "creates_form")
+    answered = steps.where("request_id IS NOT NULL").select(*_REQUEST, "reply.*", "creates_form")
     refused = events.where("error IS NOT NULL").selectExpr(
-        *request, "400 AS status_code", "error AS message", "false AS creates_form"
+        *_REQUEST, "400 AS status_code", "error AS message", "false AS creates_form"
     )
-    return Change(with_edited_rules(entries, rules), answered.unionByName(refused))
+    return Change(with_rules(entries, rules), answered.unionByName(refused))
 
 
 def judge_as_of_arrival(
@@ -185,7 +188,8 @@ def judge_as_of_arrival(
         requests: Admin requests, which take effect when they are received.
         policy: How the accepted answers are to be protected.
     """
-    steps = _steps(_events(current_forms(registry), requests), _BY_ARRIVAL)
+    standing = current_forms(registry)
+    steps = _steps(_with_standing(_request_events(requests), standing), _BY_ARRIVAL)
     moment = ["form_id", "received_at"]
     states = state_before(
         submissions.select(*moment).distinct(), steps, ["form_id"], _BY_ARRIVAL, "state"
@@ -194,13 +198,14 @@ def judge_as_of_arrival(
     # Rules are looked up one question at a time: a copy of a form's whole list after each of its
     # edits would grow with the square of their number.
     asked = submissions.select(*moment, F.explode("answers.question_id").alias("question_id"))
-    versions = steps.where("new_rule IS NOT NULL").withColumn(
-        "version", F.struct("life", "new_rule")
-    )
+    first_life = form_rules(standing).select(*RULE_KEY, F.lit(0).alias("life"), "rule")
+    versions = join_lookup(
+        steps.where("upsert IS NOT NULL"), first_life, [*RULE_KEY, "life"], "left", salt="request_id"
+    ).withColumn("version", record(life=F.col("life"), rule=upserted_rule()))
     rules = (
         state_before(asked.distinct(), versions, RULE_KEY, _BY_ARRIVAL, "version")
         .groupBy(*moment, F.col("version.life").alias("life"))
-        .agg(F.collect_list("version.new_rule").alias("rules"))
+        .agg(F.collect_list("version.rule").alias("rules"))
     )
     forms = (
         states.where("status IS NOT NULL")

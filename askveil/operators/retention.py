@@ -41,11 +41,6 @@ def with_fate(layer: DataFrame, erased: DataFrame, cutoff: datetime) -> DataFram
         return instant(F.col(name)) if kinds[name] == "string" else F.col(name)
 
     is_expired = F.coalesce(*map(as_instant, time_columns)) < F.lit(cutoff)
-    marked = join_lookup(
-        layer,
-        erased.withColumn("fate", F.lit(ERASED)),
-        ["form_id"],
-        "left",
-        salt=F.struct(*time_columns),
-    )
+    erasures = erased.withColumn("fate", F.lit(ERASED))
+    marked = join_lookup(layer, erasures, ["form_id"], "left", salt=F.struct(*time_columns))
     return marked.withColumn("fate", F.ifnull("fate", F.when(is_expired, EXPIRED).otherwise(KEPT)))

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from askveil.functions import strict_json as sj
 from askveil.functions.arrays import Expression, bind
 from askveil.functions.text import or_empty
-from askveil.plans.sizing import spread
+from askveil.plans.sizing import without_copies
 
 FETCH_ORDER = ["fetched_at", "snapshot_id"]
 
 
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     """Each snapshot once."""
-    return spread(snapshots, "snapshot_id").dropDuplicates(["snapshot_id"])
+    return without_copies(snapshots, "snapshot_id")
 
 
 def fetched_list(body: Column, keys: Sequence[str], is_usable: Expression) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from askveil.functions import strict_json as sj
 from askveil.functions.arrays import Expression, bind, record
-from askveil.functions.policies import STANDARD, Policy, hashed
+from askveil.functions.policies import STANDARD, Policy
 from askveil.functions.times import instant
 from askveil.operators.layers import shareable_fields, shareable_respondent
 from askveil.operators.registry import rule_for_stored_name, rulebook
@@ -70,7 +70,8 @@ def with_rulebook(
     """
     lookup = forms.select("form_id", *form_columns, rulebook(policy, *attributes).alias("book"))
     how = "left" if keep_unregistered else "inner"
-    return join_lookup(spread(raw, "row_id"), lookup, ["form_id"], how, salt="row_id")
+    rows, form_ids = spread(raw, "row_id"), raw.select("form_id")
+    return join_lookup(rows, lookup, ["form_id"], how, salt="row_id", key_sample=form_ids)
 
 
 @cache
@@ -179,13 +180,3 @@ def curate(
 ) -> DataFrame:
     """The curated layer that the raw layer gives: a record per response to a PHI form, or to any."""
     return protected_responses(raw, forms if curate_all else forms.where("is_phi_form"), policy)
-
-
-def replace_columns(rows: DataFrame, columns: Sequence[str], protect: Expression) -> DataFrame:
-    """Protect whole columns of any table with one expression, such as a generalizer."""
-    return rows.withColumns({name: protect(rows[name]) for name in columns})
-
-
-def hash_columns(rows: DataFrame, columns: Sequence[str], salt: Column | None = None) -> DataFrame:
-    """Replace whole columns by one-way hashes, on which the table can still be joined."""
-    return replace_columns(rows, columns, lambda value: hashed(value, salt))

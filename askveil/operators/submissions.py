@@ -15,7 +15,7 @@ from askveil.functions.arrays import bind, record
 from askveil.functions.rules import is_set
 from askveil.functions.text import fill, non_empty, or_empty
 from askveil.functions.times import epoch_instant, instant
-from askveil.plans.sizing import spread
+from askveil.plans.sizing import without_copies
 from askveil.plans.staging import unpack_once
 
 VALID = "valid"
@@ -49,7 +49,7 @@ _USUAL_SCHEMA = """
 
 def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each delivery once, with the ``origin`` that identifies it in every stored table."""
-    distinct = spread(deliveries, "delivery_id").dropDuplicates(["delivery_id"])
+    distinct = without_copies(deliveries, "delivery_id")
     return distinct.withColumn("origin", fill("delivery:{delivery_id}"))
 
 

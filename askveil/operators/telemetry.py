@@ -111,7 +111,7 @@ def timelines(requests: DataFrame, logs: DataFrame, operations: DataFrame) -> Da
     steps = with_preceding(
         moments, ["operation_id"], ["logged_at"], earlier=sum_of(F.col("count"))
     ).select(*moment, (F.zeroifnull("earlier") + 1).cast("int").alias("step_no"))
-    return join_lookup(records, steps, moment, "inner", salt=F.spark_partition_id()).select(
+    return join_lookup(records, steps, moment, "inner", salt=None).select(
         "operation_id",
         "step_no",
         "logged_at",

@@ -1,16 +1,11 @@
 """Joining many rows to a table with one row per key, when a few keys hold most of the rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askveil.plans.sizing import is_small
-
-ROWS_PER_SPLIT_SETTING = "spark.askveil.rowsPerSplit"
-DEFAULT_ROWS_PER_SPLIT = 10_000
-SALTED_KEYS = 100
+from askveil.plans.sizing import busy_keys, is_small, key_hash, shuffle_partitions
 
 
 def join_lookup(
@@ -19,7 +14,7 @@ def join_lookup(
     on: Sequence[str],
     how: str,
     *,
-    salt: Column | str,
+    salt: Column | str | None,
     key_sample: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` without sending all rows of a busy key to one task.
@@ -34,7 +29,8 @@ def join_lookup(
         lookup: The other side, which may be of any size.
         on: The key columns.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        salt: A value that differs between the rows of one key, such as a row id.
+        salt: A value that differs between the rows of one key, such as a row id. Where rows may
+            be exact copies, ``None`` splits them by the task that read them.
         key_sample: A cheaper source for the counts, holding some or all of the key columns. It
             affects only the balance, never the result.
     """
@@ -46,29 +42,20 @@ def join_lookup(
 
     sample = rows.select(*keys) if key_sample is None else key_sample
     splits = _splits_per_key(sample)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(salt), splits))
+    spread_by = F.spark_partition_id() if salt is None else salt
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), splits))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def _splits_per_key(sample: DataFrame) -> Column:
     """An expression over the sample's columns for the number of parts that a key is cut into."""
-    settings = sample.sparkSession.conf
-    rows_each = int(settings.get(ROWS_PER_SPLIT_SETTING, str(DEFAULT_ROWS_PER_SPLIT)))
-    key = F.xxhash64(*sample.columns)
-    busiest = (
-        sample.groupBy(key.alias("key"))
-        .count()
-        .where(F.col("count") > rows_each)
-        .orderBy(F.desc("count"))
-        .take(SALTED_KEYS)
-    )
-    if not busiest:
+    busy = busy_keys(sample)
+    if not busy:
         return F.lit(1)
     # Several parts per partition, as the parts of one key may land in the same partition.
-    most = 4 * int(settings.get("spark.sql.shuffle.partitions"))
+    most = 4 * shuffle_partitions(sample)
     parts = F.map_from_arrays(
-        F.lit([row["key"] for row in busiest]).cast("array<bigint>"),
-        F.lit([min(most, math.ceil(row["count"] / rows_each)) for row in busiest]),
+        F.lit(list(busy)).cast("array<bigint>"), F.lit([min(most, n) for n in busy.values()])
     )
-    return F.ifnull(F.try_element_at(parts, key), F.lit(1))
+    return F.ifnull(F.try_element_at(parts, key_hash(sample.columns)), F.lit(1))

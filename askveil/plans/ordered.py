@@ -1,8 +1,8 @@
 """Order-dependent work that never puts a whole group, or a whole table, into one task.
 
-A window function sorts each group in a single task. Here the order is first cut into slices at its
-quantiles. Each slice of a group is scanned on its own, starting from a one-row summary of the
-slices before it.
+A window function sorts each group in a single task. Here a busy group is first cut into slices at
+the quantiles of its order. Each slice is scanned on its own, starting from a one-row summary of
+the slices before it.
 """
 
 import math
@@ -12,12 +12,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askveil.plans.sizing import is_small
+from askveil.plans.sizing import MOST_BUSY_KEYS, busy_keys, is_small, key_hash, shuffle_partitions
 from askveil.plans.staging import materialize
 
 SLICES_PER_PARTITION = 4
 MOST_SLICES = 8_192
 
+# The share of the broadcast limit below which sorting in one task beats looking for busy groups.
+ONE_TASK_SHARE = 0.2
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each group. ``order`` must be unique within a group."""
@@ -82,12 +85,18 @@ def with_preceding(
             {name: summary.in_window(name).over(before) for name, summary in summaries.items()}
         )
 
-    if is_small(rows):
+    if is_small(rows, ONE_TASK_SHARE):
+        return scan(rows, keys, order)
+    rows = materialize(rows)
+    busy = busy_keys(rows.select(*keys))
+    if not busy:
         return scan(rows, keys, order)
 
-    sliced = _with_slice(materialize(rows), order[0])
+    is_busy = key_hash(keys).isin(*busy) if len(busy) < MOST_BUSY_KEYS else F.lit(True)
+    sliced = rows.withColumn("_slice", F.when(is_busy, _slice_of(rows.where(is_busy), order[0])))
     place = F.struct(*order)
-    per_slice = sliced.groupBy(*keys, "_slice").agg(
+    busy_slices = sliced.where(is_busy).groupBy(*keys, "_slice")
+    per_slice = busy_slices.agg(
         *(
             summary.in_slice(name, F.when(F.isnotnull(name), place)).alias(name)
             for name, summary in summaries.items()
@@ -103,7 +112,7 @@ def with_preceding(
 
 def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps. The sort columns are read twice beforehand."""
-    sliced = _with_slice(rows, order[0])
+    sliced = rows.withColumn("_slice", _slice_of(rows, order[0]))
     sizes = dict(sliced.groupBy("_slice").count().take(MOST_SLICES))
     offsets = [0]
     for index in range(max(sizes, default=0)):
@@ -113,10 +122,9 @@ def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFra
     return sliced.withColumn(name, offset + within).drop("_slice")
 
 
-def _with_slice(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``_slice``, which grows with ``column`` and holds about the same share of rows each."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = min(MOST_SLICES, SLICES_PER_PARTITION * partitions)
+def _slice_of(rows: DataFrame, column: str) -> Column:
+    """A slice number that grows with ``column``. The slices hold about equal shares of the rows."""
+    count = min(MOST_SLICES, SLICES_PER_PARTITION * shuffle_partitions(rows))
     position = F.col(column).cast("double")
     fractions = [index / count for index in range(1, count)]
     quantiles = rows.select(position.alias("at")).approxQuantile("at", fractions, 0.25 / count)
@@ -127,7 +135,7 @@ def _with_slice(rows: DataFrame, column: str) -> DataFrame:
 
     # A binary search for the number of cuts at or below the row's position.
     steps = [2**power for power in range(int(math.log2(count)), -1, -1)]
-    return rows.withColumn("_slice", F.aggregate(F.lit(steps), F.lit(0), advance))
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def state_before(

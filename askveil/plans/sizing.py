@@ -1,6 +1,27 @@
-"""The one size check behind every choice between a small-data plan and a scalable one."""
+"""The size checks behind every choice between a small-data plan and a scalable one.
 
-from pyspark.sql import DataFrame
+Both kinds of plan give the same result. Setting ``spark.sql.autoBroadcastJoinThreshold`` to -1
+makes nothing count as small.
+"""
+
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_SPLIT_SETTING = "spark.askveil.rowsPerSplit"
+DEFAULT_ROWS_PER_SPLIT = 10_000
+MOST_BUSY_KEYS = 100
+
+
+def _settings(rows: DataFrame) -> JavaObject:
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of these rows would make."""
+    return _settings(rows).numShufflePartitions()
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -9,26 +30,50 @@ def input_bytes(rows: DataFrame) -> int:
     Spark's estimates after joins and explodes can be off by orders of magnitude either way, so
     only the inputs are counted. An input of unknown size counts as enormous.
     """
+    if rows.isStreaming:
+        return _settings(rows).defaultSizeInBytes()
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that a DataFrame reads fits within ``spark.sql.autoBroadcastJoinThreshold``."""
-    if rows.isStreaming:
-        return False
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+def is_small(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether all that a DataFrame reads fits within a share of Spark's limit for broadcasts."""
+    return input_bytes(rows) <= share * _settings(rows).autoBroadcastJoinThreshold()
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """What ``busy_keys`` knows a key by. A collision affects the balance only."""
+    return F.xxhash64(*keys)
+
+
+def busy_keys(sample: DataFrame) -> dict[int, int]:
+    """The ``key_hash`` of each of the busiest keys, with the number of tasks that it could fill.
+
+    All columns of ``sample`` make the key. Keys that one task can handle are left out.
+    """
+    setting = sample.sparkSession.conf.get(ROWS_PER_SPLIT_SETTING, str(DEFAULT_ROWS_PER_SPLIT))
+    tasks = F.ceil(F.count("*") / int(setting)).alias("tasks")
+    counts = sample.groupBy(key_hash(sample.columns)).agg(tasks)
+    return dict(counts.where("tasks > 1").orderBy(F.desc("tasks")).take(MOST_BUSY_KEYS))
+
+
+def _over_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Share out a small input before costly parsing, as Spark would read it in a single task.
+    """Share out a few files before costly parsing, as they may hold too few splits for all cores.
 
-    ``key`` should be close to unique. Larger inputs already come in many splits and are left alone.
+    ``key`` should be close to unique. Large inputs, and those in many files, are left alone.
     """
-    if not is_small(rows):
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    fills_cores = input_bytes(rows) >= cores * _settings(rows).filesMaxPartitionBytes()
+    return rows if fills_cores or len(rows.inputFiles()) >= cores else _over_all_cores(rows, key)
+
+
+def without_copies(rows: DataFrame, *key: str) -> DataFrame:
+    """One of each set of identical rows, in enough partitions for costly parsing to follow."""
+    return (_over_all_cores(rows, key) if is_small(rows) else rows).dropDuplicates(list(key))
 
 
 def cluster_by(rows: DataFrame, *columns: str) -> DataFrame:
@@ -36,6 +81,4 @@ def cluster_by(rows: DataFrame, *columns: str) -> DataFrame:
 
     Adaptive execution splits the rows of a large folder over as many tasks as they need.
     """
-    if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
-    return rows.hint("rebalance", *columns)
+    return _over_all_cores(rows, columns) if is_small(rows) else rows.hint("rebalance", *columns)

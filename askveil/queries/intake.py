@@ -172,7 +172,7 @@ def replay_rejected(spark: SparkSession, data_dir: str, output: str | None = Non
     tables = Tables(spark, data_dir)
     lake, requests = _processed(tables, output), tables.admin_requests
     activated = activate(tables.form_registry, requests).registry
-    lake.registry.replace(register(activated, registrations(requests)).registry, "repaired")
+    lake.registry.replace(register(activated, requests).registry, "repaired")
     for batch in ("replay-1", "replay-2"):
         Intake(lake).replay_rejected(batch)
     first = lake.rejected.read().selectExpr(

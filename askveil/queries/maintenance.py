@@ -7,16 +7,23 @@ from pyspark.sql import functions as F
 
 from askveil.jobs import maintenance
 from askveil.operators import quality
+from askveil.operators.admission import judge_deliveries
 from askveil.operators.layers import TEXT_COLUMNS
 from askveil.operators.notices import RESPONSE_KEY
+from askveil.operators.registry import current_forms
 from askveil.operators.retention import RETENTION_MONTHS
+from askveil.operators.targets import target_review
 from askveil.queries.common import AS_OF, numeric_row_id, output_folder, output_lake
+from askveil.queries.privacy import audit_phi_leaks
+from askveil.queries.telemetry import service_uptime
 from askveil.sources.lake import Lake
 from askveil.sources.tables import Tables
 
+STORED_UNTIL = datetime(2026, 3, 1, tzinfo=UTC)
+
 
 def reconcile_responses(
-    spark: SparkSession, data_dir: str, stored_until: datetime = datetime(2026, 3, 1, tzinfo=UTC)
+    spark: SparkSession, data_dir: str, stored_until: datetime = STORED_UNTIL
 ) -> DataFrame:
     """Per form, whether the raw layer holds just what the form service got before a given time."""
     tables = Tables(spark, data_dir)
@@ -29,12 +36,27 @@ def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.storage_delays(Tables(spark, data_dir).raw_responses)
 
 
+def service_targets(
+    spark: SparkSession, data_dir: str, stored_until: datetime = STORED_UNTIL
+) -> DataFrame:
+    """Whether the service meets its targets for latency, accuracy, privacy, uptime and errors."""
+    tables = Tables(spark, data_dir)
+    return target_review(
+        ingest_latency(spark, data_dir),
+        reconcile_responses(spark, data_dir, stored_until),
+        audit_phi_leaks(spark, data_dir),
+        service_uptime(spark, data_dir),
+        judge_deliveries(tables.deliveries, current_forms(tables.form_registry)),
+    )
+
+
 def deduplicate_responses(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Copy the raw layer without what retries left behind, and list the row kept of each response."""
-    copy = output_lake(spark, output).raw
-    copies = maintenance.deduplicate(Tables(spark, data_dir).raw_responses, copy)
+    raw, copy = Tables(spark, data_dir).raw_responses, output_lake(spark, output).raw
+    maintenance.deduplicate(raw, copy)
+    copies = raw.groupBy(*RESPONSE_KEY).agg(F.count("*").alias("copies"))
     kept = copy.read().select(*RESPONSE_KEY, numeric_row_id(), "target_table")
     return kept.join(copies, RESPONSE_KEY)
 

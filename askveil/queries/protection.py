@@ -12,6 +12,7 @@ from askveil.functions.text import fill
 from askveil.jobs import curation
 from askveil.jobs.registry import edit_rules
 from askveil.operators import stored
+from askveil.operators.columns import hash_columns
 from askveil.operators.layers import field_rows
 from askveil.operators.registry import current_forms, resolve_methods
 from askveil.operators.registry_changes import edited_form_ids
@@ -39,7 +40,7 @@ def hash_identifier_columns(
 ) -> DataFrame:
     """The raw layer's identifier columns as hashes, which can be shared, joined and counted."""
     raw = Tables(spark, data_dir).raw_responses
-    return stored.hash_columns(raw.select("row_id", "form_id", *columns), columns)
+    return hash_columns(raw.select("row_id", "form_id", *columns), columns)
 
 
 def generalize_by_granularity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,11 @@ def review_queue(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     return registry.pending_reviews(forms, judge_deliveries(tables.deliveries, forms), as_of.date())
 
 
+def audit_field_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules that would let sensitive answers through or clash, found before any is stored."""
+    return registry.rule_findings(registry.current_forms(Tables(spark, data_dir).form_registry))
+
+
 def parse_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The form id, description and PHI flag of each register request, or what is wrong with it."""
     parsed = admin_requests.registrations(Tables(spark, data_dir).admin_requests)

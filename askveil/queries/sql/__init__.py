@@ -1,32 +1,37 @@
 """DuckDB statements of what the queries return, written independently of the Spark code.
 
-``<query>.sql`` is a query's statement. ``shared/<name>.sql`` defines a term that several of them
-use, and is put in front of each statement that names it as a common table expression.
+``<query>.sql`` is a query's statement, and ``shared/<name>.sql`` defines a term that several use. A
+statement selects from either kind by name, and gets it as a common table expression.
+
+DuckDB's JSON is more lenient than the library's and respells numbers. The statements do not make
+up for that; such payloads are tested against Python's parser instead.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 
-def _texts(folder: Traversable) -> dict[str, str]:
-    scripts = (entry for entry in folder.iterdir() if entry.name.endswith(".sql"))
+@cache
+def _texts(*subfolder: str) -> dict[str, str]:
+    entries = files(__name__).joinpath(*subfolder).iterdir()
+    scripts = (entry for entry in entries if entry.name.endswith(".sql"))
     return {entry.name.removesuffix(".sql"): entry.read_text("utf-8").strip() for entry in scripts}
 
 
-def _terms_in(text: str, terms: dict[str, str]) -> list[str]:
-    """The shared terms that a text needs, each after those that it needs itself."""
-    named = (name for name in re.findall(r"(?:FROM|JOIN)\s+(\w+)", text) if name in terms)
-    needed = (term for name in named for term in (*_terms_in(terms[name], terms), name))
-    return list(dict.fromkeys(needed))
+def _needs(name: str, texts: dict[str, str]) -> list[str]:
+    """The statements that one selects from, each after those that it needs itself."""
+    sources = (s for s in re.findall(r"(?:FROM|JOIN)\s+(\w+)", texts[name]) if s in texts)
+    return list(dict.fromkeys(term for s in sources for term in (*_needs(s, texts), s)))
 
 
-def statements() -> dict[str, str]:
-    """A self-contained statement per query, over views that are named like the input tables."""
-    terms = _texts(files(__name__) / "shared")
+def names() -> list[str]:
+    """The queries that have a statement."""
+    return sorted(_texts())
 
-    def complete(text: str) -> str:
-        definitions = ",\n".join(f"{name} AS (\n{terms[name]}\n)" for name in _terms_in(text, terms))
-        return f"WITH {definitions}\nSELECT * FROM (\n{text}\n)" if definitions else text
 
-    return {name: complete(text) for name, text in sorted(_texts(files(__name__)).items())}
+def statement(name: str) -> str:
+    """A query's self-contained statement, over views that are named like the input tables."""
+    texts = _texts() | _texts("shared")
+    terms = ",\n".join(f"{term} AS (\n{texts[term]}\n)" for term in (*_needs(name, texts), name))
+    return f"WITH {terms}\nSELECT * FROM {name}"

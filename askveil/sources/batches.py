@@ -83,10 +83,6 @@ class StoredTable:
         matches = (_BATCH_FOLDER.fullmatch(name) for name in self.location.names())
         return [Batch(int(match[1]), match[2], match[3]) for match in matches if match]
 
-    def has(self, name: str) -> bool:
-        """Whether a batch of this name has been published."""
-        return any(batch.name == name for batch in self.batches())
-
     def version(self) -> int:
         """The number of the newest batch, counting from 1; 0 before the first write."""
         return max((batch.version for batch in self.batches()), default=0)
@@ -154,10 +150,14 @@ class StoredTable:
         return [value for (value,) in rows.select(self.split_by).distinct().collect()]
 
     def superseded(self) -> list[str]:
-        """The folders that are no longer read. Removing them completes an erasure."""
+        """The folders that are no longer read, and those that stopped writes left behind.
+
+        Removing them completes an erasure. It also gives up their versions and frees their names.
+        """
         batches = self.batches()
         live = self._live(batches)
-        paths = [self._folder(batch).path for batch in batches if batch not in live]
+        paths = [draft.path for draft in self.location.drafts()]
+        paths.extend(self._folder(batch).path for batch in batches if batch not in live)
         for batch, hidden in live.items():
             folder = self._folder(batch)
             parts = (name for name in folder.names() if name.removeprefix("part=") in hidden)

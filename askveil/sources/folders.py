@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_DRAFT = "_draft-"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -28,17 +30,19 @@ class Location:
         return file_system.exists(path)
 
     def names(self) -> list[str]:
-        """The sorted names in this folder, without hidden ones; none if it does not exist."""
+        """The sorted names in this folder; none if it does not exist."""
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        listing = file_system.listStatus(path)
-        names = (listing[index].getPath().getName() for index in range(len(listing)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
     def draft(self) -> "Location":
-        """An unused hidden path in this folder, for output that is published when complete."""
-        return self / f"_draft-{uuid.uuid4().hex}"
+        """An unused path in this folder, which Spark does not read, for output still being made."""
+        return self / f"{_DRAFT}{uuid.uuid4().hex}"
+
+    def drafts(self) -> list["Location"]:
+        """The drafts in this folder that have not been published."""
+        return [self / name for name in self.names() if name.startswith(_DRAFT)]
 
     def publish_as(self, target: "Location") -> None:
         """Give this file or folder its final name in one step. Never overwrites."""
@@ -91,15 +95,10 @@ class Scratch(Location):
         file_system.cancelDeleteOnExit(path)
 
 
-def runs_locally(spark: SparkSession) -> bool:
-    """Whether the whole application runs on this one machine."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if runs_locally(spark):
+    if spark.sparkContext.master.startswith("local"):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")

@@ -79,23 +79,29 @@ class Lake:
         raise ValueError(f"table name {name!r} must end in _raw or _curated")
 
     def begin_intake(self, name: str) -> IntakeBatch | None:
-        """Start the named intake batch, or resume it after a stop; ``None`` if it is complete.
+        """Start the named intake batch, or resume it after a stop; ``None`` if it has finished.
 
-        A batch is complete once its outcomes are stored. No other batch may start before that,
-        as it could not tell which of the responses are already in the layers.
+        No other batch may start while one is open, as it could not tell which of the responses are
+        already in the layers.
         """
         check_batch_name(name)
-        complete = {batch.name for batch in self.outcomes.batches()}
-        if name in complete:
+        if self._journal_entry("finished", name).exists():
             return None
-        journal = self.root / "intake"
-        unfinished = {entry.removeprefix("batch-") for entry in journal.names()} - complete
-        if unfinished - {name}:
-            raise RuntimeError(f"batch {min(unfinished - {name})!r} must be run again first")
-        entry = journal / f"batch-{name}"
-        if not unfinished:
-            draft = journal.draft()
+        open_names = [entry.removesuffix(".json") for entry in (self.root / "intake/open").names()]
+        if others := [other for other in open_names if other != name]:
+            raise RuntimeError(f"batch {others[0]!r} must be run again first")
+        entry = self._journal_entry("open", name)
+        if not open_names:
+            draft = (self.root / "intake").draft()
             draft.write_text(json.dumps([datetime.now(UTC).isoformat(), self.registry.version()]))
             draft.publish_as(entry)
         started_at, registry_version = json.loads(entry.read_text())
         return IntakeBatch(name, datetime.fromisoformat(started_at), registry_version)
+
+    def finish_intake(self, batch: IntakeBatch) -> None:
+        """Record that all of a batch's outputs are stored."""
+        finished = self._journal_entry("finished", batch.name)
+        self._journal_entry("open", batch.name).publish_as(finished)
+
+    def _journal_entry(self, state: str, name: str) -> Location:
+        return self.root / f"intake/{state}/{name}.json"

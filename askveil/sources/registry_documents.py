@@ -1,9 +1,11 @@
-"""A registry snapshot as a folder of JSON documents, each of which can be uploaded again."""
+"""Registry documents as JSON files: those that people upload, and full snapshots."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askveil.operators.registry_files import ENTRIES_PER_DOCUMENT, as_documents
+from askveil.plans.ordered import with_row_number
+from askveil.sources.tables import read_whole_files
 
 _DOCUMENT = """
     forms array<struct<
@@ -17,6 +19,12 @@ _DOCUMENT = """
 """
 
 
+def read_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """One JSON file, or a folder of them, as a ``registry_files`` table in order of upload."""
+    files = with_row_number(read_whole_files(spark, path), ["modified_at", "path"], "file_id")
+    return files.selectExpr("file_id", "modified_at AS uploaded_at", "text AS document")
+
+
 def write_documents(
     registry: DataFrame, path: str, entries_each: int = ENTRIES_PER_DOCUMENT
 ) -> None:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askveil.sources.schemas import INPUT_TABLES
 
+FILE_PREFIX = "landed:"
+
 
 def read_table(
     spark: SparkSession, table: str, path: str, file_format: str = "parquet"
@@ -29,6 +31,25 @@ def stream_table(
     return reader.format(file_format).load(path)
 
 
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row of ``path``, ``modified_at`` and ``text`` for each file at or under ``path``."""
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_modification_time AS modified_at",
+        "value AS text",
+    )
+
+
+def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
+    """Payloads that landed as one JSON file each. They have no id, so their path identifies them."""
+    return read_whole_files(spark, path).selectExpr(
+        f"concat('{FILE_PREFIX}', path) AS origin",
+        "bigint(NULL) AS delivery_id",
+        "modified_at AS received_at",
+        "text AS payload",
+    )
+
+
 def _table(name: str) -> Callable[["Tables"], DataFrame]:
     return lambda tables: read_table(tables.spark, name, f"{tables.folder}/{name}.parquet")
 

@@ -1,6 +1,6 @@
 """Starting a stream whose micro-batches are written to stored tables exactly once."""
 
-import hashlib
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from askveil.sources.batches import StoredTable
+from askveil.sources.folders import Location
 
 BATCHES_PER_COMPACTION = 50
 
@@ -26,6 +27,16 @@ class StreamSettings:
     interval: str | None = None
 
 
+def _stream_id(checkpoint: Location) -> str:
+    """An id that lasts as long as the checkpoint does."""
+    marker = checkpoint / "stream-id"
+    if not marker.exists():
+        draft = checkpoint.draft()
+        draft.write_text(uuid.uuid4().hex)
+        draft.publish_as(marker)
+    return marker.read_text()
+
+
 def start(
     rows: DataFrame,
     write: Callable[[DataFrame, str], None],
@@ -34,15 +45,13 @@ def start(
 ) -> StreamingQuery:
     """Call ``write`` with each micro-batch and a batch name that is the same when it is retried.
 
-    The name includes the query's id, which the checkpoint holds. A stream with a new checkpoint
-    counts from 0 again, and so cannot be mistaken for a retry of an older one.
+    A stream with a new checkpoint counts its batches from 0 again, but under a new id, so they
+    cannot be mistaken for retries of an older stream's.
     """
-
-    def write_batch(batch: DataFrame, number: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"stream-{hashlib.sha256(query_id.encode()).hexdigest()[:12]}-{number}")
-
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+    stream_id = _stream_id(Location(rows.sparkSession, settings.checkpoint))
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(
+        lambda batch, number: write(batch, f"stream-{stream_id}-{number}")
+    )
     if settings.interval is None:
         writer = writer.trigger(availableNow=True)
     else:

@@ -1,7 +1,7 @@
 """The commands, in the order in which an installation would use them. All rows are made up."""
 
 import json
-from pathlib import Path
+import shutil
 
 import pytest
 
@@ -56,7 +56,9 @@ def test_responses_are_taken_in_and_later_erased_everywhere(run, lake, tmp_path)
     for table in lake.tables_with_answers[:3]:
         assert tuples(table.read().select("form_id")) == [("pending",)]
         assert any(path.startswith(table.location.path) for path in printed)
-    assert all(Path(path).is_dir() for path in printed)
+    for path in printed:
+        shutil.rmtree(path)
+    assert [table.read().count() for table in lake.tables_with_answers] == [1, 1, 1, 0]
 
 
 def test_scheduled_checks(run, lake, data, tmp_path):
@@ -85,6 +87,23 @@ def test_exports_backups_and_the_purge(spark, run, lake, data, tmp_path):
     assert lake.registry.read().count() == 0
 
 
+def test_a_hand_written_registry_and_bare_payload_files(run, lake, tmp_path):
+    born = {
+        "question_id": "q1",
+        "field_name": "born",
+        "sensitivity": "quasi_identifier",
+        "de_identification": {"method": "generalize", "granularity": "year"},
+    }
+    form = {"form_id": "new", "form_name": "New", "target_table": "new", "fields": [born]}
+    (tmp_path / "registry.json").write_text(json.dumps({"forms": [form]}, indent=2))
+    (tmp_path / "payload.json").write_text(payload("new", q1="1990-03-15"))
+    printed = run("upload-registry", input=tmp_path / "registry.json", batch="upload")
+    assert "/forms/0/status" in printed
+    for batch in ("first", "again"):
+        run("process-files", "--curate-all", input=tmp_path / "payload.json", policy="guided", batch=batch)
+    assert tuples(lake.curated.read().select("fields.value")) == [(["1990"],)]
+
+
 def test_queries_can_be_listed_and_saved(spark, data, tmp_path, capsys):
     cli.main(["list"])
     assert "silent_forms" in capsys.readouterr().out

@@ -11,14 +11,15 @@ from askveil.jobs import curation, dashboards
 from askveil.operators.privacy import leak_audit
 from askveil.operators.registry import current_forms
 from askveil.operators.stored import curate, protected_responses
-from askveil.operators.wide import form_table
+from askveil.operators.wide import column_types, form_table
 from askveil.queries.common import raw_and_forms
 from askveil.queries.protection import encrypt_fields
+from askveil.queries.reporting import FIXED_LAYOUTS
 from askveil.sources.folders import Location
 from tests.support import clinic, models
 from tests.support.clinic import VISIT_RULES, entry, raw_row
 from tests.support.faults import stop_before_publishing
-from tests.support.tables import dicts, frame, tuples
+from tests.support.tables import frame, tuples
 
 KEYS = {"old": b"old made-up key!", "new": b"new made-up key!"}
 
@@ -130,12 +131,19 @@ def test_a_wide_table_takes_its_columns_and_types_from_the_rules(spark, raw):
     assert tuples(table) == [(1, "1", clinic.NOON, "[REDACTED]", 5, "[GENERALIZED]")]
 
 
+def test_the_fixed_layouts_still_agree_with_the_rules(spark, sample_dir):
+    _, forms = raw_and_forms(spark, sample_dir)
+    for form_id, layout in FIXED_LAYOUTS.items():
+        assert column_types(forms, form_id) == layout
+
+
 def test_each_dashboard_table_has_only_its_own_columns(spark, raw, tmp_path, monkeypatch):
     monkeypatch.setattr(dashboards, "COLUMNS_PER_SCAN", 1)
     rules = [*VISIT_RULES, {"question_id": "q3", "field_name": "Any ideas?"}]
     forms = current_forms(clinic.registry(spark, entry("visit", rules=rules), entry("staff")))
     published = dashboards.Dashboards(Location(spark, str(tmp_path)))
-    published.publish(protected_responses(raw, forms))
+    for rows in (raw.where("row_id = 4"), raw):
+        published.publish(protected_responses(rows, forms))
 
     def field_columns(name: str) -> list[str]:
         return [column for column in published.table(name).columns if column[0] != "_"]

@@ -64,7 +64,7 @@ def test_estimated_subjects_are_within_five_percent(spark, folder):
 
 def test_the_audit_sample_holds_twenty_curated_records_per_form(spark, folder, tmp_path):
     population, values = defaultdict(set), defaultdict(list)
-    curated = run_sql(folder, sql.statements()["rebuild_curated"]).sort_by("pos")
+    curated = run_sql(folder, sql.statement("rebuild_curated")).sort_by("pos")
     for row in curated.to_pylist():
         population[row["form_id"]].add(row["row_id"])
         values[row["row_id"]] += [row["field_value"]] if row["pos"] else []
@@ -84,7 +84,7 @@ def test_every_record_has_the_same_chance_in_any_row_order(spark):
     records = spark.range(30_000).selectExpr("id AS row_id", "id div 100 AS form_id")
     drawn = tuples(audit_sample(records))
     assert drawn == tuples(audit_sample(records.orderBy("row_id", ascending=False).repartition(5)))
-    by_tenth = Counter(row_id % 100 // 10 for *_, row_id in drawn)
+    by_tenth = Counter(row_id % 100 // 10 for _, row_id, *_ in drawn)
     assert all(500 < by_tenth[tenth] < 700 for tenth in range(10))
 
 

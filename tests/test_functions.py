@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from askveil.functions import generalize, policies, text, times
 from askveil.functions.arrays import record
+from askveil.functions.encryption import KeyRing
 from askveil.functions.urls import form_id_in
+from askveil.operators import columns
 from askveil.operators.retention import months_before
-from askveil.operators.stored import hash_columns, replace_columns
 from askveil.sources.schemas import RULE
 from tests.support.tables import dicts, frame, tuples
 
@@ -140,7 +141,14 @@ def test_policies(spark, name, expected):
 
 
 def test_whole_columns_are_protected_and_others_left_alone(spark):
-    rows = frame(spark, [("Zoë ", "", "34")], "name string, email string, age string")
-    assert tuples(hash_columns(rows, ["name", "email"])) == [(sha256("Zoë "), sha256(""), "34")]
-    assert tuples(hash_columns(rows, ["name"], F.lit("s")))[0][0] == sha256("sZoë ")
-    assert tuples(replace_columns(rows, ["age"], generalize.age_decade)) == [("Zoë ", "", "30-39")]
+    rows, both = frame(spark, [("Zoë ", 34, "x")], "name string, age int, n string"), ["name", "age"]
+    assert tuples(columns.hash_columns(rows, both)) == [(sha256("Zoë "), sha256("34"), "x")]
+    assert tuples(columns.hash_columns(rows, ["name"], F.lit("s"))) == [(sha256("sZoë "), 34, "x")]
+    assert tuples(columns.redact_columns(rows, ["name"])) == [("[REDACTED]", 34, "x")]
+    assert tuples(columns.generalize_columns(rows, both, "age")) == [("[GENERALIZED]", "30-39", "x")]
+    assert tuples(columns.generalize_columns(rows, both, "age", True)) == [("Zoë ", "30-39", "x")]
+
+    keys = KeyRing(spark, {"k": b"a made-up secret"})
+    sealed = columns.encrypt_columns(rows, both, keys, "k")
+    assert "Zo" not in str(tuples(sealed))
+    assert tuples(columns.decrypt_columns(sealed, both, keys)) == [("Zoë ", "34", "x")]

@@ -40,7 +40,9 @@ def test_retention_rewrites_only_what_shrinks_and_survives_a_stop(spark, layer):
         ("visits", 2, 1, 0, 1),
     ]
     assert tuples(layer.read()) == [before[0], before[3]]
-    assert [Path(path).name for path in layer.superseded()] == ["part=archive", "part=visits"]
+    abandoned, *replaced = (Path(path).name for path in layer.superseded())
+    assert abandoned.startswith("_draft")
+    assert replaced == ["part=archive", "part=visits"]
 
     maintenance.apply_retention(layer, requests, TODAY)
     assert layer.version() == 2
@@ -51,7 +53,8 @@ def test_deduplication_copies_whole_rows_and_leaves_the_original(spark, layer, t
     maintenance.deduplicate(layer.read(), copy)
     assert tuples(copy.read()) == before[:3]
     assert tuples(layer.read()) == before
-    assert {row[2] for row in tuples(maintenance.deduplicate(copy.read(), copy))} == {1}
+    maintenance.deduplicate(copy.read(), copy)
+    assert tuples(copy.read()) == before[:3]
 
 
 def test_each_snapshot_is_taken_once_and_can_be_restored(spark, layer, tmp_path):

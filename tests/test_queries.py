@@ -16,7 +16,7 @@ from tests.support.models import MODELS
 from tests.support.tables import assert_same_rows, dicts, run_sql
 
 QUERIES = queries.catalog()
-STATEMENTS = sql.statements()
+STATEMENTS = {name: sql.statement(name) for name in sql.names()}
 SETUPS = {"sample": ("spark", "sample_dir"), "awkward": ("large_spark", "awkward_dir")}
 
 # These leave part of their result open, and have tests of their own.

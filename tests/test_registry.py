@@ -4,7 +4,9 @@ import json
 
 import pytest
 
+from askveil.functions.rules import lacks_known_method
 from askveil.jobs import registry as jobs
+from askveil.operators.registry_changes import activate
 from askveil.operators.registry_files import load_files, schema_problems
 from askveil.sources.tables import Tables
 from tests.support import clinic, models
@@ -58,6 +60,14 @@ def test_activation_changes_only_the_status_of_forms_that_pass(spark, lake):
     assert tuples(lake.registry.read()) == expected
 
 
+def test_strict_activation_refuses_a_misspelt_method(spark):
+    rules = [clinic.VISIT_RULES[0] | {"deid_method": "Hash"}]
+    registry = clinic.registry(spark, entry("f", "pending_review", rules))
+    requests = clinic.requests(spark, ("activate", {"form_id": "f"}))
+    assert activate(registry, requests).outcomes.first()["status_code"] == 200
+    assert activate(registry, requests, lacks_known_method).outcomes.first()["status_code"] == 400
+
+
 def test_removal_and_purge_list_the_flows_to_delete(spark, lake):
     registry = clinic.registry(spark, entry("b"), entry("visit"), entry("a"), entry("visit"))
     flows = frame(spark, [(1, "Intake - Visit", None), (2, "Intake - A", None)], "deployed_flows")
@@ -97,15 +107,15 @@ def test_edits_keep_the_order_and_other_attributes_of_rules(spark, lake):
 
 
 def test_each_request_sees_the_effects_of_the_earlier_ones(spark, lake):
-    activate = ("activate", {"form_id": "f"})
+    activation = ("activate", {"form_id": "f"})
     story = [
-        (activate, "Form 'f' not found in registry"),
+        (activation, "Form 'f' not found in registry"),
         (register("f", True), "pending_review"),
         (upsert("f", "q1", "name", contains_phi=True), "applied"),
-        (activate, "PHI fields missing deid_method configuration"),
+        (activation, "PHI fields missing deid_method configuration"),
         (upsert("f", "q1", "name", contains_phi=True, deid_method="hash"), "applied"),
-        (activate, "Form activated successfully"),
-        (activate, "already active"),
+        (activation, "Form activated successfully"),
+        (activation, "already active"),
         (register("f", False), "already_registered"),
         (("remove", {"form_id": "f"}), "removed"),
         (upsert("f", "q2", "lost"), "Form 'f' not found in registry"),

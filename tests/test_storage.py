@@ -5,7 +5,6 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from askveil.jobs.maintenance import compact
 from askveil.plans.staging import materialize, staged
