@@ -10,7 +10,7 @@ from askveil.operators.quality import curated_changes
 from askveil.operators.registry import current_forms
 from askveil.operators.stored import answers_ruled_by, curate
 from askveil.plans.joins import join_lookup
-from askveil.plans.staging import materialize, staged
+from askveil.plans.staging import materialize, reusable, staged
 from askveil.sources.batches import StoredTable
 from askveil.sources.lake import Lake
 
@@ -47,7 +47,7 @@ def recurate_forms(
     touched = of_forms(before).select("target_table").union(of_forms(raw).select("target_table"))
     tables = lake.curated.split_values(touched)
     others = of_forms(lake.curated.read(only=tables), "left_anti")
-    forms = current_forms(registry).join(form_ids, "form_id", "left_semi")
+    forms = reusable(current_forms(registry).join(form_ids, "form_id", "left_semi"))
     rebuilt = lake.curated.conform(curate(raw, forms, policy, curate_all))
     lake.curated.replace(others.unionByName(rebuilt, allowMissingColumns=True), only=tables)
     return curated_changes(before, lake.curated.read(only=tables), form_ids)
@@ -80,7 +80,7 @@ def fields_to_encrypt(raw: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def encrypt_answers(store: StoredTable, answers: DataFrame, keys: KeyRing) -> None:
-    """Make ``store`` hold each answer's ``value`` encrypted under the key that its ``key_id`` names."""
+    """Make ``store`` hold each answer's ``value``, encrypted under its own ``key_id``."""
     ciphertext = keys.encrypt(F.col("value"), F.col("key_id")).alias("ciphertext")
     response = ("row_id", "form_id", "submitted_at", "ingested_at")
     store.replace(answers.select(*response, "pos", "field_name", "key_id", ciphertext))

@@ -70,7 +70,7 @@ class Dashboards:
         return self.location.spark.read.parquet(folder.path)
 
     def profile(self) -> DataFrame:
-        """The rows, filled cells and distinct values of every field column, as they were written."""
+        """The rows, filled cells and distinct values of every field column that was written."""
         groups = list(_scan_groups(_layouts(self.catalog())))
         cells = reduce(DataFrame.union, (self._cells(group) for group in groups))
         values = cells.groupBy("target_table", "field_name", "value").count()

@@ -1,7 +1,8 @@
 """Taking responses into the lake: posted, announced, backfilled or replayed.
 
 All of these end in the same four writes. Each is made under the batch's name and the outcomes go
-last, so a batch that was cut off is completed, without duplicates, by running it again.
+last, so a batch that was cut off is completed, without duplicates, by running it again on the
+same input.
 """
 
 from dataclasses import dataclass
@@ -52,7 +53,7 @@ class Intake:
             self._store(self._judge(fresh, likely_forms(deliveries), batch), batch)
 
     def process_files(self, files: DataFrame, batch_name: str) -> None:
-        """Store the payloads of ``read_payload_files``. A file that was seen before is passed over."""
+        """Store the payloads of ``read_payload_files``, passing over files seen before."""
         if batch := self.lake.begin_intake(batch_name):
             fresh = self._without(files, F.col("origin").startswith(FILE_PREFIX))
             self._store(self._judge(fresh, likely_forms(files), batch), batch)
@@ -66,9 +67,14 @@ class Intake:
         self.lake.report("response_alerts").append(alerts, batch_name)
 
     def backfill(self, source: DataFrame, batch_name: str) -> None:
-        """Store the form service's responses that the raw layer lacks."""
+        """Store the form service's responses that the raw layer lacks.
+
+        That includes any that retention has dropped, so leave those out of ``source``.
+        """
         if batch := self.lake.begin_intake(batch_name):
-            missing = fetch_missing(source, self.lake.raw.read())
+            # Backfilled rows count only once they have outcomes, or a retry would overlook its own.
+            posted = self.lake.raw.read().where(~F.col("row_id").startswith(SOURCE_PREFIX))
+            missing = fetch_missing(source, posted)
             untried = self._without(missing, F.col("origin").startswith(SOURCE_PREFIX))
             self._store(self._judge(untried, source, batch), batch)
 
@@ -85,7 +91,8 @@ class Intake:
             fresh = self._unseen(distinct_deliveries(deliveries), deliveries, "delivery_id")
             with staged(parse_submissions(fresh)) as submissions:
                 registry = self._registry(batch)
-                self._store(judge_as_of_arrival(submissions, registry, requests, self.policy), batch)
+                judged = judge_as_of_arrival(submissions, registry, requests, self.policy)
+                self._store(judged, batch)
 
     def _registry(self, batch: IntakeBatch) -> DataFrame:
         if self.registry is not None:
@@ -129,6 +136,6 @@ class Intake:
                 outputs.append((lake.rejected, layers.rejected_rows(intake)))
             writes = (partial(t.append, rows, batch.name, clustered=True) for t, rows in outputs)
             run_together(lake.spark, writes)
-            outcomes = layers.outcome_rows(intake).withColumn("registry_version", version)
+            outcomes = layers.outcome_rows(intake, now).withColumn("registry_version", version)
             lake.outcomes.append(outcomes, batch.name)
         lake.finish_intake(batch)

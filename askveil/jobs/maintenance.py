@@ -70,7 +70,7 @@ def deduplicate(raw: DataFrame, target: StoredTable) -> None:
 
 
 def take_snapshot(raw: DataFrame, as_of: datetime, backup: StoredTable) -> str:
-    """Copy the raw rows ingested up to ``as_of`` into ``backup``, and return the snapshot's name."""
+    """Copy the raw rows ingested up to ``as_of`` into ``backup``; return the snapshot's name."""
     name = f"as-of-{as_of.astimezone(UTC):%Y%m%dT%H%M%S.%f}"
     backup.replace(raw.where(instant(F.col("ingested_at")) <= F.lit(as_of)), name)
     return name
@@ -85,6 +85,6 @@ def restore_snapshot(backup: StoredTable, name: str, layer: StoredTable) -> None
 
 def compact(table: StoredTable) -> None:
     """Rewrite a table that many small batches have built as one batch of full-sized files."""
-    if table.version() > 1:
+    if table.version() > 1 and not table.read().isEmpty():
         rows = table.read(merge_schema=True)
         table.replace(rows if table.split_by else rows.hint("rebalance"))

@@ -86,7 +86,7 @@ def edit_rules(lake: Lake, registry: DataFrame, requests: DataFrame, batch: str)
 
 
 def import_files(lake: Lake, files: DataFrame, batch: str) -> DataFrame:
-    """Store the entries of the usable registry documents, record the others, and return the entries."""
+    """Store and return the entries of the usable registry documents, and record the others."""
     with staged(registry_files.load_files(files)) as loaded:
         reports = {
             "imported_entries": registry_files.loaded_entries(loaded),

@@ -193,7 +193,7 @@ def forbidden_access_spans(reports: DataFrame) -> DataFrame:
 
 
 def current_grants(roles: DataFrame) -> DataFrame:
-    """One row per ``principal_id`` and ``department`` in the workspaces' latest readable snapshots."""
+    """Each ``principal_id`` and ``department`` in the workspaces' latest readable snapshots."""
     readable = roles.where("assignments IS NOT NULL")
     role = F.col("assigned_role")
     return (

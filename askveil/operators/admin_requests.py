@@ -59,13 +59,14 @@ def registrations(requests: DataFrame) -> DataFrame:
         return or_empty(by_name.otherwise(F.get(answers, index)))
 
     url = text_at(0, "form_url")
+    is_worded = F.isnotnull(answers) | sj.is_text(flag)
+    is_truthy = F.when(~sj.is_null_or_absent(flag), ~sj.is_false_or_empty(flag))
     read = evaluate_once(
         opened,
         has_url=url != "",
         form_id=form_id_in(url),
         description=text_at(1, "description"),
-        has_phi=F.when(F.isnotnull(answers) | sj.is_text(flag), _is_affirmative(text_at(2, "has_phi")))
-        .when(~sj.is_null_or_absent(flag), ~sj.is_false_or_empty(flag)),
+        has_phi=F.when(is_worded, _is_affirmative(text_at(2, "has_phi"))).otherwise(is_truthy),
     )
     error = (
         F.when(F.isnull(given), INVALID_JSON)

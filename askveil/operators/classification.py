@@ -75,9 +75,10 @@ def _posteriors(examples: DataFrame, texts: DataFrame, labels: Sequence[object])
         texts: Distinct rows of ``fold`` and ``text``.
         labels: The labels, in the order that ``chances`` is to have.
     """
-    cells = [(label, fold) for label in labels for fold in range(FOLDS)]
+    # The model holds, for each feature, one count per label and fold.
+    cells = range(len(labels) * FOLDS)
     cell = F.array_position(F.lit(list(labels)), F.col("label")) * FOLDS - FOLDS + F.col("fold")
-    per_cell = (f"coalesce(sum(count) FILTER (WHERE cell = {i}), 0)" for i in range(len(cells)))
+    per_cell = (f"coalesce(sum(count) FILTER (WHERE cell = {i}), 0)" for i in cells)
     model = materialize(
         examples.groupBy(cell.alias("cell"), "text")
         .count()
@@ -85,7 +86,7 @@ def _posteriors(examples: DataFrame, texts: DataFrame, labels: Sequence[object])
         .groupBy("feature")
         .agg(F.array(*map(F.expr, per_cell)).alias("counts"))
     )
-    totals = model.selectExpr(*(f"coalesce(sum(counts[{i}]), 0)" for i in range(len(cells)))).first()
+    totals = model.selectExpr(*(f"zeroifnull(sum(counts[{i}]))" for i in cells)).first()
 
     def outside_fold(counts: Column, label_index: int) -> Column:
         of_label = F.slice(counts, label_index * FOLDS + 1, FOLDS)

@@ -89,7 +89,7 @@ def _change(question_id: Column, rule: Column, question: Column) -> Column:
 
 
 def check_snapshots(live: DataFrame, forms: DataFrame) -> DataFrame:
-    """Add each snapshot's ``form_name`` and ordered ``changes``, or null if it cannot be checked."""
+    """Add each snapshot's ``form_name`` and ordered ``changes``; null if it cannot be checked."""
     wording = F.expr("transform(rules, r -> struct(r.question_id, r.field_name, r.question_text))")
     lookup = forms.select("form_id", "form_name", numbered(wording).alias("_rules"))
     deletion = record(

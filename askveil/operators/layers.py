@@ -126,13 +126,14 @@ def rejected_rows(intake: DataFrame) -> DataFrame:
     )
 
 
-def outcome_rows(intake: DataFrame) -> DataFrame:
+def outcome_rows(intake: DataFrame, decided_at: datetime) -> DataFrame:
     """What happened to each submission. Holds no answer and no address."""
     fields = F.col("fields")
     classified = count_where(fields, lambda field: F.isnotnull(field["rule"]))
     return intake.select(
         *_OUTCOME_COLUMNS,
         "form_name",
+        F.lit(decided_at).alias("decided_at"),
         F.array_size(fields).alias("answer_count"),
         F.when(F.isnotnull("curated_table"), classified).alias("curated_fields"),
     )

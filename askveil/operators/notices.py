@@ -1,4 +1,4 @@
-"""Responses that are fetched from the form service rather than posted: on notice, or to backfill."""
+"""Responses that are not posted but fetched from the form service, on notice or to backfill."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def announced_responses(notices: DataFrame) -> DataFrame:
     """One row per entry of each notice: ``notice_id``, ``pos``, ``form_id`` and ``response_id``."""
     return (
         notices.dropDuplicates(["notice_id"])
-        .select("*", F.posexplode("entries.resource_data.response_id").alias("index", "response_id"))
+        .selectExpr("*", "posexplode(entries.resource_data.response_id) AS (index, response_id)")
         .selectExpr("notice_id", "index + 1 AS pos", "form_id", "response_id", "received_at")
         .withColumn("origin", fill("notice:{notice_id}/{pos}"))
     )

@@ -70,7 +70,7 @@ def audit_sample(records: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) ->
 
 
 def stray_identifiers(curated: DataFrame) -> DataFrame:
-    """Per form, field and pattern, the curated values that hold contact details or record numbers."""
+    """Per form, field and pattern, the curated values with contact details or record numbers."""
 
     def hits(field: Column) -> Column:
         return F.array(

@@ -50,7 +50,7 @@ def misfit_counts(raw: DataFrame, forms: DataFrame) -> DataFrame:
 
 
 def held_back_fields(raw: DataFrame, forms: DataFrame) -> DataFrame:
-    """Per form and stored name, the answers that stay out of the curated layer for want of a rule."""
+    """Per form and stored name, the answers that are held back for want of a rule."""
     held = evaluate_once(
         with_rulebook(raw, forms, keep_unregistered=True),
         held=F.filter(ruled_fields(), lambda field: F.isnull(field["rule"])),
@@ -96,7 +96,11 @@ def reconcile(source: DataFrame, raw: DataFrame) -> DataFrame:
     stored = (
         covered.select(*RESPONSE_KEY, _fingerprint(values).alias("digest"))
         .groupBy(*RESPONSE_KEY)
-        .agg(F.count("*").alias("copies"), F.min("digest").alias("low"), F.max("digest").alias("high"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("digest").alias("low"),
+            F.max("digest").alias("high"),
+        )
     )
     faults = {
         "missing": "copies IS NULL",

@@ -41,7 +41,7 @@ def entry_status() -> Column:
 
 def entry_elements() -> Column:
     """The elements of an entry's ``field_rules`` that name both a question and a field."""
-    return F.expr("filter(field_rules, r -> r.question_id IS NOT NULL AND r.field_name IS NOT NULL)")
+    return F.expr("filter(field_rules, r -> isnotnull(r.question_id) AND isnotnull(r.field_name))")
 
 
 def new_rule(**attributes: Column) -> Column:
@@ -194,6 +194,6 @@ def rule_findings(forms: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     rules = forms.selectExpr(
         "form_id", "status", "rules.field_name AS names", "posexplode_outer(rules) AS (index, rule)"
     )
-    return rules.select(
-        "form_id", "status", "rule.question_id", "rule.field_name", F.explode(found).alias("finding")
+    return rules.withColumn("finding", F.explode(found)).select(
+        "form_id", "status", "rule.question_id", "rule.field_name", "finding"
     )

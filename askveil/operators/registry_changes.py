@@ -253,7 +253,7 @@ def purge(
 
 
 def screen_edits(forms: DataFrame, edits: DataFrame) -> DataFrame:
-    """Give an ``error`` also to those ``rule_edits`` whose form, or rule to deprecate, is unknown."""
+    """Also give an ``error`` to the ``rule_edits`` whose form, or rule to deprecate, is unknown."""
     registered = forms.select("form_id", F.lit(True).alias("is_registered"))
     existing = form_rules(forms).select(*RULE_KEY, F.lit(True).alias("existed"))
     request_id = F.col("request_id")

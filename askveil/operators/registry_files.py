@@ -3,7 +3,7 @@
 A document reads ``{"forms": [{"form_id", "form_name", "target_table", "status", "fields"}]}``.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
@@ -174,7 +174,7 @@ class _Key(NamedTuple):
 
     has_type: Expression
     is_required: bool = True
-    value_problem: Callable[[Column], Column] | None = None
+    value_problem: Expression | None = None
 
     def problem(self, node: Column) -> Column:
         found = F.when(F.isnull(node), "missing" if self.is_required else None).when(
@@ -191,6 +191,10 @@ def _one_of(allowed: Sequence[str]) -> Expression:
     return lambda text: F.when(~text.isin(*allowed), "not_allowed")
 
 
+def _matching(pattern: str) -> Expression:
+    return lambda text: F.when(~text.rlike(rf"\A(?:{pattern})\z"), "bad_pattern")
+
+
 def _object_problems(path: Column, members: Column, keys: Mapping[str, _Key]) -> Column:
     """The ``(path, problem)`` pairs of one object, given as a map of nodes, or of a non-object."""
 
@@ -219,10 +223,7 @@ def schema_problems(files: DataFrame, table_pattern: str = TABLE_PATTERN) -> Dat
             sj.is_text, value_problem=lambda text: _not_empty(text).when(is_repeat, "duplicate_id")
         ),
         "form_name": _Key(sj.is_text, value_problem=_not_empty),
-        "target_table": _Key(
-            sj.is_text,
-            value_problem=lambda text: F.when(~text.rlike(rf"\A(?:{table_pattern})\z"), "bad_pattern"),
-        ),
+        "target_table": _Key(sj.is_text, value_problem=_matching(table_pattern)),
         "status": _Key(sj.is_text, value_problem=_one_of(STATUSES)),
         "fields": _Key(sj.is_list),
     }

@@ -62,7 +62,7 @@ def _request_events(requests: DataFrame) -> DataFrame:
 
 
 def _with_standing(events: DataFrame, forms: DataFrame) -> DataFrame:
-    """The well-formed events, after a registration and upserts that build each form as it stands."""
+    """The well-formed events, after a registration and upserts that build each form as it is."""
     entries = forms.select("form_id", F.lit("register").alias("request_kind"), _proposal())
     rules = form_rules(forms).select(
         *RULE_KEY,
@@ -150,7 +150,8 @@ def apply_requests(registry: DataFrame, requests: DataFrame) -> Change:
     forms = current_forms(registry).withColumn("field_rules", F.col("rules"))
     events = _request_events(requests)
     named = events.select("form_id").distinct()
-    steps = _steps(_with_standing(events, forms.join(named, "form_id", "left_semi")), _BY_REQUEST_ID)
+    touched = forms.join(named, "form_id", "left_semi")
+    steps = _steps(_with_standing(events, touched), _BY_REQUEST_ID)
 
     last_steps = latest(steps, ["form_id"], _BY_REQUEST_ID).select("form_id", "state.*")
     survivors = last_steps.where("status IS NOT NULL")
@@ -199,9 +200,9 @@ def judge_as_of_arrival(
     # edits would grow with the square of their number.
     asked = submissions.select(*moment, F.explode("answers.question_id").alias("question_id"))
     first_life = form_rules(standing).select(*RULE_KEY, F.lit(0).alias("life"), "rule")
-    versions = join_lookup(
-        steps.where("upsert IS NOT NULL"), first_life, [*RULE_KEY, "life"], "left", salt="request_id"
-    ).withColumn("version", record(life=F.col("life"), rule=upserted_rule()))
+    upserts = steps.where("upsert IS NOT NULL")
+    versions = join_lookup(upserts, first_life, [*RULE_KEY, "life"], "left", salt="request_id")
+    versions = versions.withColumn("version", record(life=F.col("life"), rule=upserted_rule()))
     rules = (
         state_before(asked.distinct(), versions, RULE_KEY, _BY_ARRIVAL, "version")
         .groupBy(*moment, F.col("version.life").alias("life"))

@@ -26,7 +26,7 @@ _TEXT = f"{_BLANK}{sj.STRING_PATTERN}{_BLANK}"
 _LIST_OF_TEXTS = rf"\A{_BLANK}\[{_TEXT}(?:,{_TEXT})*+\]{_BLANK}\z"
 
 
-def first_value(field_name: str) -> Column:
+def first_value(field_name: Column | str) -> Column:
     """The value of a record's first field of this name, or null."""
     place = F.array_position("fields.field_name", field_name) - 1
     return F.get("fields", place.cast("int"))["value"]
@@ -73,7 +73,7 @@ def answer_shares(answers: DataFrame) -> DataFrame:
 
 
 def option_shares(answers: DataFrame) -> DataFrame:
-    """How often, and how high, each option of the multiple-choice and ranking answers was placed."""
+    """How often, and how high, each option of the list answers was placed."""
     value, options = F.col("protected_value"), F.col("options")
     lists = evaluate_once(
         answers.where(value.rlike(_LIST_OF_TEXTS)).select(*FIELD_KEY, value),

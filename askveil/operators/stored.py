@@ -76,7 +76,7 @@ def with_rulebook(
 
 @cache
 def ruled_fields() -> Column:
-    """For rows of ``with_rulebook``: each stored field's ``pos``, ``name``, ``value`` and ``rule``."""
+    """Each stored field's ``pos``, ``name``, ``value`` and ``rule``, after ``with_rulebook``."""
 
     def with_rule(field: Column, index: Column) -> Column:
         name = field["field_name"]
@@ -178,5 +178,5 @@ def protected_responses(
 def curate(
     raw: DataFrame, forms: DataFrame, policy: Policy = STANDARD, curate_all: bool = False
 ) -> DataFrame:
-    """The curated layer that the raw layer gives: a record per response to a PHI form, or to any."""
+    """The curated layer of the raw rows: a record per response to a PHI form, or to any form."""
     return protected_responses(raw, forms if curate_all else forms.where("is_phi_form"), policy)

@@ -19,7 +19,7 @@ INTAKE_FUNCTION = "process-response"
 
 
 def tidy(telemetry: DataFrame) -> DataFrame:
-    """Add each row's ``form_id`` (empty if it names none) and drop durations that are not finite."""
+    """Add each row's ``form_id``, empty if it names none. A non-finite duration becomes null."""
     duration = F.col("duration_ms")
     return telemetry.withColumns(
         {

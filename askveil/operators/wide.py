@@ -11,7 +11,7 @@ from askveil.functions.text import integer
 from askveil.functions.times import leading_date
 from askveil.operators.reporting import first_value
 from askveil.operators.stored import protected_records, with_rulebook
-from askveil.plans.staging import evaluate_once
+from askveil.plans.staging import evaluate_once, reusable
 
 ROW_COLUMNS = ("row_id", "response_id", "submitted_at")
 COLUMN_NAME = r"\A[a-z][a-z0-9_]*\z"
@@ -47,10 +47,12 @@ def form_table(
         columns: The fields to show and their data types, for a layout that must not change when
             the form does. By default they are taken from the form's rules.
     """
-    if columns is None:
-        columns = column_types(forms, form_id, policy)
     is_form = F.col("form_id") == form_id
-    ruled = with_rulebook(raw.where(is_form), forms.where(is_form), policy, keep_unregistered=True)
+    # Taken out of a large registry first, the one form is broadcast and no response is shuffled.
+    form = reusable(forms.where(is_form))
+    if columns is None:
+        columns = column_types(form, form_id, policy)
+    ruled = with_rulebook(raw.where(is_form), form, policy, keep_unregistered=True)
     records = protected_records(ruled, policy)
 
     def cell(name: str, data_type: str) -> Column:
@@ -70,16 +72,13 @@ def table_cells(records: DataFrame) -> DataFrame:
     def fits_column(name: Column) -> Column:
         return name.rlike(COLUMN_NAME)
 
-    def first_named(name: Column) -> Column:
-        return F.element_at(fields, F.array_position(fields["field_name"], name).cast("int"))["value"]
-
     named = evaluate_once(
         records, names=F.filter(F.array_distinct(fields["field_name"]), fits_column)
     )
     return named.select(
         *(F.col(name).alias(f"_{name}") for name in ("target_table", "form_id", *ROW_COLUMNS)),
         F.filter(fields, lambda field: ~fits_column(field["field_name"])).alias("_other_fields"),
-        F.map_from_arrays("names", F.transform("names", first_named)).alias("cells"),
+        F.map_from_arrays("names", F.transform("names", first_value)).alias("cells"),
     )
 
 

@@ -1,11 +1,10 @@
 """Order-dependent work that never puts a whole group, or a whole table, into one task.
 
-A window function sorts each group in a single task. Here a busy group is first cut into slices at
-the quantiles of its order. Each slice is scanned on its own, starting from a one-row summary of
-the slices before it.
+A window function sorts each group in a single task. Here a busy group is first cut into even
+slices of its order. Each slice is scanned on its own, starting from a one-row summary of the
+slices before it.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 from askveil.plans.sizing import MOST_BUSY_KEYS, busy_keys, is_small, key_hash, shuffle_partitions
 from askveil.plans.staging import materialize
 
-SLICES_PER_PARTITION = 4
 MOST_SLICES = 8_192
 
 # The share of the broadcast limit below which sorting in one task beats looking for busy groups.
@@ -72,7 +70,7 @@ def with_preceding(
     Args:
         rows: Any DataFrame.
         keys: The columns that make a group.
-        order: The sort columns, ascending with nulls first. The first is a number or a timestamp.
+        order: The sort columns, ascending with nulls first.
         summaries: The new columns, by name.
     """
     rows = rows.withColumns({name: summary.value for name, summary in summaries.items()})
@@ -93,10 +91,9 @@ def with_preceding(
         return scan(rows, keys, order)
 
     is_busy = key_hash(keys).isin(*busy) if len(busy) < MOST_BUSY_KEYS else F.lit(True)
-    sliced = rows.withColumn("_slice", F.when(is_busy, _slice_of(rows.where(is_busy), order[0])))
+    sliced = materialize(_sliced(rows.where(is_busy), [*keys, *order]))
     place = F.struct(*order)
-    busy_slices = sliced.where(is_busy).groupBy(*keys, "_slice")
-    per_slice = busy_slices.agg(
+    per_slice = sliced.groupBy(*keys, "_slice").agg(
         *(
             summary.in_slice(name, F.when(F.isnotnull(name), place)).alias(name)
             for name, summary in summaries.items()
@@ -106,36 +103,36 @@ def with_preceding(
     seeded = sliced.withColumn("_is_row", F.lit(True)).unionByName(
         scan(per_slice, keys, ["_slice"]), allowMissingColumns=True
     )
-    scanned = scan(seeded, [*keys, "_slice"], ["_is_row", *order])
-    return scanned.where("_is_row").drop("_slice", "_is_row")
+    of_busy = scan(seeded, [*keys, "_slice"], ["_is_row", *order]).where("_is_row")
+    return scan(rows.where(~is_busy), keys, order).union(of_busy.select(*rows.columns))
 
 
 def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 without gaps. The sort columns are read twice beforehand."""
-    sliced = rows.withColumn("_slice", _slice_of(rows, order[0]))
-    sizes = dict(sliced.groupBy("_slice").count().take(MOST_SLICES))
-    offsets = [0]
-    for index in range(max(sizes, default=0)):
-        offsets.append(offsets[-1] + sizes.get(index, 0))
-    offset = F.get(F.lit(offsets).cast("array<bigint>"), "_slice")
-    within = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
-    return sliced.withColumn(name, offset + within).drop("_slice")
-
-
-def _slice_of(rows: DataFrame, column: str) -> Column:
-    """A slice number that grows with ``column``. The slices hold about equal shares of the rows."""
-    count = min(MOST_SLICES, SLICES_PER_PARTITION * shuffle_partitions(rows))
-    position = F.col(column).cast("double")
-    fractions = [index / count for index in range(1, count)]
-    quantiles = rows.select(position.alias("at")).approxQuantile("at", fractions, 0.25 / count)
-    cuts = F.lit(sorted(set(quantiles))).cast("array<double>")
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    # A binary search for the number of cuts at or below the row's position.
-    steps = [2**power for power in range(int(math.log2(count)), -1, -1)]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    """Number all rows from 1 without gaps. Only one count per slice leaves the executors."""
+    in_order = _sliced(rows, order).sortWithinPartitions(*order)
+    # These ids are consecutive within a slice, and fixed for good once they are written.
+    sliced = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
+    extents = sliced.groupBy("_slice").agg(F.min(name), F.count("*")).collect()
+    shifts, following = [0] * _slice_count(rows), 1
+    for index, first_id, size in sorted(extents):
+        shifts[index] = following - first_id
+        following += size
+    shift = F.get(F.lit(shifts).cast("array<bigint>"), "_slice")
+    return sliced.withColumn(name, F.col(name) + shift).drop("_slice")
+
+
+def _slice_count(rows: DataFrame) -> int:
+    """Several slices per partition where it matters, as some will land in the same one."""
+    return min(MOST_SLICES, shuffle_partitions(rows) * (1 if is_small(rows) else 4))
+
+
+def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut the rows into even ranges, numbered by ``_slice``.
+
+    Spark samples the bounds anew for each action, so the result must be materialized before use.
+    """
+    ranges = rows.repartitionByRange(_slice_count(rows), *order)
+    return ranges.withColumn("_slice", F.spark_partition_id())
 
 
 def state_before(

@@ -41,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """Rows that several branches of a plan will read: materialized, unless redoing them is cheap."""
+    """Rows that a plan will read more than once: materialized, unless redoing them is cheap."""
     return rows if is_small(rows) else materialize(rows)
 
 

@@ -10,6 +10,7 @@ from askveil.operators import admission, layers, notices, stored, submissions
 from askveil.operators.admin_requests import registration_alerts, registrations
 from askveil.operators.registry import current_forms
 from askveil.operators.registry_changes import activate, register
+from askveil.plans.ordered import latest
 from askveil.queries.common import BATCH, output_lake
 from askveil.sources.lake import Lake
 from askveil.sources.tables import Tables
@@ -83,7 +84,7 @@ def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def process_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store all deliveries raw and de-identified, keep the rejected ones, and give each an outcome."""
+    """Store the deliveries raw and de-identified, keep those rejected, and give each an outcome."""
     outcomes = _processed(Tables(spark, data_dir), output).outcomes.read()
     return outcomes.select(
         "delivery_id", "form_id", "outcome", "status_code", "message", "raw_table", "curated_table"
@@ -126,7 +127,7 @@ def ingest_curated_layer(
 
 
 def append_raw_layer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the deliveries to the existing raw layer, retry that batch, and count each table's rows."""
+    """Add the deliveries to the existing raw layer, retry that, and count each table's rows."""
     tables, lake = Tables(spark, data_dir), output_lake(spark, output)
     adopt_rows(lake.raw, tables.raw_responses)
     intake = Intake(lake, tables.form_registry)
@@ -178,7 +179,9 @@ def replay_rejected(spark: SparkSession, data_dir: str, output: str | None = Non
     first = lake.rejected.read().selectExpr(
         "origin", "delivery_id", "form_id", "status_code AS first_code"
     )
-    last = lake.outcomes.read_newest(["origin"]).selectExpr("origin", "status_code AS replay_code")
+    last = latest(lake.outcomes.read(), ["origin"], ["decided_at"]).selectExpr(
+        "origin", "status_code AS replay_code"
+    )
     return _with_raw_rows(first.join(last, "origin"), lake).drop("origin")
 
 

@@ -53,7 +53,7 @@ def service_targets(
 def deduplicate_responses(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Copy the raw layer without what retries left behind, and list the row kept of each response."""
+    """Copy the raw layer without what retries left behind, and list each response's kept row."""
     raw, copy = Tables(spark, data_dir).raw_responses, output_lake(spark, output).raw
     maintenance.deduplicate(raw, copy)
     copies = raw.groupBy(*RESPONSE_KEY).agg(F.count("*").alias("copies"))

@@ -138,7 +138,7 @@ def curate_fail_closed(spark: SparkSession, data_dir: str, output: str | None =
 def recurate_after_edits(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Build the curated layer, apply the rule edits, update the edited forms and say what changed."""
+    """Build the curated layer, edit the rules, update the edited forms and say what changed."""
     tables, lake = Tables(spark, data_dir), output_lake(spark, output)
     raw, registry = tables.raw_responses, tables.form_registry
     curation.rebuild_curated(lake, raw, registry)

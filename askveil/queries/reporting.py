@@ -111,7 +111,7 @@ def filter_responses(
     answers: Mapping[str, Sequence[str]] = UNHAPPY_ANSWERS,
 ) -> DataFrame:
     """The responses in a date range that gave chosen answers; by default, the unhappy ones."""
-    records = protected_responses(*raw_and_forms(spark, data_dir), field_names=list(answers) or None)
+    records = protected_responses(*raw_and_forms(spark, data_dir), field_names=list(answers))
     matching = reporting.matching_responses(records, start, end, answers)
     return matching.select("row_id", "form_id", "response_id", "submitted_at")
 

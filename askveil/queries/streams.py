@@ -40,7 +40,8 @@ def stream_registry_refresh(
     """Stream the deliveries in, and publish the activations midway without stopping the stream."""
     tables, lake = Tables(spark, data_dir), output_lake(spark, output)
     registry = tables.form_registry
-    versions = {"adopted": registry, "activated": activate(registry, tables.admin_requests).registry}
+    activated = activate(registry, tables.admin_requests).registry
+    versions = {"adopted": registry, "activated": activated}
     replay = Replay(tables.deliveries, (F.col("received_at") >= F.lit(activated_at)).cast("int"))
     with replay.running(partial(stream_intake, Intake(lake))) as query:
         for wave, (name, version) in enumerate(versions.items()):

@@ -15,16 +15,23 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM does not compile longer methods, so Spark should split them instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs and micro-batches repeat the same steps, whose compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, listing folders directly is quicker than starting a task for each.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "100000"}
+
 
 def build_session(
     app_name: str = "askveil", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without a ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
     if master is not None:
         builder = builder.master(master)
-    return builder.getOrCreate()
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

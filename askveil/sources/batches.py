@@ -95,15 +95,10 @@ class StoredTable:
         self._write(self._routed(rows, clustered), "append", name)
 
     def replace(
-        self,
-        rows: DataFrame,
-        name: str | None = None,
-        *,
-        only: Iterable[str] | None = None,
-        clustered: bool = False,
+        self, rows: DataFrame, name: str | None = None, *, only: Iterable[str] | None = None
     ) -> None:
-        """Put ``rows`` in place of all rows, or ``only`` of those with these ``split_by`` values."""
-        routed = self._routed(rows, clustered)
+        """Put ``rows`` in place of all rows, or ``only`` those with these ``split_by`` values."""
+        routed = self._routed(rows, clustered=False)
         if only is None:
             self._write(routed, "replace", name)
         else:
@@ -203,12 +198,14 @@ class StoredTable:
     def _load(self, batches: Sequence[Batch], merge_schema: bool = False) -> DataFrame:
         if not batches and self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.location.path}")
-        reader = self.location.spark.read.option("mergeSchema", merge_schema)
-        if self.schema is not None and not merge_schema:
-            reader = reader.schema(f"{self.schema}, batch string, part string")
+        paths = [self._folder(batch).path for batch in batches]
+        reader, schema = self.location.spark.read, self.schema
+        if schema is None or merge_schema:
+            files = self.location.spark.read.option("recursiveFileLookup", True)
+            schema = files.parquet(*paths, mergeSchema=merge_schema).schema.toDDL()
         if batches:
             reader = reader.option("basePath", self.location.path)
-        return reader.parquet(*(self._folder(batch).path for batch in batches))
+        return reader.schema(f"{schema}, batch string, part string").parquet(*paths)
 
     def _scan(self, version: int | None = None, merge_schema: bool = False) -> DataFrame:
         live = self._live([b for b in self.batches() if version is None or b.version <= version])

@@ -28,7 +28,7 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
 def write_documents(
     registry: DataFrame, path: str, entries_each: int = ENTRIES_PER_DOCUMENT
 ) -> None:
-    """Write every entry in order. Each document's folder is named after its first entry's number."""
+    """Write every entry in order. A document's folder bears the number of its first entry."""
     writer = as_documents(registry, entries_each).write.partitionBy("first_entry")
     writer.json(path, ignoreNullFields=False)
 

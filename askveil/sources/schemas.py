@@ -88,7 +88,7 @@ OUTCOMES = """
     origin string, delivery_id bigint, received_at timestamp, form_id string, form_name string,
     response_id string, outcome string, status_code int, message string, errors array<string>,
     raw_table string, curated_table string, answer_count int, curated_fields int,
-    registry_version int
+    decided_at timestamp, registry_version int
 """
 REQUEST_OUTCOMES = """
     request_id bigint, received_at timestamp, request_kind string, form_id string, status_code int,

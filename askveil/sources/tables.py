@@ -41,7 +41,7 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
-    """Payloads that landed as one JSON file each. They have no id, so their path identifies them."""
+    """Payloads that landed as one JSON file each. Having no id, they go by their paths."""
     return read_whole_files(spark, path).selectExpr(
         f"concat('{FILE_PREFIX}', path) AS origin",
         "bigint(NULL) AS delivery_id",

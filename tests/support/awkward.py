@@ -35,7 +35,8 @@ VALUES = [
     *("", " ", "1", "3", "4", "7", "9", "10", "11", " 4\n", "+4", "-5", "-0", "4.5", "3_4", "3__4"),
     *("104", "٣", "9" * 18, "9" * 19, "No", "No", "Maybe", "no", "Yes ", "N/A", "V6B 3K9", "é 😀ab"),
     *("1987-05-21", " 1987-12-31T10:00", "2025-02-30", "2024-99x", "01/15/2024", "0950-01-01"),
-    *('["b","a","b"]', ' [ "a" , "\\u00e9" ] ', "[]", '["a",1]', '["a"] x', '["\\q"]', "[REDACTED]"),
+    *('["b","a","b"]', ' [ "a" , "\\u00e9" ] ', "[]", '["a",1]', '["a"] x', '["\\q"]'),
+    "[REDACTED]",
     *("RN-12345678", "rn-123456789", "RN-1234567", "a@b.cd", "write to x1@mail.example", "@b.cd"),
     *("+1 234-5678 9", "+1  23456789", '"a",\\"b\\\r\nc\rd\n', "\\", "#1", "null", "z" * 5_000),
     *(f"subject-{number}" for number in range(25)),
@@ -164,7 +165,8 @@ class AwkwardTables:
 
     def envelope(self) -> dict:
         def answer() -> object:
-            given = {"question_id": self.pick(QUESTIONS), "question": "", "answer": self.pick(VALUES)}
+            question_id = self.pick(QUESTIONS)
+            given = {"question_id": question_id, "question": "", "answer": self.pick(VALUES)}
             return self.pick(NOT_TEXT) if self.sometimes(0.01) else self.spoiled(given, 0.01)
 
         optional = {
@@ -244,7 +246,7 @@ class AwkwardTables:
 
     def registration(self) -> dict:
         form_id = self.form_id()
-        links = ["/r/{}", "/r/{}?id=", "/p?id={}#id=x", "/r/old?formid=1&id=&id={}&id=x", "/p?ID={}"]
+        links = ["/r/{}", "/r/{}?id=", "/p?id={}#id=x", "/r/old?fid=1&id=&id={}&id=x", "/p?ID={}"]
         links += ["/p?a=b c&id={}%zz+%41", "/p#/r/{}", "/p?next=/r/{}", "/r//r/{}/x"]
         values = {
             "form_url": self.pick(["https://r", "https://forms.example", ""])

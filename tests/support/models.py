@@ -49,7 +49,9 @@ def text_of(value: object) -> str | None:
 
 def body_answers(body: dict) -> list[tuple[str, str]]:
     def spelled(value: object) -> str:
-        return "" if value is None else str(value) if isinstance(value, str | bool) else compact(value)
+        if value is None:
+            return ""
+        return str(value) if isinstance(value, str | bool) else compact(value)
 
     skipped = re.compile(r"responder|submitDate|responseId|@.*", re.DOTALL)
     return [(key, spelled(value)) for key, value in body.items() if not skipped.fullmatch(key)]
@@ -111,7 +113,8 @@ def proposed_form(body: dict) -> tuple[str, dict] | None:
     """The form that a register request asks for, if the request is usable."""
     url, description, flag = body.get("form_url"), body.get("description"), body.get("has_phi")
     if isinstance(body.get("raw_response"), dict) and body["raw_response"]:
-        url, description, flag, *_ = [text for _, text in body_answers(body["raw_response"])] + [""] * 3
+        answers = [text for _, text in body_answers(body["raw_response"])]
+        url, description, flag, *_ = [*answers, "", "", ""]
     link = urlsplit(text_of(url) or "")
     ids = [unquote_plus(pair[3:]) for pair in link.query.split("&") if re.match("id=.", pair)]
     ids += re.findall(r"/r/([\w-]+)", link.path, re.ASCII)
@@ -205,7 +208,12 @@ def submission_errors(folder: str) -> list[dict]:
         for place in {re.sub(r"\d+", "*", place) for place in faults(parse(delivery["payload"]))}:
             times[place].append(delivery["received_at"])
     return [
-        {"location": place, "deliveries": len(at), "first_received": min(at), "last_received": max(at)}
+        {
+            "location": place,
+            "deliveries": len(at),
+            "first_received": min(at),
+            "last_received": max(at),
+        }
         for place, at in times.items()
     ]
 
@@ -245,7 +253,7 @@ def components(edges: list[tuple]) -> dict:
 
 def link_subject_groups(folder: str) -> Iterator[dict]:
     names = ("record_number", "contact_email", "contact_phone", "insurance_number")
-    links = [(row["row_id"], value) for row, value in hashed_fields(folder, *names) if len(value) >= 8]
+    links = [(row["row_id"], text) for row, text in hashed_fields(folder, *names) if len(text) >= 8]
     for node, group in components(links).items():
         if isinstance(node, int):
             kinds = Counter(map(type, group))
@@ -258,6 +266,8 @@ def link_subject_groups(folder: str) -> Iterator[dict]:
 
 
 MODELS = {
-    model.__name__: model
-    for model in (apply_admin_requests, replay_service_history, submission_errors, link_subject_groups)
+    "apply_admin_requests": apply_admin_requests,
+    "link_subject_groups": link_subject_groups,
+    "replay_service_history": replay_service_history,
+    "submission_errors": submission_errors,
 }

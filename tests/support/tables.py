@@ -18,7 +18,10 @@ from askveil.sources.schemas import INPUT_TABLES
 def arrow_table(rows: Iterable[Mapping | tuple], schema: str) -> pa.Table:
     """Rows as an Arrow table. ``schema`` is DDL or the name of an input table."""
     columns = to_arrow_schema(StructType.fromDDL(INPUT_TABLES.get(schema, schema)))
-    named = (dict(zip(columns.names, row, strict=True)) if type(row) is tuple else row for row in rows)
+    named = (
+        dict(zip(columns.names, row, strict=True)) if isinstance(row, tuple) else row
+        for row in rows
+    )
     return pa.Table.from_pylist(list(named), columns)
 
 
@@ -81,7 +84,8 @@ def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) ->
         for rows in (actual, expected)
     )
     for row, other in zip(found, wanted, strict=False):
-        assert len(row) == len(other) and all(map(_is_same, row, other)), f"{row!r:.600}\n{other!r:.600}"
+        is_same = len(row) == len(other) and all(map(_is_same, row, other))
+        assert is_same, f"found {row!r:.600}\nexpected {other!r:.600}"
     assert len(found) == len(wanted)
 
 

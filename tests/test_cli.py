@@ -76,7 +76,8 @@ def test_exports_backups_and_the_purge(spark, run, lake, data, tmp_path):
     run("publish-dashboards", output=tmp_path / "dashboards")
     run("merge-files", table="registry_files", batch="merge")
     run("export-registry", output=tmp_path / "documents")
-    assert list(tmp_path.glob("dashboards/**/*.parquet")) and list(tmp_path.glob("documents/*/*.json"))
+    assert list(tmp_path.glob("dashboards/edition-1/layout=*/_part=visits/*.parquet"))
+    assert list(tmp_path.glob("documents/*/*.json"))
 
     name = run("snapshot", backup=tmp_path / "backup").strip()
     restored = str(tmp_path / "restored")
@@ -100,7 +101,8 @@ def test_a_hand_written_registry_and_bare_payload_files(run, lake, tmp_path):
     printed = run("upload-registry", input=tmp_path / "registry.json", batch="upload")
     assert "/forms/0/status" in printed
     for batch in ("first", "again"):
-        run("process-files", "--curate-all", input=tmp_path / "payload.json", policy="guided", batch=batch)
+        landed = tmp_path / "payload.json"
+        run("process-files", "--curate-all", input=landed, policy="guided", batch=batch)
     assert tuples(lake.curated.read().select("fields.value")) == [(["1990"],)]
 
 
@@ -108,7 +110,8 @@ def test_queries_can_be_listed_and_saved(spark, data, tmp_path, capsys):
     cli.main(["list"])
     assert "silent_forms" in capsys.readouterr().out
     result = str(tmp_path / "result")
-    cli.main(["query", "errors_by_form", f"--data={data}", "--as-of=2026-03-03", f"--result={result}"])
+    options = [f"--data={data}", "--as-of=2026-03-03", f"--result={result}"]
+    cli.main(["query", "errors_by_form", *options])
     assert tuples(spark.read.parquet(result)) == [("", 1, NOON)]
     with pytest.raises(SystemExit, match="unknown query"):
         cli.main(["query", "nothing", f"--data={data}"])

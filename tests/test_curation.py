@@ -61,7 +61,8 @@ def test_recuration_touches_only_the_edited_forms(spark, lake, raw):
 def test_the_audit_finds_what_a_careless_layer_shares(spark, raw):
     everything = [{"question_id": q, "field_name": f} for q, f in [("q1", "name"), ("q3", "note")]]
     careless = current_forms(clinic.registry(spark, entry("visit", rules=everything)))
-    audit = leak_audit(raw, protected_responses(raw, careless), current_forms(clinic.registry(spark)))
+    forms = current_forms(clinic.registry(spark))
+    audit = leak_audit(raw, protected_responses(raw, careless), forms)
     assert tuples(audit) == [("visit", 1, 1, 1, 1, 1, False)]
 
 
@@ -100,11 +101,11 @@ def test_keys_appear_in_no_plan(spark):
 
 def test_rotation_is_all_or_nothing_and_leaves_current_values_alone(spark, lake):
     store, keys = lake.encrypted, KeyRing(spark, KEYS)
-    answers = frame(
-        spark,
-        [{"row_id": "1", "key_id": "old", "value": " é "}, {"row_id": "2", "key_id": "new", "value": ""}],
-        f"{store.schema}, value string",
-    )
+    rows = [
+        {"row_id": "1", "key_id": "old", "value": " é "},
+        {"row_id": "2", "key_id": "new", "value": ""},
+    ]
+    answers = frame(spark, rows, f"{store.schema}, value string")
     curation.encrypt_answers(store, answers, keys)
     before = tuples(store.read())
     assert "value" not in store.read(merge_schema=True).columns
@@ -126,8 +127,10 @@ def test_rotation_is_all_or_nothing_and_leaves_current_values_alone(spark, lake)
 def test_a_wide_table_takes_its_columns_and_types_from_the_rules(spark, raw):
     age = {"contains_phi": True, "deid_method": "generalize", "data_type": "integer"}
     rules = [*VISIT_RULES, {"question_id": "q3", "field_name": "row_id"} | age]
-    table = form_table(raw, current_forms(clinic.registry(spark, entry("visit", rules=rules))), "visit")
-    assert table.dtypes[3:] == [("name", "string"), ("rating", "bigint"), ("row_id_answer", "string")]
+    forms = current_forms(clinic.registry(spark, entry("visit", rules=rules)))
+    table = form_table(raw, forms, "visit")
+    types = {"name": "string", "rating": "bigint", "row_id_answer": "string"}
+    assert table.dtypes[3:] == list(types.items())
     assert tuples(table) == [(1, "1", clinic.NOON, "[REDACTED]", 5, "[GENERALIZED]")]
 
 

@@ -77,7 +77,8 @@ def test_the_audit_sample_holds_twenty_curated_records_per_form(spark, folder, t
     )
     assert len({row[3] for row in rows if row[3] in population[row[0]]}) == len(rows)
     stored = Lake(spark, str(tmp_path)).report("audit_sample").read()
-    assert dict(tuples(stored.select("row_id", "fields.value"))) == {r[3]: values[r[3]] for r in rows}
+    expected = {row_id: values[row_id] for *_, row_id in rows}
+    assert dict(tuples(stored.select("row_id", "fields.value"))) == expected
 
 
 def test_every_record_has_the_same_chance_in_any_row_order(spark):
@@ -89,8 +90,10 @@ def test_every_record_has_the_same_chance_in_any_row_order(spark):
 
 
 def test_folds_keep_forms_together_and_scores_depend_on_the_text_alone(large_spark, awkward_dir):
-    rules, rows = worded_rules(awkward_dir), tuples(drift.learn_phi_from_titles(large_spark, awkward_dir))
-    assert [row[:3] for row in rows] == sorted((*k, bool(r["contains_phi"])) for k, r in rules.items())
+    rules = worded_rules(awkward_dir)
+    rows = tuples(drift.learn_phi_from_titles(large_spark, awkward_dir))
+    examples = sorted((*key, bool(rule["contains_phi"])) for key, rule in rules.items())
+    assert [row[:3] for row in rows] == examples
     folds, scores = {}, {}
     for form_id, question_id, _, fold, score, predicted in rows:
         text = fold_case(rules[form_id, question_id]["question_text"])
@@ -124,9 +127,12 @@ def test_familiar_titles_get_their_known_sensitivity(spark, sample_dir):
     levels = defaultdict(list)
     for rule in worded_rules(sample_dir).values():
         levels[rule["question_text"]].append(rule["sensitivity"])
-    known = {text: seen[0] for text, seen in levels.items() if len(seen) >= 3 and len(set(seen)) == 1}
     rows = dicts(drift.classify_new_questions(spark, sample_dir))
-    hits = [row["suggested_sensitivity"] == known[row["title"]] for row in rows if row["title"] in known]
+    hits = [
+        row["suggested_sensitivity"] == seen[0]
+        for row in rows
+        if len(seen := levels[row["title"]]) >= 3 and len(set(seen)) == 1
+    ]
     assert len(hits) >= 20
     assert sum(hits) / len(hits) >= 0.95
     assert all(0 <= row["confidence"] <= 1 for row in rows)
@@ -147,7 +153,8 @@ def test_planted_anomalies_are_found_and_the_daily_rhythm_is_not(spark, tmp_path
 
     def roles(day: int, workspace: str, members: int) -> tuple:
         body = json.dumps({"value": [{"role": "Member"}] * members})
-        return 2 * day + (workspace == "calm"), workspace, None, None, MARCH + timedelta(day), 200, body
+        snapshot_id = 2 * day + (workspace == "calm")
+        return snapshot_id, workspace, None, None, MARCH + timedelta(day), 200, body
 
     usual = [
         request(MARCH + timedelta(hours=hour), f"form-{rng.randrange(5)}")

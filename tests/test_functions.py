@@ -48,7 +48,10 @@ def test_instant(spark):
 def test_iso_text_and_utc_day(spark):
     before_epoch = datetime(1969, 12, 31, 23, 59, 59, 500000, UTC)
     in_clock_change = datetime(2025, 3, 9, 2, 30, tzinfo=UTC)
-    texts = {before_epoch: "1969-12-31T23:59:59.5+00:00", in_clock_change: "2025-03-09T02:30:00+00:00"}
+    texts = {
+        before_epoch: "1969-12-31T23:59:59.5+00:00",
+        in_clock_change: "2025-03-09T02:30:00+00:00",
+    }
     check(spark, times.iso_text, texts, "timestamp")
     check(spark, times.utc_day, {moment: moment.date() for moment in texts}, "timestamp")
 
@@ -127,7 +130,8 @@ RULES_AND_VALUES = [
         ("granular", ["#", "Ann", "Ann", "[REDACTED]", "Ann", "[GENERALIZED]", "35-39", "Ann"]),
         (
             "fail-closed",
-            ["#", "Ann", "[REDACTED]", "[REDACTED]", "****", "[GENERALIZED]", "30-39", "[REDACTED]"],
+            ["#", "Ann", "[REDACTED]", "[REDACTED]", "****", "[GENERALIZED]", "30-39"]
+            + ["[REDACTED]"],
         ),
         ("guided", ["#", "Ann", "[REDACTED]", "-", "****", "[GENERALIZED]", "35-39", "#"]),
     ],
@@ -141,11 +145,13 @@ def test_policies(spark, name, expected):
 
 
 def test_whole_columns_are_protected_and_others_left_alone(spark):
-    rows, both = frame(spark, [("Zoë ", 34, "x")], "name string, age int, n string"), ["name", "age"]
+    rows = frame(spark, [("Zoë ", 34, "x")], "name string, age int, note string")
+    both = ["name", "age"]
     assert tuples(columns.hash_columns(rows, both)) == [(sha256("Zoë "), sha256("34"), "x")]
     assert tuples(columns.hash_columns(rows, ["name"], F.lit("s"))) == [(sha256("sZoë "), 34, "x")]
     assert tuples(columns.redact_columns(rows, ["name"])) == [("[REDACTED]", 34, "x")]
-    assert tuples(columns.generalize_columns(rows, both, "age")) == [("[GENERALIZED]", "30-39", "x")]
+    blanked = columns.generalize_columns(rows, both, "age")
+    assert tuples(blanked) == [("[GENERALIZED]", "30-39", "x")]
     assert tuples(columns.generalize_columns(rows, both, "age", True)) == [("Zoë ", "30-39", "x")]
 
     keys = KeyRing(spark, {"k": b"a made-up secret"})

@@ -27,7 +27,8 @@ PAYLOADS = {
 
 
 def sizes(lake) -> list[int]:
-    return [table.read().count() for table in (lake.raw, lake.curated, lake.rejected, lake.outcomes)]
+    tables = (lake.raw, lake.curated, lake.rejected, lake.outcomes)
+    return [table.read().count() for table in tables]
 
 
 def fields_by_response(table) -> dict[str, list]:
@@ -126,11 +127,15 @@ def test_a_failed_notice_raises_one_alert(spark, lake):
     ]
 
 
-def test_a_backfill_adds_only_what_is_missing(spark, lake):
-    adopt_rows(lake.raw, frame(spark, [clinic.raw_row(1, "visit", {"name": "Old"})], "raw_responses"))
+def test_a_backfill_adds_only_what_is_missing_even_after_a_stop(spark, lake):
+    stored = [clinic.raw_row(1, "visit", {"name": "Old"})]
+    adopt_rows(lake.raw, frame(spark, stored, "raw_responses"))
+    intake = Intake(lake, clinic.registry(spark))
     source = [("visit", name, NOON, '{"q1": "New"}') for name in ("1", "2", "raw-3")]
+    with stop_before_publishing(lake.curated):
+        intake.backfill(frame(spark, source, "source_responses"), "first")
     for batch in ("first", "again"):
-        Intake(lake, clinic.registry(spark)).backfill(frame(spark, source, "source_responses"), batch)
+        intake.backfill(frame(spark, source, "source_responses"), batch)
         assert sizes(lake) == [3, 2, 0, 2]
     assert fields_by_response(lake.table("visits_raw"))["1"] == [("name", "Old")]
 

@@ -18,11 +18,12 @@ LONG_AGO = "2019-03-31T23:59:59"
 
 @pytest.fixture
 def layer(spark, lake):
+    timeless = {"submitted_at": "", "ingested_at": ""}
     rows = [
         raw_row(1, "visit", {"name": "Ann"}),
         raw_row(2, "gone", {"name": "Bo"}),
         raw_row(3, "visit", {}, target_table="archive", submitted_at="", ingested_at=LONG_AGO),
-        raw_row(4, "visit", {}, target_table="staff", submitted_at="", ingested_at="", response_id="1"),
+        raw_row(4, "visit", {}, target_table="staff", response_id="1", **timeless),
     ]
     maintenance.adopt_rows(lake.raw, frame(spark, rows, "raw_responses"))
     return lake.raw

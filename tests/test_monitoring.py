@@ -26,7 +26,8 @@ def test_the_drift_check_reports_alerts_and_records_what_it_skipped(spark, lake)
     for _ in range(2):
         assert monitoring.check_schemas(lake, snapshots, clinic.registry(spark), "run") == 2
 
-    assert tuples(lake.report("drift_reports").read().select("snapshot_id", "changes.change_type")) == [
+    reports = lake.report("drift_reports").read()
+    assert tuples(reports.select("snapshot_id", "changes.change_type")) == [
         (0, []),
         (1, ["added", "removed", "renamed"]),
         (2, ["removed"]),

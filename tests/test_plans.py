@@ -3,6 +3,8 @@
 import math
 import random
 from collections import defaultdict
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
@@ -45,7 +47,9 @@ def largest_share(rows: DataFrame, column: str) -> float:
 
 
 def plan_of(rows: DataFrame) -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -96,18 +100,25 @@ def test_running_summaries(any_spark):
 def test_ordered_work_spreads_a_busy_key(cluster):
     rows = half_on_one_key(cluster)
     assert largest_share(with_preceding(rows, ["key"], ["id"], n=sum_of(F.lit(1))), "n") < 0.1
-    assert largest_share(with_row_number(rows, ["id"], "n"), "n") < 0.1
+
+
+def test_numbering_is_spread_even_when_half_the_rows_tie_at_first(cluster):
+    numbered = with_row_number(half_on_one_key(cluster), ["key", "id"], "n")
+    per_sorting_task = numbered.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert max(size for _, size in per_sorting_task.collect()) / numbered.count() < 0.1
 
 
 @pytest.mark.parametrize("size", [0, 1, 500])
 def test_row_numbers_have_no_gaps(spark, size):
     places = sorted(random.Random(0).sample([*range(-400, 400), 2**62, 2**62 + 1], size))
     rows = frame(spark, [(place,) for place in reversed(places)], "place bigint")
-    assert tuples(with_row_number(rows, ["place"], "n")) == [(p, n) for n, p in enumerate(places, 1)]
+    expected = [(place, number) for number, place in enumerate(places, 1)]
+    assert tuples(with_row_number(rows, ["place"], "n")) == expected
 
 
 def test_a_change_counts_only_strictly_after_its_time(any_spark):
-    changes = [("a", None, 0, "start"), ("a", 5, 2, "second"), ("a", 5, 1, "first"), ("b", 1, 3, "b")]
+    changes = [("a", None, 0, "start"), ("a", 5, 2, "second"), ("a", 5, 1, "first")]
+    changes += [("b", 1, 3, "too late")]
     result = state_before(
         frame(any_spark, [("a", 5), ("a", 6), ("b", 1), ("c", 9)], "key string, at int"),
         frame(any_spark, changes, "key string, at int, tie int, state string"),
@@ -143,7 +154,8 @@ def test_components_of_a_long_chain_a_star_and_scattered_pairs(spark):
     found = defaultdict(set)
     for node, component in tuples(connected_components(frame(spark, edges, "one int, other int"))):
         found[component].add(node)
-    assert set(map(frozenset, found.values())) == set(map(frozenset, models.components(edges).values()))
+    expected = models.components(edges).values()
+    assert set(map(frozenset, found.values())) == set(map(frozenset, expected))
 
 
 def test_a_filter_does_not_multiply_the_parsing(spark, sample_dir):

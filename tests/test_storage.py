@@ -67,7 +67,7 @@ def test_replacing_some_parts_keeps_the_others_and_the_history(spark, table):
     table.replace(frame(spark, [("a", 4)], SCHEMA), only=["a"])
     assert tuples(table.read()) == [("a", 4), ("b", 3), ("c", 1)]
     assert tuples(table.read(version=2)) == [("a", 2), ("c", 1)]
-    assert [Path(path).name for path in table.superseded()] == ["part=a", "part=b", "part=a", "part=a"]
+    assert [Path(path).name for path in table.superseded()] == [f"part={name}" for name in "abaa"]
 
 
 def test_a_new_column_is_taken_in_and_survives_compaction(spark, table):
@@ -101,7 +101,7 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
 
 def test_csv_keeps_every_text_for_spark_and_for_other_readers(spark, tmp_path):
     texts = ["", " a ", '"', '""', 'a,"b"', "\\", '\\"', "a\r\nb", "\r", "\n", "#x", "\\N", "null"]
-    texts += ["\t", "\x00", "﻿x", "😀 ", "long " * 50_000]
+    texts += ["\t", "\x00", "\N{BOM}x", "😀\N{LINE SEPARATOR}", "long " * 50_000]
     rows, path = list(enumerate(texts)), tmp_path / "export"
     write_csv(frame(spark, rows, "n int, text string"), str(path))
     assert tuples(read_csv(spark, str(path), "n int, text string")) == rows

@@ -15,7 +15,7 @@ from tests.support.tables import dicts, frame
 CORNER_CASES = [
     *("", " ", "nul", "nullx", "truefalse", "1 2", "01", "1.", ".5", "+1", "-", "1e", "NaN"),
     *("-Infinity", "{1:2}", "{null:1}", '{"a" 1}', '{"a":"b":1}', "{'a':1}", "[1,]", "[,1]"),
-    *('{"a":1,}', "{} x", "{}}", "{},{}", "{},null", '{},null]}', '{}],"x":[1', "﻿{}"),
+    *('{"a":1,}', "{} x", "{}}", "{},{}", "{},null", '{},null]}', '{}],"x":[1', "\N{BOM}{}"),
     *('"a\nb"', '"\\x"', '"\\u12"', '"abc', '"abc\\"', '["a 1]', "/**/1", '{"a":[1 2],"a":1}'),
     *("0", "-0", "9.50", "1E+3", "1" * 40, " null\t", '""', '"\\\\"', '"a\\":1"', '":"', '"{"'),
     *('{ "a" :\r\n[ ] }', '{"":{"":null}}', '["😀\\ud83d\\ude00","\\\\uD83D","\\u0001\\/"]'),
@@ -36,14 +36,15 @@ def damaged(texts: list[str], how_many: int) -> list[str]:
     def damage(text: str) -> str:
         for _ in range(rng.randint(1, 2)):
             at = rng.randrange(len(text))
-            text = text[:at] + rng.choice(["", *'"\\{}[],: 01-.e\n']) + text[at + rng.randint(0, 2) :]
+            inserted = rng.choice(["", *'"\\{}[],: 01-.e\n'])
+            text = text[:at] + inserted + text[at + rng.randint(0, 2) :]
         return text
 
     return [damage(rng.choice(texts)) for _ in range(how_many)]
 
 
 def test_accepts_just_what_is_strictly_json(spark):
-    texts = frame(spark, [(text,) for text in CORNER_CASES + damaged(PAYLOADS, 3000)], "text string")
+    texts = frame(spark, zip(CORNER_CASES + damaged(PAYLOADS, 3000)), "text string")
     for row in dicts(texts.withColumn("node", sj.parse(F.col("text")))):
         assert (row["node"] is None) == (models.parse(row["text"]) is models.BROKEN), row
 
@@ -64,13 +65,16 @@ def test_payloads_get_the_faults_and_answers_of_the_model(spark):
 
 def test_stored_fields_are_all_or_nothing(spark):
     usual = '[{"field_name": "a", "value": "x\\n\\u00e9"}, {"field_name":"b","value":"5"}]'
-    others = ['[{"value":"1","value":"2","field_name":"a","x":0}]', '[{"field_name":"a","value":5}]']
+    others = [
+        '[{"value":"1","value":"2","field_name":"a","x":0}]',
+        '[{"field_name":"a","value":5}]',
+    ]
     texts = [usual, *others, *CORNER_CASES, *damaged([usual], 3000)]
     rows = frame(spark, [(text,) for text in texts], "fields_json string")
     for row in dicts(rows.withColumn("fields", stored_fields())):
         items = models.parse(row["fields_json"])
         pairs = [
-            {key: item.get(key) if isinstance(item, dict) else None for key in ("field_name", "value")}
+            {k: item.get(k) if isinstance(item, dict) else None for k in ("field_name", "value")}
             for item in (items if isinstance(items, list) else [])
         ]
         is_whole = all(isinstance(text, str) for pair in pairs for text in pair.values())
