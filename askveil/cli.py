@@ -2,13 +2,16 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from askveil import queries
+from askveil.functions.encryption import KeyRing
 from askveil.functions.policies import POLICIES
 from askveil.jobs import curation, maintenance, monitoring
 from askveil.jobs import registry as registry_jobs
@@ -18,6 +21,7 @@ from askveil.operators.access import ALLOWED_GROUP
 from askveil.operators.registry_files import schema_problems
 from askveil.operators.retention import RETENTION_MONTHS
 from askveil.session import build_session
+from askveil.sources.batches import StoredTable
 from askveil.sources.folders import Location
 from askveil.sources.lake import Lake
 from askveil.sources.registry_documents import read_uploads, write_documents
@@ -54,6 +58,8 @@ _OPTIONS = {
     "--batch": _required("name of this run; running a name again adds nothing"),
     "--policy": {"choices": POLICIES, "default": "standard", "help": "how to de-identify"},
     "--curate-all": {"action": "store_true", "help": "also curate forms without PHI"},
+    "--keys": _required("JSON file that maps each key id to an AES key in hex"),
+    "--key-id": _required("the key to encrypt under"),
     "--checkpoint": _required("shared folder for the stream's progress"),
     "--interval": {"help": "such as '30 seconds'; without it, catch up and stop"},
     "--allowed-group": {"default": ALLOWED_GROUP, "help": "the group that may hold any role"},
@@ -70,11 +76,14 @@ _STREAM = ("--checkpoint", "--interval")
 
 @dataclass(frozen=True)
 class _Run:
-    """A command's session and arguments, and the things that most commands make of them."""
+    """A command's arguments, and the things that most commands make of them."""
 
-    spark: SparkSession
     args: argparse.Namespace
 
+    @property
+    def spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or build_session()
+
     def read(self, table: str, path: str | None = None) -> DataFrame:
         return read_table(self.spark, table, path or self.args.input, self.args.format)
 
@@ -95,6 +104,11 @@ class _Run:
         fixed = self.registry if self.args.registry else None
         return Intake(self.lake, fixed, POLICIES[self.args.policy], self.args.curate_all)
 
+    @property
+    def keys(self) -> KeyRing:
+        listed = json.loads(Location(self.spark, self.args.keys).read_text())
+        return KeyRing(self.spark, {key_id: bytes.fromhex(key) for key_id, key in listed.items()})
+
     @property
     def now(self) -> datetime:
         return self.args.as_of or datetime.now(UTC)
@@ -112,6 +126,11 @@ def _command(name: str, *options: str) -> Callable[[_Command], _Command]:
     return register
 
 
+def _print_superseded(table: StoredTable) -> None:
+    for path in table.superseded():
+        print(path)
+
+
 @_command("list")
 def _list(_: _Run) -> None:
     """List the ready-made queries."""
@@ -254,6 +273,13 @@ def _watch_health(run: _Run) -> None:
         query.awaitTermination()
 
 
+@_command("watch-counts", *_LAKE, *_STREAM)
+def _watch_counts(run: _Run) -> None:
+    """Keep each form's daily response counts current as the raw layer grows."""
+    lake, settings = run.lake, StreamSettings(run.args.checkpoint, run.args.interval)
+    monitors.stream_daily_counts(lake, lake.raw.stream_appends(), settings).awaitTermination()
+
+
 @_command("rebuild-curated", *_LAKE, *_CURATION, "--format")
 def _rebuild_curated(run: _Run) -> None:
     """Rebuild the curated layer from the raw layer under today's rules."""
@@ -261,6 +287,21 @@ def _rebuild_curated(run: _Run) -> None:
     curation.rebuild_curated(lake, lake.raw.read(), run.registry, policy, run.args.curate_all)
 
 
+@_command("encrypt", *_LAKE, "--keys", "--key-id")
+def _encrypt(run: _Run) -> None:
+    """Store the raw answers whose rules ask for it in encrypted form."""
+    lake, key_id = run.lake, F.lit(run.args.key_id)
+    answers = curation.fields_to_encrypt(lake.raw.read(), lake.published_registry())
+    curation.encrypt_answers(lake.encrypted, answers.withColumn("key_id", key_id), run.keys)
+
+
+@_command("rotate-key", *_LAKE, "--keys", "--key-id")
+def _rotate_key(run: _Run) -> None:
+    """Move all encrypted answers to a new key, and print the folders safe to delete."""
+    curation.rotate_key(run.lake.encrypted, run.keys, run.args.key_id)
+    _print_superseded(run.lake.encrypted)
+
+
 @_command("publish-dashboards", *_LAKE, "--output")
 def _publish_dashboards(run: _Run) -> None:
     """Write one wide table per target table of the curated layer."""
@@ -272,8 +313,7 @@ def _retention(run: _Run) -> None:
     """Drop expired and erased responses, and print the folders that are then safe to delete."""
     for table in run.lake.tables_with_answers:
         maintenance.apply_retention(table, run.read("admin_requests"), run.now, run.args.months)
-        for path in table.superseded():
-            print(path)
+        _print_superseded(table)
 
 
 @_command("snapshot", *_LAKE, "--backup", "--as-of")
@@ -295,8 +335,7 @@ def _compact(run: _Run) -> None:
     """With the intake stopped, fold its small batches and print the folders safe to delete."""
     for table in (*run.lake.tables_with_answers, run.lake.outcomes):
         maintenance.compact(table)
-        for path in table.superseded():
-            print(path)
+        _print_superseded(table)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -309,4 +348,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
-    args.function(_Run(SparkSession.getActiveSession() or build_session(), args))
+    args.function(_Run(args))

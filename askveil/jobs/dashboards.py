@@ -14,7 +14,8 @@ from askveil.plans.staging import run_together, staged
 from askveil.sources.batches import part_name, part_of
 from askveil.sources.folders import Location, Scratch
 
-COLUMNS_PER_SCAN = 256
+# How many columns of other tables a table is padded with, at most, to share a scan with them.
+MOST_PADDING = 48
 
 _EDITION = "edition-"
 _CATALOG = "_target_table string, columns array<string>, layout string"
@@ -35,26 +36,22 @@ class Dashboards:
         One Spark write can have only one schema, so there is one per distinct list of columns. The
         records are sorted into folders by that list first, and each write reads only its own.
         """
-        spark = self.location.spark
-        draft, sorted_cells = self.location.draft(), Scratch(spark, "cells")
-        with staged(table_cells(records)) as cells:
+        spark, draft = self.location.spark, self.location.draft()
+        with staged(table_cells(records)) as cells, Scratch(spark, "cells") as scratch:
             table_layouts(cells).write.parquet((draft / "catalog").path)
             catalog = spark.read.schema(_CATALOG).parquet((draft / "catalog").path)
             routed = join_lookup(
                 cells, catalog.drop("columns"), ["_target_table"], "inner", salt="_row_id"
             ).withColumn("_part", part_of(F.col("_target_table")))
-            cluster_by(routed, "layout").write.partitionBy("layout").parquet(
-                (sorted_cells / "rows").path
-            )
-        schema = routed.drop("layout").schema
-
-        def write(layout: str, columns: Sequence[str]) -> None:
-            own = spark.read.schema(schema).parquet((sorted_cells / f"rows/layout={layout}").path)
-            table = spread_cells(own, columns)
-            table.write.partitionBy("_part").parquet((draft / f"layout={layout}").path)
-
-        run_together(spark, (partial(write, *layout) for layout in _layouts(catalog).items()))
-        sorted_cells.discard()
+            by_layout, schema = scratch / "rows", routed.drop("layout").schema
+            cluster_by(routed, "_part").write.partitionBy("layout").parquet(by_layout.path)
+
+            def write(layout: str, columns: Sequence[str]) -> None:
+                own = spark.read.schema(schema).parquet((by_layout / f"layout={layout}").path)
+                writer = spread_cells(own, columns).write.partitionBy("_part")
+                writer.parquet((draft / f"layout={layout}").path)
+
+            run_together(spark, (partial(write, *layout) for layout in _layouts(catalog).items()))
         draft.publish_as(self._edition(self._newest_edition() + 1))
 
     def catalog(self) -> DataFrame:
@@ -117,10 +114,10 @@ def _layouts(catalog: DataFrame) -> dict[str, list[str]]:
 
 
 def _scan_groups(layouts: Mapping[str, list[str]]) -> Iterator[dict[str, list[str]]]:
-    """Layouts in groups that have few enough columns between them to be read in one scan."""
+    """The layouts in groups that have so many columns in common that one scan can read them."""
     group, columns = {}, set()
-    for layout, own in layouts.items():
-        if group and len(columns.union(own)) > COLUMNS_PER_SCAN:
+    for layout, own in sorted(layouts.items(), key=lambda item: len(item[1])):
+        if group and len(columns.union(own)) > min(map(len, group.values())) + MOST_PADDING:
             yield group
             group, columns = {}, set()
         group[layout] = own

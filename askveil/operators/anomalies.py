@@ -10,11 +10,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askveil.functions.arrays import count_where, record
+from askveil.functions.arrays import record
 from askveil.functions.text import any_phrase
 from askveil.functions.times import window_start
 from askveil.operators.access import PRIVILEGED_ROLES
 from askveil.operators.telemetry import DAY, tidy
+from askveil.plans.staging import reusable
 
 HOUR = timedelta(hours=1)
 SERVICE = "service"
@@ -68,20 +69,28 @@ def traffic_counts(requests: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def privilege_counts(roles: DataFrame) -> DataFrame:
-    """Each workspace's highest number of privileged assignments on each day it was audited."""
-    privileged = count_where(
-        F.col("assignments"), lambda item: item["assigned_role"].isin(*PRIVILEGED_ROLES)
-    )
-    return (
-        roles.where("assignments IS NOT NULL")
-        .groupBy(
-            F.lit("privileged_roles").alias("signal"),
-            F.col("workspace_id").alias("subject"),
-            window_start(F.col("fetched_at"), DAY).alias("period_start"),
+    """The access signals per day: a workspace's privileged roles, and a principal's workspaces."""
+    day = window_start(F.col("fetched_at"), DAY).alias("period_start")
+    privileged = F.filter("assignments", lambda item: item["assigned_role"].isin(*PRIVILEGED_ROLES))
+    audits = reusable(
+        roles.where("assignments IS NOT NULL").select(
+            "workspace_id", day, privileged["principal_id"].alias("holders")
         )
-        .agg(F.max(privileged).cast("bigint").alias("observed"))
+    )
+    per_workspace = (
+        audits.groupBy(F.col("workspace_id").alias("subject"), "period_start")
+        .agg(F.max(F.array_size("holders")).alias("observed"))
         .withColumn("periods", F.count("*").over(Window.partitionBy("subject")))
+        .withColumn("signal", F.lit("privileged_roles"))
+    )
+    per_principal = (
+        audits.withColumn("subject", F.explode(F.array_remove("holders", "")))
+        .groupBy("subject", "period_start")
+        .agg(F.count_distinct("workspace_id").alias("observed"))
+        .withColumn("periods", audits.agg(F.count_distinct("period_start")).scalar())
+        .withColumn("signal", F.lit("principal_reach"))
     )
+    return per_workspace.unionByName(per_principal)
 
 
 def unusual_periods(counts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -33,7 +33,7 @@ from askveil.operators.registry import (
 from askveil.plans.joins import join_lookup
 from askveil.plans.ordered import earliest
 from askveil.plans.staging import materialize
-from askveil.sources.schemas import RULE
+from askveil.sources.schemas import RULE, RULE_ATTRIBUTES
 
 # The replies that requesters are shown.
 ALREADY_REGISTERED = "already_registered"
@@ -272,12 +272,12 @@ def screen_edits(forms: DataFrame, edits: DataFrame) -> DataFrame:
     return screened.withColumn("error", error).select(*edits.columns)
 
 
-def upserted_rule() -> Column:
-    """The row's ``rule``, or a new one for its ``question_id``, with its ``upsert`` applied."""
-    rule = F.ifnull("rule", new_rule(question_id=F.col("question_id")))
+def upserted_rule(**overrides: Column) -> Column:
+    """The row's ``rule``, or a new one for its ``question_id``, after its ``upsert`` if any."""
+    attributes = {name: F.col(f"rule.{name}") for name in RULE_ATTRIBUTES}
     for name in EDITED_ATTRIBUTES:
-        rule = rule.withField(name, F.col("upsert")[name])
-    return rule
+        attributes[name] = F.nvl2("upsert", f"upsert.{name}", f"rule.{name}")
+    return new_rule(**attributes | {"question_id": F.col("question_id")} | overrides)
 
 
 def rules_after(forms: DataFrame, edits: DataFrame) -> DataFrame:
@@ -301,13 +301,11 @@ def rules_after(forms: DataFrame, edits: DataFrame) -> DataFrame:
             F.min_by("received_at", F.when(retires, request_id)).alias("retired_at"),
         )
     )
-    marked = (
-        F.when(is_upsert, upserted_rule())
-        .otherwise(rule)
-        .withField("deprecated", is_retired)
-        .withField("deprecated_date", utc_day(retired_at))
+    is_marked = is_upsert | (is_retired & ~is_set(rule["deprecated"]))
+    edited = upserted_rule(
+        deprecated=F.when(is_marked, is_retired).otherwise(rule["deprecated"]),
+        deprecated_date=F.when(is_marked, utc_day(retired_at)).otherwise(rule["deprecated_date"]),
     )
-    is_changed = is_upsert | (is_retired & ~is_set(rule["deprecated"]))
     place = F.struct(F.when(F.isnull("pos"), F.col("first_edit")).alias("added_by"), "pos")
     return (
         form_rules(forms)
@@ -315,7 +313,7 @@ def rules_after(forms: DataFrame, edits: DataFrame) -> DataFrame:
         .select(
             *RULE_KEY,
             place.alias("place"),
-            F.when(is_changed, marked).otherwise(rule).alias("rule"),
+            edited.alias("rule"),
             F.zeroifnull("edits").alias("edits_applied"),
         )
     )

@@ -62,7 +62,10 @@ def _request_events(requests: DataFrame) -> DataFrame:
 
 
 def _with_standing(events: DataFrame, forms: DataFrame) -> DataFrame:
-    """The well-formed events, after a registration and upserts that build each form as it is."""
+    """The well-formed events, plus a registration and upserts that build each form as it is.
+
+    These have neither an id nor a time, so they sort ahead of every request.
+    """
     entries = forms.select("form_id", F.lit("register").alias("request_kind"), _proposal())
     rules = form_rules(forms).select(
         *RULE_KEY,
@@ -73,70 +76,84 @@ def _with_standing(events: DataFrame, forms: DataFrame) -> DataFrame:
     return _stacked(events.where("error IS NULL").drop("error"), entries, rules)
 
 
-def _steps(events: DataFrame, order: list[str]) -> DataFrame:
-    """Each event with its ``life``, its ``reply`` and its form's ``state`` afterwards.
+def _applied_upsert() -> Column:
+    """An event's upsert, if its form was registered at the time."""
+    return F.when(F.isnotnull("entry"), F.col("upsert"))
+
+
+def _count_change(test: Expression) -> Column:
+    """By how much an event changes the number of its form's rules that pass ``test``."""
+    new, old = F.col("upsert"), F.col("old_rule")
+    change = test(new).cast("int") - test(old).cast("int")
+    return F.when(F.isnotnull(_applied_upsert()), change).otherwise(0)
+
+
+def _is_blocked() -> Column:
+    return F.zeroifnull("blocking_rules") > 0
 
-    The state's status is null while the form is not registered. ``upsert`` stays only where it
-    took effect.
-    """
-    kind, upsert, entry = F.col("request_kind"), F.col("upsert"), F.col("entry")
-    previous = F.col("previous")
-    takes_effect = F.isnotnull(entry) & F.isnotnull(upsert)
-
-    def shift(test: Expression) -> Column:
-        change = test(upsert).cast("int") - test(previous).cast("int")
-        return F.when(takes_effect, change).otherwise(0)
-
-    is_blocked = F.zeroifnull("blocking_rules") > 0
-    activates = is_set((kind == "activate") & (entry["status"] != INACTIVE) & ~is_blocked)
-
-    steps = with_preceding(events, ["form_id"], order, life=sum_of(kind == "remove"))
-    steps = steps.withColumn("life", F.zeroifnull("life"))
-    steps = with_preceding(steps, _LIFE, order, entry=first_of(F.col("proposal")))
-    steps = with_preceding(
-        steps, [*_LIFE, "question_id"], order, previous=last_of(F.when(takes_effect, upsert))
-    )
-    steps = with_preceding(
-        steps,
-        _LIFE,
-        order,
-        blocking_rules=sum_of(shift(lacks_method)),
-        phi_rules=sum_of(shift(is_phi)),
-    )
-    steps = with_preceding(steps, _LIFE, order, activations=sum_of(activates))
 
-    status_before = F.when(F.col("activations") > 0, ACTIVE).otherwise(entry["status"])
-    creates = (kind == "register") & F.isnull(entry)
-    answer = (
-        F.when(creates, reply(200, F.col("proposal.status")))
+def _activates() -> Column:
+    is_allowed = (F.col("entry.status") != INACTIVE) & ~_is_blocked()
+    return is_set((F.col("request_kind") == "activate") & is_allowed)
+
+
+def _with_past(events: DataFrame, order: list[str]) -> DataFrame:
+    """Add what each event finds: its ``life``, the form's ``entry`` and ``status``, the question's
+    ``old_rule``, and the numbers of ``blocking_rules`` and ``phi_rules``."""
+    removals = sum_of(F.col("request_kind") == "remove")
+    events = with_preceding(events, ["form_id"], order, life=removals).fillna(0, ["life"])
+    events = with_preceding(events, _LIFE, order, entry=first_of(F.col("proposal")))
+    question = [*_LIFE, "question_id"]
+    events = with_preceding(events, question, order, old_rule=last_of(_applied_upsert()))
+    blocking, phi = (sum_of(_count_change(test)) for test in (lacks_method, is_phi))
+    events = with_preceding(events, _LIFE, order, blocking_rules=blocking, phi_rules=phi)
+    events = with_preceding(events, _LIFE, order, activations=sum_of(_activates()))
+    status = F.when(F.col("activations") > 0, ACTIVE).otherwise(F.col("entry.status"))
+    return events.withColumn("status", status)
+
+
+def _reply() -> Column:
+    kind, is_unknown = F.col("request_kind"), F.isnull("entry")
+    return (
+        F.when((kind == "register") & is_unknown, reply(200, F.col("proposal.status")))
         .when(kind == "register", reply(200, ALREADY_REGISTERED))
-        .when(kind == "activate", activation_reply(status_before, is_blocked))
-        .when(F.isnull(entry), reply(404, NOT_FOUND))
+        .when(kind == "activate", activation_reply(F.col("status"), _is_blocked()))
+        .when(is_unknown, reply(404, NOT_FOUND))
         .when(kind == "remove", reply(200, "removed"))
-        .when(F.isnull(upsert) & F.isnull(previous), reply(404, NO_SUCH_RULE))
+        .when(F.isnull("upsert") & F.isnull("old_rule"), reply(404, NO_SUCH_RULE))
         .otherwise(reply(200, "applied"))
     )
-    entry_after = F.when(kind != "remove", F.ifnull(entry, F.col("proposal")))
-    status_after = F.when(activates, ACTIVE).when(
-        kind != "remove", F.ifnull(status_before, entry_after["status"])
+
+
+def _state_after() -> Column:
+    """The form as an event leaves it. Its status is null if it is not registered then."""
+    entry = F.ifnull("entry", "proposal")
+    status = (
+        F.when(F.col("request_kind") == "remove", None)
+        .when(_activates(), ACTIVE)
+        .otherwise(F.ifnull("status", "proposal.status"))
     )
-    state = F.struct(
-        "life",
-        entry_after["form_name"].alias("form_name"),
-        entry_after["target_table"].alias("target_table"),
-        status_after.alias("status"),
-        (F.zeroifnull("phi_rules") + shift(is_phi) > 0).alias("is_phi_form"),
+    return record(
+        life=F.col("life"),
+        form_name=entry["form_name"],
+        target_table=entry["target_table"],
+        status=status,
+        is_phi_form=F.zeroifnull("phi_rules") + _count_change(is_phi) > 0,
     )
+
+
+def _steps(events: DataFrame, order: list[str]) -> DataFrame:
+    """Each event with its ``reply`` and its form's ``state`` afterwards."""
     return materialize(
-        steps.select(
+        _with_past(events, order).select(
             *_REQUEST,
             "question_id",
             "pos",
             "life",
-            F.when(takes_effect, upsert).alias("upsert"),
-            creates.alias("creates_form"),
-            answer.alias("reply"),
-            state.alias("state"),
+            _applied_upsert().alias("upsert"),
+            F.expr("request_kind = 'register' AND entry IS NULL").alias("creates_form"),
+            _reply().alias("reply"),
+            _state_after().alias("state"),
         )
     )
 
@@ -153,6 +170,7 @@ def apply_requests(registry: DataFrame, requests: DataFrame) -> Change:
     touched = forms.join(named, "form_id", "left_semi")
     steps = _steps(_with_standing(events, touched), _BY_REQUEST_ID)
 
+    # Only the last life of a form that is still registered leaves anything behind.
     last_steps = latest(steps, ["form_id"], _BY_REQUEST_ID).select("form_id", "state.*")
     survivors = last_steps.where("status IS NOT NULL")
     last_lives = join_lookup(steps, survivors, _LIFE, "inner", salt="request_id")

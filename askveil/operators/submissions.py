@@ -143,7 +143,7 @@ def _usual_envelope(payload: Column) -> Column:
     """The same as ``_any_envelope`` for a faultless payload in the usual layout, else null.
 
     Nearly all payloads are of this kind. The pattern has proved their types, so they need only
-    one plain pass of ``from_json``, which makes them about three times cheaper to read.
+    one plain pass of ``from_json``, which is much cheaper than marking them.
     """
 
     def read(given: Column) -> Column:

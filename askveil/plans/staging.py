@@ -48,11 +48,8 @@ def reusable(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a ``with`` block, so that no copy of PHI lingers."""
-    scratch = Scratch(rows.sparkSession, "stage")
-    try:
+    with Scratch(rows.sparkSession, "stage") as scratch:
         yield _write_and_read(rows, scratch / "rows")
-    finally:
-        scratch.discard()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:

@@ -132,6 +132,12 @@ class StoredTable:
         """The last row written for each key, which makes ``append`` an upsert."""
         return latest(self._scan(), keys, ["batch"]).drop("batch", "part")
 
+    def stream_appends(self) -> DataFrame:
+        """The appended rows as a stream. Rewrites, such as a compaction, do not repeat them."""
+        reader = self.location.spark.readStream.schema(self.schema)
+        appends = self.location / f"batch={'[0-9]' * 8}-append-*"
+        return reader.option("recursiveFileLookup", True).parquet(appends.path)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows with each declared column in its declared type. Other columns pass through."""
         if self.schema is None:

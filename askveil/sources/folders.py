@@ -79,7 +79,10 @@ class Location:
 
 
 class Scratch(Location):
-    """A new folder under ``spark.checkpoint.dir`` that is removed when the application ends."""
+    """A new folder under ``spark.checkpoint.dir``.
+
+    It is removed at the end of its ``with`` block if it has one, and else with the application.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         shared = Location(spark, _shared_folder(spark))
@@ -88,8 +91,10 @@ class Scratch(Location):
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
-    def discard(self) -> None:
-        """Remove the folder now."""
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
         file_system, path = self._resolve()
         file_system.delete(path, True)
         file_system.cancelDeleteOnExit(path)

@@ -17,6 +17,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session far from UTC, so that any dependence on the time zone shows."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

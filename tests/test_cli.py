@@ -7,6 +7,7 @@ import pytest
 
 from askveil import cli
 from askveil.sources.lake import Lake
+from askveil.streaming.monitors import current_counts
 from tests.support import clinic
 from tests.support.clinic import NOON, entry, payload
 from tests.support.tables import tuples, write_tables
@@ -44,6 +45,7 @@ def run(data, lake, capsys):
 
 
 def test_responses_are_taken_in_and_later_erased_everywhere(run, lake, tmp_path):
+    run("watch-counts", checkpoint=tmp_path / "counts")
     run("process", table="deliveries", batch="posted")
     run("stream", table="deliveries", checkpoint=tmp_path / "checkpoint")
     run("apply-requests", table="admin_requests")
@@ -51,6 +53,9 @@ def test_responses_are_taken_in_and_later_erased_everywhere(run, lake, tmp_path)
     run("backfill", table="source_responses", batch="backfilled")
     run("compact")
     assert [table.read().count() for table in lake.tables_with_answers] == [4, 3, 2, 0]
+    run("watch-counts", checkpoint=tmp_path / "counts")
+    counts = current_counts(lake).select("form_id", "responses")
+    assert tuples(counts) == [("visit", 3)]
 
     printed = run("retention", table="admin_requests", as_of="2026-04-01").splitlines()
     for table in lake.tables_with_answers[:3]:
@@ -106,6 +111,16 @@ def test_a_hand_written_registry_and_bare_payload_files(run, lake, tmp_path):
     assert tuples(lake.curated.read().select("fields.value")) == [(["1990"],)]
 
 
+def test_encryption_and_rotation(spark, run, lake, tmp_path):
+    keys = tmp_path / "keys.json"
+    keys.write_text(json.dumps({"old": "00" * 16, "new": "11" * 16}))  # made-up keys
+    rules = [clinic.VISIT_RULES[0] | {"deid_method": "encrypt"}]
+    lake.registry.replace(clinic.registry(spark, entry("visit", rules=rules)))
+    run("encrypt", keys=keys, key_id="old")
+    assert run("rotate-key", keys=keys, key_id="new").endswith("part=old\n")
+    assert tuples(lake.encrypted.read().select("row_id", "key_id")) == [("1", "new")]
+
+
 def test_queries_can_be_listed_and_saved(spark, data, tmp_path, capsys):
     cli.main(["list"])
     assert "silent_forms" in capsys.readouterr().out

@@ -141,7 +141,7 @@ def test_the_fixed_layouts_still_agree_with_the_rules(spark, sample_dir):
 
 
 def test_each_dashboard_table_has_only_its_own_columns(spark, raw, tmp_path, monkeypatch):
-    monkeypatch.setattr(dashboards, "COLUMNS_PER_SCAN", 1)
+    monkeypatch.setattr(dashboards, "MOST_PADDING", 0)
     rules = [*VISIT_RULES, {"question_id": "q3", "field_name": "Any ideas?"}]
     forms = current_forms(clinic.registry(spark, entry("visit", rules=rules), entry("staff")))
     published = dashboards.Dashboards(Location(spark, str(tmp_path)))

@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import count
 
 import pytest
 
@@ -151,11 +152,15 @@ def test_planted_anomalies_are_found_and_the_daily_rhythm_is_not(spark, tmp_path
         details = {"success": code == "200", "custom_dimensions": {"form_id": form_id}}
         return {"logged_at": at, "result_code": code} | details
 
-    def roles(day: int, workspace: str, members: int) -> tuple:
-        body = json.dumps({"value": [{"role": "Member"}] * members})
-        snapshot_id = 2 * day + (workspace == "calm")
-        return snapshot_id, workspace, None, None, MARCH + timedelta(day), 200, body
+    def roles(day: int, workspace: str, *members: object) -> tuple:
+        listed = [{"principal": {"id": str(member)}, "role": "Member"} for member in members]
+        fetch = MARCH + timedelta(day), 200, json.dumps({"value": listed})
+        return next(snapshot_ids), workspace, None, None, *fetch
 
+    snapshot_ids, audits = count(), []
+    for day in range(6):
+        audits += [roles(day, "calm", *range(30)), roles(day, "raided", *range(2 + day // 5 * 23))]
+        audits += [roles(day, f"ward-{n}", "roamer" if day == 4 else n) for n in range(8)]
     usual = [
         request(MARCH + timedelta(hours=hour), f"form-{rng.randrange(5)}")
         for hour in range(20 * 24)
@@ -166,14 +171,14 @@ def test_planted_anomalies_are_found_and_the_daily_rhythm_is_not(spark, tmp_path
         tmp_path,
         app_requests=usual + [request(spike, "dormant", "403")] * 30,
         app_logs=[warning] * 10,
-        role_snapshots=[roles(day, "calm", 30) for day in range(6)]
-        + [roles(day, "raided", 25 if day == 5 else 2) for day in range(6)],
+        role_snapshots=audits,
     )
     day = spike.replace(hour=0)
     assert [row[:3] for row in tuples(access.detect_anomalous_activity(spark, tables))] == [
         ("access_warnings", "service", spike),
         ("denied_requests", "dormant", day),
         ("form_traffic", "dormant", day),
+        ("principal_reach", "roamer", MARCH + timedelta(4)),
         ("privileged_roles", "raided", MARCH + timedelta(5)),
         ("service_failures", "service", spike),
         ("service_traffic", "service", spike),
