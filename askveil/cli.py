@@ -134,8 +134,8 @@ def _print_superseded(table: StoredTable) -> None:
 @_command("list")
 def _list(_: _Run) -> None:
     """List the ready-made queries."""
-    for name, query in queries.catalog().items():
-        print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+    summaries = {name: query.__doc__.splitlines()[0] for name, query in queries.catalog().items()}
+    print("\n".join(f"{name:28}{summary}" for name, summary in summaries.items()))
 
 
 @_command("query", "name", "--data", "--as-of", "--result")

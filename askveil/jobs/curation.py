@@ -36,21 +36,22 @@ def recurate_forms(
 ) -> DataFrame:
     """Rebuild the curated records of some forms, and return what that changed for each.
 
-    Only the target tables that hold those forms are rewritten. Other forms in them are copied.
+    Only the folders that hold those forms are rewritten. Other forms in them are copied.
     """
     form_ids = materialize(form_ids)
 
     def of_forms(rows: DataFrame, how: str = "left_semi") -> DataFrame:
         return join_lookup(rows, form_ids, ["form_id"], how, salt="row_id")
 
-    before = lake.curated.read()
-    touched = of_forms(before).select("target_table").union(of_forms(raw).select("target_table"))
-    tables = lake.curated.split_values(touched)
-    others = of_forms(lake.curated.read(only=tables), "left_anti")
     forms = reusable(current_forms(registry).join(form_ids, "form_id", "left_semi"))
     rebuilt = lake.curated.conform(curate(raw, forms, policy, curate_all))
-    lake.curated.replace(others.unionByName(rebuilt, allowMissingColumns=True), only=tables)
-    return curated_changes(before, lake.curated.read(only=tables), form_ids)
+
+    def rewrite(records: DataFrame) -> DataFrame:
+        return of_forms(records, "left_anti").unionByName(rebuilt, allowMissingColumns=True)
+
+    before = lake.curated.read_located()
+    lake.curated.patch(of_forms(before), rewrite)
+    return curated_changes(before, lake.curated.read(), form_ids)
 
 
 def draw_audit_sample(
@@ -87,14 +88,14 @@ def encrypt_answers(store: StoredTable, answers: DataFrame, keys: KeyRing) -> No
 
 
 def rotate_key(store: StoredTable, keys: KeyRing, new_key_id: str) -> None:
-    """Move every ciphertext to the new key. Those already under it are not even read.
+    """Move every ciphertext to the new key. Those already under it are left alone.
 
     Clear values exist only inside the tasks. If any value cannot be opened, the job fails and the
     store stays as it was.
     """
-    stale = store.read().where(F.col("key_id") != new_key_id)
-    if retired := store.split_values(stale):
-        key_id = F.lit(new_key_id)
-        ciphertext = keys.encrypt(keys.decrypt(F.col("ciphertext")), key_id)
-        rotated = store.read(only=retired).withColumns({"key_id": key_id, "ciphertext": ciphertext})
-        store.replace(rotated, only=retired)
+    key_id = F.lit(new_key_id)
+    ciphertext = keys.encrypt(keys.decrypt(F.col("ciphertext")), key_id)
+    rotated = {"key_id": key_id, "ciphertext": ciphertext}
+    stale = store.read_located().where(F.col("key_id") != key_id)
+    if not stale.isEmpty():
+        store.patch(stale, lambda rows: rows.withColumns(rotated))

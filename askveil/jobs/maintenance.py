@@ -32,8 +32,8 @@ def apply_retention(
 ) -> DataFrame:
     """Drop a table's expired rows, and all its rows of forms that are to be erased.
 
-    Only the parts that lose rows are rewritten, and they are swapped in together, so a stop loses
-    nothing. Their old files are then listed by ``table.superseded()``.
+    Only the folders that lose rows are rewritten, and they are swapped in together, so a stop
+    loses nothing. The old ones are then listed by ``table.superseded()``.
 
     Returns:
         ``rows_before``, ``rows_erased``, ``rows_expired`` and ``rows_kept``, for each of the
@@ -41,25 +41,28 @@ def apply_retention(
     """
     erased, cutoff = materialize(erased_forms(requests)), months_before(as_of, months)
     parts, fate = [table.split_by] if table.split_by else [], F.col("fate")
-    before = materialize(with_fate(table.read(), erased, cutoff).groupBy(*parts, fate).count())
+    fates = with_fate(table.read_located(), erased, cutoff)
+    before = materialize(fates.groupBy("folder", *parts, fate).count())
+
+    def survivors(rows: DataFrame) -> DataFrame:
+        return with_fate(rows, erased, cutoff).where(fate == KEPT).drop("fate")
+
     dropped = before.where(fate != KEPT)
     if not dropped.isEmpty():
-        only = table.split_values(dropped) if parts else None
-        kept = with_fate(table.read(only=only), erased, cutoff).where(fate == KEPT)
-        table.replace(kept.drop("fate"), only=only)
+        table.patch(dropped, survivors)
     after = table.read().groupBy(*parts).count()
 
-    def rows(condition: Column) -> Column:
+    def total(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
 
     return (
         before.unionByName(after, allowMissingColumns=True)
         .groupBy(*parts)
         .agg(
-            rows(F.isnotnull(fate)).alias("rows_before"),
-            rows(fate == ERASED).alias("rows_erased"),
-            rows(fate == EXPIRED).alias("rows_expired"),
-            rows(F.isnull(fate)).alias("rows_kept"),
+            total(F.isnotnull(fate)).alias("rows_before"),
+            total(fate == ERASED).alias("rows_erased"),
+            total(fate == EXPIRED).alias("rows_expired"),
+            total(F.isnull(fate)).alias("rows_kept"),
         )
     )
 

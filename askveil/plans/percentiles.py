@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askveil.plans.joins import join_lookup
+from askveil.plans.staging import reusable
 
 BINS_PER_DOUBLING = 256
 
@@ -31,7 +32,7 @@ def nearest_rank(
     finds the one narrow bin that holds the rank, and only that bin's distinct values are sorted.
     Groups without values give no row. Keys must not be null.
     """
-    distinct_values = (
+    distinct_values = reusable(
         rows.where(F.isnotnull(value))
         .groupBy(*keys, F.col(value).alias(name))
         .agg(F.count("*").alias("_count"))
@@ -44,12 +45,5 @@ def nearest_rank(
         .withColumn("_rank", F.expr(f"({percent:d} * _total + 99) div 100"))
     )
     chosen_bins = _holding_rank(histogram, keys, "_bin").select(*keys, "_bin", "_rank")
-    candidates = join_lookup(
-        distinct_values,
-        chosen_bins,
-        [*keys, "_bin"],
-        "inner",
-        salt=name,
-        key_sample=rows.select(keys[0]),
-    )
+    candidates = join_lookup(distinct_values, chosen_bins, [*keys, "_bin"], "inner", salt=name)
     return _holding_rank(candidates, keys, name).select(*keys, name)

@@ -5,15 +5,14 @@ A stored table is a folder with one subfolder per write::
     <table>/batch=00000002-append-2026-03-01/part=visit_feedback/part-00000-....parquet
 
 Spark writes each batch to a hidden folder, and one rename publishes it. A batch name that is
-already there is skipped. Nothing is overwritten or deleted: a batch that replaces rows only stops
-them from being read, and ``superseded`` lists the folders that the owner may then remove. As with
+already there is skipped. Nothing is overwritten or deleted: a batch that replaces folders only
+stops them from being read, and ``superseded`` lists them for their owner to remove. As with
 streaming checkpoints, this needs one writer per table and a file system with atomic renames.
 """
 
 import hashlib
-import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,14 +20,15 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from askveil.functions.text import fill
 from askveil.plans.ordered import latest
 from askveil.plans.sizing import cluster_by
 from askveil.sources.folders import Location
 
-_BATCH_NAME = re.compile(r"[A-Za-z0-9_.-]+")
-_BATCH_FOLDER = re.compile(r"batch=([0-9]+)-(append|replace|patch)-(.+)")
+_BATCH_NAME = r"[A-Za-z0-9_.-]+"
+_BATCH_FOLDER = re.compile(rf"batch=([0-9]{{8}})-(append|replace|patch)-({_BATCH_NAME})")
 _PLAIN_PART = "[a-z0-9_]{1,100}"
-_PATCHED_PARTS = "_replaces.json"
+_PATCHED_FOLDERS = "_replaces.txt"
 
 
 def part_name(value: str) -> str:
@@ -46,8 +46,14 @@ def part_of(value: Column) -> Column:
 
 def check_batch_name(name: str) -> None:
     """Refuse a name that cannot be part of a folder's name."""
-    if not _BATCH_NAME.fullmatch(name):
-        raise ValueError(f"batch name {name!r} must match {_BATCH_NAME.pattern}")
+    if not re.fullmatch(_BATCH_NAME, name):
+        raise ValueError(f"batch name {name!r} must match {_BATCH_NAME}")
+
+
+def _lies_in(folders: Collection[str]) -> Column:
+    """A test on partition columns alone, so that Spark opens no other folder."""
+    listed = ", ".join(repr(folder) for folder in folders)
+    return F.expr(f"folder IN ({listed})") if folders else F.lit(False)
 
 
 class Batch(NamedTuple):
@@ -58,9 +64,9 @@ class Batch(NamedTuple):
     name: str
 
     @property
-    def label(self) -> str:
-        """The value in the folder's name. Labels sort in the order of writing."""
-        return f"{self.version:08d}-{self.mode}-{self.name}"
+    def folder(self) -> str:
+        """The name of its folder. These sort in the order of writing."""
+        return f"batch={self.version:08d}-{self.mode}-{self.name}"
 
 
 @dataclass(frozen=True)
@@ -92,45 +98,51 @@ class StoredTable:
 
         Rows that are already ``clustered`` by the ``split_by`` column are not shuffled again.
         """
-        self._write(self._routed(rows, clustered), "append", name)
+        self._publish(self._writer(rows, clustered), "append", name)
 
-    def replace(
-        self, rows: DataFrame, name: str | None = None, *, only: Iterable[str] | None = None
-    ) -> None:
-        """Put ``rows`` in place of all rows, or ``only`` those with these ``split_by`` values."""
-        routed = self._routed(rows, clustered=False)
-        if only is None:
-            self._write(routed, "replace", name)
-        else:
-            self._write(routed, "patch", name, [part_name(value) for value in only])
-
-    def read(
-        self,
-        *,
-        version: int | None = None,
-        only: Iterable[str] | None = None,
-        merge_schema: bool = False,
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, name: str | None = None) -> None:
+        """Put ``rows`` in place of all rows, unless a batch of this name has been written."""
+        self._publish(self._writer(rows), "replace", name)
+
+    def patch(self, stale: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite just the folders in which some rows lie, and swap them all in at once.
+
+        Args:
+            stale: Rows with the ``folder`` that ``read_located`` gave them.
+            rewrite: Takes all rows of those folders and returns the rows to put in their place.
+        """
+        folders = [folder for (folder,) in stale.select("folder").distinct().collect()]
+        affected = self.read_located().where(_lies_in(folders)).drop("folder")
+        self._publish(self._writer(rewrite(affected)), "patch", None, folders)
+
+    def read(self, *, version: int | None = None, merge_schema: bool = False) -> DataFrame:
         """The table's rows.
 
         Args:
             version: Read the table as it stood after this batch.
-            only: Read just the folders of these ``split_by`` values.
             merge_schema: Take the columns from all files instead of from the declared schema.
         """
-        rows = self._scan(version, merge_schema)
-        if only is not None:
-            rows = rows.where(_is_one_of(map(part_name, only)))
-        return rows.drop("batch", "part")
+        return self._scan(version, merge_schema).drop("folder")
+
+    def read_located(self) -> DataFrame:
+        """The table's rows, each with the ``folder`` that it lies in."""
+        return self._scan()
+
+    def read_part(self, value: str) -> DataFrame:
+        """The rows with one ``split_by`` value."""
+        is_part = F.col("folder").endswith(f"/part={part_name(value)}")
+        return self._scan().where(is_part).drop("folder")
 
     def read_batch(self, name: str) -> DataFrame:
         """The rows that the named batch wrote."""
-        (batch,) = (batch for batch in self.batches() if batch.name == name)
-        return self._load([batch]).drop("batch", "part")
+        named = [batch for batch in self.batches() if batch.name == name]
+        if not named:
+            raise FileNotFoundError(f"{self.location.path} has no batch {name!r}")
+        return self._load(named).drop("folder")
 
     def read_newest(self, keys: Sequence[str]) -> DataFrame:
         """The last row written for each key, which makes ``append`` an upsert."""
-        return latest(self._scan(), keys, ["batch"]).drop("batch", "part")
+        return latest(self._scan(), keys, ["folder"]).drop("folder")
 
     def stream_appends(self) -> DataFrame:
         """The appended rows as a stream. Rewrites, such as a compaction, do not repeat them."""
@@ -146,36 +158,27 @@ class StoredTable:
         misfits = [name for name, kind in rows.dtypes if declared.get(name, kind) != kind]
         return rows.withColumns({name: F.col(name).cast(declared[name]) for name in misfits})
 
-    def split_values(self, rows: DataFrame) -> list[str]:
-        """The ``split_by`` values that occur in ``rows``: one per subfolder, not one per row."""
-        return [value for (value,) in rows.select(self.split_by).distinct().collect()]
-
     def superseded(self) -> list[str]:
         """The folders that are no longer read, and those that stopped writes left behind.
 
         Removing them completes an erasure. It also gives up their versions and frees their names.
         """
         batches = self.batches()
-        live = self._live(batches)
-        paths = [draft.path for draft in self.location.drafts()]
-        paths.extend(self._folder(batch).path for batch in batches if batch not in live)
-        for batch, hidden in live.items():
-            folder = self._folder(batch)
-            parts = (name for name in folder.names() if name.removeprefix("part=") in hidden)
-            paths.extend((folder / name).path for name in parts)
-        return sorted(paths)
-
-    def _folder(self, batch: Batch) -> Location:
-        return self.location / f"batch={batch.label}"
-
-    def _routed(self, rows: DataFrame, clustered: bool) -> DataFrameWriter:
+        live, patched = self._live(batches)
+        live_folders = {batch.folder for batch in live}
+        unread = {batch.folder for batch in batches} - live_folders
+        unread |= {folder for folder in patched if folder.split("/")[0] in live_folders}
+        places = (*self.location.drafts(), *(self.location / folder for folder in unread))
+        return sorted(place.path for place in places if place.exists())
+
+    def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
         rows = self.conform(rows)
         if self.split_by is None:
             return rows.write
         rows = rows.withColumn("part", part_of(F.col(self.split_by)))
         return (rows if clustered else cluster_by(rows, "part")).write.partitionBy("part")
 
-    def _write(
+    def _publish(
         self, writer: DataFrameWriter, mode: str, name: str | None, patched: Sequence[str] = ()
     ) -> None:
         batches = self.batches()
@@ -187,40 +190,35 @@ class StoredTable:
         draft = self.location.draft()
         writer.parquet(draft.path)
         if mode == "patch":
-            (draft / _PATCHED_PARTS).write_text(json.dumps(sorted(patched)))
-        draft.publish_as(self._folder(Batch(version, mode, name)))
-
-    def _live(self, batches: Sequence[Batch]) -> dict[Batch, frozenset[str]]:
-        """The batches that still count, each with its parts that later batches have replaced."""
-        live, hidden = {}, frozenset()
-        for batch in reversed(batches):
-            live[batch] = hidden
-            if batch.mode == "replace":
-                break
-            if batch.mode == "patch":
-                hidden |= set(json.loads((self._folder(batch) / _PATCHED_PARTS).read_text()))
-        return live
+            # The list is cumulative, as an earlier patch may itself be replaced and then removed.
+            _, earlier = self._live(batches)
+            (draft / _PATCHED_FOLDERS).write_text("\n".join(sorted(earlier.union(patched))))
+        draft.publish_as(self.location / Batch(version, mode, name).folder)
+
+    def _live(self, batches: Sequence[Batch]) -> tuple[list[Batch], set[str]]:
+        """The batches that are still read, and the folders that patches have replaced."""
+        start = max((batch.version for batch in batches if batch.mode == "replace"), default=0)
+        current = [batch for batch in batches if batch.version >= start]
+        patches = [self.location / batch.folder for batch in current if batch.mode == "patch"]
+        patched = set((patches[-1] / _PATCHED_FOLDERS).read_text().split()) if patches else set()
+        return [batch for batch in current if batch.folder not in patched], patched
 
     def _load(self, batches: Sequence[Batch], merge_schema: bool = False) -> DataFrame:
         if not batches and self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.location.path}")
-        paths = [self._folder(batch).path for batch in batches]
+        paths = [(self.location / batch.folder).path for batch in batches]
         reader, schema = self.location.spark.read, self.schema
         if schema is None or merge_schema:
             files = self.location.spark.read.option("recursiveFileLookup", True)
             schema = files.parquet(*paths, mergeSchema=merge_schema).schema.toDDL()
         if batches:
             reader = reader.option("basePath", self.location.path)
-        return reader.schema(f"{schema}, batch string, part string").parquet(*paths)
+        rows = reader.schema(f"{schema}, batch string, part string").parquet(*paths)
+        folder = fill("batch={batch}/part={part}" if self.split_by else "batch={batch}")
+        return rows.withColumn("folder", folder).drop("batch", "part")
 
     def _scan(self, version: int | None = None, merge_schema: bool = False) -> DataFrame:
-        live = self._live([b for b in self.batches() if version is None or b.version <= version])
-        rows = self._load(list(live), merge_schema)
-        newest_hiding = {hidden: batch for batch, hidden in reversed(live.items()) if hidden}
-        for hidden, batch in newest_hiding.items():
-            rows = rows.where((F.col("batch") > batch.label) | ~_is_one_of(hidden))
-        return rows
-
-
-def _is_one_of(parts: Iterable[str]) -> Column:
-    return F.array_contains(F.split(F.lit(",".join(parts)), ","), F.col("part"))
+        batches = [batch for batch in self.batches() if version is None or batch.version <= version]
+        live, patched = self._live(batches)
+        rows = self._load(live, merge_schema)
+        return rows.where(~_lies_in(patched)) if patched else rows

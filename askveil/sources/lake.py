@@ -73,9 +73,9 @@ class Lake:
         """One ``<target table>_raw`` or ``<target table>_curated``, as six text columns."""
         target_table, _, layer = name.rpartition("_")
         if layer == "raw":
-            return self.raw.read(only=[target_table]).select(*TEXT_COLUMNS)
+            return self.raw.read_part(target_table).select(*TEXT_COLUMNS)
         if layer == "curated":
-            return as_text(self.curated.read(only=[target_table])).select(*TEXT_COLUMNS)
+            return as_text(self.curated.read_part(target_table)).select(*TEXT_COLUMNS)
         raise ValueError(f"table name {name!r} must end in _raw or _curated")
 
     def begin_intake(self, name: str) -> IntakeBatch | None:

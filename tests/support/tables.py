@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -61,6 +63,13 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted((tuple(row.values()) for row in dicts(rows)), key=_sort_key)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """A DataFrame's physical plan."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo is not None:
         return (value - value.utcoffset()).replace(tzinfo=None)

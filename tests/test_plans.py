@@ -3,8 +3,6 @@
 import math
 import random
 from collections import defaultdict
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
@@ -23,7 +21,7 @@ from askveil.plans.ordered import (
 from askveil.plans.percentiles import nearest_rank
 from askveil.queries import intake, reporting, telemetry
 from tests.support import models
-from tests.support.tables import frame, tuples
+from tests.support.tables import frame, plan_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -46,12 +44,6 @@ def largest_share(rows: DataFrame, column: str) -> float:
     return max(size for _, size, _ in sizes) / sum(size for _, size, _ in sizes)
 
 
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(large_spark, how):
     keys = [None, "a", "b", "c", *["busy", "unknown", None] * 100]

@@ -2,6 +2,8 @@
 
 import csv
 import json
+import shutil
+from operator import methodcaller
 from pathlib import Path
 
 import pytest
@@ -14,7 +16,7 @@ from askveil.sources.folders import Location
 from askveil.sources.registry_documents import read_documents, write_documents
 from askveil.sources.spreadsheets import read_csv, write_csv
 from askveil.sources.tables import Tables
-from tests.support.tables import frame, read_rows, tuples
+from tests.support.tables import frame, plan_of, read_rows, tuples
 
 SCHEMA = "name string, n int"
 
@@ -56,18 +58,29 @@ def test_any_text_can_name_a_part(spark, table):
     rows = [(name, n) for n, name in enumerate(["", "007", "7", "A", "a", "a/b=é%", "x" * 400])]
     table.append(frame(spark, rows, SCHEMA))
     assert tuples(table.read()) == rows
-    assert tuples(table.read(only=["", "007", "A"])) == [rows[0], rows[1], rows[3]]
-
-
-def test_replacing_some_parts_keeps_the_others_and_the_history(spark, table):
-    table.append(frame(spark, [("a", 1), ("b", 1), ("c", 1)], SCHEMA))
-    table.replace(frame(spark, [("a", 2)], SCHEMA), only=["a", "b"])
-    table.append(frame(spark, [("a", 3), ("b", 3)], SCHEMA))
-    assert tuples(table.read()) == [("a", 2), ("a", 3), ("b", 3), ("c", 1)]
-    table.replace(frame(spark, [("a", 4)], SCHEMA), only=["a"])
-    assert tuples(table.read()) == [("a", 4), ("b", 3), ("c", 1)]
-    assert tuples(table.read(version=2)) == [("a", 2), ("c", 1)]
-    assert [Path(path).name for path in table.superseded()] == [f"part={name}" for name in "abaa"]
+    assert all(tuples(table.read_part(row[0])) == [row] for row in rows)
+
+
+def test_a_patch_rewrites_only_the_folders_of_the_stale_rows(spark, table):
+    table.append(frame(spark, [("a", 1), ("a", 2), ("b", 3)], SCHEMA), "old")
+    table.append(frame(spark, [("a", 4)], SCHEMA), "new")
+    table.patch(table.read_located().where("n = 1"), lambda rows: rows.withColumn("n", -rows.n))
+    assert tuples(table.read()) == [("a", -2), ("a", -1), ("a", 4), ("b", 3)]
+    assert tuples(table.read(version=1)) == [("a", 1), ("a", 2), ("b", 3)]
+    assert table.superseded() == [f"{table.location.path}/batch=00000001-append-old/part=a"]
+    assert "PartitionFilters: []" not in plan_of(table.read_part("b"))
+
+
+@pytest.mark.parametrize("split_by", ["name", None])
+def test_superseded_folders_can_be_removed_in_any_order(spark, tmp_path, split_by):
+    table = StoredTable(Location(spark, str(tmp_path)), SCHEMA, split_by)
+    table.append(frame(spark, [("a", 1), ("a", 2), ("a", 3), ("b", 1)], SCHEMA))
+    for n in (1, 2):
+        table.patch(table.read_located().where(f"n = {n}"), methodcaller("where", f"n <> {n}"))
+    for path in reversed(table.superseded()):
+        shutil.rmtree(path)
+        assert tuples(table.read()) == [("a", 3)]
+    assert table.superseded() == []
 
 
 def test_a_new_column_is_taken_in_and_survives_compaction(spark, table):
