@@ -23,7 +23,7 @@ def rebuild_curated(
     curate_all: bool = False,
 ) -> None:
     """Replace the whole curated layer by what the raw rows give under today's rules."""
-    lake.curated.replace(curate(raw, current_forms(registry), policy, curate_all))
+    lake.curated.replace(curate(raw, current_forms(registry), policy, curate_all), made_from=raw)
 
 
 def recurate_forms(
@@ -84,7 +84,8 @@ def encrypt_answers(store: StoredTable, answers: DataFrame, keys: KeyRing) -> No
     """Make ``store`` hold each answer's ``value``, encrypted under its own ``key_id``."""
     ciphertext = keys.encrypt(F.col("value"), F.col("key_id")).alias("ciphertext")
     response = ("row_id", "form_id", "submitted_at", "ingested_at")
-    store.replace(answers.select(*response, "pos", "field_name", "key_id", ciphertext))
+    sealed = answers.select(*response, "pos", "field_name", "key_id", ciphertext)
+    store.replace(reusable(sealed))
 
 
 def rotate_key(store: StoredTable, keys: KeyRing, new_key_id: str) -> None:

@@ -44,7 +44,8 @@ class Dashboards:
                 cells, catalog.drop("columns"), ["_target_table"], "inner", salt="_row_id"
             ).withColumn("_part", part_of(F.col("_target_table")))
             by_layout, schema = scratch / "rows", routed.drop("layout").schema
-            cluster_by(routed, "_part").write.partitionBy("layout").parquet(by_layout.path)
+            clustered = cluster_by(routed, "_part", cells.select("_target_table"))
+            clustered.write.partitionBy("layout").parquet(by_layout.path)
 
             def write(layout: str, columns: Sequence[str]) -> None:
                 own = spark.read.schema(schema).parquet((by_layout / f"layout={layout}").path)

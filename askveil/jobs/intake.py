@@ -24,7 +24,7 @@ from askveil.operators.registry import current_forms
 from askveil.operators.registry_history import judge_as_of_arrival
 from askveil.operators.submissions import distinct_deliveries, parse_submissions
 from askveil.plans.sizing import cluster_by
-from askveil.plans.staging import run_together, staged
+from askveil.plans.staging import run_together, staged, staged_if_large
 from askveil.sources.lake import IntakeBatch, Lake
 from askveil.sources.tables import FILE_PREFIX
 
@@ -50,19 +50,19 @@ class Intake:
         """Store posted responses. A delivery that any earlier batch has seen is passed over."""
         if batch := self.lake.begin_intake(batch_name):
             fresh = self._unseen(distinct_deliveries(deliveries), deliveries, "delivery_id")
-            self._store(self._judge(fresh, likely_forms(deliveries), batch), batch)
+            self._take(fresh, likely_forms(deliveries), batch)
 
     def process_files(self, files: DataFrame, batch_name: str) -> None:
         """Store the payloads of ``read_payload_files``, passing over files seen before."""
         if batch := self.lake.begin_intake(batch_name):
             fresh = self._without(files, F.col("origin").startswith(FILE_PREFIX))
-            self._store(self._judge(fresh, likely_forms(files), batch), batch)
+            self._take(fresh, likely_forms(files), batch)
 
     def process_notices(self, notices: DataFrame, source: DataFrame, batch_name: str) -> None:
         """Fetch and store each response that the notices announce, and alert on those that fail."""
         if batch := self.lake.begin_intake(batch_name):
             fetched = fetch_announced(announced_responses(notices), source)
-            self._store(self._judge(self._unseen(fetched, notices), notices, batch), batch)
+            self._take(self._unseen(fetched, notices), notices, batch)
         alerts = response_alerts(self.lake.outcomes.read_batch(batch_name), "origin")
         self.lake.report("response_alerts").append(alerts, batch_name)
 
@@ -76,14 +76,14 @@ class Intake:
             posted = self.lake.raw.read().where(~F.col("row_id").startswith(SOURCE_PREFIX))
             missing = fetch_missing(source, posted)
             untried = self._without(missing, F.col("origin").startswith(SOURCE_PREFIX))
-            self._store(self._judge(untried, source, batch), batch)
+            self._take(untried, source, batch)
 
     def replay_rejected(self, batch_name: str) -> None:
         """Judge the rejected responses again, except those that have since been accepted."""
         if batch := self.lake.begin_intake(batch_name):
             rejected = self.lake.rejected.read()
             waiting = self._without(rejected.drop("form_id", "status_code"), F.expr(ACCEPTED))
-            self._store(self._judge(waiting, rejected, batch), batch, keep_rejected=False)
+            self._take(waiting, rejected, batch, keep_rejected=False)
 
     def replay_history(self, deliveries: DataFrame, requests: DataFrame, batch_name: str) -> None:
         """Store each delivery under the registry as the admin requests had left it on arrival."""
@@ -92,15 +92,20 @@ class Intake:
             with staged(parse_submissions(fresh)) as submissions:
                 registry = self._registry(batch)
                 judged = judge_as_of_arrival(submissions, registry, requests, self.policy)
-                self._store(judged, batch)
+                self._store(judged, submissions, batch)
 
     def _registry(self, batch: IntakeBatch) -> DataFrame:
         if self.registry is not None:
             return self.registry
         return self.lake.published_registry(batch.registry_version)
 
-    def _judge(self, arrivals: DataFrame, form_sample: DataFrame, batch: IntakeBatch) -> DataFrame:
-        return judge(arrivals, current_forms(self._registry(batch)), form_sample, self.policy)
+    def _take(
+        self, arrivals: DataFrame, sample: DataFrame, batch: IntakeBatch, keep_rejected: bool = True
+    ) -> None:
+        """Judge and store the arrivals. The ``sample``'s ``form_id`` is spread like theirs."""
+        with staged_if_large(sample.select("form_id")) as form_ids:
+            judged = judge(arrivals, current_forms(self._registry(batch)), form_ids, self.policy)
+            self._store(judged, form_ids, batch, keep_rejected)
 
     def _without(self, arrivals: DataFrame, outcome: Column) -> DataFrame:
         """The arrivals that have no stored outcome of the given kind."""
@@ -123,11 +128,14 @@ class Intake:
             in_range &= F.col(name).between(low, high)
         return self._without(arrivals, in_range)
 
-    def _store(self, judged: DataFrame, batch: IntakeBatch, keep_rejected: bool = True) -> None:
+    def _store(
+        self, judged: DataFrame, sample: DataFrame, batch: IntakeBatch, keep_rejected: bool = True
+    ) -> None:
         lake, now = self.lake, batch.ingested_at
         version = F.lit(batch.registry_version if self.registry is None else None)
         # Payloads are parsed once, and shuffled by target table once, for all four outputs.
-        with staged(cluster_by(layers.intake_rows(judged), "target_table")) as intake:
+        clustered = cluster_by(layers.intake_rows(judged), "target_table", sample.select("form_id"))
+        with staged(clustered) as intake:
             outputs = [
                 (lake.raw, layers.raw_rows(intake, now)),
                 (lake.curated, layers.curated_rows(intake, now, self.policy, self.curate_all)),

@@ -69,7 +69,7 @@ def apply_retention(
 
 def deduplicate(raw: DataFrame, target: StoredTable) -> None:
     """Make ``target`` a copy of the raw rows that holds each response once."""
-    target.replace(first_copies(raw))
+    target.replace(first_copies(raw), made_from=raw)
 
 
 def take_snapshot(raw: DataFrame, as_of: datetime, backup: StoredTable) -> str:

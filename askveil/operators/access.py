@@ -21,6 +21,7 @@ from askveil.plans.joins import join_lookup
 from askveil.plans.ordered import last_of, latest, sum_of, with_preceding
 from askveil.plans.staging import evaluate_once, materialize
 
+# The display name of the group that may hold any role.
 ALLOWED_GROUP = "IT-Admins"
 
 # The workspace roles. All but the last can read the raw layer.

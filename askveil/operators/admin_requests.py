@@ -24,6 +24,7 @@ UNUSABLE_EDIT = "Unknown action, or missing question_id or field_name"
 # The spellings of "this form holds PHI".
 AFFIRMATIVE = ("true", "yes", "1")
 
+# How a new form's name is cut, and its table if the name has no usable character.
 NAME_LENGTH = 50
 ID_AS_NAME_LENGTH = 40
 FALLBACK_TABLE = "unnamed_form"

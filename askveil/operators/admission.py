@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askveil.functions.arrays import record
 from askveil.functions.policies import STANDARD, Policy
+from askveil.functions.replies import reply
 from askveil.functions.text import fill, or_empty
-from askveil.operators.registry import ACTIVE, rulebook
+from askveil.operators.registry import ACTIVE, rulebook, table_name
 from askveil.operators.submissions import (
     INVALID,
     NOT_JSON,
@@ -16,10 +16,20 @@ from askveil.operators.submissions import (
     parse_submissions,
 )
 from askveil.plans.joins import join_lookup
+from askveil.plans.staging import unpack_once
 
 ACCEPTED = "status_code = 200"
 REJECTED = "status_code <> 200"
 
+# The replies that senders are given.
+NOT_JSON_REPLY = "Invalid JSON in request body"
+INVALID_REPLY = "Payload validation failed: {count} error(s)"
+UNKNOWN_FORM_REPLY = "Unknown form_id: {form_id}"
+NO_ANSWERS_REPLY = "answers array must not be empty"
+NOT_ACTIVE_REPLY = "Form '{form_id}' is not active (status: {status})"
+ACCEPTED_REPLY = "Response processed successfully"
+
+# The warning for an answer whose question has no rule.
 QUARANTINE_WARNING = (
     "Unregistered field '{question_id}' in form '{form_id}' — included in raw layer, "
     "excluded from curated"
@@ -42,35 +52,23 @@ def decide(submissions: DataFrame) -> DataFrame:
 
     Adds ``status_code``, ``message``, ``outcome``, ``raw_table`` and ``curated_table``.
     """
-    verdict, form = F.col("verdict"), F.col("form")
-
-    def reply(code: int, template: str) -> Column:
-        message = fill(template, count=F.array_size("errors"), status=form["status"])
-        return record(status_code=F.lit(code), message=message)
-
-    # The replies that senders know. The first case that applies wins.
+    verdict, form, faults = F.col("verdict"), F.col("form"), F.array_size("errors")
     decision = (
-        F.when(verdict == NOT_JSON, reply(400, "Invalid JSON in request body"))
-        .when(verdict == INVALID, reply(400, "Payload validation failed: {count} error(s)"))
-        .when(F.isnull(form["status"]), reply(404, "Unknown form_id: {form_id}"))
-        .when(F.array_size("answers") == 0, reply(400, "answers array must not be empty"))
-        .when(
-            form["status"] != ACTIVE,
-            reply(403, "Form '{form_id}' is not active (status: {status})"),
-        )
-        .otherwise(reply(200, "Response processed successfully"))
+        F.when(verdict == NOT_JSON, reply(400, NOT_JSON_REPLY))
+        .when(verdict == INVALID, reply(400, INVALID_REPLY, count=faults))
+        .when(F.isnull(form["status"]), reply(404, UNKNOWN_FORM_REPLY))
+        .when(F.array_size("answers") == 0, reply(400, NO_ANSWERS_REPLY))
+        .when(form["status"] != ACTIVE, reply(403, NOT_ACTIVE_REPLY, status=form["status"]))
+        .otherwise(reply(200, ACCEPTED_REPLY))
     )
     accepted = F.expr(ACCEPTED)
-
-    def table(layer: str) -> Column:
-        return F.concat(form["target_table"], F.lit(f"_{layer}"))
-
-    return submissions.select("*", F.inline(F.array(decision))).withColumns(
+    raw, curated = (table_name(layer, "form.target_table") for layer in ("raw", "curated"))
+    return unpack_once(submissions, decision).withColumns(
         {
             "form": F.when(verdict == VALID, form),
             "outcome": F.when(accepted, "success").otherwise("error"),
-            "raw_table": F.when(accepted, table("raw")),
-            "curated_table": F.when(accepted & form["is_phi_form"], table("curated")),
+            "raw_table": F.when(accepted, raw),
+            "curated_table": F.when(accepted & form["is_phi_form"], curated),
         }
     )
 

@@ -28,6 +28,8 @@ ALERT_LINES = {
     "removed": "  - REMOVED question '{question_id}': '{old_value}'",
     "renamed": "  ~ RENAMED question '{question_id}': '{old_value}' -> '{new_value}'",
 }
+
+# The old value of the one change that a deleted form gets.
 FORM_DELETED = "entire form deleted"
 
 

@@ -16,7 +16,7 @@ from askveil.operators.submissions import body_answers, read_body
 from askveil.plans.joins import join_lookup
 from askveil.plans.percentiles import nearest_rank
 from askveil.plans.sizing import spread, without_copies
-from askveil.plans.staging import evaluate_once
+from askveil.plans.staging import evaluate_once, reusable
 
 # Responses should be stored within the target. Beyond the second limit users are told to escalate.
 TARGET_DELAY = timedelta(minutes=5)
@@ -85,13 +85,8 @@ def reconcile(source: DataFrame, raw: DataFrame) -> DataFrame:
     answers = bind(read_body(F.col("node")), body_answers)["answer"]
     bodies = evaluate_once(without_copies(source, *RESPONSE_KEY), node=sj.parse(F.col("body")))
     expected = bodies.select(*RESPONSE_KEY, _fingerprint(answers).alias("expected"))
-    covered = join_lookup(
-        spread(raw, "row_id"),
-        source.select("form_id").distinct(),
-        ["form_id"],
-        "left_semi",
-        salt="row_id",
-    )
+    form_ids = reusable(source.select("form_id").distinct())
+    covered = join_lookup(spread(raw, "row_id"), form_ids, ["form_id"], "left_semi", salt="row_id")
     values = stored_fields()["value"]
     stored = (
         covered.select(*RESPONSE_KEY, _fingerprint(values).alias("digest"))

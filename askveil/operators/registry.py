@@ -30,7 +30,9 @@ ACTIVE = "active"
 PENDING_REVIEW = "pending_review"
 INACTIVE = "inactive"
 
+# A form's workflows bear its name after this prefix.
 FLOW_PREFIX = "Intake - "
+
 SHORT_ID_LENGTH = 30
 
 
@@ -120,6 +122,11 @@ def resolve_methods(forms: DataFrame) -> DataFrame:
     )
 
 
+def table_name(layer: str, target_table: str = "target_table") -> Column:
+    """The name that the target table in the given column has in the raw or curated layer."""
+    return F.concat(target_table, F.lit(f"_{layer}")).alias("table_name")
+
+
 def flow_name(prefix: str = FLOW_PREFIX) -> Column:
     """The ``display_name`` of the workflows that feed an entry."""
     return F.concat(F.lit(prefix), F.col("form_name")).alias("display_name")

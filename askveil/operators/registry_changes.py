@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askveil.functions.arrays import Expression, record
+from askveil.functions.arrays import Expression
+from askveil.functions.replies import reply
 from askveil.functions.rules import is_set, lacks_method
 from askveil.functions.text import fill
 from askveil.functions.times import utc_day
@@ -29,9 +30,10 @@ from askveil.operators.registry import (
     flow_name,
     form_rules,
     new_rule,
+    table_name,
 )
 from askveil.plans.joins import join_lookup
-from askveil.plans.ordered import earliest
+from askveil.plans.ordered import earliest, with_row_number
 from askveil.plans.staging import materialize
 from askveil.sources.schemas import RULE, RULE_ATTRIBUTES
 
@@ -55,7 +57,7 @@ class Change(NamedTuple):
 
 
 class Removal(NamedTuple):
-    """The registry after a removal, what was removed, and the workflows that are now unused."""
+    """The registry after a removal, what was removed, and the workflows that fed those forms."""
 
     registry: DataFrame
     outcomes: DataFrame
@@ -69,9 +71,8 @@ def _for_form(requests: DataFrame, per_form: DataFrame) -> DataFrame:
 def as_new_entries(accepted: DataFrame, registry: DataFrame) -> DataFrame:
     """Entries without rules for accepted registrations, placed after all of ``registry``."""
     last_entry = registry.agg(F.zeroifnull(F.max("entry_no"))).scalar()
-    first_request = accepted.agg(F.min("request_id")).scalar()
-    return accepted.select(
-        (F.col("request_id") - first_request + last_entry + 1).alias("entry_no"),
+    return with_row_number(accepted, ["request_id"], "arrival_no").select(
+        (last_entry + F.col("arrival_no")).alias("entry_no"),
         "form_id",
         "form_name",
         "target_table",
@@ -106,12 +107,6 @@ def register(registry: DataFrame, requests: DataFrame) -> Change:
     return Change(registry.unionByName(added, allowMissingColumns=True), outcomes)
 
 
-def reply(status_code: int, message: Column | str) -> Column:
-    """A struct of ``status_code`` and ``message``. Text is a template over the row's columns."""
-    text = fill(message) if isinstance(message, str) else message
-    return record(status_code=F.lit(status_code), message=text)
-
-
 def activation_reply(status: Column, is_blocked: Column) -> Column:
     """The reply to activating a form that has this status, or none if it is not registered."""
     return (
@@ -144,7 +139,7 @@ def activate(registry: DataFrame, requests: DataFrame, blocks: Expression = lack
     )
 
     is_repeat = F.col("is_activated") & (F.col("request_id") > F.col("first_request"))
-    answer = F.when(F.isnotnull("error"), reply(400, F.col("error"))).otherwise(
+    answer = F.when(F.isnotnull("error"), reply(400, "{error}")).otherwise(
         activation_reply(F.when(is_repeat, ACTIVE).otherwise(status), is_blocked)
     )
     blockers = F.when(F.col("message") == METHODS_MISSING, F.array_join("unconfigured", "|"))
@@ -162,11 +157,8 @@ def activate(registry: DataFrame, requests: DataFrame, blocks: Expression = lack
     return Change(updated, outcomes)
 
 
-def _left_behind(target_table: Column) -> list[Column]:
-    return [
-        F.concat(target_table, F.lit(f"_{layer}")).alias(f"{layer}_table")
-        for layer in ("raw", "curated")
-    ]
+def _left_behind() -> list[Column]:
+    return [table_name(layer).alias(f"{layer}_table") for layer in ("raw", "curated")]
 
 
 def _flow_counts(flows: DataFrame) -> DataFrame:
@@ -218,7 +210,7 @@ def remove(
         outcome.alias("outcome"),
         F.zeroifnull("entries").alias("entries_removed"),
         F.zeroifnull("flows").alias("flows_to_delete"),
-        *_left_behind(F.col("target_table")),
+        *_left_behind(),
         F.zeroifnull("stored").alias("stored_rows"),
     )
     kept = join_lookup(registry, first_requests, ["form_id"], "left_anti", salt="entry_no")
@@ -245,7 +237,7 @@ def purge(
         .select(
             *entries.columns,
             F.zeroifnull("flows").alias("flows_to_delete"),
-            *_left_behind(F.col("target_table")),
+            *_left_behind(),
             F.zeroifnull("stored").alias("stored_rows"),
         )
     )

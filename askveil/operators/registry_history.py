@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from askveil.functions.arrays import Expression, record
 from askveil.functions.policies import STANDARD, Policy
+from askveil.functions.replies import reply
 from askveil.functions.rules import is_phi, is_set, lacks_method
 from askveil.operators.admin_requests import (
     EDITED_ATTRIBUTES,
@@ -31,7 +32,6 @@ from askveil.operators.registry_changes import (
     Change,
     activation_reply,
     as_new_entries,
-    reply,
     rules_after,
     upserted_rule,
     with_rules,
@@ -115,7 +115,7 @@ def _with_past(events: DataFrame, order: list[str]) -> DataFrame:
 def _reply() -> Column:
     kind, is_unknown = F.col("request_kind"), F.isnull("entry")
     return (
-        F.when((kind == "register") & is_unknown, reply(200, F.col("proposal.status")))
+        F.when((kind == "register") & is_unknown, reply(200, "{proposal.status}"))
         .when(kind == "register", reply(200, ALREADY_REGISTERED))
         .when(kind == "activate", activation_reply(F.col("status"), _is_blocked()))
         .when(is_unknown, reply(404, NOT_FOUND))

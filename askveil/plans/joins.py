@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askveil.plans.sizing import busy_keys, is_small, key_hash, shuffle_partitions
+from askveil.plans.sizing import is_small, shuffle_partitions, splits_per_key
 
 
 def join_lookup(
@@ -41,21 +41,9 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), keys, how)
 
     sample = rows.select(*keys) if key_sample is None else key_sample
-    splits = _splits_per_key(sample)
+    # Several parts per partition, as the parts of one key may land in the same partition.
+    splits = splits_per_key(sample, 4 * shuffle_partitions(rows))
     spread_by = F.spark_partition_id() if salt is None else salt
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), splits))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def _splits_per_key(sample: DataFrame) -> Column:
-    """An expression over the sample's columns for the number of parts that a key is cut into."""
-    busy = busy_keys(sample)
-    if not busy:
-        return F.lit(1)
-    # Several parts per partition, as the parts of one key may land in the same partition.
-    most = 4 * shuffle_partitions(sample)
-    parts = F.map_from_arrays(
-        F.lit(list(busy)).cast("array<bigint>"), F.lit([min(most, n) for n in busy.values()])
-    )
-    return F.ifnull(F.try_element_at(parts, key_hash(sample.columns)), F.lit(1))

@@ -113,7 +113,7 @@ def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFra
     # These ids are consecutive within a slice, and fixed for good once they are written.
     sliced = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
     extents = sliced.groupBy("_slice").agg(F.min(name), F.count("*")).collect()
-    shifts, following = [0] * _slice_count(rows), 1
+    shifts, following = [0] * (1 + max((index for index, *_ in extents), default=0)), 1
     for index, first_id, size in sorted(extents):
         shifts[index] = following - first_id
         following += size
@@ -122,8 +122,10 @@ def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFra
 
 
 def _slice_count(rows: DataFrame) -> int:
-    """Several slices per partition where it matters, as some will land in the same one."""
-    return min(MOST_SLICES, shuffle_partitions(rows) * (1 if is_small(rows) else 4))
+    if is_small(rows):
+        return rows.sparkSession.sparkContext.defaultParallelism
+    # Several slices per partition, as some of them will land in the same one.
+    return min(MOST_SLICES, 4 * shuffle_partitions(rows))
 
 
 def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:

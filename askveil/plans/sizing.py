@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 ROWS_PER_SPLIT_SETTING = "spark.askveil.rowsPerSplit"
 DEFAULT_ROWS_PER_SPLIT = 10_000
 MOST_BUSY_KEYS = 100
+MOST_FOLDER_SPLITS = 32
 
 
 def _settings(rows: DataFrame) -> JavaObject:
@@ -57,6 +58,17 @@ def busy_keys(sample: DataFrame) -> dict[int, int]:
     return dict(counts.where("tasks > 1").orderBy(F.desc("tasks")).take(MOST_BUSY_KEYS))
 
 
+def splits_per_key(sample: DataFrame, most: int) -> Column:
+    """An expression over the sample's columns for the number of parts to cut each key into."""
+    busy = busy_keys(sample)
+    if not busy:
+        return F.lit(1)
+    parts = F.map_from_arrays(
+        F.lit(list(busy)).cast("array<bigint>"), F.lit([min(most, n) for n in busy.values()])
+    )
+    return F.ifnull(F.try_element_at(parts, key_hash(sample.columns)), F.lit(1))
+
+
 def _over_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
@@ -76,9 +88,13 @@ def without_copies(rows: DataFrame, *key: str) -> DataFrame:
     return (_over_all_cores(rows, key) if is_small(rows) else rows).dropDuplicates(list(key))
 
 
-def cluster_by(rows: DataFrame, *columns: str) -> DataFrame:
+def cluster_by(rows: DataFrame, column: str, key_sample: DataFrame) -> DataFrame:
     """Bring together the rows of each output folder, so that a write makes few, full files.
 
-    Adaptive execution splits the rows of a large folder over as many tasks as they need.
+    The rows of keys that are busy in ``key_sample`` are salted into a few parts, so that one task
+    does not write most of a mid-sized batch. Adaptive execution splits large parts further.
     """
-    return _over_all_cores(rows, columns) if is_small(rows) else rows.hint("rebalance", *columns)
+    if is_small(rows):
+        return _over_all_cores(rows, [column])
+    salt = F.pmod(F.spark_partition_id(), splits_per_key(key_sample, MOST_FOLDER_SPLITS))
+    return rows.withColumn("_salt", salt).hint("rebalance", column, "_salt").drop("_salt")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,6 +52,11 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(rows, scratch / "rows")
 
 
+def staged_if_large(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """``reusable`` for the length of a ``with`` block."""
+    return nullcontext(rows) if is_small(rows) else staged(rows)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
     """Submit independent Spark actions side by side. Waits for all, then raises any failure."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

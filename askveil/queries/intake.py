@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askveil.functions.text import fill, stable_uuid
+from askveil.functions.text import stable_uuid
 from askveil.jobs.intake import Intake
 from askveil.jobs.maintenance import adopt_rows
 from askveil.operators import admission, layers, notices, stored, submissions
 from askveil.operators.admin_requests import registration_alerts, registrations
-from askveil.operators.registry import current_forms
+from askveil.operators.registry import current_forms, table_name
 from askveil.operators.registry_changes import activate, register
 from askveil.plans.ordered import latest
 from askveil.queries.common import BATCH, output_lake
@@ -98,7 +98,7 @@ def ingest_raw_layer(spark: SparkSession, data_dir: str, output: str | None = No
     return layers.field_rows(stored.typed_rows(raw)).select(
         "delivery_id",
         "pos",
-        fill("{target_table}_raw").alias("table_name"),
+        table_name("raw"),
         "form_id",
         F.when(response_id != stable_uuid(F.col("row_id")), response_id).alias("given_id"),
         response_id,
@@ -117,7 +117,7 @@ def ingest_curated_layer(
     return layers.field_rows(curated).select(
         "delivery_id",
         "pos",
-        fill("{target_table}_curated").alias("table_name"),
+        table_name("curated"),
         "form_id",
         "submitted_at",
         "respondent_email",
@@ -133,7 +133,7 @@ def append_raw_layer(spark: SparkSession, data_dir: str, output: str | None = No
     intake = Intake(lake, tables.form_registry)
     intake.process_deliveries(tables.deliveries, BATCH)
     intake.process_deliveries(tables.deliveries, BATCH)
-    by_table = lake.raw.read().groupBy(fill("{target_table}_raw").alias("table_name"))
+    by_table = lake.raw.read().groupBy(table_name("raw"))
     return by_table.agg(
         F.count_if(F.isnull("delivery_id")).alias("old_rows"),
         F.count("delivery_id").alias("new_rows"),

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from askveil.functions.encryption import KeyRing
 from askveil.functions.policies import BLANKING, FAIL_CLOSED, GRANULAR, GUIDED
-from askveil.functions.text import fill
 from askveil.jobs import curation
 from askveil.jobs.registry import edit_rules
 from askveil.operators import stored
 from askveil.operators.columns import hash_columns
 from askveil.operators.layers import field_rows
-from askveil.operators.registry import current_forms, resolve_methods
+from askveil.operators.registry import current_forms, resolve_methods, table_name
 from askveil.operators.registry_changes import edited_form_ids
 from askveil.queries.common import BATCH, numeric_row_id, output_lake, raw_and_forms
 from askveil.sources.tables import Tables
@@ -108,7 +107,7 @@ def rebuild_curated(spark: SparkSession, data_dir: str, output: str | None = Non
     return field_rows(lake.curated.read()).select(
         numeric_row_id(),
         "pos",
-        fill("{target_table}_curated").alias("table_name"),
+        table_name("curated"),
         "form_id",
         "response_id",
         "respondent_email",

@@ -98,11 +98,16 @@ class StoredTable:
 
         Rows that are already ``clustered`` by the ``split_by`` column are not shuffled again.
         """
-        self._publish(self._writer(rows, clustered), "append", name)
+        self._publish(self._writer(rows, None if clustered else rows), "append", name)
 
-    def replace(self, rows: DataFrame, name: str | None = None) -> None:
-        """Put ``rows`` in place of all rows, unless a batch of this name has been written."""
-        self._publish(self._writer(rows), "replace", name)
+    def replace(
+        self, rows: DataFrame, name: str | None = None, *, made_from: DataFrame | None = None
+    ) -> None:
+        """Put ``rows`` in place of all rows, unless a batch of this name has been written.
+
+        If the rows are costly to compute, the large parts are found in what they are ``made_from``.
+        """
+        self._publish(self._writer(rows, rows if made_from is None else made_from), "replace", name)
 
     def patch(self, stale: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite just the folders in which some rows lie, and swap them all in at once.
@@ -113,7 +118,7 @@ class StoredTable:
         """
         folders = [folder for (folder,) in stale.select("folder").distinct().collect()]
         affected = self.read_located().where(_lies_in(folders)).drop("folder")
-        self._publish(self._writer(rewrite(affected)), "patch", None, folders)
+        self._publish(self._writer(rewrite(affected), affected), "patch", None, folders)
 
     def read(self, *, version: int | None = None, merge_schema: bool = False) -> DataFrame:
         """The table's rows.
@@ -171,12 +176,15 @@ class StoredTable:
         places = (*self.location.drafts(), *(self.location / folder for folder in unread))
         return sorted(place.path for place in places if place.exists())
 
-    def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, sample: DataFrame | None) -> DataFrameWriter:
+        """A writer that first clusters the rows by the ``sample``'s parts, if there is one."""
         rows = self.conform(rows)
         if self.split_by is None:
             return rows.write
         rows = rows.withColumn("part", part_of(F.col(self.split_by)))
-        return (rows if clustered else cluster_by(rows, "part")).write.partitionBy("part")
+        if sample is not None:
+            rows = cluster_by(rows, "part", sample.select(self.split_by))
+        return rows.write.partitionBy("part")
 
     def _publish(
         self, writer: DataFrameWriter, mode: str, name: str | None, patched: Sequence[str] = ()

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,21 @@ from askveil.streaming.runner import StreamSettings
 StreamJob = Callable[[DataFrame, StreamSettings], StreamingQuery]
 
 
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A session like the given one, but with at most one shuffle partition per core.
+
+    Each partition of a stream's state is committed with every micro-batch, and none is ever merged.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", min(partitions, cores))
+    return session
+
+
 class Replay:
     """Lands a table's rows, unchanged, as files in numbered waves.
 
@@ -23,7 +38,7 @@ class Replay:
 
     def __init__(self, rows: DataFrame, wave: Column) -> None:
         self._folder = Scratch(rows.sparkSession, "replay")
-        self._schema = rows.schema
+        self._session, self._schema = _stream_session(rows.sparkSession), rows.schema
         waiting = (self._folder / "waiting").path
         rows.withColumn("wave", wave).write.partitionBy("wave").parquet(waiting)
         (self._folder / "landed").make_folder()
@@ -37,7 +52,7 @@ class Replay:
     @contextmanager
     def running(self, job: StreamJob) -> Iterator[StreamingQuery]:
         """Run the job for the length of a ``with`` block. Each run resumes from the one before."""
-        reader = self._folder.spark.readStream.schema(self._schema)
+        reader = self._session.readStream.schema(self._schema)
         landed = reader.option("recursiveFileLookup", True).parquet((self._folder / "landed").path)
         query = job(landed, StreamSettings((self._folder / "checkpoint").path, "0 seconds"))
         try:

@@ -1,9 +1,12 @@
-"""Stopping a job at a chosen point, as a lost machine would."""
+"""The things that lost machines do to a job."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Event
 
 import pytest
+from pyspark.sql import SparkSession
 
 from askveil.sources.batches import StoredTable
 from askveil.sources.folders import Location
@@ -22,3 +25,24 @@ def stop_before_publishing(table: StoredTable) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the"):
         patch.setattr(Location, "publish_as", fail_for_table)
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output again and again, as it does when an executor dies."""
+    environment, finished = spark.sparkContext._jsc.sc().env(), Event()
+
+    def lose_output() -> None:
+        # The pauses grow, so that the job gets through on a machine of any speed.
+        pause = 0.1
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.1
+
+    with ThreadPoolExecutor(1) as pool:
+        saboteur = pool.submit(lose_output)
+        try:
+            yield
+        finally:
+            finished.set()
+        saboteur.result()

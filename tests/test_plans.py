@@ -19,6 +19,7 @@ from askveil.plans.ordered import (
     with_row_number,
 )
 from askveil.plans.percentiles import nearest_rank
+from askveil.plans.sizing import cluster_by
 from askveil.queries import intake, reporting, telemetry
 from tests.support import models
 from tests.support.tables import frame, plan_of, tuples
@@ -59,6 +60,11 @@ def test_a_salted_join_spreads_a_busy_key(cluster):
     assert largest_share(join_lookup(rows, lookup, ["key"], "inner", salt="id"), "n") < 0.1
 
 
+def test_a_busy_output_folder_is_written_by_several_tasks(cluster):
+    rows = half_on_one_key(cluster).repartition(32)
+    assert largest_share(cluster_by(rows, "key", rows.select("key")), "id") < 0.1
+
+
 def test_only_a_small_lookup_is_broadcast(spark, large_spark, sample_dir):
     assert "Broadcast" in plan_of(reporting.rating_by_age_band(spark, sample_dir))
     assert "Broadcast" not in plan_of(reporting.rating_by_age_band(large_spark, sample_dir))

@@ -12,6 +12,7 @@ import pytest
 
 from askveil import queries
 from askveil.queries import sql
+from tests.support.faults import losing_shuffle_output
 from tests.support.models import MODELS
 from tests.support.tables import assert_same_rows, dicts, run_sql
 
@@ -67,6 +68,13 @@ def test_result(runs, name, setup):
     assert not [step for step in FORBIDDEN_STEPS if step in plan]
 
 
+@pytest.mark.parametrize("name", ["list_forms", "operation_timeline", "ingest_raw_layer"])
+def test_lost_shuffle_output_does_not_change_a_result(large_spark, awkward_dir, name):
+    with losing_shuffle_output(large_spark):
+        result = dicts(QUERIES[name](large_spark, awkward_dir))
+    assert_same_rows(result, run_sql(awkward_dir, STATEMENTS[name]).to_pylist())
+
+
 def test_every_statement_belongs_to_a_query():
     assert STATEMENTS.keys() | MODELS.keys() | INEXACT == QUERIES.keys()
 
