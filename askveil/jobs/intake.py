@@ -39,12 +39,14 @@ class Intake:
             newest in the lake when the batch first started.
         policy: How curated records are protected.
         curate_all: Whether forms without PHI get curated records too.
+        use_submit_date: Whether passthrough payloads are dated by their body, not their arrival.
     """
 
     lake: Lake
     registry: DataFrame | None = None
     policy: Policy = STANDARD
     curate_all: bool = False
+    use_submit_date: bool = False
 
     def process_deliveries(self, deliveries: DataFrame, batch_name: str) -> None:
         """Store posted responses. A delivery that any earlier batch has seen is passed over."""
@@ -89,7 +91,7 @@ class Intake:
         """Store each delivery under the registry as the admin requests had left it on arrival."""
         if batch := self.lake.begin_intake(batch_name):
             fresh = self._unseen(distinct_deliveries(deliveries), deliveries, "delivery_id")
-            with staged(parse_submissions(fresh)) as submissions:
+            with staged(parse_submissions(fresh, self.use_submit_date)) as submissions:
                 registry = self._registry(batch)
                 judged = judge_as_of_arrival(submissions, registry, requests, self.policy)
                 self._store(judged, submissions, batch)
@@ -103,8 +105,9 @@ class Intake:
         self, arrivals: DataFrame, sample: DataFrame, batch: IntakeBatch, keep_rejected: bool = True
     ) -> None:
         """Judge and store the arrivals. The ``sample``'s ``form_id`` is spread like theirs."""
+        forms = current_forms(self._registry(batch))
         with staged_if_large(sample.select("form_id")) as form_ids:
-            judged = judge(arrivals, current_forms(self._registry(batch)), form_ids, self.policy)
+            judged = judge(arrivals, forms, form_ids, self.policy, self.use_submit_date)
             self._store(judged, form_ids, batch, keep_rejected)
 
     def _without(self, arrivals: DataFrame, outcome: Column) -> DataFrame:

@@ -81,7 +81,11 @@ def likely_forms(deliveries: DataFrame) -> DataFrame:
 
 
 def judge(
-    arrivals: DataFrame, forms: DataFrame, form_sample: DataFrame, policy: Policy = STANDARD
+    arrivals: DataFrame,
+    forms: DataFrame,
+    form_sample: DataFrame,
+    policy: Policy = STANDARD,
+    use_submit_date: bool = False,
 ) -> DataFrame:
     """Parse each payload, look up its form and decide its outcome.
 
@@ -90,9 +94,10 @@ def judge(
         forms: The result of ``current_forms``.
         form_sample: Rows whose ``form_id`` is spread like that of the arrivals, but cheap to read.
         policy: How the accepted answers are to be protected.
+        use_submit_date: As for ``parse_submissions``.
     """
     with_form = join_lookup(
-        parse_submissions(arrivals),
+        parse_submissions(arrivals, use_submit_date),
         forms.select("form_id", form_terms(policy)),
         ["form_id"],
         "left",

@@ -161,7 +161,7 @@ def _usual_envelope(payload: Column) -> Column:
     return F.when(payload.rlike(_USUAL_LAYOUT), sj.read_typed(payload, _USUAL_SCHEMA, read))
 
 
-def _submission(envelope: Column) -> Column:
+def _submission(envelope: Column, use_submit_date: bool) -> Column:
     """What an envelope of either shape says, as the columns that ``parse_submissions`` adds."""
     body, listed = envelope["raw_response"], envelope["answers"]
     is_valid = F.array_size(envelope["errors"]) == 0
@@ -171,6 +171,9 @@ def _submission(envelope: Column) -> Column:
     )
     respondent = F.when(passthrough, body["responder"]).otherwise(envelope["respondent_email"])
     answers = F.when(passthrough, body_answers(body)).otherwise(listed)
+    default_time = F.col("received_at")
+    if use_submit_date:
+        default_time = F.ifnull(instant(body["submitDate"]), default_time)
     not_an_object = F.when(F.isnotnull(sj.parse(F.col("payload"))), F.array(F.lit("payload")))
     return record(
         errors=F.ifnull(envelope["errors"], not_an_object),
@@ -178,22 +181,25 @@ def _submission(envelope: Column) -> Column:
         is_passthrough=passthrough,
         response_id=or_empty(F.when(is_valid, response_id)),
         respondent_email=or_empty(respondent),
-        submitted_at=F.ifnull(envelope["submitted_at"], F.when(passthrough, F.col("received_at"))),
+        submitted_at=F.ifnull(envelope["submitted_at"], F.when(passthrough, default_time)),
         answers=F.ifnull(F.when(is_valid, answers), F.array()),
     )
 
 
 @cache
-def _parsed_payload() -> Column:
+def _parsed_payload(use_submit_date: bool) -> Column:
     payload = F.col("payload")
-    return bind(F.coalesce(_usual_envelope(payload), _any_envelope(payload)), _submission)
+    envelope = F.coalesce(_usual_envelope(payload), _any_envelope(payload))
+    return bind(envelope, lambda content: _submission(content, use_submit_date))
 
 
-def parse_submissions(deliveries: DataFrame) -> DataFrame:
+def parse_submissions(deliveries: DataFrame, use_submit_date: bool = False) -> DataFrame:
     """Parse and validate each ``payload``. Bad input becomes a verdict, never an exception.
 
     Args:
         deliveries: Rows with ``payload`` and ``received_at``. All columns are kept.
+        use_submit_date: Whether a passthrough payload without a time is dated by its body's
+            ``submitDate``, where that is a time, rather than by its arrival.
 
     Returns:
         The rows plus ``errors`` (null if the payload is not JSON), ``form_id``, ``is_passthrough``,
@@ -202,7 +208,7 @@ def parse_submissions(deliveries: DataFrame) -> DataFrame:
     """
     faults = F.array_size("errors")
     verdict = F.when(faults == 0, VALID).when(faults > 0, INVALID).otherwise(NOT_JSON)
-    return unpack_once(deliveries, _parsed_payload()).withColumn("verdict", verdict)
+    return unpack_once(deliveries, _parsed_payload(use_submit_date)).withColumn("verdict", verdict)
 
 
 def answer_rows(submissions: DataFrame, *columns: str) -> DataFrame:

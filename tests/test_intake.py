@@ -105,6 +105,19 @@ def test_a_rebuild_gives_what_the_intake_gave(spark, lake):
     assert "@" not in str(ingested)
 
 
+def test_a_passthrough_response_can_be_dated_by_its_body(spark, lake):
+    payloads = {
+        n: json.dumps({"form_id": "visit", "raw_response": {"submitDate": date, "q2": "5"}})
+        for n, date in enumerate(["2026-01-01T08:00:00Z", "yesterday"])
+    }
+    intake = Intake(lake, clinic.registry(spark), use_submit_date=True)
+    intake.process_deliveries(clinic.deliveries(spark, payloads), "b")
+    assert tuples(lake.raw.read().select("delivery_id", "submitted_at")) == [
+        (0, "2026-01-01T08:00:00+00:00"),
+        (1, NOON.isoformat()),
+    ]
+
+
 def test_a_replay_recovers_a_response_once(spark, lake):
     Intake(lake, clinic.registry(spark)).process_deliveries(clinic.deliveries(spark, PAYLOADS), "b")
     for batch in ("replay-1", "replay-2"):
