@@ -24,6 +24,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
+    def qualified(self) -> str:
+        """The path with its file system named, so that it means the same on every machine."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         file_system, path = self._resolve()
@@ -61,10 +66,14 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small text file. Never overwrites."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. Never overwrites."""
         file_system, path = self._resolve()
         stream = file_system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -79,7 +88,7 @@ class Location:
 
 
 class Scratch(Location):
-    """A new folder under ``spark.checkpoint.dir``.
+    """A new folder under ``spark.checkpoint.dir`` that only its owner may open.
 
     It is removed at the end of its ``with`` block if it has one, and else with the application.
     """
@@ -88,7 +97,9 @@ class Scratch(Location):
         shared = Location(spark, _shared_folder(spark))
         super().__init__(spark, (shared / f"askveil-{purpose}-{uuid.uuid4().hex}").path)
         file_system, path = self._resolve()
-        file_system.mkdirs(path)
+        owner_only = getattr(spark._jvm, "org.apache.hadoop.fs.permission.FsPermission")("700")
+        file_system.mkdirs(path.getParent())
+        file_system.mkdirs(path, owner_only)
         file_system.deleteOnExit(path)
 
     def __enter__(self) -> "Scratch":
