@@ -8,7 +8,7 @@ chain or one huge star, so the steps are logarithmic in number and ever cheaper.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askveil.plans.joins import join_lookup
@@ -20,10 +20,16 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("one <> other").select(*ends).distinct())
 
 
+def _rank(node: str, step: int) -> Column:
+    # The first step goes by the nodes' own order, which settles at once the usual stars whose
+    # edges all point to their lowest node.
+    return F.xxhash64(F.lit(step), node) if step else F.lit(0)
+
+
 def _merges(edges: DataFrame, step: int) -> DataFrame:
     """For each node, the lowest-ranked among itself and its neighbours."""
     one, other = (
-        F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node"))
+        F.struct(_rank(end, step).alias("rank"), F.col(end).alias("node"))
         for end in ("one", "other")
     )
     offers = edges.select(
