@@ -2,7 +2,9 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 from weakref import WeakSet
 
@@ -62,6 +64,22 @@ def _value_bytes(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).fill_null(0).to_numpy()
 
 
+def in_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Batches:
+    """One batch for each group of rows that are sorted by numeric keys. Groups must be bounded."""
+    for _, parts in groupby(_key_slices(batches, keys), itemgetter(0)):
+        yield pa.concat_batches([rows for _, rows in parts])
+
+
+def _key_slices(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[list, pa.RecordBatch]]:
+    for batch in filter(len, batches):
+        values = np.column_stack([batch[key] for key in keys])
+        changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        for start, end in pairwise([0, *changes, len(batch)]):
+            yield values[start].tolist(), batch[start:end]
+
+
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a task that needs this package."""
     _ship_package(rows.sparkSession)
