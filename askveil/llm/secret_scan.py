@@ -37,6 +37,9 @@ PLAIN_KINDS = tuple(_PLAIN)
 _LEAST_KEY_BYTES = 39
 _MOST_WRAPPINGS = 3
 
+# Encoders wrap at 60 to 128 digits. A longer line is taken to be complete in itself.
+_WIDEST_WRAP = 128
+
 _DIGIT = "[A-Za-z0-9+/_-]"
 # A line break, also as it is escaped in JSON, with the next line's indentation.
 _BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*+"
@@ -105,7 +108,7 @@ def _blocks(lines: list[re.Match]) -> Iterator[list[re.Match]]:
     """Group lines as an encoder wraps them: some of one width, and then perhaps a shorter one."""
     block: list[re.Match] = []
     for line in lines:
-        if block and not len(line[1]) <= len(block[-1][1]) == len(block[0][1]):
+        if block and not len(line[1]) <= len(block[-1][1]) == len(block[0][1]) <= _WIDEST_WRAP:
             yield block
             block = []
         block.append(line)
