@@ -4,8 +4,8 @@ A record hashes to one of some thousand slots, and a small stored map says which
 slot. Balancing looks only at the bytes per slot. Rebalancing, after the data has grown or for
 another number of shards, edits a few entries of the map, and all other records stay where they are.
 
-Equal texts share a slot, so that a shard holds all copies of its texts. Where that would make one
-slot larger than a whole shard should be, the map marks it as scattered, and its records go to the
+Equal texts share a slot, so that a shard holds all copies of its texts. If the copies of one text
+are larger than a whole shard should be, the map marks that text as scattered, and they go to the
 slots that their ids hash to instead.
 """
 
@@ -25,7 +25,7 @@ MOST_SLOTS = 1 << 18
 TOLERANCE = 0.01
 
 _VERSION = "version="
-_STORED = "virtual_slot int, shard int, is_scattered boolean, shards int"
+_STORED = "virtual_slot int, shard int, scattered array<bigint>, shards int"
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ class SlotMap:
     Attributes:
         shards: The number of shards.
         shard_of_slot: One entry per slot. Their number never changes.
-        scattered: The slots whose records are placed by id instead of by text.
+        scattered: The ``text_hash`` of each text whose copies are placed by id.
     """
 
     shards: int
@@ -67,7 +67,7 @@ class SlotMap:
         slots = len(self.shard_of_slot)
         by_text = F.pmod("text_hash", slots).cast("int")
         by_id = F.pmod(F.xxhash64("doc_id", "text_hash"), slots).cast("int")
-        slot = F.when(by_text.isin(sorted(self.scattered)), by_id).otherwise(by_text)
+        slot = F.when(F.col("text_hash").isin(sorted(self.scattered)), by_id).otherwise(by_text)
         placed = records.withColumn("virtual_slot", slot)
         return placed.withColumn("shard", _entry(self.shard_of_slot, F.col("virtual_slot")))
 
@@ -114,13 +114,16 @@ def _check_counts(shards: int, slots: int) -> None:
 
 
 def _weigh(records: DataFrame, slot_map: SlotMap) -> tuple[SlotMap, list[int]]:
-    """The map with its oversized slots scattered, and the bytes in each slot after that."""
+    """The map with oversized groups of copies scattered, and the bytes in each slot after that."""
     sizes = _slot_sizes(records, slot_map)
     fair_share = sum(sizes) / slot_map.shards
-    oversized = {slot for slot, size in enumerate(sizes) if size > fair_share}
-    if oversized <= slot_map.scattered:
+    crowded = [slot for slot, size in enumerate(sizes) if size > fair_share]
+    if not crowded:
         return slot_map, sizes
-    slot_map = replace(slot_map, scattered=slot_map.scattered | oversized)
+    # There are fewer such groups than shards, as each is larger than a shard's share.
+    groups = slot_map.assign(records).where(F.col("virtual_slot").isin(crowded)).groupBy("text_hash")
+    oversized = groups.agg(F.sum("size").alias("size")).where(F.col("size") > fair_share).collect()
+    slot_map = replace(slot_map, scattered=slot_map.scattered.union(dict(oversized)))
     return slot_map, _slot_sizes(records, slot_map)
 
 
@@ -186,11 +189,12 @@ class SlotMapStore:
     def save(self, slot_map: SlotMap) -> int:
         """Publish a map in one step, and return its version."""
         root, version = Location(self.spark, self.folder), self.version() + 1
-        slot = F.col("id").cast("int")
-        entries = self.spark.range(0, len(slot_map.shard_of_slot), numPartitions=1).select(
+        slot, slots = F.col("id").cast("int"), len(slot_map.shard_of_slot)
+        scattered = F.lit(sorted(slot_map.scattered)).cast("array<bigint>")
+        entries = self.spark.range(0, slots, numPartitions=1).select(
             slot.alias("virtual_slot"),
             _entry(slot_map.shard_of_slot, slot).alias("shard"),
-            slot.isin(sorted(slot_map.scattered)).alias("is_scattered"),
+            F.filter(scattered, lambda text: F.pmod(text, slots) == slot).alias("scattered"),
             F.lit(slot_map.shards).alias("shards"),
         )
         draft = root.draft()
@@ -202,7 +206,7 @@ class SlotMapStore:
         """The newest map, or the one of the given version."""
         path = Location(self.spark, self.folder) / f"{_VERSION}{version or self.version()}"
         entries = sorted(self.spark.read.schema(_STORED).parquet(path.path).collect())
-        scattered = frozenset(entry.virtual_slot for entry in entries if entry.is_scattered)
+        scattered = frozenset(text_hash for entry in entries for text_hash in entry.scattered)
         return SlotMap(entries[0].shards, tuple(entry.shard for entry in entries), scattered)
 
 
