@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askveil.plans.joins import join_lookup
-from askveil.plans.staging import reusable
+from askveil.plans.sizing import busy_keys, is_small
+from askveil.plans.staging import materialize, reusable
 
-BINS_PER_DOUBLING = 256
+# The first bins span about 0.3% of a value. A bin that is too full is cut by the next setting.
+BINS_PER_DOUBLING = (2**8, 2**20, 2**32, 2**44)
 
 
-def _bin_of(value: Column) -> Column:
-    """A bin that grows with the value and spans about 0.3% of it, whatever its unit."""
-    return F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * BINS_PER_DOUBLING)
+def _bin_of(value: Column, bins: int) -> Column:
+    """A bin that grows with the value, whatever its unit."""
+    return F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * bins)
 
 
 def _holding_rank(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -30,20 +32,26 @@ def nearest_rank(
 
     Spark's exact percentile holds all of a group's values in one task's memory. Here a histogram
     finds the one narrow bin that holds the rank, and only that bin's distinct values are sorted.
+    Where they are still many, as when values bunch at a time-out, finer bins follow.
+
     Groups without values give no row. Keys must not be null.
     """
-    distinct_values = reusable(
+    candidates = reusable(
         rows.where(F.isnotnull(value))
         .groupBy(*keys, F.col(value).alias(name))
-        .agg(F.count("*").alias("_count"))
-        .withColumn("_bin", _bin_of(F.col(name)))
-    )
-    histogram = (
-        distinct_values.groupBy(*keys, "_bin")
-        .agg(F.sum("_count").alias("_count"))
-        .withColumn("_total", F.sum("_count").over(Window.partitionBy(*keys)))
-        .withColumn("_rank", F.expr(f"({percent:d} * _total + 99) div 100"))
+        .agg(F.count("*").alias("_count"), F.lit(None).cast("bigint").alias("_rank"))
     )
-    chosen_bins = _holding_rank(histogram, keys, "_bin").select(*keys, "_bin", "_rank")
-    candidates = join_lookup(distinct_values, chosen_bins, [*keys, "_bin"], "inner", salt=name)
+    for level, bins in enumerate(BINS_PER_DOUBLING):
+        if level and (is_small(rows) or not busy_keys(candidates.select(*keys))):
+            break
+        binned = candidates.withColumn("_bin", _bin_of(F.col(name), bins))
+        histogram = (
+            binned.groupBy(*keys, "_bin", "_rank")
+            .agg(F.sum("_count").alias("_count"))
+            .withColumn("_total", F.sum("_count").over(Window.partitionBy(*keys)))
+            .withColumn("_rank", F.expr(f"ifnull(_rank, ({percent:d} * _total + 99) div 100)"))
+        )
+        chosen = _holding_rank(histogram, keys, "_bin").select(*keys, "_bin", "_rank")
+        inside = join_lookup(binned.drop("_rank"), chosen, [*keys, "_bin"], "inner", salt=name)
+        candidates = inside if is_small(rows) else materialize(inside)
     return _holding_rank(candidates, keys, name).select(*keys, name)
