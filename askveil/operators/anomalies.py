@@ -2,7 +2,8 @@
 
 Activity is reduced to counts per signal, subject and period. What is normal for a subject is
 learned from its *other* periods, so a spike cannot hide by raising its own baseline. Periods
-without activity count as zeros without ever being generated.
+without activity count as zeros without ever being generated. A subject with too short a history is
+compared with the other subjects instead, and a new privileged grant is reported whatever its size.
 """
 
 from datetime import timedelta
@@ -15,12 +16,15 @@ from askveil.functions.text import any_phrase
 from askveil.functions.times import window_start
 from askveil.operators.access import PRIVILEGED_ROLES
 from askveil.operators.telemetry import DAY, tidy
+from askveil.plans.joins import join_lookup
 from askveil.plans.staging import reusable
 
 HOUR = timedelta(hours=1)
 SERVICE = "service"
 
 THRESHOLD = 4.0
+
+# How many other periods a subject needs before it is judged by its own history.
 MIN_HISTORY = 3
 
 
@@ -68,15 +72,38 @@ def traffic_counts(requests: DataFrame, logs: DataFrame) -> DataFrame:
     return counts.withColumn("periods", days)
 
 
-def privilege_counts(roles: DataFrame) -> DataFrame:
-    """The access signals per day: a workspace's privileged roles, and a principal's workspaces."""
+def privilege_holders(roles: DataFrame) -> DataFrame:
+    """The ``holders`` of privileged roles in each readable snapshot, with its day."""
     day = window_start(F.col("fetched_at"), DAY).alias("period_start")
     privileged = F.filter("assignments", lambda item: item["assigned_role"].isin(*PRIVILEGED_ROLES))
-    audits = reusable(
+    return reusable(
         roles.where("assignments IS NOT NULL").select(
             "workspace_id", day, privileged["principal_id"].alias("holders")
         )
     )
+
+
+def first_grants(audits: DataFrame) -> DataFrame:
+    """Per principal and day, the audited workspaces in which it holds a privilege for the first time.
+
+    A workspace's first audit shows only what was there before, so it reports nothing.
+    """
+    since = audits.groupBy("workspace_id").agg(F.min("period_start").alias("audited_since"))
+    firsts = (
+        audits.withColumn("subject", F.explode(F.array_remove("holders", "")))
+        .groupBy("workspace_id", "subject")
+        .agg(F.min("period_start").alias("period_start"))
+    )
+    return (
+        join_lookup(firsts, since, ["workspace_id"], "inner", salt="subject")
+        .where("period_start > audited_since")
+        .groupBy(F.lit("first_privileged_grant").alias("signal"), "subject", "period_start")
+        .agg(F.count("*").alias("observed"), F.lit("rule").alias("baseline"))
+    )
+
+
+def privilege_counts(audits: DataFrame) -> DataFrame:
+    """The access signals per day: a workspace's privileged roles, and a principal's workspaces."""
     per_workspace = (
         audits.groupBy(F.col("workspace_id").alias("subject"), "period_start")
         .agg(F.max(F.array_size("holders")).alias("observed"))
@@ -93,35 +120,60 @@ def privilege_counts(roles: DataFrame) -> DataFrame:
     return per_workspace.unionByName(per_principal)
 
 
-def unusual_periods(counts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def unusual_periods(
+    counts: DataFrame, threshold: float = THRESHOLD, min_history: int = MIN_HISTORY
+) -> DataFrame:
     """The periods whose count lies more than ``threshold`` deviations above normal.
 
     Hourly counts are compared with the same hour of other days. Counts are compared as
     ``2 * sqrt(count)``, on which scale chance alone gives a deviation of about 1 whatever the
     volume; a subject that varies more than that is given the room it has shown it needs.
 
+    The ``baseline`` says what a period was compared with: its subject's ``history``, or else its
+    ``peers``, the other subjects of its signal. With too few of both it is ``unscored``, and is
+    always returned.
+
     Args:
         counts: Rows of ``signal``, ``subject``, ``period_start``, ``observed`` and ``periods``.
         threshold: The score above which a period is reported.
+        min_history: The fewest periods that make a baseline.
     """
-    time_of_day = F.pmod(F.unix_seconds("period_start"), F.lit(int(DAY.total_seconds())))
-    # At most one row per day, however busy the subject is.
-    peers = Window.partitionBy("signal", "subject", time_of_day)
-    observed, others = F.col("observed"), F.col("periods") - 1
-
-    def mean_of_others(value: Column) -> Column:
-        return F.try_divide(F.sum(value).over(peers) - value, others)
+    observed, seconds = F.col("observed"), int(DAY.total_seconds())
+    levels = reusable(
+        counts.withColumns(
+            {
+                "time_of_day": F.pmod(F.unix_seconds("period_start"), F.lit(seconds)),
+                "level": 2 * F.sqrt(observed),
+                "rows": F.lit(1),
+            }
+        )
+    )
+    sums = (F.sum(name).alias(f"all_{name}") for name in ("rows", "level", "observed"))
+    alike = ["signal", "time_of_day"]
+    pooled = join_lookup(levels, levels.groupBy(*alike).agg(*sums), alike, "inner", salt="subject")
 
-    level = 2 * F.sqrt(observed)
-    normal = mean_of_others(level)
-    deviation = F.sqrt(F.greatest(mean_of_others(4 * observed) - normal * normal, F.lit(1.0)))
-    scored = counts.select(
+    # At most one row per day, however busy the subject is.
+    own = Window.partitionBy("subject", *alike)
+    has_history = F.col("periods") > min_history
+    peers = F.col("all_rows") - F.sum("rows").over(own)
+    others = F.when(has_history, F.col("periods") - 1).when(peers >= min_history, peers)
+
+    def mean_of_others(name: str) -> Column:
+        of_subject = F.sum(name).over(own)
+        rest = F.when(has_history, of_subject - F.col(name))
+        return F.try_divide(rest.otherwise(F.col(f"all_{name}") - of_subject), others)
+
+    normal, expected = mean_of_others("level"), mean_of_others("observed")
+    deviation = F.sqrt(F.greatest(4 * expected - normal * normal, F.lit(1.0)))
+    baseline = F.when(has_history, "history").when(F.isnull(others), "unscored").otherwise("peers")
+    scored = pooled.select(
         "signal",
         "subject",
         "period_start",
         observed,
-        F.round(mean_of_others(observed), 4).alias("expected"),
-        F.round((level - normal) / deviation, 4).alias("score"),
-        others.alias("compared_with"),
+        F.round(expected, 4).alias("expected"),
+        F.round((F.col("level") - normal) / deviation, 4).alias("score"),
+        F.zeroifnull(others).alias("compared_with"),
+        baseline.alias("baseline"),
     )
-    return scored.where((F.col("score") > threshold) & (F.col("compared_with") >= MIN_HISTORY))
+    return scored.where((F.col("score") > threshold) | F.isnull("score"))

@@ -86,10 +86,15 @@ def rows_for_principal(
 
 
 def detect_anomalous_activity(
-    spark: SparkSession, data_dir: str, threshold: float = anomalies.THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = anomalies.THRESHOLD,
+    min_history: int = anomalies.MIN_HISTORY,
 ) -> DataFrame:
     """The hours and days with unusual traffic, failures, refusals, warnings or privileged roles."""
     tables = Tables(spark, data_dir)
     traffic = anomalies.traffic_counts(tables.app_requests, tables.app_logs)
-    privileges = anomalies.privilege_counts(_roles(spark, data_dir))
-    return anomalies.unusual_periods(traffic.unionByName(privileges), threshold)
+    audits = anomalies.privilege_holders(_roles(spark, data_dir))
+    counts = traffic.unionByName(anomalies.privilege_counts(audits))
+    unusual = anomalies.unusual_periods(counts, threshold, min_history)
+    return unusual.unionByName(anomalies.first_grants(audits), allowMissingColumns=True)

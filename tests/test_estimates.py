@@ -11,6 +11,7 @@ import pytest
 
 from askveil.operators import classification
 from askveil.operators.privacy import audit_sample
+from askveil.operators.anomalies import unusual_periods
 from askveil.operators.registry import current_forms
 from askveil.queries import access, drift, privacy, reporting, sql, telemetry
 from askveil.sources.lake import Lake
@@ -174,7 +175,12 @@ def test_planted_anomalies_are_found_and_the_daily_rhythm_is_not(spark, tmp_path
         role_snapshots=audits,
     )
     day = spike.replace(hour=0)
-    assert [row[:3] for row in tuples(access.detect_anomalous_activity(spark, tables))] == [
+    found = [row[:3] for row in tuples(access.detect_anomalous_activity(spark, tables))]
+    assert {row[1:] for row in found if row[0] == "first_privileged_grant"} == {
+        ("roamer", MARCH + timedelta(4)),
+        *((str(member), MARCH + timedelta(5)) for member in range(2, 25)),
+    }
+    assert [row for row in found if row[0] != "first_privileged_grant"] == [
         ("access_warnings", "service", spike),
         ("denied_requests", "dormant", day),
         ("form_traffic", "dormant", day),
@@ -183,3 +189,11 @@ def test_planted_anomalies_are_found_and_the_daily_rhythm_is_not(spark, tmp_path
         ("service_failures", "service", spike),
         ("service_traffic", "service", spike),
     ]
+
+
+def test_a_subject_without_a_history_is_compared_with_its_peers_or_marked(spark):
+    rows = [("roles", f"usual-{n}", MARCH, 3, 1) for n in range(9)]
+    rows += [("roles", "crowded", MARCH, 60, 1), ("lonely", "only", MARCH, 5, 1)]
+    schema = "signal string, subject string, period_start timestamp, observed bigint, periods bigint"
+    found = unusual_periods(frame(spark, rows, schema)).select("subject", "expected", "baseline")
+    assert tuples(found) == [("crowded", 3.0, "peers"), ("only", None, "unscored")]
