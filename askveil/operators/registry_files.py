@@ -32,12 +32,13 @@ FIELD_KEYS = ("question_id", "field_name", "contains_phi", "deid_method", "field
 
 # Further keys that hand-written documents use. They are kept where usable and never refuse a file.
 ENTRY_NOTES = ("department", "owner_email", "created_date")
+FLAG_NOTES = ("link_records", "need_original", "need_aggregates", "deprecated")
 FIELD_NOTES = (
     "question_text",
     "data_type",
     "sensitivity",
     "de_identification",
-    "deprecated",
+    *FLAG_NOTES,
     "deprecated_date",
 )
 METHOD_KEYS = ("method", "granularity", "replacement")
@@ -68,7 +69,7 @@ def _load_field(field: Column) -> Column:
             deid_method=F.ifnull(sj.text(field["deid_method"]), sj.text(method["method"])),
             granularity=sj.text(method["granularity"]),
             replacement=sj.text(method["replacement"]),
-            deprecated=sj.is_true(field["deprecated"]),
+            **{key: F.when(sj.is_boolean(field[key]), sj.is_true(field[key])) for key in FLAG_NOTES},
             deprecated_date=leading_date(sj.text(field["deprecated_date"])),
         )
 
@@ -123,10 +124,11 @@ def refused_files(loaded: DataFrame) -> DataFrame:
     return loaded.where("entries IS NULL").select("file_id", "uploaded_at")
 
 
-def merge_entries(registry: DataFrame, entries: DataFrame) -> DataFrame:
+def merge_entries(registry: DataFrame, entries: DataFrame, keep_notes: bool = False) -> DataFrame:
     """Upsert ``loaded_entries`` into the registry's current entries; the newest file wins.
 
-    A known form keeps its place, and its department, owner and creation date unless they are given.
+    An upload replaces a form's entry as a whole, in its old place. With ``keep_notes``, the old
+    department, owner and creation date stay unless the upload gives them.
 
     Returns:
         The registry's columns, plus ``merge_action`` and the ``file_id`` that supplied the form.
@@ -138,27 +140,38 @@ def merge_entries(registry: DataFrame, entries: DataFrame) -> DataFrame:
     )
     last_entry = registry.agg(F.zeroifnull(F.max("entry_no"))).scalar()
     action = F.when(F.isnull("file_id"), "kept").when(F.isnull("entry_no"), "inserted")
+
+    def merged(name: str) -> Column:
+        is_given = F.isnotnull(f"upload.{name}" if keep_notes else "file_id")
+        return F.when(is_given, F.col(f"upload.{name}")).otherwise(F.col(name))
+
     return (
         latest(registry, ["form_id"], ["entry_no"])
         .join(uploads, "form_id", "full")
         .withColumn("merge_action", action.otherwise("updated"))
         .withColumn("entry_no", F.ifnull("entry_no", last_entry + F.col("upload_no")))
-        .withColumns({name: F.ifnull(f"upload.{name}", name) for name in supplied})
+        .withColumns({name: merged(name) for name in supplied})
         .select(*registry.columns, "merge_action", "file_id")
     )
 
 
 def as_documents(registry: DataFrame, entries_each: int = ENTRIES_PER_DOCUMENT) -> DataFrame:
-    """The whole registry as documents of bounded size: rows of ``first_entry`` and ``forms``."""
+    """The whole registry as documents of bounded size: rows of ``first_entry`` and ``forms``.
+
+    Every attribute is written, so uploading the documents again protects exactly as before.
+    """
 
     def as_field(rule: Column) -> Column:
-        return record(**{key: rule[key] for key in FIELD_KEYS} | {"contains_phi": is_phi(rule)})
+        details = record(granularity=rule["granularity"], replacement=rule["replacement"])
+        derived = {"contains_phi": is_phi(rule), "de_identification": details}
+        return record(**{key: derived.get(key, rule[key]) for key in FIELD_KEYS + FIELD_NOTES})
 
     entry = F.struct(
         "form_id",
         "form_name",
         "target_table",
         entry_status().alias("status"),
+        *ENTRY_NOTES,
         F.transform(entry_elements(), as_field).alias("fields"),
     )
     position = F.col("position")
