@@ -4,26 +4,27 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from askveil import queries
 from askveil.functions.encryption import KeyRing
 from askveil.functions.policies import POLICIES
-from askveil.jobs import curation, maintenance, monitoring
+from askveil.jobs import curation, erasure, maintenance, monitoring, recovery, sharing
 from askveil.jobs import registry as registry_jobs
 from askveil.jobs.dashboards import Dashboards
 from askveil.jobs.intake import Intake
-from askveil.operators.access import ALLOWED_GROUP
+from askveil.jobs.protection import Protection
+from askveil.operators.access import ALLOWED_GROUP, current_grants, workspace_roles
 from askveil.operators.registry_files import schema_problems
 from askveil.operators.retention import RETENTION_MONTHS
+from askveil.plans.staging import scratch_scope
 from askveil.session import build_session
-from askveil.sources.batches import StoredTable
 from askveil.sources.folders import Location
-from askveil.sources.lake import Lake
+from askveil.sources.lake import DASHBOARDS, REPORTS, Lake, curated_layer
+from askveil.sources.partitions import PartitionedFolder
 from askveil.sources.registry_documents import read_uploads, write_documents
 from askveil.sources.tables import read_payload_files, read_table, stream_table
 from askveil.streaming import monitors
@@ -52,14 +53,25 @@ _OPTIONS = {
     "--source": _required("source_responses table"),
     "--flows": _required("deployed_flows table"),
     "--raw": {"help": "raw_responses table of an earlier installation"},
+    "--old-curated": {"help": "its curated_responses table"},
+    "--old-encrypted": {"help": "its encrypted_answers table"},
+    "--old-rejected": {"help": "its rejected_deliveries table"},
+    "--shared": _required("root of the shared, curated layer"),
+    "--track-in": {"help": "root of the lake that is to list the output among its copies"},
     "--output": _required("folder to write to"),
     "--backup": _required("folder of the snapshots"),
     "--snapshot": _required("name of the snapshot"),
     "--batch": _required("name of this run; running a name again adds nothing"),
-    "--policy": {"choices": POLICIES, "default": "standard", "help": "how to de-identify"},
-    "--curate-all": {"action": "store_true", "help": "also curate forms without PHI"},
-    "--keys": _required("JSON file that maps each key id to an AES key in hex"),
-    "--key-id": _required("the key to encrypt under"),
+    "--policy": {"choices": POLICIES, "help": "default: the lake's, and for a new lake guided"},
+    "--curate-all": {"action": argparse.BooleanOptionalAction, "help": "curate forms without PHI"},
+    "--allow-weaker": {"action": "store_true", "help": "confirm protecting less than before"},
+    "--salt-file": {"help": "file with a secret to put before every value that is hashed"},
+    "--keys": {"help": "JSON file that maps each key id to an AES key in hex"},
+    "--key-id": {"help": "the key to encrypt under"},
+    "--principal": _required("id of the admin who asks"),
+    "--field": _required("the field that tells whether a response needs follow-up"),
+    "--answers": _required("the answers that do") | {"nargs": "+"},
+    "--keep-notes": {"action": "store_true", "help": "keep departments and owners not uploaded"},
     "--checkpoint": _required("shared folder for the stream's progress"),
     "--interval": {"help": "such as '30 seconds'; without it, catch up and stop"},
     "--allowed-group": {"default": ALLOWED_GROUP, "help": "the group that may hold any role"},
@@ -70,7 +82,10 @@ _OPTIONS = {
 }
 _LAKE = ("--lake", "--curated")
 _INPUT = ("--input", "--format")
-_CURATION = ("--registry", "--policy", "--curate-all")
+_CURATION = ("--registry", "--policy", "--curate-all", "--salt-file", "--allow-weaker")
+_KEYS = ("--keys", "--key-id")
+_INTAKE = (*_CURATION, *_KEYS)
+_RECOVERY = ("--backup", "--snapshot", "--source", "--as-of", "--months", "--salt-file", *_KEYS)
 _STREAM = ("--checkpoint", "--interval")
 
 
@@ -102,13 +117,32 @@ class _Run:
     @property
     def intake(self) -> Intake:
         fixed = self.registry if self.args.registry else None
-        return Intake(self.lake, fixed, POLICIES[self.args.policy], self.args.curate_all)
+        return Intake(self.lake, fixed, self.protection)
+
+    @property
+    def protection(self) -> Protection:
+        given = vars(self.args).get
+        salt = given("salt_file") and Location(self.spark, given("salt_file")).read_text().strip()
+        return Protection(
+            POLICIES.get(given("policy")),
+            given("curate_all"),
+            salt,
+            self.keys if given("keys") else None,
+            given("key_id"),
+            given("allow_weaker", False),
+        )
 
     @property
     def keys(self) -> KeyRing:
+        if not (self.args.keys and vars(self.args).get("key_id", True)):
+            raise SystemExit("this needs --keys and, to encrypt, --key-id")
         listed = json.loads(Location(self.spark, self.args.keys).read_text())
         return KeyRing(self.spark, {key_id: bytes.fromhex(key) for key_id, key in listed.items()})
 
+    @property
+    def backup(self) -> recovery.Backup:
+        return recovery.Backup(Location(self.spark, self.args.backup))
+
     @property
     def now(self) -> datetime:
         return self.args.as_of or datetime.now(UTC)
@@ -126,9 +160,10 @@ def _command(name: str, *options: str) -> Callable[[_Command], _Command]:
     return register
 
 
-def _print_superseded(table: StoredTable) -> None:
-    for path in table.superseded():
-        print(path)
+def _print_superseded(*tables: PartitionedFolder) -> None:
+    for table in tables:
+        for place in table.superseded():
+            print(place.path)
 
 
 @_command("list")
@@ -152,47 +187,55 @@ def _query(run: _Run) -> None:
         result.show(truncate=60)
 
 
-@_command("adopt", *_LAKE, *_INPUT, "--raw")
+@_command("adopt", *_LAKE, *_INPUT, "--raw", "--old-curated", "--old-encrypted", "--old-rejected")
 def _adopt(run: _Run) -> None:
-    """Start a lake from an existing form_registry table and, if there is one, raw layer."""
+    """Start a lake from an existing form_registry table and, if there are any, stores."""
     run.lake.registry.replace(run.read("form_registry"), maintenance.ADOPTED)
+    paths = {
+        "raw_responses": run.args.raw,
+        "curated_responses": run.args.old_curated,
+        "encrypted_answers": run.args.old_encrypted,
+        "rejected_deliveries": run.args.old_rejected,
+    }
     if run.args.raw:
-        maintenance.adopt_rows(run.lake.raw, run.read("raw_responses", run.args.raw))
+        maintenance.adopt_tables(run.lake, *(p and run.read(t, p) for t, p in paths.items()))
+    elif any(paths.values()):
+        raise SystemExit("the other stores can be adopted only together with --raw")
 
 
-@_command("process", *_LAKE, *_INPUT, *_CURATION, "--batch")
+@_command("process", *_LAKE, *_INPUT, *_INTAKE, "--batch")
 def _process(run: _Run) -> None:
     """Validate and store a batch of deliveries."""
     run.intake.process_deliveries(run.read("deliveries"), run.args.batch)
 
 
-@_command("process-files", *_LAKE, *_INPUT, *_CURATION, "--batch")
+@_command("process-files", *_LAKE, *_INPUT, *_INTAKE, "--batch")
 def _process_files(run: _Run) -> None:
     """Validate and store payloads that landed as one JSON file each."""
     run.intake.process_files(read_payload_files(run.spark, run.args.input), run.args.batch)
 
 
-@_command("stream", *_LAKE, *_INPUT, *_CURATION, *_STREAM)
+@_command("stream", *_LAKE, *_INPUT, *_INTAKE, *_STREAM)
 def _stream(run: _Run) -> None:
     """Validate and store deliveries as their files land."""
     settings = StreamSettings(run.args.checkpoint, run.args.interval)
     stream_intake(run.intake, run.stream("deliveries"), settings).awaitTermination()
 
 
-@_command("notices", *_LAKE, *_INPUT, *_CURATION, "--source", "--batch")
+@_command("notices", *_LAKE, *_INPUT, *_INTAKE, "--source", "--batch")
 def _notices(run: _Run) -> None:
     """Fetch and store the responses that webhook notices announce."""
     source = run.read("source_responses", run.args.source)
     run.intake.process_notices(run.read("webhook_notices"), source, run.args.batch)
 
 
-@_command("backfill", *_LAKE, *_INPUT, *_CURATION, "--batch")
+@_command("backfill", *_LAKE, *_INPUT, *_INTAKE, "--batch")
 def _backfill(run: _Run) -> None:
     """Store the source responses that the raw layer lacks."""
     run.intake.backfill(run.read("source_responses"), run.args.batch)
 
 
-@_command("replay", *_LAKE, *_CURATION, "--format", "--batch")
+@_command("replay", *_LAKE, *_INTAKE, "--format", "--batch")
 def _replay(run: _Run) -> None:
     """Judge the rejected responses again."""
     run.intake.replay_rejected(run.args.batch)
@@ -204,18 +247,18 @@ def _apply_requests(run: _Run) -> None:
     registry_jobs.apply_new_requests(run.lake, run.read("admin_requests"))
 
 
-@_command("merge-files", *_LAKE, *_INPUT, "--batch")
+@_command("merge-files", *_LAKE, *_INPUT, "--batch", "--keep-notes")
 def _merge_files(run: _Run) -> None:
     """Upsert the documents of a registry_files table into the registry."""
     files, lake = run.read("registry_files"), run.lake
-    registry_jobs.merge_files(lake, lake.registry.read(), files, run.args.batch)
+    registry_jobs.merge_files(lake, lake.registry.read(), files, run.args.batch, run.args.keep_notes)
 
 
-@_command("upload-registry", *_LAKE, "--input", "--batch")
+@_command("upload-registry", *_LAKE, "--input", "--batch", "--keep-notes")
 def _upload_registry(run: _Run) -> None:
     """Upsert a registry JSON file, or a folder of them, and show where they break the schema."""
     files, lake = read_uploads(run.spark, run.args.input), run.lake
-    registry_jobs.merge_files(lake, lake.registry.read(), files, run.args.batch)
+    registry_jobs.merge_files(lake, lake.registry.read(), files, run.args.batch, run.args.keep_notes)
     schema_problems(files).show(truncate=False)
     if refused := lake.report("refused_files").read_batch(run.args.batch).count():
         raise SystemExit(f"{refused} file(s) could not be used")
@@ -245,6 +288,13 @@ def _check_schemas(run: _Run) -> None:
     print(f"{changed} form(s) have changes")
 
 
+@_command("open-drift", *_LAKE, *_INPUT, "--registry")
+def _open_drift(run: _Run) -> None:
+    """Show the form changes that still need an administrator, and alert on new ones."""
+    monitoring.track_open_drift(run.lake, run.read("form_snapshots"), run.registry)
+    run.lake.report("open_drift").read().show(truncate=60)
+
+
 @_command("audit-access", *_LAKE, *_INPUT, "--batch", "--allowed-group", "--allowed-group-id")
 def _audit_access(run: _Run) -> None:
     """Check role snapshots for forbidden privileged roles."""
@@ -282,58 +332,106 @@ def _watch_counts(run: _Run) -> None:
 
 @_command("rebuild-curated", *_LAKE, *_CURATION, "--format")
 def _rebuild_curated(run: _Run) -> None:
-    """Rebuild the curated layer from the raw layer under today's rules."""
-    lake, policy = run.lake, POLICIES[run.args.policy]
-    curation.rebuild_curated(lake, lake.raw.read(), run.registry, policy, run.args.curate_all)
+    """Rebuild the curated layer under today's rules, and print the folders safe to delete."""
+    curation.rebuild_curated(run.lake, run.lake.raw.read(), run.registry, run.protection)
+    _print_superseded(run.lake.curated)
 
 
-@_command("encrypt", *_LAKE, "--keys", "--key-id")
+@_command("encrypt", *_LAKE, *_KEYS, "--salt-file")
 def _encrypt(run: _Run) -> None:
-    """Store the raw answers whose rules ask for it in encrypted form."""
-    lake, key_id = run.lake, F.lit(run.args.key_id)
-    answers = curation.fields_to_encrypt(lake.raw.read(), lake.published_registry())
-    curation.encrypt_answers(lake.encrypted, answers.withColumn("key_id", key_id), run.keys)
+    """Rebuild the encrypted store from the raw layer, and print the folders safe to delete."""
+    lake, protection = run.lake, replace(run.protection, keys=run.keys)
+    curation.rebuild_encrypted(lake, lake.raw.read(), lake.published_registry(), protection)
+    _print_superseded(lake.encrypted)
 
 
-@_command("rotate-key", *_LAKE, "--keys", "--key-id")
+@_command("rotate-key", *_LAKE, *_KEYS)
 def _rotate_key(run: _Run) -> None:
     """Move all encrypted answers to a new key, and print the folders safe to delete."""
     curation.rotate_key(run.lake.encrypted, run.keys, run.args.key_id)
     _print_superseded(run.lake.encrypted)
 
 
+@_command("reidentify", *_LAKE, *_INPUT, "--keys", "--principal", "--field", "--answers")
+def _reidentify(run: _Run) -> None:
+    """Show an admin, by a role_snapshots table, the encrypted answers that need follow-up."""
+    lake, args = run.lake, run.args
+    grants = current_grants(workspace_roles(run.read("role_snapshots")))
+    stores, condition = (lake.encrypted.read(), lake.curated.read()), {args.field: args.answers}
+    opened = sharing.reidentify(lake, *stores, grants, args.principal, condition, run.keys)
+    shown = opened.select("form_id", "row_id", "field_name", "outcome", "clear_value")
+    for answer in shown.toLocalIterator():
+        print(json.dumps(answer.asDict(), ensure_ascii=False))
+
+
 @_command("publish-dashboards", *_LAKE, "--output")
 def _publish_dashboards(run: _Run) -> None:
-    """Write one wide table per target table of the curated layer."""
-    Dashboards(Location(run.spark, run.args.output)).publish(run.lake.curated.read())
+    """Bring the wide table of each target table up to date with the curated layer."""
+    dashboards = Dashboards(Location(run.spark, run.args.output))
+    run.lake.remember_copy(DASHBOARDS, dashboards.location)
+    dashboards.publish(run.lake.curated.read())
+    _print_superseded(dashboards)
+
+
+@_command("report", "--shared", "--output", "--track-in")
+def _report(run: _Run) -> None:
+    """Write counts, breakdowns, ratings and a CSV download from the curated layer alone."""
+    output = Location(run.spark, run.args.output)
+    if run.args.track_in:
+        Lake(run.spark, run.args.track_in).remember_copy(REPORTS, output)
+    sharing.publish_reports(curated_layer(Location(run.spark, run.args.shared)).read(), output)
+
+
+@_command("audit-shared", *_LAKE, "--salt-file", "--batch")
+def _audit_shared(run: _Run) -> None:
+    """Compare the stored curated layer with the raw layer, and count the findings by kind."""
+    lake = run.lake
+    stored = lake.curated.read(), lake.raw.read(), lake.published_registry()
+    findings = sharing.audit_shared_layer(lake, *stored, run.args.batch, run.protection)
+    for finding, count in sorted(findings.groupBy("finding").count().collect()):
+        print(f"{finding}: {count}")
 
 
 @_command("retention", *_LAKE, *_INPUT, "--as-of", "--months")
 def _retention(run: _Run) -> None:
     """Drop expired and erased responses, and print the folders that are then safe to delete."""
-    for table in run.lake.tables_with_answers:
-        maintenance.apply_retention(table, run.read("admin_requests"), run.now, run.args.months)
-        _print_superseded(table)
+    erasure.erase_everywhere(run.lake, run.read("admin_requests"), run.now, run.args.months)
+    _print_superseded(*run.lake.stores.values(), *map(Dashboards, run.lake.copies(DASHBOARDS)))
+
+
+@_command("lingering", *_LAKE)
+def _lingering(run: _Run) -> None:
+    """List the superseded folders, snapshots, samples and reports that still hold dropped rows."""
+    for kind, path, rows in erasure.lingering_copies(run.lake).collect():
+        print(f"{kind}\t{'?' if rows is None else rows}\t{path}")
 
 
 @_command("snapshot", *_LAKE, "--backup", "--as-of")
 def _snapshot(run: _Run) -> None:
-    """Back up the raw layer as of a time, and print the snapshot's name."""
-    backup = Lake(run.spark, run.args.backup).raw
-    print(maintenance.take_snapshot(run.lake.raw.read(), run.now, backup))
+    """Back up the raw layer, the registry and the protection, and print the snapshot's name."""
+    print(recovery.back_up(run.lake, run.backup, run.now))
 
 
 @_command("restore", *_LAKE, "--backup", "--snapshot")
 def _restore(run: _Run) -> None:
-    """Fill an empty raw layer from a snapshot."""
-    backup = Lake(run.spark, run.args.backup).raw
-    maintenance.restore_snapshot(backup, run.args.snapshot, run.lake.raw)
+    """Fill an empty lake from a snapshot, less what has been erased since."""
+    recovery.restore(run.backup, run.args.snapshot, run.lake)
+
+
+@_command("recover", *_LAKE, *_INPUT, *_RECOVERY)
+def _recover(run: _Run) -> None:
+    """Build a lost lake from a snapshot, the source and an admin_requests table."""
+    args, requests = run.args, run.read("admin_requests")
+    source = run.read("source_responses", args.source)
+    recovery.recover(
+        run.backup, args.snapshot, run.lake, source, requests, run.now, args.months, run.protection
+    )
 
 
 @_command("compact", *_LAKE)
 def _compact(run: _Run) -> None:
-    """With the intake stopped, fold its small batches and print the folders safe to delete."""
-    for table in (*run.lake.tables_with_answers, run.lake.outcomes):
+    """With the streams stopped, fold their small batches and print the folders safe to delete."""
+    for table in (*run.lake.stores.values(), run.lake.outcomes, run.lake.warnings):
         maintenance.compact(table)
         _print_superseded(table)
 
@@ -348,4 +446,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
-    args.function(_Run(args))
+    with scratch_scope():
+        args.function(_Run(args))

@@ -13,21 +13,24 @@ _KEY_ID = re.compile(r"[A-Za-z0-9_.-]+")
 _KEY_LENGTHS = (16, 24, 32)
 
 
+def secret_column(spark: SparkSession, value: pa.Scalar) -> Column:
+    """A constant that reaches the tasks as data, so that no query plan or log shows it."""
+    return spark.createDataFrame(pa.table({"secret": pa.repeat(value, 1)})).scalar()
+
+
 def key_id_of(ciphertext: Column) -> Column:
-    """The id of the key that a ciphertext was made with."""
-    return F.substring_index(ciphertext, ":", 1)
+    """The id of the key that a ciphertext was made with; empty if it starts with none."""
+    return F.regexp_extract(ciphertext, rf"\A({_KEY_ID.pattern}):", 1)
 
 
 def _sealed_bytes(ciphertext: Column) -> Column:
-    return F.unhex(F.substring_index(ciphertext, ":", -1))
+    """What follows the key id. Anything but pairs of hex digits gives no bytes, which never open."""
+    digits = F.regexp_extract(ciphertext, r"\A[^:]*+:((?:[0-9a-fA-F]{2})*+)\z", 1)
+    return F.unhex(digits)
 
 
 class KeyRing:
-    """AES keys by id.
-
-    The keys reach the tasks as the data of a one-row subquery, not as literals, so they appear in
-    no query plan and therefore in no log.
-    """
+    """AES keys by id. They travel as a ``secret_column``."""
 
     def __init__(self, spark: SparkSession, keys: Mapping[str, bytes]) -> None:
         for key_id, key in keys.items():
@@ -35,8 +38,12 @@ class KeyRing:
                 raise ValueError(f"key id {key_id!r} must match {_KEY_ID.pattern}")
             if len(key) not in _KEY_LENGTHS:
                 raise ValueError(f"key {key_id!r} must have 16, 24 or 32 bytes")
-        ring = pa.array([list(keys.items())], pa.map_(pa.string(), pa.binary()))
-        self._keys = spark.createDataFrame(pa.table({"keys": ring})).scalar()
+        ring = pa.scalar(list(keys.items()), pa.map_(pa.string(), pa.binary()))
+        self._keys, self._key_ids = secret_column(spark, ring), list(keys)
+
+    def has_key_for(self, ciphertext: Column) -> Column:
+        """Whether a ciphertext starts with the id of one of these keys. Never null."""
+        return key_id_of(ciphertext).isin(self._key_ids).eqNullSafe(True)
 
     def _required_key(self, key_id: Column) -> Column:
         failure = F.raise_error(fill("the key ring has no key '{key_id}'", key_id=key_id))

@@ -33,8 +33,8 @@ class Policy:
     """A way of reading field rules.
 
     Attributes:
-        method: Gives, for a rule, ``none``, ``hash``, ``generalize``, ``redact``, ``mask`` or
-            ``remove``.
+        method: Gives, for a rule, ``none``, ``hash``, ``generalize``, ``redact``, ``mask``,
+            ``remove`` or ``encrypt``. What is encrypted is stored apart, and shared as if redacted.
         precision: Gives, for a rule, the key of its entry in ``generalizers``.
         generalizers: The ways of coarsening that the policy knows.
         uses_replacement: Whether a rule may choose its own text for redaction.
@@ -60,19 +60,19 @@ class Policy:
         if not self.blanks_misfits:
             blanks &= ~rules.is_set(precision.isin(*self.generalizers))
         stand_in = (
-            F.when(method.isin("redact", "remove"), redaction)
+            F.when(method.isin("redact", "remove", "encrypt"), redaction)
             .when(method == "mask", MASK)
             .when(blanks, GENERALIZED)
         )
         return {"method": method, "precision": F.when(generalizes, precision), "stand_in": stand_in}
 
-    def protect(self, value: Column, treatment: Column) -> Column:
+    def protect(self, value: Column, treatment: Column, salt: Column | None = None) -> Column:
         """The shareable form of a value, given a struct with the fields of ``treatment``.
 
         A null struct leaves the value unchanged.
         """
         method, precision = treatment["method"], treatment["precision"]
-        derived = F.when(method == "none", value).when(method == "hash", hashed(value))
+        derived = F.when(method == "none", value).when(method == "hash", hashed(value, salt))
         for name, generalize in self.generalizers.items():
             derived = derived.when(precision == name, generalize(value))
         return F.coalesce(derived, treatment["stand_in"], value)
@@ -108,7 +108,8 @@ def _granular_method(rule: Column) -> Column:
     return F.when(method == "generalize", method).otherwise(_standard_method(rule))
 
 
-def _redact_unless_safe(rule: Column, method: Column) -> Column:
+def _fail_closed_method(rule: Column) -> Column:
+    method = rule["deid_method"]
     return (
         F.when(~rules.is_sensitive(rule), "none")
         .when(method.isin("hash", "generalize", "mask", "remove"), method)
@@ -116,12 +117,13 @@ def _redact_unless_safe(rule: Column, method: Column) -> Column:
     )
 
 
-def _fail_closed_method(rule: Column) -> Column:
-    return _redact_unless_safe(rule, rule["deid_method"])
-
-
 def _guided_method(rule: Column) -> Column:
-    return _redact_unless_safe(rule, rules.resolved_method(rule))
+    method = rules.resolved_method(rule)
+    return (
+        F.when(method.isin(*rules.PROTECTING_METHODS), method)
+        .when(rules.is_sensitive(rule), "redact")
+        .otherwise("none")
+    )
 
 
 STANDARD = Policy(_standard_method, _field_type, BY_FIELD_TYPE)
@@ -146,7 +148,7 @@ GUIDED = Policy(
     blanks_misfits=True,
     hides_respondent=True,
 )
-"""``FAIL_CLOSED`` that uses all that a rule says, and suggests a method where it names none."""
+"""Fails closed and uses all that a rule says: any method that it names, or else one that suits."""
 
 POLICIES = {
     "standard": STANDARD,

@@ -4,26 +4,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askveil.functions.encryption import KeyRing
-from askveil.functions.policies import STANDARD, Policy
+from askveil.jobs.protection import AS_BEFORE, Protection
+from askveil.operators.layers import encrypted_rows
 from askveil.operators.privacy import SAMPLE_SIZE, audit_sample
 from askveil.operators.quality import curated_changes
 from askveil.operators.registry import current_forms
-from askveil.operators.stored import answers_ruled_by, curate
+from askveil.operators.stored import answers_ruled_by, classified_answers, curate
 from askveil.plans.joins import join_lookup
 from askveil.plans.staging import materialize, reusable, staged
-from askveil.sources.batches import StoredTable
+from askveil.sources.batches import StoredTable, conform
 from askveil.sources.lake import Lake
 
 
+def _curated(lake: Lake, raw: DataFrame, forms: DataFrame, protection: Protection) -> DataFrame:
+    how = protection.settled_for(lake)
+    return curate(raw, forms, how.policy, how.curate_all, how.salt)
+
+
 def rebuild_curated(
     lake: Lake,
     raw: DataFrame,
     registry: DataFrame,
-    policy: Policy = STANDARD,
-    curate_all: bool = False,
+    protection: Protection = AS_BEFORE,
+    batch: str | None = None,
 ) -> None:
     """Replace the whole curated layer by what the raw rows give under today's rules."""
-    lake.curated.replace(curate(raw, current_forms(registry), policy, curate_all), made_from=raw)
+    raw = lake.without_erased(raw)
+    records = _curated(lake, raw, current_forms(registry), protection)
+    lake.curated.replace(records, batch, made_from=raw)
+
+
+def rebuild_encrypted(
+    lake: Lake, raw: DataFrame, registry: DataFrame, protection: Protection, batch: str | None = None
+) -> None:
+    """Replace the whole encrypted store by what the intake would encrypt under today's rules."""
+    how, forms = protection.settled_for(lake), current_forms(registry)
+    encrypts = F.exists("rules", lambda rule: how.policy.method(rule) == "encrypt")
+    due = forms.where(encrypts & (F.col("is_phi_form") | how.curate_all))
+    answers = classified_answers(lake.without_erased(raw), due, how.policy)
+    marked = answers.where("method = 'encrypt'").withColumn("key_id", F.lit(how.key_id))
+    encrypt_answers(lake.encrypted, marked, how.keys, batch)
 
 
 def recurate_forms(
@@ -31,12 +51,11 @@ def recurate_forms(
     raw: DataFrame,
     registry: DataFrame,
     form_ids: DataFrame,
-    policy: Policy = STANDARD,
-    curate_all: bool = False,
+    protection: Protection = AS_BEFORE,
 ) -> DataFrame:
     """Rebuild the curated records of some forms, and return what that changed for each.
 
-    Only the folders that hold those forms are rewritten. Other forms in them are copied.
+    Only the months and tables that hold those forms are rewritten. Other forms in them are copied.
     """
     form_ids = materialize(form_ids)
 
@@ -44,14 +63,16 @@ def recurate_forms(
         return join_lookup(rows, form_ids, ["form_id"], how, salt="row_id")
 
     forms = reusable(current_forms(registry).join(form_ids, "form_id", "left_semi"))
-    rebuilt = lake.curated.conform(curate(raw, forms, policy, curate_all))
-
-    def rewrite(records: DataFrame) -> DataFrame:
-        return of_forms(records, "left_anti").unionByName(rebuilt, allowMissingColumns=True)
-
-    before = lake.curated.read_located()
-    lake.curated.patch(of_forms(before), rewrite)
-    return curated_changes(before, lake.curated.read(), form_ids)
+    rebuilt = _curated(lake, lake.without_erased(raw), forms, protection)
+    lake.curated.settle()
+    before = of_forms(lake.curated.read_located())
+    with staged(conform(rebuilt, lake.curated.schema)) as after:
+        changes = materialize(curated_changes(before, after, form_ids))
+        lake.curated.rewrite(
+            before,
+            lambda rows: of_forms(rows, "left_anti").unionByName(after, allowMissingColumns=True),
+        )
+    return changes
 
 
 def draw_audit_sample(
@@ -61,16 +82,15 @@ def draw_audit_sample(
     batch: str,
     size: int = SAMPLE_SIZE,
     seed: int = 0,
-    policy: Policy = STANDARD,
+    protection: Protection = AS_BEFORE,
 ) -> DataFrame:
     """Store and return some curated records of each PHI form, for a person to look through.
 
     Only the records that are drawn are ever parsed and protected.
     """
-    sample = lake.report("audit_sample")
     with staged(audit_sample(raw, size, seed)) as drawn:
-        sample.append(curate(drawn, current_forms(registry), policy), batch)
-    return sample.read_batch(batch)
+        lake.audit_sample.append(_curated(lake, drawn, current_forms(registry), protection), batch)
+    return lake.audit_sample.read_batch(batch)
 
 
 def fields_to_encrypt(raw: DataFrame, registry: DataFrame) -> DataFrame:
@@ -80,12 +100,11 @@ def fields_to_encrypt(raw: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def encrypt_answers(store: StoredTable, answers: DataFrame, keys: KeyRing) -> None:
+def encrypt_answers(
+    store: StoredTable, answers: DataFrame, keys: KeyRing, batch: str | None = None
+) -> None:
     """Make ``store`` hold each answer's ``value``, encrypted under its own ``key_id``."""
-    ciphertext = keys.encrypt(F.col("value"), F.col("key_id")).alias("ciphertext")
-    response = ("row_id", "form_id", "submitted_at", "ingested_at")
-    sealed = answers.select(*response, "pos", "field_name", "key_id", ciphertext)
-    store.replace(reusable(sealed))
+    store.replace(reusable(encrypted_rows(answers, keys)), batch)
 
 
 def rotate_key(store: StoredTable, keys: KeyRing, new_key_id: str) -> None:
@@ -97,6 +116,7 @@ def rotate_key(store: StoredTable, keys: KeyRing, new_key_id: str) -> None:
     key_id = F.lit(new_key_id)
     ciphertext = keys.encrypt(keys.decrypt(F.col("ciphertext")), key_id)
     rotated = {"key_id": key_id, "ciphertext": ciphertext}
+    store.settle()
     stale = store.read_located().where(F.col("key_id") != key_id)
     if not stale.isEmpty():
-        store.patch(stale, lambda rows: rows.withColumns(rotated))
+        store.rewrite(stale, lambda rows: rows.withColumns(rotated))

@@ -1,5 +1,6 @@
 """Publishing one Parquet table per target table, each with its own fields as columns."""
 
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -7,76 +8,86 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askveil.operators.wide import spread_cells, table_cells, table_layouts
-from askveil.plans.joins import join_lookup
+from askveil.operators.wide import spread_cells, table_cells, table_digests, table_layouts
 from askveil.plans.sizing import cluster_by
-from askveil.plans.staging import run_together, staged
+from askveil.plans.staging import run_together
 from askveil.sources.batches import part_name, part_of
 from askveil.sources.folders import Location, Scratch
+from askveil.sources.partitions import PartitionedFolder
 
 # How many columns of other tables a table is padded with, at most, to share a scan with them.
 MOST_PADDING = 48
 
-_EDITION = "edition-"
-_CATALOG = "_target_table string, columns array<string>, layout string"
+_CATALOG = "_target_table string, columns array<string>, layout string, digest string"
 
 
 @dataclass(frozen=True)
-class Dashboards:
-    """A folder of wide tables, at ``edition-<n>/layout=<id>/_part=<target table>``.
+class Dashboards(PartitionedFolder):
+    """A folder with a ``catalog`` and wide tables, at ``layout=<id>/_part=<target table>``."""
 
-    Each publication makes a new edition with its own catalog. Reads go to the newest.
-    """
+    def publish(self, records: DataFrame, made_from: DataFrame | None = None) -> int:
+        """Bring the tables up to date with de-identified records; return how many were written.
 
-    location: Location
-
-    def publish(self, records: DataFrame) -> None:
-        """Write the tables for some de-identified records. They all appear together, when done.
-
-        One Spark write can have only one schema, so there is one per distinct list of columns. The
-        records are sorted into folders by that list first, and each write reads only its own.
+        A table whose rows are as before is left alone, and one without records is withdrawn. One
+        Spark write can have only one schema, so there is one per list of columns that is needed.
+        If the records are costly to compute, the large tables are found in what they are
+        ``made_from``.
         """
-        spark, draft = self.location.spark, self.location.draft()
-        with staged(table_cells(records)) as cells, Scratch(spark, "cells") as scratch:
-            table_layouts(cells).write.parquet((draft / "catalog").path)
-            catalog = spark.read.schema(_CATALOG).parquet((draft / "catalog").path)
-            routed = join_lookup(
-                cells, catalog.drop("columns"), ["_target_table"], "inner", salt="_row_id"
-            ).withColumn("_part", part_of(F.col("_target_table")))
-            by_layout, schema = scratch / "rows", routed.drop("layout").schema
-            clustered = cluster_by(routed, "_part", cells.select("_target_table"))
-            clustered.write.partitionBy("layout").parquet(by_layout.path)
-
-            def write(layout: str, columns: Sequence[str]) -> None:
-                own = spark.read.schema(schema).parquet((by_layout / f"layout={layout}").path)
-                writer = spread_cells(own, columns).write.partitionBy("_part")
-                writer.parquet((draft / f"layout={layout}").path)
-
-            run_together(spark, (partial(write, *layout) for layout in _layouts(catalog).items()))
-        draft.publish_as(self._edition(self._newest_edition() + 1))
+        self.settle()
+        spark = self.location.spark
+        cells = table_cells(records).withColumn("_part", part_of(F.col("_target_table")))
+        sample = (made_from or records).selectExpr("target_table AS _target_table")
+        with Scratch(spark, "cells") as scratch:
+            by_table = scratch / "rows"
+            cluster_by(cells, "_part", sample).write.partitionBy("_part").parquet(by_table.path)
+            cells = spark.read.schema(cells.schema).parquet(by_table.path)
+            entries = table_layouts(cells).join(table_digests(cells), "_target_table")
+            entries.write.parquet((scratch / "catalog").path)
+            new, old = Dashboards(scratch).catalog(), self.catalog()
+
+            # A write needs its schema and folders, so these few words per table are collected.
+            changed = _tables_by_layout(new.subtract(old))
+            replaced = _tables_by_layout(old.subtract(new))
+            if changed or replaced:
+                draft = self.location.draft()
+                new.write.parquet((draft / "catalog").path)
+                run_together(spark, (partial(_write, cells, draft, *layout) for layout in changed))
+                folders = [f"layout={id_}/_part={p}" for id_, _, parts in replaced for p in parts]
+                outdated = [*folders, *self.location.matches("catalog")]
+                self.change(draft, uuid.uuid4().hex, outdated)
+        return sum(len(parts) for _, _, parts in changed)
 
     def catalog(self) -> DataFrame:
-        """Each ``_target_table`` with its field ``columns`` and ``layout``."""
-        return self.location.spark.read.schema(_CATALOG).parquet((self._tables / "catalog").path)
+        """Each ``_target_table`` with its field ``columns``, ``layout`` and a ``digest``."""
+        self.check_whole()
+        paths = ((self.location / name).path for name in self.location.matches("catalog"))
+        return self.location.spark.read.schema(_CATALOG).parquet(*paths)
 
     def table(self, target_table: str) -> DataFrame:
         """One published table."""
         entry = self.catalog().where(F.col("_target_table") == target_table).first()
         if entry is None:
             raise KeyError(target_table)
-        folder = self._tables / f"layout={entry['layout']}/_part={part_name(target_table)}"
+        folder = self.location / f"layout={entry['layout']}/_part={part_name(target_table)}"
         return self.location.spark.read.parquet(folder.path)
 
+    def rows_in(self, place: Location) -> DataFrame:
+        """The form and times of each row in one of the ``superseded`` folders."""
+        schema = "_form_id string, _submitted_at timestamp, _ingested_at timestamp"
+        reader = self.location.spark.read.schema(schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*((place / name).path for name in place.visible_names()))
+        return rows.toDF(*(name.removeprefix("_") for name in rows.columns))
+
     def profile(self) -> DataFrame:
         """The rows, filled cells and distinct values of every field column that was written."""
-        groups = list(_scan_groups(_layouts(self.catalog())))
-        cells = reduce(DataFrame.union, (self._cells(group) for group in groups))
+        layouts = dict(self.catalog().select("layout", "columns").distinct().collect())
+        cells = reduce(DataFrame.union, map(self._cells, _scan_groups(layouts)))
         values = cells.groupBy("target_table", "field_name", "value").count()
         columns = values.groupBy("target_table", "field_name").agg(
             F.sum("count").alias("filled_cells"), F.count("*").alias("distinct_values")
         )
         sizes = (
-            self._read([layout for group in groups for layout in group], [])
+            self._read(list(layouts), [])
             .groupBy(F.col("_target_table").alias("target_table"))
             .agg(F.count("*").alias("table_rows"))
         )
@@ -84,22 +95,10 @@ class Dashboards:
             "target_table", "field_name", "table_rows", "filled_cells", "distinct_values"
         )
 
-    @property
-    def _tables(self) -> Location:
-        return self._edition(self._newest_edition())
-
-    def _edition(self, number: int) -> Location:
-        return self.location / f"{_EDITION}{number}"
-
-    def _newest_edition(self) -> int:
-        names = (name for name in self.location.names() if name.startswith(_EDITION))
-        return max((int(name.removeprefix(_EDITION)) for name in names), default=0)
-
     def _read(self, layouts: Sequence[str], columns: Sequence[str]) -> DataFrame:
         schema = ", ".join(f"`{name}` string" for name in ("_target_table", *columns))
         reader = self.location.spark.read.schema(schema).option("recursiveFileLookup", True)
-        tables = self._tables
-        return reader.parquet(*((tables / f"layout={layout}").path for layout in layouts))
+        return reader.parquet(*((self.location / f"layout={layout}").path for layout in layouts))
 
     def _cells(self, layouts: Mapping[str, Sequence[str]]) -> DataFrame:
         columns = sorted(set().union(*layouts.values()))
@@ -109,9 +108,16 @@ class Dashboards:
         return rows.selectExpr("_target_table AS target_table", unpivot).where("value IS NOT NULL")
 
 
-def _layouts(catalog: DataFrame) -> dict[str, list[str]]:
-    """The schemas to write or read: one per layout, however many rows the tables have."""
-    return dict(catalog.select("layout", "columns").distinct().collect())
+def _tables_by_layout(entries: DataFrame) -> list[tuple[str, list[str], list[str]]]:
+    parts = F.collect_list(part_of(F.col("_target_table")))
+    return entries.groupBy("layout", "columns").agg(parts).collect()
+
+
+def _write(
+    cells: DataFrame, draft: Location, layout: str, columns: Sequence[str], parts: list[str]
+) -> None:
+    own = spread_cells(cells.where(F.col("_part").isin(parts)), columns)
+    own.write.partitionBy("_part").parquet((draft / f"layout={layout}").path)
 
 
 def _scan_groups(layouts: Mapping[str, list[str]]) -> Iterator[dict[str, list[str]]]:

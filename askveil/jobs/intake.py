@@ -1,19 +1,22 @@
 """Taking responses into the lake: posted, announced, backfilled or replayed.
 
-All of these end in the same four writes. Each is made under the batch's name and the outcomes go
+All of these end in the same writes. Each is made under the batch's name and the outcomes go
 last, so a batch that was cut off is completed, without duplicates, by running it again on the
-same input.
+same input. Whichever way a response comes, it is turned away if the lake has erased its form or
+its time.
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askveil.functions.policies import STANDARD, Policy
+from askveil.jobs.protection import AS_BEFORE, Protection
 from askveil.operators import layers
-from askveil.operators.admission import ACCEPTED, judge, likely_forms, response_alerts
+from askveil.operators.admission import ACCEPTED, judge, likely_forms, response_alerts, withhold
 from askveil.operators.notices import (
     SOURCE_PREFIX,
     announced_responses,
@@ -24,11 +27,18 @@ from askveil.operators.registry import current_forms
 from askveil.operators.registry_history import judge_as_of_arrival
 from askveil.operators.submissions import distinct_deliveries, parse_submissions
 from askveil.plans.sizing import cluster_by
-from askveil.plans.staging import run_together, staged, staged_if_large
-from askveil.sources.lake import IntakeBatch, Lake
+from askveil.plans.staging import run_together, scratch_scope, staged, staged_if_large
+from askveil.sources.lake import Lake, arrival_day
 from askveil.sources.tables import FILE_PREFIX
 
 
+class _Batch(NamedTuple):
+    name: str
+    ingested_at: datetime
+    registry_version: int
+    protection: Protection
+
+
 @dataclass(frozen=True)
 class Intake:
     """The intake of one lake.
@@ -37,77 +47,80 @@ class Intake:
         lake: Where the responses go.
         registry: The registry to judge by. Without one, each batch uses the version that was the
             newest in the lake when the batch first started.
-        policy: How curated records are protected.
-        curate_all: Whether forms without PHI get curated records too.
+        protection: How answers are protected; by default, as the lake last had it.
         use_submit_date: Whether passthrough payloads are dated by their body, not their arrival.
     """
 
     lake: Lake
     registry: DataFrame | None = None
-    policy: Policy = STANDARD
-    curate_all: bool = False
+    protection: Protection = AS_BEFORE
     use_submit_date: bool = False
 
     def process_deliveries(self, deliveries: DataFrame, batch_name: str) -> None:
         """Store posted responses. A delivery that any earlier batch has seen is passed over."""
-        if batch := self.lake.begin_intake(batch_name):
+        if batch := self._begin(batch_name):
             fresh = self._unseen(distinct_deliveries(deliveries), deliveries, "delivery_id")
             self._take(fresh, likely_forms(deliveries), batch)
 
     def process_files(self, files: DataFrame, batch_name: str) -> None:
         """Store the payloads of ``read_payload_files``, passing over files seen before."""
-        if batch := self.lake.begin_intake(batch_name):
+        if batch := self._begin(batch_name):
             fresh = self._without(files, F.col("origin").startswith(FILE_PREFIX))
             self._take(fresh, likely_forms(files), batch)
 
     def process_notices(self, notices: DataFrame, source: DataFrame, batch_name: str) -> None:
         """Fetch and store each response that the notices announce, and alert on those that fail."""
-        if batch := self.lake.begin_intake(batch_name):
+        if batch := self._begin(batch_name):
             fetched = fetch_announced(announced_responses(notices), source)
-            self._take(self._unseen(fetched, notices), notices, batch)
+            self._take(self._unseen(fetched, notices, "origin"), notices, batch)
         alerts = response_alerts(self.lake.outcomes.read_batch(batch_name), "origin")
         self.lake.report("response_alerts").append(alerts, batch_name)
 
     def backfill(self, source: DataFrame, batch_name: str) -> None:
-        """Store the form service's responses that the raw layer lacks.
-
-        That includes any that retention has dropped, so leave those out of ``source``.
-        """
-        if batch := self.lake.begin_intake(batch_name):
+        """Store the form service's responses that the raw layer lacks."""
+        if batch := self._begin(batch_name):
             # Backfilled rows count only once they have outcomes, or a retry would overlook its own.
             posted = self.lake.raw.read().where(~F.col("row_id").startswith(SOURCE_PREFIX))
-            missing = fetch_missing(source, posted)
+            missing = fetch_missing(self.lake.without_erased(source), posted)
             untried = self._without(missing, F.col("origin").startswith(SOURCE_PREFIX))
             self._take(untried, source, batch)
 
     def replay_rejected(self, batch_name: str) -> None:
         """Judge the rejected responses again, except those that have since been accepted."""
-        if batch := self.lake.begin_intake(batch_name):
+        if batch := self._begin(batch_name):
             rejected = self.lake.rejected.read()
-            waiting = self._without(rejected.drop("form_id", "status_code"), F.expr(ACCEPTED))
+            payloads = rejected.select("origin", "delivery_id", "received_at", "payload")
+            waiting = self._without(payloads, F.expr(ACCEPTED))
             self._take(waiting, rejected, batch, keep_rejected=False)
 
+    @scratch_scope()
     def replay_history(self, deliveries: DataFrame, requests: DataFrame, batch_name: str) -> None:
         """Store each delivery under the registry as the admin requests had left it on arrival."""
-        if batch := self.lake.begin_intake(batch_name):
+        if batch := self._begin(batch_name):
             fresh = self._unseen(distinct_deliveries(deliveries), deliveries, "delivery_id")
             with staged(parse_submissions(fresh, self.use_submit_date)) as submissions:
-                registry = self._registry(batch)
-                judged = judge_as_of_arrival(submissions, registry, requests, self.policy)
+                registry, policy = self._registry(batch), batch.protection.policy
+                judged = judge_as_of_arrival(submissions, registry, requests, policy)
                 self._store(judged, submissions, batch)
 
-    def _registry(self, batch: IntakeBatch) -> DataFrame:
+    def _begin(self, name: str) -> _Batch | None:
+        protection = self.protection.settled_for(self.lake, takes_in=True)
+        started = self.lake.begin_intake(name)
+        return started and _Batch(*started, protection)
+
+    def _registry(self, batch: _Batch) -> DataFrame:
         if self.registry is not None:
             return self.registry
         return self.lake.published_registry(batch.registry_version)
 
     def _take(
-        self, arrivals: DataFrame, sample: DataFrame, batch: IntakeBatch, keep_rejected: bool = True
+        self, arrivals: DataFrame, sample: DataFrame, batch: _Batch, keep_rejected: bool = True
     ) -> None:
         """Judge and store the arrivals. The ``sample``'s ``form_id`` is spread like theirs."""
         forms = current_forms(self._registry(batch))
         with staged_if_large(sample.select("form_id")) as form_ids:
-            judged = judge(arrivals, forms, form_ids, self.policy, self.use_submit_date)
+            policy = batch.protection.policy
+            judged = judge(arrivals, forms, form_ids, policy, self.use_submit_date)
             self._store(judged, form_ids, batch, keep_rejected)
 
     def _without(self, arrivals: DataFrame, outcome: Column) -> DataFrame:
@@ -115,38 +128,40 @@ class Intake:
         settled = self.lake.outcomes.read().where(outcome).select("origin")
         return arrivals.join(settled, "origin", "left_anti")
 
-    def _unseen(self, arrivals: DataFrame, landed: DataFrame, *ids: str) -> DataFrame:
+    def _unseen(self, arrivals: DataFrame, landed: DataFrame, key: str) -> DataFrame:
         """The arrivals without an outcome.
 
-        Copies agree in their time and id, so only that range of the outcomes has to be read.
+        Copies agree in their time, so only the outcomes of the same days are listed and read.
         """
-        if not self.lake.outcomes.version():
+        if not self.lake.outcomes.location.exists():
             return arrivals
-        columns = ("received_at", *ids)
-        ranges = landed.agg(*(F.array(F.min(c), F.max(c)).cast("array<bigint>") for c in columns))
-        (first_second, last_second), *id_ranges = ranges.first()
-        seconds = F.lit(first_second), F.lit(last_second) + 1
-        in_range = F.col("received_at").between(*map(F.timestamp_seconds, seconds))
-        for name, (low, high) in zip(ids, id_ranges, strict=True):
-            in_range &= F.col(name).between(low, high)
-        return self._without(arrivals, in_range)
+        days = [day for (day,) in landed.select(arrival_day()).distinct().collect()]
+        return arrivals.join(self.lake.outcomes.read(periods=days).select(key), key, "left_anti")
 
     def _store(
-        self, judged: DataFrame, sample: DataFrame, batch: IntakeBatch, keep_rejected: bool = True
+        self, judged: DataFrame, sample: DataFrame, batch: _Batch, keep_rejected: bool = True
     ) -> None:
-        lake, now = self.lake, batch.ingested_at
-        version = F.lit(batch.registry_version if self.registry is None else None)
-        # Payloads are parsed once, and shuffled by target table once, for all four outputs.
+        lake, now, how = self.lake, batch.ingested_at, batch.protection
+        if lake.erasures.exist():
+            judged = withhold(judged, lake.erasures.forms(), lake.erasures.cutoff(), now)
+        # Payloads are parsed once, and shuffled by target table once, for all outputs.
         clustered = cluster_by(layers.intake_rows(judged), "target_table", sample.select("form_id"))
         with staged(clustered) as intake:
+            curated = layers.curated_rows(intake, now, how.policy, how.curate_all, how.salt)
             outputs = [
                 (lake.raw, layers.raw_rows(intake, now)),
-                (lake.curated, layers.curated_rows(intake, now, self.policy, self.curate_all)),
+                (lake.curated, curated),
+                (lake.warnings, layers.warning_rows(intake)),
             ]
             if keep_rejected:
                 outputs.append((lake.rejected, layers.rejected_rows(intake)))
+            if how.keys:
+                answers = layers.answers_to_encrypt(intake, now, how.curate_all)
+                keyed = answers.withColumn("key_id", F.lit(how.key_id))
+                outputs.append((lake.encrypted, layers.encrypted_rows(keyed, how.keys)))
             writes = (partial(t.append, rows, batch.name, clustered=True) for t, rows in outputs)
             run_together(lake.spark, writes)
+            version = F.lit(batch.registry_version if self.registry is None else None)
             outcomes = layers.outcome_rows(intake, now).withColumn("registry_version", version)
             lake.outcomes.append(outcomes, batch.name)
-        lake.finish_intake(batch)
+        lake.finish_intake(batch.name)

@@ -1,69 +1,63 @@
-"""Looking after the stored layers: retention, de-duplication, backup and restore."""
+"""Looking after the stored layers: taking over old tables, de-duplication and compaction."""
 
-from datetime import UTC, datetime
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askveil.functions.times import instant
+from askveil.functions.encryption import key_id_of
+from askveil.functions.text import fill, or_empty
 from askveil.operators.quality import first_copies
-from askveil.operators.retention import (
-    ERASED,
-    EXPIRED,
-    KEPT,
-    RETENTION_MONTHS,
-    erased_forms,
-    months_before,
-    with_fate,
-)
-from askveil.plans.staging import materialize
+from askveil.operators.retention import dated_by_origin
+from askveil.operators.stored import stored_records
+from askveil.operators.submissions import claimed_form
 from askveil.sources.batches import StoredTable
+from askveil.sources.lake import Lake
 
 ADOPTED = "adopted"
 
 
-def adopt_rows(layer: StoredTable, rows: DataFrame) -> None:
-    """Take the rows of an earlier installation into a layer, by target table and only once."""
-    layer.append(rows, ADOPTED)
-
-
-def apply_retention(
-    table: StoredTable, requests: DataFrame, as_of: datetime, months: int = RETENTION_MONTHS
-) -> DataFrame:
-    """Drop a table's expired rows, and all its rows of forms that are to be erased.
-
-    Only the folders that lose rows are rewritten, and they are swapped in together, so a stop
-    loses nothing. The old ones are then listed by ``table.superseded()``.
-
-    Returns:
-        ``rows_before``, ``rows_erased``, ``rows_expired`` and ``rows_kept``, for each of the
-        table's ``split_by`` values if it has any.
+def adopt_tables(
+    lake: Lake,
+    raw: DataFrame,
+    curated: DataFrame | None = None,
+    encrypted: DataFrame | None = None,
+    rejected: DataFrame | None = None,
+) -> None:
+    """Take the stores of an earlier installation into a lake, each only once.
+
+    A curated or encrypted row is dated like the raw row that it came from, so that the two expire
+    together. What the lake has already erased is left out.
+
+    Args:
+        lake: The lake.
+        raw: A ``raw_responses`` table.
+        curated: A ``curated_responses`` table.
+        encrypted: An ``encrypted_answers`` table.
+        rejected: A ``rejected_deliveries`` table.
     """
-    erased, cutoff = materialize(erased_forms(requests)), months_before(as_of, months)
-    parts, fate = [table.split_by] if table.split_by else [], F.col("fate")
-    fates = with_fate(table.read_located(), erased, cutoff)
-    before = materialize(fates.groupBy("folder", *parts, fate).count())
-
-    def survivors(rows: DataFrame) -> DataFrame:
-        return with_fate(rows, erased, cutoff).where(fate == KEPT).drop("fate")
-
-    dropped = before.where(fate != KEPT)
-    if not dropped.isEmpty():
-        table.patch(dropped, survivors)
-    after = table.read().groupBy(*parts).count()
-
-    def total(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
-
-    return (
-        before.unionByName(after, allowMissingColumns=True)
-        .groupBy(*parts)
-        .agg(
-            total(F.isnotnull(fate)).alias("rows_before"),
-            total(fate == ERASED).alias("rows_erased"),
-            total(fate == EXPIRED).alias("rows_expired"),
-            total(F.isnull(fate)).alias("rows_kept"),
-        )
+    adopted = [(lake.raw, raw)]
+    if curated is not None:
+        adopted.append((lake.curated, dated_by_origin(stored_records(curated), raw)))
+    if encrypted is not None:
+        adopted.append((lake.encrypted, dated_by_origin(sealed_answers(encrypted), raw)))
+    if rejected is not None:
+        claimed = claimed_form(F.col("payload"))
+        named = {"origin": fill("rejection:{rejection_id}"), "claimed_form_id": claimed}
+        kept = rejected.withColumns(named).withColumn("form_id", F.col("claimed_form_id"))
+        adopted.append((lake.rejected, kept.drop("rejection_id")))
+    for table, rows in adopted:
+        table.append(lake.without_erased(rows), ADOPTED)
+
+
+def sealed_answers(encrypted: DataFrame) -> DataFrame:
+    """An ``encrypted_answers`` table with the columns of a lake's encrypted store."""
+    return encrypted.select(
+        "answer_id",
+        F.col("raw_row_id").cast("string").alias("row_id"),
+        "form_id",
+        "field_name",
+        F.col("encrypted_at").alias("dated_at"),
+        or_empty(key_id_of(F.col("ciphertext"))).alias("key_id"),
+        "ciphertext",
     )
 
 
@@ -72,22 +66,11 @@ def deduplicate(raw: DataFrame, target: StoredTable) -> None:
     target.replace(first_copies(raw), made_from=raw)
 
 
-def take_snapshot(raw: DataFrame, as_of: datetime, backup: StoredTable) -> str:
-    """Copy the raw rows ingested up to ``as_of`` into ``backup``; return the snapshot's name."""
-    name = f"as-of-{as_of.astimezone(UTC):%Y%m%dT%H%M%S.%f}"
-    backup.replace(raw.where(instant(F.col("ingested_at")) <= F.lit(as_of)), name)
-    return name
-
-
-def restore_snapshot(backup: StoredTable, name: str, layer: StoredTable) -> None:
-    """Fill an empty layer from the named snapshot."""
-    if any(batch.name != name for batch in layer.batches()):
-        raise ValueError(f"cannot restore into {layer.location.path}, which is not empty")
-    layer.append(backup.read_batch(name), name, clustered=True)
-
-
 def compact(table: StoredTable) -> None:
-    """Rewrite a table that many small batches have built as one batch of full-sized files."""
-    if table.version() > 1 and not table.read().isEmpty():
-        rows = table.read(merge_schema=True)
-        table.replace(rows if table.split_by else rows.hint("rebalance"))
+    """Fold the batches of each period and part that has several. The others are not touched."""
+    table.settle()
+    batch = F.regexp_extract(F.input_file_name(), "/batch=([^/]+)/", 1)
+    batches = table.read_located().select("folder", batch).distinct()
+    scattered = batches.groupBy("folder").count().where("count > 1")
+    if not scattered.isEmpty():
+        table.rewrite(scattered, lambda rows: rows)

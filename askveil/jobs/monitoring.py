@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from askveil.operators import access, classification, drift
 from askveil.operators.registry import current_forms
-from askveil.plans.staging import materialize, staged
+from askveil.plans.staging import materialize, scratch_scope, staged
 from askveil.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
@@ -28,6 +28,19 @@ def check_schemas(lake: Lake, snapshots: DataFrame, registry: DataFrame, batch:
     return changed_forms
 
 
+@scratch_scope()
+def track_open_drift(lake: Lake, snapshots: DataFrame, registry: DataFrame) -> None:
+    """Make the report ``open_drift`` current, and alert once on each check that opened a change."""
+    checked = drift.check_snapshots(drift.live_forms(snapshots), current_forms(registry))
+    changes, alerts = materialize(drift.open_changes(checked)), lake.report("open_drift_alerts")
+    due = drift.opening_alerts(changes)
+    alerts.settle()
+    if alerts.location.visible_names():
+        due = due.join(alerts.read(), "snapshot_id", "left_anti")
+    alerts.append(due)
+    lake.report("open_drift").replace(changes)
+
+
 def audit_access(
     lake: Lake,
     snapshots: DataFrame,

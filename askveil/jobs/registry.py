@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from askveil.operators import registry_changes, registry_files
 from askveil.operators.admin_requests import registration_alerts, registrations, rule_edits
 from askveil.operators.registry import current_forms
-from askveil.operators.registry_history import apply_requests
-from askveil.plans.staging import materialize, staged
-from askveil.sources.batches import StoredTable
+from askveil.operators.registry_history import (
+    OVERTAKEN,
+    REQUEST_KINDS,
+    apply_requests,
+    overtaken_requests,
+)
+from askveil.plans.staging import materialize, scratch_scope, staged
 from askveil.sources.lake import Lake
 
-_REQUESTS_UP_TO = "requests-up-to-"
+_REQUESTS = "admin-requests-"
 
 
 def _publish(lake: Lake, registry: DataFrame, reports: Mapping[str, DataFrame], batch: str) -> None:
@@ -96,34 +100,41 @@ def import_files(lake: Lake, files: DataFrame, batch: str) -> DataFrame:
     return lake.report("imported_entries").read_batch(batch)
 
 
-def merge_files(lake: Lake, registry: DataFrame, files: DataFrame, batch: str) -> DataFrame:
+def merge_files(
+    lake: Lake, registry: DataFrame, files: DataFrame, batch: str, keep_notes: bool = False
+) -> DataFrame:
     """Upsert registry documents, and return each form's ``merge_action`` and ``file_id``."""
-    with staged(registry_files.merge_entries(registry, import_files(lake, files, batch))) as merged:
+    entries = import_files(lake, files, batch)
+    with staged(registry_files.merge_entries(registry, entries, keep_notes)) as merged:
         actions = merged.select("form_id", "merge_action", "file_id")
         _publish(lake, merged.select(*registry.columns), {"merges": actions}, batch)
     return lake.report("merges").read_batch(batch)
 
 
-def _last_request(table: StoredTable) -> int | None:
-    names = (batch.name for batch in table.batches() if batch.name.startswith(_REQUESTS_UP_TO))
-    return max((int(name.removeprefix(_REQUESTS_UP_TO)) for name in names), default=None)
-
-
+@scratch_scope()
 def apply_new_requests(lake: Lake, requests: DataFrame) -> None:
     """Bring the lake's registry up to date with admin requests of all kinds, each applied once.
 
-    Each version is named after the last request that it includes, which tells the next run where
-    to go on.
+    Every request without an outcome gets one, also if it lands after others with higher ids. It is
+    then refused if one of those has overtaken it, and applied otherwise.
     """
-    newest = requests.agg(F.max("request_id")).first()[0]
-    # Outcomes that are ahead of the registry mark a run that stopped: its range is finished first.
-    for last in (_last_request(lake.request_outcomes), newest):
-        applied = _last_request(lake.registry)
-        if last is None or (applied is not None and last <= applied):
-            continue
-        pending = requests.where(F.col("request_id") <= last)
-        if applied is not None:
-            pending = pending.where(F.col("request_id") > applied)
-        change = apply_requests(lake.registry.read(), pending)
-        lake.request_outcomes.append(change.outcomes, f"{_REQUESTS_UP_TO}{last}")
-        lake.registry.replace(change.registry, f"{_REQUESTS_UP_TO}{last}")
+    outcomes = lake.request_outcomes
+
+    def next_name() -> str:
+        return f"{_REQUESTS}{1 + sum(n.startswith(_REQUESTS) for n in lake.registry.names())}"
+
+    # Outcomes that are ahead of the registry mark a run that stopped, which is finished first.
+    outcomes.settle()
+    if outcomes.has_change(name := next_name()):
+        answered = outcomes.read_batch(name).where(F.col("status_code") != OVERTAKEN)
+        unfinished = requests.join(answered, "request_id", "left_semi")
+        lake.registry.replace(apply_requests(lake.registry.read(), unfinished).registry, name)
+
+    name, answered = next_name(), outcomes.read()
+    changing = requests.where(F.col("request_kind").isin(*REQUEST_KINDS))
+    pending = materialize(changing.join(answered, "request_id", "left_anti"))
+    if not pending.isEmpty():
+        refused = materialize(overtaken_requests(pending, requests, answered))
+        change = apply_requests(lake.registry.read(), pending.join(refused, "request_id", "anti"))
+        outcomes.append(change.outcomes.unionByName(refused), name)
+        lake.registry.replace(change.registry, name)

@@ -1,5 +1,7 @@
 """Deciding which submissions are stored, and telling senders and administrators the outcome."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,13 @@ from askveil.functions.policies import STANDARD, Policy
 from askveil.functions.replies import reply
 from askveil.functions.text import fill, or_empty
 from askveil.operators.registry import ACTIVE, rulebook, table_name
+from askveil.operators.retention import KEPT, with_fate
 from askveil.operators.submissions import (
     INVALID,
     NOT_JSON,
     VALID,
     answer_rows,
+    claimed_form,
     distinct_deliveries,
     parse_submissions,
 )
@@ -21,6 +25,9 @@ from askveil.plans.staging import unpack_once
 ACCEPTED = "status_code = 200"
 REJECTED = "status_code <> 200"
 
+# The status of a response that may not be stored at all, not even for a replay.
+GONE = 410
+
 # The replies that senders are given.
 NOT_JSON_REPLY = "Invalid JSON in request body"
 INVALID_REPLY = "Payload validation failed: {count} error(s)"
@@ -28,6 +35,7 @@ UNKNOWN_FORM_REPLY = "Unknown form_id: {form_id}"
 NO_ANSWERS_REPLY = "answers array must not be empty"
 NOT_ACTIVE_REPLY = "Form '{form_id}' is not active (status: {status})"
 ACCEPTED_REPLY = "Response processed successfully"
+GONE_REPLY = "Response not stored: {fate}"
 
 # The warning for an answer whose question has no rule.
 QUARANTINE_WARNING = (
@@ -73,6 +81,33 @@ def decide(submissions: DataFrame) -> DataFrame:
     )
 
 
+def withhold(
+    judged: DataFrame, erased: DataFrame, cutoff: datetime, ingested_at: datetime
+) -> DataFrame:
+    """Turn away, as ``GONE``, each submission that retention would drop once it was stored."""
+    is_valid = F.col("verdict") == VALID
+    dated = judged.withColumns(
+        {
+            "claimed_form_id": F.when(is_valid, F.col("form_id")).otherwise(
+                claimed_form(F.col("payload"))
+            ),
+            "dated_at": F.when(F.expr(REJECTED), F.col("received_at")).otherwise(
+                F.ifnull("submitted_at", F.lit(ingested_at))
+            ),
+        }
+    )
+    refusal = {
+        "status_code": F.lit(GONE),
+        "message": fill(GONE_REPLY),
+        "outcome": F.lit("error"),
+        "raw_table": F.lit(None),
+        "curated_table": F.lit(None),
+    }
+    is_kept = F.col("fate") == KEPT
+    revised = {name: F.when(is_kept, F.col(name)).otherwise(new) for name, new in refusal.items()}
+    return with_fate(dated, erased, cutoff).withColumns(revised).select(*judged.columns)
+
+
 def likely_forms(deliveries: DataFrame) -> DataFrame:
     """A rough reading of each payload's ``form_id``, which is enough to find the busy forms."""
     return deliveries.select(

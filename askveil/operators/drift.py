@@ -19,8 +19,8 @@ from askveil.operators.snapshots import (
     text_or_empty,
 )
 from askveil.plans.joins import join_lookup
-from askveil.plans.ordered import last_of, latest, with_preceding
-from askveil.plans.staging import evaluate_once
+from askveil.plans.ordered import last_of, latest, sum_of, with_preceding
+from askveil.plans.staging import evaluate_once, materialize
 
 # The lines of an alert, in the order in which the kinds of change are listed.
 ALERT_LINES = {
@@ -86,13 +86,15 @@ def _change(question_id: Column, rule: Column, question: Column) -> Column:
         old_value=name,
         new_value=title,
         wording_known=is_set(title == rule["question_text"]),
+        removal_known=F.isnull(title) & is_set(rule["deprecated"]),
     )
     return F.when(~name.eqNullSafe(title), change)
 
 
 def check_snapshots(live: DataFrame, forms: DataFrame) -> DataFrame:
     """Add each snapshot's ``form_name`` and ordered ``changes``; null if it cannot be checked."""
-    wording = F.expr("transform(rules, r -> struct(r.question_id, r.field_name, r.question_text))")
+    needed = ("question_id", "field_name", "question_text", "deprecated")
+    wording = F.transform("rules", lambda rule: record(**{name: rule[name] for name in needed}))
     lookup = forms.select("form_id", "form_name", numbered(wording).alias("_rules"))
     deletion = record(
         change_type=F.lit("removed"),
@@ -102,6 +104,7 @@ def check_snapshots(live: DataFrame, forms: DataFrame) -> DataFrame:
         old_value=F.lit(FORM_DELETED),
         new_value=F.lit(None).cast("string"),
         wording_known=F.lit(False),
+        removal_known=F.lit(False),
     )
     # Sorting puts additions before removals before renames, each kind in its own list's order.
     differences = F.sort_array(
@@ -164,6 +167,52 @@ def change_alerts(reports: DataFrame) -> DataFrame:
     )
 
 
+def open_changes(checked: DataFrame) -> DataFrame:
+    """The changes in each form's last check that the registry has not caught up with.
+
+    A title that the rule records as its wording is no change, nor is the removal of a deprecated
+    question. ``checks`` counts the unbroken series of checks that have shown a change, and
+    ``open_since`` is when the first of them was fetched. Failed fetches are no checks.
+    """
+    real = F.filter("changes", lambda change: ~change["wording_known"] & ~change["removal_known"])
+    keys = F.transform("changes", lambda c: F.struct(c["question_id"], c["change_type"]))
+    checks = (
+        checked.where("changes IS NOT NULL")
+        .select("form_id", "form_name", *FETCH_ORDER, real.alias("changes"))
+        .withColumn("keys", keys.cast("array<struct<question_id: string, change_type: string>>"))
+    )
+    scanned = with_preceding(
+        checks, ["form_id"], FETCH_ORDER, earlier=sum_of(F.lit(1)), before=last_of(F.col("keys"))
+    )
+    scanned = materialize(scanned.fillna({"earlier": 0}))
+
+    # A series begins wherever a check shows a change that the check before it did not.
+    opened = F.array_except("keys", F.ifnull("before", F.array()))
+    beginnings = (
+        scanned.select("form_id", "fetched_at", "earlier", F.inline(opened))
+        .groupBy("form_id", "question_id", "change_type")
+        .agg(F.max("fetched_at").alias("open_since"), F.max("earlier").alias("before_series"))
+    )
+    return (
+        latest(scanned.drop("keys", "before"), ["form_id"], FETCH_ORDER)
+        .select("form_id", "form_name", *FETCH_ORDER, "earlier", F.inline("changes"))
+        .join(beginnings, ["form_id", "question_id", "change_type"])
+        .withColumn("checks", F.col("earlier") - F.col("before_series") + 1)
+        .drop("earlier", "before_series", "wording_known", "removal_known")
+    )
+
+
+def opening_alerts(changes: DataFrame) -> DataFrame:
+    """One of the ``change_alerts`` for each form whose last check added to its ``open_changes``."""
+    change = F.struct("change_type", "pos", "question_id", "old_value", "new_value")
+    reports = (
+        changes.where("checks = 1")
+        .groupBy("snapshot_id", "form_id", "form_name", F.col("fetched_at").alias("checked_at"))
+        .agg(F.sort_array(F.collect_list(change)).alias("changes"))
+    )
+    return change_alerts(reports.withColumn("has_changes", F.lit(True)))
+
+
 def question_edits(live: DataFrame) -> DataFrame:
     """Each question that differs between a form's readable snapshot and the one before it."""
 

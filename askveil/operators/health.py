@@ -1,4 +1,4 @@
-"""Alert rules and health grades. The window totals serve both the batch and the streaming jobs."""
+"""Alert rules, outages and health grades."""
 
 from datetime import datetime, timedelta
 
@@ -71,16 +71,31 @@ def slow_windows(totals: DataFrame, max_mean_ms: float = MAX_MEAN_MS) -> DataFra
     )
 
 
-def window_alerts(totals: DataFrame) -> DataFrame:
-    """The windows on which either rule fires, named by ``alert_rule``."""
-    shared = ["window_start", "window_end", "executions"]
-    failing = failing_windows(totals).selectExpr(
-        "'failure_rate' AS alert_rule", *shared, "failure_rate AS metric_value"
-    )
-    slow = slow_windows(totals).selectExpr(
-        "'slow_executions' AS alert_rule", *shared, "mean_ms AS metric_value"
+def rule_windows(requests: DataFrame) -> DataFrame:
+    """The windows of both rules, each with its ``metric_value`` and whether it ``is_firing``.
+
+    Both metrics are means, so one aggregation serves both, as a stream requires.
+    """
+    failed = F.col("success").eqNullSafe(False).cast("double")
+    rules = {
+        "failure_rate": (LONG_WINDOW, failed, MAX_FAILURE_RATE),
+        "slow_executions": (SHORT_WINDOW, F.col("duration_ms"), float(MAX_MEAN_MS)),
+    }
+
+    def observation(name: str, width: timedelta, value: Column, limit: float) -> Column:
+        start = window_start(F.col("logged_at"), width)
+        end = F.timestamp_seconds(F.unix_seconds(start) + int(width.total_seconds()))
+        bounds = {"window_start": start, "window_end": end}
+        return record(alert_rule=F.lit(name), **bounds, limit=F.lit(limit), value=value)
+
+    return (
+        tidy(requests)
+        .select(F.inline(F.array(*(observation(name, *rule) for name, rule in rules.items()))))
+        .groupBy("alert_rule", "window_start", "window_end", "limit")
+        .agg(F.count("*").alias("executions"), F.avg("value").alias("metric_value"))
+        .withColumn("is_firing", (F.col("metric_value") > F.col("limit")).eqNullSafe(True))
+        .drop("limit")
     )
-    return failing.unionByName(slow)
 
 
 def daily_activity(requests: DataFrame) -> DataFrame:
@@ -174,10 +189,9 @@ def _server_errors(requests: DataFrame) -> DataFrame:
     )
 
 
-def _down_windows(errors: DataFrame) -> DataFrame:
+def _window_states(errors: DataFrame) -> DataFrame:
     is_down = 2 * F.sum("server_errors") > F.sum("executions")
-    windows = errors.groupBy("window_start").agg(is_down.alias("is_down"))
-    return windows.where("is_down").select("window_start")
+    return errors.groupBy("window_start").agg(is_down.alias("is_down"))
 
 
 def outages(requests: DataFrame) -> DataFrame:
@@ -185,7 +199,8 @@ def outages(requests: DataFrame) -> DataFrame:
     errors = materialize(_server_errors(requests))
     # Adjacent windows keep the same distance between their time and their number.
     run = F.unix_seconds("window_start") - F.col("number") * int(SHORT_WINDOW.total_seconds())
-    down = with_row_number(_down_windows(errors), ["window_start"], "number").select(
+    windows = _window_states(errors).where("is_down")
+    down = with_row_number(windows, ["window_start"], "number").select(
         "window_start", _window_end(SHORT_WINDOW), run.alias("run")
     )
     return (
@@ -203,16 +218,19 @@ def outages(requests: DataFrame) -> DataFrame:
 
 
 def daily_uptime(requests: DataFrame) -> DataFrame:
-    """The share of each day that lies outside ``outages``, and whether it meets the target."""
-    down = (
-        _down_windows(_server_errors(requests))
+    """The share of each day that lies outside ``outages``, and whether it meets the target.
+
+    Nothing is known of a day without any execution, so its figures are null.
+    """
+    down_minutes = F.count_if("is_down") * (SHORT_WINDOW // timedelta(minutes=1))
+    observed = (
+        _window_states(_server_errors(requests))
         .groupBy(utc_day(F.col("window_start")).alias("metric_day"))
-        .agg((F.count("*") * (SHORT_WINDOW // timedelta(minutes=1))).alias("down_minutes"))
+        .agg(down_minutes.alias("down_minutes"))
     )
     return (
         _calendar(requests)
-        .join(down, "metric_day", "left")
-        .fillna(0, ["down_minutes"])
+        .join(observed, "metric_day", "left")
         .withColumn("uptime", 1 - F.col("down_minutes") / (24 * 60))
         .withColumn("meets_target", F.col("uptime") > TARGET_UPTIME)
     )

@@ -1,17 +1,20 @@
-"""The rows that judged submissions give in the raw, curated, rejected and outcome tables."""
+"""The rows that judged submissions give in each of the intake's outputs."""
 
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askveil.functions.arrays import count_where, record
+from askveil.functions.encryption import KeyRing, secret_column
 from askveil.functions.policies import REDACTED, Policy
-from askveil.functions.text import or_empty, stable_uuid
+from askveil.functions.text import fill, or_empty, stable_uuid
 from askveil.functions.times import iso_text
-from askveil.operators.admission import ACCEPTED, REJECTED
+from askveil.operators.admission import ACCEPTED, GONE, QUARANTINE_WARNING, REJECTED
 from askveil.operators.registry import rule_for_question
-from askveil.operators.submissions import needs_surrogate
+from askveil.operators.submissions import claimed_form, needs_surrogate
+from askveil.plans.staging import evaluate_once
 
 TEXT_COLUMNS = (
     "response_id",
@@ -38,7 +41,7 @@ _OUTCOME_COLUMNS = (
 
 
 def intake_rows(judged: DataFrame) -> DataFrame:
-    """All that the four outputs need of each judged submission, and no more.
+    """All that the outputs need of each judged submission, and no more.
 
     An accepted one has ``fields``, which pair each answer with its rule. A rejected one has its
     ``payload`` instead.
@@ -61,16 +64,23 @@ def intake_rows(judged: DataFrame) -> DataFrame:
     )
 
 
-def shareable_fields(fields: Column, policy: Policy) -> Column:
-    """The fields that have a rule and are not removed by it, named and protected by that rule."""
+def with_shareable_fields(
+    rows: DataFrame, fields: Column, policy: Policy, salt: str | None = None
+) -> DataFrame:
+    """Set ``fields`` to those that have a rule and are not removed by it, protected by that rule."""
 
     def protect(field: Column) -> Column:
         rule = field["rule"]
-        value = policy.protect(field["value"], rule)
-        return record(pos=field["pos"], field_name=rule["field_name"], value=value)
+        value = policy.protect(field["value"], rule, F.col("_hash_salt") if salt else None)
+        return record(
+            pos=field["pos"], field_name=rule["field_name"], value=value, method=rule["method"]
+        )
 
+    if salt:
+        rows = evaluate_once(rows, _hash_salt=secret_column(rows.sparkSession, pa.scalar(salt)))
     kept = F.filter(fields, lambda field: field["rule"]["method"] != "remove")
-    return F.transform(kept, protect)
+    shared = evaluate_once(rows, _shared=F.transform(kept, protect))
+    return shared.drop("fields", "_hash_salt").withColumnRenamed("_shared", "fields")
 
 
 def shareable_respondent(policy: Policy) -> Column:
@@ -110,19 +120,64 @@ def raw_rows(intake: DataFrame, ingested_at: datetime) -> DataFrame:
     )
 
 
+def _due_for_curation(intake: DataFrame, curate_all: bool) -> DataFrame:
+    return intake.where(ACCEPTED if curate_all else "curated_table IS NOT NULL")
+
+
 def curated_rows(
-    intake: DataFrame, ingested_at: datetime, policy: Policy, curate_all: bool = False
+    intake: DataFrame,
+    ingested_at: datetime,
+    policy: Policy,
+    curate_all: bool = False,
+    salt: str | None = None,
 ) -> DataFrame:
     """The de-identified record of each accepted response to a PHI form, or to any form."""
-    due = intake.where(ACCEPTED if curate_all else "curated_table IS NOT NULL")
-    fields = shareable_fields(F.col("fields"), policy)
-    return _layer_rows(due, ingested_at, shareable_respondent(policy), fields)
+    due = with_shareable_fields(_due_for_curation(intake, curate_all), F.col("fields"), policy, salt)
+    return _layer_rows(due, ingested_at, shareable_respondent(policy), F.col("fields"))
+
+
+def answers_to_encrypt(intake: DataFrame, ingested_at: datetime, curate_all: bool) -> DataFrame:
+    """One row for each answer that the curated records hold back so that it can be encrypted."""
+    marked = F.filter("fields", lambda field: field["rule"]["method"] == "encrypt")
+    return (
+        _due_for_curation(intake, curate_all)
+        .select("origin", "form_id", "submitted_at", F.inline(marked))
+        .select(
+            F.col("origin").alias("row_id"),
+            "form_id",
+            or_empty(iso_text(F.col("submitted_at"))).alias("submitted_at"),
+            iso_text(F.lit(ingested_at)).alias("ingested_at"),
+            "pos",
+            "rule.field_name",
+            "value",
+        )
+    )
+
+
+def encrypted_rows(answers: DataFrame, keys: KeyRing) -> DataFrame:
+    """Answers with a ``ciphertext``, under each one's ``key_id``, in place of their ``value``."""
+    ciphertext = keys.encrypt(F.col("value"), F.col("key_id")).alias("ciphertext")
+    response = ("row_id", "form_id", "submitted_at", "ingested_at")
+    return answers.select(*response, "pos", "field_name", "key_id", ciphertext)
+
+
+def warning_rows(intake: DataFrame) -> DataFrame:
+    """A warning, without the value, for each accepted answer whose question has no rule."""
+    held_back = F.filter("fields", lambda field: F.isnull(field["rule"]))
+    response = ("origin", "delivery_id", "received_at", "form_id")
+    return (
+        intake.where(ACCEPTED)
+        .select(*response, F.inline(held_back))
+        .selectExpr(*response, "pos", "name AS question_id")
+        .withColumn("warning", fill(QUARANTINE_WARNING))
+    )
 
 
 def rejected_rows(intake: DataFrame) -> DataFrame:
-    """Each rejected submission with its payload, so that it can be replayed."""
-    return intake.where(REJECTED).select(
-        "origin", "delivery_id", "received_at", "payload", "form_id", "status_code"
+    """Each rejected submission with its payload, so that it can be replayed, or else erased."""
+    claimed = claimed_form(F.col("payload")).alias("claimed_form_id")
+    return intake.where(f"{REJECTED} AND status_code <> {GONE}").select(
+        "origin", "delivery_id", "received_at", "payload", "form_id", "status_code", claimed
     )
 
 

@@ -3,15 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askveil.functions.arrays import count_where, record
+from askveil.functions.arrays import Expression, count_where, record
 from askveil.functions.policies import STANDARD, Policy
 from askveil.functions.rules import QUASI_IDENTIFIER, is_sensitive
+from askveil.operators.layers import shareable_respondent
 from askveil.operators.stored import ruled_fields, with_rulebook
 from askveil.plans.staging import evaluate_once
 
 SAMPLE_SIZE = 20
 SMALL_CLASS = 5
 
+_SENSITIVITY = ["contains_phi", "sensitivity"]
+
 # What contact details and record numbers look like, anywhere in a text.
 IDENTIFIER_PATTERNS = {
     "email": r"(?<=[A-Za-z0-9])@[A-Za-z0-9.-]+\.[A-Za-z]{2}",
@@ -25,23 +28,35 @@ def leak_audit(raw: DataFrame, curated: DataFrame, forms: DataFrame) -> DataFram
 
     The layers are compared as they are, so the audit does not rely on how either was made.
     """
-    originals = with_rulebook(raw, forms, attributes=["contains_phi", "sensitivity"]).select(
-        "row_id",
-        F.transform(
-            ruled_fields(),
-            lambda field: record(
-                has_rule=F.isnotnull(field["rule"]),
-                secret=F.when(is_sensitive(field["rule"]) & (field["value"] != ""), field["value"]),
-            ),
-        ).alias("originals"),
+    originals = with_rulebook(raw, forms, attributes=_SENSITIVITY).select(
+        "row_id", F.transform(ruled_fields(), _source).alias("originals")
     )
     pairs = F.transform(
         "fields",
         lambda field: record(shared=field["value"], source=F.get("originals", field["pos"] - 1)),
     )
-    compared = evaluate_once(curated.join(originals, "row_id", "left"), pairs=pairs)
+    return _leak_totals(evaluate_once(curated.join(originals, "row_id", "left"), pairs=pairs))
+
+
+def policy_leaks(raw: DataFrame, forms: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """The ``leak_audit`` of the layer that a policy would give, in one pass and without making it."""
+
+    def pair(field: Column) -> Column:
+        return record(shared=policy.protect(field["value"], field["rule"]), source=_source(field))
+
+    shared = F.filter(ruled_fields(), lambda field: field["rule"]["method"] != "remove")
+    ruled = with_rulebook(raw, forms, policy, attributes=_SENSITIVITY)
+    addressed = ruled.withColumn("respondent_email", shareable_respondent(policy))
+    return _leak_totals(evaluate_once(addressed, pairs=F.transform(shared, pair)))
+
+
+def _source(field: Column) -> Column:
+    is_secret = is_sensitive(field["rule"]) & (field["value"] != "")
+    return record(has_rule=F.isnotnull(field["rule"]), secret=F.when(is_secret, field["value"]))
+
 
-    def total(test) -> Column:
+def _leak_totals(compared: DataFrame) -> DataFrame:
+    def total(test: Expression) -> Column:
         return F.sum(count_where(F.col("pairs"), test))
 
     return (

@@ -40,6 +40,11 @@ from askveil.plans.joins import join_lookup
 from askveil.plans.ordered import first_of, last_of, latest, state_before, sum_of, with_preceding
 from askveil.plans.staging import materialize
 
+REQUEST_KINDS = ("register", "edit", "activate", "remove")
+
+# The status of a request that came too late to be applied.
+OVERTAKEN = 409
+
 _REQUEST = ["request_id", "received_at", "request_kind", "form_id"]
 _LIFE = ["form_id", "life"]
 _BY_ARRIVAL = ["received_at", "request_id", "pos"]
@@ -196,6 +201,51 @@ def apply_requests(registry: DataFrame, requests: DataFrame) -> Change:
     return Change(with_rules(entries, rules), answered.unionByName(refused))
 
 
+def overtaken_requests(pending: DataFrame, requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """A refusal for each pending request that would undo an answered one with a higher id.
+
+    An edit is overtaken by a later edit of its question, a removal by a later registration, and
+    any request by a later removal or creation of its form.
+
+    Args:
+        pending: The requests without an outcome.
+        requests: All requests. An edit that is no longer among them counts for every question.
+        outcomes: The outcomes so far.
+    """
+    first_pending = pending.agg(F.min("request_id")).first()[0]
+    later = outcomes.where(F.expr("status_code = 200") & (F.col("request_id") > first_pending))
+    if later.isEmpty():
+        return later
+    kind, question_id = F.col("request_kind"), F.col("question_id")
+    on_question = F.concat(F.lit("question "), question_id)
+    settles = (
+        F.when(F.col("creates_form") | (kind == "remove"), "form")
+        .when(kind == "edit", F.ifnull(on_question, kind))
+        .otherwise(kind)
+    )
+    settled = (
+        later.join(rule_edits(requests).select("request_id", "question_id"), "request_id", "left")
+        .groupBy("form_id", settles.alias("matter"))
+        .agg(F.max("request_id").alias("later_id"))
+    )
+    yields_to = (
+        F.when(kind == "edit", F.array(F.lit("form"), kind, on_question))
+        .when(kind == "remove", F.lit(["form", "register"]))
+        .otherwise(F.lit(["form"]))
+    )
+    claims = _request_events(pending).where("error IS NULL").withColumn("matter", F.explode(yields_to))
+    return (
+        join_lookup(claims, settled, ["form_id", "matter"], "inner", salt="request_id")
+        .where("later_id > request_id")
+        .groupBy(*_REQUEST)
+        .agg(
+            F.lit(OVERTAKEN).alias("status_code"),
+            F.format_string("Overtaken by request %d", F.max("later_id")).alias("message"),
+            F.lit(False).alias("creates_form"),
+        )
+    )
+
+
 def judge_as_of_arrival(
     submissions: DataFrame, registry: DataFrame, requests: DataFrame, policy: Policy = STANDARD
 ) -> DataFrame:

@@ -7,6 +7,8 @@ one row per field, with ``form_id``, ``field_name`` and ``protected_value``.
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,12 +48,22 @@ def daily_counts(raw: DataFrame) -> DataFrame:
 
 def trends(raw: DataFrame) -> DataFrame:
     """Each form's responses per day, per week from Monday, and per month."""
+    return _by_period(daily_counts(raw), {})
+
+
+def response_totals(records: DataFrame) -> DataFrame:
+    """The ``trends`` of curated records, and under the grain ``all`` each form's total."""
+    days = records.groupBy("form_id", utc_day(F.col("submitted_at")).alias("submitted_date"))
+    totals = _by_period(days.agg(F.count("*").alias("responses")), {"all": F.lit(None).cast("date")})
+    return totals.where("grain = 'all' OR period_start IS NOT NULL")
+
+
+def _by_period(days: DataFrame, more_grains: Mapping[str, Column]) -> DataFrame:
     day = F.col("submitted_date")
-    starts = {"day": day, "week": F.trunc(day, "week"), "month": F.trunc(day, "month")}
+    starts = {"day": day, "week": F.trunc(day, "week"), "month": F.trunc(day, "month"), **more_grains}
     periods = (record(grain=F.lit(grain), period_start=start) for grain, start in starts.items())
     return (
-        daily_counts(raw)
-        .select("form_id", "responses", F.inline(F.array(*periods)))
+        days.select("form_id", "responses", F.inline(F.array(*periods)))
         .groupBy("form_id", "grain", "period_start")
         .agg(F.sum("responses").alias("responses"))
     )
@@ -64,14 +76,76 @@ def _with_field_total(parts: DataFrame, totals: DataFrame, salt: str) -> DataFra
 
 def answer_shares(answers: DataFrame) -> DataFrame:
     """How often each answer to each field was given, and its share of the field's answers."""
-    answer = F.col("protected_value").alias("answer")
-    counts = reusable(answers.groupBy(*FIELD_KEY, answer).agg(F.count("*").alias("answer_count")))
+    return shares_of_counts(answers.selectExpr("*", "protected_value AS answer", "1 AS answer_count"))
+
+
+def shares_of_counts(partial_counts: DataFrame) -> DataFrame:
+    """``answer_shares`` from rows that each have an ``answer`` and an ``answer_count``."""
+    by_answer = partial_counts.groupBy(*FIELD_KEY, "answer")
+    counts = reusable(by_answer.agg(F.sum("answer_count").alias("answer_count")))
     totals = counts.groupBy(*FIELD_KEY).agg(F.sum("answer_count").alias("total"))
     return _with_field_total(counts, totals, "answer").selectExpr(
         *counts.columns, "answer_count / total AS answer_share"
     )
 
 
+def _month_name(day: Column) -> Column:
+    return F.regexp_replace(day.cast("string"), r"-[0-9]{2}\z", "")
+
+
+def monthly_answer_counts(records: DataFrame) -> DataFrame:
+    """The ``answer_count`` of each answer to each field, per UTC ``month`` of submission."""
+    month = _month_name(utc_day(F.col("submitted_at"))).alias("month")
+    return (
+        records.select("form_id", month, F.inline("fields"))
+        .groupBy(*FIELD_KEY, "month", F.col("value").alias("answer"))
+        .agg(F.count("*").alias("answer_count"))
+    )
+
+
+def field_figures(counts: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each field's answers, commonest answer and mean rating, per month and for the period ``all``.
+
+    An empty value is no answer, and ties go to the answer that sorts first.
+
+    Args:
+        counts: The result of ``monthly_answer_counts``.
+        responses: The result of ``response_totals``.
+    """
+    answer, times = F.col("answer"), F.col("times")
+    given, rating = F.when(answer != "", times), integer(answer).cast("decimal(18, 0)")
+    rated = F.when(F.isnotnull(rating), times)
+    figures = (
+        counts.withColumn("period", F.explode(F.array_compact(F.array(F.lit("all"), "month"))))
+        .groupBy(*FIELD_KEY, "period", "answer")
+        .agg(F.sum("answer_count").alias("times"))
+        .groupBy("form_id", "period", "field_name")
+        .agg(
+            F.zeroifnull(F.sum(given)).alias("answers"),
+            F.count(given).alias("distinct_answers"),
+            F.min_by(answer, F.when(answer != "", F.struct(-times, answer))).alias("top_answer"),
+            F.zeroifnull(F.max(given)).alias("top_count"),
+            F.zeroifnull(F.sum(rated)).alias("ratings"),
+            (F.sum(rating * times).cast("double") / F.sum(rated)).alias("mean_rating"),
+        )
+    )
+    period = F.ifnull(_month_name(F.col("period_start")), "grain").alias("period")
+    totals = responses.where("grain IN ('all', 'month')").select("form_id", period, "responses")
+    joined = join_lookup(reusable(figures), totals, ["form_id", "period"], "inner", salt="field_name")
+    return joined.select(*figures.columns[:3], "responses", *figures.columns[3:])
+
+
+def export_rows(records: DataFrame) -> DataFrame:
+    """One row of plain columns per answer, for a download. The respondent is left out."""
+    return (
+        records.withColumn("submitted_date", utc_day(F.col("submitted_at")))
+        .select("row_id", "form_id", "submitted_date", F.inline("fields"))
+        .selectExpr(
+            "row_id", "pos", "form_id", "submitted_date", "field_name", "value AS field_value"
+        )
+    )
+
+
 def option_shares(answers: DataFrame) -> DataFrame:
     """How often, and how high, each option of the list answers was placed."""
     value, options = F.col("protected_value"), F.col("options")
@@ -100,20 +174,22 @@ def option_shares(answers: DataFrame) -> DataFrame:
     )
 
 
-def matching_responses(
-    records: DataFrame, start: datetime, end: datetime, answers: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """The records submitted from ``start`` up to ``end`` that gave, for every named field, one of
-    the listed answers."""
+def gave_answers(answers: Mapping[str, Sequence[str]]) -> Column:
+    """Whether a record gave, for every named field, one of the listed answers."""
 
     def gave(name: str, values: Sequence[str]) -> Column:
         return F.exists("fields", lambda f: (f["field_name"] == name) & f["value"].isin(*values))
 
+    return reduce(and_, (gave(*wanted) for wanted in answers.items()), F.lit(True))
+
+
+def matching_responses(
+    records: DataFrame, start: datetime, end: datetime, answers: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """The records submitted from ``start`` up to ``end`` that ``gave_answers``."""
     submitted_at = F.col("submitted_at")
-    matching = records.where((submitted_at >= F.lit(start)) & (submitted_at < F.lit(end)))
-    for name, values in answers.items():
-        matching = matching.where(gave(name, values))
-    return matching
+    in_range = (submitted_at >= F.lit(start)) & (submitted_at < F.lit(end))
+    return records.where(in_range & gave_answers(answers))
 
 
 def _rating_figures(rated: DataFrame, *keys: str) -> DataFrame:

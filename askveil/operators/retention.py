@@ -1,7 +1,8 @@
 """Which stored responses must go: those past their retention period, and those of erased forms."""
 
 import calendar
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,10 @@ EXPIRED = "expired"
 KEPT = "kept"
 
 # A row's age is counted from the first of these that it has.
-_TIME_COLUMNS = ("submitted_at", "ingested_at", "received_at")
+_TIME_COLUMNS = ("dated_at", "submitted_at", "ingested_at", "received_at")
+
+# Stands for the time of a row that has none, and so never expires.
+NEVER = datetime(9999, 1, 1, tzinfo=UTC)
 
 
 def months_before(moment: datetime, months: int) -> datetime:
@@ -27,20 +31,66 @@ def months_before(moment: datetime, months: int) -> datetime:
     return moment.replace(year=year, month=month + 1, day=day)
 
 
+def month_label(moment: datetime) -> str:
+    """The UTC month of a time, as ``YYYY-MM``."""
+    return moment.astimezone(UTC).isoformat()[:7]
+
+
 def erased_forms(requests: DataFrame) -> DataFrame:
     """The ``form_id`` of each form whose stored data an erase request asks to drop."""
     return form_requests(requests, "erase").where("error IS NULL").select("form_id").distinct()
 
 
-def with_fate(layer: DataFrame, erased: DataFrame, cutoff: datetime) -> DataFrame:
-    """Add the ``fate`` of each row of a table that holds answers. Rows without a time stay."""
-    kinds = dict(layer.dtypes)
-    time_columns = [name for name in _TIME_COLUMNS if name in kinds]
+def retention_time(rows: DataFrame) -> Column:
+    """The instant from which each row's age is counted; null if it has none."""
+    kinds = dict(rows.dtypes)
 
     def as_instant(name: str) -> Column:
         return instant(F.col(name)) if kinds[name] == "string" else F.col(name)
 
-    is_expired = F.coalesce(*map(as_instant, time_columns)) < F.lit(cutoff)
-    erasures = erased.withColumn("fate", F.lit(ERASED))
-    marked = join_lookup(layer, erasures, ["form_id"], "left", salt=F.struct(*time_columns))
-    return marked.withColumn("fate", F.ifnull("fate", F.when(is_expired, EXPIRED).otherwise(KEPT)))
+    return F.coalesce(*(as_instant(name) for name in _TIME_COLUMNS if name in kinds))
+
+
+def dated_by_origin(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """Set ``dated_at`` to the time of the raw row with the same ``row_id`` and form, if any."""
+    origins = raw.select(
+        "form_id",
+        F.col("row_id").cast("string"),
+        F.ifnull(retention_time(raw), F.lit(NEVER)).alias("_origin_time"),
+    )
+    joined = join_lookup(rows, origins, ["form_id", "row_id"], "left", salt=None)
+    dated_at = F.ifnull("_origin_time", retention_time(rows))
+    return joined.withColumn("dated_at", dated_at).drop("_origin_time")
+
+
+def form_column(rows: DataFrame) -> str:
+    """Where a store names each row's form. A rejected payload belongs to the one that it claims."""
+    return "claimed_form_id" if "claimed_form_id" in rows.columns else "form_id"
+
+
+def with_fate(rows: DataFrame, erased: DataFrame, cutoff: datetime) -> DataFrame:
+    """Add the ``fate`` of each row of a table that holds answers. Rows without a time stay."""
+    form = form_column(rows)
+    erasures = erased.select(F.col("form_id").alias(form), F.lit(ERASED).alias("fate"))
+    marked = join_lookup(rows, erasures, [form], "left", salt=None)
+    by_age = F.when(retention_time(rows) < F.lit(cutoff), EXPIRED).otherwise(KEPT)
+    return marked.withColumn("fate", F.ifnull("fate", by_age))
+
+
+def surviving(rows: DataFrame, erased: DataFrame, cutoff: datetime) -> DataFrame:
+    """The rows that are neither erased nor expired."""
+    return with_fate(rows, erased, cutoff).where(F.col("fate") == KEPT).select(*rows.columns)
+
+
+def balance_sheet(
+    before: DataFrame, dropped: DataFrame, after: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Per key, the ``rows`` that were there, that were dropped by each ``fate``, and that are."""
+    entries = dropped.select(*keys, "rows", "fate")
+    for name, counts in (("before", before), (KEPT, after)):
+        entries = entries.union(counts.select(*keys, "rows", F.lit(name)))
+    totals = (
+        F.zeroifnull(F.sum(F.when(F.col("fate") == name, F.col("rows")))).alias(f"rows_{name}")
+        for name in ("before", ERASED, EXPIRED, KEPT)
+    )
+    return entries.groupBy(*keys).agg(*totals)

@@ -11,7 +11,7 @@ from askveil.functions import strict_json as sj
 from askveil.functions.arrays import Expression, bind, record
 from askveil.functions.policies import STANDARD, Policy
 from askveil.functions.times import instant
-from askveil.operators.layers import shareable_fields, shareable_respondent
+from askveil.operators.layers import shareable_respondent, with_shareable_fields
 from askveil.operators.registry import rule_for_stored_name, rulebook
 from askveil.plans.joins import join_lookup
 from askveil.plans.sizing import spread
@@ -49,6 +49,19 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     return evaluate_once(raw, fields=stored_fields()).withColumns(times).drop("fields_json")
 
 
+def stored_records(curated: DataFrame) -> DataFrame:
+    """A ``curated_responses`` table as the records of a lake's curated layer, values unchanged."""
+
+    def with_place(field: Column, index: Column) -> Column:
+        name, value, method = field["field_name"], field["value"], F.lit(None).cast("string")
+        return record(pos=index + 1, field_name=name, value=value, method=method)
+
+    typed = typed_rows(spread(curated, "curated_id")).withColumnRenamed("raw_row_id", "row_id")
+    return typed.withColumns(
+        {"row_id": F.col("row_id").cast("string"), "fields": F.transform("fields", with_place)}
+    )
+
+
 def with_rulebook(
     raw: DataFrame,
     forms: DataFrame,
@@ -134,15 +147,17 @@ def answers_ruled_by(
 
 
 def protected_records(
-    ruled: DataFrame, policy: Policy = STANDARD, fields: Column | None = None
+    ruled: DataFrame,
+    policy: Policy = STANDARD,
+    fields: Column | None = None,
+    salt: str | None = None,
 ) -> DataFrame:
     """The rows of ``with_rulebook`` as de-identified records, shaped as in the curated layer.
 
     ``fields`` may narrow ``ruled_fields()`` down to those that are needed.
     """
-    shared = shareable_fields(ruled_fields() if fields is None else fields, policy)
     return (
-        evaluate_once(ruled, fields=shared)
+        with_shareable_fields(ruled, ruled_fields() if fields is None else fields, policy, salt)
         .withColumns(
             {
                 "submitted_at": instant(F.col("submitted_at")),
@@ -161,6 +176,7 @@ def protected_responses(
     *,
     field_names: Sequence[str] = (),
     form_columns: Sequence[str] = (),
+    salt: str | None = None,
 ) -> DataFrame:
     """One de-identified record per raw row of the given forms.
 
@@ -172,11 +188,16 @@ def protected_responses(
         forms = forms.where(F.exists("rules", lambda rule: rule["field_name"].isin(*field_names)))
         fields = F.filter(fields, lambda field: field["rule"]["field_name"].isin(*field_names))
     ruled = with_rulebook(raw, forms, policy, form_columns=form_columns)
-    return protected_records(ruled, policy, fields)
+    return protected_records(ruled, policy, fields, salt)
 
 
 def curate(
-    raw: DataFrame, forms: DataFrame, policy: Policy = STANDARD, curate_all: bool = False
+    raw: DataFrame,
+    forms: DataFrame,
+    policy: Policy = STANDARD,
+    curate_all: bool = False,
+    salt: str | None = None,
 ) -> DataFrame:
     """The curated layer of the raw rows: a record per response to a PHI form, or to any form."""
-    return protected_responses(raw, forms if curate_all else forms.where("is_phi_form"), policy)
+    due = forms if curate_all else forms.where("is_phi_form")
+    return protected_responses(raw, due, policy, salt=salt)

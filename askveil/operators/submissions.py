@@ -53,6 +53,12 @@ def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
     return distinct.withColumn("origin", fill("delivery:{delivery_id}"))
 
 
+def claimed_form(payload: Column) -> Column:
+    """The form that a payload names, even if it is not JSON; empty if it names none."""
+    parsed = sj.text(sj.parse_object(payload, ["form_id"])["form_id"])
+    return F.coalesce(parsed, F.regexp_extract(payload, '"form_id":"([^"]*)"', 1), F.lit(""))
+
+
 def answer_text(node: Column) -> Column:
     """Any JSON value as an answer. Hashes of stored answers depend on these spellings."""
     return (

@@ -33,7 +33,7 @@ def target_review(
     Args:
         delays: The result of ``storage_delays``.
         reconciliation: The result of ``reconcile``.
-        leaks: The result of ``leak_audit``.
+        leaks: The result of ``leak_audit`` or ``policy_leaks``.
         uptime: The result of ``daily_uptime``.
         outcomes: One row with a ``status_code`` per delivery.
     """
@@ -45,7 +45,12 @@ def target_review(
             ("captured_correctly", "source_count - missing - altered", "source_count", "= 1"),
             ("responses_lost", "missing", "source_count", "= 0"),
         ),
-        _measure(leaks, ("sensitive_values_protected", protected, "sensitive_values", "= 1")),
+        _measure(
+            leaks,
+            ("sensitive_values_protected", protected, "sensitive_values + clear_addresses", "= 1"),
+            ("addresses_shared", "clear_addresses", "curated_rows", "= 0"),
+        ),
+        # A day without telemetry has not been shown to be up, so it adds nothing to the sum.
         _measure(uptime, ("uptime", "uptime", "1", f"> {TARGET_UPTIME}")),
         _measure(outcomes, ("error_rate", f"int({REJECTED})", "1", f"< {TARGET_ERROR_RATE}")),
     )

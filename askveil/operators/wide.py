@@ -75,8 +75,9 @@ def table_cells(records: DataFrame) -> DataFrame:
     named = evaluate_once(
         records, names=F.filter(F.array_distinct(fields["field_name"]), fits_column)
     )
+    identifying = ("target_table", "form_id", *ROW_COLUMNS, "ingested_at")
     return named.select(
-        *(F.col(name).alias(f"_{name}") for name in ("target_table", "form_id", *ROW_COLUMNS)),
+        *(F.col(name).alias(f"_{name}") for name in identifying),
         F.filter(fields, lambda field: ~fits_column(field["field_name"])).alias("_other_fields"),
         F.map_from_arrays("names", F.transform("names", first_value)).alias("cells"),
     )
@@ -93,6 +94,12 @@ def table_layouts(cells: DataFrame) -> DataFrame:
     )
 
 
+def table_digests(cells: DataFrame) -> DataFrame:
+    """For each target table, a ``digest`` that changes when any of its rows does."""
+    content = F.xxhash64(F.to_json(F.struct(*cells.columns))).cast("decimal(38, 0)")
+    return cells.groupBy("_target_table").agg(F.sum(content).cast("string").alias("digest"))
+
+
 def spread_cells(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace ``cells`` by the named columns, all of which match ``COLUMN_NAME``."""
     return cells.selectExpr("* EXCEPT (cells)", *(f"cells['{n}'] AS `{n}`" for n in columns))

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ from askveil.sources.folders import Location, Scratch
 
 CONCURRENT_JOBS = 8
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def unpack_once(rows: DataFrame, struct: Column) -> DataFrame:
     """Add a struct's fields as new columns, computing it once per row whatever uses them later.
@@ -36,8 +39,22 @@ def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows now into the shared checkpoint folder, where they outlive any executor."""
-    return _write_and_read(rows, Scratch(rows.sparkSession, "stage") / "rows")
+    """Compute rows now into the shared checkpoint folder, where they outlive any executor.
+
+    They last until the enclosing ``scratch_scope`` ends, or else the application.
+    """
+    scratch = Scratch(rows.sparkSession, "stage")
+    if scope := _scope.get():
+        scope.enter_context(scratch)
+    return _write_and_read(rows, scratch / "rows")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove all that a block or job materializes, when it ends. It must return no DataFrame."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def reusable(rows: DataFrame) -> DataFrame:

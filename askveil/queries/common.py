@@ -1,10 +1,15 @@
 """What the queries share, and what they assume when they are not told otherwise."""
 
+import hashlib
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askveil.functions.encryption import KeyRing
+from askveil.functions.policies import GUIDED, STANDARD
+from askveil.jobs.protection import Protection
 from askveil.operators.registry import current_forms
 from askveil.sources.folders import Location, Scratch
 from askveil.sources.lake import Lake
@@ -13,6 +18,9 @@ from askveil.sources.tables import Tables
 AS_OF = datetime(2026, 4, 1, tzinfo=UTC)
 BATCH = "query"
 
+# Unless they say otherwise, the queries show what the rules give when they are read to the letter.
+TO_THE_LETTER = Protection(STANDARD)
+
 
 def output_folder(spark: SparkSession, output: str | None) -> Location:
     """The folder named by ``output``, or a new scratch folder."""
@@ -30,6 +38,19 @@ def raw_and_forms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return tables.raw_responses, current_forms(tables.form_registry)
 
 
+def sample_keys(spark: SparkSession, key_ids: Iterable[str]) -> KeyRing:
+    """The keys of the sample tables. Anyone can derive them from their ids, so they hide nothing."""
+    keys = {key_id: hashlib.sha256(f"test-key/{key_id}".encode()).digest() for key_id in key_ids}
+    return KeyRing(spark, keys)
+
+
+def rehearsal_protection(spark: SparkSession, output: str | None, salt: str | None) -> Protection:
+    """The guided policy with a sample key, for a run whose output is not kept."""
+    if output is not None:
+        raise ValueError("output that is kept needs a protection with real keys")
+    return Protection(GUIDED, salt=salt, keys=sample_keys(spark, ["k2026"]), key_id="k2026")
+
+
 def numeric_row_id() -> Column:
     """The number that a stored row had in ``raw_responses``."""
     return F.col("row_id").try_cast("bigint").alias("row_id")

@@ -48,6 +48,14 @@ def diff_form_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def open_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The form changes that still need an administrator, and since when. Each is alerted on once."""
+    tables, lake = Tables(spark, data_dir), output_lake(spark, output)
+    monitoring.track_open_drift(lake, tables.form_snapshots, tables.form_registry)
+    change = ("form_id", "question_id", "change_type", "field_name", "new_value")
+    return lake.report("open_drift").read().select(*change, "open_since", "checks")
+
+
 def question_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each form was really edited, told by comparing its successive fetches."""
     return drift.question_edits(drift.live_forms(Tables(spark, data_dir).form_snapshots)).select(

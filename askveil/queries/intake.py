@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from askveil.functions.text import stable_uuid
 from askveil.jobs.intake import Intake
-from askveil.jobs.maintenance import adopt_rows
+from askveil.jobs.maintenance import adopt_tables
 from askveil.operators import admission, layers, notices, stored, submissions
 from askveil.operators.admin_requests import registration_alerts, registrations
 from askveil.operators.registry import current_forms, table_name
 from askveil.operators.registry_changes import activate, register
 from askveil.plans.ordered import latest
-from askveil.queries.common import BATCH, output_lake
+from askveil.queries.common import BATCH, TO_THE_LETTER, output_lake
 from askveil.sources.lake import Lake
 from askveil.sources.tables import Tables
 
@@ -26,7 +26,7 @@ def _judged(tables: Tables) -> DataFrame:
 
 def _processed(tables: Tables, output: str | None) -> Lake:
     lake = output_lake(tables.spark, output)
-    Intake(lake, tables.form_registry).process_deliveries(tables.deliveries, BATCH)
+    Intake(lake, tables.form_registry, TO_THE_LETTER).process_deliveries(tables.deliveries, BATCH)
     return lake
 
 
@@ -129,8 +129,8 @@ def ingest_curated_layer(
 def append_raw_layer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the deliveries to the existing raw layer, retry that, and count each table's rows."""
     tables, lake = Tables(spark, data_dir), output_lake(spark, output)
-    adopt_rows(lake.raw, tables.raw_responses)
-    intake = Intake(lake, tables.form_registry)
+    adopt_tables(lake, tables.raw_responses)
+    intake = Intake(lake, tables.form_registry, TO_THE_LETTER)
     intake.process_deliveries(tables.deliveries, BATCH)
     intake.process_deliveries(tables.deliveries, BATCH)
     by_table = lake.raw.read().groupBy(table_name("raw"))
@@ -147,7 +147,7 @@ def process_webhook_notices(
 ) -> DataFrame:
     """Fetch and store every response that a notice announces, and say what became of each."""
     tables, lake = Tables(spark, data_dir), output_lake(spark, output)
-    intake = Intake(lake, tables.form_registry)
+    intake = Intake(lake, tables.form_registry, TO_THE_LETTER)
     intake.process_notices(tables.webhook_notices, tables.source_responses, BATCH)
     outcomes = lake.outcomes.read().select("origin", "status_code", "raw_table", "answer_count")
     code = F.col("status_code")
@@ -190,7 +190,7 @@ def replay_service_history(
 ) -> DataFrame:
     """Store each delivery under the registry as it stood when the delivery arrived."""
     tables, lake = Tables(spark, data_dir), output_lake(spark, output)
-    intake = Intake(lake, tables.form_registry)
+    intake = Intake(lake, tables.form_registry, TO_THE_LETTER)
     intake.replay_history(tables.deliveries, tables.admin_requests, BATCH)
     return lake.outcomes.read().select(
         "delivery_id", "form_id", "status_code", "raw_table", "curated_fields"
@@ -205,9 +205,9 @@ def backfill_from_source(
     The backfill runs twice, and the raw rows are counted to show that it stores nothing again.
     """
     tables, lake = Tables(spark, data_dir), output_lake(spark, output)
-    adopt_rows(lake.raw, tables.raw_responses)
+    adopt_tables(lake, tables.raw_responses)
     for batch in ("backfill-1", "backfill-2"):
-        Intake(lake, tables.form_registry).backfill(tables.source_responses, batch)
+        Intake(lake, tables.form_registry, TO_THE_LETTER).backfill(tables.source_responses, batch)
     outcomes = lake.outcomes.read().where(F.col("origin").startswith(notices.SOURCE_PREFIX))
     return _with_raw_rows(outcomes, lake).select(
         *notices.source_key(F.col("origin")),

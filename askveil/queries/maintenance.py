@@ -1,25 +1,36 @@
 """Proving that the raw layer is complete, and keeping it tidy, lawful and backed up."""
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askveil.jobs import maintenance
+from askveil.jobs import erasure, maintenance, recovery
+from askveil.jobs.protection import Protection
 from askveil.operators import quality
 from askveil.operators.admission import judge_deliveries
 from askveil.operators.layers import TEXT_COLUMNS
-from askveil.operators.notices import RESPONSE_KEY
+from askveil.operators.notices import RESPONSE_KEY, SOURCE_PREFIX, source_key
 from askveil.operators.registry import current_forms
-from askveil.operators.retention import RETENTION_MONTHS
+from askveil.operators.retention import RETENTION_MONTHS, balance_sheet, form_column
 from askveil.operators.targets import target_review
-from askveil.queries.common import AS_OF, numeric_row_id, output_folder, output_lake
+from askveil.plans.joins import join_lookup
+from askveil.plans.staging import materialize
+from askveil.queries.common import (
+    AS_OF,
+    numeric_row_id,
+    output_folder,
+    output_lake,
+    rehearsal_protection,
+)
 from askveil.queries.privacy import audit_phi_leaks
 from askveil.queries.telemetry import service_uptime
 from askveil.sources.lake import Lake
 from askveil.sources.tables import Tables
 
 STORED_UNTIL = datetime(2026, 3, 1, tzinfo=UTC)
+BACKED_UP_AT = datetime(2026, 1, 4, tzinfo=UTC)
 
 
 def reconcile_responses(
@@ -69,20 +80,90 @@ def apply_retention(
     months: int = RETENTION_MONTHS,
 ) -> DataFrame:
     """Store the raw layer, drop its expired and erased rows, and account for every table."""
-    tables, layer = Tables(spark, data_dir), output_lake(spark, output).raw
-    maintenance.adopt_rows(layer, tables.raw_responses)
-    return maintenance.apply_retention(layer, tables.admin_requests, as_of, months)
+    tables, lake = Tables(spark, data_dir), output_lake(spark, output)
 
+    def counts() -> DataFrame:
+        return lake.raw.read().groupBy("target_table").agg(F.count("*").alias("rows"))
 
-def snapshot_and_restore(
+    maintenance.adopt_tables(lake, tables.raw_responses)
+    before = materialize(counts())
+    dropped = erasure.erase_everywhere(lake, tables.admin_requests, as_of, months)
+    return balance_sheet(before, dropped, counts(), ["target_table"])
+
+
+def erase_everywhere(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    as_of: datetime = datetime(2026, 1, 4, tzinfo=UTC),
+    as_of: datetime = AS_OF,
+    months: int = RETENTION_MONTHS,
 ) -> DataFrame:
-    """Back up the raw layer as it stood at a point in time, and return it as restored from that."""
+    """Store all four stores of answers, drop what has expired or is erased, and account for it.
+
+    The places that still hold dropped rows are written to the report ``lingering_copies``.
+    """
+    tables, lake = Tables(spark, data_dir), output_lake(spark, output)
+
+    def counts() -> DataFrame:
+        forms = (
+            (rows := table.read()).select(F.lit(store).alias("store"), form_column(rows))
+            for store, table in lake.stores.items()
+        )
+        by_form = reduce(DataFrame.union, forms).groupBy("store", "form_id")
+        return by_form.agg(F.count("*").alias("rows"))
+
+    derived = tables.curated_responses, tables.encrypted_answers, tables.rejected_deliveries
+    maintenance.adopt_tables(lake, tables.raw_responses, *derived)
+    before = materialize(counts())
+    dropped = erasure.erase_everywhere(lake, tables.admin_requests, as_of, months)
+    lake.report("lingering_copies").replace(erasure.lingering_copies(lake))
+    return balance_sheet(before, dropped, counts(), ["store", "form_id"])
+
+
+def _backup_and_new_lake(spark: SparkSession, output: str | None) -> tuple[recovery.Backup, Lake]:
     folder = output_folder(spark, output)
-    backup, restored = (Lake(spark, (folder / name).path).raw for name in ("backup", "restored"))
-    snapshot = maintenance.take_snapshot(Tables(spark, data_dir).raw_responses, as_of, backup)
-    maintenance.restore_snapshot(backup, snapshot, restored)
-    return restored.read().select(numeric_row_id(), "target_table", *TEXT_COLUMNS)
+    return recovery.Backup(folder / "backup"), Lake(spark, (folder / "restored").path)
+
+
+def snapshot_and_restore(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = BACKED_UP_AT
+) -> DataFrame:
+    """Back up the raw layer as it stood at a point in time, and return it as restored from that."""
+    backup, lake = _backup_and_new_lake(spark, output)
+    recovery.restore(backup, backup.take(Tables(spark, data_dir).raw_responses, as_of), lake)
+    return lake.raw.read().select(numeric_row_id(), "target_table", *TEXT_COLUMNS)
+
+
+def recover_from_disaster(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    backed_up_at: datetime = BACKED_UP_AT,
+    as_of: datetime = AS_OF,
+    protection: Protection | None = None,
+) -> DataFrame:
+    """Back up, build a new lake from the backup and the source, and list its curated fields.
+
+    A raw row without any has one row, with ``pos`` 0. An encrypted field has no value here.
+    """
+    tables, (backup, lake) = Tables(spark, data_dir), _backup_and_new_lake(spark, output)
+    protection = protection or rehearsal_protection(spark, output, salt=None)
+    name = backup.take(tables.raw_responses, backed_up_at, tables.form_registry)
+    source, requests = tables.source_responses, tables.admin_requests
+    recovery.recover(backup, name, lake, source, requests, as_of, protection=protection)
+
+    row_id = F.col("row_id")
+    source_id = F.when(row_id.startswith(SOURCE_PREFIX), source_key(row_id)[1])
+    departments = current_forms(lake.registry.read()).select("form_id", "department")
+    responses = join_lookup(lake.raw.read(), departments, ["form_id"], "left", salt="row_id")
+    fields = responses.join(lake.curated.read().select("row_id", "fields"), "row_id", "left")
+    return fields.select("*", F.inline_outer("fields")).select(
+        "form_id",
+        F.ifnull(source_id, "response_id").alias("response_id"),
+        numeric_row_id(),
+        "department",
+        F.zeroifnull("pos").alias("pos"),
+        "field_name",
+        "method",
+        F.when(F.col("method") != "encrypt", F.col("value")).alias("protected_value"),
+    )

@@ -1,18 +1,69 @@
 """Auditing the curated layer, and linking subjects by their hashes."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from askveil.functions.encryption import KeyRing
+from askveil.jobs import sharing
 from askveil.jobs.curation import draw_audit_sample
-from askveil.operators import linkage, privacy
-from askveil.operators.stored import curate
-from askveil.queries.common import BATCH, output_lake, raw_and_forms
+from askveil.jobs.maintenance import sealed_answers
+from askveil.operators import access, linkage, privacy
+from askveil.operators.stored import curate, stored_records
+from askveil.queries.common import (
+    BATCH,
+    TO_THE_LETTER,
+    numeric_row_id,
+    output_lake,
+    raw_and_forms,
+    sample_keys,
+)
 from askveil.sources.tables import Tables
 
+LOW_RATINGS = {"overall_rating": ["1", "2", "3"]}
+
 
 def audit_phi_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per form, the sensitive values and addresses that the curated layer shares unchanged."""
     raw, forms = raw_and_forms(spark, data_dir)
-    return privacy.leak_audit(raw, curate(raw, forms), forms.where("is_phi_form"))
+    return privacy.policy_leaks(raw, forms.where("is_phi_form"))
+
+
+def audit_shared_layer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The leaked, stale, missing, doubled and stray records of the stored curated layer."""
+    tables, lake = Tables(spark, data_dir), output_lake(spark, output)
+    records = stored_records(tables.curated_responses)
+    findings = sharing.audit_shared_layer(
+        lake, records, tables.raw_responses, tables.form_registry, BATCH, TO_THE_LETTER
+    )
+    raw_row_id = numeric_row_id().alias("raw_row_id")
+    return findings.select("form_id", raw_row_id, "finding", "records", "first_curated_id")
+
+
+def reidentify_for_follow_up(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    principal_id: str = "grp-platform-admins",
+    condition: Mapping[str, Sequence[str]] = LOW_RATINGS,
+    keys: KeyRing | None = None,
+) -> DataFrame:
+    """Open, for an admin, the encrypted answers of responses that need follow-up, and log that.
+
+    Without ``keys``, the sample tables' keys of 2019 to 2026 are used.
+    """
+    tables = Tables(spark, data_dir)
+    opened = sharing.reidentify(
+        output_lake(spark, output),
+        sealed_answers(tables.encrypted_answers),
+        stored_records(tables.curated_responses),
+        access.current_grants(access.workspace_roles(tables.role_snapshots)),
+        principal_id,
+        condition,
+        keys or sample_keys(spark, (f"k{year}" for year in range(2019, 2027))),
+    )
+    raw_row_id = numeric_row_id().alias("raw_row_id")
+    return opened.select("answer_id", "form_id", raw_row_id, "field_name", "outcome", "clear_value")
 
 
 def scan_curated_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +81,9 @@ def sample_review_records(
 ) -> DataFrame:
     """Draw and store 20 curated records per form for the manual de-identification audit."""
     tables, lake = Tables(spark, data_dir), output_lake(spark, output)
-    sample = draw_audit_sample(lake, tables.raw_responses, tables.form_registry, BATCH)
-    return sample.select("form_id", "sample_no", "form_rows", "row_id")
+    raw, registry = tables.raw_responses, tables.form_registry
+    sample = draw_audit_sample(lake, raw, registry, BATCH, protection=TO_THE_LETTER)
+    return sample.select("form_id", "sample_no", "form_rows", numeric_row_id())
 
 
 def link_subjects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 from askveil.functions.encryption import KeyRing
 from askveil.functions.policies import BLANKING, FAIL_CLOSED, GRANULAR, GUIDED
 from askveil.jobs import curation
+from askveil.jobs.protection import Protection
 from askveil.jobs.registry import edit_rules
 from askveil.operators import stored
 from askveil.operators.columns import hash_columns
 from askveil.operators.layers import field_rows
 from askveil.operators.registry import current_forms, resolve_methods, table_name
 from askveil.operators.registry_changes import edited_form_ids
-from askveil.queries.common import BATCH, numeric_row_id, output_lake, raw_and_forms
+from askveil.queries.common import (
+    BATCH,
+    TO_THE_LETTER,
+    numeric_row_id,
+    output_lake,
+    raw_and_forms,
+)
 from askveil.sources.tables import Tables
 
 
@@ -63,11 +70,13 @@ def mask_or_remove_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def protect_by_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The classified answers under the strictest policy, which also fills in missing methods."""
+    """The classified answers under the strictest policy, which also fills in missing methods.
+
+    An answer that is to be encrypted has no ``protected_value``, as its ciphertext is kept apart.
+    """
     answers = stored.classified_answers(*raw_and_forms(spark, data_dir), GUIDED)
-    return answers.selectExpr(
-        "row_id", "pos", "field_name", "method", "protected_value AS field_value"
-    )
+    shared = "if(method = 'encrypt', NULL, protected_value) AS protected_value"
+    return answers.selectExpr("row_id", "pos", "field_name", "method", shared)
 
 
 def encrypt_fields(
@@ -103,7 +112,7 @@ def encrypt_fields(
 def rebuild_curated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the curated layer under today's rules and read it back, one row per field."""
     tables, lake = Tables(spark, data_dir), output_lake(spark, output)
-    curation.rebuild_curated(lake, tables.raw_responses, tables.form_registry)
+    curation.rebuild_curated(lake, tables.raw_responses, tables.form_registry, TO_THE_LETTER)
     return field_rows(lake.curated.read()).select(
         numeric_row_id(),
         "pos",
@@ -120,9 +129,8 @@ def rebuild_curated(spark: SparkSession, data_dir: str, output: str | None = Non
 def curate_fail_closed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Curate all registered forms so that no sensitive value or address stays in clear."""
     tables, lake = Tables(spark, data_dir), output_lake(spark, output)
-    curation.rebuild_curated(
-        lake, tables.raw_responses, tables.form_registry, FAIL_CLOSED, curate_all=True
-    )
+    protection = Protection(FAIL_CLOSED, curate_all=True)
+    curation.rebuild_curated(lake, tables.raw_responses, tables.form_registry, protection)
     fields = lake.curated.read().select("*", F.inline("fields"))
     return fields.select(
         numeric_row_id(),
@@ -140,6 +148,6 @@ def recurate_after_edits(
     """Build the curated layer, edit the rules, update the edited forms and say what changed."""
     tables, lake = Tables(spark, data_dir), output_lake(spark, output)
     raw, registry = tables.raw_responses, tables.form_registry
-    curation.rebuild_curated(lake, raw, registry)
+    curation.rebuild_curated(lake, raw, registry, TO_THE_LETTER)
     rules = edit_rules(lake, registry, tables.admin_requests, BATCH)
     return curation.recurate_forms(lake, raw, lake.registry.read(), edited_form_ids(rules))

@@ -6,37 +6,20 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askveil.functions.times import utc_day
 from askveil.jobs.dashboards import Dashboards
+from askveil.jobs.sharing import publish_reports
 from askveil.operators import linkage, reporting, wide
 from askveil.operators.admission import judge_deliveries
 from askveil.operators.layers import intake_rows
 from askveil.operators.registry import current_forms
-from askveil.operators.stored import classified_answers, protected_responses
+from askveil.operators.stored import classified_answers, protected_responses, stored_records
+from askveil.plans.staging import staged
 from askveil.queries.common import output_folder, raw_and_forms
 from askveil.sources.spreadsheets import read_csv, write_csv
 from askveil.sources.tables import Tables
 
 RATING_FIELD = "overall_rating"
 
-# The dashboards whose columns must stay as they are when their form's rules change.
-FIXED_LAYOUTS = {
-    "visit-feedback-main": {
-        "record_number": "string",
-        "full_name": "string",
-        "contact_email": "string",
-        "birth_date": "string",
-        "age_years": "string",
-        "overall_rating": "integer",
-        "recommend_score": "integer",
-        "parking_rating": "integer",
-        "wait_minutes": "integer",
-        "would_return": "string",
-        "follow_up_date": "date",
-        "ideas": "string",
-    }
-}
-
 UNHAPPY_ANSWERS = {"would_return": ["No", "Maybe"], RATING_FIELD: ["1", "2", "3", "4"]}
 
 
@@ -117,17 +100,26 @@ def filter_responses(
 
 
 def responses_wide(
-    spark: SparkSession, data_dir: str, form_id: str = "visit-feedback-main"
+    spark: SparkSession,
+    data_dir: str,
+    form_id: str | None = None,
+    columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """One form's responses with a typed column per field, in its fixed layout if it has one."""
+    """One form's responses, by default the busiest's, with a typed and protected column per field.
+
+    ``columns`` gives the fields and their data types, for a layout that must not follow the rules.
+    """
     raw, forms = raw_and_forms(spark, data_dir)
-    return wide.form_table(raw, forms, form_id, columns=FIXED_LAYOUTS.get(form_id))
+    if form_id is None:
+        sizes = raw.groupBy("form_id").count()
+        form_id = sizes.agg(F.max_by("form_id", F.struct("count", "form_id"))).first()[0]
+    return wide.form_table(raw, forms, form_id, columns=columns)
 
 
 def publish_wide_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a dashboard table for every target table, and profile the columns that were written."""
-    dashboards = Dashboards(output_folder(spark, output))
-    dashboards.publish(protected_responses(*raw_and_forms(spark, data_dir)))
+    dashboards, (raw, forms) = Dashboards(output_folder(spark, output)), raw_and_forms(spark, data_dir)
+    dashboards.publish(protected_responses(raw, forms), made_from=raw)
     return dashboards.profile()
 
 
@@ -136,13 +128,16 @@ def export_responses_csv(
 ) -> DataFrame:
     """Export the protected answers as CSV files for spreadsheets, and read them back."""
     path = (output_folder(spark, output) / "answers").path
-    answers = (
-        protected_responses(*raw_and_forms(spark, data_dir))
-        .withColumn("submitted_date", utc_day(F.col("submitted_at")))
-        .select("*", F.inline("fields"))
-        .selectExpr(
-            "row_id", "pos", "form_id", "submitted_date", "field_name", "value AS field_value"
-        )
-    )
+    answers = reporting.export_rows(protected_responses(*raw_and_forms(spark, data_dir)))
     write_csv(answers, path)
     return read_csv(spark, path, answers.schema)
+
+
+def report_curated_layer(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the analysts' reports from the stored curated layer alone; return each field's figures."""
+    folder = output_folder(spark, output) / "reports"
+    with staged(stored_records(Tables(spark, data_dir).curated_responses)) as records:
+        publish_reports(records, folder)
+    return spark.read.parquet((folder / "field_figures").path)

@@ -1,20 +1,4 @@
-SELECT row_id, pos, field_name, applied AS method,
-       CASE applied
-           WHEN 'hash' THEN sha256(value)
-           WHEN 'mask' THEN '****'
-           WHEN 'redact' THEN coalesce(replacement, '[REDACTED]')
-           WHEN 'generalize'
-               THEN coalesce(if(granularity IS NULL, by_field_type, by_granularity), '[GENERALIZED]')
-           ELSE value
-       END AS field_value
-FROM (
-    SELECT *, CASE WHEN deid_method <> '' THEN deid_method
-                   WHEN sensitivity = 'quasi_identifier' THEN if(need_aggregates, 'generalize', NULL)
-                   WHEN sensitivity IS DISTINCT FROM 'non_sensitive' AND link_records THEN 'hash'
-              END AS wanted,
-           CASE WHEN NOT is_sensitive THEN 'none'
-                WHEN wanted IN ('hash', 'generalize', 'mask', 'remove') THEN wanted
-                ELSE 'redact' END AS applied
-    FROM typed_fields
-)
-WHERE applied <> 'remove'
+SELECT row_id, pos, g.field_name, g.method, shared_value AS protected_value
+FROM classified_fields
+JOIN guided_values g USING (form_id, question_id, value)
+WHERE g.method <> 'remove'

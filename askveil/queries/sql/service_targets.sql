@@ -8,11 +8,16 @@ UNION ALL
 SELECT 'responses_lost', sum(missing) / sum(source_count) AS m, '= 0', m = 0
 FROM reconcile_responses
 UNION ALL
-SELECT 'sensitive_values_protected', 1 - sum(leaked_values) / nullif(sum(sensitive_values), 0) AS m,
+SELECT 'sensitive_values_protected',
+       1 - sum(leaked_values + clear_addresses) / nullif(sum(sensitive_values + clear_addresses), 0)
+           AS m,
        '= 1', m = 1
 FROM audit_phi_leaks
 UNION ALL
-SELECT 'uptime', avg(uptime) AS m, '> 0.99', m > 0.99
+SELECT 'addresses_shared', sum(clear_addresses) / sum(curated_rows) AS m, '= 0', m = 0
+FROM audit_phi_leaks
+UNION ALL
+SELECT 'uptime', avg(coalesce(uptime, 0)) AS m, '> 0.99', m > 0.99
 FROM service_uptime
 UNION ALL
 SELECT 'error_rate', avg((status_code <> 200)::INT) AS m, '< 0.02', m < 0.02

@@ -7,5 +7,7 @@ SELECT form_id, response_id, make_timestamp(epoch_us(submitted_at)) AS submitted
                                 ELSE e[2] ->> '$' END
            FOR e IN list_zip(json_keys(doc), json_extract(doc, '$.*'))
            IF e[1] NOT IN ('responder', 'submitDate', 'responseId') AND e[1] NOT LIKE '@%'
-       ], []) AS answers
+       ], []) AS answers,
+       [k FOR k IN json_keys(doc)
+        IF k NOT IN ('responder', 'submitDate', 'responseId') AND k NOT LIKE '@%'] AS question_ids
 FROM (SELECT DISTINCT *, try_cast(body AS JSON) AS doc FROM source_responses)

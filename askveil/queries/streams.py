@@ -6,10 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askveil.functions.encryption import KeyRing
 from askveil.jobs.intake import Intake
+from askveil.jobs.protection import Protection
+from askveil.operators.layers import field_rows
 from askveil.operators.registry import current_forms
 from askveil.operators.registry_changes import activate
-from askveil.queries.common import AS_OF, output_lake
+from askveil.operators.stored import typed_rows
+from askveil.queries.common import AS_OF, TO_THE_LETTER, output_lake, rehearsal_protection
 from askveil.sources.tables import Tables
 from askveil.streaming import monitors
 from askveil.streaming.intake import stream_intake
@@ -21,7 +25,7 @@ def stream_process_responses(
 ) -> DataFrame:
     """Stream the deliveries in, with a restart, and count where each one ended up."""
     tables, lake = Tables(spark, data_dir), output_lake(spark, output)
-    intake = Intake(lake, tables.form_registry)
+    intake = Intake(lake, tables.form_registry, TO_THE_LETTER)
     replay_with_restart(tables.deliveries, partial(stream_intake, intake))
     result = lake.outcomes.read().select("delivery_id", "form_id", "status_code")
     stores = {"raw_rows": lake.raw, "curated_rows": lake.curated, "rejected_rows": lake.rejected}
@@ -31,6 +35,44 @@ def stream_process_responses(
     return result.fillna(0, list(stores))
 
 
+def stream_protected_intake(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    protection: Protection | None = None,
+) -> DataFrame:
+    """Stream the deliveries in with salting and encryption, and read back each answer's handling.
+
+    Without a ``protection``, this is a rehearsal under a sample key and a sample salt.
+    """
+    tables, lake = Tables(spark, data_dir), output_lake(spark, output)
+    protection = protection or rehearsal_protection(spark, output, salt="test-salt")
+    intake = Intake(lake, tables.form_registry, protection)
+    replay_with_restart(tables.deliveries, partial(stream_intake, intake))
+
+    answer, keys = ["row_id", "pos"], protection.keys or KeyRing(spark, {})
+    shared = lake.curated.read().selectExpr("row_id", "fields AS shared")
+    opened = lake.encrypted.read().select(*answer, keys.decrypt(F.col("ciphertext")).alias("clear"))
+    warnings = lake.warnings.read().selectExpr("origin AS row_id", "pos", "warning")
+    answers = field_rows(typed_rows(lake.raw.read()).join(shared, "row_id", "left"))
+    field = F.get("shared", (F.array_position("shared.pos", F.col("pos")) - 1).cast("int"))
+    method = F.when(F.isnull("shared"), "raw_only").otherwise(F.ifnull(field.method, F.lit("remove")))
+    return (
+        answers.select(*answer, "delivery_id", "form_id", method.alias("method"), field.value.alias("value"))
+        .join(opened, answer, "left")
+        .join(warnings, answer, "left")
+        .selectExpr(
+            "delivery_id",
+            "pos",
+            "form_id",
+            "if(warning IS NULL, method, 'quarantined') AS handling",
+            "if(method = 'encrypt', NULL, value) AS shared_value",
+            "clear AS decrypted_value",
+            "warning",
+        )
+    )
+
+
 def stream_registry_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -43,7 +85,7 @@ def stream_registry_refresh(
     activated = activate(registry, tables.admin_requests).registry
     versions = {"adopted": registry, "activated": activated}
     replay = Replay(tables.deliveries, (F.col("received_at") >= F.lit(activated_at)).cast("int"))
-    with replay.running(partial(stream_intake, Intake(lake))) as query:
+    with replay.running(partial(stream_intake, Intake(lake, None, TO_THE_LETTER))) as query:
         for wave, (name, version) in enumerate(versions.items()):
             lake.registry.replace(version, name)
             replay.land(wave)

@@ -1,34 +1,30 @@
-"""Parquet output that a retry cannot double and a stop cannot leave half-written.
+"""Parquet tables whose writes a retry cannot double and a stop cannot lose.
 
-A stored table is a folder with one subfolder per write::
+A stored table is a tree of ordinary partition folders, which any Parquet reader can open::
 
-    <table>/batch=00000002-append-2026-03-01/part=visit_feedback/part-00000-....parquet
+    <table>/period=2026-03/batch=append-2026-03-01/part=visit_feedback/part-00000-....parquet
 
-Spark writes each batch to a hidden folder, and one rename publishes it. A batch name that is
-already there is skipped. Nothing is overwritten or deleted: a batch that replaces folders only
-stops them from being read, and ``superseded`` lists them for their owner to remove. As with
-streaming checkpoints, this needs one writer per table and a file system with atomic renames.
+Each write has a name, and a name that has been written is skipped.
 """
 
 import hashlib
 import re
-from collections.abc import Callable, Collection, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from askveil.functions.text import fill
-from askveil.plans.ordered import latest
-from askveil.plans.sizing import cluster_by
+from askveil.plans.sizing import cluster_by, is_small
 from askveil.sources.folders import Location
+from askveil.sources.partitions import SUPERSEDED, PartitionedFolder
 
-_BATCH_NAME = r"[A-Za-z0-9_.-]+"
-_BATCH_FOLDER = re.compile(rf"batch=([0-9]{{8}})-(append|replace|patch)-({_BATCH_NAME})")
+_BATCH_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]*"
 _PLAIN_PART = "[a-z0-9_]{1,100}"
-_PATCHED_FOLDERS = "_replaces.txt"
+_LEVELS = ("period", "batch", "part")
 
 
 def part_name(value: str) -> str:
@@ -50,27 +46,17 @@ def check_batch_name(name: str) -> None:
         raise ValueError(f"batch name {name!r} must match {_BATCH_NAME}")
 
 
-def _lies_in(folders: Collection[str]) -> Column:
-    """A test on partition columns alone, so that Spark opens no other folder."""
-    listed = ", ".join(repr(folder) for folder in folders)
-    return F.expr(f"folder IN ({listed})") if folders else F.lit(False)
-
-
-class Batch(NamedTuple):
-    """One published write."""
-
-    version: int
-    mode: str
-    name: str
-
-    @property
-    def folder(self) -> str:
-        """The name of its folder. These sort in the order of writing."""
-        return f"batch={self.version:08d}-{self.mode}-{self.name}"
+def conform(rows: DataFrame, schema: str | None) -> DataFrame:
+    """The rows with each declared column in its declared type. Other columns pass through."""
+    if schema is None:
+        return rows
+    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    misfits = [name for name, kind in rows.dtypes if declared.get(name, kind) != kind]
+    return rows.withColumns({name: F.col(name).cast(declared[name]) for name in misfits})
 
 
 @dataclass(frozen=True)
-class StoredTable:
+class StoredTable(PartitionedFolder):
     """A Parquet table that is written in named batches.
 
     Attributes:
@@ -78,27 +64,20 @@ class StoredTable:
         schema: The columns to read, as DDL. Batches that lack one of them give null for it.
             Without a schema the columns are taken from the files.
         split_by: A text column whose values each get their own subfolder. Needs a ``schema``.
+        period: Gives the label of each row's top-level folder, from the rows and whether they are
+            being rewritten. Needs a ``schema``.
     """
 
-    location: Location
     schema: str | None = None
     split_by: str | None = None
-
-    def batches(self) -> list[Batch]:
-        """All published batches, oldest first."""
-        matches = (_BATCH_FOLDER.fullmatch(name) for name in self.location.names())
-        return [Batch(int(match[1]), match[2], match[3]) for match in matches if match]
-
-    def version(self) -> int:
-        """The number of the newest batch, counting from 1; 0 before the first write."""
-        return max((batch.version for batch in self.batches()), default=0)
+    period: Callable[[DataFrame, bool], Column] | None = None
 
     def append(self, rows: DataFrame, name: str | None = None, *, clustered: bool = False) -> None:
         """Add rows, unless a batch of this name has been written before.
 
         Rows that are already ``clustered`` by the ``split_by`` column are not shuffled again.
         """
-        self._publish(self._writer(rows, None if clustered else rows), "append", name)
+        self._write(rows, None if clustered else rows, "append", name)
 
     def replace(
         self, rows: DataFrame, name: str | None = None, *, made_from: DataFrame | None = None
@@ -107,126 +86,149 @@ class StoredTable:
 
         If the rows are costly to compute, the large parts are found in what they are ``made_from``.
         """
-        self._publish(self._writer(rows, rows if made_from is None else made_from), "replace", name)
+        self.settle()
+        replaced = ["*=*"] if self.location.visible_names() else []
+        self._write(rows, rows if made_from is None else made_from, "replace", name, replaced)
 
-    def patch(self, stale: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite just the folders in which some rows lie, and swap them all in at once.
+    def rewrite(self, stale: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite just the periods and parts in which some rows lie.
 
         Args:
             stale: Rows with the ``folder`` that ``read_located`` gave them.
-            rewrite: Takes all rows of those folders and returns the rows to put in their place.
+            change: Takes all rows of those folders and returns the rows to put in their place.
         """
+        # One glob per period and part, however many batches have added to it.
         folders = [folder for (folder,) in stale.select("folder").distinct().collect()]
-        affected = self.read_located().where(_lies_in(folders)).drop("folder")
-        self._publish(self._writer(rewrite(affected), affected), "patch", None, folders)
+        affected = self._load(folders, merge_schema=True).drop("folder")
+        self._write(change(affected), affected, "rewrite", None, folders)
+
+    def periods(self) -> list[str]:
+        """The labels of the top-level folders, in order."""
+        return [name.removeprefix("period=") for name in self.location.visible_names()]
 
-    def read(self, *, version: int | None = None, merge_schema: bool = False) -> DataFrame:
+    def read(self, *, periods: Iterable[str] | None = None, merge_schema: bool = False) -> DataFrame:
         """The table's rows.
 
         Args:
-            version: Read the table as it stood after this batch.
-            merge_schema: Take the columns from all files instead of from the declared schema.
+            periods: Read only these. No other folder is listed.
+            merge_schema: Also read the columns that files have beyond the declared ones.
         """
-        return self._scan(version, merge_schema).drop("folder")
+        return self._load(self._globs(periods), merge_schema).drop("folder")
 
-    def read_located(self) -> DataFrame:
-        """The table's rows, each with the ``folder`` that it lies in."""
-        return self._scan()
+    def read_located(self, periods: Iterable[str] | None = None) -> DataFrame:
+        """``read``, with the ``folder`` that ``rewrite`` knows each row by."""
+        return self._load(self._globs(periods))
 
     def read_part(self, value: str) -> DataFrame:
         """The rows with one ``split_by`` value."""
-        is_part = F.col("folder").endswith(f"/part={part_name(value)}")
-        return self._scan().where(is_part).drop("folder")
+        return self._load(self._existing([self._glob(part=part_name(value))])).drop("folder")
 
     def read_batch(self, name: str) -> DataFrame:
-        """The rows that the named batch wrote."""
-        named = [batch for batch in self.batches() if batch.name == name]
-        if not named:
+        """The rows that were appended under a name, as long as they have not been rewritten."""
+        if not self.has_change(name):
             raise FileNotFoundError(f"{self.location.path} has no batch {name!r}")
-        return self._load(named).drop("folder")
+        return self._load(self._existing([self._glob(batch=f"append-{name}")])).drop("folder")
 
-    def read_newest(self, keys: Sequence[str]) -> DataFrame:
-        """The last row written for each key, which makes ``append`` an upsert."""
-        return latest(self._scan(), keys, ["folder"]).drop("folder")
+    def read_superseded(self, place: Location) -> DataFrame:
+        """The rows in one of the ``superseded`` folders."""
+        reader = self.location.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*((place / name).path for name in place.visible_names()))
 
     def stream_appends(self) -> DataFrame:
         """The appended rows as a stream. Rewrites, such as a compaction, do not repeat them."""
         reader = self.location.spark.readStream.schema(self.schema)
-        appends = self.location / f"batch={'[0-9]' * 8}-append-*"
-        return reader.option("recursiveFileLookup", True).parquet(appends.path)
+        appended = self._glob(batch="append-*")
+        anywhere = self.location / f"{{{appended},{SUPERSEDED}/*/{appended}}}"
+        return reader.options(recursiveFileLookup=True, fileNameOnly=True).parquet(anywhere.path)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The rows with each declared column in its declared type. Other columns pass through."""
-        if self.schema is None:
-            return rows
-        declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(self.schema)}
-        misfits = [name for name, kind in rows.dtypes if declared.get(name, kind) != kind]
-        return rows.withColumns({name: F.col(name).cast(declared[name]) for name in misfits})
+    @property
+    def _levels(self) -> list[str]:
+        return [name for name, used in zip(_LEVELS, (self.period, True, self.split_by)) if used]
 
-    def superseded(self) -> list[str]:
-        """The folders that are no longer read, and those that stopped writes left behind.
+    def _glob(self, **labels: str) -> str:
+        return "/".join(f"{level}={labels.get(level, '*')}" for level in self._levels)
 
-        Removing them completes an erasure. It also gives up their versions and frees their names.
-        """
-        batches = self.batches()
-        live, patched = self._live(batches)
-        live_folders = {batch.folder for batch in live}
-        unread = {batch.folder for batch in batches} - live_folders
-        unread |= {folder for folder in patched if folder.split("/")[0] in live_folders}
-        places = (*self.location.drafts(), *(self.location / folder for folder in unread))
-        return sorted(place.path for place in places if place.exists())
-
-    def _writer(self, rows: DataFrame, sample: DataFrame | None) -> DataFrameWriter:
-        """A writer that first clusters the rows by the ``sample``'s parts, if there is one."""
-        rows = self.conform(rows)
-        if self.split_by is None:
-            return rows.write
-        rows = rows.withColumn("part", part_of(F.col(self.split_by)))
-        if sample is not None:
-            rows = cluster_by(rows, "part", sample.select(self.split_by))
-        return rows.write.partitionBy("part")
-
-    def _publish(
-        self, writer: DataFrameWriter, mode: str, name: str | None, patched: Sequence[str] = ()
+    def _globs(self, periods: Iterable[str] | None) -> list[str]:
+        if periods is None:
+            return [""] if self.location.exists() else []
+        return self._existing(f"period={period}" for period in periods)
+
+    def _existing(self, globs: Iterable[str]) -> list[str]:
+        return list(filter(self.location.has_match, globs))
+
+    def _load(self, globs: Sequence[str], merge_schema: bool = False) -> DataFrame:
+        self.check_whole()
+        spark, paths = self.location.spark, [(self.location / glob).path for glob in globs]
+        if not paths and self.schema is None:
+            raise FileNotFoundError(f"nothing has been written to {self.location.path}")
+        options = {"basePath": self.location.path} if paths else {}
+        columns = list(StructType.fromDDL(self.schema)) if self.schema else []
+        if self.schema is None or (merge_schema and paths):
+            found = spark.read.options(**options).parquet(*paths, mergeSchema=merge_schema).schema
+            known = {*_LEVELS, *(column.name for column in columns)}
+            columns += [column for column in found if column.name not in known]
+        schema = ", ".join([StructType(columns).toDDL(), *(f"{n} string" for n in self._levels)])
+        rows = spark.read.options(**options).schema(schema).parquet(*paths)
+        folder = fill(self._glob(period="{period}", part="{part}"))
+        return rows.withColumn("folder", folder).drop(*self._levels)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        sample: DataFrame | None,
+        mode: str,
+        name: str | None,
+        replaced: Sequence[str] = (),
     ) -> None:
-        batches = self.batches()
-        version = batches[-1].version + 1 if batches else 1
-        name = f"version-{version}" if name is None else name
+        """Write a batch, first clustering the rows by the ``sample``'s parts if there is one."""
+        name = uuid.uuid4().hex if name is None else name
         check_batch_name(name)
-        if any(batch.name == name for batch in batches):
+        self.settle()
+        if self.has_change(name):
             return
-        draft = self.location.draft()
-        writer.parquet(draft.path)
-        if mode == "patch":
-            # The list is cumulative, as an earlier patch may itself be replaced and then removed.
-            _, earlier = self._live(batches)
-            (draft / _PATCHED_FOLDERS).write_text("\n".join(sorted(earlier.union(patched))))
-        draft.publish_as(self.location / Batch(version, mode, name).folder)
-
-    def _live(self, batches: Sequence[Batch]) -> tuple[list[Batch], set[str]]:
-        """The batches that are still read, and the folders that patches have replaced."""
-        start = max((batch.version for batch in batches if batch.mode == "replace"), default=0)
-        current = [batch for batch in batches if batch.version >= start]
-        patches = [self.location / batch.folder for batch in current if batch.mode == "patch"]
-        patched = set((patches[-1] / _PATCHED_FOLDERS).read_text().split()) if patches else set()
-        return [batch for batch in current if batch.folder not in patched], patched
-
-    def _load(self, batches: Sequence[Batch], merge_schema: bool = False) -> DataFrame:
-        if not batches and self.schema is None:
-            raise FileNotFoundError(f"nothing has been written to {self.location.path}")
-        paths = [(self.location / batch.folder).path for batch in batches]
-        reader, schema = self.location.spark.read, self.schema
-        if schema is None or merge_schema:
-            files = self.location.spark.read.option("recursiveFileLookup", True)
-            schema = files.parquet(*paths, mergeSchema=merge_schema).schema.toDDL()
-        if batches:
-            reader = reader.option("basePath", self.location.path)
-        rows = reader.schema(f"{schema}, batch string, part string").parquet(*paths)
-        folder = fill("batch={batch}/part={part}" if self.split_by else "batch={batch}")
-        return rows.withColumn("folder", folder).drop("batch", "part")
-
-    def _scan(self, version: int | None = None, merge_schema: bool = False) -> DataFrame:
-        batches = [batch for batch in self.batches() if version is None or batch.version <= version]
-        live, patched = self._live(batches)
-        rows = self._load(live, merge_schema)
-        return rows.where(~_lies_in(patched)) if patched else rows
+        rows, draft = conform(rows, self.schema), self.location.draft()
+        if self.split_by:
+            rows = rows.withColumn("part", part_of(F.col(self.split_by)))
+            if sample is not None or is_small(rows):
+                rows = cluster_by(rows, "part", (sample or rows).select(self.split_by))
+        if self.period:
+            rows = rows.withColumn("period", self.period(rows, mode == "rewrite"))
+            rows = rows if self.split_by else rows.hint("rebalance", "period")
+        if self.split_by or self.period:
+            labelled = rows.withColumn("batch", F.lit(f"{mode}-{name}"))
+            labelled.write.partitionBy(*self._levels).parquet(draft.path)
+        else:
+            # Written like this, even a batch without rows records its columns.
+            rows.write.parquet((draft / f"batch={mode}-{name}").path)
+        self.change(draft, name, replaced)
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A Parquet table that is always written whole, with a folder for each version."""
+
+    location: Location
+    schema: str
+
+    def names(self) -> list[str]:
+        """The name of each version, oldest first."""
+        return [folder.partition("-")[2] for folder in self.location.visible_names()]
+
+    def version(self) -> int:
+        """The number of the newest version, counting from 1; 0 before the first write."""
+        return len(self.names())
+
+    def replace(self, rows: DataFrame, name: str | None = None) -> None:
+        """Publish a new version in one step, unless there is one of this name."""
+        names, name = self.names(), uuid.uuid4().hex if name is None else name
+        check_batch_name(name)
+        if name not in names:
+            draft = self.location.draft()
+            conform(rows, self.schema).write.parquet(draft.path)
+            draft.publish_as(self.location / f"{len(names) + 1:08d}-{name}")
+
+    def read(self, *, version: int | None = None) -> DataFrame:
+        """The newest version, or the given one. There are no rows before the first."""
+        folders = self.location.visible_names()[:version][-1:]
+        paths = ((self.location / folder).path for folder in folders)
+        return self.location.spark.read.schema(self.schema).parquet(*paths)

@@ -1,5 +1,6 @@
 """Paths on whichever file system the session is configured for."""
 
+import json
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -24,6 +25,10 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
+    def parent(self) -> "Location":
+        """The folder that this lies in."""
+        return Location(self.spark, self.qualified().rpartition("/")[0] + "/")
+
     def qualified(self) -> str:
         """The path with its file system named, so that it means the same on every machine."""
         file_system, path = self._resolve()
@@ -41,6 +46,25 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def visible_names(self) -> list[str]:
+        """Those of the ``names`` that Spark does not skip as hidden."""
+        return [
+            name
+            for name in self.names()
+            if not name.startswith(".") and (not name.startswith("_") or "=" in name)
+        ]
+
+    def has_match(self, glob: str) -> bool:
+        """Whether anything in this folder matches a relative glob."""
+        file_system, pattern = (self / glob)._resolve()
+        return bool(file_system.globStatus(pattern))
+
+    def matches(self, glob: str) -> list[str]:
+        """The relative paths of all that matches a relative glob."""
+        file_system, pattern = (self / glob)._resolve()
+        paths = (status.getPath().toString() for status in file_system.globStatus(pattern) or ())
+        return ["/".join(path.split("/")[-len(glob.split("/")) :]) for path in paths]
+
     def draft(self) -> "Location":
         """An unused path in this folder, which Spark does not read, for output still being made."""
         return self / f"{_DRAFT}{uuid.uuid4().hex}"
@@ -59,10 +83,13 @@ class Location:
         if not file_system.rename(source, destination):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def make_folder(self) -> None:
-        """Create this folder and its parents if they are missing."""
+    def make_folder(self, private: bool = False) -> None:
+        """Create this folder and its parents if they are missing; ``private`` to its owner."""
         file_system, path = self._resolve()
-        file_system.mkdirs(path)
+        file_system.mkdirs(path.getParent() if private else path)
+        if private:
+            permission = getattr(self.spark._jvm, "org.apache.hadoop.fs.permission.FsPermission")
+            file_system.mkdirs(path, permission("700"))
 
     def write_text(self, text: str) -> None:
         """Create a small text file. Never overwrites."""
@@ -87,6 +114,24 @@ class Location:
             stream.close()
 
 
+@dataclass(frozen=True)
+class Setting:
+    """A small JSON value that is kept with all its earlier versions."""
+
+    location: Location
+
+    def read(self) -> dict | None:
+        """The newest value, if there is one."""
+        names = self.location.visible_names()
+        return json.loads((self.location / names[-1]).read_text()) if names else None
+
+    def write(self, value: dict) -> None:
+        """Make this the newest value, in one step."""
+        draft, number = self.location.draft(), len(self.location.visible_names()) + 1
+        draft.write_text(json.dumps(value))
+        draft.publish_as(self.location / f"{number:08d}.json")
+
+
 class Scratch(Location):
     """A new folder under ``spark.checkpoint.dir`` that only its owner may open.
 
@@ -97,9 +142,7 @@ class Scratch(Location):
         shared = Location(spark, _shared_folder(spark))
         super().__init__(spark, (shared / f"askveil-{purpose}-{uuid.uuid4().hex}").path)
         file_system, path = self._resolve()
-        owner_only = getattr(spark._jvm, "org.apache.hadoop.fs.permission.FsPermission")("700")
-        file_system.mkdirs(path.getParent())
-        file_system.mkdirs(path, owner_only)
+        self.make_folder(private=True)
         file_system.deleteOnExit(path)
 
     def __enter__(self) -> "Scratch":

@@ -6,13 +6,48 @@ from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from askveil.functions.times import utc_day
 from askveil.operators.layers import TEXT_COLUMNS, as_text
+from askveil.operators.retention import NEVER, retention_time, surviving
+from askveil.plans.sizing import is_small
 from askveil.plans.staging import run_together
 from askveil.sources import schemas
-from askveil.sources.batches import StoredTable, check_batch_name
-from askveil.sources.folders import Location
+from askveil.sources.batches import StoredTable, VersionedTable, check_batch_name
+from askveil.sources.erasures import Erasures
+from askveil.sources.folders import Location, Setting
+
+# The kinds of copy that a lake keeps track of, so that an erasure can reach or list them.
+BACKUPS, DASHBOARDS, REPORTS = "backups", "dashboards", "reports"
+
+
+def _first_month(rows: DataFrame, is_rewrite: bool) -> Column:
+    """A month that no row in the folder is older than, so that retention can pass over it.
+
+    That is each row's own month. A small write would only make tiny files that way, so it stays
+    together under its oldest month, which a rewrite then splits off.
+    """
+    month = F.trunc(utc_day(F.least(retention_time(rows), F.lit(NEVER))), "month")
+    if is_small(rows):
+        same_part = Window.partitionBy("part" if "part" in rows.columns else "status_code")
+        month = F.least(month, F.add_months(F.min(month).over(same_part), int(is_rewrite)))
+    return F.substring(month.cast("string"), 1, 7)
+
+
+def arrival_day() -> Column:
+    """The folder of the outcomes in which a posted or announced response is looked up."""
+    return utc_day(F.col("received_at")).cast("string")
+
+
+def _outcome_day(rows: DataFrame, is_rewrite: bool) -> Column:
+    return F.when(F.col("origin").rlike("^(delivery|notice):"), arrival_day()).otherwise("other")
+
+
+def curated_layer(location: Location) -> StoredTable:
+    """A lake's shared side on its own, for those who may read nothing else."""
+    return StoredTable(location, schemas.CURATED_LAYER, "target_table", _first_month)
 
 
 class IntakeBatch(NamedTuple):
@@ -35,20 +70,44 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str, curated_root: str | None = None) -> None:
         self.spark = spark
-        self.root = Location(spark, root)
-        shared = self.root / "curated" if curated_root is None else Location(spark, curated_root)
-        self.raw = StoredTable(self.root / "raw", schemas.RAW_LAYER, "target_table")
-        self.curated = StoredTable(shared, schemas.CURATED_LAYER, "target_table")
-        self.rejected = StoredTable(self.root / "rejected", schemas.REJECTED)
-        self.outcomes = StoredTable(self.root / "outcomes", schemas.OUTCOMES)
-        self.registry = StoredTable(self.root / "registry", schemas.FORM_REGISTRY)
-        self.request_outcomes = StoredTable(self.root / "requests", schemas.REQUEST_OUTCOMES)
-        self.encrypted = StoredTable(self.root / "encrypted", schemas.ENCRYPTED_FIELDS, "key_id")
+        self.root = home = Location(spark, root)
+        shared = home / "curated" if curated_root is None else Location(spark, curated_root)
+        self.raw = StoredTable(home / "raw", schemas.RAW_LAYER, "target_table", _first_month)
+        self.curated = curated_layer(shared)
+        self.rejected = StoredTable(home / "rejected", schemas.REJECTED, period=_first_month)
+        self.encrypted = StoredTable(
+            home / "encrypted", schemas.ENCRYPTED_FIELDS, "key_id", _first_month
+        )
+        self.outcomes = StoredTable(home / "outcomes", schemas.OUTCOMES, period=_outcome_day)
+        self.warnings = self.report("quarantine_warnings", schemas.WARNINGS)
+        self.audit_sample = self.report("audit_sample", schemas.AUDIT_SAMPLE)
+        self.registry = VersionedTable(home / "registry", schemas.FORM_REGISTRY)
+        self.request_outcomes = StoredTable(home / "requests", schemas.REQUEST_OUTCOMES)
+        self.erasures = Erasures(home / "erasures")
+        self.protection = Setting(home / "protection")
+        self._copies = Setting(home / "copies")
 
     @property
-    def tables_with_answers(self) -> tuple[StoredTable, ...]:
-        """The tables that retention and erasure have to cover."""
-        return self.raw, self.curated, self.rejected, self.encrypted
+    def stores(self) -> dict[str, StoredTable]:
+        """The tables that hold answers, which retention and erasure have to cover."""
+        return {name: getattr(self, name) for name in ("raw", "curated", "rejected", "encrypted")}
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """Those of some rows for a store that this lake has not erased or let expire."""
+        if not self.erasures.exist():
+            return rows
+        return surviving(rows, self.erasures.forms(), self.erasures.cutoff())
+
+    def remember_copy(self, kind: str, location: Location) -> None:
+        """Note a folder that this lake's data is copied to."""
+        known, path = self._copies.read() or {}, location.qualified()
+        if path not in known.get(kind, []):
+            self._copies.write(known | {kind: [*known.get(kind, []), path]})
+
+    def copies(self, kind: str) -> list[Location]:
+        """The remembered folders of one kind that still exist."""
+        paths = (self._copies.read() or {}).get(kind, [])
+        return [copy for path in paths if (copy := Location(self.spark, path)).exists()]
 
     def published_registry(self, version: int | None = None) -> DataFrame:
         """The registry's newest or given version.
@@ -98,10 +157,9 @@ class Lake:
         started_at, registry_version = json.loads(entry.read_text())
         return IntakeBatch(name, datetime.fromisoformat(started_at), registry_version)
 
-    def finish_intake(self, batch: IntakeBatch) -> None:
+    def finish_intake(self, name: str) -> None:
         """Record that all of a batch's outputs are stored."""
-        finished = self._journal_entry("finished", batch.name)
-        self._journal_entry("open", batch.name).publish_as(finished)
+        self._journal_entry("open", name).publish_as(self._journal_entry("finished", name))
 
     def _journal_entry(self, state: str, name: str) -> Location:
         return self.root / f"intake/{state}/{name}.json"

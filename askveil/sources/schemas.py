@@ -53,6 +53,15 @@ APP_LOGS = """
     dependency_name string, duration_ms double, success boolean,
     custom_dimensions map<string, string>
 """
+CURATED_RESPONSES = """
+    curated_id bigint, raw_row_id bigint, target_table string, response_id string, form_id string,
+    submitted_at string, respondent_email string, ingested_at string, fields_json string
+"""
+ENCRYPTED_ANSWERS = """
+    answer_id bigint, raw_row_id bigint, form_id string, field_name string, encrypted_at timestamp,
+    ciphertext string
+"""
+REJECTED_DELIVERIES = "rejection_id bigint, received_at timestamp, status_code int, payload string"
 
 INPUT_TABLES = {
     "form_registry": FORM_REGISTRY,
@@ -67,10 +76,14 @@ INPUT_TABLES = {
     "role_snapshots": ROLE_SNAPSHOTS,
     "app_requests": APP_REQUESTS,
     "app_logs": APP_LOGS,
+    "curated_responses": CURATED_RESPONSES,
+    "encrypted_answers": ENCRYPTED_ANSWERS,
+    "rejected_deliveries": REJECTED_DELIVERIES,
 }
 
 # In the stored layers row_id is text. A row that the intake stored bears its origin there, such as
-# "delivery:17"; one taken over from an earlier layer bears its old number.
+# "delivery:17"; one taken over from an earlier layer bears its old number. Only rows that were
+# taken over have a curated_id, an answer_id or a dated_at, from which their age is then counted.
 RAW_LAYER = """
     row_id string, target_table string, response_id string, form_id string, submitted_at string,
     respondent_email string, ingested_at string, fields_json string, delivery_id bigint
@@ -78,11 +91,16 @@ RAW_LAYER = """
 CURATED_LAYER = """
     row_id string, target_table string, response_id string, form_id string, submitted_at timestamp,
     respondent_email string, ingested_at timestamp,
-    fields array<struct<pos: int, field_name: string, value: string>>, delivery_id bigint
+    fields array<struct<pos: int, field_name: string, value: string, method: string>>,
+    delivery_id bigint, curated_id bigint, dated_at timestamp
 """
 REJECTED = """
     origin string, delivery_id bigint, received_at timestamp, payload string, form_id string,
-    status_code int
+    status_code int, claimed_form_id string
+"""
+WARNINGS = """
+    origin string, delivery_id bigint, received_at timestamp, pos int, form_id string,
+    question_id string, warning string
 """
 OUTCOMES = """
     origin string, delivery_id bigint, received_at timestamp, form_id string, form_name string,
@@ -96,12 +114,13 @@ REQUEST_OUTCOMES = """
 """
 ENCRYPTED_FIELDS = """
     row_id string, form_id string, submitted_at string, ingested_at string, pos int,
-    field_name string, key_id string, ciphertext string
+    field_name string, key_id string, ciphertext string, answer_id bigint, dated_at timestamp
 """
+AUDIT_SAMPLE = f"{CURATED_LAYER}, sample_no int, form_rows bigint"
 
 WINDOW_ALERTS = """
     alert_rule string, window_start timestamp, window_end timestamp, executions bigint,
-    metric_value double
+    metric_value double, is_firing boolean
 """
 DAILY_COUNTS = "form_id string, submitted_date date, responses bigint, last_ingested timestamp"
 FORM_PAUSES = """

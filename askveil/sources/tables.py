@@ -73,3 +73,6 @@ class Tables:
     role_snapshots = property(_table("role_snapshots"))
     app_requests = property(_table("app_requests"))
     app_logs = property(_table("app_logs"))
+    curated_responses = property(_table("curated_responses"))
+    encrypted_answers = property(_table("encrypted_answers"))
+    rejected_deliveries = property(_table("rejected_deliveries"))

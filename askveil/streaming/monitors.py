@@ -10,30 +10,33 @@ read, and a retried write that is skipped would read none.
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from askveil.operators import health
 from askveil.operators.reporting import daily_counts
+from askveil.plans.ordered import latest
 from askveil.plans.staging import staged
 from askveil.sources import schemas
 from askveil.sources.batches import StoredTable
 from askveil.sources.lake import Lake
-from askveil.streaming.runner import StreamSettings, start, upsert
+from askveil.streaming.runner import StreamSettings, newest, start, upsert
 
+_ALERT_KEY = ["window_start", "alert_rule"]
 _COUNT_KEY = ["form_id", "submitted_date"]
-_PAUSE_KEY = ["form_id", "day"]
+_PAUSE_KEY = ["day", "form_id"]
 
 
 def _alerts(lake: Lake) -> StoredTable:
-    return lake.report("window_alerts", schemas.WINDOW_ALERTS)
+    return lake.report("window_alerts", f"{schemas.WINDOW_ALERTS}, revision int")
 
 
 def _counts(lake: Lake) -> StoredTable:
-    return lake.report("daily_counts", schemas.DAILY_COUNTS)
+    return lake.report("daily_counts", f"{schemas.DAILY_COUNTS}, revision int")
 
 
 def _pauses(lake: Lake) -> StoredTable:
-    return lake.report("form_pauses", schemas.FORM_PAUSES)
+    return lake.report("form_pauses", f"{schemas.FORM_PAUSES}, revision int")
 
 
 def stream_window_alerts(
@@ -41,19 +44,20 @@ def stream_window_alerts(
 ) -> StreamingQuery:
     """Evaluate both alert rules as executions are logged.
 
-    A late row that brings a window back within the limits withdraws its alert.
+    Only the windows that got rows are written, each with whether it fires. So a late row that
+    brings a window back within the limits withdraws its alert.
     """
 
-    def write(totals: DataFrame, batch: str) -> None:
-        with staged(totals) as windows:
-            _alerts(lake).replace(health.window_alerts(windows), batch)
+    def write(changed: DataFrame, batch: str) -> None:
+        with staged(changed) as windows:
+            upsert(_alerts(lake), windows, _ALERT_KEY, batch)
 
-    return start(health.window_totals(requests), write, settings, "complete")
+    return start(health.rule_windows(requests), write, settings, "update")
 
 
 def current_alerts(lake: Lake) -> DataFrame:
     """The windows on which a rule fires, each once, as ``stream_window_alerts`` last saw them."""
-    return _alerts(lake).read()
+    return newest(_alerts(lake).read(), _ALERT_KEY).where("is_firing").drop("is_firing")
 
 
 def stream_daily_counts(lake: Lake, raw: DataFrame, settings: StreamSettings) -> StreamingQuery:
@@ -68,20 +72,20 @@ def stream_daily_counts(lake: Lake, raw: DataFrame, settings: StreamSettings) ->
 
 def current_counts(lake: Lake) -> DataFrame:
     """The table that ``stream_daily_counts`` maintains."""
-    return _counts(lake).read_newest(_COUNT_KEY)
+    return newest(_counts(lake).read(), _COUNT_KEY)
 
 
 def stream_silences(lake: Lake, requests: DataFrame, settings: StreamSettings) -> StreamingQuery:
     """Record the pauses between each form's executions, and revise them as rows arrive.
 
     A pause is stored under the day on which it began. A late row changes its own day and the pause
-    that leads up to it, which shortens, splits or ends a silence. Only those rows are written.
+    that leads up to it, which shortens, splits or ends a silence. Only those rows are written,
+    and pauses that had ended before the earliest changed day are not read.
     """
 
     def write(changed: DataFrame, batch: str) -> None:
         with staged(changed) as days:
-            touched = days.select("form_id").distinct()
-            known = _pauses(lake).read_newest(_PAUSE_KEY).join(touched, "form_id", "left_semi")
+            known = _pauses_around(lake, days)
             unchanged = known.join(days, _PAUSE_KEY, "left_anti").select(*days.columns)
             revised = health.with_next_run(days.union(unchanged))
             upsert(_pauses(lake), revised.subtract(known), _PAUSE_KEY, batch)
@@ -89,6 +93,19 @@ def stream_silences(lake: Lake, requests: DataFrame, settings: StreamSettings) -
     return start(health.daily_activity(requests), write, settings, "update")
 
 
+def _pauses_around(lake: Lake, days: DataFrame) -> DataFrame:
+    """The changed forms' stored days from the earliest change on, and their last day before it."""
+    _pauses(lake).settle()
+    since = F.lit(days.agg(F.min("day")).first()[0]).cast("date")
+    # A plain comparison with a constant, which Parquet's statistics can answer for old files.
+    midnight = F.timestamp_seconds(F.unix_date(since).cast("bigint") * 86_400)
+    reaching = _pauses(lake).read().where(F.isnull("next_run") | (F.col("next_run") >= midnight))
+    known = newest(reaching.join(days, "form_id", "left_semi"), _PAUSE_KEY)
+    # Outdated revisions of earlier days pass that test too, so only the last such day counts.
+    preceding = latest(known.where(F.col("day") < since), ["form_id"], ["day"])
+    return known.where(F.col("day") >= since).unionByName(preceding)
+
+
 def current_silences(lake: Lake, forms: DataFrame, as_of: datetime) -> DataFrame:
     """The stretches of over 24 hours without a run that ``stream_silences`` has recorded."""
-    return health.silences(_pauses(lake).read_newest(_PAUSE_KEY), forms, as_of)
+    return health.silences(newest(_pauses(lake).read(), _PAUSE_KEY), forms, as_of)

@@ -5,8 +5,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from askveil.plans.ordered import latest
+from askveil.plans.staging import scratch_scope
 from askveil.sources.batches import StoredTable
 from askveil.sources.folders import Location
 
@@ -49,9 +52,12 @@ def start(
     cannot be mistaken for retries of an older stream's.
     """
     stream_id = _stream_id(Location(rows.sparkSession, settings.checkpoint))
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(
-        lambda batch, number: write(batch, f"stream-{stream_id}-{number}")
-    )
+
+    @scratch_scope()
+    def write_batch(batch: DataFrame, number: int) -> None:
+        write(batch, f"stream-{stream_id}-{number}")
+
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch)
     if settings.interval is None:
         writer = writer.trigger(availableNow=True)
     else:
@@ -60,10 +66,18 @@ def start(
 
 
 def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch: str) -> None:
-    """Make ``rows`` what ``table.read_newest(keys)`` gives for their keys.
+    """Make ``rows`` the ``newest`` for their keys, in a table that has a column ``revision``.
 
-    Only the changed rows are written. Now and then the table is folded, to keep reads short.
+    Only the changed rows are written. Now and then the table is folded into one batch, sorted by
+    its keys, so that it never has more than a few to list and read.
     """
-    table.append(rows, batch)
-    if table.version() % BATCHES_PER_COMPACTION == 0:
-        table.replace(table.read_newest(keys))
+    table.settle()
+    revision = len(table.location.visible_names()) + 1
+    table.append(rows.withColumn("revision", F.lit(revision)), batch)
+    if revision >= BATCHES_PER_COMPACTION:
+        table.replace(newest(table.read(), keys).withColumn("revision", F.lit(1)).sort(*keys))
+
+
+def newest(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row that ``upsert`` wrote last for each key."""
+    return latest(revisions, keys, ["revision"]).select(*revisions.drop("revision").columns)

@@ -8,6 +8,13 @@ import random
 from datetime import UTC, date, datetime, timedelta
 
 MAIN_FORM = "visit-feedback-main"
+MAIN_FORM_COLUMNS = {
+    **dict.fromkeys(["record_number", "full_name", "contact_email"], "string"),
+    **dict.fromkeys(["birth_date", "age_years"], "string"),
+    **dict.fromkeys(["overall_rating", "recommend_score", "parking_rating"], "integer"),
+    **{"wait_minutes": "integer", "would_return": "string"},
+    **{"follow_up_date": "date", "ideas": "string"},
+}
 REGISTERED = [
     MAIN_FORM,
     "",
@@ -60,6 +67,7 @@ class AwkwardTables:
     def __init__(self, seed: int) -> None:
         self.random = random.Random(seed)
         self.pick = self.random.choice
+        self.stored: list[dict] = []
 
     def sometimes(self, chance: float) -> bool:
         return self.random.random() < chance
@@ -198,7 +206,7 @@ class AwkwardTables:
             value = self.pick(["No", "2"] if is_choice else VALUES)
             return self.spoiled({"field_name": name, "value": value}, 0.004)
 
-        return [
+        self.stored = [
             {
                 "row_id": row_id,
                 "target_table": self.pick(TARGET_TABLES),
@@ -211,6 +219,7 @@ class AwkwardTables:
             }
             for row_id in self.ids(600)
         ]
+        return self.stored
 
     def source_responses(self) -> list[dict]:
         response_ids = [*map(str, range(35)), "", "raw-1", 'a"b']
@@ -425,3 +434,37 @@ class AwkwardTables:
                 for _ in range(500)
             ]
         )
+
+    def derived_row(self) -> dict:
+        """One of the raw rows, with some of its columns taken from another."""
+        row, other = self.pick(self.stored), self.pick(self.stored) | {"row_id": 10**9}
+        mixed = {key: (other if self.sometimes(0.1) else row)[key] for key in row}
+        return {"raw_row_id": mixed.pop("row_id")} | mixed
+
+    def curated_responses(self) -> list[dict]:
+        rows = self.with_copies([self.derived_row() for _ in range(400)])
+        return [row | {"curated_id": n} for row, n in zip(rows, self.ids(len(rows)), strict=True)]
+
+    def encrypted_answers(self) -> list[dict]:
+        texts = [None, "", "k2020", "k2020:", "k2020:0", "k2020:" + "00" * 28, "K2020:00", "a/b:00"]
+        return [
+            self.derived_row()
+            | {
+                "answer_id": answer_id,
+                "field_name": self.pick(FIELD_NAMES),
+                "encrypted_at": self.moment() - timedelta(days=self.pick([0, 3_000])),
+                "ciphertext": self.pick(texts),
+            }
+            for answer_id in self.ids(200)
+        ]
+
+    def rejected_deliveries(self) -> list[dict]:
+        return [
+            {
+                "rejection_id": rejection_id,
+                "received_at": self.moment() - timedelta(days=self.pick([0, 2_540])),
+                "status_code": self.pick([400, 404, None]),
+                "payload": self.as_json(self.envelope(), 0.4),
+            }
+            for rejection_id in self.ids(300)
+        ]

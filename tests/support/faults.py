@@ -13,12 +13,12 @@ from askveil.sources.folders import Location
 
 
 @contextmanager
-def stop_before_publishing(table: StoredTable) -> Iterator[None]:
-    """Expect the block to fail just before a write to the table would have taken effect."""
+def stop_before_publishing(table: StoredTable, folder: str = "") -> Iterator[None]:
+    """Expect the block to fail just before a write would reach the table, or one of its folders."""
     publish = Location.publish_as
 
     def fail_for_table(draft: Location, target: Location) -> None:
-        if target.path.startswith(table.location.path + "/"):
+        if target.path.startswith(f"{table.location.path}/{folder}"):
             raise OSError("stopped for the test")
         publish(draft, target)
 

@@ -7,7 +7,7 @@ import pytest
 
 from askveil import cli
 from askveil.sources.lake import Lake
-from askveil.streaming.monitors import current_counts
+from askveil.streaming.monitors import current_alerts, current_counts
 from tests.support import clinic
 from tests.support.clinic import NOON, entry, payload
 from tests.support.tables import tuples, write_tables
@@ -16,6 +16,7 @@ from tests.support.tables import tuples, write_tables
 @pytest.fixture
 def data(spark, tmp_path) -> str:
     asked = [("activate", "pending"), ("erase", "visit")]
+    admin = {"principal": {"id": "boss", "displayName": "Operators"}, "role": "Admin"}
     return write_tables(
         tmp_path / "data",
         form_registry=[entry("visit", entry_no=1), entry("pending", "pending_review", entry_no=2)],
@@ -25,7 +26,7 @@ def data(spark, tmp_path) -> str:
         source_responses=[("visit", n, NOON, f'{{"responseId":"{n}","q1":"Cy"}}') for n in "123"],
         webhook_notices=[(1, "visit", NOON, [{"resource_data": {"response_id": "2"}}])],
         form_snapshots=[(1, "visit", NOON, 404, None, None)],
-        role_snapshots=[(1, "ws", None, None, NOON, 200, "{}")],
+        role_snapshots=[(1, "ws", None, None, NOON, 200, json.dumps({"value": [admin]}))],
         app_requests=[{"logged_at": NOON, "success": False}],
     )
 
@@ -52,18 +53,20 @@ def test_responses_are_taken_in_and_later_erased_everywhere(run, lake, tmp_path)
     run("replay", batch="replayed")
     run("backfill", table="source_responses", batch="backfilled")
     run("compact")
-    assert [table.read().count() for table in lake.tables_with_answers] == [4, 3, 2, 0]
+    assert [table.read().count() for table in lake.stores.values()] == [4, 3, 2, 0]
     run("watch-counts", checkpoint=tmp_path / "counts")
     counts = current_counts(lake).select("form_id", "responses")
     assert tuples(counts) == [("visit", 3)]
 
     printed = run("retention", table="admin_requests", as_of="2026-04-01").splitlines()
-    for table in lake.tables_with_answers[:3]:
+    for table in (lake.raw, lake.curated, lake.rejected):
         assert tuples(table.read().select("form_id")) == [("pending",)]
         assert any(path.startswith(table.location.path) for path in printed)
+    assert {line.split("\t")[2] for line in run("lingering").splitlines()} == set(printed)
     for path in printed:
         shutil.rmtree(path)
-    assert [table.read().count() for table in lake.tables_with_answers] == [1, 1, 1, 0]
+    assert run("lingering") == ""
+    assert [table.read().count() for table in lake.stores.values()] == [1, 1, 1, 0]
 
 
 def test_scheduled_checks(run, lake, data, tmp_path):
@@ -71,8 +74,11 @@ def test_scheduled_checks(run, lake, data, tmp_path):
     run("audit-access", table="role_snapshots", batch="b", allowed_group="Operators")
     run("watch-health", table="app_requests", checkpoint=tmp_path / "checkpoint")
     run("notices", table="webhook_notices", source=f"{data}/source_responses.parquet", batch="b")
-    for report in ("drift_alerts", "access_log", "window_alerts", "form_pauses"):
+    for _ in range(2):
+        assert "entire form deleted" in run("open-drift", table="form_snapshots")
+    for report in ("drift_alerts", "open_drift", "open_drift_alerts", "access_log", "form_pauses"):
         assert lake.report(report).read().count() == 1
+    assert current_alerts(lake).count() == 1
     assert lake.raw.read().count() == 2
 
 
@@ -81,14 +87,26 @@ def test_exports_backups_and_the_purge(spark, run, lake, data, tmp_path):
     run("publish-dashboards", output=tmp_path / "dashboards")
     run("merge-files", table="registry_files", batch="merge")
     run("export-registry", output=tmp_path / "documents")
-    assert list(tmp_path.glob("dashboards/edition-1/layout=*/_part=visits/*.parquet"))
+    assert list(tmp_path.glob("dashboards/layout=*/_part=visits/*.parquet"))
     assert list(tmp_path.glob("documents/*/*.json"))
 
+    assert run("audit-shared", batch="audit") == ""
+    cli.main(["report", f"--shared={lake.curated.location.path}", f"--output={tmp_path}/report"])
+    shares = spark.read.parquet(f"{tmp_path}/report/answer_shares")
+    assert tuples(shares) == [("visit", "name", "[REDACTED]", 1, 1.0)]
+
     name = run("snapshot", backup=tmp_path / "backup").strip()
     restored = str(tmp_path / "restored")
     cli.main(["restore", f"--lake={restored}", f"--backup={tmp_path}/backup", f"--snapshot={name}"])
     assert tuples(Lake(spark, restored).raw.read()) == tuples(lake.raw.read())
 
+    inputs = [f"--input={data}/admin_requests.parquet", f"--source={data}/source_responses.parquet"]
+    backup = [f"--backup={tmp_path}/backup", f"--snapshot={name}"]
+    cli.main(["recover", f"--lake={tmp_path}/recovered", *inputs, *backup])
+    recovered = Lake(spark, str(tmp_path / "recovered"))
+    assert (recovered.registry.read().count(), recovered.raw.read().count()) == (2, 0)
+    assert recovered.protection.read() == lake.protection.read()
+
     run("purge", "--confirm", flows=f"{data}/deployed_flows.parquet", batch="purge")
     assert lake.registry.read().count() == 0
 
@@ -117,8 +135,11 @@ def test_encryption_and_rotation(spark, run, lake, tmp_path):
     rules = [clinic.VISIT_RULES[0] | {"deid_method": "encrypt"}]
     lake.registry.replace(clinic.registry(spark, entry("visit", rules=rules)))
     run("encrypt", keys=keys, key_id="old")
-    assert run("rotate-key", keys=keys, key_id="new").endswith("part=old\n")
+    assert run("rotate-key", keys=keys, key_id="new").endswith("_superseded\n")
     assert tuples(lake.encrypted.read().select("row_id", "key_id")) == [("1", "new")]
+    asked = {"table": "role_snapshots", "keys": keys, "field": "name", "answers": "[REDACTED]"}
+    run("rebuild-curated")
+    assert json.loads(run("reidentify", principal="boss", **asked))["clear_value"] == "Ann"
 
 
 def test_queries_can_be_listed_and_saved(spark, data, tmp_path, capsys):

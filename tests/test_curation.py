@@ -11,12 +11,13 @@ from askveil.jobs import curation, dashboards
 from askveil.operators.privacy import leak_audit
 from askveil.operators.registry import current_forms
 from askveil.operators.stored import curate, protected_responses
-from askveil.operators.wide import column_types, form_table
+from askveil.operators.wide import form_table
 from askveil.queries.common import raw_and_forms
 from askveil.queries.protection import encrypt_fields
-from askveil.queries.reporting import FIXED_LAYOUTS
+from askveil.queries.reporting import responses_wide
 from askveil.sources.folders import Location
 from tests.support import clinic, models
+from tests.support.awkward import MAIN_FORM, MAIN_FORM_COLUMNS
 from tests.support.clinic import VISIT_RULES, entry, raw_row
 from tests.support.faults import stop_before_publishing
 from tests.support.tables import frame, tuples
@@ -116,9 +117,10 @@ def test_rotation_is_all_or_nothing_and_leaves_current_values_alone(spark, lake)
         curation.rotate_key(store, keys, "new")
     assert tuples(store.read()) == before
 
-    for _ in range(2):
-        curation.rotate_key(store, keys, "new")
-    assert store.version() == 2
+    curation.rotate_key(store, keys, "new")
+    files = store.read().inputFiles()
+    curation.rotate_key(store, keys, "new")
+    assert store.read().inputFiles() == files
     assert tuples(store.read())[1] == before[1]
     clear = KeyRing(spark, {"new": KEYS["new"]}).decrypt(F.col("ciphertext"))
     assert tuples(store.read().select("row_id", clear)) == [("1", " é "), ("2", "")]
@@ -134,10 +136,25 @@ def test_a_wide_table_takes_its_columns_and_types_from_the_rules(spark, raw):
     assert tuples(table) == [(1, "1", clinic.NOON, "[REDACTED]", 5, "[GENERALIZED]")]
 
 
-def test_the_fixed_layouts_still_agree_with_the_rules(spark, sample_dir):
-    _, forms = raw_and_forms(spark, sample_dir)
-    for form_id, layout in FIXED_LAYOUTS.items():
-        assert column_types(forms, form_id) == layout
+def test_the_main_form_s_rules_give_its_dashboard_layout(spark, sample_dir):
+    fixed = responses_wide(spark, sample_dir, MAIN_FORM, MAIN_FORM_COLUMNS)
+    assert dict(responses_wide(spark, sample_dir).dtypes) == dict(fixed.dtypes)
+
+
+def test_only_dashboard_tables_that_changed_are_written(spark, raw, tmp_path):
+    forms = current_forms(clinic.registry(spark))
+    published = dashboards.Dashboards(Location(spark, str(tmp_path)))
+
+    def publish(condition: str) -> int:
+        return published.publish(protected_responses(raw.where(condition), forms))
+
+    assert publish("true") == 3
+    files, staff = set(tmp_path.rglob("*")), published.table("staff").inputFiles()
+    assert publish("true") == 0
+    assert set(tmp_path.rglob("*")) == files
+    assert publish("row_id IN (1, 4)") == 1
+    assert published.table("staff").inputFiles() == staff
+    assert {path.name for path in tmp_path.glob("layout=*/_part=*")} == {"_part=staff", "_part=visits"}
 
 
 def test_each_dashboard_table_has_only_its_own_columns(spark, raw, tmp_path, monkeypatch):

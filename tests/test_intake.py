@@ -7,7 +7,8 @@ import pytest
 from askveil.functions.policies import FAIL_CLOSED
 from askveil.jobs import curation
 from askveil.jobs.intake import Intake
-from askveil.jobs.maintenance import adopt_rows
+from askveil.jobs.maintenance import adopt_tables
+from askveil.jobs.protection import Protection
 from askveil.operators.layers import TEXT_COLUMNS
 from tests.support import clinic
 from tests.support.clinic import NOON, entry, payload
@@ -96,10 +97,10 @@ def test_a_lake_without_a_registry_rejects_nothing(spark, lake):
 
 def test_a_rebuild_gives_what_the_intake_gave(spark, lake):
     registry = clinic.registry(spark)
-    intake = Intake(lake, registry, FAIL_CLOSED, curate_all=True)
+    intake = Intake(lake, registry, Protection(FAIL_CLOSED, curate_all=True))
     intake.process_deliveries(clinic.deliveries(spark, PAYLOADS), "b")
     ingested = tuples(lake.curated.read())
-    curation.rebuild_curated(lake, lake.raw.read(), registry, FAIL_CLOSED, curate_all=True)
+    curation.rebuild_curated(lake, lake.raw.read(), registry)
     assert tuples(lake.curated.read()) == ingested
     assert len(ingested) == 3
     assert "@" not in str(ingested)
@@ -142,7 +143,7 @@ def test_a_failed_notice_raises_one_alert(spark, lake):
 
 def test_a_backfill_adds_only_what_is_missing_even_after_a_stop(spark, lake):
     stored = [clinic.raw_row(1, "visit", {"name": "Old"})]
-    adopt_rows(lake.raw, frame(spark, stored, "raw_responses"))
+    adopt_tables(lake, frame(spark, stored, "raw_responses"))
     intake = Intake(lake, clinic.registry(spark))
     source = [("visit", name, NOON, '{"q1": "New"}') for name in ("1", "2", "raw-3")]
     with stop_before_publishing(lake.curated):

@@ -1,14 +1,21 @@
-"""Retention, de-duplication and backups. The responses are made up."""
+"""Retention, erasure, de-duplication and backups. The responses and keys are made up."""
 
-from datetime import UTC, datetime
-from pathlib import Path
+import json
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from askveil.jobs import maintenance
-from askveil.sources.lake import Lake
+from askveil.functions.encryption import KeyRing
+from askveil.jobs import curation, maintenance, recovery
+from askveil.jobs.dashboards import Dashboards
+from askveil.jobs.erasure import erase_everywhere, lingering_copies
+from askveil.jobs.intake import Intake
+from askveil.jobs.protection import Protection
+from askveil.sources.batches import StoredTable
+from askveil.sources.folders import Location
+from askveil.sources.lake import DASHBOARDS, Lake
 from tests.support import clinic
-from tests.support.clinic import raw_row
+from tests.support.clinic import NOON, VISIT_RULES, entry, payload, raw_row
 from tests.support.faults import stop_before_publishing
 from tests.support.tables import frame, tuples
 
@@ -25,28 +32,92 @@ def layer(spark, lake):
         raw_row(3, "visit", {}, target_table="archive", submitted_at="", ingested_at=LONG_AGO),
         raw_row(4, "visit", {}, target_table="staff", response_id="1", **timeless),
     ]
-    maintenance.adopt_rows(lake.raw, frame(spark, rows, "raw_responses"))
+    maintenance.adopt_tables(lake, frame(spark, rows, "raw_responses"))
     return lake.raw
 
 
-def test_retention_rewrites_only_what_shrinks_and_survives_a_stop(spark, layer):
+@pytest.fixture
+def backup(spark, tmp_path) -> recovery.Backup:
+    return recovery.Backup(Location(spark, str(tmp_path / "backup")))
+
+
+def test_retention_rewrites_only_what_shrinks_and_survives_a_stop(spark, lake, layer):
     requests, before = clinic.requests(spark, ("erase", {"form_id": "gone"})), tuples(layer.read())
+    untouched = layer.read_part("staff").inputFiles()
     with stop_before_publishing(layer):
-        maintenance.apply_retention(layer, requests, TODAY)
+        erase_everywhere(lake, requests, TODAY)
     assert tuples(layer.read()) == before
 
-    assert tuples(maintenance.apply_retention(layer, requests, TODAY)) == [
-        ("archive", 1, 0, 1, 0),
-        ("staff", 1, 0, 0, 1),
-        ("visits", 2, 1, 0, 1),
+    assert tuples(erase_everywhere(lake, requests, TODAY)) == [
+        ("archive", "visit", "expired", 1, "raw"),
+        ("visits", "gone", "erased", 1, "raw"),
     ]
     assert tuples(layer.read()) == [before[0], before[3]]
-    abandoned, *replaced = (Path(path).name for path in layer.superseded())
-    assert abandoned.startswith("_draft")
-    assert replaced == ["part=archive", "part=visits"]
+    assert layer.read_part("staff").inputFiles() == untouched
+
+    files = layer.read().inputFiles()
+    assert tuples(erase_everywhere(lake, requests, TODAY)) == []
+    assert layer.read().inputFiles() == files
+
+
+def test_the_next_day_s_retention_opens_only_the_boundary_month(any_spark, tmp_path, monkeypatch):
+    lake, first = Lake(any_spark, str(tmp_path)), datetime(2019, 3, 30, 12)
+    times = [(first + timedelta(days=day)).isoformat() for day in range(100)]
+    rows = [raw_row(n, "visit", {}, submitted_at=time) for n, time in enumerate(times)]
+    maintenance.adopt_tables(lake, frame(any_spark, rows, "raw_responses"))
+    requests = clinic.requests(any_spark, ("erase", {"form_id": "gone"}))
+    erase_everywhere(lake, requests, TODAY)
+
+    opened, load = set(), StoredTable._load
+    with monkeypatch.context() as patch:
+        patch.setattr(
+            StoredTable,
+            "_load",
+            lambda *given, **named: opened.update((rows := load(*given, **named)).inputFiles()) or rows,
+        )
+        erase_everywhere(lake, requests, TODAY + timedelta(days=1))
+    assert {file.split("/raw/")[1][:14] for file in opened if "/raw/" in file} == {"period=2019-04"}
+    assert lake.raw.read(periods=["2019-04"]).count() == 29
+    assert lake.raw.read().count() == 97
 
-    maintenance.apply_retention(layer, requests, TODAY)
-    assert layer.version() == 2
+
+def test_nothing_brings_an_erased_form_or_an_expired_row_back(spark, lake, backup, tmp_path):
+    sealed = {"question_id": "q3", "field_name": "phone", "deid_method": "encrypt"}
+    rules = [*VISIT_RULES, sealed]
+    lake.registry.replace(clinic.registry(spark, entry("visit", rules=rules), entry("gone", rules=rules)))
+    protection = Protection(keys=KeyRing(spark, {"k": b"a made-up key 16"}), key_id="k")
+    intake = Intake(lake, protection=protection)
+    payloads = [payload(form, q1="Ann", q2="5", q3="555") for form in ("visit", "gone")]
+    payloads += [json.dumps({"form_id": "gone", "answers": ["Bo"]}), '{"form_id":"gone","a":"Bo']
+    intake.process_deliveries(clinic.deliveries(spark, dict(enumerate(payloads))), "first")
+    times = {"gone": NOON, "visit": NOON.replace(year=2018)}
+    source = frame(spark, [(f, "9", at, '{"q1":"Bo"}') for f, at in times.items()], "source_responses")
+    intake.backfill(source, "backfill")
+    dashboards = Dashboards(Location(spark, str(tmp_path / "dashboards")))
+    lake.remember_copy(DASHBOARDS, dashboards.location)
+    dashboards.publish(lake.curated.read())
+    curation.draw_audit_sample(lake, lake.raw.read(), lake.registry.read(), "sample")
+    snapshot = recovery.back_up(lake, backup, datetime.now(UTC))
+
+    erase_everywhere(lake, clinic.requests(spark, ("erase", {"form_id": "gone"})), TODAY)
+    intake.process_deliveries(clinic.deliveries(spark, dict(enumerate(payloads[1:], 11))), "resent")
+    intake.replay_rejected("replay")
+    restored = Lake(spark, str(tmp_path / "restored"))
+    recovery.restore(backup, snapshot, restored)
+    for target in (lake, restored):
+        Intake(target, protection=protection).backfill(source, "backfill-again")
+
+    for table in (lake.raw, lake.curated, lake.encrypted, restored.raw):
+        assert tuples(spark.read.parquet(table.location.path)[["row_id"]]) == [("delivery:0",)]
+    assert tuples(dashboards.table("visits")[["_row_id"]]) == [("delivery:0",)]
+    assert lake.rejected.read().count() == 0
+    assert tuples(lake.outcomes.read_batch("resent")[["status_code"]]) == [(410,)] * 3
+    assert tuples(lingering_copies(lake).groupBy("kind").sum("dropped_rows")) == [
+        ("audit_sample", 3),
+        ("dashboard", 3),
+        ("snapshot", 3),
+        ("superseded", 3 + 3 + 2 + 1),
+    ]
 
 
 def test_deduplication_copies_whole_rows_and_leaves_the_original(spark, layer, tmp_path):
@@ -58,14 +129,31 @@ def test_deduplication_copies_whole_rows_and_leaves_the_original(spark, layer, t
     assert tuples(copy.read()) == before[:3]
 
 
-def test_each_snapshot_is_taken_once_and_can_be_restored(spark, layer, tmp_path):
-    backup, restored = (Lake(spark, str(tmp_path / name)).raw for name in ("backup", "restored"))
-    early = maintenance.take_snapshot(layer.read(), datetime(2020, 1, 1, tzinfo=UTC), backup)
+def test_each_snapshot_is_taken_once_and_can_be_restored(spark, layer, backup, tmp_path):
+    restored = Lake(spark, str(tmp_path / "restored"))
+    early = backup.take(layer.read(), datetime(2020, 1, 1, tzinfo=UTC))
     for _ in range(2):
-        late = maintenance.take_snapshot(layer.read(), TODAY, backup)
-    assert backup.version() == 2
+        late = backup.take(layer.read(), TODAY)
+    assert backup.names() == [early, late]
+    assert backup.snapshot(late).raw.read().count() == 3
 
-    maintenance.restore_snapshot(backup, early, restored)
-    assert tuples(restored.read()) == tuples(layer.read())[2:3]
+    recovery.restore(backup, early, restored)
+    assert tuples(restored.raw.read()) == tuples(layer.read())[2:3]
     with pytest.raises(ValueError, match="not empty"):
-        maintenance.restore_snapshot(backup, late, restored)
+        recovery.restore(backup, late, restored)
+
+
+def test_a_recovery_that_stopped_is_completed_and_then_adds_nothing(spark, layer, backup, tmp_path):
+    registry = clinic.registry(spark, entry("visit", "inactive"), entry("visit", department="Heart"))
+    name, lake = backup.take(layer.read(), TODAY, registry), Lake(spark, str(tmp_path / "new"))
+    source = frame(spark, [("visit", n, NOON, '{"q1":"Cy"}') for n in "135"], "source_responses")
+    inputs = source, clinic.requests(spark, ("erase", {"form_id": "gone"})), TODAY
+    with stop_before_publishing(lake.outcomes):
+        recovery.recover(backup, name, lake, *inputs)
+    for _ in range(2):
+        recovery.recover(backup, name, lake, *inputs)
+        shared = lake.curated.read().select("response_id", "fields.value")
+        assert tuples(shared) == [("1", ["[REDACTED]"]), ("5", ["[REDACTED]"])]
+        assert lake.raw.read().count() == 2
+    assert tuples(lake.registry.read()) == tuples(registry)
+    assert lake.raw.superseded() == []

@@ -5,6 +5,7 @@ The sample tables take the small-data plans. The awkward tables take the scalabl
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
@@ -12,15 +13,19 @@ import pytest
 
 from askveil import queries
 from askveil.queries import sql
+from tests.support.awkward import MAIN_FORM, MAIN_FORM_COLUMNS
 from tests.support.faults import losing_shuffle_output
 from tests.support.models import MODELS
 from tests.support.tables import assert_same_rows, dicts, run_sql
 
 QUERIES = queries.catalog()
+QUERIES["responses_wide"] = partial(
+    QUERIES["responses_wide"], form_id=MAIN_FORM, columns=MAIN_FORM_COLUMNS
+)
 STATEMENTS = {name: sql.statement(name) for name in sql.names()}
 SETUPS = {"sample": ("spark", "sample_dir"), "awkward": ("large_spark", "awkward_dir")}
 
-# These leave part of their result open, and have tests of their own.
+# These leave part of their result open, or need a cipher, and have tests of their own.
 INEXACT = {
     "approx_latency_percentiles",
     "approx_subject_counts",
@@ -28,6 +33,7 @@ INEXACT = {
     "detect_anomalous_activity",
     "encrypt_fields",
     "learn_phi_from_titles",
+    "reidentify_for_follow_up",
     "sample_review_records",
 }
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")

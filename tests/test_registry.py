@@ -5,9 +5,13 @@ import json
 import pytest
 
 from askveil.functions.rules import lacks_known_method
+from askveil.functions.policies import POLICIES
 from askveil.jobs import registry as jobs
+from askveil.operators.registry import current_forms
 from askveil.operators.registry_changes import activate
 from askveil.operators.registry_files import load_files, schema_problems
+from askveil.operators.stored import curate
+from askveil.sources.registry_documents import read_uploads, write_documents
 from askveil.sources.tables import Tables
 from tests.support import clinic, models
 from tests.support.clinic import NOON, entry, register, upsert
@@ -40,6 +44,20 @@ def test_registration_appends_each_unknown_form_once(spark, lake):
 
     jobs.register_forms(lake, lake.registry.read(), requests, "again")
     assert tuples(lake.registry.read()) == tuples(lake.registry.read(version=1))
+    jobs.merge_files(lake, registry, files, "keeping", keep_notes=True)
+    assert saved(lake, "form_id", "department")[0] == ("visit", "Heart")
+
+
+def test_export_and_upload_leave_every_policy_s_result_as_it_was(spark, lake, awkward_dir, tmp_path):
+    tables, path = Tables(spark, awkward_dir), str(tmp_path / "documents")
+    write_documents(tables.form_registry, path)
+    jobs.merge_files(lake, lake.registry.read(), read_uploads(spark, path), "upload")
+    before, after = current_forms(tables.form_registry), current_forms(lake.registry.read())
+    notes = ["form_id", "department", "owner_email", "created_date"]
+    assert tuples(after[notes]) == tuples(before[notes])
+    for policy in POLICIES.values():
+        one, other = (curate(tables.raw_responses, forms, policy, True) for forms in (before, after))
+        assert tuples(one) == tuples(other)
 
 
 def test_activation_changes_only_the_status_of_forms_that_pass(spark, lake):
@@ -149,6 +167,33 @@ def test_requests_are_applied_once_across_a_stop(spark, lake, awkward_dir):
     )
 
 
+def test_a_late_request_is_applied_unless_a_later_one_has_overtaken_it(spark, lake):
+    requests = clinic.requests(
+        spark,
+        upsert("visit", "q2", "rating", contains_phi=True, deid_method="hash"),
+        upsert("visit", "q3", "note"),
+        ("remove", {"form_id": "new"}),
+        upsert("visit", "q3", "note", contains_phi=True, deid_method="redact"),
+        register("new", False),
+    )
+    lake.registry.replace(clinic.registry(spark, entry("visit")))
+    jobs.apply_new_requests(lake, requests.where("request_id > 3"))
+    with stop_before_publishing(lake.registry):
+        jobs.apply_new_requests(lake, requests)
+    jobs.apply_new_requests(lake, requests)
+    assert tuples(lake.request_outcomes.read().select("request_id", "status_code", "message")) == [
+        (1, 200, "applied"),
+        (2, 409, "Overtaken by request 4"),
+        (3, 409, "Overtaken by request 5"),
+        (4, 200, "applied"),
+        (5, 200, "active"),
+    ]
+    assert saved(lake, "form_id", "field_rules.deid_method") == [
+        ("visit", ["redact", "hash", "redact"]),
+        ("new", []),
+    ]
+
+
 def test_merging_the_same_files_again_changes_nothing(spark, lake):
     def document(*form_ids: str, **field: object) -> str:
         fields = [{"question_id": "q1", "field_name": "name", **field}]
@@ -160,13 +205,27 @@ def test_merging_the_same_files_again_changes_nothing(spark, lake):
     registry = clinic.registry(spark, entry("visit", "inactive", department="Heart"))
     jobs.merge_files(lake, registry, files, "first")
     assert saved(lake, "form_id", "status", "department", "field_rules.contains_phi") == [
-        ("visit", "active", "Heart", [False]),
+        ("visit", "active", None, [False]),
         ("z", "active", None, [False]),
         ("a", "active", None, [False]),
     ]
     assert tuples(lake.report("refused_files").read()) == [(2, NOON)]
     jobs.merge_files(lake, lake.registry.read(), files, "again")
     assert tuples(lake.registry.read()) == tuples(lake.registry.read(version=1))
+    jobs.merge_files(lake, registry, files, "keeping", keep_notes=True)
+    assert saved(lake, "form_id", "department")[0] == ("visit", "Heart")
+
+
+def test_export_and_upload_leave_every_policy_s_result_as_it_was(spark, lake, awkward_dir, tmp_path):
+    tables, path = Tables(spark, awkward_dir), str(tmp_path / "documents")
+    write_documents(tables.form_registry, path)
+    jobs.merge_files(lake, lake.registry.read(), read_uploads(spark, path), "upload")
+    before, after = current_forms(tables.form_registry), current_forms(lake.registry.read())
+    notes = ["form_id", "department", "owner_email", "created_date"]
+    assert tuples(after[notes]) == tuples(before[notes])
+    for policy in POLICIES.values():
+        one, other = (curate(tables.raw_responses, forms, policy, True) for forms in (before, after))
+        assert tuples(one) == tuples(other)
 
 
 def test_the_last_of_a_repeated_key_counts_in_a_document(spark):

@@ -6,17 +6,19 @@ import shutil
 from operator import methodcaller
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from askveil.jobs.maintenance import compact
-from askveil.plans.staging import materialize, staged
+from askveil.plans.staging import materialize, scratch_scope, staged
 from askveil.sources import folders
-from askveil.sources.batches import StoredTable
+from askveil.sources.batches import StoredTable, VersionedTable
 from askveil.sources.folders import Location
 from askveil.sources.registry_documents import read_documents, write_documents
 from askveil.sources.spreadsheets import read_csv, write_csv
 from askveil.sources.tables import Tables
-from tests.support.tables import frame, plan_of, read_rows, tuples
+from tests.support.faults import stop_before_publishing
+from tests.support.tables import frame, read_rows, tuples
 
 SCHEMA = "name string, n int"
 
@@ -37,7 +39,7 @@ def test_a_batch_name_is_written_once(spark, table):
     for name, n in [("first", 1), ("second", 2), ("first", 3)]:
         table.append(frame(spark, [("a", n)], SCHEMA), name)
     assert tuples(table.read()) == [("a", 1), ("a", 2)]
-    assert tuples(table.read_batch("second")) == tuples(table.read_newest(["name"])) == [("a", 2)]
+    assert tuples(table.read_batch("second")) == [("a", 2)]
 
 
 def test_a_batch_name_cannot_leave_the_folder(spark, table):
@@ -61,35 +63,71 @@ def test_any_text_can_name_a_part(spark, table):
     assert all(tuples(table.read_part(row[0])) == [row] for row in rows)
 
 
-def test_a_patch_rewrites_only_the_folders_of_the_stale_rows(spark, table):
+def files_in(table: StoredTable) -> set[str]:
+    return set(table.read().inputFiles())
+
+
+def test_a_rewrite_touches_only_the_parts_of_the_stale_rows(spark, table):
     table.append(frame(spark, [("a", 1), ("a", 2), ("b", 3)], SCHEMA), "old")
     table.append(frame(spark, [("a", 4)], SCHEMA), "new")
-    table.patch(table.read_located().where("n = 1"), lambda rows: rows.withColumn("n", -rows.n))
-    assert tuples(table.read()) == [("a", -2), ("a", -1), ("a", 4), ("b", 3)]
-    assert tuples(table.read(version=1)) == [("a", 1), ("a", 2), ("b", 3)]
-    assert table.superseded() == [f"{table.location.path}/batch=00000001-append-old/part=a"]
-    assert "PartitionFilters: []" not in plan_of(table.read_part("b"))
+    before = files_in(table)
+    table.rewrite(table.read_located().where("n = 1"), lambda rows: rows.withColumn("n", -rows.n))
+    assert tuples(table.read()) == [("a", -4), ("a", -2), ("a", -1), ("b", 3)]
+    assert files_in(table) & before == set(table.read_part("b").inputFiles())
+    (aside,) = table.superseded()
+    assert tuples(table.read_superseded(aside)) == [("a", 1), ("a", 2), ("a", 4)]
+    assert Path(aside.path).stat().st_mode & 0o077 == 0
 
 
 @pytest.mark.parametrize("split_by", ["name", None])
-def test_superseded_folders_can_be_removed_in_any_order(spark, tmp_path, split_by):
+def test_any_reader_sees_only_current_rows_and_the_rest_can_be_removed(spark, tmp_path, split_by):
     table = StoredTable(Location(spark, str(tmp_path)), SCHEMA, split_by)
-    table.append(frame(spark, [("a", 1), ("a", 2), ("a", 3), ("b", 1)], SCHEMA))
+    table.append(frame(spark, [("z", 9)], SCHEMA))
+    table.replace(frame(spark, [("a", 1), ("a", 2), ("a", 3), ("b", 1)], SCHEMA))
     for n in (1, 2):
-        table.patch(table.read_located().where(f"n = {n}"), methodcaller("where", f"n <> {n}"))
-    for path in reversed(table.superseded()):
-        shutil.rmtree(path)
-        assert tuples(table.read()) == [("a", 3)]
-    assert table.superseded() == []
+        table.rewrite(table.read_located().where(f"n = {n}"), methodcaller("where", f"n <> {n}"))
+    assert tuples(spark.read.parquet(str(tmp_path)).select("name", "n")) == [("a", 3)]
+    assert pq.read_table(tmp_path, columns=["n"]).to_pylist() == [{"n": 3}]
+    for place in table.superseded():
+        shutil.rmtree(place.path)
+    assert (tuples(table.read()), table.superseded()) == ([("a", 3)], [])
+
+
+@pytest.mark.parametrize("folder", ["_superseded", "batch=", "_done"])
+def test_a_swap_that_was_cut_off_is_never_misread_and_is_completed(spark, table, folder):
+    table.append(frame(spark, [("a", 1), ("a", 2), ("b", 1), ("b", 3)], SCHEMA))
+    with stop_before_publishing(table, folder):
+        table.rewrite(table.read_located(), methodcaller("where", "n > 1"))
+    with pytest.raises(RuntimeError, match="rerun"):
+        table.read()
+    table.append(frame(spark, [("c", 4)], SCHEMA))
+    assert tuples(table.read()) == [("a", 2), ("b", 3), ("c", 4)]
 
 
 def test_a_new_column_is_taken_in_and_survives_compaction(spark, table):
-    table.append(frame(spark, [("a",)], "name string"))
+    table.append(frame(spark, [("a",), ("b",)], "name string"))
     table.append(frame(spark, [("a", 1, "x")], f"{SCHEMA}, note string"))
-    assert tuples(table.read()) == [("a", None), ("a", 1)]
+    assert tuples(table.read()) == [("a", None), ("a", 1), ("b", None)]
+    before = files_in(table)
     compact(table)
-    assert tuples(table.read(merge_schema=True)) == [("a", None, None), ("a", 1, "x")]
-    assert len(table.superseded()) == 2
+    assert tuples(table.read(merge_schema=True))[:2] == [("a", None, None), ("a", 1, "x")]
+    assert (len(files_in(table)), len(files_in(table) & before)) == (2, 1)
+
+
+def test_every_version_of_a_whole_table_can_be_read(spark, tmp_path):
+    table = VersionedTable(Location(spark, str(tmp_path)), SCHEMA)
+    assert tuples(table.read()) == []
+    for name, n in [("first", 1), ("second-try", 2), ("first", 3)]:
+        table.replace(frame(spark, [("a", n)], SCHEMA), name)
+    assert table.names() == ["first", "second-try"]
+    assert (tuples(table.read(version=1)), tuples(table.read())) == ([("a", 1)], [("a", 2)])
+
+
+def test_a_job_s_scratch_folders_are_private_and_end_with_it(spark):
+    with scratch_scope():
+        folder = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://")).parents[1]
+        assert folder.stat().st_mode & 0o077 == 0
+    assert not folder.exists()
 
 
 def test_staged_rows_are_removed_afterwards(spark):

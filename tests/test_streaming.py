@@ -1,21 +1,26 @@
 """Streams under late rows, repeats and failures. The rows are made up."""
 
+import random
+import shutil
 from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
+from itertools import pairwise
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from askveil.jobs.intake import Intake
 from askveil.operators.registry import current_forms
+from askveil.sources.folders import Location
 from askveil.sources.tables import stream_table
 from askveil.streaming import monitors, runner
 from askveil.streaming.intake import stream_intake
 from tests.support import clinic
 from tests.support.clinic import NOON, payload
 from tests.support.faults import stop_before_publishing
-from tests.support.tables import arrow_table, tuples
+from tests.support.tables import arrow_table, frame, tuples
 
 
 @pytest.fixture
@@ -92,3 +97,49 @@ def test_counts_survive_a_failure_after_a_write_and_compaction(lake, feed, monke
         ("staff", NOON.date(), 1, NOON),
         ("visit", NOON.date(), 3, NOON),
     ]
+
+
+def test_silences_do_not_depend_on_how_rows_are_batched(spark, lake, feed):
+    chance, job = random.Random(0), partial(monitors.stream_silences, lake)
+    hours = chance.sample(range(1_200), 40)
+    for wave in (sorted(hours[:20])[:10], sorted(hours[:20])[10:], hours[20:39], hours[39:]):
+        feed(job, "app_requests", [execution(hour) for hour in wave])
+    forms = current_forms(clinic.registry(spark))
+    assert tuples(monitors.current_silences(lake, forms, NOON)) == [
+        ("visit", NOON + timedelta(hours=last), NOON + timedelta(hours=following))
+        for last, following in pairwise(sorted(hours))
+        if following - last > 24
+    ]
+
+
+def test_one_new_row_writes_only_its_own_windows_and_pauses(lake, feed):
+    jobs = {"window_alerts": monitors.stream_window_alerts, "form_pauses": monitors.stream_silences}
+    for rows in ([execution(hour) for hour in range(3_000)], [execution(5_000)]):
+        for (name, job), landing in zip(jobs.items(), (rows, []), strict=True):
+            feed(partial(job, lake), "app_requests", landing, checkpoint=name)
+    assert [lake.report(name).read().where("revision = 2").count() for name in jobs] == [2, 2]
+
+
+def test_a_delivery_costs_the_same_after_thousands_of_batches(spark, lake, monkeypatch):
+    intake, listed = Intake(lake, clinic.registry(spark)), []
+    names = Location.names
+    monkeypatch.setattr(Location, "names", lambda at: listed.extend(names(at)) or names(at))
+    metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
+
+    def listings_after(batches: int) -> tuple[int, int]:
+        """The names and files that one delivery lists, with so many batches on earlier days."""
+        for table in (lake.raw, lake.curated, lake.outcomes):
+            root = Path(table.location.path)
+            model = next(root.glob("period=*/batch=append-first"))
+            for number in range(batches):
+                name = f"old-{batches}-{number}"
+                shutil.copytree(model, root / f"period=2020-01/batch=append-{name}")
+                (root / "_done" / name).mkdir()
+        listed.clear()
+        files = metrics.METRIC_FILES_DISCOVERED().getCount()
+        row = batches, NOON + timedelta(days=batches), payload("visit", q1="A")
+        intake.process_deliveries(frame(spark, [row], "deliveries"), f"after-{batches}")
+        return len(listed), metrics.METRIC_FILES_DISCOVERED().getCount() - files
+
+    intake.process_deliveries(clinic.deliveries(spark, {0: payload("visit", q1="A")}), "first")
+    assert listings_after(10) == listings_after(2_000)
