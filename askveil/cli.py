@@ -251,14 +251,16 @@ def _apply_requests(run: _Run) -> None:
 def _merge_files(run: _Run) -> None:
     """Upsert the documents of a registry_files table into the registry."""
     files, lake = run.read("registry_files"), run.lake
-    registry_jobs.merge_files(lake, lake.registry.read(), files, run.args.batch, run.args.keep_notes)
+    registry, args = lake.registry.read(), run.args
+    registry_jobs.merge_files(lake, registry, files, args.batch, args.keep_notes)
 
 
 @_command("upload-registry", *_LAKE, "--input", "--batch", "--keep-notes")
 def _upload_registry(run: _Run) -> None:
     """Upsert a registry JSON file, or a folder of them, and show where they break the schema."""
     files, lake = read_uploads(run.spark, run.args.input), run.lake
-    registry_jobs.merge_files(lake, lake.registry.read(), files, run.args.batch, run.args.keep_notes)
+    registry, args = lake.registry.read(), run.args
+    registry_jobs.merge_files(lake, registry, files, args.batch, args.keep_notes)
     schema_problems(files).show(truncate=False)
     if refused := lake.report("refused_files").read_batch(run.args.batch).count():
         raise SystemExit(f"{refused} file(s) could not be used")

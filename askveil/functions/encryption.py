@@ -24,7 +24,7 @@ def key_id_of(ciphertext: Column) -> Column:
 
 
 def _sealed_bytes(ciphertext: Column) -> Column:
-    """What follows the key id. Anything but pairs of hex digits gives no bytes, which never open."""
+    """What follows the key id. Anything but pairs of hex digits gives no bytes, which fail."""
     digits = F.regexp_extract(ciphertext, r"\A[^:]*+:((?:[0-9a-fA-F]{2})*+)\z", 1)
     return F.unhex(digits)
 

@@ -35,7 +35,11 @@ def rebuild_curated(
 
 
 def rebuild_encrypted(
-    lake: Lake, raw: DataFrame, registry: DataFrame, protection: Protection, batch: str | None = None
+    lake: Lake,
+    raw: DataFrame,
+    registry: DataFrame,
+    protection: Protection,
+    batch: str | None = None,
 ) -> None:
     """Replace the whole encrypted store by what the intake would encrypt under today's rules."""
     how, forms = protection.settled_for(lake), current_forms(registry)

@@ -95,8 +95,8 @@ def lingering_copies(lake: Lake) -> DataFrame:
         for kind, place, rows in copies
     ]
     reports = F.lit([place.path for place in lake.copies(REPORTS)]).cast("array<string>")
-    listed = lake.spark.range(1).select(F.lit("report").alias("kind"), F.explode(reports).alias("path"))
-    return _stacked([*counts, listed])
+    listed = lake.spark.range(1).select(F.explode(reports).alias("path"))
+    return _stacked([*counts, listed.withColumn("kind", F.lit("report"))])
 
 
 def _stacked(tables: list[DataFrame]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How a lake protects what it shares. It remembers this, so no later job protects less by chance."""
+"""How a lake protects what it shares. It remembers this, so no job protects less by chance."""
 
 import hashlib
 import secrets
@@ -63,7 +63,8 @@ class Protection:
             "drop or change the salt": stored.get("salt_check") not in (None, wanted["salt_check"]),
             "stop encrypting": stored.get("encrypts") and not wanted["encrypts"],
         }
-        if (lost := [loss for loss, applies in losses.items() if applies]) and not self.allow_weaker:
+        lost = [loss for loss, applies in losses.items() if applies]
+        if lost and not self.allow_weaker:
             raise ValueError(f"this would {' and '.join(lost)}; confirm it with allow_weaker")
         if wanted != stored:
             lake.protection.write(wanted)
@@ -76,7 +77,8 @@ def _covers(policy: Policy, earlier: Policy) -> bool:
 
 
 def _check_value(salt: str, nonce: str) -> str:
-    return hashlib.pbkdf2_hmac("sha256", salt.encode(), nonce.encode(), _SALT_CHECK_ITERATIONS).hex()
+    value = hashlib.pbkdf2_hmac("sha256", salt.encode(), nonce.encode(), _SALT_CHECK_ITERATIONS)
+    return value.hex()
 
 
 AS_BEFORE = Protection()

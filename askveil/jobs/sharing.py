@@ -63,7 +63,8 @@ def audit_shared_layer(
     how, findings = protection.settled_for(lake), lake.report("shared_layer_findings")
     forms = current_forms(registry)
     with scratch_scope():
-        findings.append(audit_findings(records, raw, forms, how.policy, how.curate_all, how.salt), batch)
+        found = audit_findings(records, raw, forms, how.policy, how.curate_all, how.salt)
+        findings.append(found, batch)
     return findings.read_batch(batch)
 
 
@@ -94,7 +95,7 @@ def reidentify(
         The chosen rows, with an ``outcome`` of ``opened``, ``no_key`` or ``damaged``, and with the
         ``clear_value``, if any, in place of the ciphertext.
     """
-    is_admin = not grants.where((F.col("principal_id") == principal_id) & F.col("is_admin")).isEmpty()
+    is_admin = not grants.where(F.col("principal_id") == principal_id).where("is_admin").isEmpty()
     wanted = records.where(reporting.gave_answers(condition) & is_admin)
     responses = materialize(wanted.select("form_id", "row_id").distinct())
     chosen = materialize(join_lookup(sealed, responses, responses.columns, "left_semi", salt=None))

@@ -84,7 +84,7 @@ def privilege_holders(roles: DataFrame) -> DataFrame:
 
 
 def first_grants(audits: DataFrame) -> DataFrame:
-    """Per principal and day, the audited workspaces in which it holds a privilege for the first time.
+    """Per principal and day, the workspaces in which it holds a privilege for the first time.
 
     A workspace's first audit shows only what was there before, so it reports nothing.
     """

@@ -67,7 +67,7 @@ def intake_rows(judged: DataFrame) -> DataFrame:
 def with_shareable_fields(
     rows: DataFrame, fields: Column, policy: Policy, salt: str | None = None
 ) -> DataFrame:
-    """Set ``fields`` to those that have a rule and are not removed by it, protected by that rule."""
+    """Set ``fields`` to those that have a rule that keeps them, each protected by that rule."""
 
     def protect(field: Column) -> Column:
         rule = field["rule"]
@@ -132,8 +132,9 @@ def curated_rows(
     salt: str | None = None,
 ) -> DataFrame:
     """The de-identified record of each accepted response to a PHI form, or to any form."""
-    due = with_shareable_fields(_due_for_curation(intake, curate_all), F.col("fields"), policy, salt)
-    return _layer_rows(due, ingested_at, shareable_respondent(policy), F.col("fields"))
+    due = _due_for_curation(intake, curate_all)
+    shared = with_shareable_fields(due, F.col("fields"), policy, salt)
+    return _layer_rows(shared, ingested_at, shareable_respondent(policy), F.col("fields"))
 
 
 def answers_to_encrypt(intake: DataFrame, ingested_at: datetime, curate_all: bool) -> DataFrame:

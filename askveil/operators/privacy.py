@@ -39,7 +39,7 @@ def leak_audit(raw: DataFrame, curated: DataFrame, forms: DataFrame) -> DataFram
 
 
 def policy_leaks(raw: DataFrame, forms: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """The ``leak_audit`` of the layer that a policy would give, in one pass and without making it."""
+    """The ``leak_audit`` of the layer that a policy would give, in one pass without making it."""
 
     def pair(field: Column) -> Column:
         return record(shared=policy.protect(field["value"], field["rule"]), source=_source(field))

@@ -50,6 +50,10 @@ def _is_optional_text(node: Column) -> Column:
     return sj.is_text(node) | sj.is_null_or_absent(node)
 
 
+def _optional_flag(node: Column) -> Column:
+    return F.when(sj.is_boolean(node), sj.is_true(node))
+
+
 def _load_field(field: Column) -> Column:
     """A field as a rule, or null if it cannot be used."""
     flag = field["contains_phi"]
@@ -69,7 +73,7 @@ def _load_field(field: Column) -> Column:
             deid_method=F.ifnull(sj.text(field["deid_method"]), sj.text(method["method"])),
             granularity=sj.text(method["granularity"]),
             replacement=sj.text(method["replacement"]),
-            **{key: F.when(sj.is_boolean(field[key]), sj.is_true(field[key])) for key in FLAG_NOTES},
+            **{key: _optional_flag(field[key]) for key in FLAG_NOTES},
             deprecated_date=leading_date(sj.text(field["deprecated_date"])),
         )
 

@@ -233,7 +233,8 @@ def overtaken_requests(pending: DataFrame, requests: DataFrame, outcomes: DataFr
         .when(kind == "remove", F.lit(["form", "register"]))
         .otherwise(F.lit(["form"]))
     )
-    claims = _request_events(pending).where("error IS NULL").withColumn("matter", F.explode(yields_to))
+    well_formed = _request_events(pending).where("error IS NULL")
+    claims = well_formed.withColumn("matter", F.explode(yields_to))
     return (
         join_lookup(claims, settled, ["form_id", "matter"], "inner", salt="request_id")
         .where("later_id > request_id")

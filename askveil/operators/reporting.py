@@ -54,13 +54,15 @@ def trends(raw: DataFrame) -> DataFrame:
 def response_totals(records: DataFrame) -> DataFrame:
     """The ``trends`` of curated records, and under the grain ``all`` each form's total."""
     days = records.groupBy("form_id", utc_day(F.col("submitted_at")).alias("submitted_date"))
-    totals = _by_period(days.agg(F.count("*").alias("responses")), {"all": F.lit(None).cast("date")})
+    counts = days.agg(F.count("*").alias("responses"))
+    totals = _by_period(counts, {"all": F.lit(None).cast("date")})
     return totals.where("grain = 'all' OR period_start IS NOT NULL")
 
 
 def _by_period(days: DataFrame, more_grains: Mapping[str, Column]) -> DataFrame:
     day = F.col("submitted_date")
-    starts = {"day": day, "week": F.trunc(day, "week"), "month": F.trunc(day, "month"), **more_grains}
+    starts = {"day": day, "week": F.trunc(day, "week"), "month": F.trunc(day, "month")}
+    starts |= more_grains
     periods = (record(grain=F.lit(grain), period_start=start) for grain, start in starts.items())
     return (
         days.select("form_id", "responses", F.inline(F.array(*periods)))
@@ -76,7 +78,8 @@ def _with_field_total(parts: DataFrame, totals: DataFrame, salt: str) -> DataFra
 
 def answer_shares(answers: DataFrame) -> DataFrame:
     """How often each answer to each field was given, and its share of the field's answers."""
-    return shares_of_counts(answers.selectExpr("*", "protected_value AS answer", "1 AS answer_count"))
+    singles = answers.selectExpr(*FIELD_KEY, "protected_value AS answer", "1 AS answer_count")
+    return shares_of_counts(singles)
 
 
 def shares_of_counts(partial_counts: DataFrame) -> DataFrame:
@@ -131,7 +134,8 @@ def field_figures(counts: DataFrame, responses: DataFrame) -> DataFrame:
     )
     period = F.ifnull(_month_name(F.col("period_start")), "grain").alias("period")
     totals = responses.where("grain IN ('all', 'month')").select("form_id", period, "responses")
-    joined = join_lookup(reusable(figures), totals, ["form_id", "period"], "inner", salt="field_name")
+    keys = ["form_id", "period"]
+    joined = join_lookup(reusable(figures), totals, keys, "inner", salt="field_name")
     return joined.select(*figures.columns[:3], "responses", *figures.columns[3:])
 
 

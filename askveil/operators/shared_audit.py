@@ -45,9 +45,8 @@ def audit_findings(
     forms = forms.withColumn("is_due", F.col("is_phi_form") | curate_all)
     shown = materialize(_as_shown(_with_rules(records, forms, policy)))
     origins = materialize(_as_due(_with_rules(raw, forms, policy), policy, salt))
-    copies = materialize(
-        shown.groupBy(*_ORIGIN).agg(F.count("*").alias("copies"), F.min("curated_id").alias("first"))
-    )
+    tally = F.count("*").alias("copies"), F.min("curated_id").alias("first")
+    copies = materialize(shown.groupBy(*_ORIGIN).agg(*tally))
 
     has_origin = F.isnotnull("due_content")
     tests = {
@@ -71,7 +70,8 @@ def audit_findings(
         .agg(F.lit("duplicate"), F.count("*") - 1, F.min(later_id))
     )
     missing = origins.where("is_due").join(copies, _ORIGIN, "left_anti")
-    return of_records.union(duplicates).union(missing.selectExpr(*_ORIGIN, "'missing'", "0", "NULL"))
+    of_origins = missing.selectExpr(*_ORIGIN, "'missing'", "0", "NULL")
+    return of_records.union(duplicates).union(of_origins)
 
 
 def _with_rules(rows: DataFrame, forms: DataFrame, policy: Policy) -> DataFrame:

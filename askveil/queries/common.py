@@ -39,7 +39,7 @@ def raw_and_forms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 
 def sample_keys(spark: SparkSession, key_ids: Iterable[str]) -> KeyRing:
-    """The keys of the sample tables. Anyone can derive them from their ids, so they hide nothing."""
+    """The keys of the sample tables. They follow from their ids, so they hide nothing."""
     keys = {key_id: hashlib.sha256(f"test-key/{key_id}".encode()).digest() for key_id in key_ids}
     return KeyRing(spark, keys)
 

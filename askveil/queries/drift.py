@@ -49,7 +49,7 @@ def diff_form_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The form changes that still need an administrator, and since when. Each is alerted on once."""
+    """The form changes that still need an administrator, and since when, with one alert each."""
     tables, lake = Tables(spark, data_dir), output_lake(spark, output)
     monitoring.track_open_drift(lake, tables.form_snapshots, tables.form_registry)
     change = ("form_id", "question_id", "change_type", "field_name", "new_value")

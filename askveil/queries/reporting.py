@@ -118,7 +118,8 @@ def responses_wide(
 
 def publish_wide_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a dashboard table for every target table, and profile the columns that were written."""
-    dashboards, (raw, forms) = Dashboards(output_folder(spark, output)), raw_and_forms(spark, data_dir)
+    raw, forms = raw_and_forms(spark, data_dir)
+    dashboards = Dashboards(output_folder(spark, output))
     dashboards.publish(protected_responses(raw, forms), made_from=raw)
     return dashboards.profile()
 
@@ -136,7 +137,7 @@ def export_responses_csv(
 def report_curated_layer(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the analysts' reports from the stored curated layer alone; return each field's figures."""
+    """Write analysts' reports from the stored curated layer alone; return each field's figures."""
     folder = output_folder(spark, output) / "reports"
     with staged(stored_records(Tables(spark, data_dir).curated_responses)) as records:
         publish_reports(records, folder)

@@ -55,10 +55,16 @@ def stream_protected_intake(
     opened = lake.encrypted.read().select(*answer, keys.decrypt(F.col("ciphertext")).alias("clear"))
     warnings = lake.warnings.read().selectExpr("origin AS row_id", "pos", "warning")
     answers = field_rows(typed_rows(lake.raw.read()).join(shared, "row_id", "left"))
-    field = F.get("shared", (F.array_position("shared.pos", F.col("pos")) - 1).cast("int"))
-    method = F.when(F.isnull("shared"), "raw_only").otherwise(F.ifnull(field.method, F.lit("remove")))
+    place = (F.array_position("shared.pos", F.col("pos")) - 1).cast("int")
     return (
-        answers.select(*answer, "delivery_id", "form_id", method.alias("method"), field.value.alias("value"))
+        answers.withColumn("field", F.get("shared", place))
+        .selectExpr(
+            *answer,
+            "delivery_id",
+            "form_id",
+            "if(shared IS NULL, 'raw_only', ifnull(field.method, 'remove')) AS method",
+            "field.value",
+        )
         .join(opened, answer, "left")
         .join(warnings, answer, "left")
         .selectExpr(

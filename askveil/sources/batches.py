@@ -106,7 +106,9 @@ class StoredTable(PartitionedFolder):
         """The labels of the top-level folders, in order."""
         return [name.removeprefix("period=") for name in self.location.visible_names()]
 
-    def read(self, *, periods: Iterable[str] | None = None, merge_schema: bool = False) -> DataFrame:
+    def read(
+        self, *, periods: Iterable[str] | None = None, merge_schema: bool = False
+    ) -> DataFrame:
         """The table's rows.
 
         Args:

@@ -57,10 +57,11 @@ class PartitionedFolder:
 
     def _retire(self, globs: Sequence[str], name: str) -> None:
         # Replaced rows may be less protected than current ones, so readers must not reach them.
-        (self.location / SUPERSEDED).make_folder(private=True)
+        aside = self.location / SUPERSEDED
+        aside.make_folder(private=True)
         for glob in globs:
             for folder in self.location.matches(glob):
-                (self.location / folder).publish_as(self.location / f"{SUPERSEDED}/by-{name}/{folder}")
+                (self.location / folder).publish_as(aside / f"by-{name}/{folder}")
 
 
 def _move_in(source: Location, target: Location) -> None:

@@ -154,7 +154,8 @@ def test_only_dashboard_tables_that_changed_are_written(spark, raw, tmp_path):
     assert set(tmp_path.rglob("*")) == files
     assert publish("row_id IN (1, 4)") == 1
     assert published.table("staff").inputFiles() == staff
-    assert {path.name for path in tmp_path.glob("layout=*/_part=*")} == {"_part=staff", "_part=visits"}
+    parts = {path.name for path in tmp_path.glob("layout=*/_part=*")}
+    assert parts == {"_part=staff", "_part=visits"}
 
 
 def test_each_dashboard_table_has_only_its_own_columns(spark, raw, tmp_path, monkeypatch):

@@ -194,6 +194,6 @@ def test_planted_anomalies_are_found_and_the_daily_rhythm_is_not(spark, tmp_path
 def test_a_subject_without_a_history_is_compared_with_its_peers_or_marked(spark):
     rows = [("roles", f"usual-{n}", MARCH, 3, 1) for n in range(9)]
     rows += [("roles", "crowded", MARCH, 60, 1), ("lonely", "only", MARCH, 5, 1)]
-    schema = "signal string, subject string, period_start timestamp, observed bigint, periods bigint"
+    schema = "signal string, subject string, period_start timestamp, observed int, periods int"
     found = unusual_periods(frame(spark, rows, schema)).select("subject", "expected", "baseline")
     assert tuples(found) == [("crowded", 3.0, "peers"), ("only", None, "unscored")]

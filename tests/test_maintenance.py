@@ -4,6 +4,7 @@ import json
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrame
 
 from askveil.functions.encryption import KeyRing
 from askveil.jobs import curation, maintenance, recovery
@@ -69,12 +70,14 @@ def test_the_next_day_s_retention_opens_only_the_boundary_month(any_spark, tmp_p
     erase_everywhere(lake, requests, TODAY)
 
     opened, load = set(), StoredTable._load
+
+    def watched_load(*given: object, **named: object) -> DataFrame:
+        rows = load(*given, **named)
+        opened.update(rows.inputFiles())
+        return rows
+
     with monkeypatch.context() as patch:
-        patch.setattr(
-            StoredTable,
-            "_load",
-            lambda *given, **named: opened.update((rows := load(*given, **named)).inputFiles()) or rows,
-        )
+        patch.setattr(StoredTable, "_load", watched_load)
         erase_everywhere(lake, requests, TODAY + timedelta(days=1))
     assert {file.split("/raw/")[1][:14] for file in opened if "/raw/" in file} == {"period=2019-04"}
     assert lake.raw.read(periods=["2019-04"]).count() == 29
@@ -84,14 +87,16 @@ def test_the_next_day_s_retention_opens_only_the_boundary_month(any_spark, tmp_p
 def test_nothing_brings_an_erased_form_or_an_expired_row_back(spark, lake, backup, tmp_path):
     sealed = {"question_id": "q3", "field_name": "phone", "deid_method": "encrypt"}
     rules = [*VISIT_RULES, sealed]
-    lake.registry.replace(clinic.registry(spark, entry("visit", rules=rules), entry("gone", rules=rules)))
+    entries = (entry(form_id, rules=rules) for form_id in ("visit", "gone"))
+    lake.registry.replace(clinic.registry(spark, *entries))
     protection = Protection(keys=KeyRing(spark, {"k": b"a made-up key 16"}), key_id="k")
     intake = Intake(lake, protection=protection)
     payloads = [payload(form, q1="Ann", q2="5", q3="555") for form in ("visit", "gone")]
     payloads += [json.dumps({"form_id": "gone", "answers": ["Bo"]}), '{"form_id":"gone","a":"Bo']
     intake.process_deliveries(clinic.deliveries(spark, dict(enumerate(payloads))), "first")
     times = {"gone": NOON, "visit": NOON.replace(year=2018)}
-    source = frame(spark, [(f, "9", at, '{"q1":"Bo"}') for f, at in times.items()], "source_responses")
+    at_source = [(form_id, "9", time, '{"q1":"Bo"}') for form_id, time in times.items()]
+    source = frame(spark, at_source, "source_responses")
     intake.backfill(source, "backfill")
     dashboards = Dashboards(Location(spark, str(tmp_path / "dashboards")))
     lake.remember_copy(DASHBOARDS, dashboards.location)
@@ -144,7 +149,7 @@ def test_each_snapshot_is_taken_once_and_can_be_restored(spark, layer, backup, t
 
 
 def test_a_recovery_that_stopped_is_completed_and_then_adds_nothing(spark, layer, backup, tmp_path):
-    registry = clinic.registry(spark, entry("visit", "inactive"), entry("visit", department="Heart"))
+    registry = clinic.registry(spark, entry("visit", "inactive"), entry("visit", department="Eye"))
     name, lake = backup.take(layer.read(), TODAY, registry), Lake(spark, str(tmp_path / "new"))
     source = frame(spark, [("visit", n, NOON, '{"q1":"Cy"}') for n in "135"], "source_responses")
     inputs = source, clinic.requests(spark, ("erase", {"form_id": "gone"})), TODAY

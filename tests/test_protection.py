@@ -75,9 +75,11 @@ def test_a_lake_starts_safe_and_is_weakened_only_on_purpose(spark, lake):
 
 def test_each_batch_salts_encrypts_and_warns_exactly_once(spark, lake, tmp_path):
     keys = KeyRing(spark, {"k": KEY})
-    registry = registry_of(spark, {"contains_phi": True, "deid_method": "hash"}, {"deid_method": "encrypt"})
+    rules = ({"contains_phi": True, "deid_method": method} for method in ("hash", "encrypt"))
+    registry = registry_of(spark, *rules)
     intake = Intake(lake, registry, Protection(salt=SALT, keys=keys, key_id="k"))
-    batches = [clinic.deliveries(spark, {n: payload("visit", q0="id", q1="secret", q9="x")}) for n in (1, 2)]
+    posted = payload("visit", q0="id", q1="secret", q9="x")
+    batches = [clinic.deliveries(spark, {n: posted}) for n in (1, 2)]
     intake.process_deliveries(batches[0], "first")
     sealed_before = tuples(lake.encrypted.read())
     with stop_before_publishing(lake.warnings):
@@ -89,9 +91,11 @@ def test_each_batch_salts_encrypts_and_warns_exactly_once(spark, lake, tmp_path)
 
     shared = [([sha256(f"{SALT}id"), "[REDACTED]"],)] * 2
     assert tuples(lake.curated.read().select("fields.value")) == shared
-    assert tuples(lake.encrypted.read().select(keys.decrypt(F.col("ciphertext")))) == [("secret",)] * 2
+    opened = lake.encrypted.read().select(keys.decrypt(F.col("ciphertext")))
+    assert tuples(opened) == [("secret",)] * 2
     assert tuples(lake.encrypted.read())[:1] == sealed_before
-    assert tuples(lake.warnings.read()["delivery_id", "pos", "question_id"]) == [(1, 3, "q9"), (2, 3, "q9")]
+    warnings = lake.warnings.read().select("delivery_id", "pos", "question_id")
+    assert tuples(warnings) == [(1, 3, "q9"), (2, 3, "q9")]
     curation.rebuild_curated(lake, lake.raw.read(), registry, Protection(salt=SALT))
     assert tuples(lake.curated.read().select("fields.value")) == shared
 
@@ -116,7 +120,8 @@ def test_the_audit_finds_what_is_planted_in_a_stored_layer(spark, lake):
     Intake(lake, registry).process_deliveries(clinic.deliveries(spark, posted), "posted")
 
     def findings(batch: str) -> list[tuple]:
-        found = sharing.audit_shared_layer(lake, lake.curated.read(), lake.raw.read(), registry, batch)
+        stored = lake.curated.read(), lake.raw.read(), registry
+        found = sharing.audit_shared_layer(lake, *stored, batch)
         assert "Ann" not in str(dicts(found))
         return tuples(found["row_id", "finding", "records"])
 
@@ -134,7 +139,8 @@ def test_the_audit_finds_what_is_planted_in_a_stored_layer(spark, lake):
 
 def test_only_an_admin_opens_answers_and_every_request_is_recorded(spark, lake):
     keys = KeyRing(spark, {"k": KEY})
-    ((good, empty),) = tuples(spark.range(1).select(*(keys.encrypt(F.lit(v), F.lit("k")).alias(f"v{v}") for v in ("Ann", ""))))
+    sealing = (keys.encrypt(F.lit(value), F.lit("k")) for value in ("Ann", ""))
+    good, empty = spark.range(1).select(*sealing).first()
     cases = [
         (good, "opened", "Ann"),
         (f"k:{good[2:].upper()}", "opened", "Ann"),
@@ -142,14 +148,16 @@ def test_only_an_admin_opens_answers_and_every_request_is_recorded(spark, lake):
         *((bad, "damaged", None) for bad in (good[:-2], good[:-1], f"{good} ", "k:", f"k:{good}")),
         *((unknown, "no_key", None) for unknown in (None, "k", f" {good}", f"K{good[1:]}")),
     ]
-    rows = [{"answer_id": n, "form_id": "f", "row_id": "1", "ciphertext": c[0]} for n, c in enumerate(cases)]
+    response = {"form_id": "f", "row_id": "1"}
+    rows = [response | {"answer_id": n, "ciphertext": case[0]} for n, case in enumerate(cases)]
     sealed = frame(spark, [*rows, rows[0] | {"row_id": "2"}], lake.encrypted.schema)
     rated = [
         {"form_id": "f", "row_id": row_id, "fields": [{"field_name": "rating", "value": row_id}]}
         for row_id in "112"
     ]
     stores = sealed, frame(spark, rated, lake.curated.schema)
-    grants = frame(spark, [("boss", True), ("clerk", False)], "principal_id string, is_admin boolean")
+    principals = [("boss", True), ("clerk", False)]
+    grants = frame(spark, principals, "principal_id string, is_admin boolean")
 
     def opened_for(principal_id: str) -> list[tuple]:
         found = sharing.reidentify(lake, *stores, grants, principal_id, {"rating": ["1"]}, keys)

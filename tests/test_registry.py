@@ -44,20 +44,6 @@ def test_registration_appends_each_unknown_form_once(spark, lake):
 
     jobs.register_forms(lake, lake.registry.read(), requests, "again")
     assert tuples(lake.registry.read()) == tuples(lake.registry.read(version=1))
-    jobs.merge_files(lake, registry, files, "keeping", keep_notes=True)
-    assert saved(lake, "form_id", "department")[0] == ("visit", "Heart")
-
-
-def test_export_and_upload_leave_every_policy_s_result_as_it_was(spark, lake, awkward_dir, tmp_path):
-    tables, path = Tables(spark, awkward_dir), str(tmp_path / "documents")
-    write_documents(tables.form_registry, path)
-    jobs.merge_files(lake, lake.registry.read(), read_uploads(spark, path), "upload")
-    before, after = current_forms(tables.form_registry), current_forms(lake.registry.read())
-    notes = ["form_id", "department", "owner_email", "created_date"]
-    assert tuples(after[notes]) == tuples(before[notes])
-    for policy in POLICIES.values():
-        one, other = (curate(tables.raw_responses, forms, policy, True) for forms in (before, after))
-        assert tuples(one) == tuples(other)
 
 
 def test_activation_changes_only_the_status_of_forms_that_pass(spark, lake):
@@ -216,7 +202,7 @@ def test_merging_the_same_files_again_changes_nothing(spark, lake):
     assert saved(lake, "form_id", "department")[0] == ("visit", "Heart")
 
 
-def test_export_and_upload_leave_every_policy_s_result_as_it_was(spark, lake, awkward_dir, tmp_path):
+def test_export_and_upload_change_no_policy_s_result(spark, lake, awkward_dir, tmp_path):
     tables, path = Tables(spark, awkward_dir), str(tmp_path / "documents")
     write_documents(tables.form_registry, path)
     jobs.merge_files(lake, lake.registry.read(), read_uploads(spark, path), "upload")
@@ -224,7 +210,7 @@ def test_export_and_upload_leave_every_policy_s_result_as_it_was(spark, lake, aw
     notes = ["form_id", "department", "owner_email", "created_date"]
     assert tuples(after[notes]) == tuples(before[notes])
     for policy in POLICIES.values():
-        one, other = (curate(tables.raw_responses, forms, policy, True) for forms in (before, after))
+        one, other = (curate(tables.raw_responses, each, policy, True) for each in (before, after))
         assert tuples(one) == tuples(other)
 
 

@@ -125,7 +125,8 @@ def test_every_version_of_a_whole_table_can_be_read(spark, tmp_path):
 
 def test_a_job_s_scratch_folders_are_private_and_end_with_it(spark):
     with scratch_scope():
-        folder = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://")).parents[1]
+        file, *_ = materialize(spark.range(3)).inputFiles()
+        folder = Path(file.removeprefix("file://")).parents[1]
         assert folder.stat().st_mode & 0o077 == 0
     assert not folder.exists()
 
