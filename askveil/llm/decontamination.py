@@ -181,7 +181,8 @@ def _search(texts: pa.Array, blocks: Iterable[_Windows]) -> _Overlap:
         phrases, phrase_of_window = np.unique(phrases, axis=0, return_inverse=True)
         lows, counts, lengths = phrases.T
         positions = index.locate(ranges(lows, counts))
-        rows, phrase_of_hit = row_of(separated_offsets, positions), np.repeat(np.arange(len(lows)), counts)
+        rows = row_of(separated_offsets, positions)
+        phrase_of_hit = np.repeat(np.arange(len(phrases)), counts)
         np.maximum.at(longest_hit, positions - rows, lengths[phrase_of_hit])
         rows, held = _paired(phrase_of_hit, rows, phrase_of_window, block.items[found])
         items.update(zip(rows.tolist(), block.item_ids.take(held).to_pylist(), strict=True))
@@ -212,10 +213,8 @@ def _spans(texts: pa.Array, overlap: _Overlap) -> pa.ListArray:
     data, text_offsets = text_parts(texts)
     words, rows = overlap.words, row_of(overlap.words.offsets, overlap.firsts)
     continuing = np.flatnonzero(data & 0xC0 == 0x80)
-    base, starts, ends = (
-        (places - np.searchsorted(continuing, places)).astype(np.int32)
-        for places in (text_offsets[rows], words.starts[overlap.firsts], words.ends[overlap.ends - 1])
-    )
+    in_bytes = text_offsets[rows], words.starts[overlap.firsts], words.ends[overlap.ends - 1]
+    base, starts, ends = (np.int32(at - np.searchsorted(continuing, at)) for at in in_bytes)
     spans = pa.StructArray.from_arrays([starts - base, ends - base], ["start", "end"])
     return list_array(spans, np.searchsorted(overlap.firsts, words.offsets))
 

@@ -110,7 +110,7 @@ def _signs() -> tuple[Column, Column]:
 
 
 def _read(pages: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """All that is kept of a page. Its ``votes`` are the chances by its text alone, if that tells."""
+    """All that is kept of a page. Its ``votes`` are the chances by its text, if that tells."""
     shared = pages.sparkSession.sparkContext.broadcast(profiles)
     evidence = map_values(
         pages.sparkSession,
@@ -157,10 +157,8 @@ def _host_counts(
     hosts = materialize(located.groupBy(*_LEVELS).agg(_summed("votes", size).alias("of_host")))
     domains = hosts.groupBy("domain").agg(_summed("of_host", size).alias("of_domain"))
     suffixes = hosts.groupBy("suffix").agg(_summed("of_host", size).alias("of_suffix"))
-    nested = join_lookup(hosts, domains, ["domain"], "inner", salt="host")
-    nested = join_lookup(
-        nested, materialize(suffixes), ["suffix"], "inner", salt="host", key_sample=hosts[["suffix"]]
-    )
+    nested = join_lookup(hosts, materialize(suffixes), ["suffix"], "inner", salt="host")
+    nested = join_lookup(nested, domains, ["domain"], "inner", salt="host")
 
     by_country = F.try_element_at(_country_priors(languages, overall), F.col("suffix"))
     prior = F.ifnull(by_country, _vector(overall))

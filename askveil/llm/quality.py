@@ -89,9 +89,11 @@ def fit_quality(
 
 def _score(docs: DataFrame, model: QualityModel) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_values(
-        docs.sparkSession, whole_text(), lambda texts: pa.array(shared.value.scores(texts)), "double"
-    )
+
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.scores(texts))
+
+    return map_values(docs.sparkSession, whole_text(), scores, "double")
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

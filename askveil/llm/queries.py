@@ -55,11 +55,11 @@ WITH texts AS (
     FROM split WHERE doc_id IS NOT NULL
 ), ahead AS (
     SELECT doc_id, place, list(word) OVER (
-        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS following_ten
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next_ten
     FROM numbered
 ), phrases AS (
-    SELECT doc_id, place, size, following_ten[1:size] AS w
-    FROM ahead JOIN (SELECT DISTINCT size FROM windows) ON size <= len(following_ten)
+    SELECT doc_id, place, size, next_ten[1:size] AS w
+    FROM ahead JOIN (SELECT DISTINCT size FROM windows) ON size <= len(next_ten)
 ), hits AS (
     SELECT doc_id, item_id, unnest(range(place, place + size)) AS place
     FROM phrases JOIN windows USING (size, w)

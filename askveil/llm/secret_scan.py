@@ -143,7 +143,9 @@ def _from_base64(digits: str) -> bytes:
     return b"" if len(digits) % 4 == 1 else base64.urlsafe_b64decode(digits + "==")
 
 
-def _map_suspects(texts: pa.Array, function: Callable[[str], object], result: pa.DataType) -> pa.Array:
+def _map_suspects(
+    texts: pa.Array, function: Callable[[str], object], result: pa.DataType
+) -> pa.Array:
     """Apply a function to the texts that could hold a secret. The others give null."""
     suspects = pc.if_else(pc.match_substring_regex(texts, _WORTH_A_LOOK), texts, None)
     return pa.array([text and function(text) for text in suspects.to_pylist()], result)

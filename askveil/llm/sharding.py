@@ -121,8 +121,9 @@ def _weigh(records: DataFrame, slot_map: SlotMap) -> tuple[SlotMap, list[int]]:
     if not crowded:
         return slot_map, sizes
     # There are fewer such groups than shards, as each is larger than a shard's share.
-    groups = slot_map.assign(records).where(F.col("virtual_slot").isin(crowded)).groupBy("text_hash")
-    oversized = groups.agg(F.sum("size").alias("size")).where(F.col("size") > fair_share).collect()
+    suspects = slot_map.assign(records).where(F.col("virtual_slot").isin(crowded))
+    groups = suspects.groupBy("text_hash").agg(F.sum("size").alias("size"))
+    oversized = groups.where(F.col("size") > fair_share).collect()
     slot_map = replace(slot_map, scattered=slot_map.scattered.union(dict(oversized)))
     return slot_map, _slot_sizes(records, slot_map)
 

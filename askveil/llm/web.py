@@ -46,8 +46,6 @@ def suffix_of(host: Column) -> Column:
 
 def domain_of(host: Column) -> Column:
     """The part of a host name that its owner registered."""
-    return (
-        F.when(F.isnull(suffix_of(host)), host)
-        .when(host.rlike(rf"\.(?:{_SECOND_LEVELS})\.[a-z]{{2}}\z"), F.substring_index(host, ".", -3))
-        .otherwise(F.substring_index(host, ".", -2))
-    )
+    labels = F.when(host.rlike(rf"\.(?:{_SECOND_LEVELS})\.[a-z]{{2}}\z"), 3).otherwise(2)
+    registered = F.call_function("substring_index", host, F.lit("."), -labels)
+    return F.when(F.isnull(suffix_of(host)), host).otherwise(registered)

@@ -74,7 +74,8 @@ def test_the_lookahead_covers_a_chain_that_one_last_letter_topples():
     assert tokenizer.encode(letters).ids[0] != tokenizer.encode(letters[:-1]).ids[0]
     encoder = bpe.StreamingEncoder(MergeList(chained))
     for text in (letters * 30, letters[:-1] * 30):
-        assert streamed(encoder, text, 1) == streamed(encoder, text, 999) == tokenizer.encode(text).ids
+        expected = tokenizer.encode(text).ids
+        assert streamed(encoder, text, 1) == streamed(encoder, text, 999) == expected
 
 
 @pytest.mark.parametrize("seed", range(12))

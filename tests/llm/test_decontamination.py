@@ -32,7 +32,8 @@ def test_the_index_finds_every_occurrence(size, alphabet):
     chance = np.random.default_rng(size + alphabet)
     text = chance.integers(1, alphabet + 1, size).tolist()
     ended = [*text, 0]
-    assert suffix_array(np.array(ended)).tolist() == sorted(range(size + 1), key=lambda n: ended[n:])
+    by_suffix = sorted(range(size + 1), key=lambda start: ended[start:])
+    assert suffix_array(np.array(ended)).tolist() == by_suffix
 
     index = FMIndex(np.array(text), sample_step=5)
     symbols = np.array([*text[:100], *chance.integers(0, alphabet + 2, 100)])

@@ -98,13 +98,14 @@ def test_addresses_are_taken_apart(spark):
         ("https://www.example.org?q", "www.example.org", "example.org", "org"),
         ("mailto:someone", None, None, None),
     ]
-    urls, host = frame(spark, [row[:1] for row in expected], "url string"), web.host_of(F.col("url"))
+    urls = frame(spark, [row[:1] for row in expected], "url string")
+    host = web.host_of(F.col("url"))
     assert tuples(urls.select("url", host, web.domain_of(host), web.suffix_of(host))) == expected
 
 
 def test_markup_is_read_and_removed(spark):
     pages = [
-        '<meta content="pt-BR" http-equiv="Content-Language"><nav><a>menu</a></nav>a &amp; <b>b</b>',
+        '<meta content="pt-BR" http-equiv="Content-Language"><nav><a>x</a></nav>a &amp; <b>b</b>',
         '<HTML xml:lang=de><script>x="</p>"</script>1 < 2<!-- note --><nav>open<style>unclosed',
         "<nav><p" * 50_000,
     ]

@@ -15,8 +15,9 @@ from tests.llm.support import ODD_TEXTS, documents
 from tests.support.tables import tuples
 
 FILLER = random.Random(0).randbytes(400)
+NAMES = "password|passwd|secret|token|api_?key"
 PATTERNS = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", rf"""(?ai)({NAMES})["']?\x20*[:=]\x20*["']?([\w+/.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]+", 0, 24),
 ]

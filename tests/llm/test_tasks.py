@@ -11,7 +11,8 @@ from tests.support.tables import tuples
 
 def test_runs_keep_all_rows_in_order_and_stay_bounded():
     texts = ["a" * size for size in (0, 10, 5_000, 1, 300, 300, 300, 300, 0)]
-    batches = [pa.record_batch({"text": pa.array(part, pa.string())}) for part in (texts, [], texts)]
+    batch = pa.record_batch({"text": texts})
+    batches = [batch, batch[:0], batch]
     runs = [run["text"].to_pylist() for run in in_runs(batches, "text", 1_000)]
     assert sum(runs, []) == texts * 2
     assert all(sum(map(len, run[:-1])) < 1_000 for run in runs)

@@ -2,7 +2,7 @@
 
 import json
 import random
-from itertools import accumulate
+from itertools import accumulate, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +44,8 @@ def test_any_range_is_read_from_its_own_blocks_and_damage_shows(monkeypatch):
     writer.finish()
     content = stream.getvalue().to_pybytes()
     file = PackedFile(pa.BufferReader(content))
-    assert all(file.tokens(a, b).tolist() == [*range(a, b)] for b in range(96) for a in range(b + 1))
+    for start, end in combinations_with_replacement(range(96), 2):
+        assert file.tokens(start, end).tolist() == list(range(start, end))
     assert file.document(1).tolist() == list(range(3, 33))
 
     damaged = PackedFile(pa.BufferReader(b"\xff" + content[1:]))

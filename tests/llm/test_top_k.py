@@ -27,7 +27,7 @@ def brute_force(queries: list, candidates: list, k: int, skip_own_id: bool = Fal
 @pytest.mark.parametrize(("k", "shard_rows"), [(1, 1_000), (7, 11), (500, 60)])
 def test_results_are_exact_for_any_tiling_and_many_ties(spark, k, shard_rows):
     chance = random.Random(k)
-    rows = [(n, [2, 2, 2] if n % 3 == 0 else chance.choices(range(-2, 3), k=3)) for n in range(-9, 200)]
+    rows = [(n, chance.choices(range(-2, 3), k=3) if n % 3 else [2, 2, 2]) for n in range(-9, 200)]
     vectors = frame(spark, rows, INTEGERS)
     settings = {"query_block_rows": 8, "shard_rows": shard_rows, "fan_in": 3}
     found = top_k(vectors.where("vec_id % 10 = 0"), vectors, k, skip_own_id=True, **settings)
