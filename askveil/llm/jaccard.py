@@ -32,7 +32,7 @@ from askveil.plans.components import connected_components
 from askveil.plans.joins import join_lookup
 from askveil.plans.ordered import earliest
 from askveil.plans.sizing import shuffle_partitions
-from askveil.plans.staging import materialize, staged
+from askveil.plans.staging import materialize
 
 # Counted for each text besides its n-grams, so that a block of short texts is bounded too.
 _ROW_WEIGHT = 256
@@ -42,6 +42,8 @@ _BUSY_SAMPLE = 0.02
 
 _TILES_PER_BATCH = 256
 _SKETCH = "doc_id bigint, text_hash bigint, fingerprint binary, size bigint, buckets array<bigint>"
+_SUMMARY = "node bigint, root bigint, links bigint"
+_LINK = "one bigint, other bigint, similarity double"
 
 
 @dataclass(frozen=True)
@@ -74,19 +76,23 @@ class JaccardJoin:
             ``doc_id``; ``class_id``, the least id that a chain of links leads to; and ``n_links``,
             the number of other documents that it is similar to, copies included.
         """
-        members, nodes = self._nodes(docs)
-        schema = "node bigint, root bigint, links bigint"
-        with staged(self._map_tiles(docs, nodes, self._summaries, schema)) as found:
-            components = connected_components(found.selectExpr("node AS one", "root AS other"))
-            least = components.groupBy("component").agg(F.min("node").alias("class_id"))
-            named = join_lookup(components, least, ["component"], "inner", salt="node")
-            degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-            linked = materialize(named.drop("component").join(degrees, "node"))
-        return join_lookup(members, linked, ["node"], "left", salt="doc_id").select(
-            "doc_id",
-            F.ifnull("class_id", "node").alias("class_id"),
-            (F.ifnull("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        sketches, nodes = self._sketches_and_nodes(docs)
+        found = self._map_tiles(docs, nodes, self._summaries, _SUMMARY)
+        # A node has one root for each of its tiles. Only those few are left to be connected.
+        linked = materialize(
+            found.groupBy("node").agg(
+                F.min("root").alias("root"),
+                F.collect_set("root").alias("roots"),
+                F.sum("links").alias("links"),
+            )
+        )
+        named = join_lookup(linked, _least_roots(linked), ["root"], "left", salt="node")
+        by_set = nodes.join(named, "node", "left").select(
+            "fingerprint",
+            F.coalesce("class_id", "root", "node").alias("class_id"),
+            (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         )
+        return _for_each_document(sketches, by_set)
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between two nodes, and each document's node: the least id among its copies.
@@ -96,9 +102,9 @@ class JaccardJoin:
         Returns:
             Rows of ``one``, ``other`` and ``similarity``, and rows of ``doc_id`` and ``node``.
         """
-        members, nodes = self._nodes(docs)
-        schema = "one bigint, other bigint, similarity double"
-        return self._map_tiles(docs, nodes, self._links, schema), members.drop("copies")
+        sketches, nodes = self._sketches_and_nodes(docs)
+        links = self._map_tiles(docs, nodes, self._links, _LINK)
+        return links, _for_each_document(sketches, nodes.select("fingerprint", "node"))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each class, that with the least id, with all its columns as they are.
@@ -111,30 +117,22 @@ class JaccardJoin:
             F.ifnull(F.col("doc_id").cast("bigint"), F.xxhash64(whole_text())).alias("doc_id"),
             F.struct("*").alias("row"),
         )
-        kept = keyed.join(materialize(dropped), "doc_id", "left_anti")
+        kept = keyed.join(dropped, "doc_id", "left_anti")
         return kept.dropDuplicates(["doc_id"]).select("row.*")
 
-    def _nodes(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each document's ``node`` and number of ``copies``, and the sketch of each node."""
-        sketches = map_batches(_texts(docs), self._sketch, _SKETCH)
-        with staged(earliest(sketches, ["doc_id"], ["text_hash"])) as sketches:
-            nodes = materialize(
-                sketches.groupBy("fingerprint").agg(
-                    F.min("doc_id").alias("node"),
-                    F.min_by("text_hash", "doc_id").alias("text_hash"),
-                    F.count("*").alias("copies"),
-                    F.first("size").alias("size"),
-                    F.first("buckets").alias("buckets"),
-                )
+    def _sketches_and_nodes(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The sketch of each row, and that of each distinct set with its number of ``copies``."""
+        sketches = materialize(map_batches(_texts(docs), self._sketch, _SKETCH))
+        by_set = _one_per_id(sketches).groupBy("fingerprint")
+        return sketches, materialize(
+            by_set.agg(
+                F.min("doc_id").alias("node"),
+                F.min_by("text_hash", "doc_id").alias("text_hash"),
+                F.count("*").alias("copies"),
+                F.first("size").alias("size"),
+                F.first("buckets").alias("buckets"),
             )
-            members = join_lookup(
-                sketches.select("doc_id", "fingerprint"),
-                nodes.select("fingerprint", "node", "copies"),
-                ["fingerprint"],
-                "inner",
-                salt="doc_id",
-            )
-            return materialize(members.drop("fingerprint")), nodes
+        )
 
     def _sketch(self, batches: Batches) -> Batches:
         banding = self.banding
@@ -162,7 +160,8 @@ class JaccardJoin:
         sample = nodes.sample(_BUSY_SAMPLE, seed=0).select(F.explode("buckets").alias("bucket"))
         led = join_lookup(entries, leaders, ["bucket"], "inner", salt="node", key_sample=sample)
         memberships = materialize(
-            led.groupBy("node", "leader")
+            led.repartition("node")
+            .groupBy("node", "leader")
             .agg(F.collect_list("band").alias("led_bands"))
             .join(nodes.select("node", "text_hash", "copies", "size"), "node")
         )
@@ -217,7 +216,8 @@ class JaccardJoin:
         return map(Tile, in_groups(runs, ["leader", "low", "high"]))
 
     def _summaries(self, tiles: Iterator[Tile]) -> Batches:
-        for summaries in batched((tile.summary(self.threshold) for tile in tiles), _TILES_PER_BATCH):
+        per_tile = (tile.summary(self.threshold) for tile in tiles)
+        for summaries in batched(per_tile, _TILES_PER_BATCH):
             yield pa.record_batch(list(np.vstack(summaries).T), ["node", "root", "links"])
 
     def _links(self, tiles: Iterator[Tile]) -> Batches:
@@ -232,3 +232,22 @@ class JaccardJoin:
 def _texts(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     return texts.where(F.isnotnull("doc_id")).withColumn("text_hash", F.xxhash64("text"))
+
+
+def _one_per_id(sketches: DataFrame) -> DataFrame:
+    return earliest(sketches, ["doc_id"], ["text_hash"])
+
+
+def _for_each_document(sketches: DataFrame, by_set: DataFrame) -> DataFrame:
+    """Give each ``doc_id`` what is known of its set. Large groups of copies are salted."""
+    members, key = _one_per_id(sketches).select("doc_id", "fingerprint"), ["fingerprint"]
+    joined = join_lookup(members, by_set, key, "inner", salt="doc_id", key_sample=sketches[key])
+    return joined.drop("fingerprint")
+
+
+def _least_roots(linked: DataFrame) -> DataFrame:
+    """The ``class_id`` of each ``root`` that shares a node with another."""
+    edges = linked.select(F.col("root").alias("one"), F.explode("roots").alias("other"))
+    components = connected_components(edges).withColumnRenamed("node", "root")
+    least = components.groupBy("component").agg(F.min("root").alias("class_id"))
+    return join_lookup(components, least, ["component"], "inner", salt="root").drop("component")

@@ -2,18 +2,17 @@
 
 import os
 from functools import cached_property
-from itertools import batched, chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from askveil.llm.pieces import PieceMemo, Splitter
-from askveil.llm.ragged import binary_array, list_array, list_parts, offsets_of, text_parts
-from askveil.llm.vocabulary import ByteVocabulary, is_plain_byte_bpe
+from askveil.llm.ragged import binary_array, list_parts, text_parts
+from askveil.llm.vocabulary import ByteVocabulary, as_letters, is_plain_byte_bpe
 
 MEMO_BYTES = 16 << 20
-PIECES_PER_CALL = 256
 
 
 class LibraryEncoder:
@@ -35,11 +34,9 @@ class LibraryEncoder:
     def __init__(self, definition: str, recognize_specials: bool = True) -> None:
         self._definition, self._recognize_specials = definition, recognize_specials
         self.id_count = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
-        self._token_bytes, self._specials = None, []
-        if is_plain_byte_bpe(definition):
-            vocabulary = ByteVocabulary.parse(definition)
-            self._token_bytes = np.array([len(token) for token in vocabulary.tokens])
-            self._specials = list(vocabulary.special_ids) if recognize_specials else []
+        self._has_pieces, self._special_ids = is_plain_byte_bpe(definition), {}
+        if self._has_pieces and recognize_specials:
+            self._special_ids = ByteVocabulary.parse(definition).special_ids
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -53,7 +50,7 @@ class LibraryEncoder:
 
     @cached_property
     def _splitter(self) -> Splitter:
-        return Splitter(self._specials)
+        return Splitter(self._special_ids)
 
     @cached_property
     def _memo(self) -> PieceMemo:
@@ -61,7 +58,7 @@ class LibraryEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offset of each text's first id."""
-        if self._token_bytes is None:
+        if not self._has_pieces:
             found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             return list_parts(pa.array([each.ids for each in found], pa.list_(pa.int32())))
         data, text_offsets = text_parts(texts)
@@ -75,10 +72,10 @@ class LibraryEncoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        calls = (
-            self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-            for some in batched(pieces.cast(pa.large_string()).to_pylist(), PIECES_PER_CALL)
-        )
-        ids = np.fromiter(chain.from_iterable(found.ids for (found,) in calls), np.int32)
-        _, piece_offsets = text_parts(pieces)
-        return list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), piece_offsets))
+        """The pieces are already cut, so they go straight to the library's model."""
+        data, offsets = text_parts(pieces)
+        letters, tokenize = as_letters(data.tobytes()), self._tokenizer.model.tokenize
+        specials = {as_letters(token): [number] for token, number in self._special_ids.items()}
+        spelled = (letters[start:end] for start, end in pairwise(offsets.tolist()))
+        ids = [specials.get(piece) or [token.id for token in tokenize(piece)] for piece in spelled]
+        return pa.array(ids, pa.list_(pa.int32()))

@@ -13,6 +13,7 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_LETTER = {chr(byte): byte for byte in _PRINTABLE} | {
     chr(0x100 + place): byte for place, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE}))
 }
+_LETTERS = sorted(_BYTE_OF_LETTER, key=_BYTE_OF_LETTER.get)
 
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 _TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
@@ -23,6 +24,11 @@ def read_definition(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
 
 
+def as_letters(data: bytes) -> str:
+    """Bytes as a byte-level vocabulary spells them, one letter each."""
+    return data.decode("latin-1").translate(_LETTERS)
+
+
 def is_plain_byte_bpe(definition: str) -> bool:
     """Whether a tokenizer is a lossless byte-level BPE with the usual pieces and no options."""
     settings = json.loads(definition)
@@ -77,7 +83,7 @@ class ByteVocabulary(NamedTuple):
         pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in rules)
         return cls(
             [spelled.get(number, b"") for number in range(max(spelled) + 1)],
-            [ids[letter] for letter in sorted(_BYTE_OF_LETTER, key=_BYTE_OF_LETTER.get)],
+            [ids[letter] for letter in _LETTERS],
             [(ids[left], ids[right], ids[left + right]) for left, right in pairs],
             special_ids,
         )

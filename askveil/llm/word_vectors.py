@@ -22,7 +22,10 @@ from askveil.llm.words import words_and_marks
 ROWS = 1 << 16
 DIMENSIONS = 64
 NONZEROS = 2
-FEATURES = DIMENSIONS + 3
+
+# The distances at which words are compared. A repeated word may have a mark in between.
+GAPS = (1, 2)
+FEATURES = DIMENSIONS + len(GAPS) + 2
 
 _BLOCKS = 256
 _POOLED_WORDS = 1 << 12
@@ -80,21 +83,27 @@ def _finish_blocks(batches: Batches) -> Batches:
 def pool(texts: pa.Array, table: np.ndarray) -> np.ndarray:
     """``FEATURES`` numbers for each whole text; all zero for one without words.
 
-    They are the mean of its word vectors, the mean similarity of two of them that stand next to
-    each other, that of any two, and a weight that falls with their number.
+    They are the direction of its mean word vector; the mean similarity of two of its words, for
+    each of the ``GAPS`` and for any two; and a weight that falls with their number.
     """
     words = words_and_marks(texts)
     rows = (words.hashes() % ROWS).astype(np.intp)
-    sums, alike = np.zeros((len(texts), DIMENSIONS)), np.zeros(len(texts))
+    sums, alike = np.zeros((len(texts), DIMENSIONS)), np.zeros((len(texts), len(GAPS)))
     ones = np.ones(_POOLED_WORDS, np.float32)
     for text, (first, end) in enumerate(pairwise(words.offsets.tolist())):
         for start in range(first, end, _POOLED_WORDS):
-            vectors = table.take(rows[start : min(end, start + _POOLED_WORDS + 1)], axis=0)
+            vectors = table.take(rows[start : min(end, start + _POOLED_WORDS + GAPS[-1])], axis=0)
             sums[text] += ones[: len(vectors)] @ vectors[:_POOLED_WORDS]
-            alike[text] += np.vdot(vectors[1:], vectors[:-1])
-
-    counts = np.diff(words.offsets)
-    divisor, neighbours = np.maximum(counts, 1), np.maximum(counts - 1, 1)
-    any_two = np.maximum((sums**2).sum(axis=1) - counts, 0) / (divisor * neighbours)
-    brevity = (counts > 0) / np.sqrt(divisor)
-    return np.column_stack([sums / divisor[:, None], alike / neighbours, any_two, brevity])
+            for place, gap in enumerate(GAPS):
+                later = vectors[gap : gap + _POOLED_WORDS]
+                alike[text, place] += np.vdot(vectors[: len(later)], later)
+
+    counts, lengths = np.diff(words.offsets)[:, None], np.linalg.norm(sums, axis=1, keepdims=True)
+    return np.hstack(
+        [
+            sums / np.maximum(lengths, 1),
+            alike / np.maximum(counts - GAPS, 1),
+            np.maximum(lengths**2 - counts, 0) / np.maximum(counts * (counts - 1), 1),
+            (counts > 0) / np.sqrt(np.maximum(counts, 1)),
+        ]
+    )
