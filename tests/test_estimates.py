@@ -78,8 +78,8 @@ def test_the_audit_sample_holds_twenty_curated_records_per_form(spark, folder, t
         for number in range(min(20, len(ids)))
     )
     assert len({row[3] for row in rows if row[3] in population[row[0]]}) == len(rows)
-    stored = Lake(spark, str(tmp_path)).report("audit_sample").read()
-    expected = {row_id: values[row_id] for *_, row_id in rows}
+    stored = Lake(spark, str(tmp_path)).audit_sample.read()
+    expected = {str(row_id): values[row_id] for *_, row_id in rows}
     assert dict(tuples(stored.select("row_id", "fields.value"))) == expected
 
 

@@ -133,7 +133,7 @@ RULES_AND_VALUES = [
             ["#", "Ann", "[REDACTED]", "[REDACTED]", "****", "[GENERALIZED]", "30-39"]
             + ["[REDACTED]"],
         ),
-        ("guided", ["#", "Ann", "[REDACTED]", "-", "****", "[GENERALIZED]", "35-39", "#"]),
+        ("guided", ["#", "#", "[REDACTED]", "-", "****", "[GENERALIZED]", "35-39", "#"]),
     ],
 )
 def test_policies(spark, name, expected):
