@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from askveil.llm.ragged import binary_array
 from askveil.llm.tasks import Batches, in_runs, map_batches, whole_text
 from askveil.llm.words import words_and_marks
+from askveil.plans.sizing import input_bytes
 
 ROWS = 1 << 16
 DIMENSIONS = 64
@@ -27,6 +28,10 @@ NONZEROS = 2
 GAPS = (1, 2)
 FEATURES = DIMENSIONS + len(GAPS) + 2
 
+# Every task sends off a whole table, so each is given enough input to make that a small share.
+_TASK_BYTES = 1 << 30
+_MOST_TASKS = 1 << 16
+
 _BLOCKS = 256
 _POOLED_WORDS = 1 << 12
 
@@ -38,7 +43,10 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
     integers, so the result does not depend on how the rows are partitioned.
     """
     schema = "block int, sums binary"
-    partial = map_batches(docs.select(whole_text().alias("text")), _sum_contexts, schema)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, min(input_bytes(docs) // _TASK_BYTES, _MOST_TASKS))
+    texts = docs.select(whole_text().alias("text")).coalesce(tasks)
+    partial = map_batches(texts, _sum_contexts, schema)
     by_block = partial.repartition("block").sortWithinPartitions("block")
     table = np.zeros((_BLOCKS, ROWS * DIMENSIONS // _BLOCKS), np.float32)
     for block, vectors in map_batches(by_block, _finish_blocks, schema).collect():
@@ -47,12 +55,12 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def _sum_contexts(batches: Batches) -> Batches:
-    sums = np.zeros(ROWS * DIMENSIONS, np.int32)
+    sums = np.zeros(ROWS * DIMENSIONS, np.int64)
     for run in in_runs(batches, "text"):
         words = words_and_marks(run["text"])
         hashes = words.hashes()
         cells = (hashes % ROWS).astype(np.intp) * DIMENSIONS
-        in_one_text = np.ones(len(hashes) + 1, np.int32)
+        in_one_text = np.ones(len(hashes) + 1, np.int64)
         in_one_text[words.offsets] = 0
         # A word has one index vector as a left neighbour and another as a right one. Each nonzero
         # takes its place and sign from a byte of the hash that does not choose the row.
@@ -72,7 +80,7 @@ def _sum_contexts(batches: Batches) -> Batches:
 def _finish_blocks(batches: Batches) -> Batches:
     rows = (row for run in in_runs(batches, "sums") for row in run.to_pylist())
     for block, parts in groupby(rows, itemgetter("block")):
-        total = sum(np.frombuffer(part["sums"], np.int32).astype(np.int64) for part in parts)
+        total = sum(np.frombuffer(part["sums"], np.int64) for part in parts)
         vectors = total.reshape(-1, DIMENSIONS).astype(np.float64)
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
         yield pa.record_batch(
