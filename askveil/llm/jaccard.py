@@ -3,9 +3,11 @@
 1. Documents with equal sets become one *node*, so exact copies cost nothing further.
 2. Nodes are shuffled on their MinHash band hashes. A bucket with several is led by its least node.
 3. A node's text goes once to each of its leaders, however many buckets it shares with that leader.
-4. A leader with many members has them cut into blocks, and each two blocks make a bounded tile.
-   So a large group of near copies is spread over the cluster, and no bucket is capped.
-5. A tile verifies its candidates on their full sets. To find classes it gives out one row per
+4. In a large group, the bounds in ``crowds`` settle most pairs without comparing them. The
+   members that they prove all similar to each other are a *clique*.
+5. A leader with many members left has them cut into blocks, and each two blocks make a bounded
+   tile. So a large group is spread over the cluster, and no bucket is capped.
+6. A tile verifies its candidates on their full sets. To find classes it gives out one row per
    node, never one per pair.
 
 A link is never false. It is missed only if no band agrees, which ``recall`` bounds.
@@ -21,9 +23,10 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askveil.llm.crowds import with_core_flag, with_loner_flag
 from askveil.llm.jaccard_tiles import Tile
 from askveil.llm.minhash import Banding, NgramSets
 from askveil.llm.ragged import list_array, matrix_rows
@@ -56,6 +59,7 @@ class JaccardJoin:
         recall: The least chance of finding a link at the threshold. It rises steeply above it.
         most_hashes: The most MinHash values that may be computed per text.
         block_ngrams: The mean number of n-grams in a block, which bounds a task's memory.
+        crowd_size: A group with more members is a crowd. This affects only the cost.
     """
 
     n: int = 5
@@ -63,6 +67,7 @@ class JaccardJoin:
     recall: float = 0.999999
     most_hashes: int = 192
     block_ngrams: int = 1 << 18
+    crowd_size: int = 128
 
     @property
     def banding(self) -> Banding:
@@ -77,7 +82,9 @@ class JaccardJoin:
             the number of other documents that it is similar to, copies included.
         """
         sketches, nodes = self._sketches_and_nodes(docs)
-        found = self._map_tiles(docs, nodes, self._summaries, _SUMMARY)
+        members = self._settled(self._candidates(docs, nodes), with_cliques=True)
+        in_cliques = members.where("clique_links > 0").select("node", "clique", "clique_links")
+        found = self._map_tiles(members, self._summaries, _SUMMARY).union(in_cliques)
         # A node has one root for each of its tiles. Only those few are left to be connected.
         linked = materialize(
             found.groupBy("node").agg(
@@ -103,7 +110,8 @@ class JaccardJoin:
             Rows of ``one``, ``other`` and ``similarity``, and rows of ``doc_id`` and ``node``.
         """
         sketches, nodes = self._sketches_and_nodes(docs)
-        links = self._map_tiles(docs, nodes, self._links, _LINK)
+        members = self._settled(self._candidates(docs, nodes), with_cliques=False)
+        links = self._map_tiles(members, self._links, _LINK)
         return links, _for_each_document(sketches, nodes.select("fingerprint", "node"))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
@@ -148,52 +156,98 @@ class JaccardJoin:
                 }
             )
 
-    def _memberships(self, nodes: DataFrame) -> DataFrame:
-        """A row for each node and each of its leaders, with the leader's number of ``blocks``."""
-        entries = nodes.select("node", F.posexplode("buckets").alias("band", "bucket"))
-        leaders = (
-            entries.groupBy("bucket")
-            .agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
-            .where("nodes > 1")
-            .drop("nodes")
+    def _candidates(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Each node that shares a bucket, with its ``text`` and its ``groups``, one per leader.
+
+        The largest of those that is a crowd is its ``home``.
+        """
+        memberships = materialize(_memberships(nodes))
+        sizes = memberships.groupBy("leader").agg(
+            F.count("*").alias("members"),
+            F.ceil(self._blocks_filled()).alias("blocks"),
+            (F.count("*") > self.crowd_size).alias("is_crowd"),
+        )
+        large = materialize(sizes.where("blocks > 1 OR is_crowd"))
+        sized = join_lookup(memberships, large, ["leader"], "left", salt="node")
+        group = F.struct("members", "leader", "led_bands", "blocks", "is_crowd")
+        by_node = sized.fillna({"blocks": 1, "is_crowd": False}).groupBy("node", "text_hash")
+        described = by_node.agg(
+            F.first("copies").alias("copies"),
+            F.first("size").alias("size"),
+            F.collect_list(group).alias("groups"),
+        )
+        texts, key = _texts(docs).withColumnRenamed("doc_id", "node"), ["node", "text_hash"]
+        with_text = described.join(texts, key).dropDuplicates(key).drop("text_hash")
+        home = F.array_max(F.filter("groups", lambda each: each.is_crowd))
+        return materialize(with_text.withColumns({"home": home.leader, "home_size": home.members}))
+
+    def _blocks_filled(self) -> Column:
+        weight = F.least(F.col("size") + _ROW_WEIGHT, F.lit(self.block_ngrams))
+        return F.sum(weight) / self.block_ngrams
+
+    def _settled(self, candidates: DataFrame, with_cliques: bool) -> DataFrame:
+        """Take loners out of crowds, and add each ``clique``'s least node and the links in it."""
+        crowded = candidates.where(F.isnotnull("home"))
+        if crowded.isEmpty():
+            return candidates.withColumns({"clique": F.col("node"), "clique_links": F.lit(0)})
+        if with_cliques:
+            flagged = with_core_flag(crowded, self.n, self.threshold)
+        else:
+            flagged = crowded.withColumn("in_core", F.lit(False))
+        flagged = with_loner_flag(flagged, crowded, self.n, self.threshold)
+        groups = F.filter("groups", lambda each: ~(each.is_crowd & F.col("is_loner")))
+        left = materialize(flagged.withColumn("groups", groups).where(F.size("groups") > 0))
+
+        cores = (
+            left.where("in_core")
+            .groupBy("home", "in_core")
+            .agg(F.min("node").alias("clique"), F.sum("copies").alias("clique_copies"))
+        )
+        named = join_lookup(left, materialize(cores), ["home", "in_core"], "left", salt="node")
+        others = candidates.where(F.isnull("home")).drop("home")
+        links = F.zeroifnull(F.col("clique_copies") - F.col("copies"))
+        return named.unionByName(others, allowMissingColumns=True).withColumns(
+            {"clique": F.ifnull("clique", "node"), "clique_links": links}
+        )
+
+    def _crowd_blocks(self, members: DataFrame) -> DataFrame:
+        """Deal each crowd into blocks. Its largest clique gets the last ones, which never meet."""
+        cliques = members.groupBy("leader", "clique").agg(
+            self._blocks_filled().alias("filled"), F.count("*").alias("nodes")
         )
-        sample = nodes.sample(_BUSY_SAMPLE, seed=0).select(F.explode("buckets").alias("bucket"))
-        led = join_lookup(entries, leaders, ["bucket"], "inner", salt="node", key_sample=sample)
-        memberships = materialize(
-            led.repartition("node")
-            .groupBy("node", "leader")
-            .agg(F.collect_list("band").alias("led_bands"))
-            .join(nodes.select("node", "text_hash", "copies", "size"), "node")
+        layouts = cliques.groupBy("leader").agg(
+            F.sum("filled").alias("filled"),
+            F.max(F.when(F.col("nodes") > 1, F.struct("filled", "clique"))).alias("main"),
         )
-        weight = F.sum(F.col("size") + _ROW_WEIGHT)
-        blocks = F.least(F.ceil(weight / self.block_ngrams), F.count("*")).alias("blocks")
-        large = memberships.groupBy("leader").agg(blocks).where("blocks > 1")
-        sized = join_lookup(memberships, materialize(large), ["leader"], "left", salt="node")
-        return sized.fillna({"blocks": 1})
+        laid_out = join_lookup(members, materialize(layouts), ["leader"], "inner", salt="node")
+        of_main = F.zeroifnull("main.filled")
+        first, last = F.ceil(F.col("filled") - of_main), F.ceil(of_main)
+        in_main = F.col("clique") == F.col("main.clique")
+        dealt = {
+            "block": F.when(in_main, first + _one_of(last)).otherwise(_one_of(first)),
+            "partners": F.when(in_main, first).otherwise(first + last),
+        }
+        return laid_out.withColumns(dealt).where("partners > 0")
 
     def _map_tiles(
-        self,
-        docs: DataFrame,
-        nodes: DataFrame,
-        task: Callable[[Iterator[Tile]], Batches],
-        schema: str,
+        self, members: DataFrame, task: Callable[[Iterator[Tile]], Batches], schema: str
     ) -> DataFrame:
-        texts = _texts(docs).withColumnRenamed("doc_id", "node")
+        """Run a task over all tiles: each block with each of its group's first ``partners``."""
+        dealt = {"block": _one_of(F.col("blocks")), "partners": F.col("blocks")}
+        ordinary = _per_group(members).where("NOT is_crowd").withColumns(dealt)
+        in_crowds = _per_group(members.where(F.isnotnull("home"))).where("is_crowd")
         copies = (
-            self._memberships(nodes)
-            .join(texts, ["node", "text_hash"])
-            .dropDuplicates(["node", "text_hash", "leader"])
-            .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            ordinary.union(self._crowd_blocks(in_crowds).select(*ordinary.columns))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
             .select(
                 "leader",
                 F.least("block", "partner").alias("low"),
                 F.greatest("block", "partner").alias("high"),
-                *("block", "node", "copies", "led_bands", "text"),
+                *("block", "node", "clique", "copies", "led_bands", "text"),
             )
         )
         # A tile's cost is not in its bytes, so small partitions are not to be merged.
-        tiles = copies.repartition(shuffle_partitions(docs), "leader", "low", "high")
+        tiles = copies.repartition(shuffle_partitions(copies), "leader", "low", "high")
         in_order = tiles.sortWithinPartitions("leader", "low", "high", "block")
         return map_batches(in_order, lambda batches: task(self._tiles(batches)), schema)
 
@@ -238,6 +292,33 @@ def _one_per_id(sketches: DataFrame) -> DataFrame:
     return earliest(sketches, ["doc_id"], ["text_hash"])
 
 
+def _memberships(nodes: DataFrame) -> DataFrame:
+    """A row for each node and each ``leader`` of one of its buckets, with those ``led_bands``."""
+    entries = nodes.select("node", F.posexplode("buckets").alias("band", "bucket"))
+    leaders = (
+        entries.groupBy("bucket")
+        .agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
+        .where("nodes > 1")
+        .drop("nodes")
+    )
+    sample = nodes.sample(_BUSY_SAMPLE, seed=0).select(F.explode("buckets").alias("bucket"))
+    led = join_lookup(entries, leaders, ["bucket"], "inner", salt="node", key_sample=sample)
+    return (
+        led.repartition("node")
+        .groupBy("node", "leader")
+        .agg(F.collect_list("band").alias("led_bands"))
+        .join(nodes.select("node", "text_hash", "copies", "size"), "node")
+    )
+
+
+def _per_group(members: DataFrame) -> DataFrame:
+    return members.select("node", "clique", "copies", "size", "text", F.inline("groups"))
+
+
+def _one_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
 def _for_each_document(sketches: DataFrame, by_set: DataFrame) -> DataFrame:
     """Give each ``doc_id`` what is known of its set. Large groups of copies are salted."""
     members, key = _one_per_id(sketches).select("doc_id", "fingerprint"), ["fingerprint"]

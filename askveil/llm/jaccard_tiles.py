@@ -14,10 +14,12 @@ class Tile:
     Args:
         rows: Sorted by ``block``, with each text's ``node``, its number of ``copies``, its
             ``ngrams``, its ``buckets``, and ``is_led``: the bands whose buckets are verified here.
+            Texts with the same ``clique``, which is one of their nodes, are known to be linked.
     """
 
     def __init__(self, rows: pa.RecordBatch) -> None:
         self.nodes, self._copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        self._cliques = rows["clique"].to_numpy()
         self._buckets = rows["buckets"].flatten().to_numpy().reshape(len(rows), -1)
         self._is_led = rows["is_led"].flatten().to_numpy().reshape(len(rows), -1) != 0
         self._sizes = np.diff(rows["ngrams"].offsets.to_numpy())
@@ -33,7 +35,7 @@ class Tile:
             agrees = self._buckets[start:] == self._buckets[row]
             # A pair belongs to the first band in which it agrees, so it is verified exactly once.
             is_ours = agrees.any(axis=1) & self._is_led[row, agrees.argmax(axis=1)]
-            others = start + np.flatnonzero(is_ours)
+            others = start + np.flatnonzero(is_ours & (self._cliques[start:] != self._cliques[row]))
             shared = np.bitwise_count(self._bits[others] & self._bits[row]).sum(axis=1, dtype=int)
             similarity = shared / (self._sizes[row] + self._sizes[others] - shared)
             if (is_link := similarity >= threshold).any():
@@ -41,7 +43,7 @@ class Tile:
 
     def summary(self, threshold: float) -> np.ndarray:
         """Per linked node: itself, the least node that links reach here, and its linked copies."""
-        roots, links = self.nodes.copy(), np.zeros_like(self.nodes)
+        roots, links = self._cliques.copy(), np.zeros_like(self.nodes)
         for row, others, _ in self.similar(threshold):
             links[row] += self._copies[others].sum()
             links[others] += self._copies[row]

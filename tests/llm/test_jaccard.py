@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from askveil.llm.jaccard import JaccardJoin
 from askveil.llm.minhash import Banding, NgramSets
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, words_of
+from tests.support.faults import losing_shuffle_output
 from tests.support.tables import frame, tuples
 
+SMALL_TILES = JaccardJoin(block_ngrams=3_000, crowd_size=30)
+
 
 def corpus() -> list[str | None]:
     chance, base, chain = random.Random(0), prose(120, 1).split(), prose(400, 2).split()
@@ -77,13 +80,44 @@ def test_classes_and_link_counts_are_exact(spark):
 
 def test_cutting_large_groups_into_tiles_changes_nothing(large_spark):
     texts = corpus()
-    found = JaccardJoin(block_ngrams=3_000).classes(documents(large_spark, texts))
+    found = SMALL_TILES.classes(documents(large_spark, texts))
     assert tuples(found) == expected_classes(texts)
 
 
+def crowded_texts(count: int) -> list[str]:
+    """Half are near copies of one text, and half are different texts that share one passage."""
+    base, passage = prose(150, 1).split(), prose(60, 2)
+    copies = (" ".join([*base[: n % 150], f"x{n}", *base[n % 150 + 1 :]]) for n in range(count))
+    return [*copies, *(f"{passage} {prose(20, 100 + n)}" for n in range(count))]
+
+
+def test_crowds_with_a_fringe_are_exact_also_when_shuffle_output_is_lost(spark):
+    texts = crowded_texts(60)
+    fringe = [f"{text} {prose(n % 30, n)}" for n, text in enumerate(texts[::3])]
+    texts = [prose(110, 1), *texts, *texts[:9], *fringe]
+    with losing_shuffle_output(spark):
+        found = tuples(SMALL_TILES.classes(documents(spark, texts)))
+    assert found == expected_classes(texts)
+
+
+def test_crowds_are_settled_without_comparing_all_their_pairs(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    class CountingJoin(JaccardJoin):
+        def _summaries(self, tiles):
+            tiles = list(tiles)
+            compared.add(sum(len(tile.nodes) for tile in tiles))
+            return JaccardJoin._summaries(self, tiles)
+
+    found = CountingJoin(block_ngrams=3_000).classes(documents(spark, crowded_texts(1_000)))
+    assert tuples(found) == [(n, 0, 999) if n < 1_000 else (n, n, 0) for n in range(2_000)]
+    # Without the bounds, the tiles would hold each near copy over 130 times.
+    assert compared.value < 3 * 2_000
+
+
 def test_pairs_list_each_link_between_different_sets_once(spark):
     texts = corpus()
-    links, members = JaccardJoin(block_ngrams=3_000).pairs(documents(spark, texts))
+    links, members = SMALL_TILES.pairs(documents(spark, texts))
     sets = [ngrams(text) for text in texts]
     nodes = [sets.index(each) for each in sets]
     assert tuples(members) == list(enumerate(nodes))
