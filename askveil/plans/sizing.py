@@ -42,6 +42,11 @@ def is_small(rows: DataFrame, share: float = 1.0) -> bool:
     return input_bytes(rows) <= share * _settings(rows).autoBroadcastJoinThreshold()
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all that a DataFrame reads is no more than Spark would give one task to read."""
+    return input_bytes(rows) <= _settings(rows).filesMaxPartitionBytes()
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """What ``busy_keys`` knows a key by. A collision affects the balance only."""
     return F.xxhash64(*keys)
@@ -69,7 +74,8 @@ def splits_per_key(sample: DataFrame, most: int) -> Column:
     return F.ifnull(F.try_element_at(parts, key_hash(sample.columns)), F.lit(1))
 
 
-def _over_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def over_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One partition per core, which adaptive execution does not merge however small they are."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
@@ -80,21 +86,23 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     fills_cores = input_bytes(rows) >= cores * _settings(rows).filesMaxPartitionBytes()
-    return rows if fills_cores or len(rows.inputFiles()) >= cores else _over_all_cores(rows, key)
+    return rows if fills_cores or len(rows.inputFiles()) >= cores else over_all_cores(rows, key)
 
 
 def without_copies(rows: DataFrame, *key: str) -> DataFrame:
     """One of each set of identical rows, in enough partitions for costly parsing to follow."""
-    return (_over_all_cores(rows, key) if is_small(rows) else rows).dropDuplicates(list(key))
+    return (over_all_cores(rows, key) if is_small(rows) else rows).dropDuplicates(list(key))
 
 
-def cluster_by(rows: DataFrame, column: str, key_sample: DataFrame) -> DataFrame:
+def cluster_by(rows: DataFrame, column: str, key_sample: DataFrame | None = None) -> DataFrame:
     """Bring together the rows of each output folder, so that a write makes few, full files.
 
     The rows of keys that are busy in ``key_sample`` are salted into a few parts, so that one task
     does not write most of a mid-sized batch. Adaptive execution splits large parts further.
     """
     if is_small(rows):
-        return _over_all_cores(rows, [column])
+        return over_all_cores(rows, [column])
+    if key_sample is None:
+        return rows.hint("rebalance", column)
     salt = F.pmod(F.spark_partition_id(), splits_per_key(key_sample, MOST_FOLDER_SPLITS))
     return rows.withColumn("_salt", salt).hint("rebalance", column, "_salt").drop("_salt")

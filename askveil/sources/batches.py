@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from askveil.functions.text import fill
-from askveil.plans.sizing import cluster_by, is_small
+from askveil.plans.sizing import cluster_by, fits_one_task, is_small, over_all_cores
 from askveil.sources.folders import Location
 from askveil.sources.partitions import SUPERSEDED, PartitionedFolder
 
@@ -191,11 +191,13 @@ class StoredTable(PartitionedFolder):
         rows, draft = conform(rows, self.schema), self.location.draft()
         if self.split_by:
             rows = rows.withColumn("part", part_of(F.col(self.split_by)))
-            if sample is not None or is_small(rows):
+            if self.period and fits_one_task(rows):
+                rows = over_all_cores(rows, ["part"])
+            elif sample is not None or is_small(rows):
                 rows = cluster_by(rows, "part", (sample or rows).select(self.split_by))
         if self.period:
             rows = rows.withColumn("period", self.period(rows, mode == "rewrite"))
-            rows = rows if self.split_by else rows.hint("rebalance", "period")
+            rows = rows if self.split_by else cluster_by(rows, "period")
         if self.split_by or self.period:
             labelled = rows.withColumn("batch", F.lit(f"{mode}-{name}"))
             labelled.write.partitionBy(*self._levels).parquet(draft.path)

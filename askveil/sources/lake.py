@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from askveil.functions.times import utc_day
 from askveil.operators.layers import TEXT_COLUMNS, as_text
 from askveil.operators.retention import NEVER, retention_time, surviving
-from askveil.plans.sizing import is_small
+from askveil.plans.sizing import fits_one_task
 from askveil.plans.staging import run_together
 from askveil.sources import schemas
 from askveil.sources.batches import StoredTable, VersionedTable, check_batch_name
@@ -30,7 +30,7 @@ def _first_month(rows: DataFrame, is_rewrite: bool) -> Column:
     together under its oldest month, which a rewrite then splits off.
     """
     month = F.trunc(utc_day(F.least(retention_time(rows), F.lit(NEVER))), "month")
-    if is_small(rows):
+    if fits_one_task(rows):
         same_part = Window.partitionBy("part" if "part" in rows.columns else "status_code")
         month = F.least(month, F.add_months(F.min(month).over(same_part), int(is_rewrite)))
     return F.substring(month.cast("string"), 1, 7)

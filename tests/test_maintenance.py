@@ -61,12 +61,20 @@ def test_retention_rewrites_only_what_shrinks_and_survives_a_stop(spark, lake, l
     assert layer.read().inputFiles() == files
 
 
-def test_the_next_day_s_retention_opens_only_the_boundary_month(any_spark, tmp_path, monkeypatch):
-    lake, first = Lake(any_spark, str(tmp_path)), datetime(2019, 3, 30, 12)
+@pytest.fixture(params=["128m", "2k"])
+def split_spark(request, any_spark):
+    """Runs a test once with each write kept together, and once with it cut into months."""
+    any_spark.conf.set("spark.sql.files.maxPartitionBytes", request.param)
+    yield any_spark
+    any_spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_the_next_day_s_retention_opens_only_the_boundary_month(split_spark, tmp_path, monkeypatch):
+    lake, first = Lake(split_spark, str(tmp_path)), datetime(2019, 3, 30, 12)
     times = [(first + timedelta(days=day)).isoformat() for day in range(100)]
     rows = [raw_row(n, "visit", {}, submitted_at=time) for n, time in enumerate(times)]
-    maintenance.adopt_tables(lake, frame(any_spark, rows, "raw_responses"))
-    requests = clinic.requests(any_spark, ("erase", {"form_id": "gone"}))
+    maintenance.adopt_tables(lake, frame(split_spark, rows, "raw_responses"))
+    requests = clinic.requests(split_spark, ("erase", {"form_id": "gone"}))
     erase_everywhere(lake, requests, TODAY)
 
     opened, load = set(), StoredTable._load
