@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from askveil.llm import queries
+from askveil.llm.__main__ import main
 from askveil.llm.decontamination import find_overlap
 from askveil.llm.secret_scan import spans_in
 from tests.llm.support import ODD_TEXTS, library_ids
@@ -111,6 +112,12 @@ def test_shards_are_even_and_a_second_run_edits_the_map(spark, sample_dir, texts
         assert max(sizes.values()) < 1.02 * min(sizes.values())
 
 
+def test_the_command_line_passes_options_on_and_saves_the_result(spark, sample_dir, tmp_path):
+    main(["nearest_embeddings", "--data", sample_dir, "--k", "3", "--result", f"{tmp_path}/rows"])
+    expected = queries.nearest_embeddings(spark, sample_dir).where("rank <= 3")
+    assert tuples(spark.read.parquet(f"{tmp_path}/rows")) == tuples(expected) != []
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, texts, tmp_path):
     result = dicts(corpus_pipeline.run(spark, sample_dir, str(tmp_path)))
     stages = [spark.read.parquet(str(tmp_path / name)) for name in STAGE_NAMES[:-1]]
