@@ -5,6 +5,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 given, extra ones included, and no rows give no rows.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from askveil.llm.queries import quality_model, read_corpus_table
 from askveil.llm.secret_scan import redact_secrets
 from askveil.llm.tasks import whole_text
 from askveil.plans.sizing import spread
+from askveil.session import build_session
 from askveil.sources.folders import Location, Scratch
 
 
@@ -89,3 +91,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             draft.publish_as(folder / name)
         docs = spark.read.parquet((folder / name).path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of <table>.parquet")
+    parser.add_argument("--output", required=True, help="folder for the stages; reuse it to resume")
+    args = parser.parse_args()
+    print(f"{run(build_session(), args.data, args.output).count()} documents kept")
