@@ -59,7 +59,8 @@ class JaccardJoin:
         recall: The least chance of finding a link at the threshold. It rises steeply above it.
         most_hashes: The most MinHash values that may be computed per text.
         block_ngrams: The mean number of n-grams in a block, which bounds a task's memory.
-        crowd_size: A group with more members is a crowd. This affects only the cost.
+        crowd_size: A group is a crowd if it has more members, or more text than one tile holds.
+            This affects only the cost.
     """
 
     n: int = 5
@@ -162,10 +163,10 @@ class JaccardJoin:
         The largest of those that is a crowd is its ``home``.
         """
         memberships = materialize(_memberships(nodes))
+        members, blocks = F.count("*"), F.ceil(self._blocks_filled())
+        is_crowd = (members > self.crowd_size) | (blocks > 2)
         sizes = memberships.groupBy("leader").agg(
-            F.count("*").alias("members"),
-            F.ceil(self._blocks_filled()).alias("blocks"),
-            (F.count("*") > self.crowd_size).alias("is_crowd"),
+            members.alias("members"), blocks.alias("blocks"), is_crowd.alias("is_crowd")
         )
         large = materialize(sizes.where("blocks > 1 OR is_crowd"))
         sized = join_lookup(memberships, large, ["leader"], "left", salt="node")

@@ -112,7 +112,7 @@ def test_crowds_are_settled_without_comparing_all_their_pairs(spark):
     found = CountingJoin(block_ngrams=3_000).classes(documents(spark, crowded_texts(1_000)))
     assert tuples(found) == [(n, 0, 999) if n < 1_000 else (n, n, 0) for n in range(2_000)]
     # Without the bounds, the tiles would hold each near copy over 130 times.
-    assert compared.value < 3 * 2_000
+    assert compared.value < 2_000
 
 
 def test_pairs_list_each_link_between_different_sets_once(spark):
