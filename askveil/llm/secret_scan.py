@@ -65,9 +65,13 @@ class Span(NamedTuple):
     end: int
 
 
-def spans_in(text: str) -> list[Span]:
-    """All secrets of a text, by start and then with the plain kinds first. They may overlap."""
-    return sorted([*_plain_spans(text), *_confirmed_spans(text, 0)], key=lambda span: span.start)
+def spans_in(text: str, with_names: bool = True) -> list[Span]:
+    """All secrets of a text, by start and then with the plain kinds first. They may overlap.
+
+    The span of an assignment starts at its name, or without ``with_names`` at its value.
+    """
+    spans = [*_plain_spans(text, with_names), *_confirmed_spans(text, 0)]
+    return sorted(spans, key=lambda span: span.start)
 
 
 def without_spans(text: str, spans: Iterable[Span], placeholder: str = PLACEHOLDER) -> str:
@@ -80,11 +84,11 @@ def without_spans(text: str, spans: Iterable[Span], placeholder: str = PLACEHOLD
     return "".join([*parts, text[done:]])
 
 
-def _plain_spans(text: str) -> Iterator[Span]:
+def _plain_spans(text: str, with_names: bool) -> Iterator[Span]:
     for kind, (pattern, least) in _PLAIN.items():
         for match in pattern.finditer(text):
             if len(match[match.lastindex]) >= least:
-                yield Span(kind, *match.span(match.lastindex))
+                yield Span(kind, *match.span(0 if with_names else match.lastindex))
 
 
 def _confirmed_spans(text: str, wrappings: int) -> Iterator[Span]:
@@ -164,10 +168,14 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
-    """Put a placeholder for each secret in ``text``. Other texts, null too, stay as they are."""
+    """Put a placeholder for each secret in ``text``, keeping the name that it was assigned to.
+
+    Other texts, null too, stay as they are.
+    """
 
     def redacted(text: str) -> str | None:
-        return without_spans(text, spans, placeholder) if (spans := spans_in(text)) else None
+        spans = spans_in(text, with_names=False)
+        return without_spans(text, spans, placeholder) if spans else None
 
     changed = map_values(
         docs.sparkSession,

@@ -74,7 +74,7 @@ def test_secret_findings_spell_out_their_spans(spark, tmp_path):
     # The token is made up for the test.
     rows = [(1, f"é token={'a' * 24}"), (2, None)]
     frame(spark, rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
-    spans = "assign:8:32,hex:8:32"
+    spans = "assign:2:32,hex:8:32"
     assert tuples(queries.secret_findings(spark, str(tmp_path))) == [
         (1, 1, 0, 1, digest(spans), spans, 0),
         (2, 0, 0, 0, digest(""), "", 0),

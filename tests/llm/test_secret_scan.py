@@ -113,7 +113,7 @@ def test_tables_give_the_plain_patterns_exactly_and_miss_nothing_confirmed(spark
     found = find_secrets(documents(spark, texts).withColumn("secrets", F.lit("clash")))
     for (_, spans), text in zip(tuples(found.select("doc_id", "secrets")), texts, strict=True):
         plain = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, pattern, group, least in PATTERNS
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
