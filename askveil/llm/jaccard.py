@@ -118,16 +118,19 @@ class JaccardJoin:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each class, that with the least id, with all its columns as they are.
 
-        Rows with a null ``doc_id`` cannot be told apart by it, so they only lose exact copies.
+        Of rows that share an id, the one whose text was compared stays. Rows with a null ``doc_id``
+        cannot be told apart by it, so they only lose exact copies.
         """
         dropped = self.classes(docs).where("doc_id <> class_id").select("doc_id")
+        text_hash = F.xxhash64(whole_text())
         # A row without an id goes by its text, which also spreads such rows over all tasks.
         keyed = docs.select(
-            F.ifnull(F.col("doc_id").cast("bigint"), F.xxhash64(whole_text())).alias("doc_id"),
+            F.ifnull(F.col("doc_id").cast("bigint"), text_hash).alias("doc_id"),
+            text_hash.alias("text_hash"),
             F.struct("*").alias("row"),
         )
         kept = keyed.join(dropped, "doc_id", "left_anti")
-        return kept.dropDuplicates(["doc_id"]).select("row.*")
+        return _one_per_id(kept).select("row.*")
 
     def _sketches_and_nodes(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The sketch of each row, and that of each distinct set with its number of ``copies``."""
@@ -289,8 +292,8 @@ def _texts(docs: DataFrame) -> DataFrame:
     return texts.where(F.isnotnull("doc_id")).withColumn("text_hash", F.xxhash64("text"))
 
 
-def _one_per_id(sketches: DataFrame) -> DataFrame:
-    return earliest(sketches, ["doc_id"], ["text_hash"])
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return earliest(rows, ["doc_id"], ["text_hash"])
 
 
 def _memberships(nodes: DataFrame) -> DataFrame:

@@ -138,5 +138,13 @@ def test_deduplication_copes_with_repeated_rows_null_ids_and_clashing_names(spar
     assert tuples(kept) == [(*row, *clashes) for row in survivors]
 
 
+def test_of_rows_that_share_an_id_the_one_that_was_compared_stays(spark):
+    hashed = documents(spark, [prose(50, 1), prose(50, 2)]).select(F.xxhash64("text"), "text")
+    compared, passed_over = (text for _, text in sorted(hashed.collect()))
+    rows = [(1, passed_over), (2, passed_over), (2, compared), (2, passed_over)]
+    kept = JaccardJoin().deduplicate(frame(spark, rows, DOCUMENTS))
+    assert tuples(kept) == [(1, passed_over), (2, compared)]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert JaccardJoin().classes(documents(spark, [])).count() == 0
