@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,9 +74,12 @@ def staged_if_large(rows: DataFrame) -> AbstractContextManager[DataFrame]:
     return nullcontext(rows) if is_small(rows) else staged(rows)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
-    """Submit independent Spark actions side by side. Waits for all, then raises any failure."""
+def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Submit independent Spark actions side by side, within the caller's ``scratch_scope``.
+
+    Waits for all, then raises any failure or returns their results in order.
+    """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in pending:
-        action.result()
+        targets = map(inheritable_thread_target(spark), actions)
+        pending = [pool.submit(copy_context().run, target) for target in targets]
+    return [action.result() for action in pending]

@@ -12,6 +12,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,7 +78,13 @@ class StoredTable(PartitionedFolder):
 
         Rows that are already ``clustered`` by the ``split_by`` column are not shuffled again.
         """
-        self._write(rows, None if clustered else rows, "append", name)
+        self.prepare_append(rows, name, clustered=clustered)()
+
+    def prepare_append(
+        self, rows: DataFrame, name: str | None = None, *, clustered: bool = False
+    ) -> Callable[[], None]:
+        """Do the writing of ``append`` out of sight, and return the quick step that shows it."""
+        return self._prepare(rows, None if clustered else rows, "append", name)
 
     def replace(
         self, rows: DataFrame, name: str | None = None, *, made_from: DataFrame | None = None
@@ -88,7 +95,7 @@ class StoredTable(PartitionedFolder):
         """
         self.settle()
         replaced = ["*=*"] if self.location.visible_names() else []
-        self._write(rows, rows if made_from is None else made_from, "replace", name, replaced)
+        self._prepare(rows, rows if made_from is None else made_from, "replace", name, replaced)()
 
     def rewrite(self, stale: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite just the periods and parts in which some rows lie.
@@ -100,7 +107,7 @@ class StoredTable(PartitionedFolder):
         # One glob per period and part, however many batches have added to it.
         folders = [folder for (folder,) in stale.select("folder").distinct().collect()]
         affected = self._load(folders, merge_schema=True).drop("folder")
-        self._write(change(affected), affected, "rewrite", None, folders)
+        self._prepare(change(affected), affected, "rewrite", None, folders)()
 
     def periods(self) -> list[str]:
         """The labels of the top-level folders, in order."""
@@ -125,6 +132,17 @@ class StoredTable(PartitionedFolder):
         """The rows with one ``split_by`` value."""
         return self._load(self._existing([self._glob(part=part_name(value))])).drop("folder")
 
+    def read_parts(self, values: Iterable[str]) -> DataFrame:
+        """The rows with any of many ``split_by`` values. No other part's files are opened."""
+        part = F.substring_index("folder", "part=", -1)
+        return self.read_located().where(part.isin(list(map(part_name, values)))).drop("folder")
+
+    def part_versions(self) -> DataFrame:
+        """Each ``split_by`` value, with a ``version`` that changes whenever its files do."""
+        files = self.read().select(self.split_by, F.input_file_name().alias("file")).distinct()
+        version = F.bit_xor(F.xxhash64("file")).alias("version")
+        return files.groupBy(self.split_by).agg(version)
+
     def read_batch(self, name: str) -> DataFrame:
         """The rows that were appended under a name, as long as they have not been rewritten."""
         if not self.has_change(name):
@@ -174,20 +192,20 @@ class StoredTable(PartitionedFolder):
         folder = fill(self._glob(period="{period}", part="{part}"))
         return rows.withColumn("folder", folder).drop(*self._levels)
 
-    def _write(
+    def _prepare(
         self,
         rows: DataFrame,
         sample: DataFrame | None,
         mode: str,
         name: str | None,
         replaced: Sequence[str] = (),
-    ) -> None:
-        """Write a batch, first clustering the rows by the ``sample``'s parts if there is one."""
+    ) -> Callable[[], None]:
+        """Draft a batch, first clustering the rows by the ``sample``'s parts if there is one."""
         name = uuid.uuid4().hex if name is None else name
         check_batch_name(name)
         self.settle()
         if self.has_change(name):
-            return
+            return lambda: None
         rows, draft = conform(rows, self.schema), self.location.draft()
         if self.split_by:
             rows = rows.withColumn("part", part_of(F.col(self.split_by)))
@@ -204,7 +222,7 @@ class StoredTable(PartitionedFolder):
         else:
             # Written like this, even a batch without rows records its columns.
             rows.write.parquet((draft / f"batch={mode}-{name}").path)
-        self.change(draft, name, replaced)
+        return partial(self.change, draft, name, replaced)
 
 
 @dataclass(frozen=True)

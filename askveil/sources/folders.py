@@ -1,14 +1,25 @@
 """Paths on whichever file system the session is configured for."""
 
 import json
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass
+from functools import lru_cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 _DRAFT = "_draft-"
+_SCHEME_AND_AUTHORITY = re.compile("(?:[^/:]+:)?(?://[^/]*)?")
+
+
+@lru_cache(maxsize=16)
+def _hadoop(spark: SparkSession, root: str) -> tuple[JavaObject, JavaClass]:
+    """A root's file system and the class of its paths. Finding them costs more than a rename."""
+    path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return path_class(root).getFileSystem(settings), path_class
 
 
 @dataclass(frozen=True)
@@ -22,8 +33,9 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+        root = _SCHEME_AND_AUTHORITY.match(self.path)[0] + "/"
+        file_system, path_class = _hadoop(self.spark, root)
+        return file_system, path_class(self.path)
 
     def parent(self) -> "Location":
         """The folder that this lies in."""

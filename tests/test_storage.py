@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from askveil.jobs.maintenance import compact
-from askveil.plans.staging import materialize, scratch_scope, staged
+from askveil.plans.staging import materialize, run_together, scratch_scope, staged
 from askveil.sources import folders
 from askveil.sources.batches import StoredTable, VersionedTable
 from askveil.sources.folders import Location
@@ -42,6 +42,20 @@ def test_a_batch_name_is_written_once(spark, table):
     assert tuples(table.read_batch("second")) == [("a", 2)]
 
 
+def test_a_prepared_batch_shows_only_when_it_is_told_to(spark, table):
+    show = table.prepare_append(frame(spark, [("a", 1)], SCHEMA), "first")
+    assert tuples(table.read()) == []
+    show()
+    table.prepare_append(frame(spark, [("a", 2)], SCHEMA), "first")()
+    assert tuples(table.read()) == [("a", 1)]
+
+
+@pytest.mark.parametrize("prefix", ["", "file:", "file://"])
+def test_a_path_may_name_its_file_system_or_not(spark, tmp_path, prefix):
+    (Location(spark, f"{prefix}{tmp_path}") / "a b%20c").write_text("kept")
+    assert (tmp_path / "a b%20c").read_text() == "kept"
+
+
 def test_a_batch_name_cannot_leave_the_folder(spark, table):
     with pytest.raises(ValueError, match="batch name"):
         table.append(frame(spark, [], SCHEMA), "../elsewhere")
@@ -61,6 +75,16 @@ def test_any_text_can_name_a_part(spark, table):
     table.append(frame(spark, rows, SCHEMA))
     assert tuples(table.read()) == rows
     assert all(tuples(table.read_part(row[0])) == [row] for row in rows)
+    assert tuples(table.read_parts(name for name, _ in rows[1::2])) == rows[1::2]
+
+
+def test_reading_some_parts_opens_no_other(spark, table):
+    table.append(frame(spark, [("a", 1), ("b", 2), ("c", 3)], SCHEMA))
+    for file in table.read_part("b").inputFiles():
+        # Damaged on purpose for the test, so that opening it would fail.
+        Path(file.removeprefix("file://")).write_text("not Parquet")
+    assert tuples(table.read_parts(["a", "c", "absent"])) == [("a", 1), ("c", 3)]
+    assert tuples(table.read_parts([])) == []
 
 
 def files_in(table: StoredTable) -> set[str]:
@@ -131,6 +155,14 @@ def test_a_job_s_scratch_folders_are_private_and_end_with_it(spark):
     assert not folder.exists()
 
 
+def test_actions_run_together_give_their_results_and_share_the_job_s_scope(spark):
+    with scratch_scope():
+        actions = [lambda: materialize(spark.range(3)).inputFiles()[0], lambda: "second"]
+        file, second = run_together(spark, actions)
+        assert Path(file.removeprefix("file://")).exists()
+    assert (Path(file.removeprefix("file://")).exists(), second) == (False, "second")
+
+
 def test_staged_rows_are_removed_afterwards(spark):
     with staged(spark.range(3)) as rows:
         files = [Path(name.removeprefix("file://")) for name in rows.inputFiles()]
