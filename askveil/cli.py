@@ -371,7 +371,7 @@ def _publish_dashboards(run: _Run) -> None:
     """Bring the wide table of each target table up to date with the curated layer."""
     dashboards = Dashboards(Location(run.spark, run.args.output))
     run.lake.remember_copy(DASHBOARDS, dashboards.location)
-    dashboards.publish(run.lake.curated.read())
+    dashboards.refresh(run.lake.curated)
     _print_superseded(dashboards)
 
 

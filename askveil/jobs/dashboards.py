@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from askveil.operators.wide import spread_cells, table_cells, table_digests, table_layouts
 from askveil.plans.sizing import cluster_by
-from askveil.plans.staging import run_together
-from askveil.sources.batches import part_name, part_of
+from askveil.plans.staging import run_together, staged
+from askveil.sources.batches import StoredTable, part_name, part_of
 from askveil.sources.folders import Location, Scratch
 from askveil.sources.partitions import PartitionedFolder
 
 # How many columns of other tables a table is padded with, at most, to share a scan with them.
 MOST_PADDING = 48
 
-_CATALOG = "_target_table string, columns array<string>, layout string, digest string"
+_CATALOG = (
+    "_target_table string, columns array<string>, layout string, digest string, version bigint"
+)
+_SOURCE = ["_target_table", "version"]
 
 
 @dataclass(frozen=True)
@@ -34,21 +37,37 @@ class Dashboards(PartitionedFolder):
         ``made_from``.
         """
         self.settle()
+        unknown = self.catalog().select(*_SOURCE).limit(0)
+        return self._update(records, made_from or records, unknown)
+
+    def refresh(self, layer: StoredTable) -> int:
+        """``publish`` a stored layer, reading only the records of tables whose files changed."""
+        self.settle()
+        with staged(layer.part_versions().toDF(*_SOURCE)) as versions:
+            stale = versions.join(self.catalog(), _SOURCE, "left_anti")
+            records = layer.read_parts(table for table, _ in stale.collect())
+            return self._update(records, records, versions)
+
+    def _update(self, records: DataFrame, made_from: DataFrame, versions: DataFrame) -> int:
+        """Keep the tables that were made from these ``versions``; the records give all others."""
         spark = self.location.spark
         cells = table_cells(records).withColumn("_part", part_of(F.col("_target_table")))
-        sample = (made_from or records).selectExpr("target_table AS _target_table")
+        sample = made_from.selectExpr("target_table AS _target_table")
         with Scratch(spark, "cells") as scratch:
             by_table = scratch / "rows"
             cluster_by(cells, "_part", sample).write.partitionBy("_part").parquet(by_table.path)
             cells = spark.read.schema(cells.schema).parquet(by_table.path)
             entries = table_layouts(cells).join(table_digests(cells), "_target_table")
+            old = self.catalog()
+            kept = old.join(versions, _SOURCE, "left_semi")
+            entries = entries.join(versions, "_target_table", "left").unionByName(kept)
             entries.write.parquet((scratch / "catalog").path)
-            new, old = Dashboards(scratch).catalog(), self.catalog()
+            new = Dashboards(scratch).catalog()
 
             # A write needs its schema and folders, so these few words per table are collected.
-            changed = _tables_by_layout(new.subtract(old))
-            replaced = _tables_by_layout(old.subtract(new))
-            if changed or replaced:
+            changed, replaced = _differing_by_layout(new, old), _differing_by_layout(old, new)
+            # A compaction gives the same rows a new version, which is all there is to record.
+            if changed or replaced or not new.subtract(old).isEmpty():
                 draft = self.location.draft()
                 new.write.parquet((draft / "catalog").path)
                 run_together(spark, (partial(_write, cells, draft, *layout) for layout in changed))
@@ -58,7 +77,10 @@ class Dashboards(PartitionedFolder):
         return sum(len(parts) for _, _, parts in changed)
 
     def catalog(self) -> DataFrame:
-        """Each ``_target_table`` with its field ``columns``, ``layout`` and a ``digest``."""
+        """Each ``_target_table`` with its field ``columns``, ``layout`` and a ``digest``.
+
+        A table that was refreshed from a stored layer also has the ``version`` of its files there.
+        """
         self.check_whole()
         paths = ((self.location / name).path for name in self.location.matches("catalog"))
         return self.location.spark.read.schema(_CATALOG).parquet(*paths)
@@ -108,9 +130,13 @@ class Dashboards(PartitionedFolder):
         return rows.selectExpr("_target_table AS target_table", unpivot).where("value IS NOT NULL")
 
 
-def _tables_by_layout(entries: DataFrame) -> list[tuple[str, list[str], list[str]]]:
+def _differing_by_layout(
+    entries: DataFrame, others: DataFrame
+) -> list[tuple[str, list[str], list[str]]]:
+    """The layout, columns and parts of the tables whose rows the other catalog does not have."""
+    differing = entries.join(others, ["_target_table", "layout", "digest"], "left_anti")
     parts = F.collect_list(part_of(F.col("_target_table")))
-    return entries.groupBy("layout", "columns").agg(parts).collect()
+    return differing.groupBy("layout", "columns").agg(parts).collect()
 
 
 def _write(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from askveil.functions.encryption import KeyRing
 from askveil.functions.policies import FAIL_CLOSED
-from askveil.jobs import curation, dashboards
+from askveil.jobs import curation, dashboards, maintenance
 from askveil.operators.privacy import leak_audit
 from askveil.operators.registry import current_forms
 from askveil.operators.stored import curate, protected_responses
@@ -177,3 +177,35 @@ def test_each_dashboard_table_has_only_its_own_columns(spark, raw, tmp_path, mon
         ("visits", "name"),
         ("visits", "rating"),
     ]
+
+
+def test_a_refresh_reads_only_the_tables_whose_files_changed(spark, lake, tmp_path, monkeypatch):
+    published = dashboards.Dashboards(Location(spark, str(tmp_path / "dashboards")))
+    forms, table_cells = current_forms(clinic.registry(spark)), dashboards.table_cells
+
+    def add(row_id: int, table: str) -> None:
+        rows = [raw_row(row_id, "visit", {"rating": "5"}, target_table=table)]
+        lake.curated.append(curate(frame(spark, rows, "raw_responses"), forms))
+
+    def tables_read_and_written() -> tuple[list[str], int]:
+        read = []
+
+        def watched(records):
+            read.extend(name for (name,) in tuples(records.select("target_table").distinct()))
+            return table_cells(records)
+
+        monkeypatch.setattr(dashboards, "table_cells", watched)
+        return read, published.refresh(lake.curated)
+
+    add(1, "east")
+    add(2, "west")
+    assert tables_read_and_written() == (["east", "west"], 2)
+    add(3, "west")
+    assert tables_read_and_written() == (["west"], 1)
+    maintenance.compact(lake.curated)
+    assert tables_read_and_written() == (["west"], 0)
+
+    east = lake.curated.read_located().where("target_table = 'east'")
+    lake.curated.rewrite(east, lambda rows: rows.limit(0))
+    assert tables_read_and_written() == ([], 0)
+    assert tuples(published.profile()) == [("west", "rating", 2, 2, 1)]
