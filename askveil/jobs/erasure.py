@@ -1,7 +1,7 @@
 """Retention and full removal, across every store of a lake and the copies made from it."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from askveil.operators.retention import (
     surviving,
     with_fate,
 )
-from askveil.plans.staging import materialize
+from askveil.plans.staging import materialize, run_together
 from askveil.sources.batches import StoredTable
 from askveil.sources.lake import BACKUPS, DASHBOARDS, REPORTS, Lake
 
@@ -31,7 +31,7 @@ def erase_everywhere(
     The erasures and the cut-off are recorded first, in the lake and in its backups, so that no
     intake, replay, backfill or restore brings those rows back. All history is searched only when a
     form is newly erased; otherwise just the months up to the cut-off are opened. The lake's
-    dashboards are then published again. Run it between intake batches, and again after a stop.
+    dashboards are then refreshed. Run it between intake batches, and again after a stop.
 
     Returns:
         The ``rows`` dropped, per ``store``, ``target_table``, ``form_id`` and ``fate``.
@@ -43,12 +43,13 @@ def erase_everywhere(
 
     erased = materialize(lake.erasures.unswept())
     has_new = not erased.isEmpty()
+    sweeps = (partial(_drop_rows, table, erased, cutoff, has_new) for table in lake.stores.values())
     dropped = [
-        _drop_rows(table, erased, cutoff, has_new).withColumn("store", F.lit(store))
-        for store, table in lake.stores.items()
+        counts.withColumn("store", F.lit(store))
+        for store, counts in zip(lake.stores, run_together(lake.spark, sweeps), strict=True)
     ]
     for location in lake.copies(DASHBOARDS):
-        Dashboards(location).publish(lake.curated.read())
+        Dashboards(location).refresh(lake.curated)
     if has_new:
         lake.erasures.mark_swept(erased)
     return _stacked(dropped)
@@ -56,14 +57,16 @@ def erase_everywhere(
 
 def _drop_rows(table: StoredTable, erased: DataFrame, cutoff: datetime, has_new: bool) -> DataFrame:
     table.settle()
-    due = None if has_new else [month for month in table.periods() if month <= month_label(cutoff)]
+    due = [month for month in table.periods() if has_new or month <= month_label(cutoff)]
     rows = table.read_located(due)
     keys = [name for name in ("target_table", "form_id") if name in rows.columns]
     fates = with_fate(rows, erased, cutoff).withColumn("form_id", F.col(form_column(rows)))
     doomed = fates.where(F.col("fate") != KEPT)
-    counts = materialize(doomed.groupBy("folder", *keys, "fate").agg(F.count("*").alias("rows")))
-    if not counts.isEmpty():
-        table.rewrite(counts, lambda affected: surviving(affected, erased, cutoff))
+    counts = doomed.groupBy("folder", *keys, "fate").agg(F.count("*").alias("rows"))
+    if due:
+        counts = materialize(counts)
+        if not counts.isEmpty():
+            table.rewrite(counts, lambda affected: surviving(affected, erased, cutoff))
     return counts.groupBy(*keys, "fate").agg(F.sum("rows").alias("rows"))
 
 

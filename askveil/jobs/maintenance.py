@@ -1,5 +1,7 @@
 """Looking after the stored layers: taking over old tables, de-duplication and compaction."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from askveil.operators.quality import first_copies
 from askveil.operators.retention import dated_by_origin
 from askveil.operators.stored import stored_records
 from askveil.operators.submissions import claimed_form
+from askveil.plans.staging import run_together
 from askveil.sources.batches import StoredTable
 from askveil.sources.lake import Lake
 
@@ -44,8 +47,8 @@ def adopt_tables(
         named = {"origin": fill("rejection:{rejection_id}"), "claimed_form_id": claimed}
         kept = rejected.withColumns(named).withColumn("form_id", F.col("claimed_form_id"))
         adopted.append((lake.rejected, kept.drop("rejection_id")))
-    for table, rows in adopted:
-        table.append(lake.without_erased(rows), ADOPTED)
+    writes = [partial(table.append, lake.without_erased(rows), ADOPTED) for table, rows in adopted]
+    run_together(lake.spark, writes)
 
 
 def sealed_answers(encrypted: DataFrame) -> DataFrame:
