@@ -160,8 +160,9 @@ class Intake:
                 keyed = answers.withColumn("key_id", F.lit(how.key_id))
                 outputs.append((lake.encrypted, layers.encrypted_rows(keyed, how.keys)))
             writes = (partial(t.append, rows, batch.name, clustered=True) for t, rows in outputs)
-            run_together(lake.spark, writes)
             version = F.lit(batch.registry_version if self.registry is None else None)
             outcomes = layers.outcome_rows(intake, now).withColumn("registry_version", version)
-            lake.outcomes.append(outcomes, batch.name)
+            draft_outcomes = partial(lake.outcomes.prepare_append, outcomes, batch.name)
+            *_, show_outcomes = run_together(lake.spark, [*writes, draft_outcomes])
+        show_outcomes()
         lake.finish_intake(batch.name)
