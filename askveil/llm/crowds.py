@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from askveil.llm.minhash import NgramSets
 from askveil.llm.ragged import list_array, row_of
-from askveil.llm.tasks import Batches, in_runs, map_batches, map_values
+from askveil.llm.tasks import in_runs, map_values
 from askveil.plans.joins import join_lookup
 from askveil.plans.staging import materialize
+from askveil.plans.tasks import Batches, map_batches
 
 # About so many members vote on their crowd's consensus. Any consensus gives the same links.
 VOTERS = 32

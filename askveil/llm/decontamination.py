@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from askveil.llm.fm_index import FMIndex
 from askveil.llm.ragged import list_array, offsets_of, ranges, row_of, text_parts
-from askveil.llm.tasks import RUN_BYTES, map_values, open_file_system, whole_text
+from askveil.llm.tasks import RUN_BYTES, map_values, whole_text
 from askveil.llm.words import Words, plain_words
 from askveil.plans.staging import materialize
+from askveil.plans.tasks import open_file_system
 
 WINDOW_WORDS = 10
 SHARD_BYTES = RUN_BYTES

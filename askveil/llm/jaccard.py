@@ -30,12 +30,13 @@ from askveil.llm.crowds import with_core_flag, with_loner_flag
 from askveil.llm.jaccard_tiles import Tile
 from askveil.llm.minhash import Banding, NgramSets
 from askveil.llm.ragged import list_array, matrix_rows
-from askveil.llm.tasks import Batches, in_groups, in_runs, map_batches, whole_text
+from askveil.llm.tasks import in_groups, in_runs, whole_text
 from askveil.plans.components import connected_components
 from askveil.plans.joins import join_lookup
 from askveil.plans.ordered import earliest
 from askveil.plans.sizing import shuffle_partitions
 from askveil.plans.staging import materialize
+from askveil.plans.tasks import Batches, map_batches
 
 # Counted for each text besides its n-grams, so that a block of short texts is bounded too.
 _ROW_WEIGHT = 256

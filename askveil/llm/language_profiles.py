@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askveil.llm.ragged import text_parts
-from askveil.llm.tasks import Batches, in_runs, map_batches, whole_text
+from askveil.llm.tasks import in_runs, whole_text
 from askveil.llm.words import byte_windows
+from askveil.plans.tasks import Batches, map_batches
 
 NGRAM_BYTES = (2, 4)
 BUCKET_BITS = 16

@@ -50,3 +50,12 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
 def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
     """One Arrow list for each row of a matrix."""
     return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def padded_matrix(lists: pa.Array) -> np.ndarray:
+    """Arrow lists of numbers as the rows of a matrix, with zeros after the shorter ones."""
+    values, offsets = list_parts(lists)
+    lengths = np.diff(offsets)
+    matrix = np.zeros((len(lists), lengths.max(initial=0)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    return matrix

@@ -1,37 +1,27 @@
 """Running numpy code inside Spark tasks, on a bounded amount of data at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import groupby, pairwise
 from operator import itemgetter
-from pathlib import Path
-from weakref import WeakSet
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
-from pyspark import SparkContext
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import askveil
 from askveil.llm.ragged import offsets_of
-from askveil.sources.folders import Scratch
+from askveil.plans.staging import materialize
+from askveil.plans.tasks import Batches, open_file_system, ship_package
 
 RUN_BYTES = 2 << 20
 
 # Counted for each row besides its value, so that a run of tiny rows is bounded too.
 _ROW_BYTES = 64
 
-# Hadoop's names for the file systems that Arrow knows by another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-Batches = Iterator[pa.RecordBatch]
-
-_equipped: WeakSet[SparkContext] = WeakSet()
-
 
 def whole_text(column: str = "text") -> Column:
     """A text column as tasks expect it: valid UTF-8, with null read as empty."""
@@ -80,12 +70,6 @@ def _key_slices(
             yield values[start].tolist(), batch[start:end]
 
 
-def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a task that needs this package."""
-    _ship_package(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
-
-
 def map_values(
     spark: SparkSession,
     values: Column,
@@ -94,7 +78,7 @@ def map_values(
     run_bytes: int = RUN_BYTES,
 ) -> Column:
     """Apply a function to a column, one bounded run at a time. Other columns stay in the JVM."""
-    _ship_package(spark)
+    ship_package(spark)
 
     def over_runs(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         batches = (pa.record_batch({"value": array}) for array in arrays)
@@ -105,30 +89,23 @@ def map_values(
     return F.arrow_udf(over_runs, result_type).asNondeterministic()(values)
 
 
-def open_file_system(location: str) -> tuple[fs.FileSystem, str]:
-    """How a task reaches a shared file that Hadoop knows by this (unescaped) name."""
-    scheme, colon, rest = location.partition(":")
-    if not colon or "/" in scheme:
-        return fs.LocalFileSystem(), location
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    authority, _, path = rest.removeprefix("//").partition("/")
-    file_system, root = fs.FileSystem.from_uri(
-        f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
-    )
-    return file_system, f"{root.rstrip('/')}/{path}"
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once, unless it already came as an archive."""
-    root = Path(askveil.__file__).parent
-    if spark.sparkContext in _equipped or not root.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in root.rglob("*.py"):
-            archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-    copy = Scratch(spark, "code") / "askveil-tasks.zip"
-    copy.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(copy.path)
-    _equipped.add(spark.sparkContext)
+@dataclass(frozen=True)
+class SharedBlocks:
+    """Rows that every task goes through a block at a time, so that they may be of any number.
+
+    They are written once to the shared checkpoint folder, and neither broadcast nor shuffled.
+    """
+
+    files: tuple[str, ...]
+    block_rows: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, block_rows: int) -> "SharedBlocks":
+        """Store the rows now."""
+        stored = materialize(rows.hint("rebalance"))
+        return cls(tuple(map(unquote, stored.inputFiles())), block_rows)
+
+    def __iter__(self) -> Batches:
+        for file_system, path in map(open_file_system, self.files):
+            with file_system.open_input_file(path) as stream:
+                yield from pq.ParquetFile(stream).iter_batches(self.block_rows, use_threads=False)

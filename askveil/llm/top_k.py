@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from askveil.llm.ragged import list_array, list_parts, offsets_of
-from askveil.llm.tasks import Batches, in_groups, map_batches
+from askveil.llm.tasks import in_groups
+from askveil.plans.tasks import Batches, map_batches
 
 QUERY_BLOCK_ROWS = 4_096
 SHARD_ROWS = 8_192

@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from askveil.llm.ragged import binary_array
-from askveil.llm.tasks import Batches, in_runs, map_batches, whole_text
+from askveil.llm.tasks import in_runs, whole_text
 from askveil.llm.words import words_and_marks
 from askveil.plans.sizing import input_bytes
+from askveil.plans.tasks import Batches, map_batches
 
 ROWS = 1 << 16
 DIMENSIONS = 64

@@ -3,8 +3,9 @@
 import pyarrow as pa
 import pytest
 
-from askveil.llm.tasks import in_groups, in_runs, open_file_system, whole_text
+from askveil.llm.tasks import in_groups, in_runs, whole_text
 from askveil.llm.words import plain_words, words_and_marks
+from askveil.plans.tasks import open_file_system
 from tests.llm.support import ODD_TEXTS, scrambled_texts, words_of
 from tests.support.tables import tuples
 
