@@ -20,6 +20,9 @@ _QUERIES = (
     queries.bpe_round_trip,
     queries.benchmark_overlap,
     queries.balanced_shards,
+    queries.spelling_variants,
+    queries.url_verdicts,
+    queries.hard_negatives,
 )
 
 

@@ -8,19 +8,29 @@ a scratch folder under ``spark.checkpoint.dir``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askveil.llm import bpe, sharding, token_files
+from askveil.llm import bpe, sharding, spelling, token_files
 from askveil.llm.decontamination import find_overlap
+from askveil.llm.hard_negatives import mine_hard_negatives
 from askveil.llm.jaccard import JaccardJoin
 from askveil.llm.language import identify_languages
 from askveil.llm.language_profiles import learn_profiles
 from askveil.llm.quality import THRESHOLD, QualityModel, fit_quality, score_quality
 from askveil.llm.secret_scan import PLAIN_KINDS, find_secrets
 from askveil.llm.top_k import is_finite, quantized, top_k
+from askveil.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from askveil.plans.sizing import spread
 from askveil.plans.staging import materialize
 from askveil.sources.folders import Scratch
 
-# DuckDB statements of two of the results, written independently of the operators.
+# The verdict, host and path of each rule that addresses are judged by, unless a table is given.
+EXAMPLE_URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
+
+# DuckDB statements of some of the results, written independently of the operators.
 NEAREST_EMBEDDINGS_SQL = """
 WITH vectors AS (
     SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
@@ -74,6 +84,22 @@ FROM split LEFT JOIN totals USING (doc_id)
 WHERE doc_id IS NOT NULL
 """
 
+URL_VERDICTS_SQL = """
+WITH addresses AS (
+    SELECT page_id, if(contains(url, '://'), substr(url, strpos(url, '://') + 3), '') AS rest,
+        regexp_extract(rest, '^[^?#]*') AS place, split_part(place, '/', 1) AS written,
+        translate(written, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        substr(place, length(written) + 1) AS path
+    FROM pages
+), rules (verdict, domain, prefix) AS (
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+        ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+)
+SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict
+FROM addresses LEFT JOIN rules ON suffix('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a folder."""
@@ -217,3 +243,38 @@ def balanced_shards(
         "virtual_slot",
         F.lit(store.version()).alias("map_version"),
     )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each long word of the documents, with the frequent spelling that it is one edit from."""
+    occurrences = spelling.word_occurrences(_documents(spark, data_dir))
+    return spelling.group_variants(spelling.count_words(occurrences))
+
+
+def url_verdicts(
+    spark: SparkSession, data_dir: str, rules: str | None = None, default: str = ALLOW
+) -> DataFrame:
+    """Whether each of the ``pages`` is allowed or blocked, and by which rule.
+
+    ``rules`` is a Parquet table of ``verdict``, ``host`` and ``path``.
+    """
+    listed = spark.read.parquet(rules) if rules else rule_table(spark, EXAMPLE_URL_RULES)
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, listed, default).drop("url")
+
+
+def training_triples(embeddings: DataFrame, anchor_step: int = 100, scale: int = 256) -> DataFrame:
+    """Quantize labelled vectors, and mine the hard negatives of every ``anchor_step``-th id."""
+    vectors = (
+        spread(embeddings.select("vec_id", "label", "embedding"), "vec_id")
+        .where(is_finite(F.col("embedding")))
+        .withColumn("embedding", quantized(F.col("embedding"), scale))
+    )
+    return mine_hard_negatives(vectors.where(F.col("vec_id") % anchor_step == 0), vectors)
+
+
+def hard_negatives(
+    spark: SparkSession, data_dir: str, anchor_step: int = 100, scale: int = 256
+) -> DataFrame:
+    """For every hundredth vector and five positives each, five negatives that score just below."""
+    return training_triples(read_corpus_table(spark, data_dir, "embeddings"), anchor_step, scale)

@@ -40,12 +40,13 @@ def digest(text: str) -> str:
     [
         (queries.nearest_embeddings, queries.NEAREST_EMBEDDINGS_SQL),
         (queries.benchmark_overlap, queries.BENCHMARK_OVERLAP_SQL),
+        (queries.url_verdicts, queries.URL_VERDICTS_SQL),
     ],
-    ids=["nearest_embeddings", "benchmark_overlap"],
+    ids=["nearest_embeddings", "benchmark_overlap", "url_verdicts"],
 )
 def test_results_match_their_sql(spark, sample_dir, query, statement):
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "embeddings"):
+        for name in ("documents", "benchmark", "embeddings", "pages"):
             connection.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
         expected = connection.sql(statement).to_arrow_table()
     result = query(spark, sample_dir)
