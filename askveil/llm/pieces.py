@@ -5,8 +5,7 @@ contraction; or the white space that is left over. No token crosses from one pie
 so a piece that recurs need not be encoded again.
 """
 
-import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +32,12 @@ class Splitter:
 
     def __init__(self, special_tokens: Collection[bytes]) -> None:
         self.reach = max(map(len, special_tokens), default=0) + _CONTEXT_BYTES
-        self._specials = [re.compile(re.escape(token)) for token in special_tokens]
+        self._specials = list(special_tokens)
         self._kinds = np.zeros(0x110000, np.uint8)
 
     def cuts(self, data: bytes, text_ends: np.ndarray) -> np.ndarray:
         """The offsets at which pieces begin or end in UTF-8 texts that lie back to back."""
-        found = [match.span() for special in self._specials for match in special.finditer(data)]
+        found = list(self._special_spans(data, text_ends))
         starts, ends = np.array(found, np.int64).reshape(-1, 2).T
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[np.concatenate([[0, len(data)], text_ends, starts, ends])] = True
@@ -49,6 +48,17 @@ class Splitter:
         is_cut[ranges(starts + 1, ends - starts - 1)] = False
         return np.flatnonzero(is_cut)
 
+    def _special_spans(self, data: bytes, text_ends: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where special tokens are spelled out within one text."""
+        for token in self._specials:
+            start = data.find(token)
+            while start >= 0:
+                end = start + len(token)
+                is_whole = text_ends.searchsorted(start, "right") == text_ends.searchsorted(end)
+                if is_whole:
+                    yield start, end
+                start = data.find(token, end if is_whole else start + 1)
+
     def _character_cuts(self, points: np.ndarray, is_end: np.ndarray) -> np.ndarray:
         kinds = self._kinds_of(points)
         is_blank = kinds == _BLANK

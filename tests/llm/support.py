@@ -4,6 +4,7 @@ import random
 import re
 from collections.abc import Sequence
 from functools import cache
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -39,6 +40,13 @@ def scrambled_texts(count: int, seed: int = 0) -> list[str]:
     return ["".join(chance.choices(_FRAGMENTS, k=chance.randrange(30))) for _ in range(count)]
 
 
+def split_special_tokens() -> list[str]:
+    """A special token cut in every way across three texts, of which the middle may be empty."""
+    token = "<|endoftext|>"
+    cuts = combinations_with_replacement(range(len(token) + 1), 2)
+    return [text for a, b in cuts for text in (f"ends {token[:a]}", token[a:b], f"{token[b:]} on")]
+
+
 def prose(words: int, seed: int, vocabulary: int = 5_000) -> str:
     chance = random.Random(seed)
     return " ".join(f"w{chance.randrange(vocabulary)}" for _ in range(words))

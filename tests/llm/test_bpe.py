@@ -14,7 +14,15 @@ from askveil.llm import bpe
 from askveil.llm.merges import MergeList, sufficient_lookahead
 from askveil.llm.pieces import PieceMemo
 from askveil.llm.vocabulary import ByteVocabulary, read_definition
-from tests.llm.support import ODD_TEXTS, documents, library, library_ids, prose, scrambled_texts
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    library,
+    library_ids,
+    prose,
+    scrambled_texts,
+    split_special_tokens,
+)
 from tests.support.tables import frame, plan_of, tuples
 
 
@@ -51,6 +59,13 @@ def test_ids_and_texts_are_those_of_the_library(vocabulary, chunk_bytes):
     assert codec.decode(ids).to_pylist() == texts
 
 
+@pytest.mark.parametrize("chunk_bytes", [3, 64, 1 << 20])
+def test_a_special_token_is_not_pieced_together_from_several_texts(vocabulary, chunk_bytes):
+    texts = split_special_tokens()
+    ids = bpe.Codec(vocabulary, chunk_bytes).encode(pa.array(texts))
+    assert ids.to_pylist() == [library_ids(text) for text in texts]
+
+
 @pytest.mark.parametrize("chunk_bytes", [1, 2, 7])
 def test_a_chunk_may_end_anywhere(vocabulary, chunk_bytes):
     texts = [*ODD_TEXTS[1:], "".join(scrambled_texts(25, seed=2)), *scrambled_texts(25, seed=3)]
