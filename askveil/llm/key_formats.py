@@ -30,9 +30,17 @@ _DER_LAYOUTS = {
     "encrypted_key": re.compile(r"\[d\[.*\]\]o"),
     "pkcs12_store": re.compile(r"3\[dt\](\[.*\])?"),
 }
-_MOST_NESTING = 16
+# How each of them begins: a sequence, and in it a small version or the algorithm's identifier.
+_DER_HEAD = re.compile(
+    rb"\x30(?:[\x25-\x7f]|\x81.|\x82..|\x83...)(?:\x02\x01[\x00-\x03]|\x30\x81?.\x06)", re.DOTALL
+)
 
 _OPENSSH_MARK = b"openssh-key-v1\0"
+# Ciphers that put a tag of 16 bytes after the private half of a key.
+_TAGGED_CIPHER = re.compile(rb".{4}[\w-]+-(?:gcm|poly1305)@", re.DOTALL)
+
+# Enough to tell whether a key with a declared size begins.
+HEAD_BYTES = len(_OPENSSH_MARK)
 
 # An OpenPGP secret-key packet's tag, its versions and its public-key algorithms (RFC 9580).
 _PGP_SECRET_KEY = 5
@@ -57,6 +65,16 @@ def key_kind(data: bytes) -> str | None:
     return _der_kind(data) or _openssh_kind(data) or _pgp_kind(data)
 
 
+def declared_size(head: bytes) -> int | None:
+    """The size that a key which begins like this claims, as far as these bytes tell."""
+    if _DER_HEAD.match(head):
+        return _der_extent(memoryview(head))[1]
+    if head.startswith(_OPENSSH_MARK):
+        has_tag = bool(_TAGGED_CIPHER.match(head, len(_OPENSSH_MARK)))
+        return _openssh_fields(head)[1] + 16 * has_tag
+    return None
+
+
 def token_kind(parts: list[bytes]) -> str | None:
     """The kind of JSON web token that these decoded parts make up, going by its header."""
     try:
@@ -73,7 +91,7 @@ def token_kind(parts: list[bytes]) -> str | None:
 
 
 def _der_kind(data: bytes) -> str | None:
-    outline = _der_outline(memoryview(data), 0) if data[:1] == bytes([_SEQUENCE]) else None
+    outline = _der_outline(memoryview(data)) if data[:1] == bytes([_SEQUENCE]) else None
     if outline is None or _der_extent(memoryview(data))[1] != len(data):
         return None
     fitting = (kind for kind, layout in _DER_LAYOUTS.items() if layout.fullmatch(outline[1:-1]))
@@ -89,35 +107,44 @@ def _der_extent(data: memoryview) -> tuple[int, int]:
     return start, start + int.from_bytes(data[2:start])
 
 
-def _der_outline(data: memoryview, depth: int) -> str | None:
-    """Elements in the notation of the layouts, if the lengths add up exactly at every level."""
-    outline = []
-    while data:
-        start, end = _der_extent(data)
-        if end > len(data) or depth > _MOST_NESTING:
-            return None
-        tag, content, data = data[0], data[start:end], data[end:]
-        is_nested = tag & 0x20
-        inner = _der_outline(content, depth + 1) if is_nested else ""
-        if inner is None:
+def _der_outline(data: memoryview) -> str | None:
+    """Elements in the notation of the layouts, if the lengths add up exactly at any depth."""
+    # For each element that is still open: its end, and whether the outline shows what it holds.
+    outline, enclosing, place = [], [(len(data), True)], 0
+    while place < len(data):
+        start, end = (place + offset for offset in _der_extent(data[place:]))
+        tag, (limit, is_shown) = data[place], enclosing[-1]
+        if end > limit:
             return None
-        letter = _TAG_LETTERS.get(tag, "x")
-        if letter == "i" and len(content) == 1 and content[0] < 10:
-            letter = str(content[0])
-        outline.append(f"[{inner}]" if tag == _SEQUENCE else letter)
+        letter = "[" if tag == _SEQUENCE else _TAG_LETTERS.get(tag, "x")
+        if letter == "i" and end - start == 1 and data[start] < 10:
+            letter = str(data[start])
+        outline.append(letter * is_shown)
+        if is_nested := tag & 0x20:
+            enclosing.append((end, is_shown and tag == _SEQUENCE))
+        place = start if is_nested else end
+        while len(enclosing) > 1 and place == enclosing[-1][0]:
+            outline.append("]" * enclosing.pop()[1])
     return "".join(outline)
 
 
-def _openssh_kind(data: bytes) -> str | None:
-    """The cipher, the key derivation and its options, a count of one, and both halves of a key."""
-    if not data.startswith(_OPENSSH_MARK):
-        return None
+def _openssh_fields(data: bytes) -> tuple[list[int], int]:
+    """The number before each field, and where the last one ends. Those not yet seen count as 0.
+
+    They are the cipher, the key derivation and its options, a count, and both halves of a key.
+    """
     place, numbers = len(_OPENSSH_MARK), []
     for is_length in (True, True, True, False, True, True):
-        numbers.append(int.from_bytes(data[place : place + 4]))
+        numbers.append(int.from_bytes(data[place : place + 4].ljust(4, b"\0")))
         place += 4 + numbers[-1] * is_length
-    # Authenticated ciphers put a tag of 16 bytes after the private half.
-    is_whole = len(data) - place in (0, 16)
+    return numbers, place
+
+
+def _openssh_kind(data: bytes) -> str | None:
+    if not data.startswith(_OPENSSH_MARK):
+        return None
+    numbers, end = _openssh_fields(data)
+    is_whole = len(data) - end in (0, 16)
     return "openssh_key" if is_whole and numbers[3] == 1 and numbers[5] else None
 
 

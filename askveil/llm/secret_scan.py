@@ -1,9 +1,13 @@
 """Finding secrets in whole texts, and cutting them out.
 
 Three plain patterns are reported as they match: a value assigned to a telling name, a cloud access
-key id and a long run of hex digits. Beyond those, each run of base64 or hex, also over several
-lines, is decoded and reported only if the bytes parse as a private key, or hold one in turn. A JSON
-web token is reported if its header parses and its signature has a size that fits.
+key id and a long run of hex digits. Anything else is decoded, and reported only if it parses:
+
+- Where base64 or hex begins like a DER or OpenSSH key, the key's own lengths say how many digits to
+  take. So it is found however it has been wrapped, quoted, escaped or spaced.
+- A block of base64 or hex lines may be a key of any kind, or text that holds one, to any depth of
+  encoding. Nothing marks the start of such a block but a line of 16 digits or more.
+- A JSON web token needs a header that parses and a signature of a size that fits.
 
 Every row gives one row, repeated or not, and nothing is shuffled. A null text has no secrets. Other
 columns pass through, except that one named like a new column is replaced.
@@ -19,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askveil.llm.key_formats import key_kind, token_kind
+from askveil.llm.key_formats import HEAD_BYTES, declared_size, key_kind, token_kind
 from askveil.llm.tasks import map_values, whole_text
 
 PLACEHOLDER = "[SECRET]"
@@ -35,24 +39,26 @@ PLAIN_KINDS = tuple(_PLAIN)
 
 # The shortest key encoding, an elliptic-curve key without parameters, has 39 bytes.
 _LEAST_KEY_BYTES = 39
-_MOST_WRAPPINGS = 3
-
-# Encoders wrap at 60 to 128 digits. A longer line is taken to be complete in itself.
-_WIDEST_WRAP = 128
 
 _DIGIT = "[A-Za-z0-9+/_-]"
-# A line break, also as it is escaped in JSON, with the next line's indentation.
-_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*+"
-_LINE = re.compile(rf"(?:{_BREAK})?({_DIGIT}+=*)")
+# What may stand between digits: an escaped or HTML line break, a joint between string literals, a
+# comment mark, or any character that is no digit.
+_GAP = r"""(?:\\[nr]|<br ?/?>|"\s*\+\s*"|\n[ \t]*// |[^A-Za-z0-9+/_=-])"""
+_LINE = re.compile(rf"{_GAP}*+({_DIGIT}+=*)")
 _ENCODED = re.compile(
-    rf"(?:(?<=\\n)|(?<!{_DIGIT})(?<!\\(?=n))){_DIGIT}{{24,}}+"
-    rf"(?:{_BREAK}{_DIGIT}{{24,}}+)*+(?:{_BREAK}(?!-----){_DIGIT}++)?={{0,2}}"
+    rf"(?:(?<=\\n)|(?<!{_DIGIT})(?<!\\(?=n))){_DIGIT}{{16,}}+"
+    rf"(?:{_GAP}++{_DIGIT}{{16,}}+)*+(?:{_GAP}++(?!-----){_DIGIT}++)?={{0,2}}"
 )
+# The first digits of a DER or OpenSSH key, in base64 and then in hex.
+_HEAD = rf"(?:M{_GAP}*[C-I]|b{_GAP}*3{_GAP}*B|(3{_GAP}*0{_GAP}*[2-8]|6{_GAP}*[fF]{_GAP}*7))"
+_KEY_START = re.compile(rf"(?=[Mb36])(?:(?<=\\n)|(?<![A-Za-z0-9])){_HEAD}")
+_NEXT_DIGITS = re.compile(rf"{_GAP}*+({_DIGIT}{{1,256}})")
+_PADDING = re.compile(rf"(?:{_GAP}*+=){{0,2}}")
 _HEX_DIGITS = re.compile(r"(?:0x)?((?:[0-9a-fA-F]{2})++)")
 _TOKEN = re.compile(r"(?a)(?<![\w-])e[wy][\w-]{14,}+(?:\.[\w-]*+){2,4}")
 
 # No text without one of these holds a secret, and Arrow finds them in a single linear pass.
-_WORTH_A_LOOK = rf"(?i:{_NAMES})|AKIA|{_DIGIT}{{16}}\.{_DIGIT}*\.{_DIGIT}|{_DIGIT}{{24}}"
+_WORTH_A_LOOK = rf"(?i:{_NAMES})|AKIA|{_DIGIT}{{16}}|(?:^|\\n|[^A-Za-z0-9]){_HEAD}"
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
@@ -70,7 +76,7 @@ def spans_in(text: str, with_names: bool = True) -> list[Span]:
 
     The span of an assignment starts at its name, or without ``with_names`` at its value.
     """
-    spans = [*_plain_spans(text, with_names), *_confirmed_spans(text, 0)]
+    spans = [*_plain_spans(text, with_names), *_confirmed_spans(text)]
     return sorted(spans, key=lambda span: span.start)
 
 
@@ -91,11 +97,37 @@ def _plain_spans(text: str, with_names: bool) -> Iterator[Span]:
                 yield Span(kind, *match.span(0 if with_names else match.lastindex))
 
 
-def _confirmed_spans(text: str, wrappings: int) -> Iterator[Span]:
+def _confirmed_spans(text: str) -> Iterator[Span]:
     yield from _token_spans(text)
+    done = 0
     for run in _ENCODED.finditer(text):
         for lines in _blocks(list(_LINE.finditer(text, *run.span()))):
-            yield from _block_spans(lines, wrappings)
+            for span in _block_spans(lines):
+                yield from _declared_spans(text, done, span.start)
+                yield span
+                done = span.end
+    yield from _declared_spans(text, done, len(text))
+
+
+def _declared_spans(text: str, start: int, end: int) -> Iterator[Span]:
+    """The keys that begin in a part of the text, each read for as long as it says that it is."""
+    while head := _KEY_START.search(text, start, end):
+        start, is_hex, data, size = head.start() + 1, bool(head[1]), b"", HEAD_BYTES
+        while size and size > len(data):
+            data, stop = _read_bytes(text, head.start(), size, is_hex)
+            size = declared_size(data)
+        if size and (kind := key_kind(data)):
+            start = stop if is_hex or size % 3 == 0 else _PADDING.match(text, stop).end()
+            yield Span(kind, head.start(), start)
+
+
+def _read_bytes(text: str, place: int, size: int, is_hex: bool) -> tuple[bytes, int]:
+    """So many bytes from digits with any gaps, and where they end; none if the digits run out."""
+    parts, missing = [], 2 * size if is_hex else -(-4 * size // 3)
+    while 0 < missing <= len(text) - place and (found := _NEXT_DIGITS.match(text, place)):
+        parts.append(found[1][:missing])
+        place, missing = found.start(1) + len(parts[-1]), missing - len(parts[-1])
+    return b"" if missing else _decoded("".join(parts)), place
 
 
 def _token_spans(text: str) -> Iterator[Span]:
@@ -112,33 +144,35 @@ def _blocks(lines: list[re.Match]) -> Iterator[list[re.Match]]:
     """Group lines as an encoder wraps them: some of one width, and then perhaps a shorter one."""
     block: list[re.Match] = []
     for line in lines:
-        if block and not len(line[1]) <= len(block[-1][1]) == len(block[0][1]) <= _WIDEST_WRAP:
+        if block and not len(line[1]) <= len(block[-1][1]) == len(block[0][1]):
             yield block
             block = []
         block.append(line)
     yield block
 
 
-def _block_spans(lines: list[re.Match], wrappings: int) -> list[Span]:
-    """Try all lines, all but the last, which may be the next word, and then each on its own."""
-    whole = _encoded_span(lines, wrappings)
-    if not whole and len(lines) > 2:
-        whole = _encoded_span(lines[:-1], wrappings)
-    if whole or len(lines) == 1:
-        return [whole] if whole else []
-    return [span for line in lines if (span := _encoded_span([line], wrappings))]
+def _block_spans(lines: list[re.Match]) -> list[Span]:
+    """Read the lines as one, with or without the last, which may be the next word, or else singly.
+
+    Only one reading is searched for a key within, so the work is linear at any depth of encoding.
+    """
+    is_padded = sum(len(line[1]) for line in lines) % 4 == 0
+    readings = [lines, lines[:-1]] if is_padded or len(lines) > 2 else [lines[:-1], lines]
+    for taken in filter(None, readings):
+        data = _decoded("".join(line[1] for line in taken))
+        if len(data) >= _LEAST_KEY_BYTES and ((kind := key_kind(data)) or _is_text(data)):
+            kind = kind or next((span.kind for span in _confirmed_spans(data.decode())), None)
+            return [Span(kind, taken[0].start(1), taken[-1].end(1))] if kind else []
+    return [span for line in lines for span in _block_spans([line])] if len(lines) > 1 else []
+
+
+def _is_text(data: bytes) -> bool:
+    return data.isascii() or data.decode(errors="replace").encode() == data
 
 
-def _encoded_span(lines: list[re.Match], wrappings: int) -> Span | None:
-    digits = "".join(line[1] for line in lines)
+def _decoded(digits: str) -> bytes:
     as_hex = _HEX_DIGITS.fullmatch(digits)
-    data = bytes.fromhex(as_hex[1]) if as_hex else _from_base64(digits)
-    if len(data) < _LEAST_KEY_BYTES:
-        return None
-    kind = key_kind(data)
-    if not kind and data.isascii() and wrappings < _MOST_WRAPPINGS:
-        kind = next((span.kind for span in _confirmed_spans(data.decode(), wrappings + 1)), None)
-    return Span(kind, lines[0].start(1), lines[-1].end(1)) if kind else None
+    return bytes.fromhex(as_hex[1]) if as_hex else _from_base64(digits)
 
 
 def _from_base64(digits: str) -> bytes:

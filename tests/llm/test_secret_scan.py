@@ -5,11 +5,13 @@ import json
 import random
 import re
 import textwrap
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
 
 from askveil.llm.key_formats import key_kind
+from askveil.llm.queries import secret_findings
 from askveil.llm.secret_scan import PLAIN_KINDS, find_secrets, redact_secrets, spans_in
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support.tables import tuples
@@ -33,8 +35,8 @@ def sized(content: bytes) -> bytes:
     return len(content).to_bytes(4) + content
 
 
-def armored(content: bytes, line_break: str = "\n") -> str:
-    lines = textwrap.wrap(base64.b64encode(content).decode(), 64, break_on_hyphens=False)
+def armored(content: bytes, line_break: str = "\n", width: int = 64) -> str:
+    lines = textwrap.wrap(base64.b64encode(content).decode(), width, break_on_hyphens=False)
     return line_break.join(["-----BEGIN TEST-----", *lines, "-----END TEST-----"])
 
 
@@ -75,6 +77,38 @@ def test_a_key_is_found_in_every_encoding(kind):
         assert confirmed(text) == [(kind, line_break.join(text.split(line_break)[1:-1]))]
 
 
+@pytest.mark.parametrize("kind", KEYS)
+@pytest.mark.parametrize("gap", [" ", "\n> ", " \n", "\n# ", "<br>", '\\n" +\n  "', "\n\n"])
+def test_a_key_is_found_however_its_lines_are_laid_out(kind, gap):
+    for width in (*((1, 3, 7) if kind != "pgp_key" else ()), 16, 20, 64, 132):
+        text = armored(KEYS[kind], gap, width)
+        ((found, digits),) = confirmed(text)
+        assert found == kind
+        assert digits.replace(gap, "").rstrip("=") == b64_digits(KEYS[kind])
+
+
+def b64_digits(content: bytes) -> str:
+    return base64.b64encode(content).decode().rstrip("=")
+
+
+def test_the_query_confirms_keys_in_scraped_and_much_encoded_forms(spark, tmp_path):
+    key = KEYS["rsa_key"]
+    bodies = [armored(key, "\n", 132), armored(key, "\n", 20), armored(key, "\n", 5)]
+    bodies += [armored(key, gap) for gap in (" ", "\n> ", " \n")]
+    bodies.append(reduce(lambda text, _: armored(text.encode()), range(12), armored(key)))
+    bodies = [text[20:-18].strip(" \n>") for text in bodies] + [key.hex(":")]
+    docs = documents(spark, [f"é: {body}." for body in bodies])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = secret_findings(spark, str(tmp_path)).select("doc_id", "n_confirmed", "spans")
+    assert tuples(found) == [(n, 1, f"rsa_key:3:{3 + len(body)}") for n, body in enumerate(bodies)]
+
+
+def test_deep_nesting_and_deep_encoding_are_followed_to_the_end():
+    nested = reduce(lambda inner, _: der(0x30, inner), range(3_000), OCTETS)
+    assert key_kind(der(0x30, der(0x30, ALGORITHM, nested), OCTETS)) == "encrypted_key"
+    assert confirmed(reduce(lambda text, _: armored(text.encode()), range(25), "no key")) == []
+
+
 @pytest.mark.parametrize("kind", KEYS)
 def test_a_key_whose_lengths_do_not_add_up_is_none(kind):
     assert key_kind(KEYS[kind][:-1]) is key_kind(KEYS[kind] + b"\0") is None
