@@ -217,21 +217,28 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(
-    spark: SparkSession, data_dir: str, shards: int = 16, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    shards: int = 16,
+    output: str | None = None,
+    split_oversized: bool = True,
 ) -> DataFrame:
     """Each document's shard, of 16 with nearly equal bytes, and its ``slot``: its position there.
 
     The slot map is stored in ``output``. If one is there already, it is rebalanced as a new
     version. ``grown_shard`` is null, as a shard follows from that map and not from the id alone.
+    Equal texts share a shard, except for the rows marked ``is_split``: with ``split_oversized``,
+    those of a group that is larger than a shard.
     """
     text_crc32 = F.crc32(F.ifnull("text", F.lit(""))).alias("text_crc32")
     docs = sharding.measured(read_corpus_table(spark, data_dir, "documents"))
     records = materialize(docs.select("doc_id", "size", "text_hash", text_crc32))
     store = sharding.SlotMapStore(spark, output or Scratch(spark, "slots").path)
+    splitting = {"split_oversized": split_oversized}
     if store.version():
-        store.save(sharding.rebalance(records, store.load(), shards))
+        store.save(sharding.rebalance(records, store.load(), shards, **splitting))
     else:
-        store.save(sharding.plan_shards(records, shards))
+        store.save(sharding.plan_shards(records, shards, **splitting))
     return sharding.with_position(store.load().assign(records)).select(
         "doc_id",
         "size",
@@ -241,6 +248,7 @@ def balanced_shards(
         F.col("position").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
+        "is_split",
         F.lit(store.version()).alias("map_version"),
     )
 

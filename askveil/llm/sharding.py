@@ -5,8 +5,9 @@ slot. Balancing looks only at the bytes per slot. Rebalancing, after the data ha
 another number of shards, edits a few entries of the map, and all other records stay where they are.
 
 Equal texts share a slot, so that a shard holds all copies of its texts. If the copies of one text
-are larger than a whole shard should be, the map marks that text as scattered, and they go to the
-slots that their ids hash to instead.
+are larger than a whole shard should be, they cannot both stay together and leave the shards even.
+``split_oversized`` chooses: with it the map marks that text as scattered, its copies go to the
+slots that their ids hash to, and their rows say so. Without it no group is ever split.
 """
 
 import heapq
@@ -60,15 +61,16 @@ class SlotMap:
     scattered: frozenset[int] = frozenset()
 
     def assign(self, records: DataFrame) -> DataFrame:
-        """Add ``virtual_slot`` and ``shard`` to ``measured`` records, without any shuffle.
+        """Add ``virtual_slot``, ``shard`` and ``is_split`` to ``measured`` records, unshuffled.
 
         Repeated rows go to the same place, and a null ``doc_id`` hashes like any other value.
         """
         slots = len(self.shard_of_slot)
         by_text = F.pmod("text_hash", slots).cast("int")
         by_id = F.pmod(F.xxhash64("doc_id", "text_hash"), slots).cast("int")
-        slot = F.when(F.col("text_hash").isin(sorted(self.scattered)), by_id).otherwise(by_text)
-        placed = records.withColumn("virtual_slot", slot)
+        is_split = F.col("text_hash").isin(sorted(self.scattered))
+        slot = F.when(is_split, by_id).otherwise(by_text)
+        placed = records.withColumns({"virtual_slot": slot, "is_split": is_split})
         return placed.withColumn("shard", _entry(self.shard_of_slot, F.col("virtual_slot")))
 
     def moves_from(self, earlier: "SlotMap") -> dict[int, tuple[int, int]]:
@@ -77,19 +79,26 @@ class SlotMap:
         return {slot: (old, new) for slot, (old, new) in pairs if old != new}
 
 
-def plan_shards(records: DataFrame, shards: int, slots: int = SLOTS) -> SlotMap:
+def plan_shards(
+    records: DataFrame, shards: int, slots: int = SLOTS, *, split_oversized: bool = True
+) -> SlotMap:
     """A first map for ``measured`` records: the largest slot left goes to the smallest shard.
 
     Slots without records, such as all slots of an empty table, are dealt out in turn.
     """
     _check_counts(shards, slots)
     in_turn = SlotMap(shards, tuple(slot % shards for slot in range(slots)))
-    in_turn, sizes = _weigh(records, in_turn)
+    in_turn, sizes = _weigh(records, in_turn, split_oversized)
     return replace(in_turn, shard_of_slot=tuple(_place([None] * slots, sizes, shards)))
 
 
 def rebalance(
-    records: DataFrame, current: SlotMap, shards: int | None = None, tolerance: float = TOLERANCE
+    records: DataFrame,
+    current: SlotMap,
+    shards: int | None = None,
+    tolerance: float = TOLERANCE,
+    *,
+    split_oversized: bool = True,
 ) -> SlotMap:
     """Edit a map so that it balances these ``measured`` records, moving few slots.
 
@@ -99,10 +108,11 @@ def rebalance(
         shards: The new number of shards, if it changes. The highest ones are added or given up.
         tolerance: The gap between the largest and the smallest shard that is left alone, as a share
             of the mean.
+        split_oversized: Whether a group of copies that is larger than a shard may be split.
     """
     shards = current.shards if shards is None else shards
     _check_counts(shards, len(current.shard_of_slot))
-    resized, sizes = _weigh(records, replace(current, shards=shards))
+    resized, sizes = _weigh(records, replace(current, shards=shards), split_oversized)
     kept = [shard if shard < shards else None for shard in current.shard_of_slot]
     owners = _level(_place(kept, sizes, shards), sizes, shards, tolerance * sum(sizes) / shards)
     return replace(resized, shard_of_slot=tuple(owners))
@@ -113,12 +123,13 @@ def _check_counts(shards: int, slots: int) -> None:
         raise ValueError(f"expected 1 <= shards <= slots <= {MOST_SLOTS}")
 
 
-def _weigh(records: DataFrame, slot_map: SlotMap) -> tuple[SlotMap, list[int]]:
+def _weigh(records: DataFrame, slot_map: SlotMap, may_split: bool) -> tuple[SlotMap, list[int]]:
     """The map with oversized groups of copies scattered, and the bytes in each slot after that."""
+    slot_map = slot_map if may_split else replace(slot_map, scattered=frozenset())
     sizes = _slot_sizes(records, slot_map)
     fair_share = sum(sizes) / slot_map.shards
     crowded = [slot for slot, size in enumerate(sizes) if size > fair_share]
-    if not crowded:
+    if not (crowded and may_split):
         return slot_map, sizes
     # There are fewer such groups than shards, as each is larger than a shard's share.
     suspects = slot_map.assign(records).where(F.col("virtual_slot").isin(crowded))

@@ -34,6 +34,32 @@ def test_bytes_are_balanced_and_only_an_oversized_group_is_split(records):
     assert not [step for step in ("Exchange", "Python", "Arrow") if step in plan]
 
 
+def test_split_rows_are_marked_and_splitting_can_be_forbidden(records):
+    split = plan_shards(records, 16)
+    assert tuples(split.assign(records).where("is_split").groupBy("text").count()) == [
+        ("x" * 200, 4_000)
+    ]
+    whole = rebalance(records, split, split_oversized=False).assign(records)
+    assert whole.select("text", "shard").distinct().count() == whole[["text"]].distinct().count()
+    assert whole.where("is_split").count() == 0
+
+
+def test_shards_and_positions_are_those_of_a_plain_greedy_placement(records):
+    rows, slot_sizes = tuples(records.select("doc_id", "size", "text_hash")), Counter()
+    for _, size, text_hash in rows:
+        slot_sizes[text_hash % 64] += size
+    loads, shard_of = [0] * 5, {}
+    for slot in sorted(slot_sizes, key=lambda slot: (-slot_sizes[slot], slot)):
+        shard_of[slot] = loads.index(min(loads))
+        loads[shard_of[slot]] += slot_sizes[slot]
+    expected, filled = [], Counter()
+    for slot, doc_id in sorted((text_hash % 64, doc_id) for doc_id, _, text_hash in rows):
+        expected.append((doc_id, shard_of[slot], filled[shard_of[slot]]))
+        filled[shard_of[slot]] += 1
+    placed = with_position(plan_shards(records, 5, 64, split_oversized=False).assign(records))
+    assert tuples(placed.select("doc_id", "shard", "position")) == sorted(expected)
+
+
 @pytest.mark.parametrize("shards", [15, 17])
 def test_another_shard_count_moves_little_more_than_it_must(records, shards):
     before = plan_shards(records, 16)
