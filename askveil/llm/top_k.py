@@ -1,9 +1,13 @@
 """Exact search for the highest inner products.
 
-Queries are hashed into blocks and candidates into shards, both of bounded size, and each block
-meets each shard in one tile. A tile is a matrix product followed by a partial selection, and gives
-one short list per query. The lists are then merged in a tree of bounded fan-in. Neither side is
-collected or broadcast, so both may be of any size.
+Candidates are hashed into shards of bounded size, which moves each of them once. The queries are
+written to the shared folder and streamed past every shard in blocks. A tile is the matrix product
+of a block and a shard, followed by a partial selection, and gives one short list per query. The
+lists are then merged in a tree of bounded fan-in. Neither side is collected or broadcast.
+
+The shards are searched in waves that grow by the fan-in. After the first, a tile gives out only
+what beats a query's list so far. So the entries shuffled for a query grow with the logarithm of the
+number of candidates; only the arithmetic is quadratic.
 """
 
 import math
@@ -15,17 +19,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from askveil.llm.ragged import list_array, list_parts, offsets_of
-from askveil.llm.tasks import in_groups
+from askveil.llm.ragged import list_array, offsets_of, padded_matrix
+from askveil.llm.tasks import SharedBlocks, in_groups
+from askveil.plans.staging import materialize
 from askveil.plans.tasks import Batches, map_batches
 
 QUERY_BLOCK_ROWS = 4_096
 SHARD_ROWS = 8_192
 FAN_IN = 32
+MOST_TASKS = 16_384
 
 # The most scores that a task holds at a time.
 PRODUCT_CELLS = 1 << 21
 
+_SHARD_ORDER = ("shard", "vec_id", "embedding")
 _LONG = np.iinfo(np.int64)
 
 
@@ -62,7 +69,7 @@ def top_k(
         candidates: Likewise.
         k: The length of each query's list.
         skip_own_id: Leave out the candidate that has the query's id.
-        query_block_rows: The mean number of queries in a tile.
+        query_block_rows: The queries that a task holds at a time.
         shard_rows: The mean number of candidates in a tile.
         fan_in: The most lists that are merged at once.
 
@@ -74,25 +81,32 @@ def top_k(
     types = (side.schema["embedding"].dataType.elementType for side in (queries, candidates))
     number = "bigint" if all(isinstance(each, IntegralType) for each in types) else "double"
     queries, candidates = _usable(queries, number), _usable(candidates, number)
-    blocks = max(1, math.ceil(queries.count() / query_block_rows))
-    shards = max(1, math.ceil(candidates.count() / shard_rows))
-
-    rows = _dealt(queries, "block", blocks, "shard", shards).withColumn("is_query", F.lit(True))
-    rows = rows.unionByName(
-        _dealt(candidates, "shard", shards, "block", blocks).withColumn("is_query", F.lit(False))
+    queries = queries.groupBy(F.col("vec_id").alias("query_id")).agg(
+        F.min("embedding").alias("embedding")
     )
-    tiles = rows.repartition("block", "shard").sortWithinPartitions(
-        "block", "shard", "vec_id", "embedding"
-    )
-
-    def search_tiles(batches: Batches) -> Batches:
-        for tile in in_groups(batches, ["block", "shard"]):
-            yield from _search_tile(tile, k, skip_own_id)
-
+    shards = max(1, math.ceil(candidates.count() / shard_rows))
+    candidates = candidates.withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards).cast("int"))
     schema = f"query_id bigint, shard int, best array<struct<score: {number}, vec_id: bigint>>"
-    lists = map_batches(tiles, search_tiles, schema)
-    while shards > 1:
-        lists, shards = _merge_level(lists, k, fan_in), math.ceil(shards / fan_in)
+
+    def search(asking: DataFrame, first: int, end: int) -> DataFrame:
+        blocks = SharedBlocks.of(asking, query_block_rows)
+
+        def search_shards(batches: Batches) -> Batches:
+            for shard in in_groups(batches, ["shard"]):
+                yield from _search_shard(shard, blocks, k, skip_own_id)
+
+        wave = candidates.where(F.col("shard").between(first, end - 1))
+        tasks = min(end - first, MOST_TASKS)
+        dealt = wave.repartitionById(tasks, F.pmod("shard", tasks))
+        return map_batches(dealt.sortWithinPartitions(*_SHARD_ORDER), search_shards, schema)
+
+    searched = min(shards, fan_in)
+    lists = _merge_tree(search(queries, 0, searched), searched, k, fan_in)
+    while searched < shards:
+        lists, end = materialize(lists), min(shards, searched * fan_in)
+        bars = lists.select("query_id", F.get("best", k - 1).alias("bar"))
+        better = search(queries.join(bars, "query_id", "left"), searched, end)
+        lists, searched = _merge_tree(lists.union(better), end, k, fan_in), end
     return lists.select("query_id", F.posexplode("best").alias("place", "hit")).select(
         "query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", "hit.score"
     )
@@ -104,13 +118,10 @@ def _usable(vectors: DataFrame, number: str) -> DataFrame:
     )
 
 
-def _dealt(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """Put each vector in one part of its own side, with a copy for each part of the other."""
-    return vectors.select(
-        "*",
-        F.pmod(F.xxhash64("vec_id"), own_count).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
-    )
+def _merge_tree(lists: DataFrame, shards: int, k: int, fan_in: int) -> DataFrame:
+    while shards > 1:
+        lists, shards = _merge_level(lists, k, fan_in), math.ceil(shards / fan_in)
+    return lists
 
 
 def _merge_level(lists: DataFrame, k: int, fan_in: int) -> DataFrame:
@@ -125,45 +136,42 @@ def _merge_level(lists: DataFrame, k: int, fan_in: int) -> DataFrame:
     return lists.groupBy("query_id", parent).agg(merged.alias("best"))
 
 
-def _search_tile(tile: pa.RecordBatch, k: int, skip_own_id: bool) -> Batches:
-    width = pc.max(tile["embedding"].value_lengths()).as_py()
-    query_ids, queries = _matrix(tile.filter(tile["is_query"]), width)
-    ids, candidates = _matrix(tile.filter(pc.invert(tile["is_query"])), width)
-    if not len(ids):
-        return
-    score_type = queries.dtype
-    queries, candidates = _as_exact_factors(queries, candidates)
+def _search_shard(
+    shard: pa.RecordBatch, blocks: SharedBlocks, k: int, skip_own_id: bool
+) -> Batches:
+    ids, firsts = np.unique(shard["vec_id"].to_numpy(), return_index=True)
+    vectors = padded_matrix(shard["embedding"].take(firsts))
     step = max(1, PRODUCT_CELLS // len(ids))
-    for start in range(0, len(query_ids), step):
-        asking = query_ids[start : start + step]
-        scores = queries[start : start + step] @ candidates.T
-        if scores.dtype == object:
-            scores = scores.clip(-_LONG.max, _LONG.max).astype(np.int64)
-        elif score_type.kind == "f":
-            scores[np.isnan(scores)] = -np.inf
-        columns = _best_columns(scores, k + skip_own_id)
-        is_kept = (ids[columns] != asking[:, None]) | (not skip_own_id)
-        is_kept &= is_kept.cumsum(axis=1) <= k
-        best_scores = np.take_along_axis(scores, columns, axis=1).astype(score_type)
-        hits = pa.StructArray.from_arrays(
-            [best_scores[is_kept], ids[columns][is_kept]], ["score", "vec_id"]
-        )
-        yield pa.record_batch(
-            {
-                "query_id": asking,
-                "shard": pa.repeat(tile["shard"][0], len(asking)),
-                "best": list_array(hits, offsets_of(is_kept.sum(axis=1))),
-            }
-        )
-
-
-def _matrix(rows: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, and the first vector of each."""
-    ids, firsts = np.unique(rows["vec_id"].to_numpy(), return_index=True)
-    values, offsets = list_parts(rows["embedding"].take(firsts))
-    matrix = np.zeros((len(ids), width), values.dtype)
-    matrix[np.arange(width) < np.diff(offsets)[:, None]] = values
-    return ids, matrix
+    for block in blocks:
+        for tile in (block[start : start + step] for start in range(0, len(block), step)):
+            best = _best_of_tile(tile, ids, vectors, k, skip_own_id)
+            number = pa.repeat(shard["shard"][0], len(tile))
+            lists = pa.record_batch({"query_id": tile["query_id"], "shard": number, "best": best})
+            yield lists.filter(pc.greater(best.value_lengths(), 0))
+
+
+def _best_of_tile(
+    tile: pa.RecordBatch, ids: np.ndarray, vectors: np.ndarray, k: int, skip_own_id: bool
+) -> pa.ListArray:
+    """Each query's best candidates, less those that do not beat its ``bar``, if it has one."""
+    queries = padded_matrix(tile["embedding"])
+    width = min(queries.shape[1], vectors.shape[1])
+    queries, candidates = _as_exact_factors(queries[:, :width], vectors[:, :width])
+    scores = queries @ candidates.T
+    if scores.dtype == object:
+        scores = scores.clip(-_LONG.max, _LONG.max).astype(np.int64)
+    elif vectors.dtype.kind == "f":
+        scores[np.isnan(scores)] = -np.inf
+    columns = _best_columns(scores, k + skip_own_id)
+    scores, ids = np.take_along_axis(scores, columns, axis=1).astype(vectors.dtype), ids[columns]
+    is_kept = (ids != tile["query_id"].to_numpy()[:, None]) | (not skip_own_id)
+    is_kept &= is_kept.cumsum(axis=1) <= k
+    if "bar" in tile.column_names:
+        rows = np.flatnonzero(tile["bar"].is_valid())
+        least, last_id = (part.to_numpy()[:, None] for part in tile["bar"].take(rows).flatten())
+        is_kept[rows] &= (scores[rows] > least) | ((scores[rows] == least) & (ids[rows] < last_id))
+    hits = pa.StructArray.from_arrays([scores[is_kept], ids[is_kept]], ["score", "vec_id"])
+    return list_array(hits, offsets_of(is_kept.sum(axis=1)))
 
 
 def _as_exact_factors(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
