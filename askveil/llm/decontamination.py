@@ -4,7 +4,7 @@ A window is any ten consecutive words of a benchmark item, or the whole of a sho
 cuts its documents into shards, builds an FM-index over a shard's words, searches it for all windows
 and merges the occurrences into removal spans. The documents are never shuffled. The benchmark is
 written to the shared checkpoint folder in blocks that tasks read one by one, so it may be of any
-size too.
+size too. A larger benchmark gets larger shards, so that it is gone through less often.
 
 Every document gives one row, repeated or not, and no window matches across two. A null text has no
 words, so such an item has no windows. Items that share an id count as one, and an item with a null
@@ -33,7 +33,7 @@ from askveil.plans.staging import materialize
 from askveil.plans.tasks import open_file_system
 
 WINDOW_WORDS = 10
-SHARD_BYTES = RUN_BYTES
+MOST_SHARD_BYTES = 12 << 20
 BENCHMARK_BLOCK_BYTES = 8 << 20
 
 _SEPARATOR, _FIRST_WORD = 1, 2
@@ -68,7 +68,7 @@ def find_overlap(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
 ) -> DataFrame:
     """Add what each ``text`` shares with a benchmark.
@@ -77,21 +77,21 @@ def find_overlap(
         docs: Rows with a ``text``.
         benchmark: Rows of ``item_id`` and ``text``.
         window: The words in a window.
-        shard_bytes: The text in one index, which takes some 30 times that while it is built. Every
-            shard is searched for every window, so a large benchmark calls for large shards.
+        shard_bytes: The text in one index, which takes some 30 times that while it is built. By
+            default it is half the benchmark's size, but from 2 to 12 MB. It changes no result.
         block_bytes: The benchmark text that a task holds at a time.
 
     Returns:
         The rows with ``n_words``; ``n_hit``, the words inside any occurrence; the sorted
         ``item_ids`` that occur, as text; and the merged ``spans`` in code points, ends excluded.
     """
-    blocks = _shared_windows(benchmark, window, block_bytes)
+    blocks, fitting_bytes = _shared_windows(benchmark, window, block_bytes)
     findings = map_values(
         docs.sparkSession,
         whole_text(),
         lambda texts: _findings(texts, _search(texts, blocks())),
         ", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items()),
-        shard_bytes,
+        shard_bytes or fitting_bytes,
     )
     found = docs.withColumn("spans", findings)
     return found.withColumns({name: F.col("spans")[name] for name in _FINDINGS})
@@ -101,14 +101,14 @@ def remove_overlap(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
 ) -> DataFrame:
     """Put a line break for each span of ``find_overlap``, until no window is left in any ``text``.
 
     A document that loses all its words goes. Clean texts, null too, stay as they are.
     """
-    blocks = _shared_windows(benchmark, window, block_bytes)
+    blocks, fitting_bytes = _shared_windows(benchmark, window, block_bytes)
 
     def remainders(texts: pa.Array) -> pa.Array:
         """Null for a clean text, and empty for one of which no word remains."""
@@ -125,6 +125,7 @@ def remove_overlap(
             rows, texts = list(shortened), pa.array(shortened.values(), pa.string())
         return pa.array(cut, pa.string())
 
+    shard_bytes = shard_bytes or fitting_bytes
     remainder = map_values(docs.sparkSession, whole_text(), remainders, "string", shard_bytes)
     both = docs.withColumn("text", F.struct(remainder.alias("cut"), F.col("text").alias("whole")))
     kept = both.where(~F.col("text.cut").eqNullSafe(""))
@@ -133,15 +134,16 @@ def remove_overlap(
 
 def _shared_windows(
     benchmark: DataFrame, window: int, block_bytes: int
-) -> Callable[[], Iterator[_Windows]]:
-    """Store the benchmark in blocks, and return what a task calls to go through them."""
+) -> tuple[Callable[[], Iterator[_Windows]], int]:
+    """Store the benchmark in blocks; return how a task goes through them, and a shard size."""
     if window < 1:
         raise ValueError("a window needs at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     (size,) = items.agg(F.sum(F.octet_length("text"))).first()
     stored = materialize(items.repartition(math.ceil((size or 1) / block_bytes)))
     files = [unquote(uri) for uri in stored.inputFiles()]
-    return lambda: (_read_windows(file, window) for file in files)
+    shard_bytes = min(max(RUN_BYTES, (size or 0) // 2), MOST_SHARD_BYTES)
+    return lambda: (_read_windows(file, window) for file in files), shard_bytes
 
 
 @lru_cache(maxsize=1)
@@ -174,11 +176,13 @@ def _search(texts: pa.Array, blocks: Iterable[_Windows]) -> _Overlap:
     for block in blocks:
         known = pc.index_in(block.words.dictionary, numbered.dictionary).fill_null(-_FIRST_WORD)
         wanted = known.to_numpy()[block.words.indices] + _FIRST_WORD
-        lows, counts = index.search(wanted, block.starts, block.lengths)
-        found = np.flatnonzero(counts)
+        searched = _promising(index, wanted, block)
+        lengths = block.lengths[searched]
+        lows, counts = index.search(wanted, block.starts[searched], lengths)
+        found = searched[counts > 0]
 
         # Equal windows, as in items made from one template, are located once.
-        phrases = np.column_stack([lows, counts, block.lengths])[found]
+        phrases = np.column_stack([lows, counts, lengths])[counts > 0]
         phrases, phrase_of_window = np.unique(phrases, axis=0, return_inverse=True)
         lows, counts, lengths = phrases.T
         positions = index.locate(ranges(lows, counts))
@@ -191,6 +195,20 @@ def _search(texts: pa.Array, blocks: Iterable[_Windows]) -> _Overlap:
     return _Overlap(words, *_merged(longest_hit, words.offsets), named)
 
 
+def _promising(index: FMIndex, words: np.ndarray, block: _Windows) -> np.ndarray:
+    """The windows that may occur, found with a fraction of the searches that all would take.
+
+    Phrases of half a window are searched at such steps that each full window holds one of them.
+    """
+    full = int(block.lengths.max(initial=1))
+    size = (full + 1) // 2
+    step = full - size + 1
+    starts = np.arange(0, len(words) - size + 1, step)
+    _, counts = index.search(words, starts, np.full(len(starts), size))
+    held = np.append(counts, 0).take(-(-block.starts // step), mode="clip")
+    return np.flatnonzero((held > 0) | (block.lengths < full))
+
+
 def _paired(
     phrase_of_hit: np.ndarray, rows: np.ndarray, phrase_of_window: np.ndarray, items: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
