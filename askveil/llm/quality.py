@@ -105,5 +105,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows whose score is at least the threshold, with all their columns as they are."""
-    return docs.where(_score(docs, model) >= threshold)
+    """The rows whose score is at least the threshold, with all their columns as they are.
+
+    A text without any letter or digit goes, null too, as there is nothing in it to train on.
+    """
+    has_words = whole_text().rlike(r"[\p{L}\p{N}]")
+    return docs.where(has_words).where(_score(docs, model) >= threshold)

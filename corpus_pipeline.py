@@ -24,7 +24,7 @@ from askveil.sources.folders import Location, Scratch
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the folder's classifier accepts. A text without words gets the commoner label."""
+    """Keep what the folder's classifier accepts. A null text, or one without words, goes."""
     return keep_good(docs, quality_model(spark, sf_dir))
 
 
@@ -47,13 +47,16 @@ def redact_found_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's ``ids``, ``n_tokens``, and whether decoding them gives the text again.
 
-    A null text has no ids. Columns named like the new ones, or ``decoded``, do not come through.
+    A null text has no ids. A column that is named like a new one is replaced.
     """
-    checks = {
-        "n_tokens": F.size("ids").cast("bigint"),
-        "is_lossless": F.col("decoded") == whole_text(),
-    }
-    return bpe.round_trip(docs).withColumns(checks).drop("decoded")
+    row = (
+        F.col("row")
+        .withField("ids", F.col("ids"))
+        .withField("n_tokens", F.size("ids").cast("bigint"))
+        .withField("is_lossless", F.col("decoded") == whole_text())
+    )
+    coded = bpe.round_trip(docs.select("text", F.struct("*").alias("row")))
+    return coded.select(row.alias("row")).select("row.*")
 
 
 def _rewritten(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:

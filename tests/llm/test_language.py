@@ -1,5 +1,10 @@
 """Each kind of evidence on its own, and how they weigh against each other. Pages are made up."""
 
+import random
+from itertools import compress
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +70,41 @@ def test_a_page_without_text_goes_by_the_nearest_evidence(verdicts):
     assert all(verdicts[name]["text_language"] is None for name in expected)
 
 
+def test_every_posterior_is_that_of_bayes_rule_page_by_page(spark, profiles):
+    chance, names = random.Random(0), profiles.languages
+    words, hosts = " ".join(TEXTS.values()).split(), ["a.x.test", "b.x.test", "a.y.test", "a.z.fr"]
+    texts = [" ".join(chance.sample(words, chance.randrange(3))) for _ in range(80)]
+    pages = [(chance.choice(hosts), chance.choice([*names, "", ""])) for _ in texts]
+    by_text = np.exp(profiles.evidence(pa.array(texts)))
+    votes = [row / row.sum() * bool(text) for row, text in zip(by_text, texts, strict=True)]
+
+    def votes_of(ending: str = "", declared: str | None = None) -> np.ndarray:
+        fits = (host.endswith(ending) and declared in (None, tag) for host, tag in pages)
+        return sum(compress(votes, fits), np.zeros(3))
+
+    def shares(weights: np.ndarray) -> np.ndarray:
+        return weights / weights.sum(axis=0)
+
+    tags = np.array([votes_of(declared=name) for name in names]) + 5 * (0.9 * np.eye(3) + 0.1 / 3)
+    by_tag, crawl, expected = dict(zip(names, shares(tags))), shares(1 + votes_of()), []
+    for (host, tag), likelihood, own in zip(pages, by_text, votes, strict=True):
+        prior = 0.7 * np.eye(3)[names.index("fr")] + 0.3 * crawl if host[4:] == "fr" else crawl
+        for wider, narrower in ((host[3:], host[1:]), (host[1:], host)):
+            prior = shares(votes_of(wider) - votes_of(narrower) + 5 * prior)
+        prior = votes_of(host) - own + 5 * prior
+        expected.append(shares(likelihood * by_tag.get(tag, 1) * prior))
+
+    rows = [
+        (f"{n:02}", f"https://{host}/", f'<html lang="{tag}">{text}')
+        for n, ((host, tag), text) in enumerate(zip(pages, texts, strict=True))
+    ]
+    found = identify_languages(frame(spark, rows, PAGES), profiles)
+    assert [row[1:] for row in tuples(found.select("page_id", "language", "confidence"))] == [
+        (names[posterior.argmax()], pytest.approx(posterior.max(), rel=1e-4))
+        for posterior in expected
+    ]
+
+
 def test_a_long_text_outweighs_its_host_and_its_markup(verdicts):
     assert (verdicts["by text"]["declared"], verdicts["by text"]["language"]) == ("en", "de")
 

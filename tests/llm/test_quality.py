@@ -1,5 +1,8 @@
 """Word vectors, the network and the classifier that joins them."""
 
+from collections import defaultdict
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,6 +12,7 @@ from askveil.llm import word_vectors
 from askveil.llm.network import best_temperature, fit_calibrated, sigmoid
 from askveil.llm.quality import fit_quality, keep_good, score_quality
 from askveil.llm.word_vectors import DIMENSIONS, learn_word_vectors, pool
+from askveil.llm.words import words_and_marks
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support.tables import frame, tuples
 
@@ -66,7 +70,32 @@ def test_unseen_texts_are_told_apart_and_odd_rows_get_scores(spark):
     assert scores[:3] == [model.base_rate] * 3
     assert all(0 <= score <= 1 for score in scores)
     kept = keep_good(odd, model).select("doc_id", "score")
-    assert tuples(kept) == [(n, "clash") for n, score in enumerate(scores) if score >= 0.5]
+    with_words = list(enumerate(scores))[4:]
+    assert tuples(kept) == [(n, "clash") for n, score in with_words if score >= 0.5]
+
+
+def test_vectors_and_scores_are_those_of_plain_loops(spark):
+    texts = [*labelled_texts(range(24)), *ODD_TEXTS[3:]]
+    hashes = [words_and_marks(pa.array([text])).hashes().tolist() for text in texts]
+    sums = defaultdict(lambda: np.zeros(DIMENSIONS))
+    for left, right in (pair for words in hashes for pair in pairwise(words)):
+        for word, draws in ((right, left.to_bytes(8)[:2]), (left, right.to_bytes(8)[2:4])):
+            for draw in draws:
+                sums[word % word_vectors.ROWS][draw % DIMENSIONS] += -1 if draw > 127 else 1
+
+    def features(words: list[int]) -> list[float]:
+        rows = (sums[word % word_vectors.ROWS] for word in words)
+        vectors, n = [row / max(np.linalg.norm(row), 1) for row in rows], len(words)
+        length = np.linalg.norm(sum(vectors))
+        near = [sum(map(np.dot, vectors, vectors[gap:])) / max(n - gap, 1) for gap in (1, 2)]
+        any_two = max(length**2 - n, 0) / max(n * (n - 1), 1)
+        return [*sum(vectors) / max(length, 1), *near, any_two, n**-0.5]
+
+    docs, labels = documents(spark, texts), [(n, int(n % 4 > 0)) for n in range(24)]
+    model = fit_quality(docs, frame(spark, labels, LABELS))
+    expected = model.network.probabilities(np.array([features(words) for words in hashes]))
+    scores = [score for _, score in tuples(score_quality(docs, model).select("doc_id", "score"))]
+    assert scores == pytest.approx(expected, abs=1e-3)
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(0, 1), (1, 1)], 0.75)])

@@ -17,7 +17,7 @@ from askveil.llm import queries
 from askveil.llm.__main__ import main
 from askveil.llm.decontamination import find_overlap
 from askveil.llm.secret_scan import spans_in
-from tests.llm.support import ODD_TEXTS, library_ids
+from tests.llm.support import ODD_TEXTS, documents, library_ids, split_special_tokens
 from tests.llm.test_jaccard import expected_classes
 from tests.support.tables import assert_same_rows, dicts, frame, read_rows, tuples
 
@@ -154,9 +154,30 @@ def test_each_stage_copes_with_odd_rows_and_with_none(spark, sample_dir, texts,
     rows = [{"doc_id": n, "text": text} for n, text in enumerate([*ODD_TEXTS, *texts[:20]])]
     schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
     clashes = {column: F.lit("x") for column in ("row", "score", "spans", "class_id", "a.b")}
+    clashes["decoded"] = F.lit("x")
     docs = frame(spark, [*rows, *rows, {"text": texts[20]}, {}], schema).withColumns(clashes)
     result = stage(spark, docs, sample_dir)
     assert result.dtypes[: len(docs.columns)] == docs.dtypes
     assert (result.columns == docs.columns) == (name != STAGE_NAMES[-1])
-    assert 10 < len(dicts(result)) <= docs.count()
+    kept = dicts(result)
+    assert 10 < len(kept) <= docs.count()
+    assert all(row[column] == "x" for row in kept for column in clashes)
+    odd = Counter(row["text"] for row in kept if row["doc_id"] in range(len(ODD_TEXTS)))
+    if name == "quality_classifier":
+        assert odd.keys().isdisjoint([None, "", " ", "?!"]) and set(odd.values()) <= {2}
+    elif name == "jaccard_join":
+        assert [odd[text] for text in ODD_TEXTS[4:]] == [1] * len(ODD_TEXTS[4:])
+    else:
+        assert odd == dict.fromkeys(ODD_TEXTS, 2)
     assert dicts(stage(spark, docs.where("false"), sample_dir)) == []
+
+
+def test_no_tokenizing_query_joins_a_special_token_across_documents(spark, tmp_path):
+    texts, folder = split_special_tokens(), str(tmp_path)
+    docs = documents(spark, texts).repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    expected = [(n, len(library_ids(text))) for n, text in enumerate(texts)]
+    packed = queries.packed_tokens(spark, folder).selectExpr("doc_id", "n_tokens - 1 AS n_tokens")
+    staged = corpus_pipeline.tokenize(spark, docs, folder)
+    for result in (packed, queries.bpe_round_trip(spark, folder), staged):
+        assert tuples(result.select("doc_id", "n_tokens")) == expected
