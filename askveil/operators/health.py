@@ -19,6 +19,8 @@ SHORT_WINDOW = timedelta(minutes=5)
 LONG_WINDOW = timedelta(minutes=15)
 SILENCE = timedelta(hours=24)
 
+WINDOW_SUMS = ("executions", "observations", "total")
+
 # The limits of the alert rules, and the targets of the service.
 MAX_FAILURE_RATE = 0.05
 MAX_MEAN_MS = 30_000
@@ -71,31 +73,53 @@ def slow_windows(totals: DataFrame, max_mean_ms: float = MAX_MEAN_MS) -> DataFra
     )
 
 
-def rule_windows(requests: DataFrame) -> DataFrame:
-    """The windows of both rules, each with its ``metric_value`` and whether it ``is_firing``.
+def rule_windows(requests: DataFrame, slide: timedelta | None = None) -> DataFrame:
+    """The ``WINDOW_SUMS`` of both rules' windows. Both metrics are means, so the sums are alike.
 
-    Both metrics are means, so one aggregation serves both, as a stream requires.
+    Windows lie back to back, unless one is to start after each ``slide``.
     """
     failed = F.col("success").eqNullSafe(False).cast("double")
     rules = {
-        "failure_rate": (LONG_WINDOW, failed, MAX_FAILURE_RATE),
-        "slow_executions": (SHORT_WINDOW, F.col("duration_ms"), float(MAX_MEAN_MS)),
+        "failure_rate": (LONG_WINDOW, failed),
+        "slow_executions": (SHORT_WINDOW, F.col("duration_ms")),
     }
+    if slide is not None and (slide <= timedelta(0) or slide.microseconds or SHORT_WINDOW % slide):
+        raise ValueError("the slide must be a whole number of seconds that divides five minutes")
 
-    def observation(name: str, width: timedelta, value: Column, limit: float) -> Column:
-        start = window_start(F.col("logged_at"), width)
-        end = F.timestamp_seconds(F.unix_seconds(start) + int(width.total_seconds()))
-        bounds = {"window_start": start, "window_end": end}
-        return record(alert_rule=F.lit(name), **bounds, limit=F.lit(limit), value=value)
+    def observation(name: str, width: timedelta, value: Column) -> Column:
+        step = slide or width
+        pane = F.unix_seconds(window_start(F.col("logged_at"), step))
+        sizes = {"width": F.lit(width.seconds), "step": F.lit(step.seconds)}
+        return record(alert_rule=F.lit(name), pane=pane, **sizes, value=value)
 
-    return (
+    # Rows are summed per step first, so that only those sums are copied to overlapping windows.
+    panes = (
         tidy(requests)
-        .select(F.inline(F.array(*(observation(name, *rule) for name, rule in rules.items()))))
-        .groupBy("alert_rule", "window_start", "window_end", "limit")
-        .agg(F.count("*").alias("executions"), F.avg("value").alias("metric_value"))
-        .withColumn("is_firing", (F.col("metric_value") > F.col("limit")).eqNullSafe(True))
-        .drop("limit")
+        .select("logged_at", F.inline(F.array(*(observation(n, *r) for n, r in rules.items()))))
+        .groupBy("alert_rule", "pane", "width", "step")
+        .agg(
+            F.count("*").alias("executions"),
+            F.count("value").alias("observations"),
+            F.sum("value").alias("total"),
+            F.max("logged_at").alias("last_logged"),
+        )
     )
+    start = F.col("start")
+    bounds = {"window_start": start, "window_end": start + F.col("width")}
+    sums = (F.sum(name).alias(name) for name in WINDOW_SUMS)
+    return (
+        panes.withColumn("start", F.expr("explode(sequence(pane - width + step, pane, step))"))
+        .groupBy("alert_rule", *(F.timestamp_seconds(at).alias(n) for n, at in bounds.items()))
+        .agg(*sums, F.max("last_logged").alias("last_logged"))
+    )
+
+
+def with_verdict(windows: DataFrame) -> DataFrame:
+    """Add to ``rule_windows`` each one's ``metric_value``, and whether it ``is_firing``."""
+    value = F.try_divide("total", "observations")
+    limit = F.when(F.col("alert_rule") == "failure_rate", MAX_FAILURE_RATE).otherwise(MAX_MEAN_MS)
+    is_firing = (value > limit).eqNullSafe(True)
+    return windows.withColumns({"metric_value": value, "is_firing": is_firing})
 
 
 def daily_activity(requests: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The streaming jobs, run to completion over a replay of the stored tables."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,6 +108,22 @@ def stream_health_alerts(
     return monitors.current_alerts(lake)
 
 
+def stream_sliding_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    slide: timedelta = timedelta(minutes=1),
+    delay: timedelta = timedelta(minutes=10),
+) -> DataFrame:
+    """Evaluate both alert rules on windows that start every minute, and list the closed ones.
+
+    Unlike back-to-back windows, these catch a burst wherever it falls on the clock.
+    """
+    lake, requests = output_lake(spark, output), Tables(spark, data_dir).app_requests
+    replay_with_restart(requests, partial(monitors.stream_window_alerts, lake, slide=slide))
+    return monitors.current_alerts(lake, delay)
+
+
 def stream_silence_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:

@@ -1,78 +1,101 @@
 """Alerts and dashboard counts that are kept current as rows arrive.
 
-None of these streams has a watermark, because a late row must still correct its own period. Their
-state is one small row per window, or per form and day, and does not grow with the traffic.
-
-Each stages its micro-batch before writing. Spark commits a batch's state only as its rows are
-read, and a retried write that is skipped would read none.
+Each keeps its figures as ``Totals``, so its memory does not grow with the time that it has run, and
+a late row still corrects its own period.
 """
 
-from datetime import datetime
+from collections.abc import Callable
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from askveil.functions.times import utc_day
 from askveil.operators import health
 from askveil.operators.reporting import daily_counts
 from askveil.plans.ordered import latest
-from askveil.plans.staging import staged
 from askveil.sources import schemas
 from askveil.sources.batches import StoredTable
 from askveil.sources.lake import Lake
-from askveil.streaming.runner import StreamSettings, newest, start, upsert
+from askveil.streaming.runner import StreamSettings, start
+from askveil.streaming.totals import Totals
+
 
-_ALERT_KEY = ["window_start", "alert_rule"]
-_COUNT_KEY = ["form_id", "submitted_date"]
-_PAUSE_KEY = ["day", "form_id"]
+def _by_month(lake: Lake, name: str, schema: str, day: Callable[[], Column]) -> StoredTable:
+    def month() -> Column:
+        return F.substring(day().cast("string"), 1, 7)
 
+    return StoredTable(lake.report(name).location, f"{schema}, revision int", period=month)
 
-def _alerts(lake: Lake) -> StoredTable:
-    return lake.report("window_alerts", f"{schemas.WINDOW_ALERTS}, revision int")
 
+def _windows(lake: Lake) -> Totals:
+    schema, merges = schemas.WINDOW_ALERTS, dict.fromkeys(health.WINDOW_SUMS, F.sum)
+    table = _by_month(lake, "window_alerts", schema, lambda: utc_day(F.col("window_start")))
+    keys = ["window_start", "window_end", "alert_rule"]
+    return Totals(table, keys, merges | {"last_logged": F.max})
 
-def _counts(lake: Lake) -> StoredTable:
-    return lake.report("daily_counts", f"{schemas.DAILY_COUNTS}, revision int")
 
+def _counts(lake: Lake) -> Totals:
+    table = _by_month(lake, "daily_counts", schemas.DAILY_COUNTS, lambda: F.col("submitted_date"))
+    merges = {"responses": F.sum, "last_ingested": F.max}
+    return Totals(table, ["form_id", "submitted_date"], merges)
 
-def _pauses(lake: Lake) -> StoredTable:
-    return lake.report("form_pauses", f"{schemas.FORM_PAUSES}, revision int")
+
+def _pauses(lake: Lake) -> Totals:
+    table = _by_month(lake, "form_pauses", schemas.FORM_PAUSES, lambda: F.col("day"))
+    return Totals(table, ["form_id", "day"], {"first_run": F.min, "last_run": F.max})
 
 
 def stream_window_alerts(
-    lake: Lake, requests: DataFrame, settings: StreamSettings
+    lake: Lake, requests: DataFrame, settings: StreamSettings, slide: timedelta | None = None
 ) -> StreamingQuery:
     """Evaluate both alert rules as executions are logged.
 
     Only the windows that got rows are written, each with whether it fires. So a late row that
-    brings a window back within the limits withdraws its alert.
+    brings a window back within the limits withdraws its alert. With a ``slide``, a window starts
+    that often, which also catches a burst that straddles two back-to-back windows.
     """
+    windows = _windows(lake)
 
-    def write(changed: DataFrame, batch: str) -> None:
-        with staged(changed) as windows:
-            upsert(_alerts(lake), windows, _ALERT_KEY, batch)
+    def revise(new: DataFrame, stored: DataFrame) -> DataFrame:
+        return health.with_verdict(windows.with_stored(new, stored))
 
-    return start(health.rule_windows(requests), write, settings, "update")
+    def write(rows: DataFrame, batch: str) -> None:
+        windows.add(health.rule_windows(rows, slide), batch, revise)
 
+    return start(requests, write, settings)
 
-def current_alerts(lake: Lake) -> DataFrame:
-    """The windows on which a rule fires, each once, as ``stream_window_alerts`` last saw them."""
-    return newest(_alerts(lake).read(), _ALERT_KEY).where("is_firing").drop("is_firing")
+
+def current_alerts(lake: Lake, delay: timedelta | None = None) -> DataFrame:
+    """The windows on which a rule fires, each once, as ``stream_window_alerts`` last saw them.
+
+    With a ``delay``, a window is held back until an execution has been logged that long after its
+    end, so that its first few rows raise no false alarm.
+    """
+    windows = _windows(lake)
+    firing = windows.read().where("is_firing")
+    if delay is not None:
+        recent = windows.table.read(periods=windows.table.periods()[-1:])
+        watermark = recent.agg(F.unix_micros(F.max("last_logged"))).scalar()
+        closes_at = F.unix_micros("window_end") + delay // timedelta(microseconds=1)
+        firing = firing.where(closes_at <= watermark)
+    return firing.select("alert_rule", "window_start", "window_end", "executions", "metric_value")
 
 
 def stream_daily_counts(lake: Lake, raw: DataFrame, settings: StreamSettings) -> StreamingQuery:
     """Upsert each form's responses per day as rows are appended to the raw layer."""
+    counts = _counts(lake)
 
-    def write(changed: DataFrame, batch: str) -> None:
-        with staged(changed) as days:
-            upsert(_counts(lake), days, _COUNT_KEY, batch)
+    def write(rows: DataFrame, batch: str) -> None:
+        counts.add(daily_counts(rows), batch, counts.with_stored)
 
-    return start(daily_counts(raw), write, settings, "update")
+    return start(raw, write, settings)
 
 
 def current_counts(lake: Lake) -> DataFrame:
     """The table that ``stream_daily_counts`` maintains."""
-    return newest(_counts(lake).read(), _COUNT_KEY)
+    return _counts(lake).read()
 
 
 def stream_silences(lake: Lake, requests: DataFrame, settings: StreamSettings) -> StreamingQuery:
@@ -82,25 +105,26 @@ def stream_silences(lake: Lake, requests: DataFrame, settings: StreamSettings) -
     that leads up to it, which shortens, splits or ends a silence. Only those rows are written,
     and pauses that had ended before the earliest changed day are not read.
     """
+    pauses = _pauses(lake)
+
+    def revise(days: DataFrame, stored: DataFrame) -> DataFrame:
+        known = _pauses_around(pauses, stored, days)
+        revised = health.with_next_run(pauses.merged(days, known))
+        return revised.subtract(known.select(*revised.columns))
 
-    def write(changed: DataFrame, batch: str) -> None:
-        with staged(changed) as days:
-            known = _pauses_around(lake, days)
-            unchanged = known.join(days, _PAUSE_KEY, "left_anti").select(*days.columns)
-            revised = health.with_next_run(days.union(unchanged))
-            upsert(_pauses(lake), revised.subtract(known), _PAUSE_KEY, batch)
+    def write(rows: DataFrame, batch: str) -> None:
+        pauses.add(health.daily_activity(rows), batch, revise, reads_all_periods=True)
 
-    return start(health.daily_activity(requests), write, settings, "update")
+    return start(requests, write, settings)
 
 
-def _pauses_around(lake: Lake, days: DataFrame) -> DataFrame:
+def _pauses_around(pauses: Totals, stored: DataFrame, days: DataFrame) -> DataFrame:
     """The changed forms' stored days from the earliest change on, and their last day before it."""
-    _pauses(lake).settle()
     since = F.lit(days.agg(F.min("day")).first()[0]).cast("date")
     # A plain comparison with a constant, which Parquet's statistics can answer for old files.
     midnight = F.timestamp_seconds(F.unix_date(since).cast("bigint") * 86_400)
-    reaching = _pauses(lake).read().where(F.isnull("next_run") | (F.col("next_run") >= midnight))
-    known = newest(reaching.join(days, "form_id", "left_semi"), _PAUSE_KEY)
+    reaching = stored.where(F.isnull("next_run") | (F.col("next_run") >= midnight))
+    known = pauses.newest(reaching.join(days, "form_id", "left_semi"))
     # Outdated revisions of earlier days pass that test too, so only the last such day counts.
     preceding = latest(known.where(F.col("day") < since), ["form_id"], ["day"])
     return known.where(F.col("day") >= since).unionByName(preceding)
@@ -108,4 +132,4 @@ def _pauses_around(lake: Lake, days: DataFrame) -> DataFrame:
 
 def current_silences(lake: Lake, forms: DataFrame, as_of: datetime) -> DataFrame:
     """The stretches of over 24 hours without a run that ``stream_silences`` has recorded."""
-    return health.silences(newest(_pauses(lake).read(), _PAUSE_KEY), forms, as_of)
+    return health.silences(_pauses(lake).read(), forms, as_of)

@@ -16,7 +16,7 @@ StreamJob = Callable[[DataFrame, StreamSettings], StreamingQuery]
 def _stream_session(spark: SparkSession) -> SparkSession:
     """A session like the given one, but with at most one shuffle partition per core.
 
-    Each partition of a stream's state is committed with every micro-batch, and none is ever merged.
+    A rehearsal's micro-batches are small, and each partition would cost them a task and a file.
     """
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():

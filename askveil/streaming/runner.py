@@ -1,20 +1,15 @@
 """Starting a stream whose micro-batches are written to stored tables exactly once."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from askveil.plans.ordered import latest
 from askveil.plans.staging import scratch_scope
-from askveil.sources.batches import StoredTable
 from askveil.sources.folders import Location
 
-BATCHES_PER_COMPACTION = 50
-
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -41,10 +36,7 @@ def _stream_id(checkpoint: Location) -> str:
 
 
 def start(
-    rows: DataFrame,
-    write: Callable[[DataFrame, str], None],
-    settings: StreamSettings,
-    output_mode: str = "append",
+    rows: DataFrame, write: Callable[[DataFrame, str], None], settings: StreamSettings
 ) -> StreamingQuery:
     """Call ``write`` with each micro-batch and a batch name that is the same when it is retried.
 
@@ -57,7 +49,7 @@ def start(
     def write_batch(batch: DataFrame, number: int) -> None:
         write(batch, f"stream-{stream_id}-{number}")
 
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+    writer = rows.writeStream.foreachBatch(write_batch)
     if settings.interval is None:
         writer = writer.trigger(availableNow=True)
     else:
@@ -65,19 +57,6 @@ def start(
     return writer.option("checkpointLocation", settings.checkpoint).start()
 
 
-def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch: str) -> None:
-    """Make ``rows`` the ``newest`` for their keys, in a table that has a column ``revision``.
-
-    Only the changed rows are written. Now and then the table is folded into one batch, sorted by
-    its keys, so that it never has more than a few to list and read.
-    """
-    table.settle()
-    revision = len(table.location.visible_names()) + 1
-    table.append(rows.withColumn("revision", F.lit(revision)), batch)
-    if revision >= BATCHES_PER_COMPACTION:
-        table.replace(newest(table.read(), keys).withColumn("revision", F.lit(1)).sort(*keys))
-
-
-def newest(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The row that ``upsert`` wrote last for each key."""
-    return latest(revisions, keys, ["revision"]).select(*revisions.drop("revision").columns)
+def batch_number(name: str) -> int:
+    """How many micro-batches of its stream came before the one that ``start`` gave this name."""
+    return int(name.rpartition("-")[2])
