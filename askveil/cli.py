@@ -3,9 +3,11 @@
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,17 +16,21 @@ from askveil.functions.encryption import KeyRing
 from askveil.functions.policies import POLICIES
 from askveil.jobs import curation, erasure, maintenance, monitoring, recovery, sharing
 from askveil.jobs import registry as registry_jobs
-from askveil.jobs.dashboards import Dashboards
+from askveil.jobs.containment import contain_exposure
+from askveil.jobs.dashboards import Dashboards, publish_dashboards
 from askveil.jobs.intake import Intake
+from askveil.jobs.migration import migrate_forms, pin_question_ids
 from askveil.jobs.protection import Protection
+from askveil.jobs.rotation import rotate_key
 from askveil.operators.access import ALLOWED_GROUP, current_grants, workspace_roles
 from askveil.operators.registry_files import schema_problems
-from askveil.operators.retention import RETENTION_MONTHS
+from askveil.operators.retention import RetentionPolicy
 from askveil.plans.staging import scratch_scope
 from askveil.session import build_session
+from askveil.sources.backups import Backup
 from askveil.sources.folders import Location
 from askveil.sources.lake import DASHBOARDS, REPORTS, Lake, curated_layer
-from askveil.sources.partitions import PartitionedFolder
+from askveil.sources.partitions import SUPERSEDED, PartitionedFolder
 from askveil.sources.registry_documents import read_uploads, write_documents
 from askveil.sources.tables import read_payload_files, read_table, stream_table
 from askveil.streaming import monitors
@@ -37,6 +43,17 @@ def _utc_time(text: str) -> datetime:
     return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
 
 
+def _store_period(text: str) -> tuple[str, int]:
+    store, _, months = text.partition("=")
+    if store not in vars(RetentionPolicy()):
+        raise argparse.ArgumentTypeError(f"there is no store {store!r}")
+    return store, int(months)
+
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=int(text))
+
+
 def _required(description: str) -> dict[str, object]:
     return {"required": True, "help": description}
 
@@ -77,7 +94,11 @@ _OPTIONS = {
     "--allowed-group": {"default": ALLOWED_GROUP, "help": "the group that may hold any role"},
     "--allowed-group-id": {"help": "that group's id, to rule out others of the same name"},
     "--as-of": {"type": _utc_time, "help": "ISO time to treat as the present"},
-    "--months": {"type": int, "default": RETENTION_MONTHS, "help": "retention period"},
+    "--months": {"type": int, "help": "months of every store (default: as last time, or 84)"},
+    "--period": {"type": _store_period, "nargs": "+", "help": "months of one store, as curated=36"},
+    "--forms": _required("form_snapshots table"),
+    "--steps": {"type": int, "help": "stop after this many steps; run it again to resume"},
+    "--slide": {"type": _seconds, "help": "seconds between window starts (default: back to back)"},
     "--confirm": {"action": "store_true", "help": "confirm that every form is to be unregistered"},
 }
 _LAKE = ("--lake", "--curated")
@@ -85,7 +106,8 @@ _INPUT = ("--input", "--format")
 _CURATION = ("--registry", "--policy", "--curate-all", "--salt-file", "--allow-weaker")
 _KEYS = ("--keys", "--key-id")
 _INTAKE = (*_CURATION, *_KEYS)
-_RECOVERY = ("--backup", "--snapshot", "--source", "--as-of", "--months", "--salt-file", *_KEYS)
+_RETENTION = ("--as-of", "--months", "--period")
+_RESTORE = ("--backup", "--snapshot", "--salt-file", *_KEYS)
 _STREAM = ("--checkpoint", "--interval")
 
 
@@ -140,8 +162,13 @@ class _Run:
         return KeyRing(self.spark, {key_id: bytes.fromhex(key) for key_id, key in listed.items()})
 
     @property
-    def backup(self) -> recovery.Backup:
-        return recovery.Backup(Location(self.spark, self.args.backup))
+    def backup(self) -> Backup:
+        return Backup(Location(self.spark, self.args.backup))
+
+    def retention(self, remembered: RetentionPolicy) -> RetentionPolicy:
+        months = self.args.months
+        policy = remembered if months is None else RetentionPolicy.uniform(months)
+        return replace(policy, **dict(self.args.period or ()))
 
     @property
     def now(self) -> datetime:
@@ -161,11 +188,21 @@ def _command(name: str, *options: str) -> Callable[[_Command], _Command]:
 
 
 def _print_superseded(*tables: PartitionedFolder) -> None:
-    for table in tables:
-        for place in table.superseded():
+    # Drafts are left out, as another job may still be writing them.
+    for place in (table.location / SUPERSEDED for table in tables):
+        if place.exists():
             print(place.path)
 
 
+def _shared_tables(lake: Lake) -> list[PartitionedFolder]:
+    return [lake.curated, *map(Dashboards, lake.copies(DASHBOARDS))]
+
+
+def _print_findings(findings: DataFrame) -> None:
+    for finding, count in sorted(findings.groupBy("finding").count().collect()):
+        print(f"{finding}: {count}")
+
+
 @_command("list")
 def _list(_: _Run) -> None:
     """List the ready-made queries."""
@@ -306,10 +343,11 @@ def _audit_access(run: _Run) -> None:
     )
 
 
-@_command("watch-health", *_LAKE, *_INPUT, *_STREAM)
+@_command("watch-health", *_LAKE, *_INPUT, *_STREAM, "--slide")
 def _watch_health(run: _Run) -> None:
     """Keep the window alerts and the silences current as app_requests files land."""
-    jobs = {"windows": monitors.stream_window_alerts, "silences": monitors.stream_silences}
+    windows = partial(monitors.stream_window_alerts, slide=run.args.slide)
+    jobs = {"windows": windows, "silences": monitors.stream_silences}
     streams = run.spark.streams
     streams.resetTerminated()
     running = [
@@ -335,23 +373,44 @@ def _watch_counts(run: _Run) -> None:
 @_command("rebuild-curated", *_LAKE, *_CURATION, "--format")
 def _rebuild_curated(run: _Run) -> None:
     """Rebuild the curated layer under today's rules, and print the folders safe to delete."""
-    curation.rebuild_curated(run.lake, run.lake.raw.read(), run.registry, run.protection)
-    _print_superseded(run.lake.curated)
+    if run.lake.registry.version():
+        pin_question_ids(run.lake)
+    curation.rebuild_curated(run.lake, None, run.registry, run.protection)
+    _print_superseded(*_shared_tables(run.lake))
+
+
+@_command("migrate", *_LAKE, *_INPUT, "--forms", "--batch", "--salt-file", *_KEYS)
+def _migrate(run: _Run) -> None:
+    """Apply the edits of an admin_requests table and the live renames to all that is shared."""
+    requests, snapshots = run.read("admin_requests"), run.read("form_snapshots", run.args.forms)
+    _print_findings(migrate_forms(run.lake, requests, snapshots, run.args.batch, run.protection))
+
+
+@_command("contain", *_LAKE, *_INPUT)
+def _contain(run: _Run) -> None:
+    """Withdraw the curated records that expose PHI; a role_snapshots table tells their readers."""
+    grants = current_grants(workspace_roles(run.read("role_snapshots")))
+    print(f"{contain_exposure(run.lake, grants).count()} respondent(s) to notify")
+    _print_superseded(*_shared_tables(run.lake))
 
 
 @_command("encrypt", *_LAKE, *_KEYS, "--salt-file")
 def _encrypt(run: _Run) -> None:
     """Rebuild the encrypted store from the raw layer, and print the folders safe to delete."""
     lake, protection = run.lake, replace(run.protection, keys=run.keys)
-    curation.rebuild_encrypted(lake, lake.raw.read(), lake.published_registry(), protection)
+    curation.rebuild_encrypted(lake, None, None, protection)
     _print_superseded(lake.encrypted)
 
 
-@_command("rotate-key", *_LAKE, *_KEYS)
+@_command("rotate-key", *_LAKE, *_KEYS, "--steps")
 def _rotate_key(run: _Run) -> None:
-    """Move all encrypted answers to a new key, and print the folders safe to delete."""
-    curation.rotate_key(run.lake.encrypted, run.keys, run.args.key_id)
-    _print_superseded(run.lake.encrypted)
+    """Move the encrypted answers to a new key, and print the folders safe to delete."""
+    lake, args = run.lake, run.args
+    if not rotate_key(lake.encrypted, run.keys, args.key_id, lake.unopened, most_steps=args.steps):
+        print("not finished; run it again", file=sys.stderr)
+    elif count := lake.unopened.read().count():
+        print(f"{count} cannot be opened; see {lake.unopened.location.path}", file=sys.stderr)
+    _print_superseded(lake.encrypted)
 
 
 @_command("reidentify", *_LAKE, *_INPUT, "--keys", "--principal", "--field", "--answers")
@@ -369,10 +428,7 @@ def _reidentify(run: _Run) -> None:
 @_command("publish-dashboards", *_LAKE, "--output")
 def _publish_dashboards(run: _Run) -> None:
     """Bring the wide table of each target table up to date with the curated layer."""
-    dashboards = Dashboards(Location(run.spark, run.args.output))
-    run.lake.remember_copy(DASHBOARDS, dashboards.location)
-    dashboards.refresh(run.lake.curated)
-    _print_superseded(dashboards)
+    _print_superseded(publish_dashboards(run.lake, Location(run.spark, run.args.output)))
 
 
 @_command("report", "--shared", "--output", "--track-in")
@@ -387,18 +443,15 @@ def _report(run: _Run) -> None:
 @_command("audit-shared", *_LAKE, "--salt-file", "--batch")
 def _audit_shared(run: _Run) -> None:
     """Compare the stored curated layer with the raw layer, and count the findings by kind."""
-    lake = run.lake
-    stored = lake.curated.read(), lake.raw.read(), lake.published_registry()
-    findings = sharing.audit_shared_layer(lake, *stored, run.args.batch, run.protection)
-    for finding, count in sorted(findings.groupBy("finding").count().collect()):
-        print(f"{finding}: {count}")
+    _print_findings(sharing.audit_lake(run.lake, run.args.batch, run.protection))
 
 
-@_command("retention", *_LAKE, *_INPUT, "--as-of", "--months")
+@_command("retention", *_LAKE, *_INPUT, *_RETENTION)
 def _retention(run: _Run) -> None:
     """Drop expired and erased responses, and print the folders that are then safe to delete."""
-    erasure.erase_everywhere(run.lake, run.read("admin_requests"), run.now, run.args.months)
-    _print_superseded(*run.lake.stores.values(), *map(Dashboards, run.lake.copies(DASHBOARDS)))
+    lake, policy = run.lake, run.retention(run.lake.retention_policy())
+    erasure.erase_everywhere(lake, run.read("admin_requests"), run.now, policy)
+    _print_superseded(*lake.stores.values(), *map(Dashboards, lake.copies(DASHBOARDS)))
 
 
 @_command("lingering", *_LAKE)
@@ -410,32 +463,42 @@ def _lingering(run: _Run) -> None:
 
 @_command("snapshot", *_LAKE, "--backup", "--as-of")
 def _snapshot(run: _Run) -> None:
-    """Back up the raw layer, the registry and the protection, and print the snapshot's name."""
+    """Back up all that is new since the last snapshot, and print this one's name."""
     print(recovery.back_up(run.lake, run.backup, run.now))
 
 
-@_command("restore", *_LAKE, "--backup", "--snapshot")
+@_command("snapshots", "--backup")
+def _snapshots(run: _Run) -> None:
+    """List the snapshots that can be restored, oldest first."""
+    for name in run.backup.names():
+        print(name)
+
+
+@_command("restore", *_LAKE, *_RESTORE)
 def _restore(run: _Run) -> None:
-    """Fill an empty lake from a snapshot, less what has been erased since."""
-    recovery.restore(run.backup, run.args.snapshot, run.lake)
+    """Fill an empty lake from a snapshot, less what has been erased since, ready for the intake."""
+    recovery.restore_service(run.backup, run.args.snapshot, run.lake, run.protection)
 
 
-@_command("recover", *_LAKE, *_INPUT, *_RECOVERY)
+@_command("recover", *_LAKE, *_INPUT, *_RESTORE, *_RETENTION, "--source")
 def _recover(run: _Run) -> None:
     """Build a lost lake from a snapshot, the source and an admin_requests table."""
-    args, requests = run.args, run.read("admin_requests")
-    source = run.read("source_responses", args.source)
-    recovery.recover(
-        run.backup, args.snapshot, run.lake, source, requests, run.now, args.months, run.protection
-    )
+    name, requests = run.args.snapshot, run.read("admin_requests")
+    source = run.read("source_responses", run.args.source)
+    policy = run.retention(run.backup.settings(name).retention_policy())
+    recovery.recover(run.backup, name, run.lake, source, requests, run.now, policy, run.protection)
 
 
 @_command("compact", *_LAKE)
 def _compact(run: _Run) -> None:
-    """With the streams stopped, fold their small batches and print the folders safe to delete."""
-    for table in (*run.lake.stores.values(), run.lake.outcomes, run.lake.warnings):
+    """Fold the streams' small batches, and print the folders safe to delete."""
+    lake = run.lake
+    for table in (*lake.stores.values(), lake.warnings):
         maintenance.compact(table)
-        _print_superseded(table)
+    # The intake reads the outcomes, so it waits while they are moved.
+    with lake.turn():
+        maintenance.compact(lake.outcomes)
+    _print_superseded(*lake.stores.values(), lake.outcomes, lake.warnings)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

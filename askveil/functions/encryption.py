@@ -41,6 +41,14 @@ class KeyRing:
         ring = pa.scalar(list(keys.items()), pa.map_(pa.string(), pa.binary()))
         self._keys, self._key_ids = secret_column(spark, ring), list(keys)
 
+    def __contains__(self, key_id: str) -> bool:
+        return key_id in self._key_ids
+
+    def fault(self, ciphertext: Column) -> Column:
+        """Why a ciphertext cannot be opened, ``no_key`` or ``damaged``; null if it can."""
+        is_damaged = F.isnull(self.try_decrypt(ciphertext))
+        return F.when(~self.has_key_for(ciphertext), "no_key").when(is_damaged, "damaged")
+
     def has_key_for(self, ciphertext: Column) -> Column:
         """Whether a ciphertext starts with the id of one of these keys. Never null."""
         return key_id_of(ciphertext).isin(self._key_ids).eqNullSafe(True)

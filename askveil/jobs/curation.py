@@ -1,9 +1,16 @@
-"""Deriving shareable data from the raw layer again, in whole or in part."""
+"""Deriving shareable data from the raw layer again, in whole or in part.
+
+Given no ``raw`` rows, a job reads the lake's own, and may then run beside the intake: it replaces
+just what was stored when it began. Given no ``registry``, it takes the lake's newest version.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askveil.functions.encryption import KeyRing
+from askveil.jobs.dashboards import refresh_dashboards
 from askveil.jobs.protection import AS_BEFORE, Protection
 from askveil.operators.layers import encrypted_rows
 from askveil.operators.privacy import SAMPLE_SIZE, audit_sample
@@ -11,9 +18,10 @@ from askveil.operators.quality import curated_changes
 from askveil.operators.registry import current_forms
 from askveil.operators.stored import answers_ruled_by, classified_answers, curate
 from askveil.plans.joins import join_lookup
-from askveil.plans.staging import materialize, reusable, staged
-from askveil.sources.batches import StoredTable, conform
+from askveil.plans.staging import materialize, reusable, staged, staged_if_large
+from askveil.sources.batches import StoredTable, conform, folders_of
 from askveil.sources.lake import Lake
+from askveil.sources.partitions import retried
 
 
 def _curated(lake: Lake, raw: DataFrame, forms: DataFrame, protection: Protection) -> DataFrame:
@@ -21,61 +29,104 @@ def _curated(lake: Lake, raw: DataFrame, forms: DataFrame, protection: Protectio
     return curate(raw, forms, how.policy, how.curate_all, how.salt)
 
 
+def _inputs(
+    lake: Lake, raw: DataFrame | None, registry: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    raw = lake.raw.while_still(lake.raw.read) if raw is None else raw
+    return raw, current_forms(lake.published_registry() if registry is None else registry)
+
+
+@retried
+def _rebuild(
+    lake: Lake,
+    store: str,
+    derive: Callable[[DataFrame, DataFrame], DataFrame],
+    raw: DataFrame | None,
+    registry: DataFrame | None,
+    batch: str | None,
+) -> None:
+    table = lake.stores[store]
+    table.settle()
+    if batch and table.has_change(batch):
+        return
+    with lake.at_rest():
+        raw, forms = _inputs(lake, raw, registry)
+        outdated, publish = table.while_still(table.folders), lake.unless_erased_since()
+    with staged_if_large(derive(lake.without_erased(raw, store), forms)) as rows:
+        publish(table.prepare_replace(rows, outdated, batch))
+
+
 def rebuild_curated(
     lake: Lake,
-    raw: DataFrame,
-    registry: DataFrame,
+    raw: DataFrame | None = None,
+    registry: DataFrame | None = None,
     protection: Protection = AS_BEFORE,
     batch: str | None = None,
 ) -> None:
-    """Replace the whole curated layer by what the raw rows give under today's rules."""
-    raw = lake.without_erased(raw)
-    records = _curated(lake, raw, current_forms(registry), protection)
-    lake.curated.replace(records, batch, made_from=raw)
+    """Replace the curated layer and the dashboards by what the raw rows give under the rules."""
+
+    def records(rows: DataFrame, forms: DataFrame) -> DataFrame:
+        return _curated(lake, rows, forms, protection)
+
+    _rebuild(lake, "curated", records, raw, registry, batch)
+    refresh_dashboards(lake)
 
 
 def rebuild_encrypted(
     lake: Lake,
-    raw: DataFrame,
-    registry: DataFrame,
+    raw: DataFrame | None,
+    registry: DataFrame | None,
     protection: Protection,
     batch: str | None = None,
 ) -> None:
     """Replace the whole encrypted store by what the intake would encrypt under today's rules."""
-    how, forms = protection.settled_for(lake), current_forms(registry)
-    encrypts = F.exists("rules", lambda rule: how.policy.method(rule) == "encrypt")
-    due = forms.where(encrypts & (F.col("is_phi_form") | how.curate_all))
-    answers = classified_answers(lake.without_erased(raw), due, how.policy)
-    marked = answers.where("method = 'encrypt'").withColumn("key_id", F.lit(how.key_id))
-    encrypt_answers(lake.encrypted, marked, how.keys, batch)
+    how = protection.settled_for(lake)
+
+    def sealed(rows: DataFrame, forms: DataFrame) -> DataFrame:
+        encrypts = F.exists("rules", lambda rule: how.policy.method(rule) == "encrypt")
+        due = forms.where(encrypts & (F.col("is_phi_form") | how.curate_all))
+        marked = classified_answers(rows, due, how.policy).where("method = 'encrypt'")
+        return encrypted_rows(marked.withColumn("key_id", F.lit(how.key_id)), how.keys)
+
+    _rebuild(lake, "encrypted", sealed, raw, registry, batch)
+
+
+def rebuild_stores(lake: Lake, protection: Protection, batch: str | None = None) -> None:
+    """Derive the curated layer again, and the encrypted store too if the lake encrypts."""
+    how = protection.settled_for(lake, takes_in=True)
+    if how.keys:
+        rebuild_encrypted(lake, None, None, how, batch)
+    rebuild_curated(lake, None, None, how, batch)
 
 
+@retried
 def recurate_forms(
     lake: Lake,
-    raw: DataFrame,
-    registry: DataFrame,
+    raw: DataFrame | None,
+    registry: DataFrame | None,
     form_ids: DataFrame,
     protection: Protection = AS_BEFORE,
 ) -> DataFrame:
     """Rebuild the curated records of some forms, and return what that changed for each.
 
-    Only the months and tables that hold those forms are rewritten. Other forms in them are copied.
+    Only the folders that hold those forms are rewritten, and only their dashboards. Other forms in
+    them are copied.
     """
     form_ids = materialize(form_ids)
 
     def of_forms(rows: DataFrame, how: str = "left_semi") -> DataFrame:
         return join_lookup(rows, form_ids, ["form_id"], how, salt="row_id")
 
-    forms = reusable(current_forms(registry).join(form_ids, "form_id", "left_semi"))
-    rebuilt = _curated(lake, lake.without_erased(raw), forms, protection)
-    lake.curated.settle()
-    before = of_forms(lake.curated.read_located())
-    with staged(conform(rebuilt, lake.curated.schema)) as after:
-        changes = materialize(curated_changes(before, after, form_ids))
-        lake.curated.rewrite(
-            before,
-            lambda rows: of_forms(rows, "left_anti").unionByName(after, allowMissingColumns=True),
-        )
+    with lake.at_rest():
+        (raw, forms), layer = _inputs(lake, raw, registry), lake.curated
+        located, publish = layer.while_still(layer.read_located), lake.unless_erased_since()
+    before, forms = of_forms(located), reusable(forms.join(form_ids, "form_id", "left_semi"))
+    rebuilt = _curated(lake, lake.without_erased(raw, "curated"), forms, protection)
+    with staged(conform(rebuilt, layer.schema)) as after:
+        changes, folders = materialize(curated_changes(before, after, form_ids)), folders_of(before)
+        others = of_forms(layer.read_folders(folders), "left_anti")
+        publish(layer.prepare_replace(others.unionByName(after, allowMissingColumns=True), folders))
+    refresh_dashboards(lake)
     return changes
 
 
@@ -109,18 +160,3 @@ def encrypt_answers(
 ) -> None:
     """Make ``store`` hold each answer's ``value``, encrypted under its own ``key_id``."""
     store.replace(reusable(encrypted_rows(answers, keys)), batch)
-
-
-def rotate_key(store: StoredTable, keys: KeyRing, new_key_id: str) -> None:
-    """Move every ciphertext to the new key. Those already under it are left alone.
-
-    Clear values exist only inside the tasks. If any value cannot be opened, the job fails and the
-    store stays as it was.
-    """
-    key_id = F.lit(new_key_id)
-    ciphertext = keys.encrypt(keys.decrypt(F.col("ciphertext")), key_id)
-    rotated = {"key_id": key_id, "ciphertext": ciphertext}
-    store.settle()
-    stale = store.read_located().where(F.col("key_id") != key_id)
-    if not stale.isEmpty():
-        store.rewrite(stale, lambda rows: rows.withColumns(rotated))

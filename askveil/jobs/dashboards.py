@@ -1,83 +1,84 @@
 """Publishing one Parquet table per target table, each with its own fields as columns."""
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askveil.operators.wide import spread_cells, table_cells, table_digests, table_layouts
-from askveil.plans.sizing import cluster_by
-from askveil.plans.staging import run_together, staged
-from askveil.sources.batches import StoredTable, part_name, part_of
-from askveil.sources.folders import Location, Scratch
+from askveil.functions.text import fill
+from askveil.operators.wide import table_cells, table_digests, table_layouts
+from askveil.plans.staging import materialize, run_together, scratch_scope
+from askveil.sources import wide_files
+from askveil.sources.batches import StoredTable, part_of
+from askveil.sources.folders import Location
+from askveil.sources.lake import DASHBOARDS, Lake
 from askveil.sources.partitions import PartitionedFolder
+from askveil.sources.turns import turn
 
-# How many columns of other tables a table is padded with, at most, to share a scan with them.
-MOST_PADDING = 48
-
-_CATALOG = (
-    "_target_table string, columns array<string>, layout string, digest string, version bigint"
-)
+_CATALOG = """
+    _target_table string, columns array<string>, layout string, digest string, files int,
+    folder string, version bigint
+"""
 _SOURCE = ["_target_table", "version"]
+_CONTENT = ["folder", "digest"]
+_PUBLISHER = "_publisher"
 
 
 @dataclass(frozen=True)
 class Dashboards(PartitionedFolder):
-    """A folder with a ``catalog`` and wide tables, at ``layout=<id>/_part=<target table>``."""
+    """A folder with a ``catalog`` and wide tables, at ``layout=<id>/_part=<target table>``.
+
+    The number of Spark jobs depends neither on the tables nor on their different columns.
+    """
 
-    def publish(self, records: DataFrame, made_from: DataFrame | None = None) -> int:
+    @scratch_scope()
+    def publish(self, records: DataFrame) -> int:
         """Bring the tables up to date with de-identified records; return how many were written.
 
-        A table whose rows are as before is left alone, and one without records is withdrawn. One
-        Spark write can have only one schema, so there is one per list of columns that is needed.
-        If the records are costly to compute, the large tables are found in what they are
-        ``made_from``.
+        A table whose rows are as before is left alone, and one without records is withdrawn.
         """
-        self.settle()
-        unknown = self.catalog().select(*_SOURCE).limit(0)
-        return self._update(records, made_from or records, unknown)
+        with turn(self.location / _PUBLISHER):
+            self.settle()
+            return self._update(records, self.catalog().select(*_SOURCE).limit(0))
 
+    @scratch_scope()
     def refresh(self, layer: StoredTable) -> int:
         """``publish`` a stored layer, reading only the records of tables whose files changed."""
-        self.settle()
-        with staged(layer.part_versions().toDF(*_SOURCE)) as versions:
-            stale = versions.join(self.catalog(), _SOURCE, "left_anti")
-            records = layer.read_parts(table for table, _ in stale.collect())
-            return self._update(records, records, versions)
+        with turn(self.location / _PUBLISHER):
+            self.settle()
+            versions = materialize(layer.while_still(layer.part_versions).toDF(*_SOURCE))
+            stale = versions.join(self.catalog(), _SOURCE, "left_anti").select("_target_table")
+            return self._update(layer.read_parts(stale), versions)
 
-    def _update(self, records: DataFrame, made_from: DataFrame, versions: DataFrame) -> int:
+    def _update(self, records: DataFrame, versions: DataFrame) -> int:
         """Keep the tables that were made from these ``versions``; the records give all others."""
-        spark = self.location.spark
-        cells = table_cells(records).withColumn("_part", part_of(F.col("_target_table")))
-        sample = made_from.selectExpr("target_table AS _target_table")
-        with Scratch(spark, "cells") as scratch:
-            by_table = scratch / "rows"
-            cluster_by(cells, "_part", sample).write.partitionBy("_part").parquet(by_table.path)
-            cells = spark.read.schema(cells.schema).parquet(by_table.path)
-            entries = table_layouts(cells).join(table_digests(cells), "_target_table")
-            old = self.catalog()
-            kept = old.join(versions, _SOURCE, "left_semi")
-            entries = entries.join(versions, "_target_table", "left").unionByName(kept)
-            entries.write.parquet((scratch / "catalog").path)
-            new = Dashboards(scratch).catalog()
-
-            # A write needs its schema and folders, so these few words per table are collected.
-            changed, replaced = _differing_by_layout(new, old), _differing_by_layout(old, new)
-            # A compaction gives the same rows a new version, which is all there is to record.
-            if changed or replaced or not new.subtract(old).isEmpty():
-                draft = self.location.draft()
-                new.write.parquet((draft / "catalog").path)
-                run_together(spark, (partial(_write, cells, draft, *layout) for layout in changed))
-                folders = [f"layout={id_}/_part={p}" for id_, _, parts in replaced for p in parts]
-                outdated = [*folders, *self.location.matches("catalog")]
-                self.change(draft, uuid.uuid4().hex, outdated)
-        return sum(len(parts) for _, _, parts in changed)
+        cells, old = materialize(table_cells(records)), self.catalog()
+        folder = fill("layout={layout}/_part={part}", part=part_of(F.col("_target_table")))
+        new = materialize(
+            table_layouts(cells)
+            .join(table_digests(cells), "_target_table")
+            .withColumn("folder", folder)
+            .join(versions, "_target_table", "left")
+            .unionByName(old.join(versions, _SOURCE, "left_semi"))
+        )
+        changed, outdated = new.join(old, _CONTENT, "anti"), old.join(new, _CONTENT, "anti")
+        # A compaction gives the same rows a new version, which is all there is to record.
+        moved = new.select(*_SOURCE).subtract(old.select(*_SOURCE))
+        looks = changed.count, moved.count, outdated.select("folder").collect
+        written, versioned, replaced = run_together(self.location.spark, looks)
+        if written or versioned or replaced:
+            draft = self.location.draft()
+            write_tables = partial(wide_files.write_tables, cells, changed, draft)
+            write_catalog = partial(new.write.parquet, (draft / "catalog").path)
+            run_together(self.location.spark, [write_tables, write_catalog])
+            folders = [*(folder for (folder,) in replaced), *self.location.matches("catalog")]
+            self.change(draft, uuid.uuid4().hex, folders)
+        return written
 
     def catalog(self) -> DataFrame:
-        """Each ``_target_table`` with its field ``columns``, ``layout`` and a ``digest``.
+        """Each ``_target_table`` with its field ``columns``, its ``folder`` and a ``digest``.
 
         A table that was refreshed from a stored layer also has the ``version`` of its files there.
         """
@@ -90,69 +91,34 @@ class Dashboards(PartitionedFolder):
         entry = self.catalog().where(F.col("_target_table") == target_table).first()
         if entry is None:
             raise KeyError(target_table)
-        folder = self.location / f"layout={entry['layout']}/_part={part_name(target_table)}"
-        return self.location.spark.read.parquet(folder.path)
+        return self.location.spark.read.parquet((self.location / entry["folder"]).path)
 
     def rows_in(self, place: Location) -> DataFrame:
-        """The form and times of each row in one of the ``superseded`` folders."""
-        schema = "_form_id string, _submitted_at timestamp, _ingested_at timestamp"
+        """The form and time of each row in one of the ``superseded`` folders."""
+        schema = "_form_id string, _dated_at timestamp"
         reader = self.location.spark.read.schema(schema).option("recursiveFileLookup", True)
         rows = reader.parquet(*((place / name).path for name in place.visible_names()))
-        return rows.toDF(*(name.removeprefix("_") for name in rows.columns))
+        return rows.toDF("form_id", "dated_at")
 
     def profile(self) -> DataFrame:
         """The rows, filled cells and distinct values of every field column that was written."""
-        layouts = dict(self.catalog().select("layout", "columns").distinct().collect())
-        cells = reduce(DataFrame.union, map(self._cells, _scan_groups(layouts)))
-        values = cells.groupBy("target_table", "field_name", "value").count()
-        columns = values.groupBy("target_table", "field_name").agg(
-            F.sum("count").alias("filled_cells"), F.count("*").alias("distinct_values")
-        )
-        sizes = (
-            self._read(list(layouts), [])
-            .groupBy(F.col("_target_table").alias("target_table"))
-            .agg(F.count("*").alias("table_rows"))
-        )
-        return columns.join(sizes, "target_table").select(
-            "target_table", "field_name", "table_rows", "filled_cells", "distinct_values"
+        values = wide_files.count_values(self.catalog(), self.location)
+        return values.groupBy("target_table", "field_name").agg(
+            F.sum("count").alias("table_rows"),
+            F.sum(F.nvl2("value", "count", F.lit(0))).alias("filled_cells"),
+            F.count("value").alias("distinct_values"),
         )
 
-    def _read(self, layouts: Sequence[str], columns: Sequence[str]) -> DataFrame:
-        schema = ", ".join(f"`{name}` string" for name in ("_target_table", *columns))
-        reader = self.location.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*((self.location / f"layout={layout}").path for layout in layouts))
-
-    def _cells(self, layouts: Mapping[str, Sequence[str]]) -> DataFrame:
-        columns = sorted(set().union(*layouts.values()))
-        pairs = ", ".join(f"'{name}', `{name}`" for name in columns)
-        unpivot = f"explode(cast(map({pairs}) AS map<string, string>)) AS (field_name, value)"
-        rows = self._read(list(layouts), columns)
-        return rows.selectExpr("_target_table AS target_table", unpivot).where("value IS NOT NULL")
-
-
-def _differing_by_layout(
-    entries: DataFrame, others: DataFrame
-) -> list[tuple[str, list[str], list[str]]]:
-    """The layout, columns and parts of the tables whose rows the other catalog does not have."""
-    differing = entries.join(others, ["_target_table", "layout", "digest"], "left_anti")
-    parts = F.collect_list(part_of(F.col("_target_table")))
-    return differing.groupBy("layout", "columns").agg(parts).collect()
-
-
-def _write(
-    cells: DataFrame, draft: Location, layout: str, columns: Sequence[str], parts: list[str]
-) -> None:
-    own = spread_cells(cells.where(F.col("_part").isin(parts)), columns)
-    own.write.partitionBy("_part").parquet((draft / f"layout={layout}").path)
-
-
-def _scan_groups(layouts: Mapping[str, list[str]]) -> Iterator[dict[str, list[str]]]:
-    """The layouts in groups that have so many columns in common that one scan can read them."""
-    group, columns = {}, set()
-    for layout, own in sorted(layouts.items(), key=lambda item: len(item[1])):
-        if group and len(columns.union(own)) > min(map(len, group.values())) + MOST_PADDING:
-            yield group
-            group, columns = {}, set()
-        group[layout] = own
-        columns.update(own)
-    yield group
+
+def publish_dashboards(lake: Lake, location: Location) -> Dashboards:
+    """Publish a lake's curated layer, and have every job that rewrites it refresh the tables."""
+    lake.remember_copy(DASHBOARDS, location)
+    dashboards = Dashboards(location)
+    dashboards.refresh(lake.curated)
+    return dashboards
+
+
+def refresh_dashboards(lake: Lake) -> None:
+    """Make sure that no published table keeps what the curated layer no longer shows."""
+    for location in lake.copies(DASHBOARDS):
+        Dashboards(location).refresh(lake.curated)

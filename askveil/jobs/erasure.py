@@ -1,64 +1,86 @@
 """Retention and full removal, across every store of a lake and the copies made from it."""
 
+from dataclasses import asdict
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askveil.jobs.dashboards import Dashboards
-from askveil.jobs.recovery import Backup
+from askveil.jobs.dashboards import Dashboards, refresh_dashboards
 from askveil.operators.retention import (
     KEPT,
-    RETENTION_MONTHS,
+    RetentionPolicy,
     erased_forms,
     form_column,
-    month_label,
-    months_before,
     surviving,
     with_fate,
 )
 from askveil.plans.staging import materialize, run_together
+from askveil.sources.backups import BACKED_UP, Backup
 from askveil.sources.batches import StoredTable
 from askveil.sources.lake import BACKUPS, DASHBOARDS, REPORTS, Lake
+from askveil.sources.partitions import retried
+from askveil.sources.time_ranges import starts_by
 
 
 def erase_everywhere(
-    lake: Lake, requests: DataFrame, as_of: datetime, months: int = RETENTION_MONTHS
+    lake: Lake, requests: DataFrame, as_of: datetime, policy: RetentionPolicy | None = None
 ) -> DataFrame:
     """Drop the expired rows, and all rows of forms that are to be erased, from every store.
 
-    The erasures and the cut-off are recorded first, in the lake and in its backups, so that no
-    intake, replay, backfill or restore brings those rows back. All history is searched only when a
-    form is newly erased; otherwise just the months up to the cut-off are opened. The lake's
-    dashboards are then refreshed. Run it between intake batches, and again after a stop.
+    The erasures and the cut-offs are recorded first, between two intake batches, so no later
+    intake, replay, backfill, rebuild or restore brings those rows back. The intake then goes on
+    while the stores are swept. All history is searched only when a form is newly erased; otherwise
+    just the time ranges up to a store's cut-off are opened. The lake's dashboards are refreshed
+    last. After a stop, run it again.
+
+    Args:
+        lake: The lake.
+        requests: Admin requests, of which those to erase a form count.
+        as_of: The present time.
+        policy: Each store's period. The lake remembers it for the runs that name none.
 
     Returns:
         The ``rows`` dropped, per ``store``, ``target_table``, ``form_id`` and ``fate``.
     """
-    cutoff = months_before(as_of, months)
-    lake.erasures.record(erased_forms(requests), cutoff)
-    for location in lake.copies(BACKUPS):
-        Backup(location).erasures.take_over(lake.erasures)
-
+    record_erasures(lake, requests, as_of, policy)
     erased = materialize(lake.erasures.unswept())
     has_new = not erased.isEmpty()
-    sweeps = (partial(_drop_rows, table, erased, cutoff, has_new) for table in lake.stores.values())
+    sweeps = (
+        partial(_drop_rows, table, erased, lake.erasures.cutoff(store), has_new)
+        for store, table in lake.stores.items()
+    )
     dropped = [
         counts.withColumn("store", F.lit(store))
         for store, counts in zip(lake.stores, run_together(lake.spark, sweeps), strict=True)
     ]
-    for location in lake.copies(DASHBOARDS):
-        Dashboards(location).refresh(lake.curated)
+    refresh_dashboards(lake)
     if has_new:
         lake.erasures.mark_swept(erased)
     return _stacked(dropped)
 
 
+def record_erasures(
+    lake: Lake, requests: DataFrame, as_of: datetime, policy: RetentionPolicy | None = None
+) -> None:
+    """Note in a lake and its backups what must stay gone, without dropping anything yet."""
+    remembered = lake.retention_policy()
+    if policy not in (None, remembered):
+        lake.retention.write(asdict(policy))
+    with lake.turn():
+        lake.erasures.record(erased_forms(requests), (policy or remembered).cutoffs(as_of))
+    for location in lake.copies(BACKUPS):
+        Backup(location).erasures.take_over(lake.erasures)
+
+
+@retried
 def _drop_rows(table: StoredTable, erased: DataFrame, cutoff: datetime, has_new: bool) -> DataFrame:
-    table.settle()
-    due = [month for month in table.periods() if has_new or month <= month_label(cutoff)]
-    rows = table.read_located(due)
+    def due_rows() -> tuple[list[str], DataFrame]:
+        periods = [period for period in table.periods() if has_new or starts_by(period, cutoff)]
+        return periods, table.read_located(None if has_new else periods)
+
+    due, rows = table.while_still(due_rows)
     keys = [name for name in ("target_table", "form_id") if name in rows.columns]
     fates = with_fate(rows, erased, cutoff).withColumn("form_id", F.col(form_column(rows)))
     doomed = fates.where(F.col("fate") != KEPT)
@@ -73,33 +95,44 @@ def _drop_rows(table: StoredTable, erased: DataFrame, cutoff: datetime, has_new:
 def lingering_copies(lake: Lake) -> DataFrame:
     """The places that still hold dropped rows. An erasure is complete once they are removed.
 
+    Later snapshots build on earlier ones, so start a new backup before removing one that is listed.
+
     Returns:
         Each one's ``kind`` and ``path``, and its number of ``dropped_rows``. That is null for a
         report, whose figures cannot be traced to rows.
     """
-    erased, cutoff = materialize(lake.erasures.forms()), lake.erasures.cutoff()
-    copies = [
-        ("superseded", place, table.read_superseded(place))
-        for table in lake.stores.values()
-        for place in table.superseded()
-    ]
+
+    def copy(kind: str, path: str | Column, store: str, rows: DataFrame) -> DataFrame:
+        return rows.select(
+            F.lit(kind).alias("kind"),
+            F.lit(path).alias("path"),
+            F.col(form_column(rows)).alias("form_id"),
+            lake.stores[store].time(rows).alias("dated_at"),
+            F.lit(lake.erasures.cutoff(store)).alias("cutoff"),
+        )
+
+    sample = lake.audit_sample
+    copies = [copy("audit_sample", sample.location.path, "curated", sample.read())]
+    for store, table in lake.stores.items():
+        places = table.superseded()
+        copies += [copy("superseded", at.path, store, table.read_superseded(at)) for at in places]
     for backup in map(Backup, lake.copies(BACKUPS)):
-        snapshots = map(backup.snapshot, backup.names())
-        copies += [("snapshot", snapshot.root, snapshot.raw.read()) for snapshot in snapshots]
+        path = F.concat(F.lit(f"{backup.snapshots.path}/"), "snapshot")
+        stores = lake.stores.keys() & BACKED_UP
+        copies += [copy("snapshot", path, store, backup.stored_rows(store)) for store in stores]
     for dashboards in map(Dashboards, lake.copies(DASHBOARDS)):
-        copies += [("dashboard", at, dashboards.rows_in(at)) for at in dashboards.superseded()]
-    copies.append(("audit_sample", lake.audit_sample.location, lake.audit_sample.read()))
-
-    counts = [
-        with_fate(rows, erased, cutoff)
-        .agg(F.count_if(F.col("fate") != KEPT).alias("dropped_rows"))
-        .select(F.lit(kind).alias("kind"), F.lit(place.path).alias("path"), "dropped_rows")
-        .where("dropped_rows > 0")
-        for kind, place, rows in copies
-    ]
+        places = dashboards.superseded()
+        copies += [copy("dashboard", at.path, "curated", dashboards.rows_in(at)) for at in places]
+
+    counts = (
+        with_fate(_stacked(copies), materialize(lake.erasures.forms()), F.col("cutoff"))
+        .where(F.col("fate") != KEPT)
+        .groupBy("kind", "path")
+        .agg(F.count("*").alias("dropped_rows"))
+    )
     reports = F.lit([place.path for place in lake.copies(REPORTS)]).cast("array<string>")
     listed = lake.spark.range(1).select(F.explode(reports).alias("path"))
-    return _stacked([*counts, listed.withColumn("kind", F.lit("report"))])
+    return _stacked([counts, listed.withColumn("kind", F.lit("report"))])
 
 
 def _stacked(tables: list[DataFrame]) -> DataFrame:

@@ -3,9 +3,10 @@
 All of these end in the same writes. Each is made under the batch's name and the outcomes go
 last, so a batch that was cut off is completed, without duplicates, by running it again on the
 same input. Whichever way a response comes, it is turned away if the lake has erased its form or
-its time.
+its time. Batches take turns, so several intakes may serve one lake.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -25,11 +26,11 @@ from askveil.operators.notices import (
 )
 from askveil.operators.registry import current_forms
 from askveil.operators.registry_history import judge_as_of_arrival
+from askveil.operators.retention import unexpired
 from askveil.operators.submissions import distinct_deliveries, parse_submissions
 from askveil.plans.sizing import cluster_by
 from askveil.plans.staging import run_together, scratch_scope, staged, staged_if_large
-from askveil.sources.lake import Lake, arrival_day
-from askveil.sources.tables import FILE_PREFIX
+from askveil.sources.lake import Lake
 
 
 class _Batch(NamedTuple):
@@ -58,55 +59,75 @@ class Intake:
 
     def process_deliveries(self, deliveries: DataFrame, batch_name: str) -> None:
         """Store posted responses. A delivery that any earlier batch has seen is passed over."""
-        if batch := self._begin(batch_name):
-            fresh = self._unseen(distinct_deliveries(deliveries), deliveries, "delivery_id")
+
+        def take(batch: _Batch) -> None:
+            fresh = self._new_deliveries(deliveries, batch.name)
             self._take(fresh, likely_forms(deliveries), batch)
 
+        self._run(batch_name, take)
+
     def process_files(self, files: DataFrame, batch_name: str) -> None:
         """Store the payloads of ``read_payload_files``, passing over files seen before."""
-        if batch := self._begin(batch_name):
-            fresh = self._without(files, F.col("origin").startswith(FILE_PREFIX))
+
+        def take(batch: _Batch) -> None:
+            fresh = files.join(self.lake.seen.of_files(files), "origin", "left_anti")
             self._take(fresh, likely_forms(files), batch)
 
+        self._run(batch_name, take)
+
     def process_notices(self, notices: DataFrame, source: DataFrame, batch_name: str) -> None:
         """Fetch and store each response that the notices announce, and alert on those that fail."""
-        if batch := self._begin(batch_name):
+
+        def take(batch: _Batch) -> None:
             fetched = fetch_announced(announced_responses(notices), source)
-            self._take(self._unseen(fetched, notices, "origin"), notices, batch)
+            self._take(self._unseen(fetched, notices, "notice_id", batch.name), notices, batch)
+
+        self._run(batch_name, take)
         alerts = response_alerts(self.lake.outcomes.read_batch(batch_name), "origin")
         self.lake.report("response_alerts").append(alerts, batch_name)
 
     def backfill(self, source: DataFrame, batch_name: str) -> None:
         """Store the form service's responses that the raw layer lacks."""
-        if batch := self._begin(batch_name):
+
+        def take(batch: _Batch) -> None:
             # Backfilled rows count only once they have outcomes, or a retry would overlook its own.
-            posted = self.lake.raw.read().where(~F.col("row_id").startswith(SOURCE_PREFIX))
+            stored = self.lake.raw.while_still(self.lake.raw.read)
+            posted = stored.where(~F.col("row_id").startswith(SOURCE_PREFIX))
             missing = fetch_missing(self.lake.without_erased(source), posted)
             untried = self._without(missing, F.col("origin").startswith(SOURCE_PREFIX))
             self._take(untried, source, batch)
 
+        self._run(batch_name, take)
+
     def replay_rejected(self, batch_name: str) -> None:
         """Judge the rejected responses again, except those that have since been accepted."""
-        if batch := self._begin(batch_name):
-            rejected = self.lake.rejected.read()
-            payloads = rejected.select("origin", "delivery_id", "received_at", "payload")
-            waiting = self._without(payloads, F.expr(ACCEPTED))
+
+        def take(batch: _Batch) -> None:
+            rejected = self.lake.rejected.while_still(self.lake.rejected.read)
+            waiting = self._without(rejected.select(*layers.ARRIVAL_COLUMNS), F.expr(ACCEPTED))
             self._take(waiting, rejected, batch, keep_rejected=False)
 
-    @scratch_scope()
+        self._run(batch_name, take)
+
     def replay_history(self, deliveries: DataFrame, requests: DataFrame, batch_name: str) -> None:
         """Store each delivery under the registry as the admin requests had left it on arrival."""
-        if batch := self._begin(batch_name):
-            fresh = self._unseen(distinct_deliveries(deliveries), deliveries, "delivery_id")
+
+        def take(batch: _Batch) -> None:
+            fresh = self._new_deliveries(deliveries, batch.name)
             with staged(parse_submissions(fresh, self.use_submit_date)) as submissions:
                 registry, policy = self._registry(batch), batch.protection.policy
                 judged = judge_as_of_arrival(submissions, registry, requests, policy)
                 self._store(judged, submissions, batch)
 
-    def _begin(self, name: str) -> _Batch | None:
-        protection = self.protection.settled_for(self.lake, takes_in=True)
-        started = self.lake.begin_intake(name)
-        return started and _Batch(*started, protection)
+        self._run(batch_name, take)
+
+    def _run(self, name: str, take: Callable[[_Batch], None]) -> None:
+        """Run a batch in its turn, unless it has finished before."""
+        with self.lake.turn(), scratch_scope():
+            protection = self.protection.settled_for(self.lake, takes_in=True)
+            if started := self.lake.begin_intake(name):
+                take(_Batch(*started, protection))
+                self.lake.finish_intake(name)
 
     def _registry(self, batch: _Batch) -> DataFrame:
         if self.registry is not None:
@@ -128,41 +149,48 @@ class Intake:
         settled = self.lake.outcomes.read().where(outcome).select("origin")
         return arrivals.join(settled, "origin", "left_anti")
 
-    def _unseen(self, arrivals: DataFrame, landed: DataFrame, key: str) -> DataFrame:
-        """The arrivals without an outcome.
-
-        Copies agree in their time, so only the outcomes of the same days are listed and read.
-        """
+    def _unseen(
+        self, arrivals: DataFrame, landed: DataFrame, id_column: str, batch_name: str
+    ) -> DataFrame:
+        """The arrivals without an outcome. Only outcomes that the index points to are read."""
         if not self.lake.outcomes.location.exists():
             return arrivals
-        days = [day for (day,) in landed.select(arrival_day()).distinct().collect()]
-        return arrivals.join(self.lake.outcomes.read(periods=days).select(key), key, "left_anti")
+        outcomes = self.lake.seen.enter(landed, id_column, batch_name)
+        # Deliveries are already dealt out by their id, so joining on it moves no payload.
+        key = id_column if id_column in outcomes.columns else "origin"
+        return arrivals.join(outcomes.select(key), key, "left_anti")
+
+    def _new_deliveries(self, deliveries: DataFrame, batch_name: str) -> DataFrame:
+        return self._unseen(distinct_deliveries(deliveries), deliveries, "delivery_id", batch_name)
 
     def _store(
         self, judged: DataFrame, sample: DataFrame, batch: _Batch, keep_rejected: bool = True
     ) -> None:
         lake, now, how = self.lake, batch.ingested_at, batch.protection
         if lake.erasures.exist():
-            judged = withhold(judged, lake.erasures.forms(), lake.erasures.cutoff(), now)
+            judged = withhold(judged, lake.erasures.forms(), lake.erasures.cutoff)
         # Payloads are parsed once, and shuffled by target table once, for all outputs.
         clustered = cluster_by(layers.intake_rows(judged), "target_table", sample.select("form_id"))
         with staged(clustered) as intake:
             curated = layers.curated_rows(intake, now, how.policy, how.curate_all, how.salt)
-            outputs = [
-                (lake.raw, layers.raw_rows(intake, now)),
-                (lake.curated, curated),
-                (lake.warnings, layers.warning_rows(intake)),
-            ]
+            outputs = {"raw": layers.raw_rows(intake, now), "curated": curated}
             if keep_rejected:
-                outputs.append((lake.rejected, layers.rejected_rows(intake)))
+                outputs["rejected"] = layers.rejected_rows(intake)
             if how.keys:
                 answers = layers.answers_to_encrypt(intake, now, how.curate_all)
                 keyed = answers.withColumn("key_id", F.lit(how.key_id))
-                outputs.append((lake.encrypted, layers.encrypted_rows(keyed, how.keys)))
-            writes = (partial(t.append, rows, batch.name, clustered=True) for t, rows in outputs)
+                outputs["encrypted"] = layers.encrypted_rows(keyed, how.keys)
+            # A response may be too old for one store and still be due in another.
+            cutoffs = lake.erasures.cutoffs()
+            for store in outputs.keys() & cutoffs:
+                outputs[store] = unexpired(outputs[store], cutoffs[store])
+            writes = [
+                partial(lake.stores[store].append, rows, batch.name, clustered=True)
+                for store, rows in outputs.items()
+            ]
+            writes.append(partial(lake.warnings.append, layers.warning_rows(intake), batch.name))
             version = F.lit(batch.registry_version if self.registry is None else None)
             outcomes = layers.outcome_rows(intake, now).withColumn("registry_version", version)
             draft_outcomes = partial(lake.outcomes.prepare_append, outcomes, batch.name)
             *_, show_outcomes = run_together(lake.spark, [*writes, draft_outcomes])
         show_outcomes()
-        lake.finish_intake(batch.name)

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from askveil.functions.encryption import key_id_of
 from askveil.functions.text import fill, or_empty
 from askveil.operators.quality import first_copies
+from askveil.operators.registry import current_forms
 from askveil.operators.retention import dated_by_origin
-from askveil.operators.stored import stored_records
+from askveil.operators.stored import stored_records, with_question_ids
 from askveil.operators.submissions import claimed_form
-from askveil.plans.staging import run_together
-from askveil.sources.batches import StoredTable
+from askveil.plans.staging import run_together, staged_if_large
+from askveil.sources.batches import StoredTable, folders_of
 from askveil.sources.lake import Lake
+from askveil.sources.partitions import retried
 
 ADOPTED = "adopted"
 
@@ -28,7 +30,8 @@ def adopt_tables(
     """Take the stores of an earlier installation into a lake, each only once.
 
     A curated or encrypted row is dated like the raw row that it came from, so that the two expire
-    together. What the lake has already erased is left out.
+    together. What the lake has already erased is left out. If the lake has a registry, each stored
+    field is tied to the question that its name stands for there, so that later renames are safe.
 
     Args:
         lake: The lake.
@@ -37,17 +40,22 @@ def adopt_tables(
         encrypted: An ``encrypted_answers`` table.
         rejected: A ``rejected_deliveries`` table.
     """
-    adopted = [(lake.raw, raw)]
+    adopted = {"raw": raw}
+    if lake.registry.version():
+        adopted["raw"] = with_question_ids(raw, current_forms(lake.registry.read()))
     if curated is not None:
-        adopted.append((lake.curated, dated_by_origin(stored_records(curated), raw)))
+        adopted["curated"] = dated_by_origin(stored_records(curated), raw)
     if encrypted is not None:
-        adopted.append((lake.encrypted, dated_by_origin(sealed_answers(encrypted), raw)))
+        adopted["encrypted"] = dated_by_origin(sealed_answers(encrypted), raw)
     if rejected is not None:
         claimed = claimed_form(F.col("payload"))
         named = {"origin": fill("rejection:{rejection_id}"), "claimed_form_id": claimed}
         kept = rejected.withColumns(named).withColumn("form_id", F.col("claimed_form_id"))
-        adopted.append((lake.rejected, kept.drop("rejection_id")))
-    writes = [partial(table.append, lake.without_erased(rows), ADOPTED) for table, rows in adopted]
+        adopted["rejected"] = kept.drop("rejection_id")
+    writes = [
+        partial(lake.stores[store].append, lake.without_erased(rows, store), ADOPTED)
+        for store, rows in adopted.items()
+    ]
     run_together(lake.spark, writes)
 
 
@@ -58,6 +66,7 @@ def sealed_answers(encrypted: DataFrame) -> DataFrame:
         F.col("raw_row_id").cast("string").alias("row_id"),
         "form_id",
         "field_name",
+        "encrypted_at",
         F.col("encrypted_at").alias("dated_at"),
         or_empty(key_id_of(F.col("ciphertext"))).alias("key_id"),
         "ciphertext",
@@ -66,14 +75,15 @@ def sealed_answers(encrypted: DataFrame) -> DataFrame:
 
 def deduplicate(raw: DataFrame, target: StoredTable) -> None:
     """Make ``target`` a copy of the raw rows that holds each response once."""
-    target.replace(first_copies(raw), made_from=raw)
+    with staged_if_large(first_copies(raw)) as kept:
+        target.replace(kept)
 
 
+@retried
 def compact(table: StoredTable) -> None:
-    """Fold the batches of each period and part that has several. The others are not touched."""
-    table.settle()
-    batch = F.regexp_extract(F.input_file_name(), "/batch=([^/]+)/", 1)
-    batches = table.read_located().select("folder", batch).distinct()
-    scattered = batches.groupBy("folder").count().where("count > 1")
-    if not scattered.isEmpty():
+    """Fold the folders of a part that end in the same month. The others are not touched."""
+    slot = F.regexp_replace("folder", r"\Aperiod=[0-9-]+_|batch=[^/]+", "").alias("slot")
+    folders = table.while_still(table.read_located).select("folder", slot).distinct()
+    crowded = folders.groupBy("slot").count().where("count > 1")
+    if scattered := folders_of(folders.join(crowded, "slot")):
         table.rewrite(scattered, lambda rows: rows)

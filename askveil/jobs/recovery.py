@@ -1,90 +1,71 @@
 """Backing a lake up, and building it again after it has been lost."""
 
-from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from askveil.functions.times import instant
 from askveil.jobs import curation
+from askveil.jobs.erasure import record_erasures
 from askveil.jobs.intake import Intake
 from askveil.jobs.protection import AS_BEFORE, Protection
 from askveil.operators.notices import missing_responses
-from askveil.operators.retention import RETENTION_MONTHS, erased_forms, months_before
-from askveil.plans.staging import scratch_scope
-from askveil.sources.erasures import Erasures
-from askveil.sources.folders import Location
+from askveil.operators.retention import RetentionPolicy
+from askveil.plans.staging import run_together, scratch_scope
+from askveil.sources.backups import BACKED_UP, Backup
 from askveil.sources.lake import BACKUPS, Lake
 
 
-@dataclass(frozen=True)
-class Backup:
-    """A folder of snapshots. Each is laid out like a lake and appears in one step, when whole."""
-
-    location: Location
-
-    @property
-    def erasures(self) -> Erasures:
-        """What has been erased in the lake, also after the snapshots were taken."""
-        return Erasures(self.location / "erasures")
-
-    def names(self) -> list[str]:
-        """The snapshots, oldest first."""
-        return (self.location / "snapshots").visible_names()
-
-    def snapshot(self, name: str) -> Lake:
-        """The tables of one snapshot."""
-        if name not in self.names():
-            raise FileNotFoundError(f"{self.location.path} has no snapshot {name!r}")
-        return Lake(self.location.spark, (self.location / f"snapshots/{name}").path)
-
-    def take(
-        self,
-        raw: DataFrame,
-        as_of: datetime,
-        registry: DataFrame | None = None,
-        protection: dict | None = None,
-    ) -> str:
-        """Store the raw rows ingested up to ``as_of``, unless that is done; return the name.
-
-        A ``registry`` is stored whole, with every entry and attribute.
-        """
-        name = f"as-of-{as_of.astimezone(UTC):%Y%m%dT%H%M%S.%f}"
-        if name not in self.names():
-            draft = self.location.draft()
-            copy = Lake(self.location.spark, draft.path)
-            copy.raw.append(raw.where(instant(F.col("ingested_at")) <= F.lit(as_of)), name)
-            if registry is not None:
-                copy.registry.replace(registry, name)
-            if protection is not None:
-                copy.protection.write(protection)
-            draft.publish_as(self.location / f"snapshots/{name}")
-        return name
-
-
 @scratch_scope()
 def back_up(lake: Lake, backup: Backup, as_of: datetime) -> str:
-    """Take a snapshot of a lake's raw layer, registry and protection, and return its name."""
+    """Take a snapshot of a lake as it stands, unless there is one for ``as_of``; return its name.
+
+    It holds the registry, the settings and all that is new in the raw layer, the outcomes and the
+    rejected payloads, as of one moment.
+    """
     lake.remember_copy(BACKUPS, backup.location)
     backup.erasures.take_over(lake.erasures)
-    return backup.take(lake.raw.read(), as_of, lake.published_registry(), lake.protection.read())
+    return backup.take_lake(lake, as_of)
 
 
 @scratch_scope()
 def restore(backup: Backup, name: str, lake: Lake) -> None:
-    """Fill an empty lake from a snapshot, less all that has been erased or has expired since."""
-    lake.raw.settle()
-    if lake.raw.periods() and not lake.raw.has_change(name):
-        raise ValueError(f"cannot restore into {lake.raw.location.path}, which is not empty")
-    snapshot = backup.snapshot(name)
-    lake.erasures.take_over(backup.erasures)
-    lake.remember_copy(BACKUPS, backup.location)
-    if (protection := snapshot.protection.read()) and not lake.protection.read():
-        lake.protection.write(protection)
-    if snapshot.registry.version():
-        lake.registry.replace(snapshot.registry.read(), name)
-    lake.raw.append(lake.without_erased(snapshot.raw.read()), name)
+    """Fill an empty lake from a snapshot, less all that has been erased or has expired since.
+
+    The outcomes come back too, so the intake passes over every delivery that the snapshot knows.
+    Until a restore that stopped has been run again, the lake takes nothing in.
+    """
+    saved = backup.settings(name)
+
+    def fill(table: str) -> None:
+        rows = backup.read(name, table)
+        rows = lake.without_erased(rows, table) if table in lake.stores else rows
+        getattr(lake, table).append(rows, name)
+
+    with lake.turn():
+        lake.raw.settle()
+        if lake.raw.periods() and not lake.raw.has_change(name):
+            raise ValueError(f"cannot restore into {lake.raw.location.path}, which is not empty")
+        if not lake.begin_intake(name):
+            return
+        lake.erasures.take_over(backup.erasures)
+        lake.remember_copy(BACKUPS, backup.location)
+        for key, setting in lake.settings.items():
+            if (value := saved.settings[key].read()) and not setting.read():
+                setting.write(value)
+        writes = [partial(fill, table) for table in BACKED_UP if backup.has_table(name, table)]
+        if saved.registry.version():
+            writes.append(partial(lake.registry.replace, saved.registry.read(), name))
+        run_together(lake.spark, writes)
+        lake.finish_intake(name)
+
+
+def restore_service(
+    backup: Backup, name: str, lake: Lake, protection: Protection = AS_BEFORE
+) -> None:
+    """``restore`` a snapshot and derive the other stores from it, so that the intake can resume."""
+    restore(backup, name, lake)
+    curation.rebuild_stores(lake, protection, name)
 
 
 @scratch_scope()
@@ -95,21 +76,16 @@ def recover(
     source: DataFrame,
     requests: DataFrame,
     as_of: datetime,
-    months: int = RETENTION_MONTHS,
+    policy: RetentionPolicy | None = None,
     protection: Protection = AS_BEFORE,
 ) -> None:
-    """Restore a snapshot, derive the other stores from it, and add what only the source has.
+    """``restore_service``, and add the responses that only the source has.
 
-    The erase ``requests`` and the cut-off are recorded before anything is written, so no dropped
+    The erase ``requests`` and the cut-offs are recorded before anything is written, so no dropped
     row ever reaches the new lake. Each step has a name, so a rerun adds nothing.
     """
-    lake.erasures.record(erased_forms(requests), months_before(as_of, months))
-    restore(backup, name, lake)
-    protection = protection.settled_for(lake, takes_in=True)
-    raw, registry = lake.raw.read(), lake.published_registry()
-    curation.rebuild_curated(lake, raw, registry, protection, name)
-    if protection.keys:
-        curation.rebuild_encrypted(lake, raw, registry, protection, name)
+    record_erasures(lake, requests, as_of, policy or backup.settings(name).retention_policy())
+    restore_service(backup, name, lake, protection)
     # A response counts as backed up even if its stored row has since expired.
-    later = missing_responses(source, backup.snapshot(name).raw.read())
-    Intake(lake, protection=protection).backfill(later, f"{name}-from-source")
+    later = missing_responses(source, backup.read(name))
+    Intake(lake, protection=protection).backfill(later, f"from-source-{name}")

@@ -78,14 +78,27 @@ def purge_registry(
     return lake.report("purges").read_batch(batch)
 
 
-def edit_rules(lake: Lake, registry: DataFrame, requests: DataFrame, batch: str) -> DataFrame:
-    """Apply the edit requests, record those that were skipped, and return all resulting rules."""
+def edit_rules(
+    lake: Lake,
+    registry: DataFrame,
+    requests: DataFrame,
+    batch: str,
+    renames: DataFrame | None = None,
+) -> DataFrame:
+    """Apply the edit requests, record those that were skipped, and return all resulting rules.
+
+    Any ``renames``, as ``drift.new_names`` gives them, are then made in the same version.
+    """
     forms = current_forms(registry)
     with staged(registry_changes.screen_edits(forms, rule_edits(requests))) as edits:
         rules = materialize(registry_changes.rules_after(forms, edits.where("error IS NULL")))
         edited = rules.join(registry_changes.edited_form_ids(rules), "form_id", "left_semi")
         reports = {"skipped_edits": edits.where("error IS NOT NULL")}
-        _publish(lake, registry_changes.with_rules(registry, edited), reports, batch)
+        changed = registry_changes.with_rules(registry, edited)
+        if renames is not None:
+            changed = registry_changes.with_field_names(changed, renames)
+            reports["field_renames"] = renames
+        _publish(lake, changed, reports, batch)
     return rules
 
 

@@ -68,6 +68,13 @@ def audit_shared_layer(
     return findings.read_batch(batch)
 
 
+def audit_lake(lake: Lake, batch: str, protection: Protection = AS_BEFORE) -> DataFrame:
+    """``audit_shared_layer`` on a lake's own layers, as they stand between two intake batches."""
+    with lake.at_rest():
+        layers = [layer.while_still(layer.read) for layer in (lake.curated, lake.raw)]
+    return audit_shared_layer(lake, *layers, lake.published_registry(), batch, protection)
+
+
 def reidentify(
     lake: Lake,
     sealed: DataFrame,

@@ -1,5 +1,6 @@
 """Deciding which submissions are stored, and telling senders and administrators the outcome."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from askveil.functions.policies import STANDARD, Policy
 from askveil.functions.replies import reply
+from askveil.functions.rules import is_set
 from askveil.functions.text import fill, or_empty
+from askveil.operators.columns import optional
 from askveil.operators.registry import ACTIVE, rulebook, table_name
 from askveil.operators.retention import KEPT, with_fate
 from askveil.operators.submissions import (
@@ -81,19 +84,33 @@ def decide(submissions: DataFrame) -> DataFrame:
     )
 
 
+def with_dates(judged: DataFrame) -> DataFrame:
+    """Add the time from which a response's age counts once it is accepted, as ``dated_at``.
+
+    A response that was fetched has a ``source_time``, which holds however late it is announced.
+    """
+    source_time = optional(judged, "source_time", "timestamp")
+    dated_at = F.coalesce(source_time, "submitted_at", "received_at")
+    return judged.withColumns({"source_time": source_time, "dated_at": dated_at})
+
+
 def withhold(
-    judged: DataFrame, erased: DataFrame, cutoff: datetime, ingested_at: datetime
+    judged: DataFrame, erased: DataFrame, cutoff_of: Callable[[str], datetime]
 ) -> DataFrame:
-    """Turn away, as ``GONE``, each submission that retention would drop once it was stored."""
-    is_valid = F.col("verdict") == VALID
-    dated = judged.withColumns(
+    """Turn away, as ``GONE``, each submission that retention would drop from all its stores."""
+    raw, is_valid = cutoff_of("raw"), F.col("verdict") == VALID
+    awaits_replay = F.expr(REJECTED) & ~is_set(F.col("source_time") < F.lit(raw))
+    cutoff = (
+        F.when(awaits_replay, F.lit(cutoff_of("rejected")))
+        .when(F.isnotnull("curated_table"), F.lit(min(raw, cutoff_of("curated"))))
+        .otherwise(F.lit(raw))
+    )
+    dated = with_dates(judged).withColumns(
         {
             "claimed_form_id": F.when(is_valid, F.col("form_id")).otherwise(
                 claimed_form(F.col("payload"))
             ),
-            "dated_at": F.when(F.expr(REJECTED), F.col("received_at")).otherwise(
-                F.ifnull("submitted_at", F.lit(ingested_at))
-            ),
+            "dated_at": F.when(awaits_replay, F.col("received_at")).otherwise(F.col("dated_at")),
         }
     )
     refusal = {

@@ -52,3 +52,8 @@ def encrypt_columns(
 def decrypt_columns(rows: DataFrame, columns: Sequence[str], keys: KeyRing) -> DataFrame:
     """Recover encrypted columns as text. What the keys cannot open becomes null."""
     return _replace(rows, columns, keys.try_decrypt)
+
+
+def optional(rows: DataFrame, name: str, data_type: str) -> Column:
+    """A column that not every source has. Where it is absent, it is null."""
+    return (F.col(name) if name in rows.columns else F.lit(None).cast(data_type)).alias(name)

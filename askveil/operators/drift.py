@@ -261,3 +261,11 @@ def unclassified_questions(live: DataFrame, forms: DataFrame) -> DataFrame:
         .select("form_id", F.inline(unknown))
         .select("form_id", "question_id", "title")
     )
+
+
+def new_names(changes: DataFrame) -> DataFrame:
+    """The ``old_name`` and ``new_name`` of each field whose question has another, usable title."""
+    renamed = changes.where("change_type = 'renamed' AND new_value <> ''")
+    return renamed.selectExpr(
+        "form_id", "question_id", "field_name AS old_name", "new_value AS new_name"
+    )

@@ -11,7 +11,8 @@ from askveil.functions.encryption import KeyRing, secret_column
 from askveil.functions.policies import REDACTED, Policy
 from askveil.functions.text import fill, or_empty, stable_uuid
 from askveil.functions.times import iso_text
-from askveil.operators.admission import ACCEPTED, GONE, QUARANTINE_WARNING, REJECTED
+from askveil.operators.admission import ACCEPTED, GONE, QUARANTINE_WARNING, REJECTED, with_dates
+from askveil.operators.columns import optional
 from askveil.operators.registry import rule_for_question
 from askveil.operators.submissions import claimed_form, needs_surrogate
 from askveil.plans.staging import evaluate_once
@@ -25,6 +26,9 @@ TEXT_COLUMNS = (
     "fields_json",
 )
 
+# What it takes to judge a response again.
+ARRIVAL_COLUMNS = ("origin", "delivery_id", "received_at", "source_time", "payload")
+
 _OUTCOME_COLUMNS = (
     "origin",
     "delivery_id",
@@ -53,11 +57,13 @@ def intake_rows(judged: DataFrame) -> DataFrame:
         rule = rule_for_question(book, question_id)
         return record(pos=index + 1, name=question_id, value=answer["answer"], rule=rule)
 
-    return judged.select(
+    return with_dates(judged).select(
         *_OUTCOME_COLUMNS,
         "form.form_name",
         "form.target_table",
         "submitted_at",
+        "source_time",
+        "dated_at",
         "respondent_email",
         F.when(accepted, F.transform("answers", with_rule)).alias("fields"),
         F.when(~accepted, F.col("payload")).alias("payload"),
@@ -72,9 +78,8 @@ def with_shareable_fields(
     def protect(field: Column) -> Column:
         rule = field["rule"]
         value = policy.protect(field["value"], rule, F.col("_hash_salt") if salt else None)
-        return record(
-            pos=field["pos"], field_name=rule["field_name"], value=value, method=rule["method"]
-        )
+        origin = {name: rule[name] for name in ("method", "question_id")}
+        return record(pos=field["pos"], field_name=rule["field_name"], value=value, **origin)
 
     if salt:
         rows = evaluate_once(rows, _hash_salt=secret_column(rows.sparkSession, pa.scalar(salt)))
@@ -90,7 +95,7 @@ def shareable_respondent(policy: Policy) -> Column:
 
 
 def _layer_rows(
-    accepted: DataFrame, ingested_at: datetime, respondent: Column, fields: Column
+    accepted: DataFrame, ingested_at: datetime, respondent: Column, **answers: Column
 ) -> DataFrame:
     given = F.col("response_id")
     response_id = F.when(needs_surrogate(given), stable_uuid(F.col("origin"))).otherwise(given)
@@ -103,20 +108,24 @@ def _layer_rows(
         "submitted_at",
         respondent,
         F.lit(ingested_at).alias("ingested_at"),
-        fields.alias("fields"),
+        "dated_at",
+        *(column.alias(name) for name, column in answers.items()),
     )
 
 
 def raw_rows(intake: DataFrame, ingested_at: datetime) -> DataFrame:
-    """Every accepted response, unchanged. An answer without a rule is named by its question id."""
+    """Every accepted response, unchanged, with the ``question_ids`` that later rules go by.
+
+    An answer without a rule is named by its question id.
+    """
 
     def named(field: Column) -> Column:
         name = F.ifnull(field["rule"]["field_name"], field["name"])
         return record(field_name=name, value=field["value"])
 
-    fields = F.transform("fields", named)
+    answers = {"fields": F.transform("fields", named), "question_ids": F.col("fields.name")}
     return as_text(
-        _layer_rows(intake.where(ACCEPTED), ingested_at, F.col("respondent_email"), fields)
+        _layer_rows(intake.where(ACCEPTED), ingested_at, F.col("respondent_email"), **answers)
     )
 
 
@@ -134,7 +143,7 @@ def curated_rows(
     """The de-identified record of each accepted response to a PHI form, or to any form."""
     due = _due_for_curation(intake, curate_all)
     shared = with_shareable_fields(due, F.col("fields"), policy, salt)
-    return _layer_rows(shared, ingested_at, shareable_respondent(policy), F.col("fields"))
+    return _layer_rows(shared, ingested_at, shareable_respondent(policy), fields=F.col("fields"))
 
 
 def answers_to_encrypt(intake: DataFrame, ingested_at: datetime, curate_all: bool) -> DataFrame:
@@ -142,12 +151,13 @@ def answers_to_encrypt(intake: DataFrame, ingested_at: datetime, curate_all: boo
     marked = F.filter("fields", lambda field: field["rule"]["method"] == "encrypt")
     return (
         _due_for_curation(intake, curate_all)
-        .select("origin", "form_id", "submitted_at", F.inline(marked))
+        .select("origin", "form_id", "submitted_at", "dated_at", F.inline(marked))
         .select(
             F.col("origin").alias("row_id"),
             "form_id",
             or_empty(iso_text(F.col("submitted_at"))).alias("submitted_at"),
             iso_text(F.lit(ingested_at)).alias("ingested_at"),
+            "dated_at",
             "pos",
             "rule.field_name",
             "value",
@@ -159,7 +169,8 @@ def encrypted_rows(answers: DataFrame, keys: KeyRing) -> DataFrame:
     """Answers with a ``ciphertext``, under each one's ``key_id``, in place of their ``value``."""
     ciphertext = keys.encrypt(F.col("value"), F.col("key_id")).alias("ciphertext")
     response = ("row_id", "form_id", "submitted_at", "ingested_at")
-    return answers.select(*response, "pos", "field_name", "key_id", ciphertext)
+    dated_at = optional(answers, "dated_at", "timestamp")
+    return answers.select(*response, dated_at, "pos", "field_name", "key_id", ciphertext)
 
 
 def warning_rows(intake: DataFrame) -> DataFrame:
@@ -178,7 +189,7 @@ def rejected_rows(intake: DataFrame) -> DataFrame:
     """Each rejected submission with its payload, so that it can be replayed, or else erased."""
     claimed = claimed_form(F.col("payload")).alias("claimed_form_id")
     return intake.where(f"{REJECTED} AND status_code <> {GONE}").select(
-        "origin", "delivery_id", "received_at", "payload", "form_id", "status_code", claimed
+        *ARRIVAL_COLUMNS, "form_id", "status_code", claimed
     )
 
 

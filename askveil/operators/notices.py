@@ -46,14 +46,15 @@ def fetch_announced(announced: DataFrame, source: DataFrame) -> DataFrame:
     """A payload, ready for the intake, for each announced response that the source still holds."""
     keys = announced.select(*RESPONSE_KEY).distinct()
     # The source holds all of history, so it is narrowed down before its copies are dropped.
-    bodies = join_lookup(
-        source.select(*RESPONSE_KEY, "body"), keys, RESPONSE_KEY, "left_semi", salt=None
-    ).dropDuplicates(RESPONSE_KEY)
+    held = source.selectExpr(*RESPONSE_KEY, "submitted_at AS source_time", "body")
+    bodies = join_lookup(held, keys, RESPONSE_KEY, "left_semi", salt=None)
+    bodies = bodies.dropDuplicates(RESPONSE_KEY)
     found = join_lookup(spread(announced, "origin"), bodies, RESPONSE_KEY, "inner", salt="origin")
     return found.select(
         "origin",
         F.lit(None).cast("bigint").alias("delivery_id"),
         "received_at",
+        "source_time",
         _payload(F.struct("form_id")),
     )
 

@@ -80,12 +80,12 @@ def form_rules(forms: DataFrame) -> DataFrame:
 def rulebook(policy: Policy, *attributes: str) -> Column:
     """A form's ``rules``, cut down to what travels with each of its responses.
 
-    Each keeps its ``field_name``, the policy's treatment and any further ``attributes``. They are
-    held last first, so that a search finds the last of several that share a name.
+    Each keeps its question and name, the policy's treatment and any further ``attributes``. They
+    are held last first, so that a search finds the last of several that share a name.
     """
 
     def compile_rule(rule: Column) -> Column:
-        kept = {name: rule[name] for name in ("field_name", *attributes)}
+        kept = {name: rule[name] for name in ("question_id", "field_name", *attributes)}
         return record(**kept, **policy.treatment(rule))
 
     return bind(
@@ -103,10 +103,15 @@ def rule_for_question(book: Column, question_id: Column) -> Column:
     return F.get(book["rules"], (F.array_position(book["ids"], question_id) - 1).cast("int"))
 
 
-def rule_for_stored_name(book: Column, name: Column) -> Column:
-    """The rule for a stored field, which bears its question's id if it came before its rule."""
+def rule_for_stored_field(book: Column, name: Column, question_id: Column) -> Column:
+    """The rule for a stored field: that of its question, whatever the field is called by now.
+
+    A field that was stored without its question goes by its name, which is the question's id if it
+    came before its rule.
+    """
     by_name = F.get(book["rules"], (F.array_position(book["names"], name) - 1).cast("int"))
-    return F.ifnull(by_name, rule_for_question(book, name))
+    by_question = rule_for_question(book, F.ifnull(question_id, name))
+    return F.ifnull(F.when(F.isnull(question_id), by_name), by_question)
 
 
 def resolve_methods(forms: DataFrame) -> DataFrame:

@@ -327,3 +327,20 @@ def with_rules(registry: DataFrame, rules: DataFrame) -> DataFrame:
         .withColumn("field_rules", F.ifnull("edited", "field_rules"))
         .select(*registry.columns)
     )
+
+
+def with_field_names(registry: DataFrame, renames: DataFrame) -> DataFrame:
+    """The registry with each listed question's ``new_name`` in its form's current entry."""
+
+    def renamed(rule: Column) -> Column:
+        old, new = rule["field_name"], F.try_element_at("new_names", rule["question_id"])
+        return rule.withField("field_name", F.when(F.isnotnull(old), F.ifnull(new, old)))
+
+    by_question = F.map_from_entries(F.collect_list(F.struct("question_id", "new_name")))
+    names = renames.groupBy("form_id").agg(by_question.alias("new_names"))
+    current = registry.groupBy("form_id").agg(F.max("entry_no").alias("entry_no"))
+    return (
+        registry.join(current.join(names, "form_id").drop("form_id"), "entry_no", "left")
+        .withColumn("field_rules", F.transform("field_rules", renamed))
+        .select(*registry.columns)
+    )

@@ -2,12 +2,13 @@
 
 import calendar
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from dataclasses import asdict, astuple, dataclass, fields
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askveil.functions.times import instant
+from askveil.functions.times import NEVER, instant
 from askveil.operators.admin_requests import form_requests
 from askveil.plans.joins import join_lookup
 
@@ -20,8 +21,29 @@ KEPT = "kept"
 # A row's age is counted from the first of these that it has.
 _TIME_COLUMNS = ("dated_at", "submitted_at", "ingested_at", "received_at")
 
-# Stands for the time of a row that has none, and so never expires.
-NEVER = datetime(9999, 1, 1, tzinfo=UTC)
+
+@dataclass(frozen=True)
+class RetentionPolicy:
+    """For how many months each store keeps a response."""
+
+    raw: int = RETENTION_MONTHS
+    curated: int = RETENTION_MONTHS
+    encrypted: int = RETENTION_MONTHS
+    rejected: int = RETENTION_MONTHS
+    withdrawn: int = RETENTION_MONTHS
+
+    def __post_init__(self) -> None:
+        if min(astuple(self)) < 0:
+            raise ValueError("a retention period cannot be negative")
+
+    @classmethod
+    def uniform(cls, months: int) -> "RetentionPolicy":
+        """The same period for every store."""
+        return cls(*(months for _ in fields(cls)))
+
+    def cutoffs(self, as_of: datetime) -> dict[str, datetime]:
+        """For each store, the time before which its rows have expired."""
+        return {store: months_before(as_of, months) for store, months in asdict(self).items()}
 
 
 def months_before(moment: datetime, months: int) -> datetime:
@@ -31,11 +53,6 @@ def months_before(moment: datetime, months: int) -> datetime:
     return moment.replace(year=year, month=month + 1, day=day)
 
 
-def month_label(moment: datetime) -> str:
-    """The UTC month of a time, as ``YYYY-MM``."""
-    return moment.astimezone(UTC).isoformat()[:7]
-
-
 def erased_forms(requests: DataFrame) -> DataFrame:
     """The ``form_id`` of each form whose stored data an erase request asks to drop."""
     return form_requests(requests, "erase").where("error IS NULL").select("form_id").distinct()
@@ -68,7 +85,7 @@ def form_column(rows: DataFrame) -> str:
     return "claimed_form_id" if "claimed_form_id" in rows.columns else "form_id"
 
 
-def with_fate(rows: DataFrame, erased: DataFrame, cutoff: datetime) -> DataFrame:
+def with_fate(rows: DataFrame, erased: DataFrame, cutoff: datetime | Column) -> DataFrame:
     """Add the ``fate`` of each row of a table that holds answers. Rows without a time stay."""
     form = form_column(rows)
     erasures = erased.select(F.col("form_id").alias(form), F.lit(ERASED).alias("fate"))
@@ -82,6 +99,11 @@ def surviving(rows: DataFrame, erased: DataFrame, cutoff: datetime) -> DataFrame
     return with_fate(rows, erased, cutoff).where(F.col("fate") == KEPT).select(*rows.columns)
 
 
+def unexpired(rows: DataFrame, cutoff: datetime) -> DataFrame:
+    """The rows that have no time, or none before the cut-off."""
+    return rows.where(F.ifnull(retention_time(rows), F.lit(NEVER)) >= F.lit(cutoff))
+
+
 def balance_sheet(
     before: DataFrame, dropped: DataFrame, after: DataFrame, keys: Sequence[str]
 ) -> DataFrame:

@@ -4,19 +4,23 @@ The findings name rows and never show an answer or an address. Only digests of t
 shuffle in which the two layers meet.
 """
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askveil.functions.arrays import record
+from askveil.functions.arrays import bind, count_where, record
 from askveil.functions.policies import STANDARD, Policy
 from askveil.functions.rules import is_sensitive, is_set
 from askveil.operators.layers import with_shareable_fields
-from askveil.operators.registry import rule_for_stored_name
+from askveil.operators.registry import rule_for_stored_field
 from askveil.operators.stored import ruled_fields, with_rulebook
 from askveil.plans.joins import join_lookup
-from askveil.plans.staging import evaluate_once, materialize
+from askveil.plans.staging import evaluate_once, materialize, run_together
 
 _ORIGIN = ["form_id", "row_id"]
+_SHOWN = ("answers", "unclassified", "has_address")
 
 
 def audit_findings(
@@ -34,7 +38,8 @@ def audit_findings(
     - ``not_due``: it has no origin, or its form gets no curated records;
     - ``differs``: its fields are not those that a rebuild would give;
     - ``duplicate``: an earlier record has the same form and ``row_id``;
-    - ``leak``: a sensitive field holds a value that its origin stores under that rule;
+    - ``leak``: it shows a sensitive answer of its origin unchanged, as the answer to that question
+      or to another that has, or has taken over, its name;
     - ``unclassified``: a field has no rule;
     - ``clear_address``: it shows the respondent's address;
     - ``missing``: a raw row that is due has no record.
@@ -43,8 +48,12 @@ def audit_findings(
         Those three columns, the number of ``records`` concerned and their ``first_curated_id``.
     """
     forms = forms.withColumn("is_due", F.col("is_phi_form") | curate_all)
-    shown = materialize(_as_shown(_with_rules(records, forms, policy)))
-    origins = materialize(_as_due(_with_rules(raw, forms, policy), policy, salt))
+    shown = _as_shown(_with_rules(records, forms, policy)).select(
+        *_ORIGIN, "curated_id", "is_due", _content().alias("content"), *_SHOWN
+    )
+    origins = _as_due(_with_rules(raw, forms, policy), policy, salt)
+    both = (partial(materialize, side) for side in (shown, origins))
+    shown, origins = run_together(records.sparkSession, both)
     tally = F.count("*").alias("copies"), F.min("curated_id").alias("first")
     copies = materialize(shown.groupBy(*_ORIGIN).agg(*tally))
 
@@ -52,11 +61,8 @@ def audit_findings(
     tests = {
         "not_due": ~(has_origin & F.col("is_due")),
         "differs": F.col("is_due") & (F.col("content") != F.col("due_content")),
-        "leak": F.arrays_overlap("secrets", "original_secrets"),
-        "unclassified": F.col("has_unclassified"),
-        "clear_address": F.col("has_address"),
     }
-    findings = F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
+    findings = _passed(tests | _exposure_tests())
     of_records = (
         join_lookup(shown, origins.drop("is_due"), _ORIGIN, "left", salt=None)
         .withColumn("finding", F.explode(findings))
@@ -74,12 +80,42 @@ def audit_findings(
     return of_records.union(duplicates).union(of_origins)
 
 
+def exposed_records(records: DataFrame, raw: DataFrame, forms: DataFrame) -> DataFrame:
+    """The records, unchanged, that have a ``leak``, an ``unclassified`` field or a clear address.
+
+    They gain those ``findings`` and the number of ``exposed_fields``. Copies are judged one by one.
+    """
+    forms = forms.withColumn("is_due", F.col("is_phi_form"))
+    ruled = evaluate_once(_with_rules(raw, forms, STANDARD), ruled=ruled_fields())
+    origins = ruled.select(*_ORIGIN, _secrets().alias("secrets"))
+    shown = _as_shown(_with_rules(records, forms, STANDARD)).select(*records.columns, *_SHOWN)
+    both = join_lookup(shown, origins, _ORIGIN, "left", salt=None, key_sample=records[_ORIGIN])
+    leaks = count_where(F.col("answers"), lambda shared: F.array_contains("secrets", shared))
+    judged = evaluate_once(
+        both, findings=_passed(_exposure_tests()), exposed_fields=leaks + F.col("unclassified")
+    )
+    exposed = judged.where(F.array_size("findings") > 0)
+    return exposed.select(*records.columns, "findings", "exposed_fields")
+
+
+def _exposure_tests() -> dict[str, Column]:
+    return {
+        "leak": F.arrays_overlap("answers", "secrets"),
+        "unclassified": F.col("unclassified") > 0,
+        "clear_address": F.col("has_address"),
+    }
+
+
+def _passed(tests: Mapping[str, Column]) -> Column:
+    return F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
+
+
 def _with_rules(rows: DataFrame, forms: DataFrame, policy: Policy) -> DataFrame:
     ruled = with_rulebook(
         rows,
         forms,
         policy,
-        attributes=["question_id", "contains_phi", "sensitivity"],
+        attributes=["contains_phi", "sensitivity"],
         form_columns=["is_due"],
         keep_unregistered=True,
     )
@@ -96,30 +132,59 @@ def _content() -> Column:
     return _digest(F.col("fields.field_name"), F.col("fields.value"))
 
 
+def _answer(field: Column, rule: Column | None = None) -> Column:
+    """A digest of a field's value as the answer to its own question, or to that of another rule."""
+    return _digest((field["rule"] if rule is None else rule)["question_id"], field["value"])
+
+
 def _secrets() -> Column:
-    """A digest of each sensitive value of the ``ruled`` fields, together with its question."""
-    sensitive = F.filter("ruled", lambda f: is_sensitive(f["rule"]) & (f["value"] != ""))
-    return F.transform(sensitive, lambda f: _digest(f["rule"]["question_id"], f["value"]))
+    """Each ``_answer`` in which a sensitive value of the ``ruled`` fields could be shown.
+
+    A job that went by names would file it under the question that its name now leads to. That is
+    no leak if the response gave that question the same answer.
+    """
+
+    def is_secret(field: Column) -> Column:
+        return is_set(is_sensitive(field["rule"]) & (field["value"] != ""))
+
+    def misfiled(field: Column) -> Column:
+        names, own = (field["name"], field["rule"]["field_name"]), field["rule"]["question_id"]
+        rules = F.array(*(rule_for_stored_field(F.col("book"), n, F.lit(None)) for n in names))
+        others = F.filter(rules, lambda rule: rule["question_id"] != own)
+        return F.transform(others, lambda rule: _answer(field, rule))
+
+    def without_given(answers: Column) -> Column:
+        given = F.transform("ruled", lambda field: _answer(field))
+        return F.when(F.array_size(answers) > 0, F.array_except(answers, given)).otherwise(answers)
+
+    return bind(
+        F.filter("ruled", is_secret),
+        lambda secrets: F.concat(
+            F.transform(secrets, lambda field: _answer(field)),
+            bind(F.flatten(F.transform(secrets, misfiled)), without_given),
+        ),
+    )
 
 
 def _as_shown(records: DataFrame) -> DataFrame:
+    """Add the ``_SHOWN`` columns, which are all that the search for exposure needs of a record."""
+
     def with_rule(field: Column) -> Column:
-        rule = rule_for_stored_name(F.col("book"), field["field_name"])
+        rule = rule_for_stored_field(F.col("book"), field["field_name"], field["question_id"])
         return record(value=field["value"], rule=rule)
 
-    return evaluate_once(records, ruled=F.transform("fields", with_rule)).select(
-        *_ORIGIN,
-        "curated_id",
-        "is_due",
-        _content().alias("content"),
-        _secrets().alias("secrets"),
-        F.exists("ruled", lambda field: F.isnull(field["rule"])).alias("has_unclassified"),
-        F.col("respondent_email").contains("@").alias("has_address"),
+    classified = F.filter(F.transform("fields", with_rule), lambda f: F.isnotnull(f["rule"]))
+    shown = evaluate_once(records, answers=F.transform(classified, lambda field: _answer(field)))
+    return shown.withColumns(
+        {
+            "unclassified": F.array_size("fields") - F.array_size("answers"),
+            "has_address": F.col("respondent_email").contains("@"),
+        }
     )
 
 
 def _as_due(raw: DataFrame, policy: Policy, salt: str | None) -> DataFrame:
     ruled = evaluate_once(raw, ruled=ruled_fields())
     return with_shareable_fields(ruled, F.col("ruled"), policy, salt).select(
-        *_ORIGIN, "is_due", _content().alias("due_content"), _secrets().alias("original_secrets")
+        *_ORIGIN, "is_due", _content().alias("due_content"), _secrets().alias("secrets")
     )

@@ -11,8 +11,9 @@ from askveil.functions import strict_json as sj
 from askveil.functions.arrays import Expression, bind, record
 from askveil.functions.policies import STANDARD, Policy
 from askveil.functions.times import instant
+from askveil.operators.columns import optional
 from askveil.operators.layers import shareable_respondent, with_shareable_fields
-from askveil.operators.registry import rule_for_stored_name, rulebook
+from askveil.operators.registry import rule_for_stored_field, rulebook
 from askveil.plans.joins import join_lookup
 from askveil.plans.sizing import spread
 from askveil.plans.staging import evaluate_once
@@ -53,8 +54,9 @@ def stored_records(curated: DataFrame) -> DataFrame:
     """A ``curated_responses`` table as the records of a lake's curated layer, values unchanged."""
 
     def with_place(field: Column, index: Column) -> Column:
-        name, value, method = field["field_name"], field["value"], F.lit(None).cast("string")
-        return record(pos=index + 1, field_name=name, value=value, method=method)
+        unknown = dict.fromkeys(("method", "question_id"), F.lit(None).cast("string"))
+        name, value = field["field_name"], field["value"]
+        return record(pos=index + 1, field_name=name, value=value, **unknown)
 
     typed = typed_rows(spread(curated, "curated_id")).withColumnRenamed("raw_row_id", "row_id")
     return typed.withColumns(
@@ -74,7 +76,7 @@ def with_rulebook(
     """Give each raw row its form's rules as ``book``. Nothing is parsed before this join.
 
     Args:
-        raw: Rows of the raw layer.
+        raw: Rows of the raw layer, with or without ``question_ids``.
         forms: The result of ``current_forms``, or some of its rows.
         policy: How the rules are read.
         attributes: Attributes of each rule to keep besides its ``field_name`` and treatment.
@@ -84,7 +86,12 @@ def with_rulebook(
     lookup = forms.select("form_id", *form_columns, rulebook(policy, *attributes).alias("book"))
     how = "left" if keep_unregistered else "inner"
     rows, form_ids = spread(raw, "row_id"), raw.select("form_id")
-    return join_lookup(rows, lookup, ["form_id"], how, salt="row_id", key_sample=form_ids)
+    ruled = join_lookup(rows, lookup, ["form_id"], how, salt="row_id", key_sample=form_ids)
+    return ruled.withColumn("question_ids", optional(raw, "question_ids", "array<string>"))
+
+
+def _rule(name: Column, index: Column) -> Column:
+    return rule_for_stored_field(F.col("book"), name, F.get("question_ids", index))
 
 
 @cache
@@ -93,12 +100,21 @@ def ruled_fields() -> Column:
 
     def with_rule(field: Column, index: Column) -> Column:
         name = field["field_name"]
-        rule = rule_for_stored_name(F.col("book"), name)
-        return record(pos=index + 1, name=name, value=field["value"], rule=rule)
+        return record(pos=index + 1, name=name, value=field["value"], rule=_rule(name, index))
 
     return F.transform(stored_fields(), with_rule)
 
 
+def with_question_ids(raw: DataFrame, forms: DataFrame) -> DataFrame:
+    """Give ``question_ids`` to the raw rows that have none, by the rules that they were named by.
+
+    A field without a rule was stored under its question's id.
+    """
+    found = F.transform(ruled_fields(), lambda f: F.ifnull(f["rule"]["question_id"], f["name"]))
+    ruled = with_rulebook(raw, forms, keep_unregistered=True)
+    return ruled.withColumn("question_ids", F.ifnull("question_ids", found)).drop("book")
+
+
 def stored_answers(ruled: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """One row per stored field of the rows of ``with_rulebook``.
 
@@ -111,7 +127,7 @@ def stored_answers(ruled: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     return (
         evaluate_once(ruled, _stored=stored_fields())
         .select("*", F.posexplode("_stored").alias("_index", "_field"))
-        .withColumn("rule", rule_for_stored_name(F.col("book"), name))
+        .withColumn("rule", _rule(name, F.col("_index")))
         .withColumns(
             {
                 "pos": F.col("_index") + 1,
@@ -121,7 +137,7 @@ def stored_answers(ruled: DataFrame, policy: Policy = STANDARD) -> DataFrame:
                 "method": F.ifnull(rule["method"], F.lit("none")),
             }
         )
-        .drop("fields_json", "book", "_stored", "_index", "_field")
+        .drop("fields_json", "question_ids", "book", "_stored", "_index", "_field")
     )
 
 
@@ -165,7 +181,7 @@ def protected_records(
                 "respondent_email": shareable_respondent(policy),
             }
         )
-        .drop("fields_json", "book")
+        .drop("fields_json", "question_ids", "book")
     )
 
 

@@ -1,16 +1,19 @@
 """De-identified records as tables with one column per field. Each is a pivot without a shuffle."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askveil.functions.arrays import record
+from askveil.functions.digests import row_digest
 from askveil.functions.policies import STANDARD, Policy
 from askveil.functions.text import integer
 from askveil.functions.times import leading_date
 from askveil.operators.reporting import first_value
+from askveil.operators.retention import retention_time
 from askveil.operators.stored import protected_records, with_rulebook
+from askveil.plans.sizing import FILE_BYTES, row_bytes
 from askveil.plans.staging import evaluate_once, reusable
 
 ROW_COLUMNS = ("row_id", "response_id", "submitted_at")
@@ -78,6 +81,7 @@ def table_cells(records: DataFrame) -> DataFrame:
     identifying = ("target_table", "form_id", *ROW_COLUMNS, "ingested_at")
     return named.select(
         *(F.col(name).alias(f"_{name}") for name in identifying),
+        retention_time(records).alias("_dated_at"),
         F.filter(fields, lambda field: ~fits_column(field["field_name"])).alias("_other_fields"),
         F.map_from_arrays("names", F.transform("names", first_value)).alias("cells"),
     )
@@ -95,11 +99,9 @@ def table_layouts(cells: DataFrame) -> DataFrame:
 
 
 def table_digests(cells: DataFrame) -> DataFrame:
-    """For each target table, a ``digest`` that changes when any of its rows does."""
-    content = F.xxhash64(F.to_json(F.struct(*cells.columns))).cast("decimal(38, 0)")
-    return cells.groupBy("_target_table").agg(F.sum(content).cast("string").alias("digest"))
-
-
-def spread_cells(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace ``cells`` by the named columns, all of which match ``COLUMN_NAME``."""
-    return cells.selectExpr("* EXCEPT (cells)", *(f"cells['{n}'] AS `{n}`" for n in columns))
+    """For each target table, a ``digest`` that changes with any row, and the ``files`` it fills."""
+    content = F.xxhash64(row_digest(cells.columns)).cast("decimal(38, 0)")
+    return cells.groupBy("_target_table").agg(
+        F.sum(content).cast("string").alias("digest"),
+        F.ceil(F.sum(row_bytes(cells)) / FILE_BYTES).cast("int").alias("files"),
+    )

@@ -15,6 +15,9 @@ DEFAULT_ROWS_PER_SPLIT = 10_000
 MOST_BUSY_KEYS = 100
 MOST_FOLDER_SPLITS = 32
 
+# The ``row_bytes`` that make one full file.
+FILE_BYTES = 512 << 20
+
 
 def _settings(rows: DataFrame) -> JavaObject:
     return rows.sparkSession._jsparkSession.sessionState().conf()
@@ -42,9 +45,14 @@ def is_small(rows: DataFrame, share: float = 1.0) -> bool:
     return input_bytes(rows) <= share * _settings(rows).autoBroadcastJoinThreshold()
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether all that a DataFrame reads is no more than Spark would give one task to read."""
-    return input_bytes(rows) <= _settings(rows).filesMaxPartitionBytes()
+def row_bytes(rows: DataFrame) -> Column:
+    """About how many bytes each row holds before compression."""
+
+    def size(name: str, kind: str) -> Column:
+        is_fixed = not kind.startswith(("string", "array", "map", "struct"))
+        return F.lit(8) if is_fixed else F.zeroifnull(F.octet_length(F.col(name).cast("string")))
+
+    return sum((size(*column) for column in rows.dtypes), F.lit(1).cast("bigint"))
 
 
 def key_hash(keys: Sequence[str]) -> Column:

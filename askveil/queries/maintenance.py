@@ -13,7 +13,12 @@ from askveil.operators.admission import judge_deliveries
 from askveil.operators.layers import TEXT_COLUMNS
 from askveil.operators.notices import RESPONSE_KEY, SOURCE_PREFIX, source_key
 from askveil.operators.registry import current_forms
-from askveil.operators.retention import RETENTION_MONTHS, balance_sheet, form_column
+from askveil.operators.retention import (
+    RETENTION_MONTHS,
+    RetentionPolicy,
+    balance_sheet,
+    form_column,
+)
 from askveil.operators.targets import target_review
 from askveil.plans.joins import join_lookup
 from askveil.plans.staging import materialize
@@ -26,6 +31,7 @@ from askveil.queries.common import (
 )
 from askveil.queries.privacy import audit_phi_leaks
 from askveil.queries.telemetry import service_uptime
+from askveil.sources.backups import Backup
 from askveil.sources.lake import Lake
 from askveil.sources.tables import Tables
 
@@ -87,7 +93,8 @@ def apply_retention(
 
     maintenance.adopt_tables(lake, tables.raw_responses)
     before = materialize(counts())
-    dropped = erasure.erase_everywhere(lake, tables.admin_requests, as_of, months)
+    policy = RetentionPolicy.uniform(months)
+    dropped = erasure.erase_everywhere(lake, tables.admin_requests, as_of, policy)
     return balance_sheet(before, dropped, counts(), ["target_table"])
 
 
@@ -115,14 +122,15 @@ def erase_everywhere(
     derived = tables.curated_responses, tables.encrypted_answers, tables.rejected_deliveries
     maintenance.adopt_tables(lake, tables.raw_responses, *derived)
     before = materialize(counts())
-    dropped = erasure.erase_everywhere(lake, tables.admin_requests, as_of, months)
+    policy = RetentionPolicy.uniform(months)
+    dropped = erasure.erase_everywhere(lake, tables.admin_requests, as_of, policy)
     lake.report("lingering_copies").replace(erasure.lingering_copies(lake))
     return balance_sheet(before, dropped, counts(), ["store", "form_id"])
 
 
-def _backup_and_new_lake(spark: SparkSession, output: str | None) -> tuple[recovery.Backup, Lake]:
+def _backup_and_new_lake(spark: SparkSession, output: str | None) -> tuple[Backup, Lake]:
     folder = output_folder(spark, output)
-    return recovery.Backup(folder / "backup"), Lake(spark, (folder / "restored").path)
+    return Backup(folder / "backup"), Lake(spark, (folder / "restored").path)
 
 
 def snapshot_and_restore(

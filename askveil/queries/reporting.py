@@ -120,7 +120,7 @@ def publish_wide_tables(spark: SparkSession, data_dir: str, output: str | None =
     """Write a dashboard table for every target table, and profile the columns that were written."""
     raw, forms = raw_and_forms(spark, data_dir)
     dashboards = Dashboards(output_folder(spark, output))
-    dashboards.publish(protected_responses(raw, forms), made_from=raw)
+    dashboards.publish(protected_responses(raw, forms))
     return dashboards.profile()
 
 

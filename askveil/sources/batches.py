@@ -2,26 +2,32 @@
 
 A stored table is a tree of ordinary partition folders, which any Parquet reader can open::
 
-    <table>/period=2026-03/batch=append-2026-03-01/part=visit_feedback/part-00000-....parquet
+    <table>/period=2026-02_2026-03/batch=append-2026-03-01/part=visit_feedback/part-0....parquet
 
-Each write has a name, and a name that has been written is skipped.
+Each write has a name, and a name that has been written is skipped. A folder never changes once it
+is there, so appends and rewrites can overlap.
 """
 
 import hashlib
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from askveil.functions.text import fill
-from askveil.plans.sizing import cluster_by, fits_one_task, is_small, over_all_cores
+from askveil.functions.text import fill, or_empty
+from askveil.plans.joins import join_lookup
+from askveil.plans.sizing import cluster_by, is_small
+from askveil.plans.staging import materialize
 from askveil.sources.folders import Location
-from askveil.sources.partitions import SUPERSEDED, PartitionedFolder
+from askveil.sources.partitions import SUPERSEDED, Conflict, PartitionedFolder
+from askveil.sources.time_ranges import in_time_ranges
 
 _BATCH_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]*"
 _PLAIN_PART = "[a-z0-9_]{1,100}"
@@ -41,6 +47,16 @@ def part_of(value: Column) -> Column:
     return F.when(is_plain, value).otherwise(F.concat(F.lit("x-"), F.sha2(value, 256)))
 
 
+def batch_of(folder: Column) -> Column:
+    """The kind and name of the write that made a ``folder``, such as ``append-2026-03-01``."""
+    return F.regexp_extract(folder, "batch=([^/]+)", 1)
+
+
+def folders_of(located: DataFrame) -> list[str]:
+    """The distinct ``folder`` of some rows, in order. That is less than Spark's list of files."""
+    return sorted(folder for (folder,) in located.select("folder").distinct().collect())
+
+
 def check_batch_name(name: str) -> None:
     """Refuse a name that cannot be part of a folder's name."""
     if not re.fullmatch(_BATCH_NAME, name):
@@ -56,6 +72,12 @@ def conform(rows: DataFrame, schema: str | None) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast(declared[name]) for name in misfits})
 
 
+def with_all_columns(rows: DataFrame, schema: str) -> DataFrame:
+    """``conform``, and add as null each declared column that the rows lack."""
+    absent = set(StructType.fromDDL(schema).names).difference(rows.columns)
+    return conform(rows.withColumns({name: F.lit(None) for name in sorted(absent)}), schema)
+
+
 @dataclass(frozen=True)
 class StoredTable(PartitionedFolder):
     """A Parquet table that is written in named batches.
@@ -64,14 +86,16 @@ class StoredTable(PartitionedFolder):
         location: The table's folder, which is created by the first write.
         schema: The columns to read, as DDL. Batches that lack one of them give null for it.
             Without a schema the columns are taken from the files.
-        split_by: A text column whose values each get their own subfolder. Needs a ``schema``.
-        period: Gives the label of each row's top-level folder, from the rows and whether they are
-            being rewritten. Needs a ``schema``.
+        split_by: A column whose values each get their own subfolder. Needs a ``schema``.
+        time: Gives each row's time, by which the parts are cut into ranges of months. Needs
+            ``split_by``.
+        period: Gives the label of each row's top-level folder, for a table without ``time``.
     """
 
     schema: str | None = None
     split_by: str | None = None
-    period: Callable[[DataFrame, bool], Column] | None = None
+    time: Callable[[DataFrame], Column] | None = None
+    period: Callable[[], Column] | None = None
 
     def append(self, rows: DataFrame, name: str | None = None, *, clustered: bool = False) -> None:
         """Add rows, unless a batch of this name has been written before.
@@ -84,30 +108,36 @@ class StoredTable(PartitionedFolder):
         self, rows: DataFrame, name: str | None = None, *, clustered: bool = False
     ) -> Callable[[], None]:
         """Do the writing of ``append`` out of sight, and return the quick step that shows it."""
-        return self._prepare(rows, None if clustered else rows, "append", name)
+        return self._prepare(rows, "append", name, clustered=clustered)
 
-    def replace(
-        self, rows: DataFrame, name: str | None = None, *, made_from: DataFrame | None = None
-    ) -> None:
-        """Put ``rows`` in place of all rows, unless a batch of this name has been written.
+    def replace(self, rows: DataFrame, name: str | None = None) -> None:
+        """Put ``rows`` in place of those that are there now, unless this name has been written."""
+        self.prepare_replace(rows, self.while_still(self.folders), name)()
 
-        If the rows are costly to compute, the large parts are found in what they are ``made_from``.
-        """
-        self.settle()
-        replaced = ["*=*"] if self.location.visible_names() else []
-        self._prepare(rows, rows if made_from is None else made_from, "replace", name, replaced)()
+    def prepare_replace(
+        self, rows: DataFrame, folders: Sequence[str], name: str | None = None
+    ) -> Callable[[], None]:
+        """Write rows out of sight, and return the step that shows them in place of ``folders``."""
+        return self._prepare(rows, "replace", name, folders)
 
-    def rewrite(self, stale: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite just the periods and parts in which some rows lie.
+    def rewrite(
+        self, stale: DataFrame | Sequence[str], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Rewrite just the folders in which some rows lie. What is appended meanwhile stays.
 
         Args:
-            stale: Rows with the ``folder`` that ``read_located`` gave them.
+            stale: Rows with the ``folder`` that ``read_located`` gave them, or those folders.
             change: Takes all rows of those folders and returns the rows to put in their place.
+
+        Raises:
+            Conflict: If another job has rewritten any of them since.
         """
-        # One glob per period and part, however many batches have added to it.
-        folders = [folder for (folder,) in stale.select("folder").distinct().collect()]
-        affected = self._load(folders, merge_schema=True).drop("folder")
-        self._prepare(change(affected), affected, "rewrite", None, folders)()
+        folders = folders_of(stale) if isinstance(stale, DataFrame) else stale
+        self._prepare(change(self.read_folders(folders)), "rewrite", None, folders)()
+
+    def folders(self) -> list[str]:
+        """The folders that hold the rows now."""
+        return self.location.matches(self._glob())
 
     def periods(self) -> list[str]:
         """The labels of the top-level folders, in order."""
@@ -122,20 +152,35 @@ class StoredTable(PartitionedFolder):
             periods: Read only these. No other folder is listed.
             merge_schema: Also read the columns that files have beyond the declared ones.
         """
-        return self._load(self._globs(periods), merge_schema).drop("folder")
+        return self._rows(self._globs(periods), merge_schema)
 
     def read_located(self, periods: Iterable[str] | None = None) -> DataFrame:
-        """``read``, with the ``folder`` that ``rewrite`` knows each row by."""
-        return self._load(self._globs(periods))
+        """``read``, with the ``folder`` that each row lies in."""
+        return self._load(self._globs(periods)).drop(*self._levels)
+
+    def read_folders(self, folders: Sequence[str], merge_schema: bool = True) -> DataFrame:
+        """The rows in some ``folders``, or a ``Conflict`` if one has been replaced."""
+        try:
+            return self._rows(folders, merge_schema)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise Conflict(f"another job has rewritten {self.location.path}") from error
 
     def read_part(self, value: str) -> DataFrame:
         """The rows with one ``split_by`` value."""
-        return self._load(self._existing([self._glob(part=part_name(value))])).drop("folder")
+        return self._rows(self._existing([self._glob(part=part_name(value))]))
+
+    def read_parts(self, values: DataFrame) -> DataFrame:
+        """The rows with any of the ``split_by`` values in a table of one column.
 
-    def read_parts(self, values: Iterable[str]) -> DataFrame:
-        """The rows with any of many ``split_by`` values. No other part's files are opened."""
-        part = F.substring_index("folder", "part=", -1)
-        return self.read_located().where(part.isin(list(map(part_name, values)))).drop("folder")
+        If those are few enough to broadcast, no other part's files are opened.
+        """
+        parts = materialize(values.select(part_of(values[0]).alias("part")))
+        # Spark prunes folders by the other side of a join only if that side has a filter.
+        wanted, rows = parts.where("part > ''"), self._load(self._globs(None))
+        found = join_lookup(rows, wanted, ["part"], "left_semi", salt=None)
+        return found.drop("folder", *self._levels)
 
     def part_versions(self) -> DataFrame:
         """Each ``split_by`` value, with a ``version`` that changes whenever its files do."""
@@ -147,7 +192,7 @@ class StoredTable(PartitionedFolder):
         """The rows that were appended under a name, as long as they have not been rewritten."""
         if not self.has_change(name):
             raise FileNotFoundError(f"{self.location.path} has no batch {name!r}")
-        return self._load(self._existing([self._glob(batch=f"append-{name}")])).drop("folder")
+        return self._rows(self._existing([self._glob(batch=f"append-{name}")]))
 
     def read_superseded(self, place: Location) -> DataFrame:
         """The rows in one of the ``superseded`` folders."""
@@ -163,7 +208,8 @@ class StoredTable(PartitionedFolder):
 
     @property
     def _levels(self) -> list[str]:
-        return [name for name, used in zip(_LEVELS, (self.period, True, self.split_by)) if used]
+        uses = self.time or self.period, True, self.split_by
+        return [name for name, is_used in zip(_LEVELS, uses, strict=True) if is_used]
 
     def _glob(self, **labels: str) -> str:
         return "/".join(f"{level}={labels.get(level, '*')}" for level in self._levels)
@@ -176,6 +222,9 @@ class StoredTable(PartitionedFolder):
     def _existing(self, globs: Iterable[str]) -> list[str]:
         return list(filter(self.location.has_match, globs))
 
+    def _rows(self, globs: Sequence[str], merge_schema: bool = False) -> DataFrame:
+        return self._load(globs, merge_schema).drop("folder", *self._levels)
+
     def _load(self, globs: Sequence[str], merge_schema: bool = False) -> DataFrame:
         self.check_whole()
         spark, paths = self.location.spark, [(self.location / glob).path for glob in globs]
@@ -189,41 +238,42 @@ class StoredTable(PartitionedFolder):
             columns += [column for column in found if column.name not in known]
         schema = ", ".join([StructType(columns).toDDL(), *(f"{n} string" for n in self._levels)])
         rows = spark.read.options(**options).schema(schema).parquet(*paths)
-        folder = fill(self._glob(period="{period}", part="{part}"))
-        return rows.withColumn("folder", folder).drop(*self._levels)
+        return rows.withColumn("folder", fill(self._glob(**{n: f"{{{n}}}" for n in _LEVELS})))
 
     def _prepare(
         self,
         rows: DataFrame,
-        sample: DataFrame | None,
         mode: str,
         name: str | None,
         replaced: Sequence[str] = (),
+        clustered: bool = False,
     ) -> Callable[[], None]:
-        """Draft a batch, first clustering the rows by the ``sample``'s parts if there is one."""
         name = uuid.uuid4().hex if name is None else name
         check_batch_name(name)
         self.settle()
         if self.has_change(name):
             return lambda: None
         rows, draft = conform(rows, self.schema), self.location.draft()
-        if self.split_by:
-            rows = rows.withColumn("part", part_of(F.col(self.split_by)))
-            if self.period and fits_one_task(rows):
-                rows = over_all_cores(rows, ["part"])
-            elif sample is not None or is_small(rows):
-                rows = cluster_by(rows, "part", (sample or rows).select(self.split_by))
-        if self.period:
-            rows = rows.withColumn("period", self.period(rows, mode == "rewrite"))
-            rows = rows if self.split_by else cluster_by(rows, "period")
         if self.split_by or self.period:
-            labelled = rows.withColumn("batch", F.lit(f"{mode}-{name}"))
-            labelled.write.partitionBy(*self._levels).parquet(draft.path)
+            with self._in_folders(rows, clustered) as placed:
+                labelled = placed.withColumn("batch", F.lit(f"{mode}-{name}"))
+                labelled.write.partitionBy(*self._levels).parquet(draft.path)
         else:
             # Written like this, even a batch without rows records its columns.
             rows.write.parquet((draft / f"batch={mode}-{name}").path)
         return partial(self.change, draft, name, replaced)
 
+    def _in_folders(self, rows: DataFrame, clustered: bool) -> AbstractContextManager[DataFrame]:
+        """The rows with the labels of their folders, and each folder's rows together."""
+        if self.period:
+            return nullcontext(cluster_by(rows.withColumn("period", self.period()), "period"))
+        parts = rows.withColumn("part", part_of(or_empty(F.col(self.split_by).cast("string"))))
+        if self.time:
+            return in_time_ranges(parts, self.time(rows), clustered)
+        if clustered and not is_small(rows):
+            return nullcontext(parts)
+        return nullcontext(cluster_by(parts, "part", rows.select(self.split_by)))
+
 
 @dataclass(frozen=True)
 class VersionedTable:

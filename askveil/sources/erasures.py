@@ -1,5 +1,6 @@
 """The record of what must stay gone, which every job that adds rows to a lake obeys."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -16,7 +17,7 @@ _TIME_FORMAT = "%Y%m%dT%H%M%S.%fZ"
 
 @dataclass(frozen=True)
 class Erasures:
-    """The forms whose data has been erased, and the time before which all data has expired."""
+    """The forms whose data has been erased, and the time before which each store's has expired."""
 
     location: Location
 
@@ -28,23 +29,33 @@ class Erasures:
         """The ``form_id`` of each erased form."""
         return self._table("requested").read()
 
-    def cutoff(self) -> datetime:
-        """The latest cut-off ever applied."""
-        recorded = map(datetime.fromisoformat, (self.location / "cutoffs").names())
+    def cutoff(self, store: str) -> datetime:
+        """The latest cut-off ever applied to a store."""
+        recorded = map(datetime.fromisoformat, (self.location / "cutoffs" / store).names())
         return max(recorded, default=NO_CUTOFF)
 
-    def record(self, form_ids: DataFrame, cutoff: datetime) -> None:
-        """Add distinct forms and a cut-off. Nothing is ever taken off the record."""
+    def cutoffs(self) -> dict[str, datetime]:
+        """The ``cutoff`` of every store that has had one."""
+        return {store: self.cutoff(store) for store in (self.location / "cutoffs").names()}
+
+    def state(self) -> tuple[list[str], dict[str, datetime]]:
+        """A value that changes whenever something is recorded."""
+        return self._table("requested").folders(), self.cutoffs()
+
+    def record(self, form_ids: DataFrame, cutoffs: Mapping[str, datetime]) -> None:
+        """Add distinct forms and each store's cut-off. Nothing is ever taken off the record."""
         new = materialize(form_ids.join(self.forms(), "form_id", "left_anti"))
         if not new.isEmpty():
             self._table("requested").append(new)
-        if cutoff > self.cutoff():
-            (self.location / f"cutoffs/{cutoff.astimezone(UTC):{_TIME_FORMAT}}").make_folder()
+        for store, cutoff in cutoffs.items():
+            if cutoff > self.cutoff(store):
+                name = f"{cutoff.astimezone(UTC):{_TIME_FORMAT}}"
+                (self.location / "cutoffs" / store / name).make_folder()
 
     def take_over(self, other: "Erasures") -> None:
         """Record all that another record holds."""
         if other.exist():
-            self.record(other.forms(), other.cutoff())
+            self.record(other.forms(), other.cutoffs())
 
     def unswept(self) -> DataFrame:
         """The erased forms that the stores have not yet all been searched for."""

@@ -7,7 +7,8 @@ import uuid
 from dataclasses import dataclass
 from functools import lru_cache
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaClass, JavaMember, JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _DRAFT = "_draft-"
@@ -22,6 +23,22 @@ def _hadoop(spark: SparkSession, root: str) -> tuple[JavaObject, JavaClass]:
     return path_class(root).getFileSystem(settings), path_class
 
 
+@lru_cache(maxsize=16)
+def _listing_calls(spark: SparkSession) -> tuple[JavaMember, JavaMember]:
+    files = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    return files.stat2Paths, getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
+
+
+def _paths_of(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
+    """The paths in a listing. They leave the JVM in one piece, not by several calls each."""
+    if statuses is None:
+        return []
+    to_paths, to_text = _listing_calls(spark)
+    # The text reads "{hdfs://a/b,hdfs://a/c}", and Hadoop allows no colon in a name.
+    listed = to_text(to_paths(statuses))[1:-1]
+    return re.split(r",(?=[\w+.-]+:/)", listed) if listed else []
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder that every machine of the cluster can reach."""
@@ -56,7 +73,8 @@ class Location:
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        paths = _paths_of(self.spark, file_system.listStatus(path))
+        return sorted(path.rpartition("/")[2] for path in paths)
 
     def visible_names(self) -> list[str]:
         """Those of the ``names`` that Spark does not skip as hidden."""
@@ -74,7 +92,7 @@ class Location:
     def matches(self, glob: str) -> list[str]:
         """The relative paths of all that matches a relative glob."""
         file_system, pattern = (self / glob)._resolve()
-        paths = (status.getPath().toString() for status in file_system.globStatus(pattern) or ())
+        paths = _paths_of(self.spark, file_system.globStatus(pattern))
         return ["/".join(path.split("/")[-len(glob.split("/")) :]) for path in paths]
 
     def draft(self) -> "Location":
@@ -95,6 +113,16 @@ class Location:
         if not file_system.rename(source, destination):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def try_rename(self, target: "Location") -> bool:
+        """Rename what other jobs may want to rename too, and say whether this one did."""
+        file_system, source = self._resolve()
+        try:
+            return file_system.rename(source, target._resolve()[1])
+        except Py4JJavaError as error:
+            if "FileNotFoundException" not in error.java_exception.toString():
+                raise
+            return False
+
     def make_folder(self, private: bool = False) -> None:
         """Create this folder and its parents if they are missing; ``private`` to its owner."""
         file_system, path = self._resolve()
@@ -148,11 +176,13 @@ class Scratch(Location):
     """A new folder under ``spark.checkpoint.dir`` that only its owner may open.
 
     It is removed at the end of its ``with`` block if it has one, and else with the application.
+    For files that are to be renamed into some folder, it is made as a draft ``beside`` that.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
-        shared = Location(spark, _shared_folder(spark))
-        super().__init__(spark, (shared / f"askveil-{purpose}-{uuid.uuid4().hex}").path)
+    def __init__(self, spark: SparkSession, purpose: str, beside: Location | None = None) -> None:
+        parent = beside.parent() if beside else Location(spark, _shared_folder(spark))
+        prefix = _DRAFT if beside else "askveil-"
+        super().__init__(spark, (parent / f"{prefix}{purpose}-{uuid.uuid4().hex}").path)
         file_system, path = self._resolve()
         self.make_folder(private=True)
         file_system.deleteOnExit(path)

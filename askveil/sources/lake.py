@@ -1,53 +1,32 @@
 """Where responses are stored: a restricted side that holds PHI, and a side that can be shared."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from askveil.functions.times import utc_day
 from askveil.operators.layers import TEXT_COLUMNS, as_text
-from askveil.operators.retention import NEVER, retention_time, surviving
-from askveil.plans.sizing import fits_one_task
+from askveil.operators.retention import RetentionPolicy, retention_time, surviving
 from askveil.plans.staging import run_together
 from askveil.sources import schemas
 from askveil.sources.batches import StoredTable, VersionedTable, check_batch_name
 from askveil.sources.erasures import Erasures
 from askveil.sources.folders import Location, Setting
+from askveil.sources.partitions import Conflict
+from askveil.sources.seen import SeenIndex, outcome_period
+from askveil.sources.turns import turn
 
 # The kinds of copy that a lake keeps track of, so that an erasure can reach or list them.
 BACKUPS, DASHBOARDS, REPORTS = "backups", "dashboards", "reports"
 
 
-def _first_month(rows: DataFrame, is_rewrite: bool) -> Column:
-    """A month that no row in the folder is older than, so that retention can pass over it.
-
-    That is each row's own month. A small write would only make tiny files that way, so it stays
-    together under its oldest month, which a rewrite then splits off.
-    """
-    month = F.trunc(utc_day(F.least(retention_time(rows), F.lit(NEVER))), "month")
-    if fits_one_task(rows):
-        same_part = Window.partitionBy("part" if "part" in rows.columns else "status_code")
-        month = F.least(month, F.add_months(F.min(month).over(same_part), int(is_rewrite)))
-    return F.substring(month.cast("string"), 1, 7)
-
-
-def arrival_day() -> Column:
-    """The folder of the outcomes in which a posted or announced response is looked up."""
-    return utc_day(F.col("received_at")).cast("string")
-
-
-def _outcome_day(rows: DataFrame, is_rewrite: bool) -> Column:
-    return F.when(F.col("origin").rlike("^(delivery|notice):"), arrival_day()).otherwise("other")
-
-
 def curated_layer(location: Location) -> StoredTable:
     """A lake's shared side on its own, for those who may read nothing else."""
-    return StoredTable(location, schemas.CURATED_LAYER, "target_table", _first_month)
+    return StoredTable(location, schemas.CURATED_LAYER, "target_table", retention_time)
 
 
 class IntakeBatch(NamedTuple):
@@ -72,31 +51,72 @@ class Lake:
         self.spark = spark
         self.root = home = Location(spark, root)
         shared = home / "curated" if curated_root is None else Location(spark, curated_root)
-        self.raw = StoredTable(home / "raw", schemas.RAW_LAYER, "target_table", _first_month)
+        self.raw = StoredTable(home / "raw", schemas.RAW_LAYER, "target_table", retention_time)
         self.curated = curated_layer(shared)
-        self.rejected = StoredTable(home / "rejected", schemas.REJECTED, period=_first_month)
+        self.rejected = StoredTable(
+            home / "rejected", schemas.REJECTED, "status_code", retention_time
+        )
+        self.withdrawn = StoredTable(
+            home / "withdrawn", schemas.WITHDRAWN, "target_table", retention_time
+        )
         self.encrypted = StoredTable(
-            home / "encrypted", schemas.ENCRYPTED_FIELDS, "key_id", _first_month
+            home / "encrypted", schemas.ENCRYPTED_FIELDS, "key_id", retention_time
         )
-        self.outcomes = StoredTable(home / "outcomes", schemas.OUTCOMES, period=_outcome_day)
+        self.outcomes = StoredTable(home / "outcomes", schemas.OUTCOMES, period=outcome_period)
+        self.seen = SeenIndex(home / "seen", self.outcomes)
         self.warnings = self.report("quarantine_warnings", schemas.WARNINGS)
         self.audit_sample = self.report("audit_sample", schemas.AUDIT_SAMPLE)
+        self.unopened = self.report("unopened_answers")
         self.registry = VersionedTable(home / "registry", schemas.FORM_REGISTRY)
         self.request_outcomes = StoredTable(home / "requests", schemas.REQUEST_OUTCOMES)
         self.erasures = Erasures(home / "erasures")
         self.protection = Setting(home / "protection")
+        self.retention = Setting(home / "retention")
         self._copies = Setting(home / "copies")
 
     @property
     def stores(self) -> dict[str, StoredTable]:
         """The tables that hold answers, which retention and erasure have to cover."""
-        return {name: getattr(self, name) for name in ("raw", "curated", "rejected", "encrypted")}
+        names = ("raw", "curated", "rejected", "encrypted", "withdrawn")
+        return {name: getattr(self, name) for name in names}
 
-    def without_erased(self, rows: DataFrame) -> DataFrame:
-        """Those of some rows for a store that this lake has not erased or let expire."""
+    @property
+    def settings(self) -> dict[str, Setting]:
+        """What the lake remembers of how it is to be run."""
+        return {"protection": self.protection, "retention": self.retention}
+
+    def retention_policy(self) -> RetentionPolicy:
+        """The periods that retention was last run with, or else the default ones."""
+        return RetentionPolicy(**self.retention.read() or {})
+
+    def without_erased(self, rows: DataFrame, store: str = "raw") -> DataFrame:
+        """Those of some rows for a store that this lake has not erased or let expire there."""
         if not self.erasures.exist():
             return rows
-        return surviving(rows, self.erasures.forms(), self.erasures.cutoff())
+        return surviving(rows, self.erasures.forms(), self.erasures.cutoff(store))
+
+    def turn(self) -> AbstractContextManager[None]:
+        """Wait for the running intake batch, and let the next one wait for this block."""
+        return turn(self.root / "intake/_turn")
+
+    @contextmanager
+    def at_rest(self) -> Iterator[None]:
+        """A ``turn`` in which no batch is half stored, so that the tables agree with each other."""
+        with self.turn():
+            self._check_none_open()
+            yield
+
+    def unless_erased_since(self) -> Callable[[Callable[[], None]], None]:
+        """A way to show a prepared write only if the record of erasures is still as it is now."""
+        known = self.erasures.state()
+
+        def publish(show: Callable[[], None]) -> None:
+            with self.turn():
+                if self.erasures.state() != known:
+                    raise Conflict("rows that this job read have since been erased or have expired")
+                show()
+
+        return publish
 
     def remember_copy(self, kind: str, location: Location) -> None:
         """Note a folder that this lake's data is copied to."""
@@ -140,17 +160,15 @@ class Lake:
     def begin_intake(self, name: str) -> IntakeBatch | None:
         """Start the named intake batch, or resume it after a stop; ``None`` if it has finished.
 
-        No other batch may start while one is open, as it could not tell which of the responses are
-        already in the layers.
+        The caller must have the ``turn``. No other batch may start while one is open, as it could
+        not tell which of the responses are already in the layers.
         """
         check_batch_name(name)
         if self._journal_entry("finished", name).exists():
             return None
-        open_names = [entry.removesuffix(".json") for entry in (self.root / "intake/open").names()]
-        if others := [other for other in open_names if other != name]:
-            raise RuntimeError(f"batch {others[0]!r} must be run again first")
+        self._check_none_open(other_than=name)
         entry = self._journal_entry("open", name)
-        if not open_names:
+        if not entry.exists():
             draft = (self.root / "intake").draft()
             draft.write_text(json.dumps([datetime.now(UTC).isoformat(), self.registry.version()]))
             draft.publish_as(entry)
@@ -161,5 +179,10 @@ class Lake:
         """Record that all of a batch's outputs are stored."""
         self._journal_entry("open", name).publish_as(self._journal_entry("finished", name))
 
+    def _check_none_open(self, other_than: str | None = None) -> None:
+        for entry in (self.root / "intake/open").names():
+            if (name := entry.removesuffix(".json")) != other_than:
+                raise RuntimeError(f"batch {name!r} must be run again first")
+
     def _journal_entry(self, state: str, name: str) -> Location:
         return self.root / f"intake/{state}/{name}.json"

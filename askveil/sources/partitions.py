@@ -3,19 +3,46 @@
 A change is written to a hidden draft, and one rename commits it. The folders that it replaces are
 then moved aside, under ``_superseded``, and its own are moved in. Should the job stop in between,
 the next change first completes this one. Spark skips the hidden folders, so a plain read of the
-path gives each current row once. Like a streaming checkpoint, this needs one writer at a time and a
-file system with atomic renames.
+path gives each current row once.
+
+Jobs write their drafts side by side, and take turns only for the renames. A change replaces just
+the folders that it has read, so whatever was added meanwhile stays. If one of them has already been
+replaced, the change is refused. Like a streaming checkpoint, this needs atomic renames.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
+from functools import wraps
 
 from askveil.sources.folders import Location
+from askveil.sources.turns import turn
 
 SUPERSEDED = "_superseded"
+ATTEMPTS = 3
 
-_PENDING, _DONE = "_pending", "_done"
+_PENDING, _DONE, _TURN = "_pending", "_done", "_turn"
 _TO_RETIRE, _RETIRED = "_to_retire.txt", "_retired.txt"
+_RENAMING_THREADS = 8
+
+
+class Conflict(RuntimeError):
+    """Another job has changed what this one read. Nothing was published, so it can be rerun."""
+
+
+def retried[**P, T](step: Callable[P, T]) -> Callable[P, T]:
+    """Make a step that reads and then rewrites start afresh when it meets a ``Conflict``."""
+
+    @wraps(step)
+    def attempt(*arguments: P.args, **named: P.kwargs) -> T:
+        for _ in range(ATTEMPTS - 1):
+            with suppress(Conflict):
+                return step(*arguments, **named)
+        return step(*arguments, **named)
+
+    return attempt
 
 
 @dataclass(frozen=True)
@@ -29,44 +56,87 @@ class PartitionedFolder:
         return (self.location / _DONE / name).exists()
 
     def change(self, draft: Location, name: str, replaced: Sequence[str] = ()) -> None:
-        """Put a draft's folders in, and take out those that match the ``replaced`` globs."""
-        if replaced:
-            (draft / _TO_RETIRE).write_text("\n".join(replaced))
-        draft.publish_as(self.location / _PENDING / name)
-        self.settle()
+        """Put a draft's folders in, and take the ``replaced`` ones out, unless the name is done."""
+        with turn(self.location / _TURN):
+            self._complete()
+            if self.has_change(name):
+                return
+            if replaced:
+                outermost = _outermost(self.location, replaced) or self.location.visible_names()
+                (draft / _TO_RETIRE).write_text("\n".join(outermost))
+            draft.publish_as(self.location / _PENDING / name)
+            self._complete()
 
     def settle(self) -> None:
         """Complete the change that is committed, if there is one."""
-        for name in (self.location / _PENDING).names():
-            pending = self.location / _PENDING / name
-            if (pending / _TO_RETIRE).exists():
-                self._retire((pending / _TO_RETIRE).read_text().splitlines(), name)
-                (pending / _TO_RETIRE).publish_as(pending / _RETIRED)
-            _move_in(pending, self.location)
-            pending.publish_as(self.location / _DONE / name)
+        if (self.location / _PENDING).names():
+            with turn(self.location / _TURN):
+                self._complete()
 
     def check_whole(self) -> None:
         """Refuse to go on if rows have been taken out and their successors are not all in."""
         if self.location.has_match(f"{_PENDING}/*/{{{_TO_RETIRE},{_RETIRED}}}"):
-            raise RuntimeError(f"a job is rewriting {self.location.path}; rerun it if it stopped")
+            raise Conflict(f"a job is rewriting {self.location.path}; rerun it if it stopped")
+
+    def while_still[T](self, look: Callable[[], T]) -> T:
+        """List or open the folder while no change is being made to it. Needs the right to write."""
+        if not self.location.exists():
+            return look()
+        with turn(self.location / _TURN):
+            self._complete()
+            return look()
 
     def superseded(self) -> list[Location]:
-        """What was replaced, and what stopped writes left behind. Only the owner removes these."""
+        """What was replaced, and what unfinished writes hold. Only the owner removes these."""
         aside = self.location / SUPERSEDED
         return [*self.location.drafts(), *([aside] if aside.exists() else [])]
 
-    def _retire(self, globs: Sequence[str], name: str) -> None:
+    def _complete(self) -> None:
+        for name in (self.location / _PENDING).names():
+            pending = self.location / _PENDING / name
+            if (pending / _TO_RETIRE).exists():
+                self._retire((pending / _TO_RETIRE).read_text().splitlines(), name)
+                (pending / _TO_RETIRE).publish_as(pending / _RETIRED)
+            _move_in(pending, self.location)
+            pending.publish_as(self.location / _DONE / name)
+
+    def _retire(self, folders: Sequence[str], name: str) -> None:
+        def move_aside(folder: str) -> None:
+            if (self.location / folder).exists():
+                (self.location / folder).publish_as(aside / f"by-{name}/{folder}")
+
         # Replaced rows may be less protected than current ones, so readers must not reach them.
         aside = self.location / SUPERSEDED
         aside.make_folder(private=True)
-        for glob in globs:
-            for folder in self.location.matches(glob):
-                (self.location / folder).publish_as(aside / f"by-{name}/{folder}")
+        _for_each(folders, move_aside)
+
+
+def _outermost(root: Location, folders: Iterable[str]) -> list[str]:
+    """The fewest folders that hold just what these do; none if that is all of the root."""
+    inside, present = defaultdict(list), set(root.visible_names())
+    for folder in folders:
+        name, _, rest = folder.partition("/")
+        inside[name].append(rest)
+    if missing := inside.keys() - present:
+        raise Conflict(f"another job has replaced {(root / min(missing)).path}")
+    found = []
+    for name, rests in inside.items():
+        inner = _outermost(root / name, rests) if all(rests) else []
+        found += [f"{name}/{rest}" for rest in inner] or [name]
+    return [] if set(found) == present else found
 
 
 def _move_in(source: Location, target: Location) -> None:
-    for name in source.visible_names():
+    def move(name: str) -> None:
         if (target / name).exists():
             _move_in(source / name, target / name)
         else:
             (source / name).publish_as(target / name)
+
+    _for_each(source.visible_names(), move)
+
+
+def _for_each(names: Sequence[str], rename: Callable[[str], None]) -> None:
+    """Renames mostly wait for the file system, so many are made side by side."""
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        list((pool.map if len(names) > _RENAMING_THREADS else map)(rename, names))

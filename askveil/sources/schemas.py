@@ -83,20 +83,27 @@ INPUT_TABLES = {
 
 # In the stored layers row_id is text. A row that the intake stored bears its origin there, such as
 # "delivery:17"; one taken over from an earlier layer bears its old number. Only rows that were
-# taken over have a curated_id, an answer_id or a dated_at, from which their age is then counted.
+# taken over have a curated_id or an answer_id. A row's age is counted from its dated_at, if it has
+# one. A raw row's question_ids run parallel to its stored fields.
 RAW_LAYER = """
     row_id string, target_table string, response_id string, form_id string, submitted_at string,
-    respondent_email string, ingested_at string, fields_json string, delivery_id bigint
+    respondent_email string, ingested_at string, fields_json string, delivery_id bigint,
+    question_ids array<string>, dated_at timestamp
 """
 CURATED_LAYER = """
     row_id string, target_table string, response_id string, form_id string, submitted_at timestamp,
     respondent_email string, ingested_at timestamp,
-    fields array<struct<pos: int, field_name: string, value: string, method: string>>,
+    fields array<struct<
+        pos: int, field_name: string, value: string, method: string, question_id: string
+    >>,
     delivery_id bigint, curated_id bigint, dated_at timestamp
 """
+WITHDRAWN = f"""
+    {CURATED_LAYER}, findings array<string>, exposed_fields int, respondent string, digest binary
+"""
 REJECTED = """
     origin string, delivery_id bigint, received_at timestamp, payload string, form_id string,
-    status_code int, claimed_form_id string
+    status_code int, claimed_form_id string, source_time timestamp
 """
 WARNINGS = """
     origin string, delivery_id bigint, received_at timestamp, pos int, form_id string,
@@ -114,13 +121,18 @@ REQUEST_OUTCOMES = """
 """
 ENCRYPTED_FIELDS = """
     row_id string, form_id string, submitted_at string, ingested_at string, pos int,
-    field_name string, key_id string, ciphertext string, answer_id bigint, dated_at timestamp
+    field_name string, key_id string, ciphertext string, answer_id bigint, dated_at timestamp,
+    encrypted_at timestamp, rotated_from string
+"""
+BREACH_NOTIFICATIONS = """
+    respondent string, withdrawn bigint, forms bigint, exposed_fields bigint,
+    clear_addresses bigint, first_exposed timestamp, readers bigint
 """
 AUDIT_SAMPLE = f"{CURATED_LAYER}, sample_no int, form_rows bigint"
 
 WINDOW_ALERTS = """
     alert_rule string, window_start timestamp, window_end timestamp, executions bigint,
-    metric_value double, is_firing boolean
+    observations bigint, total double, last_logged timestamp, metric_value double, is_firing boolean
 """
 DAILY_COUNTS = "form_id string, submitted_date date, responses bigint, last_ingested timestamp"
 FORM_PAUSES = """

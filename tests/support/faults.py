@@ -8,12 +8,13 @@ from threading import Event
 import pytest
 from pyspark.sql import SparkSession
 
-from askveil.sources.batches import StoredTable
+from askveil.sources.backups import Backup
 from askveil.sources.folders import Location
+from askveil.sources.partitions import PartitionedFolder
 
 
 @contextmanager
-def stop_before_publishing(table: StoredTable, folder: str = "") -> Iterator[None]:
+def stop_before_publishing(table: PartitionedFolder | Backup, folder: str = "") -> Iterator[None]:
     """Expect the block to fail just before a write would reach the table, or one of its folders."""
     publish = Location.publish_as
 

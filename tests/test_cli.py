@@ -53,7 +53,7 @@ def test_responses_are_taken_in_and_later_erased_everywhere(run, lake, tmp_path)
     run("replay", batch="replayed")
     run("backfill", table="source_responses", batch="backfilled")
     run("compact")
-    assert [table.read().count() for table in lake.stores.values()] == [4, 3, 2, 0]
+    assert [table.read().count() for table in lake.stores.values()] == [4, 3, 2, 0, 0]
     run("watch-counts", checkpoint=tmp_path / "counts")
     counts = current_counts(lake).select("form_id", "responses")
     assert tuples(counts) == [("visit", 3)]
@@ -66,7 +66,7 @@ def test_responses_are_taken_in_and_later_erased_everywhere(run, lake, tmp_path)
     for path in printed:
         shutil.rmtree(path)
     assert run("lingering") == ""
-    assert [table.read().count() for table in lake.stores.values()] == [1, 1, 1, 0]
+    assert [table.read().count() for table in lake.stores.values()] == [1, 1, 1, 0, 0]
 
 
 def test_scheduled_checks(run, lake, data, tmp_path):
@@ -142,6 +142,18 @@ def test_encryption_and_rotation(spark, run, lake, tmp_path):
     assert json.loads(run("reidentify", principal="boss", **asked))["clear_value"] == "Ann"
 
 
+def test_migration_containment_and_a_period_per_store(run, lake, data, tmp_path, capsys):
+    run("rebuild-curated", policy="standard")
+    assert run("contain", table="role_snapshots").startswith("1 respondent(s) to notify\n")
+    forms = f"{data}/form_snapshots.parquet"
+    assert run("migrate", table="admin_requests", forms=forms, batch="m") == "clear_address: 1\n"
+    run("retention", table="admin_requests", months=120, period="curated=36")
+    assert (lake.retention_policy().raw, lake.retention_policy().curated) == (120, 36)
+    name = run("snapshot", backup=tmp_path / "backup")
+    cli.main(["snapshots", f"--backup={tmp_path}/backup"])
+    assert capsys.readouterr().out == name
+
+
 def test_queries_can_be_listed_and_saved(spark, data, tmp_path, capsys):
     cli.main(["list"])
     assert "silent_forms" in capsys.readouterr().out

@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askveil.functions.encryption import KeyRing
 from askveil.functions.policies import FAIL_CLOSED
 from askveil.jobs import curation, dashboards, maintenance
+from askveil.jobs.rotation import rotate_key
+from askveil.operators import wide
 from askveil.operators.privacy import leak_audit
 from askveil.operators.registry import current_forms
 from askveil.operators.stored import curate, protected_responses
@@ -19,7 +22,7 @@ from askveil.sources.folders import Location
 from tests.support import clinic, models
 from tests.support.awkward import MAIN_FORM, MAIN_FORM_COLUMNS
 from tests.support.clinic import VISIT_RULES, entry, raw_row
-from tests.support.faults import stop_before_publishing
+from tests.support.faults import losing_shuffle_output, stop_before_publishing
 from tests.support.tables import frame, tuples
 
 KEYS = {"old": b"old made-up key!", "new": b"new made-up key!"}
@@ -100,7 +103,7 @@ def test_keys_appear_in_no_plan(spark):
     assert KEYS["old"].hex() not in plans
 
 
-def test_rotation_is_all_or_nothing_and_leaves_current_values_alone(spark, lake):
+def test_rotation_needs_the_new_key_and_leaves_current_values_alone(spark, lake):
     store, keys = lake.encrypted, KeyRing(spark, KEYS)
     rows = [
         {"row_id": "1", "key_id": "old", "value": " é "},
@@ -111,15 +114,15 @@ def test_rotation_is_all_or_nothing_and_leaves_current_values_alone(spark, lake)
     before = tuples(store.read())
     assert "value" not in store.read(merge_schema=True).columns
 
-    with pytest.raises(Exception, match="no key 'old'"):
-        curation.rotate_key(store, KeyRing(spark, {"new": KEYS["new"]}), "new")
+    with pytest.raises(ValueError, match="no key 'new'"):
+        rotate_key(store, KeyRing(spark, {"old": KEYS["old"]}), "new")
     with stop_before_publishing(store):
-        curation.rotate_key(store, keys, "new")
+        rotate_key(store, keys, "new")
     assert tuples(store.read()) == before
 
-    curation.rotate_key(store, keys, "new")
+    rotate_key(store, keys, "new")
     files = store.read().inputFiles()
-    curation.rotate_key(store, keys, "new")
+    rotate_key(store, keys, "new")
     assert store.read().inputFiles() == files
     assert tuples(store.read())[1] == before[1]
     clear = KeyRing(spark, {"new": KEYS["new"]}).decrypt(F.col("ciphertext"))
@@ -158,8 +161,7 @@ def test_only_dashboard_tables_that_changed_are_written(spark, raw, tmp_path):
     assert parts == {"_part=staff", "_part=visits"}
 
 
-def test_each_dashboard_table_has_only_its_own_columns(spark, raw, tmp_path, monkeypatch):
-    monkeypatch.setattr(dashboards, "MOST_PADDING", 0)
+def test_each_dashboard_table_has_only_its_own_columns(spark, raw, tmp_path):
     rules = [*VISIT_RULES, {"question_id": "q3", "field_name": "Any ideas?"}]
     forms = current_forms(clinic.registry(spark, entry("visit", rules=rules), entry("staff")))
     published = dashboards.Dashboards(Location(spark, str(tmp_path)))
@@ -179,6 +181,43 @@ def test_each_dashboard_table_has_only_its_own_columns(spark, raw, tmp_path, mon
     ]
 
 
+def records_of(spark: SparkSession, count: int, table: str) -> DataFrame:
+    """Records with one field, which is named after the table that an expression puts them in."""
+    return spark.range(count).selectExpr(
+        "id AS row_id",
+        f"concat('t', {table}) AS target_table",
+        "'visit' AS form_id",
+        "'' AS response_id",
+        "timestamp(NULL) AS submitted_at",
+        "timestamp_seconds(id) AS ingested_at",
+        "array(struct(target_table AS field_name, string(id % 7) AS value)) AS fields",
+    )
+
+
+def test_a_thousand_layouts_take_no_more_jobs_than_ten(spark, tmp_path):
+    def jobs_for(layouts: int) -> int:
+        published = dashboards.Dashboards(Location(spark, group := f"{tmp_path}/{layouts}"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        assert published.publish(records_of(spark, layouts, "id")) == layouts
+        assert tuples(published.profile()) == sorted(
+            (f"t{n}", f"t{n}", 1, 1, 1) for n in range(layouts)
+        )
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(10) == jobs_for(1_000) > 0
+
+
+def test_a_large_table_is_written_by_many_tasks_that_may_rerun(large_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(wide, "FILE_BYTES", 200_000)
+    published = dashboards.Dashboards(Location(large_spark, str(tmp_path)))
+    with losing_shuffle_output(large_spark):
+        published.publish(records_of(large_spark, 30_000, "least(id, 2)"))
+    assert len(published.table("t2").inputFiles()) > 4
+    assert tuples(published.profile())[2] == ("t2", "t2", 29_998, 29_998, 7)
+    assert published.superseded() == []
+
+
 def test_a_refresh_reads_only_the_tables_whose_files_changed(spark, lake, tmp_path, monkeypatch):
     published = dashboards.Dashboards(Location(spark, str(tmp_path / "dashboards")))
     forms, table_cells = current_forms(clinic.registry(spark)), dashboards.table_cells

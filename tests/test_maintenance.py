@@ -4,7 +4,8 @@ import json
 from datetime import UTC, datetime, timedelta
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from askveil.functions.encryption import KeyRing
 from askveil.jobs import curation, maintenance, recovery
@@ -12,6 +13,9 @@ from askveil.jobs.dashboards import Dashboards
 from askveil.jobs.erasure import erase_everywhere, lingering_copies
 from askveil.jobs.intake import Intake
 from askveil.jobs.protection import Protection
+from askveil.operators.retention import RetentionPolicy
+from askveil.sources import time_ranges
+from askveil.sources.backups import Backup
 from askveil.sources.batches import StoredTable
 from askveil.sources.folders import Location
 from askveil.sources.lake import DASHBOARDS, Lake
@@ -38,8 +42,8 @@ def layer(spark, lake):
 
 
 @pytest.fixture
-def backup(spark, tmp_path) -> recovery.Backup:
-    return recovery.Backup(Location(spark, str(tmp_path / "backup")))
+def backup(spark, tmp_path) -> Backup:
+    return Backup(Location(spark, str(tmp_path / "backup")))
 
 
 def test_retention_rewrites_only_what_shrinks_and_survives_a_stop(spark, lake, layer):
@@ -61,20 +65,80 @@ def test_retention_rewrites_only_what_shrinks_and_survives_a_stop(spark, lake, l
     assert layer.read().inputFiles() == files
 
 
-@pytest.fixture(params=["128m", "2k"])
-def split_spark(request, any_spark):
-    """Runs a test once with each write kept together, and once with it cut into months."""
-    any_spark.conf.set("spark.sql.files.maxPartitionBytes", request.param)
-    yield any_spark
-    any_spark.conf.unset("spark.sql.files.maxPartitionBytes")
+def lake_of_days(spark: SparkSession, folder: str, days: int) -> Lake:
+    """A lake with a response of 10 KB a day from 2019-03-30 on, and a table of two tiny ones."""
+    times = [(datetime(2019, 3, 30, 12) + timedelta(day)).isoformat() for day in range(days)]
+    rows = [raw_row(n, "visit", {"a": "x" * 10_000}, submitted_at=t) for n, t in enumerate(times)]
+    rows += [raw_row(n, "visit", {}, submitted_at=times[n], target_table="few") for n in (-1, -60)]
+    maintenance.adopt_tables(lake := Lake(spark, folder), frame(spark, rows, "raw_responses"))
+    return lake
+
+
+def test_ranges_grow_from_the_oldest_and_are_named_truly_by_either_plan(any_spark, tmp_path):
+    months = F.substring("submitted_at", 1, 7)
+    rows = lake_of_days(any_spark, str(tmp_path), 500).raw.read_located()
+    held = tuples(rows.groupBy("folder", "target_table").agg(F.min(months), F.max(months)))
+    assert all(folder.startswith(f"period={first}_{last}/") for folder, _, first, last in held)
+    assert [row[1:] for row in held] == [
+        ("visits", "2019-03", "2019-04"),
+        ("visits", "2019-05", "2019-06"),
+        ("visits", "2019-07", "2019-09"),
+        ("visits", "2019-10", "2020-04"),
+        ("visits", "2020-05", "2020-08"),
+        ("few", "2020-06", "2020-08"),
+    ]
 
 
-def test_the_next_day_s_retention_opens_only_the_boundary_month(split_spark, tmp_path, monkeypatch):
-    lake, first = Lake(split_spark, str(tmp_path)), datetime(2019, 3, 30, 12)
-    times = [(first + timedelta(days=day)).isoformat() for day in range(100)]
-    rows = [raw_row(n, "visit", {}, submitted_at=time) for n, time in enumerate(times)]
-    maintenance.adopt_tables(lake, frame(split_spark, rows, "raw_responses"))
-    requests = clinic.requests(split_spark, ("erase", {"form_id": "gone"}))
+def test_months_that_fill_a_file_get_a_folder_each(any_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(time_ranges, "FILE_BYTES", 15_000)
+    months = [f"2019-{month:02}_2019-{month:02}" for month in range(3, 8)]
+    lake = lake_of_days(any_spark, str(tmp_path), 100)
+    assert lake.raw.periods() == sorted([*months, "2019-05_2019-07"])
+    assert lake.raw.read().count() == 102
+
+
+def test_each_store_expires_by_its_own_period_whenever_a_row_comes(spark, lake):
+    def deliver(first_id: int) -> None:
+        visit, rows = payload("visit", q1="Ann"), []
+        for year in (2026, 2024, 2020, 2018):
+            rows += [(NOON.replace(year=year), text) for text in (visit, "not JSON")]
+        numbered = [(number, *row) for number, row in enumerate(rows, first_id)]
+        Intake(lake).process_deliveries(frame(spark, numbered, "deliveries"), f"from-{first_id}")
+
+    def kept() -> list[list[int]]:
+        stores = (table.read() for table in (lake.raw, lake.curated, lake.rejected))
+        return [[n for (n,) in tuples(rows.select("delivery_id"))] for rows in stores]
+
+    lake.registry.replace(clinic.registry(spark))
+    deliver(0)
+    erase_everywhere(lake, clinic.requests(spark), TODAY, RetentionPolicy(curated=36, rejected=12))
+    deliver(10)
+    assert kept() == [[0, 2, 4, 10, 12, 14], [0, 2, 10, 12], [1, 11]]
+    erase_everywhere(lake, clinic.requests(spark), TODAY.replace(year=2027))
+    curation.rebuild_curated(lake)
+    assert kept() == [[0, 2, 10, 12], [0, 10], []]
+
+
+def test_a_notice_does_not_make_a_response_younger(spark, lake):
+    lake.registry.replace(clinic.registry(spark))
+    erase_everywhere(lake, clinic.requests(spark), TODAY)
+    forms, years = ("visit", "pending"), (2018, 2020)
+    held = [(f, str(y), NOON.replace(year=y), '{"q1":"Bo"}') for f in forms for y in years]
+    entries = [{"resource_data": {"response_id": str(year)}} for year in years]
+    notices = frame(spark, [(n, f, NOON, entries) for n, f in enumerate(forms)], "webhook_notices")
+    Intake(lake).process_notices(notices, frame(spark, held, "source_responses"), "late")
+    codes = dict(tuples(lake.outcomes.read().select("origin", "status_code")))
+    assert list(codes.values()) == [410, 200, 410, 403]
+
+    Intake(lake, clinic.registry(spark, entry("pending"))).replay_rejected("replay")
+    assert tuples(lake.raw.read().select("submitted_at")) == [(NOON.isoformat(),)] * 2
+    erase_everywhere(lake, clinic.requests(spark), TODAY.replace(year=2027))
+    assert (lake.raw.read().count(), lake.curated.read().count()) == (0, 0)
+
+
+def test_the_next_day_s_retention_opens_only_the_boundary_range(any_spark, tmp_path, monkeypatch):
+    lake = lake_of_days(any_spark, str(tmp_path), 100)
+    requests = clinic.requests(any_spark, ("erase", {"form_id": "gone"}))
     erase_everywhere(lake, requests, TODAY)
 
     opened, load = set(), StoredTable._load
@@ -87,9 +151,10 @@ def test_the_next_day_s_retention_opens_only_the_boundary_month(split_spark, tmp
     with monkeypatch.context() as patch:
         patch.setattr(StoredTable, "_load", watched_load)
         erase_everywhere(lake, requests, TODAY + timedelta(days=1))
-    assert {file.split("/raw/")[1][:14] for file in opened if "/raw/" in file} == {"period=2019-04"}
-    assert lake.raw.read(periods=["2019-04"]).count() == 29
-    assert lake.raw.read().count() == 97
+    ranges = {file.split("/raw/period=")[1][:15] for file in opened if "/raw/" in file}
+    assert ranges == {"2019-04_2019-04"}
+    assert lake.raw.read(periods=ranges).count() == 29
+    assert lake.raw.read().count() == 97 + 2
 
 
 def test_nothing_brings_an_erased_form_or_an_expired_row_back(spark, lake, backup, tmp_path):
@@ -128,7 +193,7 @@ def test_nothing_brings_an_erased_form_or_an_expired_row_back(spark, lake, backu
     assert tuples(lingering_copies(lake).groupBy("kind").sum("dropped_rows")) == [
         ("audit_sample", 3),
         ("dashboard", 3),
-        ("snapshot", 3),
+        ("snapshot", 3 + 2),
         ("superseded", 3 + 3 + 2 + 1),
     ]
 
@@ -148,7 +213,7 @@ def test_each_snapshot_is_taken_once_and_can_be_restored(spark, layer, backup, t
     for _ in range(2):
         late = backup.take(layer.read(), TODAY)
     assert backup.names() == [early, late]
-    assert backup.snapshot(late).raw.read().count() == 3
+    assert backup.read(late).count() == 3
 
     recovery.restore(backup, early, restored)
     assert tuples(restored.raw.read()) == tuples(layer.read())[2:3]

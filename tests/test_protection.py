@@ -16,7 +16,6 @@ from askveil.jobs.protection import Protection
 from askveil.operators.health import daily_uptime
 from askveil.operators.registry import current_forms
 from askveil.operators.stored import curate
-from askveil.operators.submissions import distinct_deliveries
 from askveil.queries.privacy import reidentify_for_follow_up
 from askveil.sources.lake import Lake
 from tests.support import clinic
@@ -110,7 +109,7 @@ def test_known_deliveries_are_dropped_without_another_shuffle(large_spark, tmp_p
     intake = Intake(Lake(large_spark, str(tmp_path)), clinic.registry(large_spark))
     deliveries = clinic.deliveries(large_spark, {1: payload("visit", q1="A")})
     intake.process_deliveries(deliveries, "first")
-    plan = plan_of(intake._unseen(distinct_deliveries(deliveries), deliveries, "delivery_id"))
+    plan = plan_of(intake._new_deliveries(deliveries, "second"))
     assert re.findall(r"hashpartitioning\((\w+)", plan) == ["delivery_id"] * 2
 
 

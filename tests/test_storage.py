@@ -75,7 +75,7 @@ def test_any_text_can_name_a_part(spark, table):
     table.append(frame(spark, rows, SCHEMA))
     assert tuples(table.read()) == rows
     assert all(tuples(table.read_part(row[0])) == [row] for row in rows)
-    assert tuples(table.read_parts(name for name, _ in rows[1::2])) == rows[1::2]
+    assert tuples(table.read_parts(frame(spark, rows[1::2], SCHEMA)[["name"]])) == rows[1::2]
 
 
 def test_reading_some_parts_opens_no_other(spark, table):
@@ -83,23 +83,25 @@ def test_reading_some_parts_opens_no_other(spark, table):
     for file in table.read_part("b").inputFiles():
         # Damaged on purpose for the test, so that opening it would fail.
         Path(file.removeprefix("file://")).write_text("not Parquet")
-    assert tuples(table.read_parts(["a", "c", "absent"])) == [("a", 1), ("c", 3)]
-    assert tuples(table.read_parts([])) == []
+    wanted = frame(spark, [("a",), ("c",), ("absent",)], "name string")
+    assert tuples(table.read_parts(wanted)) == [("a", 1), ("c", 3)]
+    assert tuples(table.read_parts(wanted.limit(0))) == []
 
 
 def files_in(table: StoredTable) -> set[str]:
     return set(table.read().inputFiles())
 
 
-def test_a_rewrite_touches_only_the_parts_of_the_stale_rows(spark, table):
+def test_a_rewrite_touches_only_the_folders_of_the_stale_rows(spark, table):
     table.append(frame(spark, [("a", 1), ("a", 2), ("b", 3)], SCHEMA), "old")
     table.append(frame(spark, [("a", 4)], SCHEMA), "new")
     before = files_in(table)
     table.rewrite(table.read_located().where("n = 1"), lambda rows: rows.withColumn("n", -rows.n))
-    assert tuples(table.read()) == [("a", -4), ("a", -2), ("a", -1), ("b", 3)]
-    assert files_in(table) & before == set(table.read_part("b").inputFiles())
+    assert tuples(table.read()) == [("a", -2), ("a", -1), ("a", 4), ("b", 3)]
+    untouched = table.read_part("b").union(table.read_batch("new"))
+    assert files_in(table) & before == set(untouched.inputFiles())
     (aside,) = table.superseded()
-    assert tuples(table.read_superseded(aside)) == [("a", 1), ("a", 2), ("a", 4)]
+    assert tuples(table.read_superseded(aside)) == [("a", 1), ("a", 2)]
     assert Path(aside.path).stat().st_mode & 0o077 == 0
 
 

@@ -1,6 +1,7 @@
 """Streams under late rows, repeats and failures. The rows are made up."""
 
 import random
+import re
 import shutil
 from collections.abc import Callable
 from datetime import timedelta
@@ -10,12 +11,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from askveil.jobs.intake import Intake
+from askveil.jobs.maintenance import compact
 from askveil.operators.registry import current_forms
+from askveil.sources.batches import StoredTable
 from askveil.sources.folders import Location
 from askveil.sources.tables import stream_table
-from askveil.streaming import monitors, runner
+from askveil.streaming import monitors, runner, totals
 from askveil.streaming.intake import stream_intake
 from tests.support import clinic
 from tests.support.clinic import NOON, payload
@@ -81,22 +85,79 @@ def test_late_rows_split_shorten_and_cancel_silences(spark, lake, feed):
 
 
 def test_counts_survive_a_failure_after_a_write_and_compaction(lake, feed, monkeypatch):
-    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
-    job = partial(monitors.stream_daily_counts, lake)
+    monkeypatch.setattr(totals, "BATCHES_PER_COMPACTION", 2)
+    job, add = partial(monitors.stream_daily_counts, lake), totals.Totals.add
     feed(job, "raw_responses", [clinic.raw_row(1, "visit", {}), clinic.raw_row(2, "staff", {})])
 
     def write_then_fail(*arguments: object) -> None:
-        runner.upsert(*arguments)
+        add(*arguments)
         raise OSError("stopped for the test")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(monitors, "upsert", write_then_fail)
+        patch.setattr(totals.Totals, "add", write_then_fail)
         feed(job, "raw_responses", [clinic.raw_row(3, "visit", {})])
     feed(job, "raw_responses", [clinic.raw_row(4, "visit", {})])
-    assert tuples(monitors.current_counts(lake)) == [
-        ("staff", NOON.date(), 1, NOON),
-        ("visit", NOON.date(), 3, NOON),
-    ]
+    expected = [("staff", NOON.date(), 1, NOON), ("visit", NOON.date(), 3, NOON)]
+    assert tuples(monitors.current_counts(lake)) == expected
+    feed(job, "raw_responses", [], checkpoint="after-losing-the-checkpoint")
+    assert tuples(monitors.current_counts(lake)) == expected
+
+
+@pytest.fixture
+def opened(monkeypatch) -> list[str]:
+    """The files of stored tables that have been read."""
+    files, load = [], StoredTable._load
+
+    def watched_load(*given: object, **named: object) -> DataFrame:
+        files.extend((rows := load(*given, **named)).inputFiles())
+        return rows
+
+    monkeypatch.setattr(StoredTable, "_load", watched_load)
+    return files
+
+
+def test_a_year_leaves_no_state_and_a_row_of_its_first_day_still_counts(
+    lake, feed, opened, tmp_path
+):
+    job = partial(monitors.stream_window_alerts, lake)
+    feed(job, "app_requests", [execution(hour, success=True) for hour in range(9_000)])
+    feed(partial(monitors.stream_silences, lake), "app_requests", [], checkpoint="silences")
+    opened.clear()
+    feed(job, "app_requests", [execution(0, success=False)])
+    assert {file.split("period=")[1][:7] for file in opened} == {"2026-03"}
+    alerts = monitors.current_alerts(lake).drop("window_end")
+    assert tuples(alerts) == [("failure_rate", NOON, 2, 0.5)]
+    assert list(tmp_path.glob("*/offsets")) and not list(tmp_path.glob("*/state"))
+
+
+def test_sliding_windows_are_reported_as_they_close(lake, feed):
+    job = partial(monitors.stream_window_alerts, lake, slide=timedelta(minutes=5))
+    feed(job, "app_requests", [execution(success=False), execution(0.25)])
+
+    def starts(delay: timedelta | None) -> list[float]:
+        alerts = tuples(monitors.current_alerts(lake, delay).select("window_start"))
+        return [(start - NOON) / timedelta(minutes=1) for (start,) in alerts]
+
+    assert (starts(None), starts(timedelta(minutes=5))) == ([-10, -5, 0], [-10, -5])
+
+
+def test_a_batch_is_compared_only_with_the_batches_that_it_could_repeat(spark, lake, opened):
+    intake = Intake(lake, clinic.registry(spark))
+
+    def compared_with(name: str, *ids_and_hours: tuple[int, int]) -> set[str]:
+        rows = [(n, NOON + timedelta(hours=hour), None) for n, hour in ids_and_hours]
+        opened.clear()
+        intake.process_deliveries(frame(spark, rows, "deliveries"), name)
+        return {re.search("batch=([a-z]+-.)", file)[1] for file in opened if "/outcomes/" in file}
+
+    compared_with("yesterday", (-9, -24))
+    assert compared_with("a", (-1, 0), (30, 0)) == set()
+    assert compared_with("b", (20, 1)) == compared_with("c", (40, 1)) == set()
+    assert compared_with("d", (20, 1), (21, 2)) == {"append-b"}
+    compact(lake.outcomes)
+    assert len(compared_with("e", (-1, 0), (40, 1), (50, 3))) == 1
+    stored = tuples(lake.outcomes.read().select("delivery_id"))
+    assert stored == [(n,) for n in (-9, -1, 20, 21, 30, 40, 50)]
 
 
 def test_silences_do_not_depend_on_how_rows_are_batched(spark, lake, feed):
@@ -137,7 +198,7 @@ def test_a_delivery_costs_the_same_after_thousands_of_batches(spark, lake, monke
                 (root / "_done" / name).mkdir()
         listed.clear()
         files = metrics.METRIC_FILES_DISCOVERED().getCount()
-        row = batches, NOON + timedelta(days=batches), payload("visit", q1="A")
+        row = batches, NOON + timedelta(days=batches % 9), payload("visit", q1="A")
         intake.process_deliveries(frame(spark, [row], "deliveries"), f"after-{batches}")
         return len(listed), metrics.METRIC_FILES_DISCOVERED().getCount() - files
 
