@@ -22,6 +22,7 @@ TOPICS = (
     "telemetry",
     "reporting",
     "maintenance",
+    "lifecycle",
     "streams",
 )
 

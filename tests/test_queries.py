@@ -34,6 +34,7 @@ INEXACT = {
     "encrypt_fields",
     "learn_phi_from_titles",
     "reidentify_for_follow_up",
+    "rotate_encrypted_store",
     "sample_review_records",
 }
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
