@@ -39,7 +39,7 @@ def audit_findings(
     - ``differs``: its fields are not those that a rebuild would give;
     - ``duplicate``: an earlier record has the same form and ``row_id``;
     - ``leak``: it shows a sensitive answer of its origin unchanged, as the answer to that question
-      or to another that has, or has taken over, its name;
+      or, if the origin has question ids, to another that shares or has taken over its name;
     - ``unclassified``: a field has no rule;
     - ``clear_address``: it shows the respondent's address;
     - ``missing``: a raw row that is due has no record.
@@ -140,8 +140,8 @@ def _answer(field: Column, rule: Column | None = None) -> Column:
 def _secrets() -> Column:
     """Each ``_answer`` in which a sensitive value of the ``ruled`` fields could be shown.
 
-    A job that went by names would file it under the question that its name now leads to. That is
-    no leak if the response gave that question the same answer.
+    Where the raw row knows its questions, that includes the one that the field's name now leads to,
+    under which a job that went by names would file it, unless the response gave both one answer.
     """
 
     def is_secret(field: Column) -> Column:
@@ -150,7 +150,8 @@ def _secrets() -> Column:
     def misfiled(field: Column) -> Column:
         names, own = (field["name"], field["rule"]["field_name"]), field["rule"]["question_id"]
         rules = F.array(*(rule_for_stored_field(F.col("book"), n, F.lit(None)) for n in names))
-        others = F.filter(rules, lambda rule: rule["question_id"] != own)
+        is_known = F.isnotnull("question_ids")
+        others = F.filter(rules, lambda rule: is_known & (rule["question_id"] != own))
         return F.transform(others, lambda rule: _answer(field, rule))
 
     def without_given(answers: Column) -> Column:

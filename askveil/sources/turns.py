@@ -51,7 +51,9 @@ def _take(folder: Location) -> str:
         token = next(iter(folder.visible_names()), None)
         if token != seen:
             seen, since = token, time.monotonic()
-        is_abandoned = token and time.monotonic() - since > LEASE_SECONDS
+        is_abandoned = time.monotonic() - since > LEASE_SECONDS
+        if is_abandoned and token is None:
+            raise FileNotFoundError(f"{folder.path} has lost its token; remove the empty folder")
         if (token == _FREE or is_abandoned) and (own := _claim(folder, token)):
             return own
         time.sleep(_POLL_SECONDS)
