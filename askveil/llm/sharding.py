@@ -12,10 +12,11 @@ slots that their ids hash to, and their rows say so. Without it no group is ever
 
 import heapq
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from askveil.plans.ordered import sum_of, with_preceding
@@ -25,6 +26,8 @@ SLOTS = 4_096
 MOST_SLOTS = 1 << 18
 TOLERANCE = 0.01
 
+_LEAST_CROWD = 10_000
+_CROWDED_SHARE = 1 / 512
 _VERSION = "version="
 _STORED = "virtual_slot int, shard int, scattered array<bigint>, shards int"
 
@@ -42,7 +45,7 @@ def measured(docs: DataFrame) -> DataFrame:
 
 def _entry(values: Sequence[int], place: Column) -> Column:
     """One of a list of integers. The list is folded into a single constant of the plan."""
-    listed = F.split(F.lit(",".join(map(str, values))), ",").cast("array<int>")
+    listed = F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
     return F.get(listed, place)
 
 
@@ -71,7 +74,8 @@ class SlotMap:
         is_split = F.col("text_hash").isin(sorted(self.scattered))
         slot = F.when(is_split, by_id).otherwise(by_text)
         placed = records.withColumns({"virtual_slot": slot, "is_split": is_split})
-        return placed.withColumn("shard", _entry(self.shard_of_slot, F.col("virtual_slot")))
+        shard = _entry(self.shard_of_slot, F.col("virtual_slot")).cast("int")
+        return placed.withColumn("shard", shard)
 
     def moves_from(self, earlier: "SlotMap") -> dict[int, tuple[int, int]]:
         """The old and new shard of each slot that has changed its shard."""
@@ -205,7 +209,7 @@ class SlotMapStore:
         scattered = F.lit(sorted(slot_map.scattered)).cast("array<bigint>")
         entries = self.spark.range(0, slots, numPartitions=1).select(
             slot.alias("virtual_slot"),
-            _entry(slot_map.shard_of_slot, slot).alias("shard"),
+            _entry(slot_map.shard_of_slot, slot).cast("int").alias("shard"),
             F.filter(scattered, lambda text: F.pmod(text, slots) == slot).alias("scattered"),
             F.lit(slot_map.shards).alias("shards"),
         )
@@ -225,11 +229,25 @@ class SlotMapStore:
 def with_position(assigned: DataFrame) -> DataFrame:
     """Add each record's ``position`` in its shard, from 0 without gaps, by slot and then id.
 
-    A shard is numbered in parallel slices. Repeated rows get consecutive positions.
+    The rows per slot say where each slot starts, so the slots are numbered side by side. One that
+    is crowded with copies is numbered in slices. Repeated rows get consecutive positions.
     """
-    order = ["virtual_slot", "doc_id", "text_hash"]
-    counted = with_preceding(assigned, ["shard"], order, position=sum_of(F.lit(1)))
-    return counted.fillna({"position": 0})
+    counts = sorted(assigned.groupBy("shard", "virtual_slot").count().collect())
+    firsts, filled = [0] * (1 + max((slot for _, slot, _ in counts), default=0)), Counter()
+    for shard, slot, count in counts:
+        firsts[slot] = filled[shard]
+        filled[shard] += count
+    most_rows = max(_LEAST_CROWD, filled.total() * _CROWDED_SHARE)
+    crowded = [slot for _, slot, count in counts if count > most_rows]
+
+    slot, order = F.col("virtual_slot"), ["doc_id", "text_hash"]
+    in_slot = F.row_number().over(Window.partitionBy(slot).orderBy(*order)) - 1
+    numbered = assigned.where(~slot.isin(crowded)).withColumn("position", in_slot)
+    if crowded:
+        crowds = assigned.where(slot.isin(crowded))
+        sliced = with_preceding(crowds, ["virtual_slot"], order, position=sum_of(F.lit(1)))
+        numbered = numbered.unionByName(sliced)
+    return numbered.withColumn("position", _entry(firsts, slot) + F.zeroifnull("position"))
 
 
 def write_shards(
