@@ -15,6 +15,7 @@ from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,8 +27,8 @@ SLOTS = 4_096
 MOST_SLOTS = 1 << 18
 TOLERANCE = 0.01
 
-_LEAST_CROWD = 10_000
-_CROWDED_SHARE = 1 / 512
+_EXTRA_LANES = 4_096
+_RANK_BITS = 32
 _VERSION = "version="
 _STORED = "virtual_slot int, shard int, scattered array<bigint>, shards int"
 
@@ -226,28 +227,36 @@ class SlotMapStore:
         return SlotMap(entries[0].shards, tuple(entry.shard for entry in entries), scattered)
 
 
+def _id_rank() -> Column:
+    """What orders the records of a slot. It is spread evenly, whatever the ids are."""
+    return F.pmod(F.xxhash64("doc_id"), 1 << _RANK_BITS)
+
+
+def _slot_order() -> list[Column | str]:
+    return [_id_rank(), "doc_id", "text_hash"]
+
+
 def with_position(assigned: DataFrame) -> DataFrame:
-    """Add each record's ``position`` in its shard, from 0 without gaps, by slot and then id.
+    """Add each record's ``position`` in its shard, from 0 without gaps, by slot and hashed id.
 
-    The rows per slot say where each slot starts, so the slots are numbered side by side. One that
-    is crowded with copies is numbered in slices. Repeated rows get consecutive positions.
+    Each slot is cut into as many lanes as its rows call for, so one that is crowded with copies is
+    no larger a task than any other. The rows per lane say where each lane starts, and the lanes are
+    numbered side by side. Repeated rows get consecutive positions.
     """
-    counts = sorted(assigned.groupBy("shard", "virtual_slot").count().collect())
-    firsts, filled = [0] * (1 + max((slot for _, slot, _ in counts), default=0)), Counter()
-    for shard, slot, count in counts:
-        firsts[slot] = filled[shard]
+    slot, lane = F.col("virtual_slot"), F.col("position")
+    counts = Counter(dict(assigned.groupBy(slot).count().collect()))
+    slots, total = max(counts, default=0) + 1, max(1, counts.total())
+    lanes = [1 + counts[each] * _EXTRA_LANES // total for each in range(slots)]
+    first_lanes = list(accumulate(lanes, initial=0))
+    within = F.shiftright(_id_rank() * _entry(lanes, slot), _RANK_BITS)
+    in_lanes = assigned.withColumn("position", (_entry(first_lanes, slot) + within).cast("int"))
+
+    starts, filled = [0] * first_lanes[-1], Counter()
+    for shard, number, count in sorted(in_lanes.groupBy("shard", lane).count().collect()):
+        starts[number] = filled[shard]
         filled[shard] += count
-    most_rows = max(_LEAST_CROWD, filled.total() * _CROWDED_SHARE)
-    crowded = [slot for _, slot, count in counts if count > most_rows]
-
-    slot, order = F.col("virtual_slot"), ["doc_id", "text_hash"]
-    in_slot = F.row_number().over(Window.partitionBy(slot).orderBy(*order)) - 1
-    numbered = assigned.where(~slot.isin(crowded)).withColumn("position", in_slot)
-    if crowded:
-        crowds = assigned.where(slot.isin(crowded))
-        sliced = with_preceding(crowds, ["virtual_slot"], order, position=sum_of(F.lit(1)))
-        numbered = numbered.unionByName(sliced)
-    return numbered.withColumn("position", _entry(firsts, slot) + F.zeroifnull("position"))
+    in_lane = F.row_number().over(Window.partitionBy(lane).orderBy(*_slot_order())) - 1
+    return in_lanes.withColumn("position", _entry(starts, lane) + in_lane)
 
 
 def write_shards(
@@ -257,9 +266,9 @@ def write_shards(
 
     After a rebalancing, ``shards`` can name just those that it touched.
     """
-    assigned = slot_map.assign(measured(docs)).drop("text_hash")
+    assigned = slot_map.assign(measured(docs))
     if shards is not None:
         assigned = assigned.where(F.col("shard").isin(list(shards)))
-    order = ["shard", "virtual_slot", "doc_id"]
+    order = ["shard", "virtual_slot", *_slot_order()]
     in_order = assigned.repartitionByRange(*order).sortWithinPartitions(*order)
-    in_order.write.partitionBy("shard").parquet(folder)
+    in_order.drop("text_hash").write.partitionBy("shard").parquet(folder)

@@ -45,15 +45,17 @@ def test_split_rows_are_marked_and_splitting_can_be_forbidden(records):
 
 
 def test_shards_and_positions_are_those_of_a_plain_greedy_placement(records):
-    rows, slot_sizes = tuples(records.select("doc_id", "size", "text_hash")), Counter()
-    for _, size, text_hash in rows:
-        slot_sizes[text_hash % 64] += size
+    hashed = tuples(records.select("text_hash", F.xxhash64("doc_id"), "doc_id", "size"))
+    rows = sorted((by_text % 64, by_id % 2**32, *rest) for by_text, by_id, *rest in hashed)
+    slot_sizes = Counter()
+    for slot, _, _, size in rows:
+        slot_sizes[slot] += size
     loads, shard_of = [0] * 5, {}
     for slot in sorted(slot_sizes, key=lambda slot: (-slot_sizes[slot], slot)):
         shard_of[slot] = loads.index(min(loads))
         loads[shard_of[slot]] += slot_sizes[slot]
     expected, filled = [], Counter()
-    for slot, doc_id in sorted((text_hash % 64, doc_id) for doc_id, _, text_hash in rows):
+    for slot, _, doc_id, _ in rows:
         expected.append((doc_id, shard_of[slot], filled[shard_of[slot]]))
         filled[shard_of[slot]] += 1
     placed = with_position(plan_shards(records, 5, 64, split_oversized=False).assign(records))
