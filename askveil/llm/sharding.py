@@ -20,7 +20,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from askveil.plans.ordered import sum_of, with_preceding
 from askveil.sources.folders import Location
 
 SLOTS = 4_096
