@@ -2,7 +2,7 @@
 
 One rule serves every size. A part's months are taken from the oldest on, and a new range starts
 where the bytes before a month pass the next boundary. The oldest range is the smallest, as that is
-where retention rewrites, and each further one may be twice as large, up to the size of a full file.
+where retention rewrites, and each further one is four times as large, up to a full file.
 So a tiny part stays in one file, and a large one gets a folder per month. A range is named by the
 first and the last month that it holds, such as ``2019-04_2020-01``.
 """
@@ -20,7 +20,8 @@ from askveil.plans.sizing import FILE_BYTES, is_small, over_all_cores, row_bytes
 from askveil.plans.staging import staged
 
 OLDEST_RANGE_SETTING = "spark.askveil.oldestRangeBytes"
-DEFAULT_OLDEST_RANGE_BYTES = 256 << 10
+DEFAULT_OLDEST_RANGE_BYTES = 64 << 10
+GROWTH = 4
 
 
 def starts_by(period: str, moment: datetime) -> bool:
@@ -57,13 +58,13 @@ def _with_period(weighed: DataFrame) -> DataFrame:
     oldest = int(settings.get(OLDEST_RANGE_SETTING, str(DEFAULT_OLDEST_RANGE_BYTES)))
     older = Window.partitionBy("part").orderBy("_month").rangeBetween(Window.unboundedPreceding, -1)
     before, same_range = F.col("_before"), Window.partitionBy("part", "_range")
-    doublings = F.floor(F.log2(1 + F.least(before, F.lit(FILE_BYTES)) / oldest))
+    scaled = 1 + (GROWTH - 1) * F.least(before, F.lit(FILE_BYTES)) / oldest
     ends = (F.date_from_unix_date(end("_month").over(same_range)) for end in (F.min, F.max))
     period = F.concat_ws("_", *(F.substring(day.cast("string"), 1, 7) for day in ends))
     files = F.ceil(F.sum("_bytes").over(same_range) / FILE_BYTES)
     return (
         weighed.withColumn("_before", F.zeroifnull(F.sum("_bytes").over(older)))
-        .withColumn("_range", doublings + F.floor(before / FILE_BYTES))
+        .withColumn("_range", F.floor(F.log(float(GROWTH), scaled)) + F.floor(before / FILE_BYTES))
         .withColumns({"period": period, "_files": files})
         .drop("_before", "_range")
     )

@@ -81,10 +81,9 @@ def test_ranges_grow_from_the_oldest_and_are_named_truly_by_either_plan(any_spar
     assert all(folder.startswith(f"period={first}_{last}/") for folder, _, first, last in held)
     assert [row[1:] for row in held] == [
         ("visits", "2019-03", "2019-04"),
-        ("visits", "2019-05", "2019-06"),
-        ("visits", "2019-07", "2019-09"),
-        ("visits", "2019-10", "2020-04"),
-        ("visits", "2020-05", "2020-08"),
+        ("visits", "2019-05", "2019-05"),
+        ("visits", "2019-06", "2019-08"),
+        ("visits", "2019-09", "2020-08"),
         ("few", "2020-06", "2020-08"),
     ]
 
