@@ -20,6 +20,8 @@ ERROR_RATE = 1 / 256
 
 # A filter travels with the plan to every executor, so a larger one is refused.
 MOST_FILTER_BYTES = 32 << 20
+SCREEN_BYTES = 8 << 20
+SCREEN_PROBES = 6
 
 
 def integer_array(values: Iterable[int]) -> Column:
@@ -70,6 +72,21 @@ class BloomFilter:
         return F.forall(_probe_numbers(self.probes), is_set)
 
 
+def screen(listed: DataFrame, column: str, most_bytes: int = SCREEN_BYTES) -> Column:
+    """A test of ``column`` that all listed values pass and few others, to go before a shuffle.
+
+    Its filter keeps within ``most_bytes``. The more values there are, the fewer bits each gets and
+    the more others pass, until all do.
+    """
+    keys = listed.select(F.col(column).alias("key"))
+    if not (count := keys.count()):
+        return F.lit(False)
+    probes = min(SCREEN_PROBES, int(most_bytes // 8 * 64 * math.log(2) / count))
+    if not probes:
+        return F.lit(True)
+    return BloomFilter.of(keys, count, 2.0**-probes, 0).might_contain(F.col(column))
+
+
 def _probe_numbers(probes: int) -> Column:
     return F.sequence(F.lit(1), F.lit(probes))
 

@@ -3,6 +3,7 @@
 1. Documents with equal sets become one *node*, so exact copies cost nothing further.
 2. Nodes are shuffled on their MinHash band hashes. A bucket with several is led by its least node.
 3. A node's text goes once to each of its leaders, however many buckets it shares with that leader.
+   A Bloom filter holds back the texts that share none before they are shuffled.
 4. In a large group, the bounds in ``crowds`` settle most pairs without comparing them. The
    members that they prove all similar to each other are a *clique*.
 5. A leader with many members left has them cut into blocks, and each two blocks make a bounded
@@ -26,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askveil.llm.bloom_cascade import SCREEN_BYTES, screen
 from askveil.llm.crowds import with_core_flag, with_loner_flag
 from askveil.llm.jaccard_tiles import Tile
 from askveil.llm.minhash import Banding, NgramSets
@@ -62,6 +64,7 @@ class JaccardJoin:
         block_ngrams: The mean number of n-grams in a block, which bounds a task's memory.
         crowd_size: A group is a crowd if it has more members, or more text than one tile holds.
             This affects only the cost.
+        screen_bytes: The bound on the filters that spare unique texts the shuffles. Likewise.
     """
 
     n: int = 5
@@ -70,6 +73,7 @@ class JaccardJoin:
     most_hashes: int = 192
     block_ngrams: int = 1 << 18
     crowd_size: int = 128
+    screen_bytes: int = SCREEN_BYTES
 
     @property
     def banding(self) -> Banding:
@@ -83,7 +87,9 @@ class JaccardJoin:
             ``doc_id``; ``class_id``, the least id that a chain of links leads to; and ``n_links``,
             the number of other documents that it is similar to, copies included.
         """
-        sketches, nodes = self._sketches_and_nodes(docs)
+        return self._classes(docs, *self._sketches_and_nodes(docs))
+
+    def _classes(self, docs: DataFrame, sketches: DataFrame, nodes: DataFrame) -> DataFrame:
         members = self._settled(self._candidates(docs, nodes), with_cliques=True)
         in_cliques = members.where("clique_links > 0").select("node", "clique", "clique_links")
         found = self._map_tiles(members, self._summaries, _SUMMARY).union(in_cliques)
@@ -122,16 +128,24 @@ class JaccardJoin:
         Of rows that share an id, the one whose text was compared stays. Rows with a null ``doc_id``
         cannot be told apart by it, so they only lose exact copies.
         """
-        dropped = self.classes(docs).where("doc_id <> class_id").select("doc_id")
+        sketches, nodes = self._sketches_and_nodes(docs)
+        classes = self._classes(docs, sketches, nodes)
+        dropped = classes.where("doc_id <> class_id").selectExpr("doc_id", "true AS goes")
+        repeated = sketches.groupBy("doc_id").count().where("count > 1")
+        affected = materialize(dropped.union(repeated.selectExpr("doc_id", "false")))
+
         text_hash = F.xxhash64(whole_text())
         # A row without an id goes by its text, which also spreads such rows over all tasks.
         keyed = docs.select(
             F.ifnull(F.col("doc_id").cast("bigint"), text_hash).alias("doc_id"),
+            F.isnull("doc_id").alias("lacks_id"),
             text_hash.alias("text_hash"),
             F.struct("*").alias("row"),
         )
-        kept = keyed.join(dropped, "doc_id", "left_anti")
-        return _one_per_id(kept).select("row.*")
+        # All other rows stay where they were read.
+        in_doubt = F.col("lacks_id") | screen(affected, "doc_id", self.screen_bytes)
+        cleared = keyed.where(in_doubt).join(affected.where("goes"), "doc_id", "left_anti")
+        return keyed.where(~in_doubt).select("row.*").union(_one_per_id(cleared).select("row.*"))
 
     def _sketches_and_nodes(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The sketch of each row, and that of each distinct set with its number of ``copies``."""
@@ -182,7 +196,8 @@ class JaccardJoin:
             F.collect_list(group).alias("groups"),
         )
         texts, key = _texts(docs).withColumnRenamed("doc_id", "node"), ["node", "text_hash"]
-        with_text = described.join(texts, key).dropDuplicates(key).drop("text_hash")
+        wanted = texts.where(screen(memberships, "node", self.screen_bytes))
+        with_text = described.join(wanted, key).dropDuplicates(key).drop("text_hash")
         home = F.array_max(F.filter("groups", lambda each: each.is_crowd))
         return materialize(with_text.withColumns({"home": home.leader, "home_size": home.members}))
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from askveil.llm.bloom_cascade import screen
 from askveil.llm.jaccard import JaccardJoin
 from askveil.llm.minhash import Banding, NgramSets
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, words_of
@@ -138,6 +139,25 @@ def test_deduplication_copes_with_repeated_rows_null_ids_and_clashing_names(spar
     assert tuples(kept) == [(*row, *clashes) for row in survivors]
 
 
+@pytest.mark.parametrize("screen_bytes", [0, 32, 1 << 20])
+def test_the_same_rows_stay_however_many_the_screens_let_through(spark, screen_bytes):
+    texts = [*crowded_texts(20), *(prose(40, seed) for seed in range(200, 400))]
+    kept = JaccardJoin(screen_bytes=screen_bytes).deduplicate(documents(spark, texts))
+    assert tuples(kept) == [(n, texts[n]) for n, first, _ in expected_classes(texts) if n == first]
+
+
+@pytest.mark.parametrize(
+    ("listed", "most_bytes", "share"),
+    [(0, 64, 0), (1_000, 1 << 20, 1 / 64), (1_000, 400, 1 / 4), (1_000, 100, 1)],
+)
+def test_a_screen_passes_all_listed_ids_and_loosens_to_keep_its_size(
+    spark, listed, most_bytes, share
+):
+    passing = spark.range(listed + 50_000).where(screen(spark.range(listed), "id", most_bytes))
+    assert passing.where(F.col("id") < listed).count() == listed
+    assert (passing.count() - listed) / 50_000 == pytest.approx(share, rel=0.2)
+
+
 def test_of_rows_that_share_an_id_the_one_that_was_compared_stays(spark):
     hashed = documents(spark, [prose(50, 1), prose(50, 2)]).select(F.xxhash64("text"), "text")
     compared, passed_over = (text for _, text in sorted(hashed.collect()))
