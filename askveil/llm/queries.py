@@ -130,9 +130,9 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(pages, learn_profiles(_documents(spark, data_dir)))
 
 
-def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and number of links, at a similarity of 0.8 on five-word n-grams."""
-    return JaccardJoin().classes(_documents(spark, data_dir))
+def near_duplicate_classes(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Each document's class and number of links, from a ``threshold`` on five-word n-grams."""
+    return JaccardJoin(threshold=threshold).classes(_documents(spark, data_dir))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
