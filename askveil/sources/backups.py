@@ -14,7 +14,7 @@ from askveil.sources.erasures import Erasures
 from askveil.sources.folders import Location
 from askveil.sources.increments import Increments
 from askveil.sources.lake import Lake
-from askveil.sources.turns import turn
+from askveil.sources.turns import confirm_turns, turn
 
 # The tables of a lake that cannot be derived from any other.
 BACKED_UP = ("raw", "rejected", "withdrawn", "warnings", "request_outcomes", "outcomes")
@@ -115,6 +115,7 @@ class Backup:
                 writes.append(partial(copy.registry.replace, registry, name))
             writes += [partial(copy.settings[key].write, v) for key, v in settings.items() if v]
             run_together(self.location.spark, writes)
+            confirm_turns()
             draft.publish_as(self.snapshots / name)
         return name
 

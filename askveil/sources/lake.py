@@ -18,7 +18,7 @@ from askveil.sources.erasures import Erasures
 from askveil.sources.folders import Location, Setting
 from askveil.sources.partitions import Conflict
 from askveil.sources.seen import SeenIndex, outcome_period
-from askveil.sources.turns import turn
+from askveil.sources.turns import confirm_turns, turn
 
 # The kinds of copy that a lake keeps track of, so that an erasure can reach or list them.
 BACKUPS, DASHBOARDS, REPORTS = "backups", "dashboards", "reports"
@@ -177,6 +177,7 @@ class Lake:
 
     def finish_intake(self, name: str) -> None:
         """Record that all of a batch's outputs are stored."""
+        confirm_turns()
         self._journal_entry("open", name).publish_as(self._journal_entry("finished", name))
 
     def _check_none_open(self, other_than: str | None = None) -> None:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from functools import wraps
 
 from askveil.sources.folders import Location
-from askveil.sources.turns import turn
+from askveil.sources.turns import confirm_turns, turn
 
 SUPERSEDED = "_superseded"
 ATTEMPTS = 3
@@ -64,6 +64,7 @@ class PartitionedFolder:
             if replaced:
                 outermost = _outermost(self.location, replaced) or self.location.visible_names()
                 (draft / _TO_RETIRE).write_text("\n".join(outermost))
+            confirm_turns()
             draft.publish_as(self.location / _PENDING / name)
             self._complete()
 

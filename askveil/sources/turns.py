@@ -2,14 +2,16 @@
 
 The folder holds a single token, and whoever renames it has the turn. The holder renames it again
 now and then. A token that keeps one name for a whole lease belongs to a job that has died, and is
-taken over. No clocks are compared, so the jobs may run on different machines.
+taken over. No clocks are compared, so the jobs may run on different machines. A job that had only
+stalled finds out when it confirms its turns, which it does just before it publishes rows.
 """
 
 import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Event, Thread
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
+from threading import Event, Lock, Thread
 
 from askveil.sources.folders import Location
 
@@ -19,26 +21,61 @@ _FREE = "free"
 _POLL_SECONDS = 0.02
 
 
+class LostTurn(RuntimeError):
+    """A job stalled for a whole lease, and others have gone on without it. It can be rerun."""
+
+
+class _Lease:
+    def __init__(self, folder: Location) -> None:
+        self._folder, self._token, self._renaming = folder, _take(folder), Lock()
+
+    def renew(self) -> None:
+        with self._renaming:
+            self._token = self._token and _claim(self._folder, self._token)
+        self.check()
+
+    def release(self) -> None:
+        if self._token and not (self._folder / self._token).try_rename(self._folder / _FREE):
+            self._token = None
+
+    def check(self) -> None:
+        if not self._token:
+            raise LostTurn(f"this job stalled, and another took its turn at {self._folder.path}")
+
+
+_held: ContextVar[tuple[_Lease, ...]] = ContextVar("held_turns", default=())
+
+
 @contextmanager
 def turn(folder: Location) -> Iterator[None]:
     """Wait until no other job or thread is in such a block for this folder. Blocks do not nest."""
-    token, finished = _take(folder), Event()
+    lease, finished = _Lease(folder), Event()
 
-    def renew() -> None:
-        nonlocal token
-        while token and not finished.wait(LEASE_SECONDS / 4):
-            token = _claim(folder, token)
+    def keep() -> None:
+        with suppress(LostTurn):
+            while not finished.wait(LEASE_SECONDS / 4):
+                lease.renew()
 
-    renewal = Thread(target=renew, daemon=True)
+    renewal, outer = Thread(target=keep, daemon=True), _held.set((*_held.get(), lease))
     renewal.start()
     try:
         yield
     finally:
+        _held.reset(outer)
         finished.set()
         renewal.join()
-        was_kept = token and (folder / token).try_rename(folder / _FREE)
-    if not was_kept:
-        raise RuntimeError(f"this job stalled, and another took its turn at {folder.path}")
+        lease.release()
+    lease.check()
+
+
+def confirm_turns() -> None:
+    """Renew every turn that the caller is in, so that each is sure to last for a whole lease.
+
+    Raises:
+        LostTurn: If one has been taken over. What was prepared in it must not be published.
+    """
+    for lease in _held.get():
+        lease.renew()
 
 
 def _take(folder: Location) -> str:

@@ -4,6 +4,7 @@ import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import Context
 from datetime import UTC, datetime
 from functools import partial
 
@@ -89,6 +90,20 @@ def test_a_compaction_does_not_bring_back_what_was_erased_meanwhile(live):
     assert stored(live) == [[1, 3]] * 2
 
 
+def test_a_batch_that_stalled_through_an_erasure_shows_nothing_until_it_is_run_again(live):
+    def take_over_and_erase() -> None:
+        folder = live.root / "intake/_turn"
+        while not any((folder / name).try_rename(folder / "free") for name in folder.names()):
+            time.sleep(0.01)
+        Context().run(erase, live)
+
+    with once_drafted(live.raw, take_over_and_erase), pytest.raises(RuntimeError, match="stalled"):
+        deliver(live, 3)
+    assert stored(live)[0] == [1]
+    deliver(live, 3)
+    assert stored(live) == [[1, 3]] * 2
+
+
 def test_of_two_rewrites_only_one_of_the_same_folder_is_refused(spark, tmp_path):
     table = StoredTable(Location(spark, str(tmp_path)), "name string, n int", "name")
     table.append(frame(spark, [("a", 1), ("b", 2)], table.schema))
