@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from askveil.functions.encryption import KeyRing
 from askveil.jobs.dashboards import refresh_dashboards
+from askveil.jobs.lineage import pin_question_ids
 from askveil.jobs.protection import AS_BEFORE, Protection
 from askveil.operators.layers import encrypted_rows
 from askveil.operators.privacy import SAMPLE_SIZE, audit_sample
@@ -29,6 +30,12 @@ def _curated(lake: Lake, raw: DataFrame, forms: DataFrame, protection: Protectio
     return curate(raw, forms, how.policy, how.curate_all, how.salt)
 
 
+def _secure_names(lake: Lake, raw: DataFrame | None, registry: DataFrame | None) -> None:
+    """Tie the lake's rows to their questions before any registry but its first is applied."""
+    if raw is None and lake.registry.version() > (1 if registry is None else 0):
+        pin_question_ids(lake)
+
+
 def _inputs(
     lake: Lake, raw: DataFrame | None, registry: DataFrame | None
 ) -> tuple[DataFrame, DataFrame]:
@@ -49,6 +56,7 @@ def _rebuild(
     table.settle()
     if batch and table.has_change(batch):
         return
+    _secure_names(lake, raw, registry)
     with lake.at_rest():
         raw, forms = _inputs(lake, raw, registry)
         outdated, publish = table.while_still(table.folders), lake.unless_erased_since()
@@ -117,6 +125,7 @@ def recurate_forms(
     def of_forms(rows: DataFrame, how: str = "left_semi") -> DataFrame:
         return join_lookup(rows, form_ids, ["form_id"], how, salt="row_id")
 
+    _secure_names(lake, raw, registry)
     with lake.at_rest():
         (raw, forms), layer = _inputs(lake, raw, registry), lake.curated
         located, publish = layer.while_still(layer.read_located), lake.unless_erased_since()

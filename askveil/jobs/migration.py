@@ -7,15 +7,13 @@ renamed, even to a name that another has, without losing its history or its prot
 from pyspark.sql import DataFrame
 
 from askveil.jobs import curation, sharing
+from askveil.jobs.lineage import pin_question_ids
 from askveil.jobs.protection import AS_BEFORE, Protection
 from askveil.jobs.registry import edit_rules
 from askveil.operators import drift
 from askveil.operators.registry import current_forms
-from askveil.operators.stored import with_question_ids
 from askveil.plans.staging import materialize, scratch_scope
-from askveil.sources.batches import folders_of
 from askveil.sources.lake import Lake
-from askveil.sources.partitions import retried
 
 
 def migrate_forms(
@@ -52,15 +50,3 @@ def migrate_forms(
             edit_rules(lake, registry, requests, name, renames)
         curation.rebuild_stores(lake, protection, name)
     return sharing.audit_lake(lake, name, protection)
-
-
-@retried
-def pin_question_ids(lake: Lake) -> None:
-    """Store question ids for the raw rows that have none, leaving their answers as they are.
-
-    Such rows came in before the lake had a registry, so their names are those of its first version.
-    """
-    unpinned = lake.raw.while_still(lake.raw.read_located).where("question_ids IS NULL")
-    if folders := folders_of(unpinned):
-        forms = current_forms(lake.published_registry(version=1))
-        lake.raw.rewrite(folders, lambda rows: with_question_ids(rows, forms))

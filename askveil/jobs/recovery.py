@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from askveil.jobs import curation
 from askveil.jobs.erasure import record_erasures
 from askveil.jobs.intake import Intake
+from askveil.jobs.lineage import is_pinned, pin_question_ids
 from askveil.jobs.protection import AS_BEFORE, Protection
 from askveil.operators.notices import missing_responses
 from askveil.operators.retention import RetentionPolicy
@@ -23,6 +24,9 @@ def back_up(lake: Lake, backup: Backup, as_of: datetime) -> str:
     It holds the registry, the settings and all that is new in the raw layer, the outcomes and the
     rejected payloads, as of one moment.
     """
+    # Only the newest registry is saved, and older rows could not be read under it by their names.
+    if lake.registry.version() > 1 and not is_pinned(lake):
+        pin_question_ids(lake)
     lake.remember_copy(BACKUPS, backup.location)
     backup.erasures.take_over(lake.erasures)
     return backup.take_lake(lake, as_of)

@@ -21,6 +21,7 @@ from askveil.plans.staging import evaluate_once
 _FIELD = rf'\{{"field_name": ?{sj.STRING_PATTERN}, ?"value": ?{sj.STRING_PATTERN}\}}'
 _USUAL_LAYOUT = rf"\A\[{_FIELD}(?:, ?{_FIELD})*+\]\z"
 _USUAL_SCHEMA = "fields array<struct<field_name: string, value: string>>"
+_FORM_KEY = ("form_id",)
 
 
 @cache
@@ -72,6 +73,7 @@ def with_rulebook(
     attributes: Sequence[str] = (),
     form_columns: Sequence[str] = (),
     keep_unregistered: bool = False,
+    on: Sequence[str] = _FORM_KEY,
 ) -> DataFrame:
     """Give each raw row its form's rules as ``book``. Nothing is parsed before this join.
 
@@ -82,11 +84,12 @@ def with_rulebook(
         attributes: Attributes of each rule to keep besides its ``field_name`` and treatment.
         form_columns: Columns of ``forms`` to carry along.
         keep_unregistered: Whether the rows of other forms stay, with a null ``book``.
+        on: The columns of both sides that select one row of ``forms``.
     """
-    lookup = forms.select("form_id", *form_columns, rulebook(policy, *attributes).alias("book"))
+    lookup = forms.select(*on, *form_columns, rulebook(policy, *attributes).alias("book"))
     how = "left" if keep_unregistered else "inner"
     rows, form_ids = spread(raw, "row_id"), raw.select("form_id")
-    ruled = join_lookup(rows, lookup, ["form_id"], how, salt="row_id", key_sample=form_ids)
+    ruled = join_lookup(rows, lookup, on, how, salt="row_id", key_sample=form_ids)
     return ruled.withColumn("question_ids", optional(raw, "question_ids", "array<string>"))
 
 
@@ -105,13 +108,13 @@ def ruled_fields() -> Column:
     return F.transform(stored_fields(), with_rule)
 
 
-def with_question_ids(raw: DataFrame, forms: DataFrame) -> DataFrame:
+def with_question_ids(raw: DataFrame, forms: DataFrame, on: Sequence[str] = _FORM_KEY) -> DataFrame:
     """Give ``question_ids`` to the raw rows that have none, by the rules that they were named by.
 
     A field without a rule was stored under its question's id.
     """
     found = F.transform(ruled_fields(), lambda f: F.ifnull(f["rule"]["question_id"], f["name"]))
-    ruled = with_rulebook(raw, forms, keep_unregistered=True)
+    ruled = with_rulebook(raw, forms, keep_unregistered=True, on=on)
     return ruled.withColumn("question_ids", F.ifnull("question_ids", found)).drop("book")
 
 

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from askveil.functions.encryption import KeyRing
-from askveil.jobs import curation, sharing
+from askveil.jobs import curation, recovery, sharing
 from askveil.jobs.dashboards import publish_dashboards
 from askveil.jobs.intake import Intake
 from askveil.jobs.maintenance import adopt_tables
 from askveil.jobs.migration import migrate_forms
 from askveil.jobs.protection import Protection
+from askveil.sources.backups import Backup
 from askveil.sources.folders import Location
 from askveil.sources.lake import Lake
 from askveil.sources.tables import Tables
@@ -24,6 +25,7 @@ SHARED_NAME = [
     {"question_id": "q1", "field_name": "contact", "contains_phi": True, "deid_method": "redact"},
     {"question_id": "q2", "field_name": "contact"},
 ]
+SWAPPED_NAMES = [VISIT_RULES[0] | {"field_name": "rating"}, VISIT_RULES[1] | {"field_name": "name"}]
 
 
 def live_form(spark: SparkSession, **titles: str) -> DataFrame:
@@ -36,6 +38,51 @@ def shared(lake: Lake) -> list[tuple]:
     return tuples(lake.curated.read().select("row_id", "fields.field_name", "fields.value"))
 
 
+def publish_rules(lake: Lake, rules: list[dict]) -> None:
+    lake.registry.replace(clinic.registry(lake.spark, entry("visit", rules=rules)))
+
+
+@pytest.fixture
+def renamed(spark, lake) -> Lake:
+    """A lake whose one row came before its registry, in which two names have since been swapped."""
+    old = raw_row(1, "visit", {"name": "Ann", "rating": "5"})
+    adopt_tables(lake, frame(spark, [old], "raw_responses"))
+    publish_rules(lake, VISIT_RULES)
+    publish_rules(lake, SWAPPED_NAMES)
+    return lake
+
+
+@pytest.mark.parametrize("way", ["rebuild", "recurate", "restore"])
+def test_rows_without_question_ids_stay_protected_however_they_are_derived_again(
+    spark, renamed, tmp_path, way
+):
+    lake = renamed
+    if way == "rebuild":
+        curation.rebuild_curated(lake)
+    elif way == "recurate":
+        curation.recurate_forms(lake, None, None, frame(spark, [("visit",)], "form_id string"))
+    else:
+        backup = Backup(Location(spark, str(tmp_path / "backup")))
+        lake = Lake(spark, str(tmp_path / "restored"))
+        recovery.restore_service(backup, recovery.back_up(renamed, backup, NOON), lake)
+    assert shared(lake) == [("1", ["rating", "name"], ["[REDACTED]", "5"])]
+
+
+def test_each_row_without_question_ids_goes_by_the_registry_that_it_came_in_under(spark, lake):
+    for number, rules in enumerate([VISIT_RULES, SWAPPED_NAMES, SHARED_NAME], 1):
+        publish_rules(lake, rules)
+        posted = clinic.deliveries(spark, {number: payload("visit", q1="Ann", q2="5")})
+        Intake(lake).process_deliveries(posted, f"under-{number}")
+    lake.raw.replace(lake.raw.read().drop("question_ids"))
+    publish_rules(lake, VISIT_RULES)
+    curation.rebuild_curated(lake)
+    assert shared(lake) == [
+        ("delivery:1", ["name", "rating"], ["[REDACTED]", "5"]),
+        ("delivery:2", ["name", "rating"], ["[REDACTED]", "5"]),
+        ("delivery:3", ["name", "name"], ["[REDACTED]", "[REDACTED]"]),
+    ]
+
+
 def test_a_rebuild_changes_nothing_that_the_intake_wrote(spark, lake, sample_dir):
     tables = Tables(spark, sample_dir)
     lake.registry.replace(tables.form_registry)
