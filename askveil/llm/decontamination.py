@@ -3,8 +3,9 @@
 A window is any ten consecutive words of a benchmark item, or the whole of a shorter item. Each task
 cuts its documents into shards, builds an FM-index over a shard's words, searches it for all windows
 and merges the occurrences into removal spans. The documents are never shuffled. The benchmark is
-written to the shared checkpoint folder in blocks that tasks read one by one, so it may be of any
-size too. A larger benchmark gets larger shards, so that it is gone through less often.
+split into words once, and written to the shared checkpoint folder in blocks that tasks read one by
+one, so it may be of any size too. A larger benchmark gets larger shards, so that it is gone through
+less often.
 
 Every document gives one row, repeated or not, and no window matches across two. A null text has no
 words, so such an item has no windows. Items that share an id count as one, and an item with a null
@@ -30,13 +31,14 @@ from askveil.llm.ragged import list_array, offsets_of, ranges, row_of, text_part
 from askveil.llm.tasks import RUN_BYTES, map_values, whole_text
 from askveil.llm.words import Words, plain_words
 from askveil.plans.staging import materialize
-from askveil.plans.tasks import open_file_system
+from askveil.plans.tasks import Batches, map_batches, open_file_system
 
 WINDOW_WORDS = 10
 MOST_SHARD_BYTES = 12 << 20
 BENCHMARK_BLOCK_BYTES = 8 << 20
 
 _SEPARATOR, _FIRST_WORD = 1, 2
+_BLOCK = {"spellings": "binary", "words": "int", "sizes": "bigint", "item_ids": "string"}
 _FINDINGS = {
     "n_words": "bigint",
     "n_hit": "bigint",
@@ -56,12 +58,12 @@ class _Windows(NamedTuple):
 
 
 class _Overlap(NamedTuple):
-    """A shard's merged hits, as ranges of its words, and which document holds which item."""
+    """A shard's merged hits, as ranges of its words, and per block the rows that hold items."""
 
     words: Words
     firsts: np.ndarray
     ends: np.ndarray
-    items: set[tuple[int, str]]
+    items: list[tuple[np.ndarray, pa.DictionaryArray]]
 
 
 def find_overlap(
@@ -116,7 +118,7 @@ def remove_overlap(
         rows = range(len(texts))
         # The words on both sides of a cut may form a new window, so cut texts are searched again.
         while rows:
-            overlap = _search(texts, blocks())
+            overlap = _search(texts, blocks(), with_items=False)
             for place in np.flatnonzero(np.diff(overlap.words.offsets) == 0):
                 cut[rows[place]] = cut[rows[place]] and ""
             shortened = {rows[place]: text for place, text in _cut_texts(texts, overlap)}
@@ -140,31 +142,43 @@ def _shared_windows(
         raise ValueError("a window needs at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     (size,) = items.agg(F.sum(F.octet_length("text"))).first()
-    stored = materialize(items.repartition(math.ceil((size or 1) / block_bytes)))
+    dealt = items.repartition(math.ceil((size or 1) / block_bytes))
+    schema = ", ".join(f"{name} array<{kind}>" for name, kind in _BLOCK.items())
+    stored = materialize(map_batches(dealt, _split_block, schema))
     files = [unquote(uri) for uri in stored.inputFiles()]
     shard_bytes = min(max(RUN_BYTES, (size or 0) // 2), MOST_SHARD_BYTES)
     return lambda: (_read_windows(file, window) for file in files), shard_bytes
 
 
+def _split_block(batches: Batches) -> Batches:
+    """A task's items as one row: their distinct spellings, and each word's number among those."""
+    if held := list(filter(len, batches)):
+        items = pa.concat_batches(held)
+        words = plain_words(items["text"])
+        numbered, sizes = words.spellings().dictionary_encode(), np.diff(words.offsets)
+        parts = [numbered.dictionary.cast(pa.binary()), numbered.indices, sizes, items["item_id"]]
+        yield pa.record_batch([list_array(part, [0, len(part)]) for part in parts], list(_BLOCK))
+
+
 @lru_cache(maxsize=1)
 def _read_windows(file: str, window: int) -> _Windows:
     file_system, path = open_file_system(file)
     with file_system.open_input_file(path) as stream:
-        items = pq.ParquetFile(stream).read(use_threads=False)
-    words = plain_words(items["text"].combine_chunks())
-    sizes = np.diff(words.offsets)
+        block = pq.ParquetFile(stream).read(use_threads=False)
+    spellings, words, sizes, item_ids = (block[name].combine_chunks().flatten() for name in _BLOCK)
+    sizes = sizes.to_numpy()
     counts = np.maximum(sizes - window + 1, np.minimum(sizes, 1))
     item_of_window = np.repeat(np.arange(len(sizes)), counts)
     return _Windows(
-        words.spellings().dictionary_encode(),
-        ranges(words.offsets[:-1], counts),
+        pa.DictionaryArray.from_arrays(words, spellings),
+        ranges(offsets_of(sizes)[:-1], counts),
         np.minimum(sizes, window)[item_of_window],
         item_of_window,
-        items["item_id"].combine_chunks(),
+        item_ids,
     )
 
 
-def _search(texts: pa.Array, blocks: Iterable[_Windows]) -> _Overlap:
+def _search(texts: pa.Array, blocks: Iterable[_Windows], with_items: bool = True) -> _Overlap:
     """Index one shard, and find the occurrences of all windows in it."""
     words = plain_words(texts)
     numbered = words.spellings().dictionary_encode()
@@ -172,27 +186,26 @@ def _search(texts: pa.Array, blocks: Iterable[_Windows]) -> _Overlap:
     index = FMIndex(np.insert(symbols, words.offsets[1:], _SEPARATOR))
     separated_offsets = words.offsets + np.arange(len(words.offsets))
 
-    longest_hit, items = np.zeros(len(symbols), np.int64), set()
+    longest_hit, items = np.zeros(len(symbols), np.int64), []
     for block in blocks:
         known = pc.index_in(block.words.dictionary, numbered.dictionary).fill_null(-_FIRST_WORD)
         wanted = known.to_numpy()[block.words.indices] + _FIRST_WORD
         searched = _promising(index, wanted, block)
-        lengths = block.lengths[searched]
-        lows, counts = index.search(wanted, block.starts[searched], lengths)
-        found = searched[counts > 0]
+        lows, counts = index.search(wanted, block.starts[searched], block.lengths[searched])
+        found, lows, counts = searched[counts > 0], lows[counts > 0], counts[counts > 0]
 
         # Equal windows, as in items made from one template, are located once.
-        phrases = np.column_stack([lows, counts, lengths])[counts > 0]
-        phrases, phrase_of_window = np.unique(phrases, axis=0, return_inverse=True)
-        lows, counts, lengths = phrases.T
+        _, phrases, phrase_of_window, _ = np.unique_all(lows << 32 | block.lengths[found])
+        lows, counts, lengths = lows[phrases], counts[phrases], block.lengths[found[phrases]]
         positions = index.locate(ranges(lows, counts))
         rows = row_of(separated_offsets, positions)
         phrase_of_hit = np.repeat(np.arange(len(phrases)), counts)
         np.maximum.at(longest_hit, positions - rows, lengths[phrase_of_hit])
-        rows, held = _paired(phrase_of_hit, rows, phrase_of_window, block.items[found])
-        items.update(zip(rows.tolist(), block.item_ids.take(held).to_pylist(), strict=True))
-    named = {(row, item_id) for row, item_id in items if item_id is not None}
-    return _Overlap(words, *_merged(longest_hit, words.offsets), named)
+        if with_items:
+            rows, held = _paired(phrase_of_hit, rows, phrase_of_window, block.items[found])
+            held, numbers = np.unique(held, return_inverse=True)
+            items.append((rows, pa.DictionaryArray.from_arrays(numbers, block.item_ids.take(held))))
+    return _Overlap(words, *_merged(longest_hit, words.offsets), items)
 
 
 def _promising(index: FMIndex, words: np.ndarray, block: _Windows) -> np.ndarray:
@@ -213,10 +226,17 @@ def _paired(
     phrase_of_hit: np.ndarray, rows: np.ndarray, phrase_of_window: np.ndarray, items: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a document and an item that share a phrase."""
-    phrases, rows = divmod(np.unique(phrase_of_hit << 32 | rows), 1 << 32)
+    phrases, rows = _distinct_pairs(phrase_of_hit << 32 | rows)
     firsts, ends = (np.searchsorted(phrases, phrase_of_window, side) for side in ("left", "right"))
     pairs = rows[ranges(firsts, ends - firsts)] << 32 | np.repeat(items, ends - firsts)
-    return divmod(np.unique(pairs), 1 << 32)
+    return _distinct_pairs(pairs)
+
+
+def _distinct_pairs(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The upper and the lower halves of the distinct values, in order."""
+    packed = np.sort(packed)
+    packed = packed[np.diff(packed, prepend=-1) != 0]
+    return packed >> 32, packed & 0xFFFFFFFF
 
 
 def _merged(longest_hit: np.ndarray, text_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -238,14 +258,21 @@ def _spans(texts: pa.Array, overlap: _Overlap) -> pa.ListArray:
     return list_array(spans, np.searchsorted(overlap.firsts, words.offsets))
 
 
+def _item_lists(count: int, items: list[tuple[np.ndarray, pa.DictionaryArray]]) -> pa.ListArray:
+    """The distinct item ids of each of ``count`` texts, sorted."""
+    named = pa.chunked_array([ids.dictionary for _, ids in items], pa.string())
+    named, pairs = named.unique().drop_null().sort(), [np.empty(0, np.int64)]
+    for rows, ids in items:
+        places = pc.index_in(ids.dictionary, named).fill_null(-1).to_numpy()[ids.indices]
+        pairs.append((rows << 32 | places)[places >= 0])
+    rows, places = _distinct_pairs(np.concatenate(pairs))
+    return list_array(named.take(places), np.searchsorted(rows, np.arange(count + 1)))
+
+
 def _findings(texts: pa.Array, overlap: _Overlap) -> pa.StructArray:
-    spans, items = _spans(texts, overlap), sorted(overlap.items)
+    spans = _spans(texts, overlap)
     n_hit = np.diff(offsets_of(overlap.ends - overlap.firsts)[spans.offsets])
-    item_ids = list_array(
-        pa.array([item_id for _, item_id in items], pa.string()),
-        np.searchsorted([row for row, _ in items], np.arange(len(texts) + 1)),
-    )
-    columns = [np.diff(overlap.words.offsets), n_hit, item_ids, spans]
+    columns = [np.diff(overlap.words.offsets), n_hit, _item_lists(len(texts), overlap.items), spans]
     return pa.StructArray.from_arrays(columns, list(_FINDINGS))
 
 

@@ -11,6 +11,9 @@ from askveil.llm.ragged import offsets_of
 
 SAMPLE_STEP = 16
 
+# So many places go down the tree together that all steps stay within the processor's cache.
+_PLACES_AT_ONCE = 8_192
+
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order. The last symbol must occur only once.
@@ -34,27 +37,32 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 
 
 class BitVector:
-    """Bits that can be counted up to any position in constant time."""
+    """Bits that can be counted up to any position in constant time.
+
+    A cell holds 32 bits and, above them, the count of all earlier ones, so a rank reads one cell.
+    """
 
     def __init__(self, bits: np.ndarray) -> None:
         packed = np.packbits(bits, bitorder="little")
-        self._words = np.pad(packed, (0, 8 + -len(packed) % 8)).view("<u8")
-        self._ones_before = offsets_of(np.bitwise_count(self._words))
-        self.zeros = len(bits) - int(self._ones_before[-1])
+        words = np.pad(packed, (0, 4 + -len(packed) % 4)).view("<u4")
+        ones_before = offsets_of(np.bitwise_count(words))
+        self._cells = ones_before[:-1] << 32 | words
+        self.zeros = len(bits) - int(ones_before[-1])
 
     def at(self, places: np.ndarray) -> np.ndarray:
         """The bit at each place."""
-        return (self._words[places >> 6] >> (places & 63).astype(np.uint64) & 1).astype(bool)
+        return self._cells.take(places >> 5) >> (places & 31) & 1
 
     def rank(self, places: np.ndarray) -> np.ndarray:
         """The number of ones before each place."""
-        lower = (np.uint64(1) << (places & 63).astype(np.uint64)) - np.uint64(1)
-        return self._ones_before[places >> 6] + np.bitwise_count(self._words[places >> 6] & lower)
+        cells = self._cells.take(places >> 5)
+        return (cells >> 32) + np.bitwise_count((cells & ~(-1 << (places & 31))).view(np.uint64))
 
     def descend(self, places: np.ndarray, bits: np.ndarray) -> np.ndarray:
         """Where each place lands, given its bit, once all zeros are moved ahead of all ones."""
         ones = self.rank(places)
-        return np.where(bits, self.zeros + ones, places - ones)
+        as_zero = places - ones
+        return as_zero + bits * (self.zeros + ones - as_zero)
 
 
 class WaveletTree:
@@ -68,17 +76,20 @@ class WaveletTree:
             self._levels.append(BitVector(is_one))
             symbols = np.concatenate([symbols.compress(~is_one), symbols.compress(is_one)])
 
-    def sorted_rank(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Each symbol's occurrences before its place, plus all occurrences of smaller symbols."""
-        for bit, level in enumerate(self._levels):
-            places = level.descend(places, symbols >> bit & 1)
-        return places
+    def sorted_rank(self, places: np.ndarray, symbols: np.ndarray | None = None) -> np.ndarray:
+        """Each symbol's occurrences before its place, plus all occurrences of smaller symbols.
 
-    def sorted_place(self, places: np.ndarray) -> np.ndarray:
-        """``sorted_rank`` for the symbol that stands at each place."""
-        for level in self._levels:
-            places = level.descend(places, level.at(places))
-        return places
+        Without ``symbols``, those that stand at the places are taken.
+        """
+        ranks = np.empty(len(places), np.int64)
+        for start in range(0, len(places), _PLACES_AT_ONCE):
+            part = slice(start, start + _PLACES_AT_ONCE)
+            at = places[part]
+            for bit, level in enumerate(self._levels):
+                bits = level.at(at) if symbols is None else symbols[part] >> bit & 1
+                at = level.descend(at, bits)
+            ranks[part] = at
+        return ranks
 
 
 class FMIndex:
@@ -94,37 +105,51 @@ class FMIndex:
         suffixes = suffix_array(text)
         is_sampled = suffixes % sample_step == 0
         self._size, self._alphabet_size = len(text), int(text.max()) + 1
+        self._smaller = offsets_of(np.bincount(text))
         self._preceding = WaveletTree(text[suffixes - 1], self._alphabet_size)
         self._is_sampled, self._samples = BitVector(is_sampled), suffixes[is_sampled]
 
     def search(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Backward search for phrases, each a range of ``symbols``.
+        """Backward search for phrases, each a range of at least one of the ``symbols``.
 
         Returns:
             For each phrase, the first of the sorted suffixes that start with it, and their number.
         """
         is_known = (symbols > 0) & (symbols < self._alphabet_size)
         unknown_before = offsets_of(~is_known)
-        low = np.zeros(len(starts), np.int64)
-        high = np.where(unknown_before[starts + lengths] == unknown_before[starts], self._size, 0)
-        left, active = lengths.copy(), np.arange(len(starts))
+        active = np.flatnonzero(unknown_before[starts + lengths] == unknown_before[starts])
+        (low, high), left = np.zeros((2, len(starts)), np.int64), lengths - 1
+        last = symbols[starts[active] + left[active]]
+        low[active], high[active] = self._smaller[last], self._smaller[last + 1]
         while len(active := active[(left[active] > 0) & (low[active] < high[active])]):
             left[active] -= 1
-            wanted = symbols[starts[active] + left[active]]
-            low[active] = self._preceding.sorted_rank(wanted, low[active])
-            high[active] = self._preceding.sorted_rank(wanted, high[active])
+            wanted = symbols[starts[active] + left[active]].astype(np.int64)
+            low[active] = self._preceding.sorted_rank(low[active], wanted)
+            high[active] = self._preceding.sorted_rank(high[active], wanted)
         return low, high - low
 
     def locate(self, suffixes: np.ndarray) -> np.ndarray:
-        """The text position of each sorted suffix, found by stepping back to a sampled one."""
-        positions = np.empty(len(suffixes), np.int64)
-        waiting, steps = np.arange(len(suffixes)), 0
-        while len(waiting):
-            is_done = self._is_sampled.at(suffixes)
-            samples = self._samples[self._is_sampled.rank(suffixes[is_done])]
-            positions[waiting[is_done]] = samples + steps
-            suffixes = self._preceding.sorted_place(suffixes[~is_done])
-            waiting, steps = waiting[~is_done], steps + 1
-        return positions
+        """The text position of each sorted suffix, found by stepping back to a sampled one.
+
+        A walk also ends at another of the suffixes, and counts on from where that one is found. So
+        the overlapping phrases of a long passage take one step each.
+        """
+        marks = np.zeros(self._size, bool)
+        marks[suffixes] = True
+        is_asked, at = BitVector(marks), np.flatnonzero(marks)
+        positions, bases = np.zeros(len(at), np.int64), np.full(len(at), -1)
+        walking = np.arange(len(at))
+        while len(walking):
+            is_done = self._is_sampled.at(at) == 1
+            positions[walking[is_done]] += self._samples[self._is_sampled.rank(at[is_done])]
+            walking, at = walking[~is_done], self._preceding.sorted_rank(at[~is_done])
+            positions[walking] += 1
+            has_met = is_asked.at(at) == 1
+            bases[walking[has_met]] = is_asked.rank(at[has_met])
+            walking, at = walking[~has_met], at[~has_met]
+        while len(relative := np.flatnonzero(bases >= 0)):
+            positions[relative] += positions[bases[relative]]
+            bases[relative] = bases[bases[relative]]
+        return positions[is_asked.rank(suffixes)]

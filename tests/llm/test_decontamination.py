@@ -44,6 +44,16 @@ def test_the_index_finds_every_occurrence(size, alphabet):
         assert sorted(index.locate(np.arange(low, low + count))) == expected
 
 
+@pytest.mark.parametrize("sample_step", [1, 16, 1_000])
+@pytest.mark.parametrize("asked", [0, 50, 60_000])
+def test_suffixes_are_located_however_many_are_asked_for(sample_step, asked):
+    chance = np.random.default_rng(asked)
+    text = chance.integers(1, 40, 20_000)
+    suffixes = chance.integers(0, len(text) + 1, asked)
+    expected = suffix_array(np.append(text, 0))[suffixes]
+    assert FMIndex(text, sample_step).locate(suffixes).tolist() == expected.tolist()
+
+
 @pytest.mark.parametrize(("shard_bytes", "block_bytes"), [(1 << 21, 1 << 23), (300, 100)])
 def test_findings_match_a_plain_search(spark, shard_bytes, block_bytes):
     chance = random.Random(0)
