@@ -33,6 +33,9 @@ _BATCH_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]*"
 _PLAIN_PART = "[a-z0-9_]{1,100}"
 _LEVELS = ("period", "batch", "part")
 
+# What is read is often written back, so a file that a lenient session passed over would be lost.
+EVERY_FILE = {"ignoreMissingFiles": False, "ignoreCorruptFiles": False}
+
 
 def part_name(value: str) -> str:
     """The folder for a partition value: the value itself, or its hash if a path cannot hold it."""
@@ -47,6 +50,11 @@ def part_of(value: Column) -> Column:
     return F.when(is_plain, value).otherwise(F.concat(F.lit("x-"), F.sha2(value, 256)))
 
 
+def folder_of(file: Column) -> Column:
+    """The ``folder`` that a stored table's file lies in, given its full path."""
+    return F.regexp_extract(file, "((?:period=[^/]*/)?batch=[^/]*(?:/part=[^/]*)?)/[^/]*$", 1)
+
+
 def batch_of(folder: Column) -> Column:
     """The kind and name of the write that made a ``folder``, such as ``append-2026-03-01``."""
     return F.regexp_extract(folder, "batch=([^/]+)", 1)
@@ -230,7 +238,7 @@ class StoredTable(PartitionedFolder):
         spark, paths = self.location.spark, [(self.location / glob).path for glob in globs]
         if not paths and self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.location.path}")
-        options = {"basePath": self.location.path} if paths else {}
+        options = EVERY_FILE | {"basePath": self.location.path} if paths else {}
         columns = list(StructType.fromDDL(self.schema)) if self.schema else []
         if self.schema is None or (merge_schema and paths):
             found = spark.read.options(**options).parquet(*paths, mergeSchema=merge_schema).schema

@@ -13,10 +13,12 @@ replaced, the change is refused. Like a streaming checkpoint, this needs atomic
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
 from dataclasses import dataclass
 from functools import wraps
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 from askveil.sources.folders import Location
 from askveil.sources.turns import confirm_turns, turn
 
@@ -27,19 +29,30 @@ _PENDING, _DONE, _TURN = "_pending", "_done", "_turn"
 _TO_RETIRE, _RETIRED = "_to_retire.txt", "_retired.txt"
 _RENAMING_THREADS = 8
 
+# How Spark reports a file that was listed, but is gone when a task opens it.
+_FILE_GONE = ("FILE_NOT_EXIST", "FileNotFoundException")
+
 
 class Conflict(RuntimeError):
     """Another job has changed what this one read. Nothing was published, so it can be rerun."""
 
 
 def retried[**P, T](step: Callable[P, T]) -> Callable[P, T]:
-    """Make a step that reads and then rewrites start afresh when it meets a ``Conflict``."""
+    """Make a step that reads and then writes start afresh if another job replaces what it read.
+
+    That shows as a ``Conflict``, or as a missing file if the step was still reading.
+    """
 
     @wraps(step)
     def attempt(*arguments: P.args, **named: P.kwargs) -> T:
         for _ in range(ATTEMPTS - 1):
-            with suppress(Conflict):
+            try:
                 return step(*arguments, **named)
+            except Conflict:
+                continue
+            except (Py4JJavaError, PySparkException) as error:
+                if not any(sign in str(error) for sign in _FILE_GONE):
+                    raise
         return step(*arguments, **named)
 
     return attempt
