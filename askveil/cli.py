@@ -27,7 +27,7 @@ from askveil.operators.registry_files import schema_problems
 from askveil.operators.retention import RetentionPolicy
 from askveil.plans.staging import scratch_scope
 from askveil.session import build_session
-from askveil.sources.backups import Backup
+from askveil.sources.backups import Backup, SnapshotPolicy
 from askveil.sources.folders import Location
 from askveil.sources.lake import DASHBOARDS, REPORTS, Lake, curated_layer
 from askveil.sources.partitions import SUPERSEDED, PartitionedFolder
@@ -78,6 +78,8 @@ _OPTIONS = {
     "--output": _required("folder to write to"),
     "--backup": _required("folder of the snapshots"),
     "--snapshot": _required("name of the snapshot"),
+    "--keep-days": {"type": int, "default": SnapshotPolicy.days, "help": "days of all snapshots"},
+    "--keep-weeks": {"type": int, "default": SnapshotPolicy.weeks, "help": "weeks of weekly ones"},
     "--batch": _required("name of this run; running a name again adds nothing"),
     "--policy": {"choices": POLICIES, "help": "default: the lake's, and for a new lake guided"},
     "--curate-all": {"action": argparse.BooleanOptionalAction, "help": "curate forms without PHI"},
@@ -472,6 +474,14 @@ def _snapshots(run: _Run) -> None:
         print(name)
 
 
+@_command("prune-backup", *_LAKE, "--backup", "--output", "--keep-days", "--keep-weeks", "--as-of")
+def _prune_backup(run: _Run) -> None:
+    """Continue a backup in a new folder, less old snapshots and erased rows; print those kept."""
+    policy = SnapshotPolicy(run.args.keep_days, run.args.keep_weeks)
+    target = Backup(Location(run.spark, run.args.output))
+    print(*recovery.prune_backup(run.lake, run.backup, target, run.now, policy), sep="\n")
+
+
 @_command("restore", *_LAKE, *_RESTORE)
 def _restore(run: _Run) -> None:
     """Fill an empty lake from a snapshot, less what has been erased since, ready for the intake."""

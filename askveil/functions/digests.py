@@ -5,9 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_SPELLING = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "ignoreNullFields": "true",
+}
 
 
 def row_digest(columns: Iterable[str]) -> Column:
-    """The SHA-256 of some columns, as bytes. It is the same in every session."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns), _EXACT_TIMES), 256))
+    """The SHA-256 of those of some columns that are not null. It is the same in every session."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), _SPELLING), 256))

@@ -95,7 +95,7 @@ def _drop_rows(table: StoredTable, erased: DataFrame, cutoff: datetime, has_new:
 def lingering_copies(lake: Lake) -> DataFrame:
     """The places that still hold dropped rows. An erasure is complete once they are removed.
 
-    Later snapshots build on earlier ones, so start a new backup before removing one that is listed.
+    Later snapshots build on earlier ones, so prune a backup before removing one that is listed.
 
     Returns:
         Each one's ``kind`` and ``path``, and its number of ``dropped_rows``. That is null for a

@@ -13,7 +13,7 @@ from askveil.jobs.protection import AS_BEFORE, Protection
 from askveil.operators.notices import missing_responses
 from askveil.operators.retention import RetentionPolicy
 from askveil.plans.staging import run_together, scratch_scope
-from askveil.sources.backups import BACKED_UP, Backup
+from askveil.sources.backups import BACKED_UP, Backup, SnapshotPolicy
 from askveil.sources.lake import BACKUPS, Lake
 
 
@@ -32,6 +32,29 @@ def back_up(lake: Lake, backup: Backup, as_of: datetime) -> str:
     return backup.take_lake(lake, as_of)
 
 
+@scratch_scope()
+def prune_backup(
+    lake: Lake,
+    backup: Backup,
+    target: Backup,
+    as_of: datetime,
+    policy: SnapshotPolicy = SnapshotPolicy(),
+) -> list[str]:
+    """Continue a series in a new folder, with only the snapshots worth keeping; return their names.
+
+    This bounds the series that a restore has to read, and it is how an erasure reaches the backups:
+    the new one holds no row that the lake has erased or let expire. The old folder is left as it
+    is, for its owner to remove. After a stop, run it again.
+    """
+    if not (kept := policy.select(backup.names(), as_of)):
+        raise FileNotFoundError(f"{backup.location.path} has no snapshot")
+    target.location.make_folder()
+    lake.remember_copy(BACKUPS, target.location)
+    target.erasures.take_over(lake.erasures)
+    backup.carry_over(kept, target)
+    return kept
+
+
 @scratch_scope()
 def restore(backup: Backup, name: str, lake: Lake) -> None:
     """Fill an empty lake from a snapshot, less all that has been erased or has expired since.

@@ -40,6 +40,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
+def file_count(rows: DataFrame) -> int:
+    """The number of files that a DataFrame reads. Their names are not fetched from the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def is_small(rows: DataFrame, share: float = 1.0) -> bool:
     """Whether all that a DataFrame reads fits within a share of Spark's limit for broadcasts."""
     return input_bytes(rows) <= share * _settings(rows).autoBroadcastJoinThreshold()
@@ -94,7 +99,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     fills_cores = input_bytes(rows) >= cores * _settings(rows).filesMaxPartitionBytes()
-    return rows if fills_cores or len(rows.inputFiles()) >= cores else over_all_cores(rows, key)
+    return rows if fills_cores or file_count(rows) >= cores else over_all_cores(rows, key)
 
 
 def without_copies(rows: DataFrame, *key: str) -> DataFrame:

@@ -31,7 +31,8 @@ from askveil.queries.common import (
     output_lake,
     sample_keys,
 )
-from askveil.sources.backups import Backup, snapshot_name
+from askveil.sources.backups import Backup, SnapshotPolicy, snapshot_name, snapshot_time
+from askveil.sources.folders import Location
 from askveil.sources.lake import Lake
 from askveil.sources.tables import Tables
 from askveil.streaming.intake import stream_intake
@@ -125,20 +126,55 @@ def back_up_incrementally(
     Before each snapshot the layer gains the rows ingested by then, and before the last all others.
     """
     raw, folder = Tables(spark, data_dir).raw_responses, output_folder(spark, output)
-    lake, backup = Lake(spark, (folder / "live").path), Backup(folder / "backup")
+    _, backup = _backed_up_on_schedule(raw, folder, schedule)
+    return _restored_figures(backup, folder)
+
+
+def prune_backups(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    schedule: Sequence[datetime] = SUNDAYS,
+    as_of: datetime = AS_OF,
+    policy: SnapshotPolicy = SnapshotPolicy(weeks=6),
+) -> DataFrame:
+    """Carry an erasure through to the backups, thin them out, and account for those that remain.
+
+    After the snapshots of ``back_up_incrementally``, retention runs and one more is taken. Those
+    that the policy keeps are then restored from the pruned series alone.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    lake, backup = _backed_up_on_schedule(tables.raw_responses, folder, schedule)
+    erasure.erase_everywhere(lake, tables.admin_requests, as_of)
+    recovery.back_up(lake, backup, as_of)
+    pruned = Backup(folder / "pruned")
+    recovery.prune_backup(lake, backup, pruned, as_of, policy)
+    return _restored_figures(pruned, folder)
+
+
+def _backed_up_on_schedule(
+    raw: DataFrame, folder: Location, schedule: Sequence[datetime]
+) -> tuple[Lake, Backup]:
+    lake, backup = Lake(folder.spark, (folder / "live").path), Backup(folder / "backup")
     times, ingested = sorted(set(schedule)), instant(F.col("ingested_at"))
     missed = sum(((~is_set(ingested <= F.lit(at))).cast("int") for at in times[:-1]), F.lit(0))
     for number, at in enumerate(times):
         lake.raw.append(raw.where(missed == number), f"landed-{snapshot_name(at)}")
         recovery.back_up(lake, backup, at)
+    return lake, backup
+
+
+def _restored_figures(backup: Backup, folder: Location) -> DataFrame:
+    """Restore every snapshot, and count per table what it stored and what it gives back."""
 
-    def restored(at: datetime) -> DataFrame:
-        name = snapshot_name(at)
-        copy = Lake(spark, (folder / f"restored/{name}").path)
+    def restored(name: str) -> DataFrame:
+        copy = Lake(folder.spark, (folder / f"restored/{name}").path)
         recovery.restore(backup, name, copy)
-        return copy.raw.read().withColumns({"snapshot_at": F.lit(at), "snapshot": F.lit(name)})
+        labels = {"snapshot_at": F.lit(snapshot_time(name)), "snapshot": F.lit(name)}
+        return copy.raw.read().withColumns(labels)
 
-    layers = reduce(DataFrame.union, run_together(spark, (partial(restored, at) for at in times)))
+    restores = (partial(restored, name) for name in backup.names())
+    layers = reduce(DataFrame.union, run_together(folder.spark, restores))
     figures = layers.groupBy("snapshot", "snapshot_at", "target_table").agg(
         F.count("*").alias("rows_restored"),
         F.count_distinct("form_id").alias("forms"),

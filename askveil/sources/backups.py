@@ -1,8 +1,8 @@
 """A series of snapshots, each of which stores only the rows that no earlier one holds."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from askveil.functions.times import instant
 from askveil.plans.staging import run_together, scratch_scope
 from askveil.sources.erasures import Erasures
-from askveil.sources.folders import Location
+from askveil.sources.folders import Location, Scratch
 from askveil.sources.increments import Increments
 from askveil.sources.lake import Lake
+from askveil.sources.partitions import retried
 from askveil.sources.turns import confirm_turns, turn
 
 # The tables of a lake that cannot be derived from any other.
@@ -28,6 +29,36 @@ def snapshot_name(as_of: datetime) -> str:
     return f"{_PREFIX}{as_of.astimezone(UTC):%Y%m%dT%H%M%S.%f}"
 
 
+def snapshot_time(name: str) -> datetime:
+    """The point in time that a snapshot is named for."""
+    return datetime.fromisoformat(name.removeprefix(_PREFIX)).replace(tzinfo=UTC)
+
+
+@dataclass(frozen=True)
+class SnapshotPolicy:
+    """Which snapshots are worth keeping. The newest always is.
+
+    Attributes:
+        days: For so many days, every snapshot is kept.
+        weeks: For so many weeks, the last of each week is kept. A week ends on Sunday, in UTC.
+    """
+
+    days: int = 7
+    weeks: int = 13
+
+    def __post_init__(self) -> None:
+        if min(self.days, self.weeks) < 0:
+            raise ValueError("snapshots cannot be kept for a negative time")
+
+    def select(self, names: Sequence[str], as_of: datetime) -> list[str]:
+        """Those of some snapshots that are to be kept at the given time, oldest first."""
+        times = {name: snapshot_time(name) for name in sorted(names)}
+        weekly = set({time.isocalendar()[:2]: name for name, time in times.items()}.values())
+        recent, longer = timedelta(days=self.days), timedelta(days=max(self.days, 7 * self.weeks))
+        due = (n for n, at in times.items() if as_of - at <= (longer if n in weekly else recent))
+        return sorted({*due, *list(times)[-1:]})
+
+
 @dataclass(frozen=True)
 class Backup:
     """A folder of snapshots. Each appears in one step when it is whole, and then never changes."""
@@ -73,23 +104,57 @@ class Backup:
         rows = raw.where(instant(F.col("ingested_at")) <= F.lit(as_of))
         return self._add(as_of, {"raw": partial(Increments.add_rows, rows=rows)}, registry, {})
 
+    @retried
     def take_lake(self, lake: Lake, as_of: datetime) -> str:
         """Back up a lake as it stands between two intake batches, under the name for ``as_of``.
 
         The intake waits only while the files are listed. Rows that are stored later go into the
-        next snapshot, whatever their times.
+        next snapshot, whatever their times. It starts afresh if a rewrite takes listed files away.
         """
         add = partial(Increments.add_table, restored_prefix=_PREFIX)
         with lake.at_rest():
             writers = {
-                name: partial(add, located=table.while_still(table.read_located))
+                name: partial(add, table=table, listed=table.while_still(table.read))
                 for name in BACKED_UP
                 if (table := getattr(lake, name)).location.exists()
             }
-            registry = lake.registry.read() if lake.registry.version() else None
-            settings = {name: setting.read() for name, setting in lake.settings.items()}
+            registry, settings = _settings_of(lake)
         return self._add(as_of, writers, registry, settings)
 
+    @scratch_scope()
+    def carry_over(self, names: Sequence[str], target: "Backup") -> None:
+        """Start a new series with some snapshots, less all that has been erased or has expired.
+
+        It needs nothing of this one, and its next snapshot builds on them as it would have here.
+        It appears in one step, and if it already has these snapshots, nothing is done.
+        """
+        spark, names = self.location.spark, sorted(set(names))
+        if target.location.qualified() == self.location.qualified():
+            raise ValueError("a series never changes, so the new one needs a folder of its own")
+        with turn(target.location / "_turn"), Scratch(spark, "series", target.snapshots) as scratch:
+            if set(names) <= set(present := target.names()):
+                return
+            if present:
+                raise ValueError(f"{target.location.path} already holds another series")
+            target.erasures.take_over(self.erasures)
+            record, draft = Lake(spark, target.location.path), scratch / "snapshots"
+
+            def copy_table(table: str) -> None:
+                def surviving(rows: DataFrame) -> DataFrame:
+                    return record.without_erased(rows, table) if table in record.stores else rows
+
+                if places := {n: draft / n / table for n in names if self.has_table(n, table)}:
+                    increments = self._increments(table, self._up_to(names[-1]))
+                    increments.carry_over(places, surviving, scratch / table)
+
+            def copy_settings(number: int, name: str) -> None:
+                _write_settings(draft / name, number, *_settings_of(self.settings(name)))
+
+            copies = [partial(copy_settings, *numbered) for numbered in enumerate(names, 1)]
+            run_together(spark, [*(partial(copy_table, table) for table in BACKED_UP), *copies])
+            confirm_turns()
+            draft.publish_as(target.snapshots)
+
     @scratch_scope()
     def _add(
         self,
@@ -98,23 +163,20 @@ class Backup:
         registry: DataFrame | None,
         settings: Mapping[str, dict | None],
     ) -> str:
-        with turn(self.location / "_turn"):
+        spark = self.location.spark
+        with turn(self.location / "_turn"), Scratch(spark, "snapshot", self.snapshots) as scratch:
             name, earlier = snapshot_name(as_of), self.names()
             if name in earlier:
                 return name
             if earlier and name < self._up_to(earlier[-1])[-1]:
                 raise ValueError(f"the series has already reached {earlier[-1]}")
-            draft = self.location.draft()
-            (draft / _NUMBER).write_text(str(len(earlier) + 1))
-            copy = Lake(self.location.spark, (draft / "settings").path)
+            draft = scratch / name
             writes = [
                 partial(write, self._increments(table, earlier), target=draft / table)
                 for table, write in writers.items()
             ]
-            if registry is not None:
-                writes.append(partial(copy.registry.replace, registry, name))
-            writes += [partial(copy.settings[key].write, v) for key, v in settings.items() if v]
-            run_together(self.location.spark, writes)
+            writes.append(partial(_write_settings, draft, len(earlier) + 1, registry, settings))
+            run_together(spark, writes)
             confirm_turns()
             draft.publish_as(self.snapshots / name)
         return name
@@ -132,3 +194,20 @@ class Backup:
         schema = getattr(Lake(self.location.spark, self.location.path), table).schema
         steps = [self.snapshots / name / table for name in names if self.has_table(name, table)]
         return Increments(self.location.spark, schema, steps)
+
+
+def _settings_of(lake: Lake) -> tuple[DataFrame | None, dict[str, dict | None]]:
+    registry = lake.registry.read() if lake.registry.version() else None
+    return registry, {name: setting.read() for name, setting in lake.settings.items()}
+
+
+def _write_settings(
+    snapshot: Location, number: int, registry: DataFrame | None, settings: Mapping[str, dict | None]
+) -> None:
+    (snapshot / _NUMBER).write_text(str(number))
+    copy = Lake(snapshot.spark, (snapshot / "settings").path)
+    for key, value in settings.items():
+        if value:
+            copy.settings[key].write(value)
+    if registry is not None:
+        copy.registry.replace(registry, snapshot.path.rpartition("/")[2])

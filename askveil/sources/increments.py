@@ -6,7 +6,7 @@ increment. No other file is read. The entry holds the row itself only if no earl
 compaction or a retention run costs a digest per rewritten row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +15,13 @@ from pyspark.sql.types import StructType
 
 from askveil.functions.digests import row_digest
 from askveil.plans.joins import join_lookup
-from askveil.plans.sizing import spread
+from askveil.plans.sizing import file_count, spread
 from askveil.plans.staging import materialize
-from askveil.sources.batches import batch_of, with_all_columns
+from askveil.sources.batches import EVERY_FILE, StoredTable, batch_of, folder_of, with_all_columns
 from askveil.sources.folders import Location
+from askveil.sources.partitions import Conflict
 
-_ENTRIES, _FILES = "entries", "files"
+_ENTRIES, _FILES, _COLUMNS = "entries", "files", "columns.txt"
 
 
 @dataclass(frozen=True)
@@ -29,8 +30,9 @@ class Increments:
 
     Attributes:
         spark: The session.
-        schema: The table's columns, as DDL.
-        steps: The folder of each increment, oldest first.
+        schema: The table's declared columns, as DDL. Any that its rows add are kept too.
+        steps: The folder of each increment, oldest first. Each lies in one that is named for its
+            state, and those names sort alike.
     """
 
     spark: SparkSession
@@ -44,25 +46,73 @@ class Increments:
         only = self.spark.range(1, numPartitions=1).select(file.alias("_file"))
         only.write.parquet((target / _FILES).path)
 
-    def add_table(self, located: DataFrame, target: Location, restored_prefix: str) -> None:
-        """Write the next increment from what ``StoredTable.read_located`` gave.
+    def add_table(
+        self, table: StoredTable, listed: DataFrame, target: Location, restored_prefix: str
+    ) -> None:
+        """Write the next increment of a table, as it was when ``listed`` was read from it.
 
         Appended rows are new, so they are not compared, unless their batch's name starts with the
         ``restored_prefix``.
+
+        Raises:
+            Conflict: If some of its new files have since been replaced.
         """
-        batch, file = batch_of(F.col("folder")), F.input_file_name()
-        listed = located.select(batch.alias("batch"), file.alias("_file")).distinct()
-        listed.write.parquet((target / _FILES).path)
+        file, folder = F.input_file_name().alias("_file"), folder_of(F.col("_file"))
+        listed.select(file).distinct().write.parquet((target / _FILES).path)
         unseen = self._files([target]).join(self._files(self.steps[-1:]), "_file", "left_anti")
-        # One name for each write since the last increment.
-        batches = [name for (name,) in unseen.select("batch").distinct().collect()]
-        repeating = [
-            name
-            for name in batches
-            if not name.startswith("append-") or name.startswith(f"append-{restored_prefix}")
-        ]
-        rows = located.where(batch.isin(batches)).withColumn("_file", file)
-        self._write_entries(rows, batch.isin(repeating) if repeating else None, target)
+        batch = batch_of(folder)
+        may_repeat = ~batch.startswith("append-") | batch.startswith(f"append-{restored_prefix}")
+        # One row for each folder that has been written since the last increment.
+        new = unseen.groupBy(folder, may_repeat).count().collect()
+        rows = table.read_folders([name for name, _, _ in new])
+        if file_count(rows) < sum(files for _, _, files in new):
+            raise Conflict(f"another job has rewritten {table.location.path}")
+        any_may_repeat = any(repeats for _, repeats, _ in new)
+        self._write_entries(rows.select("*", file), may_repeat if any_may_repeat else None, target)
+
+    def carry_over(
+        self,
+        targets: Mapping[str, Location],
+        surviving: Callable[[DataFrame], DataFrame],
+        scratch: Location,
+    ) -> None:
+        """Write some states as a series of their own, in one pass however many they are.
+
+        Args:
+            targets: For the name of each state to keep, the new folder of its increment.
+            surviving: Takes stored rows and returns those that may be kept.
+            scratch: An unused folder from which files can be renamed to the targets.
+        """
+        kept = [step for step in self.steps if _state_of(step) in targets]
+        state = F.element_at(F.split(F.input_file_name(), "/"), -4).alias("_state")
+        listings = self._files(kept).select("_file", state)
+        files = materialize(listings.groupBy("_file").agg(F.min("_state").alias("_state")))
+        moved = self._entries(is_new=False)
+        moved = materialize(join_lookup(moved, files, ["_file"], "inner", salt="_digest"))
+        needs = materialize(moved.groupBy("_digest").agg(F.min("_state").alias("_needed_from")))
+
+        # A row goes to the first state that holds it, in its own file or in one that it moved to.
+        stored = join_lookup(self._entries(is_new=True), files, ["_file"], "left", salt="_digest")
+        stored = (
+            join_lookup(stored, needs, ["_digest"], "left", salt=None)
+            .withColumn("_state", F.least("_state", "_needed_from"))
+            .where("_state IS NOT NULL")
+        )
+        stored = surviving(stored.select("*", "_row.*")).select(*moved.columns)
+        written = {is_new: scratch / _kind(is_new) for is_new in (True, False)}
+        stored.write.partitionBy("_state").parquet(written[True].path)
+        digests = self._read("_digest binary", [written[True]])
+        moved = moved.join(digests.select("_digest").distinct(), "_digest", "left_semi")
+        moved.write.partitionBy("_state").parquet(written[False].path)
+        listings.write.partitionBy("_state").parquet((scratch / _FILES).path)
+
+        for step in kept:
+            name = _state_of(step)
+            (targets[name] / _COLUMNS).write_text(self._columns([step]))
+            for part in (_FILES, *map(_kind, written)):
+                if (own := scratch / part / f"_state={name}").exists():
+                    own.publish_as(targets[name] / part)
+            (targets[name] / _FILES).make_folder()
 
     def stored_rows(self) -> DataFrame:
         """Every row that any increment stores, with the ``increment``'s path."""
@@ -86,9 +136,15 @@ class Increments:
         return rows.union(copies.select("_row.*"))
 
     def _write_entries(self, rows: DataFrame, may_repeat: Column | None, target: Location) -> None:
+        columns = StructType.fromDDL(self._columns(self.steps))
+        for column in rows.drop("_file", *columns.names).schema:
+            columns.add(column.name, column.dataType)
+        schema = columns.toNullable().toDDL()
+        (target / _COLUMNS).write_text(schema)
+
         def entries_of(part: DataFrame) -> DataFrame:
-            names = StructType.fromDDL(self.schema).names
-            whole = spread(with_all_columns(part, self.schema), names[0])
+            whole = spread(with_all_columns(part, schema), columns.names[0])
+            names = ["`{}`".format(name.replace("`", "``")) for name in columns.names]
             row, digest = F.struct(*names).alias("_row"), row_digest(names).alias("_digest")
             return whole.select("_file", digest, row, F.lit(True).alias("_is_new"))
 
@@ -105,15 +161,29 @@ class Increments:
             entries = entries_of(rows.where(~may_repeat)).unionByName(compared.drop("count"))
         entries.write.partitionBy("_is_new").parquet((target / _ENTRIES).path)
 
-    def _folders(self, is_new: bool) -> list[str]:
-        folders = (step / _ENTRIES / f"_is_new={is_new}".lower() for step in self.steps)
-        return [folder.path for folder in folders if folder.exists()]
+    def _columns(self, steps: Sequence[Location]) -> str:
+        """The declared columns and those added up to the last step, in the order that they came."""
+        has_record = steps and (steps[-1] / _COLUMNS).exists()
+        return (steps[-1] / _COLUMNS).read_text() if has_record else self.schema
+
+    def _folders(self, is_new: bool) -> list[Location]:
+        return [folder for step in self.steps if (folder := step / _kind(is_new)).exists()]
 
     def _entries(self, is_new: bool) -> DataFrame:
-        row = StructType.fromDDL(self.schema).simpleString()
-        reader = self.spark.read.schema(f"_file string, _digest binary, _row {row}")
-        return reader.parquet(*self._folders(is_new))
+        schema = f"_file string, _digest binary, _row struct<{self._columns(self.steps)}>"
+        return self._read(schema, self._folders(is_new))
 
     def _files(self, steps: Sequence[Location]) -> DataFrame:
-        reader = self.spark.read.schema("batch string, _file string")
-        return reader.parquet(*((step / _FILES).path for step in steps))
+        return self._read("_file string", [step / _FILES for step in steps])
+
+    def _read(self, schema: str, folders: Sequence[Location]) -> DataFrame:
+        reader = self.spark.read.options(**EVERY_FILE).schema(schema)
+        return reader.parquet(*(folder.path for folder in folders))
+
+
+def _kind(is_new: bool) -> str:
+    return f"{_ENTRIES}/_is_new={is_new}".lower()
+
+
+def _state_of(step: Location) -> str:
+    return step.path.split("/")[-2]

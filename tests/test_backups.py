@@ -1,15 +1,17 @@
 """Series of snapshots, and an intake that resumes on a restored lake. The responses are made up."""
 
 import shutil
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from askveil.jobs import recovery
+from askveil.jobs.erasure import erase_everywhere
 from askveil.jobs.intake import Intake
 from askveil.jobs.maintenance import compact
-from askveil.sources.backups import Backup
+from askveil.sources.backups import Backup, SnapshotPolicy, snapshot_name
 from askveil.sources.folders import Location
 from askveil.sources.lake import Lake
 from tests.support import clinic
@@ -52,6 +54,23 @@ def test_each_row_is_stored_once_and_every_state_comes_back_exactly(any_spark, t
     assert tuples(written) == [("1", first), ("2", first), ("2", first), ("3", second)]
 
 
+def test_a_column_that_a_batch_brought_is_backed_up_and_restored(spark, lake, backup):
+    append(lake, 1)
+    snapshot(lake, backup, 0)
+    wider = frame(spark, [raw_row(2, "visit", {"name": "Bo"})], "raw_responses")
+    lake.raw.append(wider.withColumn("channel", F.lit("kiosk")))
+    snapshot(lake, backup, 1)
+    compact(lake.raw)
+    snapshot(lake, backup, 2)
+    append(lake, 3)
+    new = Lake(spark, f"{lake.root.path}-restored")
+    recovery.restore(backup, snapshot(lake, backup, 3), new)
+
+    assert tuples(new.raw.read(merge_schema=True)) == tuples(lake.raw.read(merge_schema=True))
+    stored = backup.stored_rows().select("row_id", "channel")
+    assert tuples(stored) == [("1", None), ("2", "kiosk"), ("3", None)]
+
+
 def test_a_snapshot_reads_no_answer_that_an_earlier_one_covers(lake, backup):
     append(lake, 1)
     snapshot(lake, backup, 0)
@@ -109,3 +128,48 @@ def test_a_restored_lake_knows_its_deliveries_and_continues_the_series(spark, la
     restorable = backup.read(snapshot(new, backup, 1))
     for rows in (new.raw.read(), new.curated.read(), backup.stored_rows(), restorable):
         assert tuples(rows.select("delivery_id")) == [(1,), (2,), (3,)]
+
+
+def test_the_policy_keeps_recent_and_weekly_snapshots_and_always_the_newest():
+    def names(*days: int) -> list[str]:
+        return [snapshot_name(datetime(2026, 3, day, tzinfo=UTC)) for day in days]
+
+    daily, today = names(*range(1, 32)), datetime(2026, 4, 1, tzinfo=UTC)
+    assert SnapshotPolicy(days=2, weeks=3).select(daily, today) == names(15, 22, 29, 30, 31)
+    assert SnapshotPolicy(days=4, weeks=0).select(daily, today) == names(28, 29, 30, 31)
+    assert SnapshotPolicy().select(daily, today + timedelta(days=999)) == names(31)
+    assert SnapshotPolicy().select([], today) == []
+
+
+def test_a_pruned_series_stands_alone_holds_nothing_erased_and_goes_on(any_spark, tmp_path):
+    lake = Lake(any_spark, str(tmp_path / "lake"))
+    backup, pruned = (Backup(Location(any_spark, str(tmp_path / name))) for name in ("old", "new"))
+    lake.registry.replace(clinic.registry(any_spark))
+    rows = [raw_row(n, form, {}) for n, form in [(1, "visit"), (2, "gone"), *[(3, "visit")] * 2]]
+    lake.raw.append(frame(any_spark, rows, "raw_responses"))
+    snapshot(lake, backup, 0)
+    lake.raw.rewrite(lake.raw.read_located(), lambda rows: rows.where("row_id <> 1"))
+    first = snapshot(lake, backup, 48)
+    append(lake, 4)
+    erase_everywhere(lake, clinic.requests(any_spark, ("erase", {"form_id": "gone"})), NOON)
+    second = snapshot(lake, backup, 49)
+
+    def prune(target: Backup) -> list[str]:
+        now, policy = NOON + timedelta(hours=50), SnapshotPolicy(days=1, weeks=0)
+        return recovery.prune_backup(lake, backup, target, now, policy)
+
+    with pytest.raises(ValueError, match="folder of its own"):
+        prune(backup)
+    with stop_before_publishing(pruned, "snapshots"):
+        prune(pruned)
+    assert pruned.names() == pruned.location.drafts() == []
+    assert prune(pruned) == prune(pruned) == pruned.names() == [first, second]
+    shutil.rmtree(backup.location.path)
+
+    append(lake, 5)
+    third = snapshot(lake, pruned, 51)
+    written = tuples(pruned.stored_rows().select("row_id", "snapshot"))
+    assert written == [("3", first), ("3", first), ("4", second), ("5", third)]
+    assert tuples(pruned.read(first).select("row_id")) == [("3",), ("3",)]
+    assert tuples(pruned.read(third)) == tuples(lake.raw.read())
+    assert pruned.settings(first).registry.read().count() == lake.registry.read().count()

@@ -152,6 +152,7 @@ def test_migration_containment_and_a_period_per_store(run, lake, data, tmp_path,
     name = run("snapshot", backup=tmp_path / "backup")
     cli.main(["snapshots", f"--backup={tmp_path}/backup"])
     assert capsys.readouterr().out == name
+    assert run("prune-backup", backup=tmp_path / "backup", output=tmp_path / "pruned") == name
 
 
 def test_queries_can_be_listed_and_saved(spark, data, tmp_path, capsys):

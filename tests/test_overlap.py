@@ -10,11 +10,12 @@ from functools import partial
 
 import pytest
 
-from askveil.jobs import curation
+from askveil.jobs import curation, recovery
 from askveil.jobs.erasure import erase_everywhere
 from askveil.jobs.intake import Intake
 from askveil.jobs.maintenance import compact
 from askveil.sources import turns
+from askveil.sources.backups import Backup
 from askveil.sources.batches import StoredTable
 from askveil.sources.folders import Location
 from askveil.sources.lake import Lake
@@ -43,6 +44,22 @@ def once_drafted(table: StoredTable, other_job: Callable[[], object]) -> Iterato
     assert not waiting
 
 
+@contextmanager
+def just_before(owner: type, method: str, other_job: Callable[[], object]) -> Iterator[None]:
+    """Run another job when a method is first called: after listing files, before reading any."""
+    original, waiting = getattr(owner, method), [other_job]
+
+    def yield_then_call(*given: object, **named: object) -> object:
+        if waiting:
+            Context().run(waiting.pop())
+        return original(*given, **named)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, yield_then_call)
+        yield
+    assert not waiting
+
+
 def deliver(lake: Lake, first_id: int) -> None:
     payloads = dict(enumerate((payload(form, q1="Ann") for form in ("visit", "gone")), first_id))
     Intake(lake).process_deliveries(clinic.deliveries(lake.spark, payloads), f"from-{first_id}")
@@ -90,6 +107,29 @@ def test_a_compaction_does_not_bring_back_what_was_erased_meanwhile(live):
     assert stored(live) == [[1, 3]] * 2
 
 
+def test_a_rebuild_starts_afresh_if_its_files_go_while_it_reads(live):
+    with just_before(StoredTable, "prepare_replace", partial(erase, live)):
+        curation.rebuild_curated(live)
+    assert stored(live) == [[1]] * 2
+
+
+def test_a_session_that_ignores_missing_files_loses_no_row_to_an_overlap(live):
+    deliver(live, 3)
+    lenient = live.spark.newSession()
+    lenient.conf.set("spark.sql.files.ignoreMissingFiles", "true")
+    with just_before(StoredTable, "prepare_replace", partial(compact, live.raw)):
+        curation.rebuild_curated(Lake(lenient, live.root.path, live.curated.location.path))
+    assert stored(live) == [[1, 2, 3, 4]] * 2
+
+
+def test_a_snapshot_starts_afresh_if_its_files_go_while_it_reads(live, tmp_path):
+    backup = Backup(Location(live.spark, str(tmp_path / "backup")))
+    with just_before(Backup, "_add", partial(erase, live)):
+        name = recovery.back_up(live, backup, TODAY)
+    assert tuples(backup.read(name)) == tuples(live.raw.read())
+    assert not backup.location.drafts()
+
+
 def test_a_batch_that_stalled_through_an_erasure_shows_nothing_until_it_is_run_again(live):
     def take_over_and_erase() -> None:
         folder = live.root / "intake/_turn"
