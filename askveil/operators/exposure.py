@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from askveil.functions.text import ascii_lower, trimmed
 from askveil.plans.joins import join_lookup
+from askveil.plans.sizing import over_all_cores
 from askveil.plans.staging import materialize
 
 
@@ -48,7 +49,8 @@ def _readers(reach: DataFrame, grants: DataFrame) -> DataFrame:
     """How many principals have a grant for any of each respondent's departments.
 
     Both sides are first reduced to their distinct sets of departments, so no respondent is ever
-    paired with a principal.
+    paired with a principal. A principal counts only at the first department that the two share. The
+    matches are therefore summed as they are found, and no task holds or shuffles pairs of sets.
     """
     own = F.sort_array(F.collect_set("department"))
     respondents = materialize(reach.groupBy("respondent").agg(own.alias("reached")))
@@ -56,16 +58,16 @@ def _readers(reach: DataFrame, grants: DataFrame) -> DataFrame:
         grants.groupBy("principal_id")
         .agg(own.alias("granted"), F.bool_or("is_admin").alias("is_admin"))
         .where("NOT is_admin")
-        .groupBy("granted")
+        .select("granted", F.posexplode("granted").alias("place", "department"))
+        .groupBy("department", F.slice("granted", 1, F.col("place")).alias("earlier"))
         .count()
-        .select(_set_id("granted"), "count", F.explode("granted").alias("department"))
     )
-    sets = respondents.select("reached").distinct()
-    members = sets.select(_set_id("reached"), F.explode("reached").alias("department"))
+    sets = over_all_cores(respondents.select("reached").distinct(), [_set_id("reached")])
+    named = sets.select("reached", _set_id("reached"))
+    members = named.select("*", F.explode("reached").alias("department"))
     readers = (
         join_lookup(members, materialize(teams), ["department"], "inner", salt="reached_id")
-        .select("reached_id", "granted_id", "count")
-        .distinct()
+        .where(~F.arrays_overlap("earlier", "reached"))
         .groupBy("reached_id")
         .agg(F.sum("count").alias("readers"))
     )

@@ -87,7 +87,7 @@ def splits_per_key(sample: DataFrame, most: int) -> Column:
     return F.ifnull(F.try_element_at(parts, key_hash(sample.columns)), F.lit(1))
 
 
-def over_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def over_all_cores(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """One partition per core, which adaptive execution does not merge however small they are."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 

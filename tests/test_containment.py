@@ -1,16 +1,19 @@
 """Withdrawing exposed records. The people, answers and grants are made up."""
 
 from datetime import UTC, datetime
+from itertools import combinations
 
 from askveil.jobs import curation
 from askveil.jobs.containment import contain_exposure
 from askveil.jobs.dashboards import publish_dashboards
 from askveil.jobs.erasure import erase_everywhere
 from askveil.jobs.maintenance import adopt_tables
+from askveil.operators.exposure import notifications
 from tests.support import clinic
 from tests.support.clinic import NOON, entry, raw_row
 from tests.support.faults import stop_before_publishing
 from tests.support.tables import frame, tuples
+from tests.support.work import measured
 
 HIDDEN = "[REDACTED]"
 GRANTS = [
@@ -69,3 +72,22 @@ def test_exposed_records_move_to_the_restricted_side_once_despite_a_stop(spark,
     curation.rebuild_curated(lake)
     assert tuples(lake.withdrawn.read().select("curated_id")) == [(3,)]
     assert tuples(lake.curated.read().select("row_id", "respondent_email")) == [("2", HIDDEN)]
+
+
+def test_readers_are_counted_without_keeping_pairs_of_department_sets(any_spark):
+    names = "abcdefghijkl"
+    reached, granted = (list(combinations(names, size)) for size in (4, 3))
+    rows = [(str(n), form, 1, [], NOON) for n, forms in enumerate(reached) for form in forms]
+    columns = "exposed_fields int, findings array<string>, ingested_at timestamp"
+    withdrawn = frame(any_spark, rows, f"respondent string, form_id string, {columns}")
+    forms = frame(any_spark, zip(names, names, strict=True), "form_id string, department string")
+    rows = [(str(n), name, False) for n, own in enumerate(granted) for name in own]
+    grants = frame(any_spark, rows, "principal_id string, department string, is_admin boolean")
+
+    with measured(any_spark) as work:
+        found = tuples(notifications(withdrawn, forms, grants).select("respondent", "readers"))
+    assert dict(found) == {
+        str(n): sum(not set(own).isdisjoint(other) for other in granted)
+        for n, own in enumerate(reached)
+    }
+    assert 0 < work.shuffled_rows < len(reached) * len(granted) / 4
