@@ -51,6 +51,7 @@ def _rebuild(
     raw: DataFrame | None,
     registry: DataFrame | None,
     batch: str | None,
+    outline: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> None:
     table = lake.stores[store]
     table.settle()
@@ -60,7 +61,11 @@ def _rebuild(
     with lake.at_rest():
         raw, forms = _inputs(lake, raw, registry)
         outdated, publish = table.while_still(table.folders), lake.unless_erased_since()
-    with staged_if_large(derive(lake.without_erased(raw, store), forms)) as rows:
+    raw = lake.without_erased(raw, store)
+    if outline:
+        publish(table.prepare_replace(derive(raw, forms), outdated, batch, outline(raw, forms)))
+        return
+    with staged_if_large(derive(raw, forms)) as rows:
         publish(table.prepare_replace(rows, outdated, batch))
 
 
@@ -76,7 +81,12 @@ def rebuild_curated(
     def records(rows: DataFrame, forms: DataFrame) -> DataFrame:
         return _curated(lake, rows, forms, protection)
 
-    _rebuild(lake, "curated", records, raw, registry, batch)
+    def outline(rows: DataFrame, forms: DataFrame) -> DataFrame:
+        due = forms.where(F.col("is_phi_form") | protection.settled_for(lake).curate_all)
+        sizes = lake.curated.outline(rows, "form_id")
+        return join_lookup(sizes, due.select("form_id"), ["form_id"], "left_semi", salt=None)
+
+    _rebuild(lake, "curated", records, raw, registry, batch, outline)
     refresh_dashboards(lake)
 
 

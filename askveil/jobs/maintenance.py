@@ -40,9 +40,10 @@ def adopt_tables(
         encrypted: An ``encrypted_answers`` table.
         rejected: A ``rejected_deliveries`` table.
     """
-    adopted = {"raw": raw}
+    adopted, outlines = {"raw": raw}, {}
     if lake.registry.version():
         adopted["raw"] = with_question_ids(raw, current_forms(lake.registry.read()))
+        outlines["raw"] = lake.raw.outline(raw, "form_id")
     if curated is not None:
         adopted["curated"] = dated_by_origin(stored_records(curated), raw)
     if encrypted is not None:
@@ -52,11 +53,13 @@ def adopt_tables(
         named = {"origin": fill("rejection:{rejection_id}"), "claimed_form_id": claimed}
         kept = rejected.withColumns(named).withColumn("form_id", F.col("claimed_form_id"))
         adopted["rejected"] = kept.drop("rejection_id")
-    writes = [
-        partial(lake.stores[store].append, lake.without_erased(rows, store), ADOPTED)
-        for store, rows in adopted.items()
-    ]
-    run_together(lake.spark, writes)
+
+    def write(store: str) -> None:
+        rows = lake.without_erased(adopted[store], store)
+        outline = lake.without_erased(outlines[store], store) if store in outlines else None
+        lake.stores[store].append(rows, ADOPTED, outline=outline)
+
+    run_together(lake.spark, (partial(write, store) for store in adopted))
 
 
 def sealed_answers(encrypted: DataFrame) -> DataFrame:

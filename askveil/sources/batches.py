@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from askveil.functions.text import fill, or_empty
 from askveil.plans.joins import join_lookup
-from askveil.plans.sizing import cluster_by, is_small
+from askveil.plans.sizing import cluster_by, is_small, row_bytes
 from askveil.plans.staging import materialize
 from askveil.sources.folders import Location
 from askveil.sources.partitions import SUPERSEDED, Conflict, PartitionedFolder
@@ -105,12 +105,26 @@ class StoredTable(PartitionedFolder):
     time: Callable[[DataFrame], Column] | None = None
     period: Callable[[], Column] | None = None
 
-    def append(self, rows: DataFrame, name: str | None = None, *, clustered: bool = False) -> None:
+    def outline(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Some ``keys`` of each row, and all that its folder is chosen by: part, time and size."""
+        time, size = self.time(rows).alias("dated_at"), row_bytes(rows).alias("_bytes")
+        return rows.select(*keys, self.split_by, time, size)
+
+    def append(
+        self,
+        rows: DataFrame,
+        name: str | None = None,
+        *,
+        clustered: bool = False,
+        outline: DataFrame | None = None,
+    ) -> None:
         """Add rows, unless a batch of this name has been written before.
 
         Rows that are already ``clustered`` by the ``split_by`` column are not shuffled again.
+        Rows that are costly to derive are computed only once if the ``outline`` of their source is
+        given. It affects only the folders, never the rows.
         """
-        self.prepare_append(rows, name, clustered=clustered)()
+        self._prepare(rows, "append", name, clustered=clustered, outline=outline)()
 
     def prepare_append(
         self, rows: DataFrame, name: str | None = None, *, clustered: bool = False
@@ -123,10 +137,14 @@ class StoredTable(PartitionedFolder):
         self.prepare_replace(rows, self.while_still(self.folders), name)()
 
     def prepare_replace(
-        self, rows: DataFrame, folders: Sequence[str], name: str | None = None
+        self,
+        rows: DataFrame,
+        folders: Sequence[str],
+        name: str | None = None,
+        outline: DataFrame | None = None,
     ) -> Callable[[], None]:
         """Write rows out of sight, and return the step that shows them in place of ``folders``."""
-        return self._prepare(rows, "replace", name, folders)
+        return self._prepare(rows, "replace", name, folders, outline=outline)
 
     def rewrite(
         self, stale: DataFrame | Sequence[str], change: Callable[[DataFrame], DataFrame]
@@ -255,6 +273,7 @@ class StoredTable(PartitionedFolder):
         name: str | None,
         replaced: Sequence[str] = (),
         clustered: bool = False,
+        outline: DataFrame | None = None,
     ) -> Callable[[], None]:
         name = uuid.uuid4().hex if name is None else name
         check_batch_name(name)
@@ -263,7 +282,7 @@ class StoredTable(PartitionedFolder):
             return lambda: None
         rows, draft = conform(rows, self.schema), self.location.draft()
         if self.split_by or self.period:
-            with self._in_folders(rows, clustered) as placed:
+            with self._in_folders(rows, clustered, outline) as placed:
                 labelled = placed.withColumn("batch", F.lit(f"{mode}-{name}"))
                 labelled.write.partitionBy(*self._levels).parquet(draft.path)
         else:
@@ -271,13 +290,17 @@ class StoredTable(PartitionedFolder):
             rows.write.parquet((draft / f"batch={mode}-{name}").path)
         return partial(self.change, draft, name, replaced)
 
-    def _in_folders(self, rows: DataFrame, clustered: bool) -> AbstractContextManager[DataFrame]:
+    def _in_folders(
+        self, rows: DataFrame, clustered: bool, outline: DataFrame | None
+    ) -> AbstractContextManager[DataFrame]:
         """The rows with the labels of their folders, and each folder's rows together."""
         if self.period:
             return nullcontext(cluster_by(rows.withColumn("period", self.period()), "period"))
-        parts = rows.withColumn("part", part_of(or_empty(F.col(self.split_by).cast("string"))))
+        part = part_of(or_empty(F.col(self.split_by).cast("string")))
+        parts = rows.withColumn("part", part)
         if self.time:
-            return in_time_ranges(parts, self.time(rows), clustered)
+            outline = None if outline is None else outline.withColumn("part", part)
+            return in_time_ranges(parts, self.time(rows), clustered, outline)
         if clustered and not is_small(rows):
             return nullcontext(parts)
         return nullcontext(cluster_by(parts, "part", rows.select(self.split_by)))

@@ -30,28 +30,44 @@ def starts_by(period: str, moment: datetime) -> bool:
 
 
 @contextmanager
-def in_time_ranges(rows: DataFrame, time: Column, clustered: bool) -> Iterator[DataFrame]:
+def in_time_ranges(
+    rows: DataFrame, time: Column, clustered: bool, outline: DataFrame | None = None
+) -> Iterator[DataFrame]:
     """Rows with a ``part``, given their ``period`` and brought together for writing.
 
     Args:
-        rows: Unless they are few, they are computed twice: to be weighed, and to be written.
+        rows: Unless they are few or outlined, they are computed twice: to be weighed, and written.
         time: Each row's time. Rows without one come last.
         clustered: Whether the rows of each part already lie together.
+        outline: The ``part``, ``dated_at`` and ``_bytes`` to weigh in place of the rows. A month
+            that it lacks gets a folder of its own.
     """
-    month = F.unix_date(F.trunc(utc_day(F.least(time, F.lit(NEVER))), "month"))
-    weighed = rows.withColumns({"_month": month, "_bytes": row_bytes(rows)})
+    weighed = rows.withColumns({"_month": _month(time), "_bytes": row_bytes(rows)})
     if is_small(rows):
         yield _with_period(over_all_cores(weighed, ["part"])).select(*rows.columns, "period")
         return
-    months = weighed.groupBy("part", "_month").agg(F.sum("_bytes").alias("_bytes"))
+    weights = weighed if outline is None else outline.withColumn("_month", _month(outline.dated_at))
+    keys = ["part", "_month"]
+    months = weights.groupBy(*keys).agg(F.sum("_bytes").alias("_bytes"))
     with staged(_with_period(months).drop("_bytes")) as ranges:
-        placed = join_lookup(weighed, ranges, ["part", "_month"], "inner", salt=None)
+        placed = join_lookup(weighed, ranges, keys, "left", salt=None, key_sample=weights[keys])
+        month = F.col("_month")
+        placed = placed.withColumn("period", F.ifnull("period", _label(month, month)))
         if not (clustered and is_small(ranges)):
             file = F.pmod(F.spark_partition_id(), F.col("_files"))
             placed = placed.withColumn("_file", file).hint("rebalance", "part", "period", "_file")
         yield placed.select(*rows.columns, "period")
 
 
+def _month(time: Column) -> Column:
+    return F.unix_date(F.trunc(utc_day(F.least(time, F.lit(NEVER))), "month"))
+
+
+def _label(first: Column, last: Column) -> Column:
+    days = (F.date_from_unix_date(month).cast("string") for month in (first, last))
+    return F.concat_ws("_", *(F.substring(day, 1, 7) for day in days))
+
+
 def _with_period(weighed: DataFrame) -> DataFrame:
     """Add the ``period``, and the ``_files`` that it fills, to single rows or to whole months."""
     settings = weighed.sparkSession.conf
@@ -59,8 +75,7 @@ def _with_period(weighed: DataFrame) -> DataFrame:
     older = Window.partitionBy("part").orderBy("_month").rangeBetween(Window.unboundedPreceding, -1)
     before, same_range = F.col("_before"), Window.partitionBy("part", "_range")
     scaled = 1 + (GROWTH - 1) * F.least(before, F.lit(FILE_BYTES)) / oldest
-    ends = (F.date_from_unix_date(end("_month").over(same_range)) for end in (F.min, F.max))
-    period = F.concat_ws("_", *(F.substring(day.cast("string"), 1, 7) for day in ends))
+    period = _label(*(end("_month").over(same_range) for end in (F.min, F.max)))
     files = F.ceil(F.sum("_bytes").over(same_range) / FILE_BYTES)
     return (
         weighed.withColumn("_before", F.zeroifnull(F.sum("_bytes").over(older)))
