@@ -65,9 +65,16 @@ def restore(backup: Backup, name: str, lake: Lake) -> None:
     saved = backup.settings(name)
 
     def fill(table: str) -> None:
-        rows = backup.read(name, table)
-        rows = lake.without_erased(rows, table) if table in lake.stores else rows
-        getattr(lake, table).append(rows, name)
+        target = getattr(lake, table)
+
+        def surviving(rows: DataFrame) -> DataFrame:
+            return lake.without_erased(rows, table) if table in lake.stores else rows
+
+        def outline(rows: DataFrame, *keys: str) -> DataFrame:
+            return target.outline(surviving(rows), *keys)
+
+        sizes = backup.outline(name, table, outline) if target.time else None
+        target.append(surviving(backup.read(name, table)), name, outline=sizes)
 
     with lake.turn():
         lake.raw.settle()

@@ -93,6 +93,11 @@ class Backup:
         names = self._up_to(name)
         return self._increments(table, names if self.has_table(name, table) else []).read()
 
+    def outline(self, name: str, table: str, outline: Callable[..., DataFrame]) -> DataFrame | None:
+        """The ``outline`` of what ``read`` gives, if that is cheaper than reading it twice."""
+        increments = self._increments(table, self._up_to(name))
+        return increments.read(outline) if increments.has_moved_rows() else None
+
     def stored_rows(self, table: str = "raw") -> DataFrame:
         """Every row that the backup holds of a table, with the ``snapshot`` that stored it."""
         rows = self._increments(table, self.names()).stored_rows()

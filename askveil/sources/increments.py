@@ -15,13 +15,14 @@ from pyspark.sql.types import StructType
 
 from askveil.functions.digests import row_digest
 from askveil.plans.joins import join_lookup
-from askveil.plans.sizing import file_count, spread
+from askveil.plans.sizing import file_count, is_small, spread
 from askveil.plans.staging import materialize
 from askveil.sources.batches import EVERY_FILE, StoredTable, batch_of, folder_of, with_all_columns
 from askveil.sources.folders import Location
 from askveil.sources.partitions import Conflict
 
 _ENTRIES, _FILES, _COLUMNS = "entries", "files", "columns.txt"
+_KEYS = ("_file", "_digest")
 
 
 @dataclass(frozen=True)
@@ -89,10 +90,16 @@ class Increments:
         files = materialize(listings.groupBy("_file").agg(F.min("_state").alias("_state")))
         moved = self._entries(is_new=False)
         moved = materialize(join_lookup(moved, files, ["_file"], "inner", salt="_digest"))
-        needs = materialize(moved.groupBy("_digest").agg(F.min("_state").alias("_needed_from")))
+        needs = moved.groupBy("_digest").agg(F.min("_state").alias("_needed_from"))
 
         # A row goes to the first state that holds it, in its own file or in one that it moved to.
         stored = join_lookup(self._entries(is_new=True), files, ["_file"], "left", salt="_digest")
+        # Digests alone tell which rows their own file does not bring in time. Often they are few.
+        own = stored.groupBy("_digest").agg(
+            F.when(F.bool_and(F.isnotnull("_state")), F.max("_state")).alias("_held_from")
+        )
+        needs = needs.join(own, "_digest").where("_held_from IS NULL OR _needed_from < _held_from")
+        needs = materialize(needs.drop("_held_from"))
         stored = (
             join_lookup(stored, needs, ["_digest"], "left", salt=None)
             .withColumn("_state", F.least("_state", "_needed_from"))
@@ -119,20 +126,30 @@ class Increments:
         folder = F.substring_index(F.input_file_name(), f"/{_ENTRIES}/_is_new=", 1)
         return self._entries(is_new=True).select("_row.*", folder.alias("increment"))
 
-    def read(self) -> DataFrame:
-        """The table exactly as the last increment found it."""
+    def has_moved_rows(self) -> bool:
+        """Whether a rewrite has moved rows to other files, so that ``read`` has to look them up."""
+        return bool(self._folders(is_new=False))
+
+    def read(self, outline: Callable[..., DataFrame] | None = None) -> DataFrame:
+        """The table exactly as the last increment found it, or just the ``outline`` of that."""
         stored, files = self._entries(is_new=True), self._files(self.steps[-1:])
+        if outline:
+            brief = outline(stored.select(*_KEYS, "_row.*"), *_KEYS)
+            stored = brief.select(*_KEYS, F.struct(*brief.drop(*_KEYS).columns).alias("_row"))
 
         def current(entries: DataFrame) -> DataFrame:
             return join_lookup(entries, files, ["_file"], "left_semi", salt="_digest")
 
         rows = current(stored).select("_row.*")
-        if not self._folders(is_new=False):
+        if not self.has_moved_rows():
             return rows
         moved = materialize(current(self._entries(is_new=False)).groupBy("_digest").count())
-        found = join_lookup(stored, moved, ["_digest"], "inner", salt=None)
-        copy = F.explode(F.sequence(F.lit(1), "count"))
-        copies = found.dropDuplicates(["_digest"]).withColumn("copy", copy)
+        if is_small(moved):
+            found = stored.join(F.broadcast(moved), "_digest").dropDuplicates(["_digest"])
+        else:
+            # Each digest is then there once on either side, so one shuffle serves both steps.
+            found = stored.dropDuplicates(["_digest"]).join(moved, "_digest")
+        copies = found.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
         return rows.union(copies.select("_row.*"))
 
     def _write_entries(self, rows: DataFrame, may_repeat: Column | None, target: Location) -> None:
@@ -151,16 +168,24 @@ class Increments:
         if may_repeat is None or not self.steps:
             entries = entries_of(rows)
         else:
-            known = self._entries(is_new=True).groupBy("_digest").count()
-            is_new = F.isnull("count")
-            compared = (
-                entries_of(rows.where(may_repeat))
-                .join(known, "_digest", "left")
-                .withColumns({"_is_new": is_new, "_row": F.when(is_new, F.col("_row"))})
-            )
-            entries = entries_of(rows.where(~may_repeat)).unionByName(compared.drop("count"))
+            compared = self._compared(entries_of(rows.where(may_repeat)))
+            entries = entries_of(rows.where(~may_repeat)).unionByName(compared)
         entries.write.partitionBy("_is_new").parquet((target / _ENTRIES).path)
 
+    def _compared(self, entries: DataFrame) -> DataFrame:
+        """The entries, less the rows that are stored already. Only digests are compared."""
+        known = self._entries(is_new=True).groupBy("_digest").count()
+        digests = materialize(entries.select(*_KEYS).join(known, "_digest", "left"))
+        no_row = F.lit(None).cast(entries.schema["_row"].dataType).alias("_row")
+        is_new = F.isnull("count").alias("_is_new")
+        moved = digests.where(~is_new).select(*_KEYS, no_row, is_new)
+        new = materialize(digests.where(is_new).select("_digest").distinct())
+        if new.isEmpty():
+            return moved
+        sample = digests.select("_digest")
+        unknown = join_lookup(entries, new, ["_digest"], "inner", salt=None, key_sample=sample)
+        return moved.unionByName(unknown)
+
     def _columns(self, steps: Sequence[Location]) -> str:
         """The declared columns and those added up to the last step, in the order that they came."""
         has_record = steps and (steps[-1] / _COLUMNS).exists()

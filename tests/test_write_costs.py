@@ -1,15 +1,17 @@
 """How often storing, rewriting and backing up handle each answer. The answers are made up."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from askveil.jobs import curation
+from askveil.jobs import curation, recovery
 from askveil.jobs.maintenance import adopt_tables
+from askveil.sources.backups import Backup
 from askveil.sources.lake import Lake
 from tests.support import clinic
-from tests.support.clinic import raw_row
+from tests.support.clinic import NOON, raw_row
 from tests.support.tables import frame, tuples
 from tests.support.work import Work, measured
 
@@ -61,3 +63,23 @@ def test_rows_that_an_outline_lacks_are_stored_all_the_same(lake, raw):
     (month,) = {time[:7] for (time,) in tuples(raw.select("submitted_at"))}
     assert lake.raw.periods() == [f"{month}_{month}"]
     assert tuples(lake.raw.read().select("fields_json")) == tuples(raw.select("fields_json"))
+
+
+def test_a_snapshot_after_a_rewrite_and_its_pruning_shuffle_no_answers(lake, raw):
+    lake.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    lake.spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    short = (raw_row(n, "visit", {}, target_table="table_0") for n in range(ROWS, 2_000))
+    lake.raw.append(raw.union(frame(lake.spark, short, "raw_responses")))
+    backup, pruned = Backup(lake.root / "backup"), Backup(lake.root / "pruned")
+    recovery.back_up(lake, backup, NOON)
+    lake.raw.rewrite(lake.raw.folders(), lambda rows: rows.where("form_id = 'visit'"))
+
+    with measured(lake.spark) as work:
+        name = recovery.back_up(lake, backup, NOON + timedelta(hours=1))
+        recovery.prune_backup(lake, backup, pruned, NOON + timedelta(hours=1))
+    assert work.shuffled_bytes < ROWS * ANSWER_BYTES
+    restored = Lake(lake.spark, (lake.root / "restored").path)
+    with measured(lake.spark) as work:
+        recovery.restore(pruned, name, restored)
+    assert work.shuffled_bytes < 3.5 * ROWS * ANSWER_BYTES
+    assert tuples(restored.raw.read()) == tuples(lake.raw.read())
