@@ -89,4 +89,4 @@ def compact(table: StoredTable) -> None:
     folders = table.while_still(table.read_located).select("folder", slot).distinct()
     crowded = folders.groupBy("slot").count().where("count > 1")
     if scattered := folders_of(folders.join(crowded, "slot")):
-        table.rewrite(scattered, lambda rows: rows)
+        table.rewrite(scattered, lambda rows: rows, clustered=False)

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askveil.functions.arrays import bind
 from askveil.functions.encryption import KeyRing
 from askveil.functions.policies import GUIDED
 from askveil.functions.rules import is_set
@@ -22,7 +23,7 @@ from askveil.jobs.rotation import rotate_key
 from askveil.operators.access import current_grants, workspace_roles
 from askveil.operators.registry_changes import activate, register
 from askveil.operators.retention import RetentionPolicy, form_column
-from askveil.plans.staging import run_together
+from askveil.plans.staging import run_together, staged_if_large
 from askveil.queries.common import (
     AS_OF,
     BATCH,
@@ -157,10 +158,16 @@ def _backed_up_on_schedule(
 ) -> tuple[Lake, Backup]:
     lake, backup = Lake(folder.spark, (folder / "live").path), Backup(folder / "backup")
     times, ingested = sorted(set(schedule)), instant(F.col("ingested_at"))
-    missed = sum(((~is_set(ingested <= F.lit(at))).cast("int") for at in times[:-1]), F.lit(0))
-    for number, at in enumerate(times):
-        lake.raw.append(raw.where(missed == number), f"landed-{snapshot_name(at)}")
-        recovery.back_up(lake, backup, at)
+
+    def snapshots_before(time: Column) -> Column:
+        return sum(((~is_set(time <= F.lit(at))).cast("int") for at in times[:-1]), F.lit(0))
+
+    missed = bind(ingested, snapshots_before)
+    with staged_if_large(raw.where(missed > 0)) as later:
+        for number, at in enumerate(times):
+            landed = (later if number else raw).where(missed == number)
+            lake.raw.append(landed, f"landed-{snapshot_name(at)}")
+            recovery.back_up(lake, backup, at)
     return lake, backup
 
 

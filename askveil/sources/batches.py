@@ -115,19 +115,20 @@ class StoredTable(PartitionedFolder):
         rows: DataFrame,
         name: str | None = None,
         *,
-        clustered: bool = False,
+        clustered: bool | None = None,
         outline: DataFrame | None = None,
     ) -> None:
         """Add rows, unless a batch of this name has been written before.
 
         Rows that are already ``clustered`` by the ``split_by`` column are not shuffled again.
+        Unless it is told, a table with a ``time`` finds that out while it weighs them.
         Rows that are costly to derive are computed only once if the ``outline`` of their source is
         given. It affects only the folders, never the rows.
         """
         self._prepare(rows, "append", name, clustered=clustered, outline=outline)()
 
     def prepare_append(
-        self, rows: DataFrame, name: str | None = None, *, clustered: bool = False
+        self, rows: DataFrame, name: str | None = None, *, clustered: bool | None = None
     ) -> Callable[[], None]:
         """Do the writing of ``append`` out of sight, and return the quick step that shows it."""
         return self._prepare(rows, "append", name, clustered=clustered)
@@ -147,19 +148,24 @@ class StoredTable(PartitionedFolder):
         return self._prepare(rows, "replace", name, folders, outline=outline)
 
     def rewrite(
-        self, stale: DataFrame | Sequence[str], change: Callable[[DataFrame], DataFrame]
+        self,
+        stale: DataFrame | Sequence[str],
+        change: Callable[[DataFrame], DataFrame],
+        *,
+        clustered: bool | None = None,
     ) -> None:
         """Rewrite just the folders in which some rows lie. What is appended meanwhile stays.
 
         Args:
             stale: Rows with the ``folder`` that ``read_located`` gave them, or those folders.
             change: Takes all rows of those folders and returns the rows to put in their place.
+            clustered: As for ``append``. ``False`` makes as few files as possible.
 
         Raises:
             Conflict: If another job has rewritten any of them since.
         """
         folders = folders_of(stale) if isinstance(stale, DataFrame) else stale
-        self._prepare(change(self.read_folders(folders)), "rewrite", None, folders)()
+        self._prepare(change(self.read_folders(folders)), "rewrite", None, folders, clustered)()
 
     def folders(self) -> list[str]:
         """The folders that hold the rows now."""
@@ -272,7 +278,7 @@ class StoredTable(PartitionedFolder):
         mode: str,
         name: str | None,
         replaced: Sequence[str] = (),
-        clustered: bool = False,
+        clustered: bool | None = None,
         outline: DataFrame | None = None,
     ) -> Callable[[], None]:
         name = uuid.uuid4().hex if name is None else name
@@ -291,7 +297,7 @@ class StoredTable(PartitionedFolder):
         return partial(self.change, draft, name, replaced)
 
     def _in_folders(
-        self, rows: DataFrame, clustered: bool, outline: DataFrame | None
+        self, rows: DataFrame, clustered: bool | None, outline: DataFrame | None
     ) -> AbstractContextManager[DataFrame]:
         """The rows with the labels of their folders, and each folder's rows together."""
         if self.period:

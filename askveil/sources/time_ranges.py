@@ -23,6 +23,13 @@ OLDEST_RANGE_SETTING = "spark.askveil.oldestRangeBytes"
 DEFAULT_OLDEST_RANGE_BYTES = 64 << 10
 GROWTH = 4
 
+# To save a shuffle, a write may make this many times the files, each worth this many bytes saved.
+MOST_PIECES = 3
+BYTES_PER_EXTRA_FILE = 1 << 20
+
+# The tasks that hold a month are noted as the bits of one number.
+_TASK_BITS = 64
+
 
 def starts_by(period: str, moment: datetime) -> bool:
     """Whether a range can hold rows from before the given time."""
@@ -31,14 +38,14 @@ def starts_by(period: str, moment: datetime) -> bool:
 
 @contextmanager
 def in_time_ranges(
-    rows: DataFrame, time: Column, clustered: bool, outline: DataFrame | None = None
+    rows: DataFrame, time: Column, clustered: bool | None, outline: DataFrame | None = None
 ) -> Iterator[DataFrame]:
     """Rows with a ``part``, given their ``period`` and brought together for writing.
 
     Args:
         rows: Unless they are few or outlined, they are computed twice: to be weighed, and written.
         time: Each row's time. Rows without one come last.
-        clustered: Whether the rows of each part already lie together.
+        clustered: Whether the rows of each part already lie together; ``None`` to find that out.
         outline: The ``part``, ``dated_at`` and ``_bytes`` to weigh in place of the rows. A month
             that it lacks gets a folder of its own.
     """
@@ -48,8 +55,13 @@ def in_time_ranges(
         return
     weights = weighed if outline is None else outline.withColumn("_month", _month(outline.dated_at))
     keys = ["part", "_month"]
-    months = weights.groupBy(*keys).agg(F.sum("_bytes").alias("_bytes"))
-    with staged(_with_period(months).drop("_bytes")) as ranges:
+    task = F.expr(f"shiftleft(1L, spark_partition_id() % {_TASK_BITS})").alias("_tasks")
+    totals = F.sum("_bytes").alias("_bytes"), F.bit_or("_tasks").alias("_tasks")
+    months = weights.select(*keys, "_bytes", task).groupBy(*keys).agg(*totals)
+    with staged(_with_period(months)) as cut:
+        if clustered is None:
+            clustered = outline is None and _lie_together(cut)
+        ranges = cut.drop("_bytes", "_tasks")
         placed = join_lookup(weighed, ranges, keys, "left", salt=None, key_sample=weights[keys])
         month = F.col("_month")
         placed = placed.withColumn("period", F.ifnull("period", _label(month, month)))
@@ -59,6 +71,20 @@ def in_time_ranges(
         yield placed.select(*rows.columns, "period")
 
 
+def _lie_together(months: DataFrame) -> bool:
+    """Whether enough tasks share the rows, and so few each range that a shuffle gains little."""
+    ranges = months.groupBy("part", "period", "_files").agg(
+        F.sum("_bytes").alias("_bytes"), F.bit_or("_tasks").alias("_tasks")
+    )
+    pieces, files = F.bit_count("_tasks"), F.sum("_files")
+    affordable = F.least((MOST_PIECES - 1) * files, F.sum("_bytes") / BYTES_PER_EXTRA_FILE)
+    cores = min(months.sparkSession.sparkContext.defaultParallelism, _TASK_BITS)
+    is_shared_out = F.bit_count(F.bit_or("_tasks")) >= cores / 2
+    is_countable = F.max(pieces) <= _TASK_BITS / 2
+    verdict = is_shared_out & is_countable & (F.sum(pieces) - files <= affordable)
+    return bool(ranges.agg(verdict).first()[0])
+
+
 def _month(time: Column) -> Column:
     return F.unix_date(F.trunc(utc_day(F.least(time, F.lit(NEVER))), "month"))
 

@@ -83,3 +83,15 @@ def test_a_snapshot_after_a_rewrite_and_its_pruning_shuffle_no_answers(lake, raw
         recovery.restore(pruned, name, restored)
     assert work.shuffled_bytes < 3.5 * ROWS * ANSWER_BYTES
     assert tuples(restored.raw.read()) == tuples(lake.raw.read())
+
+
+def test_only_scattered_rows_are_shuffled_so_a_restore_is_not(lake, raw):
+    lake.raw.append(raw)
+    assert len(lake.raw.read().inputFiles()) == 6
+    backup, restored = Backup(lake.root / "backup"), Lake(lake.spark, (lake.root / "new").path)
+    name = recovery.back_up(lake, backup, NOON)
+    with measured(lake.spark) as work:
+        recovery.restore(backup, name, restored)
+    assert work.shuffled_bytes < ROWS * ANSWER_BYTES / 10
+    assert len(restored.raw.read().inputFiles()) == 6
+    assert tuples(restored.raw.read()) == tuples(lake.raw.read())
