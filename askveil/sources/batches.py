@@ -11,13 +11,14 @@ is there, so appends and rewrites can overlap.
 import hashlib
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,10 +33,15 @@ from askveil.sources.time_ranges import in_time_ranges
 _BATCH_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]*"
 _PLAIN_PART = "[a-z0-9_]{1,100}"
 _LEVELS = ("period", "batch", "part")
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # What is read is often written back, so a file that a lenient session passed over would be lost.
 EVERY_FILE = {"ignoreMissingFiles": False, "ignoreCorruptFiles": False}
 
+# The session of each listing that is under way, in any thread.
+_listings: list[SparkSession] = []
+_listing_lock = Lock()
+
 
 def part_name(value: str) -> str:
     """The folder for a partition value: the value itself, or its hash if a path cannot hold it."""
@@ -86,6 +92,26 @@ def with_all_columns(rows: DataFrame, schema: str) -> DataFrame:
     return conform(rows.withColumns({name: F.lit(None) for name in sorted(absent)}), schema)
 
 
+@contextmanager
+def _listing_per_core(spark: SparkSession) -> Iterator[None]:
+    """Have folders listed by a task per core, unless the session names a number of its own.
+
+    Spark would start a task for each folder, which costs far more than listing it.
+    """
+    with _listing_lock:
+        if is_ours := spark in _listings or spark.conf.get(_LISTING_TASKS, None) is None:
+            spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+            _listings.append(spark)
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _listing_lock:
+                _listings.remove(spark)
+                if spark not in _listings:
+                    spark.conf.unset(_LISTING_TASKS)
+
+
 @dataclass(frozen=True)
 class StoredTable(PartitionedFolder):
     """A Parquet table that is written in named batches.
@@ -229,7 +255,8 @@ class StoredTable(PartitionedFolder):
     def read_superseded(self, place: Location) -> DataFrame:
         """The rows in one of the ``superseded`` folders."""
         reader = self.location.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*((place / name).path for name in place.visible_names()))
+        with _listing_per_core(self.location.spark):
+            return reader.parquet(*((place / name).path for name in place.visible_names()))
 
     def stream_appends(self) -> DataFrame:
         """The appended rows as a stream. Rewrites, such as a compaction, do not repeat them."""
@@ -265,11 +292,13 @@ class StoredTable(PartitionedFolder):
         options = EVERY_FILE | {"basePath": self.location.path} if paths else {}
         columns = list(StructType.fromDDL(self.schema)) if self.schema else []
         if self.schema is None or (merge_schema and paths):
-            found = spark.read.options(**options).parquet(*paths, mergeSchema=merge_schema).schema
+            with _listing_per_core(spark):
+                found = spark.read.options(**options).parquet(*paths, mergeSchema=merge_schema)
             known = {*_LEVELS, *(column.name for column in columns)}
-            columns += [column for column in found if column.name not in known]
+            columns += [column for column in found.schema if column.name not in known]
         schema = ", ".join([StructType(columns).toDDL(), *(f"{n} string" for n in self._levels)])
-        rows = spark.read.options(**options).schema(schema).parquet(*paths)
+        with _listing_per_core(spark):
+            rows = spark.read.options(**options).schema(schema).parquet(*paths)
         return rows.withColumn("folder", fill(self._glob(**{n: f"{{{n}}}" for n in _LEVELS})))
 
     def _prepare(

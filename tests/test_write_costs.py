@@ -95,3 +95,18 @@ def test_only_scattered_rows_are_shuffled_so_a_restore_is_not(lake, raw):
     assert work.shuffled_bytes < ROWS * ANSWER_BYTES / 10
     assert len(restored.raw.read().inputFiles()) == 6
     assert tuples(restored.raw.read()) == tuples(lake.raw.read())
+
+
+def test_opening_a_table_takes_a_task_per_core_however_many_folders_it_has(lake, tmp_path):
+    session, discovery = lake.spark, "spark.sql.sources.parallelPartitionDiscovery"
+    session.conf.unset(f"{discovery}.threshold")
+    lake.raw.append(responses(session, str(tmp_path / "given"), tables=40))
+    with measured(session) as work:
+        rows = lake.raw.read_folders(lake.raw.folders())
+    assert work.most_tasks == session.sparkContext.defaultParallelism
+    assert rows.count() == ROWS
+    assert session.conf.get(f"{discovery}.parallelism", None) is None
+
+    session.conf.set(f"{discovery}.parallelism", "5")
+    lake.raw.read()
+    assert session.conf.get(f"{discovery}.parallelism") == "5"
