@@ -45,7 +45,11 @@ def adopt_tables(
         adopted["raw"] = with_question_ids(raw, current_forms(lake.registry.read()))
         outlines["raw"] = lake.raw.outline(raw, "form_id")
     if curated is not None:
-        adopted["curated"] = dated_by_origin(stored_records(curated), raw)
+        unparsed = curated.withColumnRenamed("raw_row_id", "row_id")
+        unparsed = unparsed.withColumn("row_id", F.col("row_id").cast("string"))
+        adopted["curated"] = dated_by_origin(stored_records(curated), raw, unparsed)
+        sizes = lake.curated.outline(unparsed, "form_id", "row_id")
+        outlines["curated"] = dated_by_origin(sizes, raw)
     if encrypted is not None:
         adopted["encrypted"] = dated_by_origin(sealed_answers(encrypted), raw)
     if rejected is not None:

@@ -68,14 +68,18 @@ def retention_time(rows: DataFrame) -> Column:
     return F.coalesce(*(as_instant(name) for name in _TIME_COLUMNS if name in kinds))
 
 
-def dated_by_origin(rows: DataFrame, raw: DataFrame) -> DataFrame:
-    """Set ``dated_at`` to the time of the raw row with the same ``row_id`` and form, if any."""
+def dated_by_origin(rows: DataFrame, raw: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Set ``dated_at`` to the time of the raw row with the same ``row_id`` and form, if any.
+
+    ``keys`` is a cheaper source of those two columns, in which to look for busy ones.
+    """
     origins = raw.select(
         "form_id",
         F.col("row_id").cast("string"),
         F.ifnull(retention_time(raw), F.lit(NEVER)).alias("_origin_time"),
     )
-    joined = join_lookup(rows, origins, ["form_id", "row_id"], "left", salt=None)
+    sample = (rows if keys is None else keys).select("form_id", "row_id")
+    joined = join_lookup(rows, origins, sample.columns, "left", salt=None, key_sample=sample)
     dated_at = F.ifnull("_origin_time", retention_time(rows))
     return joined.withColumn("dated_at", dated_at).drop("_origin_time")
 

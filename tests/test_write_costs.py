@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from askveil.jobs import curation, recovery
+from askveil.jobs.erasure import erase_everywhere
 from askveil.jobs.maintenance import adopt_tables
 from askveil.sources.backups import Backup
 from askveil.sources.lake import Lake
@@ -110,3 +111,16 @@ def test_opening_a_table_takes_a_task_per_core_however_many_folders_it_has(lake,
     session.conf.set(f"{discovery}.parallelism", "5")
     lake.raw.read()
     assert session.conf.get(f"{discovery}.parallelism") == "5"
+
+
+def test_curated_rows_are_parsed_once_when_adopted_and_not_shuffled_by_an_erasure(lake, raw):
+    curated = raw.selectExpr("row_id AS curated_id", "row_id AS raw_row_id", "* EXCEPT (row_id)")
+    with measured(lake.spark) as work:
+        adopt_tables(lake, raw, curated)
+    assert len(parsing(work)) == 1
+
+    kept = tuples(lake.curated.read().where("form_id = 'visit'"))
+    with measured(lake.spark) as work:
+        erase_everywhere(lake, clinic.requests(lake.spark, ("erase", {"form_id": "gone"})), NOON)
+    assert work.shuffled_bytes < ROWS * ANSWER_BYTES / 10
+    assert tuples(lake.curated.read()) == kept
